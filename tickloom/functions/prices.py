@@ -1,6 +1,6 @@
 """The price grid and strike arithmetic."""
 
-import math
+from math import floor
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def on_grid(price: ColumnOrName) -> Column:
 
 def grid_price(price: float) -> float:
     """``on_grid`` for one number, bit for bit."""
-    return math.floor(round(price * 100) / 100 * 100 / 5) * 5 / 100
+    return floor(round(price * 100.0) / 100 * 100.0 / 5.0) * 5 / 100
 
 
 def strike_near(price: ColumnOrName, step: ColumnOrName, steps_away: Column | int = 0) -> Column:

@@ -9,6 +9,7 @@ from tickloom.operators import ticks as tick_operators
 from tickloom.sources.schemas import check_schema
 from tickloom.sources.scratch import cached, checkpoint
 from tickloom.sources.store import Store
+from tickloom.sources.tables import Inputs
 from tickloom.strategy import universe
 from tickloom.strategy.settings import HISTORY_DAYS
 
@@ -20,15 +21,20 @@ def set_up_session(watchlist: DataFrame, instruments: DataFrame, store: Store) -
     return subscribed.unionByName(store.table("skipped_symbols").replace(reviewed.where("status != 'ready'")))
 
 
+def subscriptions(store: Store) -> DataFrame:
+    """The subscriptions that ``set_up_session`` wrote; an error if it has not run."""
+    return store.spark.read.parquet(store.path("subscriptions"))
+
+
 def load_history(
-    minute_bars: DataFrame, subscriptions: DataFrame, store: Store, run_date: date, days: int = HISTORY_DAYS
+    minute_bars: DataFrame, watched: DataFrame, store: Store, run_date: date, days: int = HISTORY_DAYS
 ) -> DataFrame:
     """Merge the subscribed futures' recent bars into ``history_bars``, and return that table.
 
     Subscriptions for which this pull has no bar are listed in ``symbols_without_history``.
     """
-    bars = checkpoint(universe.watched_history(check_schema(minute_bars, "minute_bars"), subscriptions, run_date, days))
-    store.table("symbols_without_history").replace(subscriptions.join(bars.select("symbol").distinct(), "symbol", "anti"))
+    bars = checkpoint(universe.watched_history(check_schema(minute_bars, "minute_bars"), watched, run_date, days))
+    store.table("symbols_without_history").replace(watched.join(bars.select("symbol").distinct(), "symbol", "anti"))
     return store.table("history_bars", "session_date").upsert(bars, key=["symbol", "ts"])
 
 
@@ -48,3 +54,9 @@ def upsert_series(bars: DataFrame, side: str, store: Store) -> DataFrame:
     rows = universe.as_side(bars, side).withColumn("session_date", date_of())
     stored = store.table("minute_series", "session_date").upsert(rows, key=["symbol", "ts"], update=[side])
     return universe.merge_sides(stored)
+
+
+def merge_series(inputs: Inputs, watched: DataFrame, store: Store, run_date: date) -> DataFrame:
+    """Store the watched futures' history, upsert their live bars into it, and return the merged series."""
+    upsert_series(universe.watched_history(inputs["minute_bars"], watched, run_date), "history", store)
+    return upsert_series(universe.watched_live_bars(inputs["ticks"], watched), "live", store)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import clock
 from tickloom.functions.columns import Key, first_that_applies, names
 from tickloom.market import SESSION_CLOSE, SESSION_OPEN
-from tickloom.operators.skew import hot_keys
+from tickloom.operators.skew import Census
 
 INSTRUMENT = "instrument_token"
 PRICES = ("open", "high", "low", "close")
@@ -27,21 +27,21 @@ def complete(bars: DataFrame) -> DataFrame:
     return bars.where(HAS_ALL_PRICES)
 
 
-def is_flooded(bars: DataFrame, key: Key = INSTRUMENT) -> bool:
-    """Whether copies have made some series' day too large for one task."""
-    return not hot_keys(bars, *names(key), clock.date_of()).isEmpty()
+def count_days(bars: DataFrame, key: Key = INSTRUMENT) -> Census:
+    """Count the rows per series and day. Only a flood of copies can make such a day hot."""
+    return Census.of(bars, *names(key), clock.date_of())
 
 
-def without_floods(bars: DataFrame, key: Key = INSTRUMENT) -> DataFrame:
+def without_floods(bars: DataFrame, days: Census, key: Key = INSTRUMENT) -> DataFrame:
     """Bars whose days each fit one task. Copies get a shuffle of their own only if they flood a day."""
-    return bars.dropDuplicates([*names(key), "ts"]) if is_flooded(bars, key) else bars
+    return bars.dropDuplicates([*names(key), "ts"]) if days.has_hot_key else bars
 
 
 def by_day(bars: DataFrame, key: Key = INSTRUMENT) -> DataFrame:
     """Distinct bars with ``session_date``, partitioned so that work per day needs no further shuffle."""
-    day = [*names(key), "session_date"]
-    dated = without_floods(bars, key).withColumn("session_date", clock.date_of())
-    return dated.repartition(*day).dropDuplicates([*day, "ts"])
+    day, days = [*names(key), "session_date"], count_days(bars, key)
+    dated = without_floods(bars, days, key).withColumn("session_date", clock.date_of())
+    return days.distribute(dated, *day).dropDuplicates([*day, "ts"])
 
 
 def merged_prices() -> list[Column]:
@@ -151,18 +151,22 @@ def with_vwap(bars: DataFrame, key: Key = INSTRUMENT) -> DataFrame:
     return by_day(bars, key).withColumn("vwap", F.when(turnover.isNotNull(), vwap))
 
 
-def last_bars(bars: DataFrame, count: int = 4, key: Key = INSTRUMENT) -> DataFrame:
-    """Each series' newest bars, with ``bars_back`` from 0 and the close before each as ``prev_close``.
+def newest_rows(rows: DataFrame, count: int, key: Key = INSTRUMENT) -> DataFrame:
+    """The rows at each series' ``count`` latest times.
 
-    Spark applies the rank limit before the shuffle too, so only a few bars per series and task move.
+    Spark applies the rank limit before the shuffle too, so only a few rows per series and task move.
     """
+    place = F.dense_rank().over(Window.partitionBy(*names(key)).orderBy(F.desc("ts")))
+    return rows.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
+
+
+def last_bars(bars: DataFrame, count: int = 4, key: Key = INSTRUMENT) -> DataFrame:
+    """Each series' newest bars, with ``bars_back`` from 0 and the close before each as ``prev_close``."""
     newest_first = Window.partitionBy(*names(key)).orderBy(F.desc("ts"))
     return (
-        without_floods(bars, key)
-        .withColumn("place", F.dense_rank().over(newest_first))
-        .where(f"place <= {count + 1}")
+        newest_rows(without_floods(bars, count_days(bars, key), key), count + 1, key)
         .dropDuplicates([*names(key), "ts"])
-        .withColumns({"bars_back": F.col("place") - 1, "prev_close": F.lead("close").over(newest_first)})
+        .withColumns({"bars_back": F.row_number().over(newest_first) - 1, "prev_close": F.lead("close").over(newest_first)})
         .where(f"bars_back < {count}")
         .select(*names(key), "bars_back", "ts", *PRICES, "volume", "prev_close")
     )

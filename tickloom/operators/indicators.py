@@ -84,12 +84,15 @@ def _from_recurrence(name: str, recurrence: Recurrence) -> Indicator:
 
 def sma(period: int = 14, source: str = "close", name: str = "sma") -> Indicator:
     """Simple moving average. Equal values give exactly that value, free of summation error."""
+    mean, lowest, highest = (f"_{name}_{part}" for part in ("mean", "lowest", "highest"))
 
-    def mean(series: WindowSpec) -> Column:
-        lowest, average, highest = (_rolling(each, source, period, series) for each in (F.min, F.avg, F.max))
-        return F.when(lowest == highest, lowest).otherwise(average)
+    def summary(series: WindowSpec) -> dict[str, Column]:
+        frame = series.rowsBetween(1 - period, 0)
+        extremes = {lowest: F.min(source).over(frame), highest: F.max(source).over(frame)}
+        return {mean: _rolling(F.sum, source, period, series) / period, **extremes}
 
-    return _from_window(name, source, period - 1, mean)
+    value = F.expr(f"IF({mean} IS NOT NULL AND {lowest} = {highest}, {lowest}, {mean})")
+    return Indicator((source,), {name: value}, (summary,), _checked(period) - 1)
 
 
 def rolling_max(period: int, source: str = "high", name: str = "rolling_max") -> Indicator:
@@ -139,19 +142,20 @@ def smma(period: int = 14, source: str = "close", name: str = "smma") -> Indicat
 
 
 def mean_and_deviation(source: str, period: int, series: WindowSpec) -> tuple[Column, Column]:
-    """Rolling mean and sample standard deviation: the two parts of a Bollinger band."""
-    return _rolling(F.avg, source, period, series), _rolling(F.stddev_samp, source, period, series)
+    """Rolling mean and sample standard deviation. The mean is null where there is no Bollinger band."""
+    return _rolling(F.sum, source, period, series) / period, F.stddev(source).over(series.rowsBetween(1 - period, 0))
 
 
 def bollinger(period: int = 20, multiplier: float = 2, source: str = "close", prefix: str = "") -> Indicator:
     """``upper_band``, ``mid_band`` and ``lower_band``: the mean, plus and minus sample deviations."""
-    upper, mid, lower = (f"{prefix}{band}_band" for band in ("upper", "mid", "lower"))
+    parts = f"_{prefix}band_mean", f"_{prefix}band_deviation"
 
-    def bands(series: WindowSpec) -> dict[str, Column]:
-        mean, deviation = mean_and_deviation(source, period, series)
-        return {upper: mean + multiplier * deviation, mid: mean, lower: mean - multiplier * deviation}
+    def moments(series: WindowSpec) -> dict[str, Column]:
+        return dict(zip(parts, mean_and_deviation(source, period, series)))
 
-    return Indicator((source,), {upper: upper, mid: mid, lower: lower}, (bands,), period - 1)
+    mean, reach = F.col(parts[0]), multiplier * F.col(parts[1])
+    outputs = {f"{prefix}upper_band": mean + reach, f"{prefix}mid_band": mean, f"{prefix}lower_band": mean - reach}
+    return Indicator((source,), outputs, (moments,), _checked(period) - 1)
 
 
 def donchian(period: int = 20, prefix: str = "") -> Indicator:

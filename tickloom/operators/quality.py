@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.market import SESSION_CLOSE, SESSION_OPEN
-from tickloom.operators.bars import HAS_ALL_PRICES, INSTRUMENT, is_flooded
+from tickloom.operators.bars import HAS_ALL_PRICES, INSTRUMENT, count_days
 from tickloom.operators.joins import lookup
 
 # An estimated percentile is off by at most one part in this many of the ranks.
@@ -18,9 +18,9 @@ def audit_bars(bars: DataFrame) -> DataFrame:
     """Per instrument and day: copies, bars with null prices or outside the session, and missing minutes."""
     day = [INSTRUMENT, "session_date"]
     session_minutes = (clock.seconds(SESSION_CLOSE) - clock.seconds(SESSION_OPEN)) // clock.MINUTE
-    dated = bars.withColumn("session_date", clock.date_of())
-    if not is_flooded(bars):
-        dated = dated.repartition(*day)
+    dated, days = bars.withColumn("session_date", clock.date_of()), count_days(bars)
+    if not days.has_hot_key:
+        dated = days.distribute(dated, *day)
     earlier = Window.partitionBy(*day).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
     minute = F.floor((clock.second_of_day() - clock.seconds(SESSION_OPEN)) / clock.MINUTE)
     return (

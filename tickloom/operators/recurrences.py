@@ -1,13 +1,13 @@
 """The recurrences that window functions cannot express, and the Arrow pass that runs them.
 
-A step function takes a state and one list per input column, and returns the new state and one output
-list. A state is a short list of floats that does not grow with history. NaN stands for null throughout.
+A step function takes a state and one array per input column, and returns the new state and the output
+values. A state is a fixed number of floats, however long the history. NaN stands for null throughout.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from math import isnan, nan
 
 import numpy as np
@@ -18,13 +18,14 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.prices import grid_price
 
-Floats = list[float]
-Stepped = tuple[Floats, Floats]
+State = list[float]
+Stepped = tuple[State, Sequence[float]]
 
 # Bookkeeping columns of a fold. Rows that are not OWN only lead up to the ones that are. STATE is the
 # state of all recurrences after a row, where it is known; ENTRY the state before a group's first own row.
+# States are packed doubles: they compare bit for bit, and Arrow is slow with mostly null arrays.
 OWN, STATE, ENTRY = "_own", "_state", "_entry"
-STATE_TYPE = "array<array<double>>"
+STATE_TYPE = "binary"
 
 
 @dataclass(frozen=True)
@@ -42,86 +43,76 @@ class Recurrence:
     memory: int = 0
 
 
-def exponential_step(state: Floats, values: Floats, *, alpha: float) -> Stepped:
+def exponential_step(state: State, values: np.ndarray, *, alpha: float) -> Stepped:
     """Exponential average. A missing value repeats the level and lets its weight decay."""
-    level, weight = state
-    decay, levels = 1 - alpha, []
-    for value in values:
-        if isnan(level):
-            level = value
-        else:
-            weight *= decay
-            if not isnan(value):
-                level += (value - level) * alpha / (weight + alpha)
-                weight = 1.0
-        levels.append(level)
-    return [level, weight], levels
-
-
-def wilder_step(state: Floats, values: Floats, *, period: int, seed_rows: int) -> Stepped:
+    level, gap = state
+    present = ~np.isnan(values)
+    places = np.flatnonzero(present)
+    if not len(places):
+        return [level, 0.0 if isnan(level) else gap + len(values)], np.full(len(values), level)
+    shares = alpha / ((1 - alpha) ** np.diff(places, prepend=-1 - gap) + alpha)
+    before, level = level, float(values[places[0]]) if isnan(level) else level
+    levels = [level := level + (value - level) * share for value, share in zip(values[places].tolist(), shares.tolist())]
+    return [level, float(len(values) - 1 - places[-1])], np.array([before, *levels])[present.cumsum()]
+
+
+def wilder_step(state: State, values: np.ndarray, *, period: int, seed_rows: int) -> Stepped:
     """Wilder's average, started from the mean of the first ``seed_rows`` values. Skips missing ones."""
     level, seen = state
-    levels = []
-    for value in values:
+    rest, seeding = iter(values.tolist()), []
+    while seen < seed_rows and (value := next(rest, None)) is not None:
         if not isnan(value):
-            if seen == seed_rows:
-                level = (level * (period - 1) + value) / period
-            else:
-                seen += 1
-                level = (level + value) / (seed_rows if seen == seed_rows else 1)
-        levels.append(level if seen == seed_rows else nan)
-    return [level, seen], levels
+            seen += 1
+            level = (level + value) / (seed_rows if seen == seed_rows else 1)
+        seeding.append(level if seen == seed_rows else nan)
+    kept, whole = period - 1.0, float(period)
+    levels = [level if isnan(value) else (level := (level * kept + value) / whole) for value in rest]
+    return [level, seen], seeding + levels
 
 
 def ratchet_step(
-    state: Floats, middles: Floats, ranges: Floats, closes: Floats, *, period: int, multiplier: float
+    state: State, middles: np.ndarray, ranges: np.ndarray, closes: np.ndarray, *, period: int, multiplier: float
 ) -> Stepped:
     """Supertrend line: two bands that only tighten until a close crosses them."""
     seen, upper, lower, line, last_close = state
-    lines = []
-    for middle, average_range, close in zip(middles, ranges, closes):
+    reach, lines = multiplier * ranges, []
+    for above, below, close in zip((middles + reach).tolist(), (middles - reach).tolist(), closes.tolist()):
         if seen < period:
             seen += 1
         else:
             was_falling = line == upper
-            reach = multiplier * average_range
-            upper = middle + reach if last_close > upper else min(upper, middle + reach)
-            lower = middle - reach if last_close < lower else max(lower, middle - reach)
-            falling = close <= upper if was_falling else close < lower
-            line = upper if falling else lower
+            if above < upper or last_close > upper:
+                upper = above
+            if below > lower or last_close < lower:
+                lower = below
+            line = upper if (close <= upper if was_falling else close < lower) else lower
         last_close = close
         lines.append(line)
     return [seen, upper, lower, line, last_close], lines
 
 
-def candle_open_step(state: Floats, first_opens: Floats, closes: Floats) -> Stepped:
-    """Heikin-Ashi open: the middle of the previous candle's body, on the price grid."""
-    (upcoming,) = state
-    opens = []
-    for first_open, close in zip(first_opens, closes):
-        if isnan(close):
-            opens.append(nan)
-        else:
-            opens.append(first_open if isnan(upcoming) else upcoming)
-            upcoming = grid_price((opens[-1] + close) / 2)
-    return [upcoming], opens
+def candle_open_step(state: State, first_opens: np.ndarray, closes: np.ndarray) -> Stepped:
+    """Heikin-Ashi open: the middle of the previous candle's body, on the price grid. Skips missing candles."""
+    present, opens = ~np.isnan(closes), np.full(len(closes), nan)
+    if present.any():
+        first = level = float(first_opens[present][0]) if isnan(state[0]) else state[0]
+        following = [level := grid_price((level + close) / 2) for close in closes[present].tolist()]
+        state, opens[present] = [level], [first, *following[:-1]]
+    return state, opens
 
 
-def recent_sum_step(state: Floats, values: Floats) -> Stepped:
+def recent_sum_step(state: State, values: np.ndarray) -> Stepped:
     """Sum of the last ``len(state)`` values that are not missing, however far back they lie."""
-    total, totals = sum(state), []
-    for value in values:
-        if not isnan(value):
-            state = [*state[1:], value]
-            total = sum(state)
-        totals.append(total)
-    return state, totals
+    present, count = ~np.isnan(values), len(state)
+    recent = np.concatenate([state, values[present]])
+    totals = sum(recent[age : len(recent) - count + 1 + age] for age in range(count))
+    return recent[-count:].tolist(), totals[present.cumsum()]
 
 
-def formula_step(state: Floats, *inputs: Floats, formula: Callable[..., np.ndarray]) -> Stepped:
+def formula_step(state: State, *inputs: np.ndarray, formula: Callable[..., np.ndarray]) -> Stepped:
     """Plain arithmetic between two recurrences, which would otherwise cost a second Arrow pass."""
     with np.errstate(divide="ignore", invalid="ignore"):
-        return state, formula(*map(np.array, inputs)).tolist()
+        return state, formula(*inputs)
 
 
 def _group_starts(table: pa.Table, key: Sequence[str]) -> list[int]:
@@ -151,43 +142,41 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Itera
         yield table, [0, table.num_rows]
 
 
-def _advance(
-    recurrences: Sequence[Recurrence], states: list[Floats], columns: dict[str, np.ndarray], rows: slice
-) -> tuple[list[Floats], dict[str, Floats]]:
-    values = {name: data[rows].tolist() for name, data in columns.items()}
-    reached = []
-    for recurrence, state in zip(recurrences, states, strict=True):
-        state, values[recurrence.output] = recurrence.step(state, *map(values.get, recurrence.inputs))
-        reached.append(state)
-    return reached, values
+def _advance(recurrences: Sequence[Recurrence], packed: bytes, columns: dict[str, np.ndarray], rows: slice) -> bytes:
+    """Fill the rows of the output columns, from one packed state to the next."""
+    if rows.start == rows.stop:
+        return packed
+    values, reached = iter(np.frombuffer(packed).tolist()), []
+    for each in recurrences:
+        state = list(islice(values, len(each.start)))
+        state, columns[each.output][rows] = each.step(state, *(columns[name][rows] for name in each.inputs))
+        reached += state
+    return np.array(reached, dtype=float).tobytes()
 
 
 def _fold_table(table: pa.Table, bounds: list[int], recurrences: Sequence[Recurrence]) -> pa.Table:
-    outputs = {recurrence.output: np.empty(table.num_rows) for recurrence in recurrences}
-    inputs = {name for recurrence in recurrences for name in recurrence.inputs} - outputs.keys()
-    columns = {name: table[name].to_numpy() for name in inputs}
+    outputs = {each.output: np.full(table.num_rows, nan) for each in recurrences}
+    inputs = {name for each in recurrences for name in each.inputs} - outputs.keys()
+    columns = {name: table[name].to_numpy() for name in inputs} | outputs
     own, known = table[OWN].to_numpy(), table[STATE].is_valid().to_numpy()
+    fresh = np.array([value for each in recurrences for value in each.start], dtype=float).tobytes()
+
     entries, exits, group_ending_at = [], [], np.full(table.num_rows, -1)
     for start, end in pairwise(bounds):
-        first_own = end - int(own[start:end].sum())
-        state = [list(recurrence.start) for recurrence in recurrences]
-        if known[start:first_own].any():
-            start += int(np.flatnonzero(known[start:first_own])[-1]) + 1
+        first_own, state = end - np.count_nonzero(own[start:end]), fresh
+        if len(seeds := np.flatnonzero(known[start:first_own])):
+            start += int(seeds[-1]) + 1
             state = table[STATE][start - 1].as_py()
-        entry, _ = _advance(recurrences, state, columns, slice(start, first_own))
-        state, values = _advance(recurrences, entry, columns, slice(first_own, end))
-        for name, data in outputs.items():
-            data[first_own:end] = values[name]
-        group_ending_at[end - 1] = len(exits)
-        entries.append(entry)
-        exits.append(state)
+        group_ending_at[end - 1] = len(entries)
+        entries.append(_advance(recurrences, state, columns, slice(start, first_own)))
+        exits.append(_advance(recurrences, entries[-1], columns, slice(first_own, end)))
 
     table = table.drop_columns([OWN, STATE])
     for name, data in outputs.items():
         table = table.append_column(name, pa.array(data, mask=np.isnan(data)))
     on_last_rows = pa.array(group_ending_at, mask=group_ending_at < 0)
     for name, states in ((ENTRY, entries), (STATE, exits)):
-        table = table.append_column(name, pa.array(states, pa.list_(pa.list_(pa.float64()))).take(on_last_rows))
+        table = table.append_column(name, pa.array(states, pa.binary()).take(on_last_rows))
     return table.filter(own)
 
 
@@ -201,11 +190,11 @@ def _fold_partition(
 def fold(rows: DataFrame, groups: Sequence[str], recurrences: Sequence[Recurrence]) -> DataFrame:
     """Run the recurrences over each bounded group in ``ts`` order and return its own rows.
 
-    A group starts from the last STATE among its lead-in rows or, without one, afresh from its first
-    row. Its last row comes back with ENTRY and STATE filled in.
+    The rows must be partitioned by ``groups``. A group starts from the last STATE among its lead-in rows
+    or, without one, afresh from its first row. Its last row comes back with ENTRY and STATE filled in.
     """
     added = [f"`{recurrence.output}` double" for recurrence in recurrences]
     added += [f"{ENTRY} {STATE_TYPE}", f"{STATE} {STATE_TYPE}"]
     schema = StructType([*rows.drop(OWN, STATE).schema, *StructType.fromDDL(", ".join(added))])
-    ordered = rows.repartition(*groups).sortWithinPartitions(*groups, "ts")
+    ordered = rows.sortWithinPartitions(*groups, "ts")
     return ordered.mapInArrow(partial(_fold_partition, groups=groups, recurrences=recurrences), schema)

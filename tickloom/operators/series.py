@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import date_of
 from tickloom.functions.columns import Key, named, names
-from tickloom.operators.bars import INSTRUMENT, without_floods
+from tickloom.operators.bars import INSTRUMENT, count_days, newest_rows, without_floods
 from tickloom.operators.joins import lookup
 from tickloom.operators.recurrences import ENTRY, OWN, STATE, STATE_TYPE, Recurrence, fold
-from tickloom.operators.skew import block_rows, hot_keys
+from tickloom.operators.skew import Census, block_rows, hot_keys
 from tickloom.sources.schemas import require_columns
 from tickloom.sources.scratch import checkpoint, measured
 
@@ -65,6 +65,7 @@ class Series:
 
     frame: DataFrame
     key: list[str]
+    census: Census
     has_repeats: bool
 
     @classmethod
@@ -72,17 +73,18 @@ class Series:
         """Count each key's bars (one light Spark job) and locate the days of the long series."""
         key = names(key)
         require_columns(bars, [*key, "ts"])
-        long_series = hot_keys(bars, *key)
-        if long_series.isEmpty():
-            return cls(bars, key, has_repeats)
-        times = lookup(bars.select(*key, "ts"), measured(long_series), key, "left_semi")
+        census = Census.of(bars, *key)
+        if not census.has_hot_key:
+            return cls(bars, key, census, has_repeats)
+        times = lookup(bars.select(*key, "ts"), measured(hot_keys(bars, *key)), key, "left_semi")
         if has_repeats:
-            bars, times = without_floods(bars, key), times.distinct()
+            bars, times = without_floods(bars, count_days(times, key), key), times.distinct()
         days = times.groupBy(*key, date_of().alias("_day")).count()
         so_far = F.sum("count").over(Window.partitionBy(*key).orderBy("_day"))
         span = F.struct((so_far - F.col("count")).alias("first"), (so_far - 1).alias("last"))
         spans = measured(days.select(*key, "_day", span.alias(_DAY_SPAN)))
-        return cls(lookup(bars.withColumn("_day", date_of()), spans, [*key, "_day"]).drop("_day"), key, has_repeats)
+        placed = lookup(bars.withColumn("_day", date_of()), spans, [*key, "_day"]).drop("_day")
+        return cls(placed, key, census, has_repeats)
 
     @property
     def is_split(self) -> bool:
@@ -102,7 +104,7 @@ class Series:
         """The rows with ``session_date``, each series' day together in one partition and in time order."""
         rows = self.rows.withColumn("session_date", date_of())
         groups = [*self.key, "session_date"] if self.is_split else self.key
-        return rows.repartition(*groups).sortWithinPartitions(*self.key, "ts")
+        return self.census.distribute(rows, *groups).sortWithinPartitions(*self.key, "ts")
 
     def compute(self, *indicators: Indicator, keep: Sequence[str] | None = None) -> "Series":
         """Add the indicators' outputs to the key, ``ts`` and the columns in ``keep`` (default: all)."""
@@ -110,7 +112,7 @@ class Series:
             keep = self.rows.drop(*self.key, "ts").columns
         prerequisites = [needed for indicator in indicators for needed in indicator.needs]
         source = self.compute(*prerequisites) if prerequisites else self
-        return Series(source._evaluate(indicators, keep), self.key, has_repeats=False)
+        return replace(self, frame=source._evaluate(indicators, keep), has_repeats=False)
 
     def _evaluate(self, indicators: Sequence[Indicator], keep: Sequence[str]) -> DataFrame:
         require_columns(self.frame, _reads(indicators))
@@ -130,16 +132,17 @@ class Series:
 
     def _run(self, rows: DataFrame, groups: list[str], indicators: Sequence[Indicator]) -> DataFrame:
         """Windows and recurrences over groups of bounded size; returns the groups' own rows."""
-        rows = rows.repartition(*groups)
-        if self.has_repeats:
-            rows = rows.dropDuplicates([*groups, "ts"])
+        rows = self.census.distribute(rows, *groups)
         window = Window.partitionBy(*groups).orderBy("ts")
+        if self.has_repeats:
+            rows = rows.withColumn("_before", F.lag("ts").over(window)).where("NOT ts <=> _before").drop("_before")
         for stages in zip_longest(*(indicator.windows for indicator in indicators)):
             rows = rows.withColumns({k: v for stage in filter(None, stages) for k, v in stage(window).items()})
         defaults = {OWN: F.lit(True), STATE: _no_state()}
         rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
-        recurrences = _recurrences(indicators)
-        return fold(rows, groups, recurrences) if recurrences else rows.where(OWN)
+        if recurrences := _recurrences(indicators):
+            return fold(self.census.distribute(rows, *groups), groups, recurrences)
+        return rows.where(OWN)
 
     def _blocks(self, rows: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
         """Put each row in its own block, and a copy in every later block that it leads up to."""
@@ -201,7 +204,7 @@ def with_indicators(
 
 def output_schema(bars: DataFrame, indicators: Sequence[Indicator], key: Key = INSTRUMENT) -> StructType:
     """The schema of the rows that ``continue_indicators`` returns for such bars."""
-    return Series(bars, names(key), has_repeats=False).compute(*indicators, keep=()).rows.schema
+    return Series(bars, names(key), Census(0, False), has_repeats=False).compute(*indicators, keep=()).rows.schema
 
 
 def carry_schema(bars: DataFrame, indicators: Sequence[Indicator], key: Key = INSTRUMENT) -> StructType:
@@ -231,6 +234,5 @@ def continue_indicators(
 
     known = series.frame.select(*key, "ts", *reads, STATE)
     known = known if carry is None else known.unionByName(carry)
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("ts")))
     needed = max(1, *(indicator.lookback for indicator in indicators))
-    return series.rows.drop(*reads), known.withColumn("_age", age).where(f"_age <= {needed}").drop("_age")
+    return series.rows.drop(*reads), newest_rows(known, needed, key)

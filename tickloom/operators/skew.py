@@ -19,6 +19,8 @@ DEFAULT_BLOCK_ROWS = 250_000
 # Beyond this many ranges per key the ranges grow instead, which keeps the quantile sketch small.
 _MAX_RANGES = 20_000
 
+_ROWS_PER_TASK = range(20_000, 1_000_000)
+
 
 def block_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may be handed before the key is split."""
@@ -30,6 +32,30 @@ def hot_keys(rows: DataFrame, *key: ColumnOrName) -> DataFrame:
     return rows.groupBy(*key).count().where(f"count > {block_rows(rows.sparkSession)}")
 
 
+@dataclass(frozen=True)
+class Census:
+    """What one light counting job has found out about keyed rows."""
+
+    total: int
+    has_hot_key: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, *key: ColumnOrName) -> "Census":
+        total, largest = rows.groupBy(*key).count().selectExpr("sum(count)", "max(count)").first()
+        return cls(total or 0, (largest or 0) > block_rows(rows.sparkSession))
+
+    def distribute(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Partition about that many rows by a key.
+
+        Adaptive execution sizes partitions by bytes. Bars compress so well that it would leave most
+        cores idle on a modest input, so such an input is spread by its number of rows instead.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if self.total > cores * _ROWS_PER_TASK.stop:
+            return rows.repartition(*key)
+        return rows.repartition(min(cores, 2 + self.total // _ROWS_PER_TASK.start), *key)
+
+
 def latest(rows: DataFrame, key: Key, order: str) -> DataFrame:
     """Each key's row with the highest ``order``, reduced before the shuffle."""
     return _one_per_key(rows, names(key), F.max_by, order)

@@ -7,7 +7,7 @@ from tickloom.functions.clock import date_of
 from tickloom.jobs.indicator_store import refresh_indicators
 from tickloom.operators import indicators as ta
 from tickloom.operators import pivots, screens
-from tickloom.operators.bars import INSTRUMENT, PRICES, complete
+from tickloom.operators.bars import PRICES, complete
 from tickloom.operators.series import Indicator, with_indicators
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table

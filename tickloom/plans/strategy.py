@@ -38,10 +38,8 @@ def history_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE,
 
 def merge_history_live(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each watched symbol's stored history with its live bars merged in."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    subscriptions = _subscriptions(inputs)
-    trading_day.upsert_series(universe.watched_history(inputs["minute_bars"], subscriptions, run_date), "history", store)
-    return trading_day.upsert_series(universe.watched_live_bars(inputs["ticks"], subscriptions), "live", store)
+    inputs = Inputs(spark, data_dir)
+    return trading_day.merge_series(inputs, _subscriptions(inputs), Store.scratch(spark), run_date)
 
 
 def entry_signals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

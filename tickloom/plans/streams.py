@@ -7,8 +7,9 @@ The others follow the table's own files.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.clock import epoch_seconds
+from tickloom.functions.clock import date_of, epoch_seconds
 from tickloom.plans import RUN_DATE
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Inputs, read_table
@@ -22,20 +23,23 @@ from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy
 from tickloom.streaming.ticks import AtmChanges, LastPrices, LiveBars
 
 
+def _trade_recording(job_type: type[LiveStrategy], inputs: Inputs, run_date: date, settings: Settings) -> DataFrame:
+    (first_day,) = inputs["ticks"].agg(date_of(F.min("received_at"))).first()
+    return replay(job_type(Store.scratch(inputs.spark), inputs, run_date, settings, first_day), inputs["ticks"], "seq")
+
+
 def live_strategy_stream(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, settings: Settings = Settings()
 ) -> DataFrame:
     """The orders of the live strategy, which decides on finished minutes."""
-    inputs = Inputs(spark, data_dir)
-    return replay(LiveStrategy(Store.scratch(spark), inputs, run_date, settings), inputs["ticks"], "seq")
+    return _trade_recording(LiveStrategy, Inputs(spark, data_dir), run_date, settings)
 
 
 def intrabar_strategy_stream(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, settings: Settings = Settings()
 ) -> DataFrame:
     """The orders of the live strategy when it decides on the forming bar, second by second."""
-    inputs = Inputs(spark, data_dir)
-    return replay(IntrabarStrategy(Store.scratch(spark), inputs, run_date, settings), inputs["ticks"], "seq")
+    return _trade_recording(IntrabarStrategy, Inputs(spark, data_dir), run_date, settings)
 
 
 def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:

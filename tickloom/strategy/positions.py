@@ -67,21 +67,21 @@ class Position:
     stop: float = 0.0
     mark: float | None = None
 
-    def step(
-        self, second: int, price: float, close: float, previous: Previous, signal: int | None, stop: float | None
-    ) -> list[Event]:
+    def step(self, second: int, price: float, close: float, previous: Previous, signal: int, stop: float) -> list[Event]:
         """Act on a candle's ``close`` at market ``price``: exit, then enter if flat, then trail the mark."""
+        last_high, last_low, last_close, broke_high, broke_low = previous
         events = []
-        if self.side * (close - self.stop) < 0:
+        if self.side * (close - self.stop) < 0.0:
             events += self.leave(second, price, STOP_HIT)
-        elif self.mark is not None and self.side * (previous.close - self.mark) < 0:
+        elif self.mark is not None and self.side * (last_close - self.mark) < 0.0:
             events += self.leave(second, price, TRAILING_EXITS[self.side])
         if signal and not self.side:
             self.side, self.entry_second, self.entry_price, self.stop = signal, second, price, stop
             events.append(self._event(second, "entry", price))
         if self.side:
-            broke, level = (previous.breaks_high, previous.low) if self.side > 0 else (previous.breaks_low, previous.high)
-            if broke if self.mark is None else self.side * (level - self.mark) > 0:
+            broke, level = (broke_high, last_low) if self.side > 0 else (broke_low, last_high)
+            moves = broke if self.mark is None else self.side * (level - self.mark) > 0.0
+            if moves:
                 self.mark = level
                 events.append(self._event(second, "mark", price))
         return events
@@ -99,21 +99,25 @@ class Position:
         return Event(second, event, self.entry_second, self.side, self.stop, self.entry_price, price, self.mark, reason)
 
 
+def _lists(table: pa.Table, *names: str) -> list[list]:
+    return [table[name].to_numpy().tolist() for name in names]
+
+
 def _walk_session(candles: list[tuple]) -> list[Event]:
     position, events = Position(), []
-    for second, price, close, signal, stop, *previous in candles:
+    for second, price, close, previous, signal, stop in candles:
         if signal or position.side:
-            events += position.step(second, price, close, Previous(*previous), signal, stop)
+            events += position.step(second, price, close, previous, signal, stop)
     return events + position.leave(position.day_exit_second(), price, DAY_EXIT_REASON)
 
 
 def _walk_partition(batches: Iterator[pa.RecordBatch], setting_count: int) -> Iterator[pa.RecordBatch]:
     for table, bounds in whole_groups(batches, ["symbol", "session_date"]):
-        values = {name: table[name].to_numpy().tolist() for name in table.column_names[2:]}
+        current = _lists(table, "second", "price", "close")
+        last = _lists(table, "last_high", "last_low", "last_close")
         for place in range(setting_count):
-            inputs = ["second", "price", "close", f"side_{place}", f"stop_{place}"]
-            inputs += ["last_high", "last_low", "last_close", f"breaks_high_{place}", f"breaks_low_{place}"]
-            candles = list(zip(*map(values.get, inputs)))
+            previous = zip(*last, *_lists(table, f"breaks_high_{place}", f"breaks_low_{place}"))
+            candles = list(zip(*current, previous, *_lists(table, f"side_{place}", f"stop_{place}")))
             found = [(start, event) for start, end in pairwise(bounds) for event in _walk_session(candles[start:end])]
             if found:
                 rows, events = zip(*found)

@@ -38,7 +38,8 @@ def ready(reviewed: DataFrame) -> DataFrame:
     return reviewed.where("status = 'ready'")
 
 
-def _history_rows(minute_bars: DataFrame, subscriptions: DataFrame, run_date: date, days: int) -> DataFrame:
+def history_pull(minute_bars: DataFrame, subscriptions: DataFrame, run_date: date, days: int = HISTORY_DAYS) -> DataFrame:
+    """The subscribed futures' rows from the open ``days`` before ``run_date`` to its last minute, copies included."""
     start = datetime.combine(run_date - timedelta(days), SESSION_OPEN)
     end = datetime.combine(run_date, SESSION_CLOSE) - timedelta(minutes=1)
     recent = minute_bars.where(F.col("ts").between(clock.wall_time(start), clock.wall_time(end)))
@@ -48,8 +49,8 @@ def _history_rows(minute_bars: DataFrame, subscriptions: DataFrame, run_date: da
 def watched_history(
     minute_bars: DataFrame, subscriptions: DataFrame, run_date: date, days: int = HISTORY_DAYS
 ) -> DataFrame:
-    """The subscribed futures' distinct bars from the open ``days`` before ``run_date`` to its last minute."""
-    bars = _history_rows(minute_bars, subscriptions, run_date, days).dropDuplicates(["symbol", "ts"])
+    """The distinct bars of ``history_pull``, with their ``session_date``."""
+    bars = history_pull(minute_bars, subscriptions, run_date, days).dropDuplicates(["symbol", "ts"])
     return bars.select("symbol", "ts", clock.date_of().alias("session_date"), INSTRUMENT, *PRICES, "volume")
 
 
@@ -98,5 +99,5 @@ def minute_series(
     ticks: DataFrame, minute_bars: DataFrame, subscriptions: DataFrame, run_date: date, days: int = HISTORY_DAYS
 ) -> DataFrame:
     """Each subscribed symbol's recent history and live bars as one series."""
-    history = as_side(_history_rows(minute_bars, subscriptions, run_date, days), "history")
+    history = as_side(history_pull(minute_bars, subscriptions, run_date, days), "history")
     return merge_sides(pair_sides(history.unionByName(as_side(watched_live_bars(ticks, subscriptions), "live"))))

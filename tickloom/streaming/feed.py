@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import feed
 from tickloom.sources.scratch import cached
-from tickloom.sources.store import Store, key_shard
+from tickloom.sources.store import key_shard
 from tickloom.streaming.job import StreamJob
 
 

@@ -2,14 +2,14 @@
 
 Ticks are combined into slices of their minute inside the task that reads them, so that a busy symbol
 sends a few rows per task to its state, not all its ticks. (Spark allows no streaming aggregation in
-front of ``applyInPandasWithState``.) History enters as slices too, through a second stream, and waits
-in the state like any open bar. Time is the feed's own clock, ``received_at``; event-time timeouts
-bring it to the symbols that have gone quiet.
+front of ``applyInPandasWithState``.) History is turned into candles by a batch job, and only the last
+few reach the state, through a second stream of notices. Time is the feed's own clock, ``received_at``;
+event-time timeouts bring it to the symbols that have gone quiet.
 """
 
 import uuid
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from itertools import islice
 from math import inf
@@ -23,9 +23,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickloom.functions import clock
 from tickloom.functions.columns import first_that_applies
 from tickloom.functions.prices import on_grid
-from tickloom.operators.bars import INSTRUMENT, PRICES
+from tickloom.operators.bars import INSTRUMENT, PRICES, complete, newest_rows
+from tickloom.operators.indicators import heikin_ashi
 from tickloom.operators.joins import lookup
 from tickloom.operators.masters import broker_options
+from tickloom.operators.series import with_indicators
 from tickloom.operators.strikes import with_trading_step
 from tickloom.operators.ticks import tick_faults
 from tickloom.sources.filesystem import FileSystem
@@ -35,12 +37,12 @@ from tickloom.sources.tables import Inputs
 from tickloom.strategy import universe
 from tickloom.strategy.option_orders import ORDER_SCHEMA, option_orders
 from tickloom.strategy.positions import EVENT_SCHEMA, event_log, readable_events
-from tickloom.strategy.settings import Settings
+from tickloom.strategy.settings import CONFIRM_WITHIN, Settings
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.trader import MAX_TICK_DELAY, BarCloseTrader, IntrabarTrader, Slice
 
-# ``kind`` is PRICES_KIND, END_KIND, or the reason for which ``n_ticks`` ticks were dropped.
-_PRICES_KIND, _END_KIND = "prices", "end"
+# A slice's ``kind`` is one of these, or else the reason for which its ``n_ticks`` ticks were dropped.
+_PRICES_KIND, _CANDLE_KIND, _END_KIND = "prices", "candle", "end"
 _SLICE_SCHEMA = """
     instrument_token bigint, kind string, due bigint, minute bigint, first_seq bigint, last_seq bigint,
     open double, high double, low double, close double, n_ticks bigint, clock bigint"""
@@ -70,17 +72,21 @@ def _combine_ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _trade_instrument(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState, new_trader) -> Iterator[pd.DataFrame]:
     """Feed one instrument's slices to its trader; report the events and the dropped ticks in one row."""
     trader = new_trader(state.get[0] if state.exists else None)
-    now, dropped = state.getCurrentWatermarkMs() // 1000, {}
+    now, candles, dropped = state.getCurrentWatermarkMs() // 1000, [], {}
     for frame in () if state.hasTimedOut else frames:
-        if frame["symbol"].iat[0] is not None:
-            trader.symbol, trader.expiry_day = frame["symbol"].iat[0], int(frame["expiry_day"].iat[0])
-        parts = map(Slice, *(frame[name].tolist() for name in Slice._fields))
-        for part, kind, n_ticks, seen in zip(parts, *(frame[name].tolist() for name in ("kind", "n_ticks", "clock"))):
-            now = inf if kind == _END_KIND else max(now, seen)
+        values = dict(zip(frame.columns, frame.to_numpy(object).T.tolist()))
+        if values["symbol"][0] is not None:
+            trader.symbol, trader.expiry_day = values["symbol"][0], int(values["expiry_day"][0])
+        parts = map(Slice, *map(values.get, Slice._fields))
+        for part, kind, n_ticks in zip(parts, values["kind"], values["n_ticks"]):
             if kind == _PRICES_KIND:
-                trader.receive([part])
+                trader.receive(part)
+            elif kind == _CANDLE_KIND:
+                candles.append(part)
             elif n_ticks:
                 dropped[kind] = dropped.get(kind, 0) + n_ticks
+        now = inf if _END_KIND in values["kind"] else max(now, *values["clock"])
+    trader.warm_up(candles)
     events = trader.advance(now)
     if trader.symbol is not None:
         state.update((trader.save(),))
@@ -96,43 +102,55 @@ class LiveStrategy(StreamJob):
 
     It appends orders to ``<name>_orders``, entries, marks and exits to ``<name>_events``, and the number
     of late, unknown and otherwise unusable ticks to ``<name>_dropped_ticks``. Batches must come in
-    ``seq`` order. Watchlist, contract lists and history are loaded when the job is made.
+    ``seq`` order. Watchlist, contract lists and history are loaded when the job is made. If the stream
+    begins before the run date, ``ticks_from`` must say on which date; such ticks only warm up.
     """
 
     name, source = "live_strategy", "ticks"
     trader = BarCloseTrader
 
-    def __init__(self, store: Store, inputs: Inputs, run_date: date, settings: Settings = Settings()):
+    def __init__(
+        self, store: Store, inputs: Inputs, run_date: date, settings: Settings = Settings(), ticks_from: date | None = None
+    ):
         super().__init__(store)
         self.run_date, self.settings = run_date, settings
         instruments, contracts = inputs["instruments"], inputs["contract_master"]
         ready = universe.ready(universe.review_watchlist(inputs["watchlist"], instruments))
         self.subscriptions = measured(with_trading_step(ready, contracts))
-        self.options = measured(broker_options(lookup(contracts, self.subscriptions, "symbol", "left_semi")))
+        chains = self.subscriptions.selectExpr("symbol", "string(expiry) AS expiry_date")
+        self.options = measured(broker_options(lookup(contracts, chains, chains.columns, "left_semi")))
         self.known_tokens = instruments.selectExpr(INSTRUMENT, "true AS known")
 
         self._notices = store.path(f"streams/{self.name}/notices")
-        history_path = f"{self._notices}/history-{run_date}"
-        if not FileSystem(store.spark, store.root).exists(f"{history_path}/_SUCCESS"):
-            history = universe.watched_history(inputs["minute_bars"], self.subscriptions, run_date)
-            self._notify(history.withColumn("minute", clock.epoch_seconds("ts")), _PRICES_KIND, history_path)
+        path = f"{self._notices}/history-{run_date}"
+        if not FileSystem(store.spark, path).exists(f"{path}/_SUCCESS"):
+            history = universe.history_pull(inputs["minute_bars"], self.subscriptions, run_date)
+            self._history_notices(history, min(run_date, ticks_from or run_date)).write.mode("overwrite").parquet(path)
 
     def end_input(self) -> None:
         """Have the next batch treat every bar as finished and close all positions."""
-        blanks = {"minute": F.lit(0), **{price: F.lit(0.0) for price in PRICES}}
-        self._notify(self.subscriptions.withColumns(blanks), _END_KIND, f"{self._notices}/end-{uuid.uuid4().hex}")
-
-    def _notify(self, bars: DataFrame, kind: str, path: str) -> None:
-        bars.selectExpr(
+        blanks = {"ts": clock.wall_time(datetime.min), **{price: F.lit(0.0) for price in PRICES}}
+        notices = self._as_slices(self.subscriptions.withColumns(blanks), _END_KIND)
+        notices.write.parquet(f"{self._notices}/end-{uuid.uuid4().hex}")
+
+    def _history_notices(self, history: DataFrame, ticks_from: date) -> DataFrame:
+        """The last candles that no tick can change, and the bars that ticks may still add to."""
+        settled = clock.date_of() < ticks_from
+        candles = with_indicators(complete(history.where(settled)), heikin_ashi(), keep=()).toDF(INSTRUMENT, "ts", *PRICES)
+        recent = newest_rows(candles, self.settings.band_period + CONFIRM_WITHIN)
+        return self._as_slices(recent, _CANDLE_KIND).union(self._as_slices(history.where(~settled).distinct(), _PRICES_KIND))
+
+    def _as_slices(self, bars: DataFrame, kind: str) -> DataFrame:
+        return bars.withColumn("minute", clock.epoch_seconds("ts")).selectExpr(
             INSTRUMENT,
             f"'{kind}' AS kind",
-            f"minute + {clock.MINUTE + self.trader.patience}L AS due",
-            "bigint(minute) AS minute",
+            f"minute + {clock.MINUTE + self.trader.patience} AS due",
+            "minute",
             *(f"{_BEFORE_ALL_TICKS}L AS {end}_seq" for end in ("first", "last")),
             *PRICES,
             "0L AS n_ticks",
             "0L AS clock",
-        ).write.mode("overwrite").parquet(path)
+        )
 
     def _slices(self, ticks: DataFrame) -> DataFrame:
         late = F.expr(f"abs(received_at - exchange_timestamp) > INTERVAL '{MAX_TICK_DELAY}' SECOND")

@@ -6,7 +6,7 @@ This is the step-by-step form of ``strategy.signals``. Times are wall-clock seco
 import json
 from collections.abc import Iterable
 from dataclasses import astuple
-from math import isnan, sqrt
+from math import dist, isnan, nan, sqrt
 from typing import NamedTuple
 
 from tickloom.functions.clock import DAY, MINUTE, seconds
@@ -18,6 +18,8 @@ from tickloom.strategy.settings import CONFIRM_WITHIN, DAY_EXIT, LAST_EXPIRY_ENT
 # A tick stamped more than this many seconds from its arrival changes no decision.
 MAX_TICK_DELAY = 120
 
+_OPEN, _DAY_EXIT, _LAST_EXPIRY_ENTRY = map(seconds, (SESSION_OPEN, DAY_EXIT, LAST_EXPIRY_ENTRY))
+
 
 class Slice(NamedTuple):
     """Some of the prices of one ``minute``. Nothing is added to them once the feed's clock reaches ``due``."""
@@ -65,10 +67,16 @@ class BarCloseTrader:
         kept = {name: getattr(self, name) for name in ("symbol", "expiry_day", "bar", "closes", "candles")}
         return json.dumps({**kept, "waiting": list(self.waiting.values()), "position": astuple(self.position)})
 
-    def receive(self, slices: Iterable[Slice]) -> None:
-        for part in slices:
-            held = self.waiting.get((part.due, part.minute))
-            self.waiting[part.due, part.minute] = held.merged(part) if held else part
+    def warm_up(self, candles: Iterable[Slice]) -> None:
+        """Take over finished Heikin-Ashi candles from before the first tick."""
+        for candle in sorted(candles):
+            if self.bar is None or candle.minute > self.bar.minute:
+                self._remember(candle.open, candle.high, candle.low, candle.close)
+                self.bar = candle._replace(open=nan)
+
+    def receive(self, part: Slice) -> None:
+        held = self.waiting.get((part.due, part.minute))
+        self.waiting[part.due, part.minute] = held.merged(part) if held else part
 
     def advance(self, clock: float) -> list[Event]:
         """Act on everything that is due by the feed's clock."""
@@ -98,32 +106,34 @@ class BarCloseTrader:
 
     def _decide(self, second: int) -> list[Event]:
         day, time = divmod(second, DAY)
-        if day < self.first_day or not self.candles or not seconds(SESSION_OPEN) <= time < seconds(DAY_EXIT):
+        if day < self.first_day or not self.candles or not _OPEN <= time < _DAY_EXIT:
             return []
         close = self.bar.candle_close()
-        barred = (day == self.expiry_day and time >= seconds(LAST_EXPIRY_ENTRY)) or second == self.position.entry_second
-        side, stop = (0, None) if barred else self._signal(close)
+        barred = (day == self.expiry_day and time >= _LAST_EXPIRY_ENTRY) or second == self.position.entry_second
+        side, stop = (0, nan) if barred else self._signal(close)
         return self.position.step(second, self.bar.close, close, self.candles[0][1], side, stop)
 
-    def _signal(self, close: float) -> tuple[int, float | None]:
+    def _signal(self, close: float) -> tuple[int, float]:
         previous = self.candles[0][1]
         for opened, candle in self.candles:
             if candle.breaks_low and opened > candle.close and close > candle.high:
                 return 1, min(candle.low, previous.low)
             if candle.breaks_high and opened < candle.close and close < candle.low:
                 return -1, max(candle.high, previous.high)
-        return 0, None
+        return 0, nan
 
     def _finish_candle(self) -> None:
-        bar, period = self.bar, self.settings.band_period
+        bar = self.bar
         body = self.candles[0][0] + self.closes[-1] if self.candles else bar.open + bar.close
         opened, close = grid_price(body / 2), bar.candle_close()
-        high, low = max(opened, close, bar.high), min(opened, close, bar.low)
+        self._remember(opened, max(opened, close, bar.high), min(opened, close, bar.low), close)
+
+    def _remember(self, opened: float, high: float, low: float, close: float) -> None:
+        period, breaks = self.settings.band_period, (False, False)
         self.closes = [*self.closes[1 - period :], close]
-        breaks = False, False
         if len(self.closes) == period:
             mean = sum(self.closes) / period
-            reach = self.settings.band_multiplier * sqrt(sum((each - mean) ** 2 for each in self.closes) / (period - 1))
+            reach = self.settings.band_multiplier * dist(self.closes, (mean,) * period) / sqrt(period - 1)
             breaks = high - (mean + reach) > PRICE_TOLERANCE, mean - reach - low > PRICE_TOLERANCE
         self.candles = [(opened, Previous(high, low, close, *breaks)), *self.candles[: CONFIRM_WITHIN - 1]]
 
