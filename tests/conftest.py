@@ -45,7 +45,7 @@ def configure(spark):
         spark.conf.set(name, str(value))
 
     yield set_value
-    for name, value in originals.items():
+    for name, value in reversed(originals.items()):
         if value is None:
             spark.conf.unset(name)
         else:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from tests.builders import arrow_table, at, bar, instrument, tick
 from tickloom.sources.schemas import SCHEMAS
 
-AWKWARD_TEXTS = ["", " pad ", 'say "hi", twice', "two\nlines", "back\\slash\\", "﻿marked", "#hash", "ÄÖ€", None]
+AWKWARD_TEXTS = ["", " pad ", 'say "hi", twice', "two\nlines", "back\\slash\\", "\ufeffmarked", "#hash", "ÄÖ€", None]
 EXPIRY = date(2024, 3, 28)
 _LATE = "2024-03-28 20:00"
 _FIRST_ID = 10**15

@@ -4,7 +4,7 @@ A step function takes a state and one array per input column, and returns the ne
 values. A state is a fixed number of floats, however long the history. NaN stands for null throughout.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, pairwise
@@ -12,11 +12,11 @@ from math import isnan, nan
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tickloom.functions.prices import grid_price
+from tickloom.operators.groups import map_sorted_groups
 
 State = list[float]
 Stepped = tuple[State, Sequence[float]]
@@ -115,33 +115,6 @@ def formula_step(state: State, *inputs: np.ndarray, formula: Callable[..., np.nd
         return state, formula(*inputs)
 
 
-def _group_starts(table: pa.Table, key: Sequence[str]) -> list[int]:
-    changes = np.zeros(table.num_rows - 1, dtype=bool)
-    for name in key:
-        this, before = table[name][1:], table[name][:-1]
-        changes |= pc.coalesce(pc.not_equal(this, before), pc.xor(this.is_null(), before.is_null())).to_numpy()
-    return [0, *(np.flatnonzero(changes) + 1).tolist()]
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.Table, list[int]]]:
-    """Recut batches sorted by ``key`` into tables of whole groups, each with its groups' bounds.
-
-    For many small groups this is several times faster than one Arrow call per group. Memory use is
-    one batch plus the largest group, which the caller must have bounded.
-    """
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        held.append(batch)
-        if any(held[0][name][0] != batch[name][-1] for name in key):
-            table = pa.Table.from_batches(held).combine_chunks()
-            bounds = _group_starts(table, key)
-            yield table.slice(0, bounds[-1]), bounds
-            held = table.slice(bounds[-1]).to_batches()
-    if held:
-        table = pa.Table.from_batches(held).combine_chunks()
-        yield table, [0, table.num_rows]
-
-
 def _advance(recurrences: Sequence[Recurrence], packed: bytes, columns: dict[str, np.ndarray], rows: slice) -> bytes:
     """Fill the rows of the output columns, from one packed state to the next."""
     if rows.start == rows.stop:
@@ -180,21 +153,13 @@ def _fold_table(table: pa.Table, bounds: list[int], recurrences: Sequence[Recurr
     return table.filter(own)
 
 
-def _fold_partition(
-    batches: Iterator[pa.RecordBatch], groups: Sequence[str], recurrences: Sequence[Recurrence]
-) -> Iterator[pa.RecordBatch]:
-    for table, bounds in whole_groups(batches, groups):
-        yield from _fold_table(table, bounds, recurrences).to_batches()
-
-
 def fold(rows: DataFrame, groups: Sequence[str], recurrences: Sequence[Recurrence]) -> DataFrame:
     """Run the recurrences over each bounded group in ``ts`` order and return its own rows.
 
-    The rows must be partitioned by ``groups``. A group starts from the last STATE among its lead-in rows
-    or, without one, afresh from its first row. Its last row comes back with ENTRY and STATE filled in.
+    A group starts from the last STATE among its lead-in rows or, without one, afresh from its first
+    row. Its last row comes back with ENTRY and STATE filled in.
     """
     added = [f"`{recurrence.output}` double" for recurrence in recurrences]
     added += [f"{ENTRY} {STATE_TYPE}", f"{STATE} {STATE_TYPE}"]
     schema = StructType([*rows.drop(OWN, STATE).schema, *StructType.fromDDL(", ".join(added))])
-    ordered = rows.sortWithinPartitions(*groups, "ts")
-    return ordered.mapInArrow(partial(_fold_partition, groups=groups, recurrences=recurrences), schema)
+    return map_sorted_groups(rows, groups, "ts", partial(_fold_table, recurrences=recurrences), schema)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import date_of
+from tickloom.functions.clock import date_of, from_epoch_seconds
 from tickloom.functions.columns import Key, named, names
 from tickloom.operators.bars import INSTRUMENT, count_days, newest_rows, without_floods
 from tickloom.operators.joins import lookup
@@ -100,12 +100,6 @@ class Series:
         """The same series, computed now, for use more than once."""
         return replace(self, frame=checkpoint(self.frame))
 
-    def sorted_days(self) -> DataFrame:
-        """The rows with ``session_date``, each series' day together in one partition and in time order."""
-        rows = self.rows.withColumn("session_date", date_of())
-        groups = [*self.key, "session_date"] if self.is_split else self.key
-        return self.census.distribute(rows, *groups).sortWithinPartitions(*self.key, "ts")
-
     def compute(self, *indicators: Indicator, keep: Sequence[str] | None = None) -> "Series":
         """Add the indicators' outputs to the key, ``ts`` and the columns in ``keep`` (default: all)."""
         if keep is None:
@@ -140,9 +134,8 @@ class Series:
             rows = rows.withColumns({k: v for stage in filter(None, stages) for k, v in stage(window).items()})
         defaults = {OWN: F.lit(True), STATE: _no_state()}
         rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
-        if recurrences := _recurrences(indicators):
-            return fold(self.census.distribute(rows, *groups), groups, recurrences)
-        return rows.where(OWN)
+        recurrences = _recurrences(indicators)
+        return fold(rows, groups, recurrences) if recurrences else rows.where(OWN)
 
     def _blocks(self, rows: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
         """Put each row in its own block, and a copy in every later block that it leads up to."""
@@ -202,6 +195,12 @@ def with_indicators(
     return Series.of(bars, key).compute(*indicators, keep=keep).rows
 
 
+def with_hindsight(bars: DataFrame, *indicators: Indicator, key: Key = INSTRUMENT) -> DataFrame:
+    """``with_indicators`` with time running backwards, for labels: ``shift(5)`` is then the value five bars later."""
+    mirrored = from_epoch_seconds(F.lit(0)) - (F.col("ts") - from_epoch_seconds(F.lit(0)))
+    return with_indicators(bars.withColumn("ts", mirrored), *indicators, key=key).withColumn("ts", mirrored)
+
+
 def output_schema(bars: DataFrame, indicators: Sequence[Indicator], key: Key = INSTRUMENT) -> StructType:
     """The schema of the rows that ``continue_indicators`` returns for such bars."""
     return Series(bars, names(key), Census(0, False), has_repeats=False).compute(*indicators, keep=()).rows.schema

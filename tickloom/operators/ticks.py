@@ -58,12 +58,12 @@ def tick_minutes(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def mergeable_bars(minutes: DataFrame) -> DataFrame:
     """The bars among ``tick_minutes``, with the arrival numbers that let more ticks be merged in."""
-    return minutes.where("drop_reason IS NULL").select(*BAR_COLUMNS, "first_seq", "last_seq", "session_date")
+    return minutes.where("drop_reason IS NULL").select(*BAR_COLUMNS, "first_seq", "last_seq")
 
 
-def merge_bars(parts: DataFrame) -> DataFrame:
-    """Merge ``mergeable_bars`` of the same minute. Merging a part twice changes nothing."""
-    merged = parts.groupBy(INSTRUMENT, "ts", "session_date").agg(
+def merge_bars(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Merge ``mergeable_bars`` of the same minute. Merging the same bars in twice changes nothing."""
+    merged = some.unionByName(others).groupBy(INSTRUMENT, "ts").agg(
         F.expr("max_by(tradingsymbol, last_seq) AS tradingsymbol"),
         F.expr("min_by(open, first_seq) AS open"),
         F.expr("max(high) AS high"),
@@ -73,7 +73,7 @@ def merge_bars(parts: DataFrame) -> DataFrame:
         F.expr("min(first_seq) AS first_seq"),
         F.expr("max(last_seq) AS last_seq"),
     )
-    return merged.select(*parts.columns)
+    return merged.select(*BAR_COLUMNS, "first_seq", "last_seq")
 
 
 def plain_bars(bars: DataFrame) -> DataFrame:

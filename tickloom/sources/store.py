@@ -9,18 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.sources.filesystem import FileSystem
-from tickloom.sources.scratch import cached, new_folder
-
-# Tables that have no date to be partitioned by are spread over this many folders by a hash of their key.
-KEY_SHARDS = 4
+from tickloom.sources.scratch import cached, checkpoint, new_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def key_shard(*key: str) -> Column:
-    return F.pmod(F.hash(*key), F.lit(KEY_SHARDS))
-
-
 class Table:
     """One table of a store, partitioned by at most one column. It expects one writer at a time."""
 
@@ -77,40 +70,53 @@ class Table:
 
         With ``newest_by``, a stored row stays if it is higher in that column. With ``update``, only
         those columns of a stored row are replaced. A key must always fall in the same partition.
+        Only partitions in which something changes are written, so overlapping loads cost little.
         """
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            values = [name for name in rows.columns if name not in key]
-            packed = f"struct({', '.join(values)})"
-            both = stored.selectExpr(*key, f"{packed} AS _old").join(
-                new.selectExpr(*key, f"{packed} AS _new"), list(key), "full"
-            )
-            stays = "_new IS NULL" + (f" OR _old.{newest_by} > _new.{newest_by}" if newest_by else "")
-            keeps = {name: stays if name in (update or values) else "_old IS NOT NULL" for name in values}
-            return both.selectExpr(*key, *(f"IF({kept}, _old.{name}, _new.{name}) AS {name}" for name, kept in keeps.items()))
-
-        return self.merge(rows, combine)
+        if not self._has_rows(rows.schema):
+            return self.replace_partitions(rows)
+        key, values = list(key), [name for name in rows.columns if name not in key]
+        kept = {name: F.expr(f"IF(_old IS NULL, {name}, _old.{name})") for name in values if update and name not in update}
+        packed = f"struct({', '.join(values)})"
+        wins = f"{newest_by} > _old.{newest_by}" if newest_by else f"{packed} != _old"
+        with cached(rows):
+            stored = self._partitions_of(rows).selectExpr(*key, f"{packed} AS _old")
+            changes = rows.join(stored, key, "left").withColumns(kept).where(f"_old IS NULL OR {wins}")
+            changes = checkpoint(changes.select(*rows.columns))
+        if not changes.isEmpty():
+            self._swap_in(changes.unionByName(self._partitions_of(changes).join(changes, key, "anti")))
+        return self.read(rows.schema)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Replace the partitions that the rows fall in by ``combine(stored, rows)``; return the table.
-
-        Spark swaps partitions one by one, so the combined rows are first written beside the table:
-        if the job is stopped during the swap, the next merge finishes it from there.
-        """
-        self._publish_merged(rows.schema)
-        if not self._partition_folders():
+        """Replace the partitions that the rows fall in by ``combine(stored, rows)``; return the table."""
+        if not self._has_rows(rows.schema):
             return self.replace_partitions(rows)
         with cached(rows):
-            stored = self.read(rows.schema).where(self._partition_text().isin(*self._values(rows)))
-            combine(stored, rows).write.mode("overwrite").parquet(f"{self.path}.merge/rows")
-        self._files.set_flag(f"{self.path}.merge/unpublished", True)
-        self._publish_merged(rows.schema)
+            self._swap_in(combine(self._partitions_of(rows), rows))
         return self.read(rows.schema)
 
-    def _publish_merged(self, schema: StructType) -> None:
-        if self._files.flag(f"{self.path}.merge/unpublished"):
-            self._write(self.spark.read.schema(schema).parquet(f"{self.path}.merge/rows"), "dynamic")
-            self._files.set_flag(f"{self.path}.merge/unpublished", False)
+    def _swap_in(self, rows: DataFrame) -> None:
+        """Replace partitions by rows derived from them.
+
+        Spark swaps partitions one by one, so the rows are first written beside the table. If the job
+        is stopped during the swap, the next upsert or merge finishes it from there.
+        """
+        rows.write.mode("overwrite").parquet(f"{self.path}.swap/rows")
+        self._files.set_flag(f"{self.path}.swap/unfinished", True)
+        self._finish_swap(rows.schema)
+
+    def _finish_swap(self, schema: StructType) -> None:
+        if self._files.flag(f"{self.path}.swap/unfinished"):
+            self._write(self.spark.read.schema(schema).parquet(f"{self.path}.swap/rows"), "dynamic")
+            self._files.set_flag(f"{self.path}.swap/unfinished", False)
+
+    def _has_rows(self, schema: StructType) -> bool:
+        self._finish_swap(schema)
+        return any(not name.startswith(("_", ".")) for name in self._files.children(self.path))
+
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that the given rows fall in."""
+        stored = self.read(rows.schema)
+        return stored.where(self._partition_text().isin(*self._values(rows))) if self.partition_by else stored
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write

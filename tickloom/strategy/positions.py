@@ -4,19 +4,20 @@ Each session starts flat, so sessions are independent and at most a day's candle
 everything that does not depend on the position held; only that last step runs in Python.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.market import SESSION_OPEN
-from tickloom.operators.recurrences import whole_groups
+from tickloom.operators.groups import map_sorted_groups
 from tickloom.operators.series import Series
 from tickloom.strategy.settings import DAY_EXIT, LAST_EXPIRY_ENTRY
 from tickloom.strategy.signals import side_name
@@ -111,19 +112,18 @@ def _walk_session(candles: list[tuple]) -> list[Event]:
     return events + position.leave(position.day_exit_second(), price, DAY_EXIT_REASON)
 
 
-def _walk_partition(batches: Iterator[pa.RecordBatch], setting_count: int) -> Iterator[pa.RecordBatch]:
-    for table, bounds in whole_groups(batches, ["symbol", "session_date"]):
-        current = _lists(table, "second", "price", "close")
-        last = _lists(table, "last_high", "last_low", "last_close")
-        for place in range(setting_count):
-            previous = zip(*last, *_lists(table, f"breaks_high_{place}", f"breaks_low_{place}"))
-            candles = list(zip(*current, previous, *_lists(table, f"side_{place}", f"stop_{place}")))
-            found = [(start, event) for start, end in pairwise(bounds) for event in _walk_session(candles[start:end])]
-            if found:
-                rows, events = zip(*found)
-                fields = [pa.array(field, kind) for field, kind in zip(zip(*events), _EVENT_TYPES)]
-                columns = [table["symbol"].take(list(rows)), pa.repeat(place, len(rows)), *fields]
-                yield from pa.table(columns, names=["symbol", "setting", *Event._fields]).to_batches()
+def _walk_sessions(table: pa.Table, bounds: list[int], setting_count: int) -> pa.Table:
+    days = table["second"].to_numpy() // clock.DAY
+    sessions = list(pairwise(np.union1d(bounds, np.flatnonzero(np.diff(days)) + 1).tolist()))
+    current, last = _lists(table, "second", "price", "close"), _lists(table, "last_high", "last_low", "last_close")
+    found = []
+    for place in range(setting_count):
+        previous = zip(*last, *_lists(table, f"breaks_high_{place}", f"breaks_low_{place}"))
+        candles = list(zip(*current, previous, *_lists(table, f"side_{place}", f"stop_{place}")))
+        found += [(start, place, *event) for start, end in sessions for event in _walk_session(candles[start:end])]
+    types = ("int64", "int64", *_EVENT_TYPES)
+    rows, *fields = map(pa.array, zip(*found) if found else [[]] * len(types), types)
+    return pa.table([table["symbol"].take(rows), *fields], names=["symbol", "setting", *Event._fields])
 
 
 def readable_events(events: DataFrame) -> DataFrame:
@@ -136,14 +136,14 @@ def trade_events(chart: Series, subscriptions: DataFrame) -> DataFrame:
     """Every entry, move of the trailing mark and exit on a ``signals.chart``, for each ``setting`` of it."""
     places = range(sum(name.startswith("signal_") for name in chart.rows.columns))
     expiry = subscriptions.agg(F.min("expiry")).scalar()
-    too_late = F.col("session_date").eqNullSafe(expiry) & (clock.second_of_day() >= clock.seconds(LAST_EXPIRY_ENTRY))
+    too_late = clock.date_of().eqNullSafe(expiry) & (clock.second_of_day() >= clock.seconds(LAST_EXPIRY_ENTRY))
     candles = (
-        chart.sorted_days()
-        .where(clock.during("ts", SESSION_OPEN, DAY_EXIT) & F.isnotnull("previous"))
-        .withColumns({"second": clock.epoch_seconds("ts"), "too_late": too_late})
+        chart.rows.where(clock.during("ts", SESSION_OPEN, DAY_EXIT) & F.isnotnull("previous"))
+        .withColumns({"session_date": clock.date_of(), "second": clock.epoch_seconds("ts"), "too_late": too_late})
         .selectExpr(
             "symbol",
             "session_date",
+            "ts",
             "second",
             "close AS price",
             "ha_close AS close",
@@ -153,8 +153,11 @@ def trade_events(chart: Series, subscriptions: DataFrame) -> DataFrame:
             *(f"signal_{place}.stop AS stop_{place}" for place in places),
         )
     )
-    walk = partial(_walk_partition, setting_count=len(places))
-    return readable_events(candles.mapInArrow(walk, f"symbol string, setting bigint, {EVENT_SCHEMA}"))
+    # A series that was not split is small enough to stay in the task and order that it is already in.
+    groups = ["symbol", "session_date"] if chart.is_split else ["symbol"]
+    walk = partial(_walk_sessions, setting_count=len(places))
+    schema = f"symbol string, setting bigint, {EVENT_SCHEMA}"
+    return readable_events(map_sorted_groups(candles, groups, "ts", walk, schema))
 
 
 def event_log(events: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import feed
 from tickloom.sources.scratch import cached
-from tickloom.sources.store import key_shard
 from tickloom.streaming.job import StreamJob
 
 
@@ -48,14 +47,14 @@ class QuoteBook(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         def stamped(book: DataFrame) -> DataFrame:
-            return book.withColumns({"merged_batch": F.lit(batch_id).cast("bigint"), "shard": key_shard(*feed.QUOTE_KEY)})
+            return book.withColumn("merged_batch", F.lit(batch_id).cast("bigint"))
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             # Counts add up, so a retry must skip the quotes that already hold this batch.
             unseen = new.join(stored.where(F.col("merged_batch") == batch_id), list(feed.QUOTE_KEY), "anti")
             return stamped(feed.merge_books(stored.unionByName(unseen)))
 
-        self.store.table(self.name, "shard").merge(stamped(feed.quote_book(batch)), combine)
+        self.store.table(self.name).merge(stamped(feed.quote_book(batch)), combine)
 
     def result(self) -> DataFrame:
         return self.store.table(self.name).read(self.schema)

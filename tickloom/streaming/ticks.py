@@ -1,6 +1,7 @@
 """Live tables from the tick stream."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.prices import on_grid, strike_near
 from tickloom.operators import ticks
@@ -9,7 +10,7 @@ from tickloom.operators.changes import find_changes
 from tickloom.operators.joins import lookup
 from tickloom.operators.strikes import with_trading_step
 from tickloom.sources.scratch import cached, measured
-from tickloom.sources.store import Store, key_shard
+from tickloom.sources.store import Store
 from tickloom.streaming.job import StreamJob
 
 
@@ -17,6 +18,7 @@ class LiveBars(StreamJob):
     """Keeps ``live_bars``, forming bars included, and counts unusable ticks in ``live_dropped_ticks``.
 
     The table itself is the state, so there is no watermark: however late a tick comes, it corrects its bar.
+    It is filed by the hour, and a batch rewrites only the hours that it touches.
     """
 
     name, source = "live_bars", "ticks"
@@ -27,11 +29,14 @@ class LiveBars(StreamJob):
     def __init__(self, store: Store, instruments: DataFrame):
         super().__init__(store)
         self.instruments = instruments
-        self.bars = store.table(self.name, "session_date")
+        self.bars = store.table(self.name, "hour")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        def filed(bars: DataFrame) -> DataFrame:
+            return bars.withColumn("hour", F.expr("replace(left(string(ts), 13), ' ', 'T')"))
+
         with cached(ticks.tick_minutes(batch, self.instruments)) as minutes:
-            self.bars.merge(ticks.mergeable_bars(minutes), lambda old, new: ticks.merge_bars(old.unionByName(new)))
+            self.bars.merge(filed(ticks.mergeable_bars(minutes)), lambda old, new: filed(ticks.merge_bars(old, new)))
             self.append("live_dropped_ticks", ticks.dropped_ticks(minutes), batch_id)
 
     def result(self) -> DataFrame:
@@ -47,11 +52,10 @@ class LastPrices(StreamJob):
     def __init__(self, store: Store, instruments: DataFrame):
         super().__init__(store)
         self.instruments = instruments
-        self.prices = store.table(self.name, "shard")
+        self.prices = store.table(self.name)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        newest = ticks.last_prices(batch, self.instruments).withColumn("shard", key_shard(INSTRUMENT))
-        self.prices.upsert(newest, key=[INSTRUMENT], newest_by="seq")
+        self.prices.upsert(ticks.last_prices(batch, self.instruments), key=[INSTRUMENT], newest_by="seq")
 
     def result(self) -> DataFrame:
         return self.prices.read(self.schema)
