@@ -27,6 +27,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
+        if ours.equals(theirs):
+            continue
         if pa.types.is_floating(ours.type):
             same = np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=0, atol=tolerance, equal_nan=True)
             same &= ours.is_null().to_numpy() == theirs.is_null().to_numpy()

@@ -6,7 +6,7 @@ from tests.builders import bar, random_bars, table, values
 from tests.comparing import assert_same_rows
 from tickloom.operators import indicators as ta
 from tickloom.operators.series import Series, continue_indicators, with_indicators
-from tickloom.operators.skew import BLOCK_ROWS_SETTING
+from tickloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tickloom.sources.schemas import SchemaError
 
 
@@ -108,15 +108,15 @@ def test_price_columns_are_required_in_any_letter_case(spark):
         with_indicators(shouted.drop("low"), ta.atr())
 
 
-@pytest.mark.parametrize("block_rows, per_day", [(3_000, 300), (700, 7)])
-def test_a_split_series_equals_one_pass_bit_for_bit(spark, configure, block_rows, per_day):
+@pytest.mark.parametrize("hot_key_rows, per_day", [(3_000, 300), (700, 7)])
+def test_a_split_series_equals_one_pass_bit_for_bit(spark, configure, hot_key_rows, per_day):
     # The flat spell outlasts any warm-up, so the blocks inside it start wrongly and have to be mended.
     long = random_bars(9_500, per_day=per_day, flat=range(3_500, 9_200))
     bars = table(spark, "minute_bars", long + [long[5]] * 3_500 + random_bars(60, token=2) + random_bars(1, token=3))
     indicators = [*every_continuable_indicator(), ta.stoch_rsi(prefix="rsi_")]
     whole = with_indicators(bars, *indicators).toArrow()
 
-    configure(BLOCK_ROWS_SETTING, block_rows)
+    configure(HOT_KEY_ROWS_SETTING, hot_key_rows)
     series = Series.of(bars)
     assert series.is_split
     assert_same_rows(series.compute(*indicators).rows.toArrow(), whole, tolerance=0)

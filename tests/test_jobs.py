@@ -34,8 +34,8 @@ def test_setup_and_history_report_what_they_leave_out(spark, store):
     times = ["2024-03-25 09:14", "2024-03-25 09:15", "2024-03-26 23:00", "15:29", "15:30", "2024-03-28 09:15"]
     bars = table(spark, "minute_bars", [bar(ts, volume=number) for number, ts in enumerate(times)] * 2)
     watched = trading_day.subscriptions(store)
-    assert values(trading_day.load_history(bars, watched, store, RUN_DATE, days=2), "volume") == [1, 2, 3]
-    assert values(trading_day.load_history(bars, watched, store, date(2024, 3, 28), days=1), "volume") == [1, 2, 3, 4, 5]
+    assert values(trading_day.load_history(bars, watched, store, RUN_DATE, days=2).read(), "volume") == [1, 2, 3]
+    assert values(trading_day.load_history(bars, watched, store, date(2024, 3, 28), days=1).read(), "volume") == [1, 2, 3, 4, 5]
     assert stored(store, "symbols_without_history", "symbol") == ["QUIET"]
     with pytest.raises(SchemaError, match="close should be double but is string"):
         trading_day.load_history(bars.withColumn("close", F.lit("1")), watched, store, RUN_DATE)
@@ -139,7 +139,7 @@ def test_a_new_day_leaves_earlier_indicator_files_alone(spark, store):
     bars, newcomer, chosen = random_bars(150), random_bars(150, token=2)[100:], [ta.ema(), ta.bollinger()]
 
     def refresh(rows):
-        return refresh_indicators(table(spark, "minute_bars", rows), store, chosen)
+        return refresh_indicators(table(spark, "minute_bars", rows), store, chosen).read()
 
     first_files = set(refresh(bars[:100]).inputFiles())
     refresh(bars[100:120])

@@ -13,8 +13,8 @@ from tickloom.operators import bars as bar_operators
 from tickloom.operators.changes import find_changes
 from tickloom.operators.joins import as_of_join, band_join, lookup
 from tickloom.operators.quality import audit_bars
-from tickloom.operators.skew import BLOCK_ROWS_SETTING, Ordering
-from tickloom.plans import contracts, indicators, strategy
+from tickloom.operators.skew import HOT_KEY_ROWS_SETTING, Ordering
+from tickloom.plans import accounts, contracts, indicators, strategy
 
 
 def executed_plan(rows) -> str:
@@ -33,7 +33,7 @@ def test_a_hot_lookup_key_is_split_even_against_an_aggregate(spark, configure):
 
 
 def test_ordering_splits_a_hot_key_into_ranges(spark, configure):
-    configure(BLOCK_ROWS_SETTING, 50)
+    configure(HOT_KEY_ROWS_SETTING, 50)
     data = [("hot", n**3) for n in range(400)] + [("cold", 5), ("cold", 10**7), ("single", -1)]
     rows = spark.createDataFrame(data, "key string, position bigint")
     ordering = Ordering.of(rows, "key", "position")
@@ -48,7 +48,7 @@ def test_ordering_splits_a_hot_key_into_ranges(spark, configure):
 
 
 def test_changes_of_a_hot_key_across_batches(spark, configure):
-    configure(BLOCK_ROWS_SETTING, 40)
+    configure(HOT_KEY_ROWS_SETTING, 40)
     chance = random.Random(1)
     log = [(chance.choice("aaab"), order, chance.choice([1, 1, 1, 2])) for order in range(300)]
     expected, last = [], {}
@@ -80,11 +80,14 @@ def test_as_of_join_matches_brute_force(spark):
     assert values(as_of_join(probes, given, "key", "ts", ["value"], bucket_seconds=60)) == expected
 
 
-def test_band_join_matches_brute_force(spark):
+@pytest.mark.parametrize("hot_key_rows", [250_000, 200], ids=["plain", "salted"])
+def test_band_join_matches_brute_force(spark, configure, hot_key_rows):
+    configure(HOT_KEY_ROWS_SETTING, hot_key_rows)
     strikes = [-5.0, 0.0, 0.001, 1.0, 99.0, 100.0, 103.0, 1e7, 1e12, None]
     bands = [("x", low, high) for low in strikes for high in strikes]
+    requests = spark.createDataFrame(bands, "name string, strike_low double, strike_high double")
     found = band_join(
-        spark.createDataFrame(bands, "name string, strike_low double, strike_high double"),
+        requests.withColumn("request_id", F.hash("strike_low", "strike_high")),
         spark.createDataFrame([("x", strike) for strike in strikes], "name string, strike_price double"),
         "name",
     )
@@ -98,17 +101,24 @@ def test_a_flood_of_copies_changes_nothing(spark, configure, operator):
     distinct = random_bars(120)
     bars = table(spark, "minute_bars", distinct + distinct[-1:] * 500)
     unsplit = operator(bars).toArrow()
-    configure(BLOCK_ROWS_SETTING, 100)
+    configure(HOT_KEY_ROWS_SETTING, 100)
     assert bar_operators.count_days(bars).has_hot_key
     assert_same_rows(operator(bars).toArrow(), unsplit, tolerance=0)
 
 
 @pytest.mark.parametrize(
-    "query, block_rows", [(strategy.trade_lifecycle, 500), (contracts.strike_step_gcd, 5), (contracts.strike_step_min, 5)]
+    "query, hot_key_rows",
+    [
+        (strategy.trade_lifecycle, 500),
+        (contracts.strike_step_gcd, 5),
+        (contracts.strike_step_min, 5),
+        (contracts.lookup_derivative, 5),
+        (accounts.related_orders, 5),
+    ],
 )
-def test_queries_give_the_same_rows_in_small_blocks(spark, small_data, configure, query, block_rows):
+def test_queries_give_the_same_rows_in_small_blocks(spark, small_data, configure, query, hot_key_rows):
     unsplit = query(spark, small_data).toArrow()
-    configure(BLOCK_ROWS_SETTING, block_rows)
+    configure(HOT_KEY_ROWS_SETTING, hot_key_rows)
     assert_same_rows(query(spark, small_data).toArrow(), unsplit, tolerance=0)
 
 

@@ -21,14 +21,14 @@ def test_upsert_keeps_the_newest_version(store, rows, partition_by):
     assert target.read(SCHEMA).count() == 0
     target.upsert(rows((1, "a", 2, "kept"), (2, "a", 1, "old"), (3, None, 1, "old")), ["id"], newest_by="version")
     batch = rows((1, "a", 1, "stale"), (2, "a", 2, None), (3, None, 2, "new"), (4, "b/c", 1, "new"))
-    stored = target.upsert(batch, ["id"], newest_by="version")
+    stored = target.upsert(batch, ["id"], newest_by="version").read()
     assert values(stored) == [(1, "a", 2, "kept"), (2, "a", 2, None), (3, None, 2, "new"), (4, "b/c", 1, "new")]
 
 
 def test_upsert_writes_only_the_partitions_that_change(store, rows):
     target = store.table("notes", "part")
-    before = set(target.upsert(rows((1, "a", 1, None), (2, "b", 1, "x")), ["id"]).inputFiles())
-    stored = target.upsert(rows((1, "a", 9, None), (2, "b", 9, "y")), ["id"], update=["note"])
+    before = set(target.upsert(rows((1, "a", 1, None), (2, "b", 1, "x")), ["id"]).read().inputFiles())
+    stored = target.upsert(rows((1, "a", 9, None), (2, "b", 9, "y")), ["id"], update=["note"]).read()
     assert values(stored) == [(1, "a", 1, None), (2, "b", 1, "y")]
     assert ["part=a" in path for path in before & set(stored.inputFiles())] == [True]
 
@@ -44,13 +44,13 @@ def test_an_upsert_stopped_while_swapping_loses_nothing(store, rows, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_write", stop_after_dropping_the_partition)
         target.upsert(rows((2, "a", 1, "second")), ["id"])
-    assert values(target.upsert(rows((2, "a", 1, "second")), ["id"]), "note") == ["first", "second"]
+    assert values(target.upsert(rows((2, "a", 1, "second")), ["id"]).read(), "note") == ["first", "second"]
 
 
 def test_a_covered_partition_without_rows_is_emptied(store, rows):
     target = store.table("notes", "part")
     target.replace_partitions(rows((1, "a", 1, ""), (2, "b=", 1, ""), (3, "c", 1, "")))
-    stored = target.replace_partitions(rows((4, "a", 1, "")), covering=rows((0, "a", 0, ""), (0, "b=", 0, "")))
+    stored = target.replace_partitions(rows((4, "a", 1, "")), covering=rows((0, "a", 0, ""), (0, "b=", 0, ""))).read()
     assert values(stored, "id") == [3, 4]
 
 

@@ -78,7 +78,7 @@ def deliver(spark, tmp_path):
 
     def run(job, rows):
         pq.write_table(arrow_table(job.source, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        return job.catch_up(read_stream(spark, str(inbox), job.source))
+        return job.catch_up(read_stream(spark, str(inbox), job.source)).result()
 
     return run
 

@@ -3,8 +3,6 @@
 Spark's casts alone are too forgiving for broker data: they accept ``NaN``, ``1e3`` and ``2024-03``.
 """
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,8 +29,7 @@ def empty_as_null(text: ColumnOrName) -> Column:
 
 def decimal_number(text: ColumnOrName) -> Column:
     """A plain decimal (optional minus, digits, optional fraction) that fits a DOUBLE."""
-    number = column(text).try_cast("double")
-    return F.when(column(text).rlike(r"^-?\d+(?:\.\d+)?\z") & (F.abs(number) <= sys.float_info.max), number)
+    return F.when(column(text).rlike(r"^-?0*\d{1,308}(?:\.\d+)?\z"), column(text).try_cast("double"))
 
 
 def whole_number(text: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ def export_order_history(polls: DataFrame, store: Store) -> DataFrame:
     """Upsert a batch of polls into ``order_history`` and return it. An older poll never replaces a newer one."""
     rows = orders.order_history(polls).withColumn("shard", F.expr(_NUMBER_RANGE))
     stored = store.table("order_history", "shard").upsert(rows, key=["oms_order_id"], newest_by="row_id")
-    return stored.drop("row_id", "shard")
+    return stored.read().drop("row_id", "shard")
 
 
 def split_positions(responses: DataFrame, store: Store) -> DataFrame:
@@ -25,11 +25,11 @@ def split_positions(responses: DataFrame, store: Store) -> DataFrame:
     """
     with cached(accounts.list_responses(responses, "positions")) as listed:
         store.table("rejected_position_responses").replace(accounts.rejected_responses(listed))
-        return store.table("positions", "state").replace(accounts.net_positions(listed))
+        return store.table("positions", "state").replace(accounts.net_positions(listed)).read()
 
 
 def report_funds(responses: DataFrame, store: Store) -> DataFrame:
     """Write and return ``cash_positions``. Responses without a funds list go to ``rejected_funds_responses``."""
     with cached(accounts.list_responses(responses, "funds")) as listed:
         store.table("rejected_funds_responses").replace(accounts.rejected_responses(listed))
-        return store.table("cash_positions").replace(accounts.cash_positions(listed))
+        return store.table("cash_positions").replace(accounts.cash_positions(listed)).read()

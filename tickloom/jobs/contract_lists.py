@@ -20,21 +20,22 @@ def refresh_contract_master(folder: str, store: Store, exchanges: list[str] | No
         sound, faulty = validated.where("problem IS NULL").drop("problem"), validated.where("problem IS NOT NULL")
         stored = store.table("contracts", "exch").replace_partitions(sound, covering=validated)
         quarantined = store.table("quarantined_contracts", "exch").replace_partitions(faulty, covering=validated)
-    return stored.unionByName(quarantined, allowMissingColumns=True)
+    return stored.read().unionByName(quarantined.read(), allowMissingColumns=True)
 
 
 def load_scrip_master(path: str, store: Store, as_of: date) -> DataFrame:
     """Replace and return ``live_scrips``; rows with an unreadable expiry go to ``quarantined_scrips``."""
     with cached(csv_files.read_scrip_file(store.spark, path)) as scrips:
         store.table("quarantined_scrips").replace(masters.undated_scrips(scrips))
-        return store.table("live_scrips").replace(masters.live_scrips(scrips, as_of))
+        return store.table("live_scrips").replace(masters.live_scrips(scrips, as_of)).read()
 
 
 def resolve_requests(requests: DataFrame, instruments: DataFrame, store: Store) -> DataFrame:
     """Write ``resolved_requests`` and ``failed_requests``, and return both."""
     with cached(lookups.resolve(requests, instruments)) as answers:
         resolved = store.table("resolved_requests").replace(answers.where("found"))
-        return resolved.unionByName(store.table("failed_requests").replace(answers.where("NOT found")))
+        failed = store.table("failed_requests").replace(answers.where("NOT found"))
+    return resolved.read().unionByName(failed.read())
 
 
 def list_options_around_atm(requests: DataFrame, contracts: DataFrame, store: Store) -> DataFrame:

@@ -9,14 +9,14 @@ from tickloom.functions.clock import date_of
 from tickloom.operators import indicators as ta
 from tickloom.operators.bars import complete
 from tickloom.operators.series import Indicator, carry_schema, continue_indicators
-from tickloom.sources.store import Store
+from tickloom.sources.store import Store, Table
 
 
 def standard_indicators() -> list[Indicator]:
     return [ta.ema(), ta.bollinger(), ta.rsi(), ta.atr(), ta.macd(), ta.supertrend(), ta.heikin_ashi()]
 
 
-def refresh_indicators(bars: DataFrame, store: Store, indicators: Sequence[Indicator] | None = None) -> DataFrame:
+def refresh_indicators(bars: DataFrame, store: Store, indicators: Sequence[Indicator] | None = None) -> Table:
     """Add the dates of the bars to ``indicators`` and return that table.
 
     Each run leaves, in ``indicator_carry`` under its last date, what every instrument needs to go on.
@@ -36,6 +36,6 @@ def refresh_indicators(bars: DataFrame, store: Store, indicators: Sequence[Indic
         carry = carries.read_partition(carry_schema(bars, indicators), start) if start else None
 
     rows, carry = continue_indicators(bars, carry, indicators)
-    stored = table.replace_partitions(rows.withColumn("session_date", date_of()))
+    table.replace_partitions(rows.withColumn("session_date", date_of()))
     carries.replace_partitions(carry.withColumn("session_date", F.lit(last).cast("date")))
-    return stored.drop("session_date")
+    return table

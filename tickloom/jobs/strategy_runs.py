@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import date_of
 from tickloom.sources.scratch import checkpoint
-from tickloom.sources.store import Store
+from tickloom.sources.store import Store, Table
 from tickloom.sources.tables import Inputs
 from tickloom.strategy.backtest import Backtest
 from tickloom.strategy.positions import event_log
 from tickloom.strategy.settings import DEFAULT_SETTINGS_FILE, Settings
 
 
-def _replace_sessions(store: Store, table: str, rows: DataFrame, backtest: Backtest) -> DataFrame:
+def _replace_sessions(store: Store, table: str, rows: DataFrame, backtest: Backtest) -> Table:
     """Replace every replayed session, including those that give no rows this time."""
     dated = rows.withColumn("session_date", date_of("entry_ts"))
     sessions = backtest.series.select(date_of().alias("session_date"))
-    return store.table(table, "session_date").replace_partitions(dated, sessions).drop("session_date")
+    return store.table(table, "session_date").replace_partitions(dated, sessions)
 
 
 def replay_strategy(
@@ -32,9 +32,10 @@ def replay_strategy(
     orders = checkpoint(backtest.orders(contracts, settings))
     unlisted = orders.where("action = 'BUY' AND token IS NULL").select("symbol", "entry_ts", "opt_type", "expiry", "strike")
     _replace_sessions(store, "trades_without_contract", unlisted, backtest)
-    return _replace_sessions(store, "strategy_orders", orders, backtest)
+    return _replace_sessions(store, "strategy_orders", orders, backtest).read().drop("session_date")
 
 
 def write_event_log(backtest: Backtest, store: Store, settings: Settings = Settings()) -> DataFrame:
     """Write and return ``trade_events``: every entry, move of the trailing mark and exit."""
-    return _replace_sessions(store, "trade_events", event_log(backtest.events(settings)), backtest)
+    events = event_log(backtest.events(settings))
+    return _replace_sessions(store, "trade_events", events, backtest).read().drop("session_date")

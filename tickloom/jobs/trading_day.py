@@ -8,7 +8,7 @@ from tickloom.functions.clock import date_of
 from tickloom.operators import ticks as tick_operators
 from tickloom.sources.schemas import check_schema
 from tickloom.sources.scratch import cached, checkpoint
-from tickloom.sources.store import Store
+from tickloom.sources.store import Store, Table
 from tickloom.sources.tables import Inputs
 from tickloom.strategy import universe
 from tickloom.strategy.settings import HISTORY_DAYS
@@ -18,7 +18,8 @@ def set_up_session(watchlist: DataFrame, instruments: DataFrame, store: Store) -
     """Write ``subscriptions`` and, with their reason as ``status``, ``skipped_symbols``. Returns both."""
     reviewed = checkpoint(universe.review_watchlist(watchlist, instruments))
     subscribed = store.table("subscriptions").replace(universe.ready(reviewed))
-    return subscribed.unionByName(store.table("skipped_symbols").replace(reviewed.where("status != 'ready'")))
+    skipped = store.table("skipped_symbols").replace(reviewed.where("status != 'ready'"))
+    return subscribed.read().unionByName(skipped.read())
 
 
 def subscriptions(store: Store) -> DataFrame:
@@ -28,7 +29,7 @@ def subscriptions(store: Store) -> DataFrame:
 
 def load_history(
     minute_bars: DataFrame, watched: DataFrame, store: Store, run_date: date, days: int = HISTORY_DAYS
-) -> DataFrame:
+) -> Table:
     """Merge the subscribed futures' recent bars into ``history_bars``, and return that table.
 
     Subscriptions for which this pull has no bar are listed in ``symbols_without_history``.
@@ -46,17 +47,18 @@ def store_tick_bars(ticks: DataFrame, instruments: DataFrame, store: Store) -> D
     with cached(tick_operators.tick_minutes(ticks, instruments)) as minutes:
         bars = tick_operators.plain_bars(tick_operators.mergeable_bars(minutes)).withColumn("session_date", date_of())
         store.table("dropped_ticks", "session_date").replace_partitions(tick_operators.dropped_ticks(minutes), minutes)
-        return store.table("tick_bars", "session_date").replace_partitions(bars, minutes).drop("session_date")
+        return store.table("tick_bars", "session_date").replace_partitions(bars, minutes).read().drop("session_date")
 
 
-def upsert_series(bars: DataFrame, side: str, store: Store) -> DataFrame:
-    """Set the 'history' or 'live' side of the bars' minutes in ``minute_series``; return the merged series."""
+def upsert_series(bars: DataFrame, side: str, store: Store) -> Table:
+    """Set the 'history' or the 'live' side of the bars' minutes in ``minute_series``."""
     rows = universe.as_side(bars, side).withColumn("session_date", date_of())
-    stored = store.table("minute_series", "session_date").upsert(rows, key=["symbol", "ts"], update=[side])
-    return universe.merge_sides(stored)
+    series = store.table("minute_series", "session_date")
+    return series.upsert(rows, key=["symbol", "ts"], update=universe.side_columns(side))
 
 
 def merge_series(inputs: Inputs, watched: DataFrame, store: Store, run_date: date) -> DataFrame:
     """Store the watched futures' history, upsert their live bars into it, and return the merged series."""
     upsert_series(universe.watched_history(inputs["minute_bars"], watched, run_date), "history", store)
-    return upsert_series(universe.watched_live_bars(inputs["ticks"], watched), "live", store)
+    series = upsert_series(universe.watched_live_bars(inputs["ticks"], watched), "live", store)
+    return universe.merge_sides(series.read())

@@ -24,9 +24,9 @@ def ingest_candles(pulls: DataFrame, store: Store) -> DataFrame:
         store.table("quarantined_candles", "problem").upsert(candles.rejected_candles(inspected), key=["row_id"])
         accepted = candles.accepted_candles(inspected).withColumn("period_start", F.expr(_PERIOD_START))
         stored = store.table("candles", "period_start").upsert(accepted, key=candles.CANDLE_KEY, newest_by="row_id")
-    return stored.drop("period_start")
+    return stored.read().drop("period_start")
 
 
 def write_calendar(pulls: DataFrame, store: Store, run_date: date) -> DataFrame:
     """Replace and return ``trading_calendar``."""
-    return store.table("trading_calendar").replace(candles.trading_calendar(pulls, run_date))
+    return store.table("trading_calendar").replace(candles.trading_calendar(pulls, run_date)).read()

@@ -124,17 +124,18 @@ def opening_range_breakouts(bars: DataFrame, end: time = OPENING_RANGE_END, key:
             "later_ts": F.when(~opening & close.isNotNull(), F.col("ts")),
         }
     )
-    direction = first_that_applies({"up": close > F.col("range_high"), "down": close < F.col("range_low")})
-    outside_ts = F.when(direction.isNotNull(), F.col("later_ts"))
+    outside_ts = F.expr("IF(close > range_high OR close < range_low, later_ts, NULL)")
+    breakout_close = F.min_by(close, outside_ts)
+    direction = first_that_applies({"up": breakout_close > F.max("range_high"), "down": breakout_close.isNotNull()})
     return (
         ranged.where("range_high IS NOT NULL AND range_low IS NOT NULL")
         .groupBy(*day)
         .agg(
             F.max("range_high").alias("range_high"),
             F.min("range_low").alias("range_low"),
-            F.min_by(direction, outside_ts).alias("direction"),
+            direction.alias("direction"),
             F.min(outside_ts).alias("breakout_ts"),
-            F.min_by(close, outside_ts).alias("breakout_close"),
+            breakout_close.alias("breakout_close"),
             F.max_by(close, "later_ts").alias("last_close"),
         )
     )

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, text
 from tickloom.functions.columns import first_that_applies, is_one_of
 from tickloom.market import BELLWETHER
 from tickloom.operators.bars import PRICES, merged_prices, merged_volume
-from tickloom.operators.joins import as_of_join, lookup
+from tickloom.operators.joins import lookup
 from tickloom.sources.scratch import checkpoint
 
 SERIES_KEY = ("exchange", "symbol")
@@ -76,23 +76,26 @@ def resample_filled(candles: DataFrame, calendar: DataFrame, minutes: int = 5) -
     width = minutes * clock.MINUTE
     if clock.DAY % width:
         raise ValueError(f"{minutes} minutes do not divide a day")
-    starts = candles.groupBy(*SERIES_KEY, clock.floor_time("ts", width).alias("start"))
-    prices = F.struct("start", *merged_prices(), merged_volume()).alias("bin")
-    bins = checkpoint(starts.agg(prices).withColumnRenamed("start", "ts"))
-
-    spans = bins.groupBy(*SERIES_KEY).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    days = spans.withColumn("session_date", F.explode(F.sequence(clock.date_of("first"), clock.date_of("last"))))
-    slots = (
-        lookup(days, calendar, "session_date", "left_semi")
-        .withColumn("second", F.expr(f"explode(sequence(0, {clock.DAY - 1}, {width}))"))
-        .withColumn("ts", clock.plus_seconds(F.col("session_date").cast("timestamp_ntz"), F.col("second")))
-        .where(clock.in_session("ts", "exchange") & F.expr("ts BETWEEN first AND last"))
-        .select(*SERIES_KEY, "ts")
-    )
-    return as_of_join(slots, bins, SERIES_KEY, "ts", ["bin"]).selectExpr(
-        *SERIES_KEY,
-        "ts",
-        *(f"bin.{price}" for price in PRICES),
-        "IF(bin.start = ts, bin.volume, 0) AS volume",
-        "bin.start < ts AS filled",
+    day = [*SERIES_KEY, "session_date"]
+    second = clock.second_of_day() - clock.second_of_day() % width
+    slots = candles.groupBy(*SERIES_KEY, clock.date_of().alias("session_date"), second.alias("second"))
+    bins = checkpoint(slots.agg(*merged_prices(), merged_volume()))
+
+    # A day's last prices open every day up to the next one that has candles. A row without prices ends the series.
+    day_ends = bins.groupBy(*day).agg(*(F.max_by(name, "second").alias(name) for name in ("second", *PRICES)))
+    day_ends = day_ends.withColumn("next_day", F.lead("session_date").over(Window.partitionBy(*SERIES_KEY).orderBy(day[-1])))
+    openings = day_ends.selectExpr(*SERIES_KEY, "explode(sequence(session_date + 1, next_day)) AS session_date", *PRICES)
+    endings = day_ends.where("next_day IS NULL").selectExpr(*day, f"second + {width} AS second")
+    marks = bins.unionByName(openings, allowMissingColumns=True).unionByName(endings, allowMissingColumns=True)
+
+    # Each row's prices then hold until the next row of its day, within the session.
+    opens, closes = clock.session_hours("exchange")
+    following = F.lead("second").over(Window.partitionBy(*day).orderBy(F.asc_nulls_first("second")))
+    return (
+        lookup(marks, calendar, "session_date", "left_semi")
+        .withColumns({"since": F.greatest("second", F.ceil(opens / width) * width), "until": F.least(following, closes)})
+        .where("close IS NOT NULL AND since < until")
+        .withColumn("slot", F.expr(f"explode(sequence(since, until - 1, {width}))"))
+        .withColumn("ts", clock.plus_seconds(F.col("session_date").cast("timestamp_ntz"), F.col("slot")))
+        .selectExpr(*SERIES_KEY, "ts", *PRICES, "IF(slot = second, volume, 0) AS volume", "NOT slot <=> second AS filled")
     )

@@ -10,7 +10,9 @@ from tickloom.operators.expiries import index_options
 from tickloom.operators.feed import last_known
 from tickloom.operators.joins import band_join, lookup
 from tickloom.operators.masters import OPTION_TERMS, broker_options, feed_options, nfo_contracts, vendor_options
+from tickloom.operators.skew import spread
 from tickloom.operators.strikes import broker_steps, feed_steps
+from tickloom.sources.scratch import checkpoint
 
 HAS_WIDTH = "coalesce(deviation, 0) >= 1"
 
@@ -42,7 +44,7 @@ def options_around_atm(requests: DataFrame, contracts: DataFrame) -> DataFrame:
     )
     described = ["token", "trading_symbol", "expiry", "strike_price", "option_type", "lot_size"]
     listed = nfo_contracts(contracts).select("symbol", *described).distinct()
-    found = band_join(bands, listed, ["symbol", "expiry"])
+    found = band_join(checkpoint(bands), listed, ["symbol", "expiry"])
     return found.where("opt_type IS NULL OR opt_type = option_type").select("request_id", *described)
 
 
@@ -50,7 +52,7 @@ def option_ladder(requests: DataFrame, instruments: DataFrame) -> DataFrame:
     """A call and a put for every ``rung`` within ``deviation`` steps of the money, with the feed token if listed."""
     priced = requests.where("price IS NOT NULL AND expiry IS NOT NULL AND deviation >= 0")
     rungs = (
-        lookup(priced, feed_steps(instruments).where("step > 0"), "name", "inner")
+        spread(lookup(priced, feed_steps(instruments).where("step > 0"), "name", "inner"))
         .withColumn("rung", F.expr("explode(sequence(-deviation, deviation))"))
         .withColumn("strike", strike_near("price", "step", F.col("rung")))
         .withColumn("opt_type", F.explode(F.lit(list(OPTION_TYPES))))

@@ -17,6 +17,7 @@ def find_changes(
     of nullable fields. A carry has one row per key. Rows that do not come after it are ignored.
     """
     ordering = Ordering.of(rows, key, order)
+    seen = rows.selectExpr(key, f"{order} AS last_order")
     if ordering.cuts:
         rows = rows.dropDuplicates([key, order])
     if carry is None:
@@ -28,15 +29,17 @@ def find_changes(
         .withColumn("previous", F.coalesce("previous", "last_value"))
         .where(f"{value} IS DISTINCT FROM previous")
     )
+    if ordering.cuts:
+        changed = checkpoint(changed)
+        ordering = Ordering.of(changed, key, order)
     changes = checkpoint(
         ordering.with_number(changed, "change_no")
         .withColumn("change_no", F.expr("change_no + coalesce(n_changes, 0)"))
         .drop("last_value", "n_changes")
     )
 
-    known = changes.selectExpr(key, f"{value} AS last_value", "change_no AS n_changes").unionByName(
-        rows.selectExpr(key, f"{order} AS last_order"), allowMissingColumns=True
-    )
+    known = changes.selectExpr(key, f"{value} AS last_value", "change_no AS n_changes")
+    known = known.unionByName(seen, allowMissingColumns=True)
     reached = (known if carry is None else known.unionByName(carry)).groupBy(key)
     return changes, reached.agg(
         F.expr("max_by(last_value, n_changes) AS last_value"),

@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, bin_number
 from tickloom.functions.columns import Key, names
+from tickloom.operators.skew import hot_key_rows, hot_keys, spread
+from tickloom.sources.scratch import measured
+
+# A request with many matches is reckoned to weigh as much as this many plain rows.
+_REQUEST_WEIGHT = 50
 
 # Strikes are bucketed on a log scale, about 3% of the price to a bucket; the two ends are open.
 _BUCKETS_PER_LOG_UNIT = 32
@@ -27,22 +32,41 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Key, how: str = "left") ->
     return left.join(right, [*on, "_reshuffle"], how).drop("_reshuffle")
 
 
+def fan_out(requests: DataFrame, matches: DataFrame, on: Key, how: str = "inner") -> DataFrame:
+    """An equi-join that gives each request (with a ``request_id``) all of its many matches.
+
+    Here the work lies in the output, which adaptive execution cannot see coming. So the requests of a
+    popular key are salted into groups of bounded size, and only that key's matches are copied to each.
+    """
+    on = names(on)
+    group_size = max(1, hot_key_rows(requests.sparkSession) // _REQUEST_WEIGHT)
+    popular = hot_keys(requests, on, group_size)
+    if popular.isEmpty():
+        return lookup(spread(requests), matches, on, how)
+    groups = measured(popular.selectExpr(*on, f"count DIV {group_size} + 1 AS _groups"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return lookup(rows, groups, on).fillna(1, "_groups").withColumn("_salt", F.expr(salt)).drop("_groups")
+
+    grouped = spread(salted(requests, "pmod(hash(request_id), _groups)"))
+    return lookup(grouped, salted(matches, "explode(sequence(0, _groups - 1))"), [*on, "_salt"], how).drop("_salt")
+
+
 def _strike_bucket(strike: str) -> Column:
     lowest, highest = _BUCKETED_STRIKES
     return F.expr(f"floor({_BUCKETS_PER_LOG_UNIT} * ln(least(greatest({strike}, {lowest}D), {highest}D)))")
 
 
 def band_join(bands: DataFrame, contracts: DataFrame, on: Key) -> DataFrame:
-    """Pair each band with the contracts whose ``strike_price`` is from ``strike_low`` to ``strike_high``.
+    """Pair each request with the contracts whose ``strike_price`` is from ``strike_low`` to ``strike_high``.
 
-    A band meets only the contracts in the strike buckets that it covers, not the whole chain.
+    A request meets only the contracts in the strike buckets that its band covers, not the whole chain.
     """
     covered = F.sequence(_strike_bucket("strike_low"), _strike_bucket("strike_high"))
-    pairs = lookup(
+    pairs = fan_out(
         bands.where("strike_low <= strike_high").withColumn("_bucket", F.explode(covered)),
         contracts.withColumn("_bucket", _strike_bucket("strike_price")),
         [*names(on), "_bucket"],
-        "inner",
     )
     return pairs.where("strike_price BETWEEN strike_low AND strike_high").drop("_bucket")
 
@@ -57,20 +81,20 @@ def as_of_join(
     last values of all earlier buckets, so a fact is found however old it is.
     """
     on = names(on)
-    rows = (
-        probes.withColumn("_probe", F.lit(True))
-        .unionByName(facts.select(*on, at, *values, F.lit(False).alias("_probe")), allowMissingColumns=True)
-        .withColumn("_bucket", bin_number(at, bucket_seconds))
-    )
-    closing = rows.groupBy(*on, "_bucket").agg(
-        *(F.max_by(name, F.when(F.isnotnull(name), F.col(at))).alias(name) for name in values)
-    )
-    earlier = Window.partitionBy(*on).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    opening = closing.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in values})
-    so_far = Window.partitionBy(*on, "_bucket").orderBy(at, "_probe").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.unionByName(opening, allowMissingColumns=True)
-        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in values})
-        .where("_probe")
-        .drop("_probe", "_bucket")
+    bucket = bin_number(at, bucket_seconds)
+    probes = probes.withColumns({"_bucket": bucket, "_probe": F.lit(True)})
+    facts = facts.select(*on, at, *values, bucket.alias("_bucket"))
+
+    def answered(asking: DataFrame, knowing: DataFrame, order: WindowSpec) -> DataFrame:
+        so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+        filled = {name: F.last(name, ignorenulls=True).over(so_far) for name in values}
+        return asking.unionByName(knowing, allowMissingColumns=True).withColumns(filled).where("_probe").drop("_probe")
+
+    last_values = (F.expr(f"max_by({name}, {at}) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in values)
+    openings = answered(
+        probes.select(*on, "_bucket", "_probe").distinct(),
+        facts.groupBy(*on, "_bucket").agg(*last_values),
+        Window.partitionBy(*on).orderBy("_bucket", F.asc_nulls_last("_probe")),
     )
+    in_bucket = Window.partitionBy(*on, "_bucket").orderBy(F.asc_nulls_first(at), F.asc_nulls_first("_probe"))
+    return answered(probes, facts.unionByName(openings, allowMissingColumns=True), in_bucket).drop("_bucket")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import first_that_applies, is_one_of, translate
 from tickloom.market import DERIVATIVE_EXCHANGES, INDEX_SPOT_SYMBOLS, OPTION_TYPES
 from tickloom.operators.bars import INSTRUMENT
-from tickloom.operators.joins import lookup
+from tickloom.operators.joins import fan_out, lookup
 from tickloom.operators.masters import CONTRACT_KEY, OPTION_TERMS, feed_options
-from tickloom.operators.skew import earliest
+from tickloom.operators.skew import earliest, spread
 
 _CONTRACT = ("token", "symbol", "trading_symbol", "expiry_date", "lot_size")
 
@@ -82,7 +82,7 @@ def derivatives(requests: DataFrame, contracts: DataFrame) -> DataFrame:
             f"option_type IN {OPTION_TYPES}": _terms("side", "symbol", "expiry_date", opt_type="option_type"),
         },
     )
-    return lookup(wanted, listed, ["exch", "terms"]).selectExpr(
+    return fan_out(wanted, listed, ["exch", "terms"], "left").selectExpr(
         "request_id", *_CONTRACT, "IF(token IS NULL, coalesce(error, 'no_data'), NULL) AS error"
     )
 
@@ -143,7 +143,7 @@ def vendor_symbols(requests: DataFrame, scrips: DataFrame) -> DataFrame:
 def expand_combinations(requests: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every option that a request's lists of names, expiries and strikes describe, with its feed token if listed."""
     types = F.when(F.col("opt_type") != "All", F.array("opt_type")).otherwise(F.lit(list(OPTION_TYPES)))
-    options = requests.select("request_id", "combo", F.explode(types).alias("opt_type"))
+    options = spread(requests.select("request_id", "combo", F.explode(types).alias("opt_type")))
     for term, choices in (("name", "names"), ("expiry", "expiries"), ("strike", "strikes")):
         options = options.withColumn(term, F.expr(f"explode(array_distinct(array_compact(combo.{choices})))"))
     resolved = lookup(options, feed_options(instruments), OPTION_TERMS)

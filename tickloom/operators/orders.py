@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import text
 from tickloom.operators.feed import with_last_quote
-from tickloom.operators.joins import lookup
+from tickloom.operators.joins import fan_out, lookup
 from tickloom.operators.skew import latest
 from tickloom.sources.schemas import require_columns
 from tickloom.sources.scratch import checkpoint
@@ -76,10 +76,10 @@ def orders_by_symbol(polls: DataFrame) -> DataFrame:
 
 def related_orders(requests: DataFrame, polls: DataFrame) -> DataFrame:
     """For each request, all orders of the same account and underlying as the order that it names."""
-    orders = current_orders(polls, "user_id", "sym", "trsym", "status").where("sym IS NOT NULL")
+    orders = checkpoint(current_orders(polls, "user_id", "sym", "trsym", "status").where("sym IS NOT NULL"))
     owners = orders.selectExpr("nstordno AS order_no", "user_id", "sym")
     asked = lookup(requests.select("request_id", "order_no"), owners, "order_no", "inner")
-    return lookup(asked, orders, ["user_id", "sym"], "inner").selectExpr(
+    return fan_out(asked, orders, ["user_id", "sym"]).selectExpr(
         "request_id", "nstordno", "sym", "trsym", "status", "nstordno = order_no AS is_requested"
     )
 

@@ -1,7 +1,7 @@
 """Indicators over each instrument's bars in time order, however long its history is.
 
-Any number of indicators share one shuffle, one sort and at most one Arrow pass. A series longer than
-a block is cut at day borders into blocks that run in parallel, each with a copy of the bars that lead
+Any number of indicators share one shuffle, one sort and at most one Arrow pass. A series too long for
+one task is cut at day borders into blocks that run in parallel, each with a copy of the bars that lead
 up to it. Windows need no more than that. A recurrence depends on the whole past, so a block warms up
 on its lead-in, and the state that it reaches is then compared with the state in which the block before
 it ended. The rare block that differs is computed again from the right state. Either way the result is,
@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import date_of, from_epoch_seconds
 from tickloom.functions.columns import Key, named, names
-from tickloom.operators.bars import INSTRUMENT, count_days, newest_rows, without_floods
+from tickloom.operators.bars import INSTRUMENT, newest_rows
 from tickloom.operators.joins import lookup
 from tickloom.operators.recurrences import ENTRY, OWN, STATE, STATE_TYPE, Recurrence, fold
-from tickloom.operators.skew import Census, block_rows, hot_keys
+from tickloom.operators.skew import Census, block_rows, hot_key_rows, hot_keys
 from tickloom.sources.schemas import require_columns
 from tickloom.sources.scratch import checkpoint, measured
 
@@ -76,14 +76,16 @@ class Series:
         census = Census.of(bars, *key)
         if not census.has_hot_key:
             return cls(bars, key, census, has_repeats)
-        times = lookup(bars.select(*key, "ts"), measured(hot_keys(bars, *key)), key, "left_semi")
-        if has_repeats:
-            bars, times = without_floods(bars, count_days(times, key), key), times.distinct()
-        days = times.groupBy(*key, date_of().alias("_day")).count()
-        so_far = F.sum("count").over(Window.partitionBy(*key).orderBy("_day"))
-        span = F.struct((so_far - F.col("count")).alias("first"), (so_far - 1).alias("last"))
-        spans = measured(days.select(*key, "_day", span.alias(_DAY_SPAN)))
-        placed = lookup(bars.withColumn("_day", date_of()), spans, [*key, "_day"]).drop("_day")
+        times = lookup(bars.select(*key, "ts"), measured(hot_keys(bars, key)), key, "left_semi")
+        days = times.groupBy(*key, date_of().alias("_day")).agg(
+            F.expr("count(DISTINCT ts) AS n_bars" if has_repeats else "count(*) AS n_bars"), F.expr("count(*) AS n_rows")
+        )
+        so_far = F.sum("n_bars").over(Window.partitionBy(*key).orderBy("_day"))
+        span = F.struct((so_far - F.col("n_bars")).alias("first"), (so_far - 1).alias("last"))
+        spans = measured(days.select(*key, "_day", "n_rows", span.alias(_DAY_SPAN)))
+        if has_repeats and not spans.where(F.col("n_rows") > hot_key_rows(bars.sparkSession)).isEmpty():
+            bars, has_repeats = bars.dropDuplicates([*key, "ts"]), False
+        placed = lookup(bars.withColumn("_day", date_of()), spans.drop("n_rows"), [*key, "_day"]).drop("_day")
         return cls(placed, key, census, has_repeats)
 
     @property

@@ -11,25 +11,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, Key, names
-from tickloom.operators.joins import lookup
+from tickloom.sources.scratch import checkpoint
 
-BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
-DEFAULT_BLOCK_ROWS = 250_000
+HOT_KEY_ROWS_SETTING = "spark.tickloom.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 250_000
 
-# Beyond this many ranges per key the ranges grow instead, which keeps the quantile sketch small.
+# A key that is only just hot already gives this many blocks, so that they spread evenly over the tasks.
+_BLOCKS_PER_HOT_KEY = 5
+
+# Beyond this many ranges the ranges grow instead, which keeps the quantile sketch small.
 _MAX_RANGES = 20_000
 
-_ROWS_PER_TASK = range(20_000, 1_000_000)
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 20_000, 1_000_000
 
 
-def block_rows(spark: SparkSession) -> int:
+def hot_key_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may be handed before the key is split."""
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def block_rows(spark: SparkSession) -> int:
+    """The size of the pieces that a hot key is split into."""
+    return max(1, hot_key_rows(spark) // _BLOCKS_PER_HOT_KEY)
+
+
+def hot_keys(rows: DataFrame, key: list[str], limit: int | None = None) -> DataFrame:
+    """The keys that hold more rows than the limit, with their ``count``."""
+    return rows.groupBy(*key).count().where(f"count > {limit or hot_key_rows(rows.sparkSession)}")
 
 
-def hot_keys(rows: DataFrame, *key: ColumnOrName) -> DataFrame:
-    """The keys that hold more than a block of rows, with their ``count``."""
-    return rows.groupBy(*key).count().where(f"count > {block_rows(rows.sparkSession)}")
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before a step that multiplies them. Spark would go by their size before it."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks)
 
 
 @dataclass(frozen=True)
@@ -42,7 +57,7 @@ class Census:
     @classmethod
     def of(cls, rows: DataFrame, *key: ColumnOrName) -> "Census":
         total, largest = rows.groupBy(*key).count().selectExpr("sum(count)", "max(count)").first()
-        return cls(total or 0, (largest or 0) > block_rows(rows.sparkSession))
+        return cls(total or 0, (largest or 0) > hot_key_rows(rows.sparkSession))
 
     def distribute(self, rows: DataFrame, *key: str) -> DataFrame:
         """Partition about that many rows by a key.
@@ -51,9 +66,9 @@ class Census:
         cores idle on a modest input, so such an input is spread by its number of rows instead.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self.total > cores * _ROWS_PER_TASK.stop:
+        if self.total > cores * _MOST_ROWS_PER_TASK:
             return rows.repartition(*key)
-        return rows.repartition(min(cores, 2 + self.total // _ROWS_PER_TASK.start), *key)
+        return rows.repartition(min(cores, 2 + self.total // _FEWEST_ROWS_PER_TASK), *key)
 
 
 def latest(rows: DataFrame, key: Key, order: str) -> DataFrame:
@@ -88,12 +103,11 @@ class Ordering:
     def of(cls, rows: DataFrame, key: Key, order: str) -> "Ordering":
         """Measure the rows. The result serves them and any subset of them."""
         key = names(key)
-        hot = hot_keys(rows, *key)
-        if hot.isEmpty():
+        census = Census.of(rows, *key)
+        if not census.has_hot_key:
             return cls(key, order, [])
-        crowded = lookup(rows, hot, key, "left_semi")
-        ranges = min(crowded.count() // block_rows(rows.sparkSession) + 2, _MAX_RANGES)
-        cuts = crowded.approxQuantile(order, [n / ranges for n in range(1, ranges)], 0.1 / ranges)
+        ranges = min(census.total // block_rows(rows.sparkSession) + 1, _MAX_RANGES)
+        cuts = rows.approxQuantile(order, [n / ranges for n in range(1, ranges)], 0.25 / ranges)
         return cls(key, order, sorted(set(cuts)))
 
     def with_previous(self, rows: DataFrame, source: str, target: str) -> DataFrame:
@@ -120,7 +134,7 @@ class Ordering:
     def _with_range(self, rows: DataFrame) -> DataFrame:
         splits = [float("-inf"), *self.cuts, float("inf")]
         ranged = Bucketizer(splits=splits, inputCol=self.order, outputCol="_range").transform(rows)
-        return ranged.withColumn("_range", F.col("_range").cast("int"))
+        return checkpoint(ranged.withColumn("_range", F.col("_range").cast("int")))
 
     def _window(self, *within: str):
         return Window.partitionBy(*self.key, *within).orderBy(self.order)

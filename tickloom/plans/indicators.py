@@ -163,4 +163,4 @@ def indicator_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_indicators(bars.where(date_of() < newest), store)
     refresh_indicators(bars.where(date_of() == newest), store)
     stored = refresh_indicators(bars.where(date_of() == newest), store)
-    return stored.drop("mid_band", "signal_line", "histogram", "ha_high", "ha_low")
+    return stored.read().drop("session_date", "mid_band", "signal_line", "histogram", "ha_high", "ha_low")

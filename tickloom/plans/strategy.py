@@ -33,7 +33,7 @@ def history_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE,
     subscriptions, store = _subscriptions(Inputs(spark, data_dir)), Store.scratch(spark)
     minute_bars = Inputs(spark, data_dir, checked=True)["minute_bars"]
     trading_day.load_history(minute_bars, subscriptions, store, run_date, days)
-    return trading_day.load_history(minute_bars, subscriptions, store, run_date, days)
+    return trading_day.load_history(minute_bars, subscriptions, store, run_date, days).read()
 
 
 def merge_history_live(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -45,13 +45,13 @@ def intrabar_strategy_stream(
 def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of one-minute bars, in which late ticks correct their old bar."""
     inputs = Inputs(spark, data_dir)
-    return LiveBars(Store.scratch(spark), inputs["instruments"]).catch_up(inputs.stream("ticks"))
+    return LiveBars(Store.scratch(spark), inputs["instruments"]).catch_up(inputs.stream("ticks")).result()
 
 
 def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of last traded prices."""
     inputs = Inputs(spark, data_dir)
-    return LastPrices(Store.scratch(spark), inputs["instruments"]).catch_up(inputs.stream("ticks"))
+    return LastPrices(Store.scratch(spark), inputs["instruments"]).catch_up(inputs.stream("ticks")).result()
 
 
 def stream_atm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +68,12 @@ def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker's JSON feed as typed rows, routed by message kind."""
-    return FeedDecoder(Store.scratch(spark)).catch_up(Inputs(spark, data_dir).stream("feed_messages"))
+    return FeedDecoder(Store.scratch(spark)).catch_up(Inputs(spark, data_dir).stream("feed_messages")).result()
 
 
 def stream_quote_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full quotes, rebuilt from a feed that sends only the fields that changed."""
-    return QuoteBook(Store.scratch(spark)).catch_up(Inputs(spark, data_dir).stream("feed_messages"))
+    return QuoteBook(Store.scratch(spark)).catch_up(Inputs(spark, data_dir).stream("feed_messages")).result()
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:

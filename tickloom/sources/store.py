@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,46 +15,48 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table:
-    """One table of a store, partitioned by at most one column. It expects one writer at a time."""
+    """One table of a store, partitioned by at most one column. It expects one writer at a time.
+
+    Writing touches only the partitions concerned and returns the table, so that ``.read()`` can follow.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self._files = FileSystem(spark, path)
+        self._schema: StructType | None = None
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The stored rows; none if nothing was written yet."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if not self._files.exists(self.path):
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The stored rows, in the given schema, else that of the rows just written, else that of the files."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or self._schema
+        if schema is None:
+            return self.spark.read.parquet(self.path)
+        return self._scan(schema, [self.path] if self._files.exists(self.path) else [])
 
     def partitions(self) -> list[str]:
         """The stored partition values as text, from the folder names alone."""
         return list(self._partition_folders())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table, and return it."""
-        self._write(rows, "static")
-        return self.read(rows.schema)
+    def replace(self, rows: DataFrame) -> "Table":
+        """Make the rows the whole table."""
+        return self._write(rows, "static")
 
-    def replace_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> DataFrame:
-        """Replace the partitions that the rows fall in, leave the others, and return the table.
+    def replace_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> "Table":
+        """Replace the partitions that the rows fall in and leave the others.
 
         ``covering`` holds the partition values that the run speaks for. Those of them that have no
         rows any more are emptied, so that nothing of an earlier run survives in them.
         """
         folders = self._partition_folders() if covering is not None else {}
         if not folders:
-            self._write(rows, "dynamic")
-            return self.read(rows.schema)
+            return self._write(rows, "dynamic")
         with cached(rows):
             outdated = (self._values(covering) - self._values(rows)) & folders.keys()
             self._write(rows, "dynamic")
         for value in outdated:
             rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folders[value])
-        return self.read(rows.schema)
+        return self
 
     def write_partition(self, rows: DataFrame, value: object) -> None:
         """Make the rows the partition of a number or date, even if there are none."""
@@ -65,8 +67,8 @@ class Table:
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], newest_by: str | None = None, update: Sequence[str] | None = None
-    ) -> DataFrame:
-        """Add rows, one per key, replacing stored rows of the same key; return the table.
+    ) -> "Table":
+        """Add rows, one per key, replacing stored rows of the same key.
 
         With ``newest_by``, a stored row stays if it is higher in that column. With ``update``, only
         those columns of a stored row are replaced. A key must always fall in the same partition.
@@ -84,15 +86,15 @@ class Table:
             changes = checkpoint(changes.select(*rows.columns))
         if not changes.isEmpty():
             self._swap_in(changes.unionByName(self._partitions_of(changes).join(changes, key, "anti")))
-        return self.read(rows.schema)
+        return self
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Replace the partitions that the rows fall in by ``combine(stored, rows)``; return the table."""
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> "Table":
+        """Replace the partitions that the rows fall in by ``combine(stored, rows)``."""
         if not self._has_rows(rows.schema):
             return self.replace_partitions(rows)
         with cached(rows):
             self._swap_in(combine(self._partitions_of(rows), rows))
-        return self.read(rows.schema)
+        return self
 
     def _swap_in(self, rows: DataFrame) -> None:
         """Replace partitions by rows derived from them.
@@ -110,20 +112,30 @@ class Table:
             self._files.set_flag(f"{self.path}.swap/unfinished", False)
 
     def _has_rows(self, schema: StructType) -> bool:
+        self._schema = schema
         self._finish_swap(schema)
         return any(not name.startswith(("_", ".")) for name in self._files.children(self.path))
 
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the given rows fall in."""
-        stored = self.read(rows.schema)
-        return stored.where(self._partition_text().isin(*self._values(rows))) if self.partition_by else stored
+        if not self.partition_by:
+            return self.read(rows.schema)
+        folders = self._partition_folders()
+        return self._scan(rows.schema, [folders[value] for value in self._values(rows) & folders.keys()])
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).selectExpr(*schema.names)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> "Table":
         writer = rows.write
         if self.partition_by:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        self._schema = rows.schema
+        return self
 
     def _partition_folders(self) -> dict[str, str]:
         prefix = f"{self.partition_by}="
@@ -133,12 +145,10 @@ class Table:
             if name.startswith(prefix)
         }
 
-    def _partition_text(self) -> Column:
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-
     def _values(self, rows: DataFrame) -> set[str]:
         """The rows' partition values: one per folder, however many rows there are."""
-        return {row[0] for row in rows.select(self._partition_text()).distinct().collect()}
+        text = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return {row[0] for row in rows.select(text).distinct().collect()}
 
 
 @dataclass(frozen=True)

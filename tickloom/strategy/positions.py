@@ -20,7 +20,7 @@ from tickloom.market import SESSION_OPEN
 from tickloom.operators.groups import map_sorted_groups
 from tickloom.operators.series import Series
 from tickloom.strategy.settings import DAY_EXIT, LAST_EXPIRY_ENTRY
-from tickloom.strategy.signals import side_name
+from tickloom.strategy.signals import broke, side_name
 
 STOP_HIT = "SL HIT"
 DAY_EXIT_REASON = "Day Exit"
@@ -80,8 +80,8 @@ class Position:
             self.side, self.entry_second, self.entry_price, self.stop = signal, second, price, stop
             events.append(self._event(second, "entry", price))
         if self.side:
-            broke, level = (broke_high, last_low) if self.side > 0 else (broke_low, last_high)
-            moves = broke if self.mark is None else self.side * (level - self.mark) > 0.0
+            armed, level = (broke_high, last_low) if self.side > 0 else (broke_low, last_high)
+            moves = armed if self.mark is None else self.side * (level - self.mark) > 0.0
             if moves:
                 self.mark = level
                 events.append(self._event(second, "mark", price))
@@ -148,7 +148,8 @@ def trade_events(chart: Series, subscriptions: DataFrame) -> DataFrame:
             "close AS price",
             "ha_close AS close",
             *(f"previous.{price} AS last_{price}" for price in ("high", "low", "close")),
-            *(f"previous.breaks_{band}_{place}" for place in places for band in ("high", "low")),
+            *(f"{broke('previous', 'high', place)} AS breaks_high_{place}" for place in places),
+            *(f"{broke('previous', 'low', place)} AS breaks_low_{place}" for place in places),
             *(f"IF(too_late, 0, coalesce(signal_{place}.side, 0)) AS side_{place}" for place in places),
             *(f"signal_{place}.stop AS stop_{place}" for place in places),
         )

@@ -14,28 +14,46 @@ from tickloom.operators.indicators import heikin_ashi, mean_and_deviation
 from tickloom.operators.series import Indicator, Series
 from tickloom.strategy.settings import CONFIRM_WITHIN, Settings
 
-_AGES = range(1, CONFIRM_WITHIN + 1)
+MAX_SETTINGS = 63
+
+_EARLIER = {age: f"_back{age}" for age in range(1, CONFIRM_WITHIN + 1)}
+
+
+def broke(candle: str, band: str, place: int) -> str:
+    """SQL for whether a candle broke the 'low' or the 'high' band of a setting."""
+    return f"bit_get({candle}.breaks_{band}, {place}) = 1"
 
 
 def _signal(place: int) -> Column:
-    """The nearest earlier candle that broke a band against its own body and that this close has passed."""
+    """The nearest earlier candle that broke a band in the direction of its body and that this close has passed."""
     hits = " ".join(
         f"""
-        WHEN _back{age}.breaks_low_{place} AND _back{age}.open > _back{age}.close AND ha_close > _back{age}.high
-        THEN struct(1 AS side, {age} AS lookback, _back{age}.ts, least(_back{age}.low, _back1.low) AS stop)
-        WHEN _back{age}.breaks_high_{place} AND _back{age}.open < _back{age}.close AND ha_close < _back{age}.low
-        THEN struct(-1 AS side, {age} AS lookback, _back{age}.ts, greatest(_back{age}.high, _back1.high) AS stop)"""
-        for age in _AGES
+        WHEN {broke(candle, "low", place)} AND {candle}.open > {candle}.close AND ha_close > {candle}.high
+        THEN struct(1 AS side, {age} AS lookback, {candle}.ts, least({candle}.low, _back1.low) AS stop)
+        WHEN {broke(candle, "high", place)} AND {candle}.open < {candle}.close AND ha_close < {candle}.low
+        THEN struct(-1 AS side, {age} AS lookback, {candle}.ts, greatest({candle}.high, _back1.high) AS stop)"""
+        for age, candle in _EARLIER.items()
     )
     return F.expr(f"CASE {hits} END")
 
 
+def _breaks(settings: Sequence[Settings], price: str, sign: str) -> str:
+    """SQL for a bit mask of the settings whose band the price lies above (sign +) or below (sign -)."""
+    return " + ".join(
+        f"""IF({sign}({price} - _mean_{each.band_period}) - {each.band_multiplier}D * _deviation_{each.band_period}
+               > {PRICE_TOLERANCE}, {1 << place}L, 0L)"""
+        for place, each in enumerate(settings)
+    )
+
+
 def band_reversals(settings: Sequence[Settings]) -> Indicator:
     """Over Heikin-Ashi candles: ``signal_<n>`` for each setting, and the ``previous`` candle.
 
     A signal holds ``side`` (1 to buy, -1 to sell), the breaking candle's ``lookback`` and ``ts``, and
-    the ``stop``. A candle holds its prices, ``breaks_low_<n>`` and ``breaks_high_<n>``.
+    the ``stop``. A candle holds its prices and, one bit per setting, the bands that it ``broke``.
     """
+    if not 0 < len(settings) <= MAX_SETTINGS:
+        raise ValueError(f"one pass takes from 1 to {MAX_SETTINGS} settings")
     periods = sorted({each.band_period for each in settings})
 
     def moments(series: WindowSpec) -> dict[str, Column]:
@@ -46,13 +64,10 @@ def band_reversals(settings: Sequence[Settings]) -> Indicator:
         }
 
     def earlier_candles(series: WindowSpec) -> dict[str, Column]:
-        parts = ["ts", "ha_open AS open", "ha_high AS high", "ha_low AS low", "ha_close AS close"]
-        for place, each in enumerate(settings):
-            mean, reach = f"_mean_{each.band_period}", f"{each.band_multiplier}D * _deviation_{each.band_period}"
-            parts.append(f"coalesce({mean} - {reach} - ha_low > {PRICE_TOLERANCE}, false) AS breaks_low_{place}")
-            parts.append(f"coalesce(ha_high - ({mean} + {reach}) > {PRICE_TOLERANCE}, false) AS breaks_high_{place}")
-        candle = F.expr(f"struct({', '.join(parts)})")
-        return {f"_back{age}": F.lag(candle, age).over(series) for age in _AGES}
+        candle = f"""struct(
+            ts, ha_open AS open, ha_high AS high, ha_low AS low, ha_close AS close,
+            {_breaks(settings, "ha_low", "-")} AS breaks_low, {_breaks(settings, "ha_high", "+")} AS breaks_high)"""
+        return {name: F.lag(F.expr(candle), age).over(series) for age, name in _EARLIER.items()}
 
     return Indicator(
         reads=("ha_open", "ha_high", "ha_low", "ha_close"),

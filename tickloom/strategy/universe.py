@@ -14,8 +14,7 @@ from tickloom.operators.skew import earliest, latest
 from tickloom.operators.ticks import tick_bars
 from tickloom.strategy.settings import HISTORY_DAYS
 
-_BAR = f"struct({', '.join(PRICES)}, volume)"
-_BAR_TYPE = "struct<open: double, high: double, low: double, close: double, volume: bigint>"
+SIDES = ("history", "live")
 
 
 def review_watchlist(watchlist: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -60,23 +59,26 @@ def watched_live_bars(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return tick_bars(ticks, watched).withColumnRenamed("tradingsymbol", "symbol")
 
 
+def side_columns(side: str) -> list[str]:
+    return [f"{side}_{name}" for name in (*PRICES, "volume")]
+
+
 def as_side(bars: DataFrame, side: str) -> DataFrame:
-    """Bars as the 'history' or the 'live' side of their minutes.
+    """Bars as the 'history' or the 'live' side of their minutes. A side is there if its volume is not null.
 
     A minute keeps both sides apart, so a side can be replaced any number of times without adding volume.
     """
-    sides = (f"{_BAR if name == side else f'CAST(NULL AS {_BAR_TYPE})'} AS {name}" for name in ("history", "live"))
-    return bars.selectExpr("symbol", "ts", *sides)
+    values = (*PRICES, "coalesce(volume, 0)")
+    columns = (
+        f"IF({each == side}, {value}, NULL) AS {name}" for each in SIDES for name, value in zip(side_columns(each), values)
+    )
+    return bars.selectExpr("symbol", "ts", *columns)
 
 
 def pair_sides(sides: DataFrame) -> DataFrame:
     """One row per symbol and minute, from rows that hold one side each. Copies count once."""
-    paired = (
-        F.expr(f"IF(count({side}) > 0, struct({', '.join(f'max({side}.{v}) AS {v}' for v in (*PRICES, 'volume'))}), NULL)")
-        .alias(side)
-        for side in ("history", "live")
-    )
-    return sides.groupBy("symbol", "ts").agg(*paired)
+    columns = (F.expr(f"max({name}) AS {name}") for side in SIDES for name in side_columns(side))
+    return sides.groupBy("symbol", "ts").agg(*columns)
 
 
 def merge_sides(paired: DataFrame) -> DataFrame:
@@ -85,12 +87,12 @@ def merge_sides(paired: DataFrame) -> DataFrame:
         paired.selectExpr(
             "symbol",
             "ts",
-            "CASE WHEN live IS NULL THEN 'history' WHEN history IS NULL THEN 'live' ELSE 'both' END AS source",
-            "coalesce(history.open, live.open) AS open",
-            "greatest(history.high, live.high) AS high",
-            "least(history.low, live.low) AS low",
-            "coalesce(live.close, history.close) AS close",
-            "coalesce(history.volume, 0) + coalesce(live.volume, 0) AS volume",
+            "IF(live_volume IS NULL, 'history', IF(history_volume IS NULL, 'live', 'both')) AS source",
+            "coalesce(history_open, live_open) AS open",
+            "greatest(history_high, live_high) AS high",
+            "least(history_low, live_low) AS low",
+            "coalesce(live_close, history_close) AS close",
+            "coalesce(history_volume, 0) + coalesce(live_volume, 0) AS volume",
         )
     )
 

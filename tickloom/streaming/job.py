@@ -43,10 +43,10 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", self.store.path(f"streams/{self.name}/offsets"))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process what has arrived, stop, and return the result so far."""
+    def catch_up(self, stream: DataFrame) -> "StreamJob":
+        """Process what has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
-        return self.result()
+        return self
 
     def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Append to a log table. Each batch has a folder of its own, which its retry replaces."""
