@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.sources.schemas import SCHEMAS
+from tickloom.sources.store import Store
 
 
 def at(text: str) -> datetime:
@@ -63,6 +64,11 @@ def random_bars(count: int, token: int = 1, per_day: int = 50, flat: range = ran
     return bars
 
 
+def stored(store: Store, name: str, *columns: str) -> list:
+    """The ``values`` of a table of the store."""
+    return values(store.table(name).read(), *columns)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples, or as plain values for a single column."""
     chosen = rows.select(*(columns or rows.columns))

@@ -72,7 +72,7 @@ def _contract_rows() -> dict[str, list[dict]]:
             "token",
             [{"symbol": text, "trading_symbol": text, "strike_price": 0.001} for text in AWKWARD_TEXTS]
             + [{"symbol": "ODD", "strike_price": s, "option_type": t} for s, t in product(strikes, ["PE", None, ""])]
-            + [{"symbol": "ODD", "exch": code} for code in ("", "N/A", "a=b", "007", "TOOLONG", "INDICES", "CDS")],
+            + [{"symbol": "ODD", "exch": code} for code in ("", "N/A", "a=b", "ÄÖÜ", "X" * 300, "INDICES", "CDS")],
             **option,
         ),
         "scrip_master": [

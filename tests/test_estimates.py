@@ -92,7 +92,8 @@ def test_stop_out_model_beats_the_base_rate(spark, store, medium_data):
 def test_stop_out_model_needs_both_outcomes(spark, store):
     trades = [("A", at("09:15"), "train", True, [0.1]), ("A", at("09:20"), "test", False, [0.9])]
     schema = "symbol string, entry_ts timestamp_ntz, split string, stopped boolean, inputs array<double>"
-    assert values(stop_out.estimate_stop_outs(spark.createDataFrame(trades, schema), store), "probability") == [0.5, 0.5]
+    scored = stop_out.estimate_stop_outs(spark.createDataFrame(trades, schema), store)
+    assert values(scored, "probability") == [0.5, 0.5]
 
 
 def test_regimes_are_a_tight_and_settled_clustering(spark, store, medium_data):

@@ -108,7 +108,7 @@ def test_price_columns_are_required_in_any_letter_case(spark):
         with_indicators(shouted.drop("low"), ta.atr())
 
 
-@pytest.mark.parametrize("hot_key_rows, per_day", [(3_000, 300), (700, 7)])
+@pytest.mark.parametrize("hot_key_rows, per_day", [(12_500, 300), (3_500, 7)])
 def test_a_split_series_equals_one_pass_bit_for_bit(spark, configure, hot_key_rows, per_day):
     # The flat spell outlasts any warm-up, so the blocks inside it start wrongly and have to be mended.
     long = random_bars(9_500, per_day=per_day, flat=range(3_500, 9_200))
@@ -122,6 +122,18 @@ def test_a_split_series_equals_one_pass_bit_for_bit(spark, configure, hot_key_ro
     assert_same_rows(series.compute(*indicators).rows.toArrow(), whole, tolerance=0)
 
 
+def test_a_long_run_of_idle_blocks_is_mended_in_a_few_passes(spark, configure, monkeypatch):
+    rows = random_bars(20_000, per_day=250)
+    bars = table(spark, "minute_bars", rows[:100] + [{**each, "close": None} for each in rows[100:-100]] + rows[-100:])
+    whole = with_indicators(bars, ta.ema(2)).toArrow()
+
+    checks, check = [], Series._wrong_starts
+    monkeypatch.setattr(Series, "_wrong_starts", lambda self, seams: checks.append(seams) or check(self, seams))
+    configure(HOT_KEY_ROWS_SETTING, 7_500)
+    assert_same_rows(with_indicators(bars, ta.ema(2)).toArrow(), whole, tolerance=0)
+    assert 1 < len(checks) <= 4
+
+
 def test_groups_may_span_arrow_batches(spark, configure):
     bars = table(spark, "minute_bars", [each for token in range(1, 30) for each in random_bars(token, token)])
     whole = with_indicators(bars, ta.ema(), ta.heikin_ashi()).toArrow()

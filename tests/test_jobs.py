@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bar, instrument, random_bars, table, tick, values
+from tests.builders import bar, instrument, random_bars, stored, table, tick, values
 from tests.comparing import assert_same_rows, duckdb_result
+from tickloom.functions.clock import date_of
 from tickloom.jobs import back_office, contract_lists, strategy_runs, trading_day, vendor_candles
 from tickloom.jobs.indicator_store import refresh_indicators
 from tickloom.operators import indicators as ta
@@ -19,10 +20,6 @@ from tickloom.strategy import universe
 from tickloom.strategy.backtest import Backtest
 
 
-def stored(store, name, *columns):
-    return values(store.spark.read.parquet(store.path(name)), *columns)
-
-
 def test_setup_and_history_report_what_they_leave_out(spark, store):
     lines = [("RELIANCE", "0"), ("", "1"), ("RELIANCE", "2.0"), ("QUIET", "1"), ("NOLOTS", "two"), ("UNLISTED", "1")]
     watchlist = table(spark, "watchlist", [dict(line_no=n, symbol=s, lots=lots) for n, (s, lots) in enumerate(lines)])
@@ -35,7 +32,8 @@ def test_setup_and_history_report_what_they_leave_out(spark, store):
     bars = table(spark, "minute_bars", [bar(ts, volume=number) for number, ts in enumerate(times)] * 2)
     watched = trading_day.subscriptions(store)
     assert values(trading_day.load_history(bars, watched, store, RUN_DATE, days=2).read(), "volume") == [1, 2, 3]
-    assert values(trading_day.load_history(bars, watched, store, date(2024, 3, 28), days=1).read(), "volume") == [1, 2, 3, 4, 5]
+    overlapping = trading_day.load_history(bars, watched, store, date(2024, 3, 28), days=1)
+    assert values(overlapping.read(), "volume") == [1, 2, 3, 4, 5]
     assert stored(store, "symbols_without_history", "symbol") == ["QUIET"]
     with pytest.raises(SchemaError, match="close should be double but is string"):
         trading_day.load_history(bars.withColumn("close", F.lit("1")), watched, store, RUN_DATE)
@@ -84,7 +82,8 @@ def test_scrip_load_replaces_the_table_and_quarantines_bad_dates(spark, store, t
     lines = ["A,NSE,EQ,A,,", "B,NFO,FUTSTK,A,2024-03-27,0", "C,NFO,FUTSTK,A,2024-02-30,0", "D,BSE,EQ,A,,"]
     (tmp_path / "scrips.csv").write_text("\n".join([",".join(csv_files.SCRIP_HEADER), *lines]))
     for as_of, expected in ((RUN_DATE, ["A", "B"]), (date(2024, 3, 28), ["A"])):
-        assert values(contract_lists.load_scrip_master(str(tmp_path / "scrips.csv"), store, as_of), "trading_symbol") == expected
+        live = contract_lists.load_scrip_master(str(tmp_path / "scrips.csv"), store, as_of)
+        assert values(live, "trading_symbol") == expected
     assert stored(store, "quarantined_scrips", "expiry_date") == ["2024-02-30"]
 
 
@@ -127,7 +126,8 @@ def test_account_jobs_set_aside_errors_and_broken_bodies(spark, store):
     # Broker answers made up for the test.
     bodies = ['[{"Netqty":"0"},{"Netqty":"-5"}]', '{"stat":"Not_ok"}', '[{"Net']
     rows = [dict(response_id=number, account_id="A", body=body) for number, body in enumerate(bodies)]
-    responses = table(spark, "account_responses", [{**row, "endpoint": e} for row in rows for e in ("positions", "funds")])
+    rows = [{**row, "endpoint": endpoint} for row in rows for endpoint in ("positions", "funds")]
+    responses = table(spark, "account_responses", rows)
     back_office.split_positions(responses, store)
     back_office.report_funds(responses, store)
     assert [stored(store, f"positions/state={state}", "net_qty") for state in ("open", "closed")] == [[-5], [0]]
@@ -146,7 +146,7 @@ def test_a_new_day_leaves_earlier_indicator_files_alone(spark, store):
     result = refresh(bars[100:] + newcomer)
     assert first_files < set(result.inputFiles())
     whole = with_indicators(table(spark, "minute_bars", bars + newcomer), *chosen, keep=())
-    assert_same_rows(result.toArrow(), whole.toArrow(), tolerance=0)
+    assert_same_rows(result.toArrow(), whole.withColumn("session_date", date_of()).toArrow(), tolerance=0)
     assert refresh([]).count() == 200
     with pytest.raises(ValueError, match="2024-01-01"):
         refresh(bars[50:])

@@ -1,7 +1,9 @@
 import json
 
-from tests.builders import table, values
+from tests.builders import at, table, values
 from tickloom.operators.order_entry import basket_legs, order_messages
+from tickloom.sources.schemas import check_schema
+from tickloom.strategy.option_orders import ORDER_SCHEMA, as_order_requests
 
 # An order made up for the tests.
 ORDER = dict(
@@ -31,7 +33,8 @@ def test_message_holds_every_field_and_survives_awkward_tags(spark):
 
 
 def test_delivery_becomes_overnight_only_for_derivatives(spark):
-    rows = order_messages(requests(spark, dict(exchange="MCX", is_ioc=True), dict(exchange="NSE"), dict(product_type="MIS")))
+    changes = dict(exchange="MCX", is_ioc=True), dict(exchange="NSE"), dict(product_type="MIS")
+    rows = order_messages(requests(spark, *changes))
     expected = [(0, "NRML", "IOC", "regular"), (1, "CNC", "DAY", "regular"), (2, "MIS", "DAY", "regular")]
     assert values(rows, "request_id", "product", "validity", "complexity") == expected
 
@@ -48,6 +51,15 @@ def test_faulty_requests_get_a_reason_and_no_message(spark):
     assert values(rows, "request_id", "problem", "message") == [(n, why, None) for n, (_, why) in enumerate(faults)]
 
 
+def test_strategy_orders_become_market_orders(spark):
+    entry = ("NIFTY", at("09:15"), "BUY", at("09:15"), "Entry", "CE", at("2024-03-28").date(), 150.0)
+    orders = spark.createDataFrame([(*entry, 7, "X", 100), (*entry, None, None, None)], ORDER_SCHEMA)
+    rows = order_messages(check_schema(as_order_requests(orders, "A"), "order_requests"))
+    (_, message), unlisted = values(rows, "problem", "message")
+    assert json.loads(message).items() >= {"prctyp": "MKT", "pCode": "NRML", "qty": 100, "transtype": "BUY"}.items()
+    assert unlisted == ("no_instrument", None)
+
+
 def test_one_bad_leg_holds_back_its_basket(spark):
     legs = basket_legs(requests(spark, dict(basket_id=1), dict(basket_id=2), {}, dict(basket_id=1, qty=None)))
     expected = [(1, 1, 2, 0, False), (1, 2, 2, 3, False), (2, 1, 1, 1, True)]

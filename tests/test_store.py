@@ -5,7 +5,7 @@ import pytest
 from tests.builders import table, values
 from tickloom.sources import csv_files
 from tickloom.sources.scratch import new_folder
-from tickloom.sources.store import Table
+from tickloom.sources.store import Store, Table
 
 SCHEMA = "id int, part string, version int, note string"
 
@@ -54,6 +54,12 @@ def test_a_covered_partition_without_rows_is_emptied(store, rows):
     assert values(stored, "id") == [3, 4]
 
 
+def test_a_folder_with_other_content_is_not_taken_as_a_store(spark, store, tmp_path):
+    assert Store(spark, store.root) == store
+    with pytest.raises(FileExistsError):
+        Store(spark, str(tmp_path))
+
+
 def test_scratch_folders_follow_the_sessions_checkpoint_setting(spark, configure, tmp_path):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     configure("spark.checkpoint.dir", tmp_path)
@@ -75,7 +81,8 @@ def test_text_survives_a_trip_through_csv(spark, tmp_path):
 
     lines = table(spark, "watchlist", [{"line_no": number, "symbol": name} for number, name in enumerate(names)])
     csv_files.write_watchlist(lines, str(tmp_path / "list"))
-    assert [row.symbol for row in csv_files.read_watchlist(spark, str(tmp_path / "list")).sort("line_no").collect()] == names
+    read_back = csv_files.read_watchlist(spark, str(tmp_path / "list"))
+    assert [row.symbol for row in read_back.sort("line_no").collect()] == names
 
 
 def test_a_file_with_the_wrong_header_is_refused(spark, tmp_path):

@@ -2,19 +2,17 @@ from math import nan
 
 import pytest
 
-from tickloom.strategy.positions import Position, Previous
+from tickloom.strategy.positions import Moment, Position
 from tickloom.strategy.settings import DEFAULT_SETTINGS_FILE, Settings
 
 
 def walk(side, candles):
     """Events for candles given for a long trade, as (close, stop of a signal, previous low, close, broke)."""
-    position, events = Position(), []
+    moments = []
     for second, (close, stop, level, last_close, broke) in enumerate(candles, 1):
-        if side > 0:
-            previous = Previous(nan, level, last_close, broke, False)
-        else:
-            previous = Previous(-level, nan, -last_close, False, broke)
-        events += position.step(second, 0.0, side * close, previous, side if stop else 0, side * (stop or nan))
+        previous = (nan, level, last_close, broke, False) if side > 0 else (-level, nan, -last_close, False, broke)
+        moments.append(Moment(second, 0.0, side * close, *previous, side if stop else 0, side * (stop or nan)))
+    events = Position().follow(moments)
     return [(event.second, event.reason or event.event, event.mark and side * event.mark) for event in events]
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, at, bar, instrument, table, tick, values, write_tables
+from tests.builders import arrow_table, at, bar, instrument, stored, table, tick, values, write_tables
 from tests.comparing import assert_same_rows, duckdb_result
 from tickloom.functions.clock import epoch_seconds
 from tickloom.plans import RUN_DATE, streams, streams_sql
@@ -18,7 +18,7 @@ from tickloom.streaming.indicators import LiveIndicators
 from tickloom.streaming.orders import OrderChanges
 from tickloom.streaming.replay import replay
 from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy
-from tickloom.streaming.ticks import AtmChanges, LastPrices, LiveBars
+from tickloom.streaming.ticks import AtmChanges, FinishedBars, LastPrices, LiveBars
 
 
 def atm_changes(store, inputs):
@@ -29,6 +29,7 @@ def atm_changes(store, inputs):
 JOBS = {
     "bars": (lambda store, inputs: LiveBars(store, inputs["instruments"]), "seq", streams_sql.STREAM_TICK_BARS),
     "prices": (lambda store, inputs: LastPrices(store, inputs["instruments"]), "seq", streams_sql.STREAM_LAST_PRICE),
+    "finished": (lambda store, _: FinishedBars(store), "seq", streams_sql.STREAM_FINISHED_BARS),
     "atm": (atm_changes, "seq", streams_sql.STREAM_ATM_CHANGES),
     "quotes": (lambda store, _: FeedDecoder(store), "msg_seq", streams_sql.STREAM_FEED_DECODE),
     "book": (lambda store, _: QuoteBook(store), "msg_seq", streams_sql.STREAM_QUOTE_BOOK),
@@ -88,7 +89,7 @@ def test_a_very_late_tick_corrects_its_bar(spark, store, deliver):
     deliver(job, [tick(1, "09:15:10", 10.0), tick(2, "12:00", 11.0), tick(3, "12:00", 1.0, token=9)])
     bars = deliver(job, [tick(1, "09:15:10", 10.0), tick(4, "09:15:05", 8.0, received="15:00")])
     assert values(bars, "ts", "open", "low", "close") == [(at("09:15"), 10, 8, 8), (at("12:00"), 11, 11, 11)]
-    assert values(spark.read.parquet(store.path("live_dropped_ticks")), "drop_reason", "n_ticks") == [("unknown_token", 1)]
+    assert stored(store, "live_dropped_ticks", "drop_reason", "n_ticks") == [("unknown_token", 1)]
 
 
 def test_feed_messages_are_routed_dropped_or_quarantined(spark, store, deliver):
@@ -96,7 +97,7 @@ def test_feed_messages_are_routed_dropped_or_quarantined(spark, store, deliver):
     payloads = ['{"t":"tf","lp":"1.5"}', '{"t":"dk"}', '{"t":"ck"}', '{"t":"am"}', '{"t":"tf"', None]
     deliver(FeedDecoder(store), [dict(msg_seq=number, payload=text) for number, text in enumerate(payloads)])
     assert store.table("quotes", "route").partitions() == ["depth_subscribe", "market_tick"]
-    quarantined = values(spark.read.parquet(store.path("quarantined_messages")), "msg_seq", "problem")
+    quarantined = stored(store, "quarantined_messages", "msg_seq", "problem")
     assert quarantined == [(3, "unknown_kind"), (4, "broken_payload"), (5, "broken_payload")]
 
 
@@ -129,11 +130,12 @@ def test_live_orders_are_written_as_they_are_decided(spark, store, deliver, tmp_
 
     dropped = spark.read.parquet(store.path("live_strategy_dropped_ticks")).groupBy("reason").sum("n_ticks")
     assert values(dropped) == [("late", 1), ("unknown_token", 1), ("unwatched", 2)]
-    assert values(spark.read.parquet(store.path("live_strategy_events")), "event", "stop") == [("entry", 90), ("exit", 90)]
+    assert stored(store, "live_strategy_events", "event", "stop") == [("entry", 90), ("exit", 90)]
 
 
 def test_ticks_from_before_the_run_date_only_warm_up(spark, tmp_path):
-    ticks = [tick(1, "2024-03-26 15:29:30", 80.0), tick(2, "09:15", 120.0), tick(3, "09:16", 85.0), tick(4, "09:17", 70.0)]
+    prices = {"2024-03-26 15:29:30": 80.0, "09:15": 120.0, "09:16": 85.0, "09:17": 70.0}
+    ticks = [tick(seq, stamp, price) for seq, (stamp, price) in enumerate(prices.items())]
     data = desk_after_a_dip(tmp_path / "data", ticks)
     orders = streams.live_strategy_stream(spark, data)
     assert (at("09:17"), "SL HIT") in values(orders, "ts", "reason")

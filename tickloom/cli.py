@@ -25,7 +25,7 @@ from tickloom.streaming.indicators import LiveIndicators
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.orders import OrderChanges
 from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy
-from tickloom.streaming.ticks import AtmChanges, LastPrices, LiveBars
+from tickloom.streaming.ticks import AtmChanges, FinishedBars, LastPrices, LiveBars
 
 JOBS: dict[str, Callable] = {}
 
@@ -166,6 +166,12 @@ def live_bars(inputs: Inputs, store: Store) -> StreamJob:
     return LiveBars(store, inputs["instruments"])
 
 
+@job
+def live_finished_bars(inputs: Inputs, store: Store) -> StreamJob:
+    """Append each minute bar once it is finished."""
+    return FinishedBars(store)
+
+
 @job
 def live_prices(inputs: Inputs, store: Store) -> StreamJob:
     """Keep last prices from the tick stream."""
@@ -216,7 +222,8 @@ def _add_job(command: argparse.ArgumentParser, function: Callable) -> None:
             command.add_argument(flag, action="store_true")
         else:
             parse = date.fromisoformat if parameter.annotation is date else parameter.annotation
-            command.add_argument(flag, type=parse, default=parameter.default, required=parameter.default is parameter.empty)
+            required = parameter.default is parameter.empty
+            command.add_argument(flag, type=parse, default=parameter.default, required=required)
     if inspect.signature(function).return_annotation is StreamJob:
         command.add_argument("--source", required=True, help="folder in which the stream's Parquet files arrive")
         until = command.add_mutually_exclusive_group()

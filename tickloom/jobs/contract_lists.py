@@ -16,11 +16,11 @@ def refresh_contract_master(folder: str, store: Store, exchanges: list[str] | No
     Sound contracts go to ``contracts``, the others to ``quarantined_contracts``. Returns both tables.
     """
     listed = csv_files.read_contract_files(store.spark, folder, exchanges)
-    with cached(masters.validate_contracts(listed)) as validated:
+    with cached(masters.validate_contracts(listed).withColumn("exchange", csv_files.exchange_folder())) as validated:
         sound, faulty = validated.where("problem IS NULL").drop("problem"), validated.where("problem IS NOT NULL")
-        stored = store.table("contracts", "exch").replace_partitions(sound, covering=validated)
-        quarantined = store.table("quarantined_contracts", "exch").replace_partitions(faulty, covering=validated)
-    return stored.read().unionByName(quarantined.read(), allowMissingColumns=True)
+        stored = store.table("contracts", "exchange").replace_partitions(sound, validated)
+        quarantined = store.table("quarantined_contracts", "exchange").replace_partitions(faulty, validated)
+    return stored.read().unionByName(quarantined.read(), allowMissingColumns=True).drop("exchange")
 
 
 def load_scrip_master(path: str, store: Store, as_of: date) -> DataFrame:

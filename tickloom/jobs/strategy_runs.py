@@ -24,14 +24,18 @@ def _replace_sessions(store: Store, table: str, rows: DataFrame, backtest: Backt
 def replay_strategy(
     data_dir: str, store: Store, run_date: date, settings_file: str | Path = DEFAULT_SETTINGS_FILE
 ) -> DataFrame:
-    """Write and return ``strategy_orders``; entries whose option is not listed also go to ``trades_without_contract``."""
+    """Write and return ``strategy_orders``, after checking the schema of every input.
+
+    Trades whose option the broker does not list are reported in ``trades_without_contract``.
+    """
     settings = Settings.from_csv(settings_file)
     inputs = Inputs(store.spark, data_dir, checked=True)
     contracts = inputs["contract_master"]
     backtest = Backtest.prepare(inputs, run_date)
     orders = checkpoint(backtest.orders(contracts, settings))
-    unlisted = orders.where("action = 'BUY' AND token IS NULL").select("symbol", "entry_ts", "opt_type", "expiry", "strike")
-    _replace_sessions(store, "trades_without_contract", unlisted, backtest)
+    unlisted = orders.where("action = 'BUY' AND token IS NULL")
+    wanted = unlisted.select("symbol", "entry_ts", "opt_type", "expiry", "strike")
+    _replace_sessions(store, "trades_without_contract", wanted, backtest)
     return _replace_sessions(store, "strategy_orders", orders, backtest).read().drop("session_date")
 
 

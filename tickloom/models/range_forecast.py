@@ -78,14 +78,15 @@ def forecast_ranges(bars: DataFrame, store: Store, test_from: date) -> DataFrame
     ``range_forecast_errors`` compares the mean absolute error per split with that of two naive
     forecasts. Without anything to learn from, the forecast is the recent mean width.
     """
-    rows = checkpoint(examples(bars, test_from)).withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))
+    features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
+    rows = checkpoint(examples(bars, test_from)).withColumn("features", features)
     training = rows.where("split = 'train'")
     if training.where("actual != 0").isEmpty():
         scored = rows.withColumn("prediction", F.col("recent_width"))
     else:
         # Errors grow with the width; unweighted, a few near-worthless options would decide the whole fit.
         weighted = training.withColumn("weight", F.expr(f"1 / greatest(long_width, {_NARROWEST}D)"))
-        regression = LinearRegression(labelCol="actual", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-9)
+        regression = LinearRegression(labelCol="actual", weightCol="weight", fitIntercept=False, regParam=1e-9)
         scored = save_and_reload(regression.fit(weighted), store, "range_forecast").transform(rows)
     scored = scored.withColumn("predicted", F.expr("greatest(prediction, 0)"))
 

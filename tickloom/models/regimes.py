@@ -15,11 +15,8 @@ from tickloom.sources.store import Store
 
 def learn_regimes(daily_bars: DataFrame, store: Store, count: int = 4, seed: int = 1) -> DataFrame:
     """Give each day that has a range its ``regime`` by k-means, and write ``regime_centres`` with their sizes."""
-    days = checkpoint(
-        daily_bars.where("high > low").selectExpr(
-            INSTRUMENT, "session_date", "(open - low) / (high - low) AS open_pos", "(close - low) / (high - low) AS close_pos"
-        )
-    )
+    places = (f"({price} - low) / (high - low) AS {price}_pos" for price in ("open", "close"))
+    days = checkpoint(daily_bars.where("high > low").selectExpr(INSTRUMENT, "session_date", *places))
     if days.isEmpty():
         labelled = days.withColumn("regime", F.lit(0))
     else:

@@ -24,15 +24,15 @@ _PRIOR_TRADES = 20
 
 def _squashed(distance: str) -> str:
     """A price distance in the trade's direction, against the band's half width, mapped into -1 to 1."""
-    return f"coalesce(try_divide(signal_0.side * ({distance}), abs({distance}) + upper_band - mid_band), 0)"
+    return f"coalesce(try_divide(signal.side * ({distance}), abs({distance}) + upper_band - mid_band), 0)"
 
 
 # All of these are known when the entry candle finishes, and all are bounded, so no outlier can dominate.
 _FEATURES = (
-    _squashed("ha_close - signal_0.stop"),
-    _squashed("close - signal_0.stop"),
+    _squashed("ha_close - signal.stop"),
+    _squashed("close - signal.stop"),
     _squashed("close - mid_band"),
-    "double(signal_0.lookback)",
+    "double(signal.lookback)",
     "exp(-seconds_left / 900)",
 )
 
@@ -42,7 +42,7 @@ def examples(backtest: Backtest, test_from: date, settings: Settings = Settings(
     bands = bollinger(settings.band_period, settings.band_multiplier, source="ha_close")
     chart = signals.chart(backtest.series, [settings], bands).checkpoint()
     entries = (
-        chart.rows.where("signal_0 IS NOT NULL")
+        chart.rows.where("signal IS NOT NULL")
         .withColumn("seconds_left", clock.seconds(DAY_EXIT) - clock.second_of_day())
         .selectExpr("symbol", "ts AS entry_ts", f"array({', '.join(_FEATURES)}) AS inputs")
     )

@@ -103,11 +103,12 @@ def cash_positions(listed: DataFrame) -> DataFrame:
 def profiles(responses: DataFrame) -> DataFrame:
     """One row per profile response, with the exchanges named by segments such as 'nse_cm|mcx_fo|'."""
     status = f"CASE WHEN item IS NULL THEN 'unreadable' WHEN {_IS_ERROR} THEN 'error' ELSE 'success' END"
+    codes = "transform(split(item.exchEnabled, '[|]'), segment -> upper(substring_index(segment, '_', 1)))"
     return (
         with_json_object(responses.where("endpoint = 'profile'"), "body", "item")
         .withColumn("status", F.expr(status))
         .withColumn("item", F.expr("IF(status = 'success', item, NULL)"))
-        .withColumn("codes", F.expr("transform(split(item.exchEnabled, '[|]'), s -> upper(substring_index(s, '_', 1)))"))
+        .withColumn("codes", F.expr(codes))
         .selectExpr(
             "response_id",
             "status",

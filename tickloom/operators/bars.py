@@ -167,7 +167,8 @@ def last_bars(bars: DataFrame, count: int = 4, key: Key = INSTRUMENT) -> DataFra
     return (
         newest_rows(without_floods(bars, count_days(bars, key), key), count + 1, key)
         .dropDuplicates([*names(key), "ts"])
-        .withColumns({"bars_back": F.row_number().over(newest_first) - 1, "prev_close": F.lead("close").over(newest_first)})
+        .withColumn("bars_back", F.row_number().over(newest_first) - 1)
+        .withColumn("prev_close", F.lead("close").over(newest_first))
         .where(f"bars_back < {count}")
         .select(*names(key), "bars_back", "ts", *PRICES, "volume", "prev_close")
     )

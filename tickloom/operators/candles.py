@@ -14,6 +14,7 @@ from tickloom.sources.scratch import checkpoint
 
 SERIES_KEY = ("exchange", "symbol")
 CANDLE_KEY = (*SERIES_KEY, "resolution", "ts")
+_SERIES_DAY = (*SERIES_KEY, "session_date")
 _NUMBERS = (*PRICES, "volume")
 
 
@@ -47,7 +48,8 @@ def newest_pulls(candles: DataFrame) -> DataFrame:
 
 def accepted_candles(inspected: DataFrame) -> DataFrame:
     """The newest usable pull of each candle; minute candles only within their exchange's session."""
-    usable = inspected.where("problem IS NULL").where((F.col("resolution") == "day") | clock.in_session("ts", "exchange"))
+    in_hours = (F.col("resolution") == "day") | clock.in_session("ts", "exchange")
+    usable = inspected.where(F.isnull("problem") & in_hours)
     return newest_pulls(usable.select(*CANDLE_KEY, "numbers.*", "row_id"))
 
 
@@ -67,6 +69,21 @@ def trading_calendar(raw: DataFrame, run_date: date, symbol: str = BELLWETHER) -
     return dates.select(F.posexplode("dates")).selectExpr("col AS session_date", "pos + 1 AS session_no")
 
 
+def _with_day_borders(bins: DataFrame, width: int) -> DataFrame:
+    """Add the rows that let each day be filled on its own.
+
+    A day's last prices open, with a null ``second``, every day up to the next one that has candles.
+    A row without prices marks the end of the series.
+    """
+    next_day = F.lead("session_date").over(Window.partitionBy(*SERIES_KEY).orderBy("session_date"))
+    last_bins = bins.groupBy(*_SERIES_DAY).agg(*(F.max_by(name, "second").alias(name) for name in ("second", *PRICES)))
+    last_bins = last_bins.withColumn("next_day", next_day)
+    opened_days = "explode(sequence(session_date + 1, next_day)) AS session_date"
+    openings = last_bins.selectExpr(*SERIES_KEY, opened_days, *PRICES)
+    endings = last_bins.where("next_day IS NULL").selectExpr(*_SERIES_DAY, f"second + {width} AS second")
+    return bins.unionByName(openings, allowMissingColumns=True).unionByName(endings, allowMissingColumns=True)
+
+
 def resample_filled(candles: DataFrame, calendar: DataFrame, minutes: int = 5) -> DataFrame:
     """Coarser candles without gaps, from each series' first bin to its last, on trading days and in session.
 
@@ -76,26 +93,20 @@ def resample_filled(candles: DataFrame, calendar: DataFrame, minutes: int = 5) -
     width = minutes * clock.MINUTE
     if clock.DAY % width:
         raise ValueError(f"{minutes} minutes do not divide a day")
-    day = [*SERIES_KEY, "session_date"]
-    second = clock.second_of_day() - clock.second_of_day() % width
-    slots = candles.groupBy(*SERIES_KEY, clock.date_of().alias("session_date"), second.alias("second"))
-    bins = checkpoint(slots.agg(*merged_prices(), merged_volume()))
-
-    # A day's last prices open every day up to the next one that has candles. A row without prices ends the series.
-    day_ends = bins.groupBy(*day).agg(*(F.max_by(name, "second").alias(name) for name in ("second", *PRICES)))
-    day_ends = day_ends.withColumn("next_day", F.lead("session_date").over(Window.partitionBy(*SERIES_KEY).orderBy(day[-1])))
-    openings = day_ends.selectExpr(*SERIES_KEY, "explode(sequence(session_date + 1, next_day)) AS session_date", *PRICES)
-    endings = day_ends.where("next_day IS NULL").selectExpr(*day, f"second + {width} AS second")
-    marks = bins.unionByName(openings, allowMissingColumns=True).unionByName(endings, allowMissingColumns=True)
-
-    # Each row's prices then hold until the next row of its day, within the session.
+    second = F.floor(clock.second_of_day() / width) * width
+    grouped = candles.groupBy(*SERIES_KEY, clock.date_of().alias("session_date"), second.alias("second"))
+    bins = _with_day_borders(checkpoint(grouped.agg(*merged_prices(), merged_volume())), width)
+
+    # Each row's prices hold until the next row of its day, within the session.
     opens, closes = clock.session_hours("exchange")
-    following = F.lead("second").over(Window.partitionBy(*day).orderBy(F.asc_nulls_first("second")))
+    following = F.lead("second").over(Window.partitionBy(*_SERIES_DAY).orderBy(F.asc_nulls_first("second")))
     return (
-        lookup(marks, calendar, "session_date", "left_semi")
-        .withColumns({"since": F.greatest("second", F.ceil(opens / width) * width), "until": F.least(following, closes)})
+        lookup(bins, calendar, "session_date", "left_semi")
+        .withColumn("since", F.greatest("second", F.ceil(opens / width) * width))
+        .withColumn("until", F.least(following, closes))
         .where("close IS NOT NULL AND since < until")
         .withColumn("slot", F.expr(f"explode(sequence(since, until - 1, {width}))"))
         .withColumn("ts", clock.plus_seconds(F.col("session_date").cast("timestamp_ntz"), F.col("slot")))
-        .selectExpr(*SERIES_KEY, "ts", *PRICES, "IF(slot = second, volume, 0) AS volume", "NOT slot <=> second AS filled")
+        .withColumn("filled", F.expr("slot IS DISTINCT FROM second"))
+        .selectExpr(*SERIES_KEY, "ts", *PRICES, "IF(filled, 0, volume) AS volume", "filled")
     )

@@ -18,7 +18,7 @@ HAS_WIDTH = "coalesce(deviation, 0) >= 1"
 
 
 def with_atm_strikes(requests: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Add the ``step`` of ``name``, the ``atm_strike`` for ``price``, and the ``offset_strike`` ``deviation`` steps away."""
+    """Add the underlying's ``step``, the price's ``atm_strike`` and, ``deviation`` steps away, ``offset_strike``."""
     steps = broker_steps(contracts).where("step > 0").selectExpr("symbol AS name", "step")
     return lookup(requests, steps, "name").withColumns(
         {
@@ -82,9 +82,10 @@ def strikes_in_band(requests: DataFrame, scrips: DataFrame) -> DataFrame:
 
 def option_chain(contracts: DataFrame, quotes: DataFrame) -> DataFrame:
     """Call and put side by side for every listed NFO strike, with their last price and open interest."""
-    quoted = quotes.where("exchange = 'NFO'").groupBy(F.col("token").alias("feed_token"))
+    by_token = quotes.where("exchange = 'NFO'").groupBy(F.col("token").alias("feed_token"))
+    quoted = by_token.agg(last_known("ltp").alias("price"), last_known("oi").alias("oi"))
     options = broker_options(contracts).withColumn("feed_token", F.col("token").cast("string"))
-    sides = options.join(quoted.agg(last_known("ltp").alias("price"), last_known("oi").alias("oi")), "feed_token", "left")
+    sides = options.join(quoted, "feed_token", "left")
     return sides.groupBy("symbol", "expiry", "strike").agg(
         *(
             F.expr(f"max({value}) FILTER (WHERE opt_type = '{opt_type}') AS {side}_{value}")

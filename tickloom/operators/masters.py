@@ -114,4 +114,5 @@ def vendor_options(scrips: DataFrame) -> DataFrame:
     The vendor has no column for the type, so a name that holds 'CE' or 'PE' puts an option on both sides.
     """
     options = scrips.where("contains(instrument, 'OPT') AND name IS NOT NULL AND strike_price IS NOT NULL")
-    return options.withColumn("opt_type", F.explode(F.lit(list(OPTION_TYPES)))).where("contains(trading_symbol, opt_type)")
+    sides = options.withColumn("opt_type", F.explode(F.lit(list(OPTION_TYPES))))
+    return sides.where("contains(trading_symbol, opt_type)")

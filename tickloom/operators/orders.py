@@ -59,7 +59,8 @@ def find_orders(requests: DataFrame, polls: DataFrame) -> DataFrame:
 def orders_by_symbol(polls: DataFrame) -> DataFrame:
     """Each account's orders per underlying, listed as first seen and counted by current status."""
     orders = polls.groupBy("nstordno").agg(
-        F.expr("min(row_id) AS first_seen"), F.expr("max_by(struct(user_id, sym, lower(status) AS status), row_id) AS now")
+        F.expr("min(row_id) AS first_seen"),
+        F.expr("max_by(struct(user_id, sym, lower(status) AS status), row_id) AS now"),
     )
     return (
         orders.select("nstordno", "first_seen", "now.*")

@@ -7,6 +7,7 @@ from tickloom.functions import clock
 from tickloom.market import SESSION_CLOSE, SESSION_OPEN
 from tickloom.operators.bars import HAS_ALL_PRICES, INSTRUMENT, count_days
 from tickloom.operators.joins import lookup
+from tickloom.sources.scratch import checkpoint
 
 # An estimated percentile is off by at most one part in this many of the ranks.
 _PERCENTILE_ACCURACY = 2_000
@@ -47,7 +48,7 @@ def audit_bars(bars: DataFrame) -> DataFrame:
 def reconcile(history: DataFrame, live: DataFrame) -> DataFrame:
     """Compare closes from each instrument's first live bar to its last history bar."""
     history = history.where("close IS NOT NULL").selectExpr(INSTRUMENT, "ts", "close AS history_close")
-    live = live.selectExpr(INSTRUMENT, "ts", "close AS live_close")
+    live = checkpoint(live.selectExpr(INSTRUMENT, "ts", "close AS live_close"))
     overlaps = (
         live.groupBy(INSTRUMENT)
         .agg(F.min("ts").alias("first_live"))

@@ -27,6 +27,9 @@ Stepped = tuple[State, Sequence[float]]
 OWN, STATE, ENTRY = "_own", "_state", "_entry"
 STATE_TYPE = "binary"
 
+# exp(-x) is 0 in doubles well before x reaches this, so a weight that has decayed so far can stop being tracked.
+_UNDERFLOW_EXPONENT = 800
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -44,16 +47,19 @@ class Recurrence:
 
 
 def exponential_step(state: State, values: np.ndarray, *, alpha: float) -> Stepped:
-    """Exponential average. A missing value repeats the level and lets its weight decay."""
+    """Exponential average. During a ``gap`` of missing values the level repeats while its weight decays."""
     level, gap = state
     present = ~np.isnan(values)
-    places = np.flatnonzero(present)
-    if not len(places):
-        return [level, 0.0 if isnan(level) else gap + len(values)], np.full(len(values), level)
-    shares = alpha / ((1 - alpha) ** np.diff(places, prepend=-1 - gap) + alpha)
-    before, level = level, float(values[places[0]]) if isnan(level) else level
-    levels = [level := level + (value - level) * share for value, share in zip(values[places].tolist(), shares.tolist())]
-    return [level, float(len(values) - 1 - places[-1])], np.array([before, *levels])[present.cumsum()]
+    places, levels = np.flatnonzero(present), [level]
+    if len(places):
+        given = values[places].tolist()
+        shares = alpha / ((1 - alpha) ** np.diff(places, prepend=-1 - gap) + alpha)
+        level = given[0] if isnan(level) else level
+        levels += [level := level + (value - level) * share for value, share in zip(given, shares.tolist())]
+        gap = len(values) - 1 - places[-1]
+    elif not isnan(level):
+        gap += len(values)
+    return [level, min(gap, _UNDERFLOW_EXPONENT // alpha)], np.array(levels)[present.cumsum()]
 
 
 def wilder_step(state: State, values: np.ndarray, *, period: int, seed_rows: int) -> Stepped:

@@ -77,9 +77,8 @@ class Series:
         if not census.has_hot_key:
             return cls(bars, key, census, has_repeats)
         times = lookup(bars.select(*key, "ts"), measured(hot_keys(bars, key)), key, "left_semi")
-        days = times.groupBy(*key, date_of().alias("_day")).agg(
-            F.expr("count(DISTINCT ts) AS n_bars" if has_repeats else "count(*) AS n_bars"), F.expr("count(*) AS n_rows")
-        )
+        n_bars = F.count_distinct("ts") if has_repeats else F.count("ts")
+        days = times.groupBy(*key, date_of().alias("_day")).agg(n_bars.alias("n_bars"), F.count("ts").alias("n_rows"))
         so_far = F.sum("n_bars").over(Window.partitionBy(*key).orderBy("_day"))
         span = F.struct((so_far - F.col("n_bars")).alias("first"), (so_far - 1).alias("last"))
         spans = measured(days.select(*key, "_day", "n_rows", span.alias(_DAY_SPAN)))

@@ -15,6 +15,13 @@ from tickloom.operators.joins import lookup
 
 BAR_COLUMNS = (INSTRUMENT, "ts", "tradingsymbol", *PRICES, "volume")
 
+# A tick stamped more than this many seconds from its arrival is late: finished bars do not wait for it.
+MAX_TICK_DELAY = 120
+
+
+def is_late() -> Column:
+    return F.expr(f"abs(received_at - exchange_timestamp) > INTERVAL '{MAX_TICK_DELAY}' SECOND")
+
 
 def after_open() -> Column:
     """Whether a tick is stamped from the open of its day of arrival on. Earlier stamps are stale."""
@@ -26,20 +33,23 @@ def tick_faults() -> dict[str, Column]:
     return {"no_price": F.isnull("last_price"), "no_time": F.isnull("exchange_timestamp"), "before_open": ~after_open()}
 
 
+def bar_prices() -> list[Column]:
+    """Aggregates for a bar's prices on the grid. Open and close follow arrival order, not exchange time."""
+    prices = ("min_by(last_price, seq)", "max(last_price)", "min(last_price)", "max_by(last_price, seq)")
+    return [on_grid(F.expr(price)).alias(name) for name, price in zip(PRICES, prices)]
+
+
 def tick_minutes(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Account for every tick in one pass.
 
-    Rows with a null ``drop_reason`` are minute bars: open and close follow arrival order, volume is the
-    feed's highest day total. The others count, in ``n_ticks``, an instrument's unusable ticks of a day.
+    Rows with a null ``drop_reason`` are minute bars, whose volume is the feed's highest day total.
+    The others count, in ``n_ticks``, an instrument's unusable ticks of a day.
     """
     reason = first_that_applies(tick_faults())
     moment = F.when(reason.isNull(), F.col("exchange_timestamp")).otherwise(clock.date_of("received_at"))
     minutes = ticks.groupBy(INSTRUMENT, reason.alias("fault"), clock.bin_number(moment, clock.MINUTE).alias("minute"))
     summaries = minutes.agg(
-        on_grid(F.min_by("last_price", "seq")).alias("open"),
-        on_grid(F.max("last_price")).alias("high"),
-        on_grid(F.min("last_price")).alias("low"),
-        on_grid(F.max_by("last_price", "seq")).alias("close"),
+        *bar_prices(),
         F.expr("max(volume) AS volume"),
         F.expr("min(seq) AS first_seq"),
         F.expr("max(seq) AS last_seq"),

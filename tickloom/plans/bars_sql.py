@@ -29,7 +29,8 @@ TICK_TRADED_VOLUME = """
         FROM ticks WHERE volume IS NOT NULL AND exchange_timestamp >= received_at::DATE + TIME '09:15'
         GROUP BY ALL),
     totals AS (
-        SELECT instrument_token, ts, max(volume) OVER (PARTITION BY instrument_token, ts::DATE ORDER BY ts) AS day_volume
+        SELECT instrument_token, ts,
+               max(volume) OVER (PARTITION BY instrument_token, ts::DATE ORDER BY ts) AS day_volume
         FROM minutes)
     SELECT *, day_volume - lag(day_volume, 1, 0) OVER (PARTITION BY instrument_token, ts::DATE ORDER BY ts) AS traded
     FROM totals"""
@@ -39,7 +40,8 @@ RESAMPLE_BARS = f"""
         SELECT *, min(session_date) OVER (PARTITION BY instrument_token) + to_minutes(shift) AS anchor
         FROM (SELECT *, unnest([5, 7, 60]) AS period_minutes, unnest([0, 0, 15]) AS shift FROM {DISTINCT_BARS})),
     bins AS (
-        SELECT instrument_token, period_minutes, time_bucket(to_minutes(period_minutes), ts, anchor) AS bin, {_MERGED_BAR}
+        SELECT instrument_token, period_minutes, time_bucket(to_minutes(period_minutes), ts, anchor) AS bin,
+               {_MERGED_BAR}
         FROM anchored GROUP BY ALL)
     SELECT * RENAME (bin AS ts) FROM bins WHERE {ALL_PRICES}"""
 

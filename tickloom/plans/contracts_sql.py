@@ -22,12 +22,12 @@ def _steps(strikes: str, key: str) -> str:
     return f"""
     WITH ladders AS (
         SELECT {key}, count(DISTINCT strike) AS n_strikes, list_sort(list_distinct(list(strike))) AS ladder,
-               greatest(0, n_strikes // 2 - 2) + 1 AS lowest
+               greatest(0, n_strikes // 2 - 2) + 1 AS lowest,
+               greatest(lowest, least(n_strikes - 1, n_strikes // 2 + 2)) AS highest
         FROM ({strikes}) GROUP BY {key})
     SELECT {key}, n_strikes,
            CASE WHEN n_strikes > 0 THEN list_reduce(
-               [trunc(x * 100)::BIGINT FOR x IN ladder[lowest:greatest(lowest, least(n_strikes - 1, n_strikes // 2 + 2))]],
-               lambda a, b: gcd(a, b)) / 100 END AS step
+               [trunc(x * 100)::BIGINT FOR x IN ladder[lowest:highest]], lambda a, b: gcd(a, b)) / 100 END AS step
     FROM ladders"""
 
 
@@ -42,7 +42,8 @@ def _with_feed_token(options: str) -> str:
 
 CONTRACT_MASTER_REFRESH = f"""
     WITH typed AS (
-        SELECT nullif(exch, '') AS exch, token, nullif(symbol, '') AS symbol, nullif(trading_symbol, '') AS trading_symbol,
+        SELECT nullif(exch, '') AS exch, token, nullif(symbol, '') AS symbol,
+               nullif(trading_symbol, '') AS trading_symbol,
                nullif(instrument_type, '') AS instrument_type, nullif(option_type, '') AS option_type, strike_price,
                if(exch = 'CDS', ({strict_time("expiry_date", "%d-%m-%Y")})::DATE, {iso_date("expiry_date")}) AS expiry,
                lot_size
@@ -58,7 +59,8 @@ CONTRACT_MASTER_REFRESH = f"""
 
 SCRIP_MASTER_LOAD = f"""
     SELECT nullif(trading_symbol, '') AS trading_symbol, nullif(exchange, '') AS exchange,
-           nullif(instrument, '') AS instrument, nullif(name, '') AS name, {iso_date("expiry_date")} AS expiry, strike_price
+           nullif(instrument, '') AS instrument, nullif(name, '') AS name,
+           {iso_date("expiry_date")} AS expiry, strike_price
     FROM scrip_master
     WHERE coalesce(exchange, '') NOT IN ('CDS', 'BSE') AND (coalesce(expiry_date, '') = '' OR expiry >= {TODAY})"""
 
@@ -119,7 +121,8 @@ SCRIP_LOOKUP = f"""
 
 RESOLVE_REQUESTS = f"""
     WITH asked AS (
-        SELECT *, CASE WHEN strike IS NOT NULL THEN 'option' WHEN expiry IS NOT NULL THEN 'future' ELSE 'stock' END AS lookup
+        SELECT *, CASE WHEN strike IS NOT NULL THEN 'option' WHEN expiry IS NOT NULL THEN 'future'
+                       ELSE 'stock' END AS lookup
         FROM {_requests("resolve")}),
     matches AS (
         SELECT request_id, instrument_token, tradingsymbol FROM asked r JOIN instruments i
@@ -178,7 +181,8 @@ _RUNGS = f"""
     SELECT request_id, rung, unnest(['CE', 'PE']) AS opt_type,
            round((round_even(price / step, 0) + rung) * step, 2) AS strike, name, expiry
     FROM (SELECT *, unnest(generate_series(-deviation, deviation))::INT AS rung FROM {_requests("atm")})
-    JOIN ({_steps("SELECT name, strike FROM instruments WHERE segment = 'NFO-OPT' AND strike > 0", "name")}) USING (name)
+    JOIN ({_steps("SELECT name, strike FROM instruments WHERE segment = 'NFO-OPT' AND strike > 0", "name")})
+    USING (name)
     WHERE price IS NOT NULL AND expiry IS NOT NULL AND step > 0"""
 
 OPTION_LADDER = f"SELECT * EXCLUDE (name, expiry) FROM ({_with_feed_token(_RUNGS)})"
@@ -191,7 +195,8 @@ OPTIONS_IN_BAND = f"""
 
 STRIKES_IN_BAND = f"""
     SELECT request_id, list_sort(list_distinct(list(strike_price))) AS strikes
-    FROM {_requests("band")} r LEFT JOIN {_CALLS} s ON s.name = r.name AND strike_price BETWEEN strike_low AND strike_high
+    FROM {_requests("band")} r LEFT JOIN {_CALLS} s
+      ON s.name = r.name AND strike_price BETWEEN strike_low AND strike_high
     GROUP BY request_id"""
 
 OPTION_CHAIN_SNAPSHOT = f"""

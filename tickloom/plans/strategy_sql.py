@@ -7,8 +7,10 @@ from tickloom.plans.shared_sql import ALL_PRICES, DISTINCT_BARS, TODAY
 
 SESSION_SETUP = r"""
     WITH symbols AS (
-        SELECT symbol, CASE WHEN regexp_full_match(lots, '\d{1,9}(\.\d+)?') THEN split_part(lots, '.', 1)::INT END AS lots,
-               (SELECT min(expiry) FROM instruments WHERE segment = 'NFO-FUT' AND tradingsymbol LIKE '%RELIANCE%') AS expiry
+        SELECT symbol,
+               CASE WHEN regexp_full_match(lots, '\d{1,9}(\.\d+)?') THEN split_part(lots, '.', 1)::INT END AS lots,
+               (SELECT min(expiry) FROM instruments
+                WHERE segment = 'NFO-FUT' AND tradingsymbol LIKE '%RELIANCE%') AS expiry
         FROM watchlist WHERE symbol <> '' QUALIFY line_no = max(line_no) OVER (PARTITION BY symbol))
     SELECT symbol, lots, s.expiry, instrument_token, tradingsymbol,
            CASE WHEN instrument_token IS NULL THEN 'no_future' WHEN coalesce(lots, 0) = 0 THEN 'bad_lots'
@@ -19,7 +21,8 @@ SESSION_SETUP = r"""
 _READY = f"(SELECT symbol, lots, expiry, instrument_token FROM ({SESSION_SETUP}) WHERE status = 'ready')"
 
 READY_WITH_STEP = f"""(
-    SELECT r.*, CASE WHEN symbol = 'NIFTY' THEN 50 WHEN symbol = 'BANKNIFTY' THEN 100 WHEN g.step > 0 THEN g.step END AS step
+    SELECT r.*, CASE WHEN symbol = 'NIFTY' THEN 50 WHEN symbol = 'BANKNIFTY' THEN 100
+                     WHEN g.step > 0 THEN g.step END AS step
     FROM {_READY} r LEFT JOIN ({STRIKE_STEP_GCD}) g USING (symbol))"""
 
 HISTORY_LOAD = f"""
@@ -31,7 +34,8 @@ HISTORY_LOAD = f"""
 def _merged(ticks: str) -> str:
     return f"""
     SELECT * FROM (
-        SELECT symbol, ts, CASE WHEN l.ts IS NULL THEN 'history' WHEN h.ts IS NULL THEN 'live' ELSE 'both' END AS source,
+        SELECT symbol, ts,
+               CASE WHEN l.ts IS NULL THEN 'history' WHEN h.ts IS NULL THEN 'live' ELSE 'both' END AS source,
                coalesce(h.open, l.open) AS open, greatest(h.high, l.high) AS high, least(h.low, l.low) AS low,
                coalesce(l.close, h.close) AS close, coalesce(h.volume, 0) + coalesce(l.volume, 0) AS volume
         FROM ({HISTORY_LOAD}) h
@@ -89,8 +93,10 @@ def _strategy(ticks: str = "ticks", periods: str = "[20]", multipliers: str = "[
                CASE WHEN held IS NOT NULL AND leaving IS NULL THEN held WHEN signal IS NOT NULL
                     THEN {{'side': signal, 'entry_ts': ts, 'stop': signal_stop, 'entry_price': price}} END AS holding,
                CASE WHEN leaving IS NULL THEN mark END AS kept,
-               CASE holding['side'] WHEN 'BUY' THEN CASE WHEN kept IS NOT NULL OR p.above THEN greatest(kept, p.low) END
-                                    WHEN 'SELL' THEN CASE WHEN kept IS NOT NULL OR p.below THEN least(kept, p.high) END END
+               CASE holding['side']
+                   WHEN 'BUY' THEN CASE WHEN kept IS NOT NULL OR p.above THEN greatest(kept, p.low) END
+                   WHEN 'SELL' THEN CASE WHEN kept IS NOT NULL OR p.below THEN least(kept, p.high) END
+               END
         FROM walk w JOIN walked c ON c.session = w.session AND c.k = w.k + 1),
     holdings AS MATERIALIZED (
         SELECT {run}, held.entry_ts, held.side, held.stop, held.entry_price, ts, mark, kept_mark,
@@ -139,7 +145,8 @@ STRATEGY_PERFORMANCE = f"""{_strategy()},
         SELECT symbol, entry_ts::DATE AS session_date, count(*) AS n_trades, count(*) FILTER (gain > 0) AS n_wins,
                count(*) FILTER (reason = 'SL HIT') AS n_stopped, round(sum(gain), 2) AS points
         FROM trades GROUP BY ALL),
-    totals AS (SELECT *, round(sum(points) OVER (PARTITION BY symbol ORDER BY session_date), 2) AS total_points FROM days)
+    totals AS (
+        SELECT *, round(sum(points) OVER (PARTITION BY symbol ORDER BY session_date), 2) AS total_points FROM days)
     SELECT *, round(greatest(max(total_points) OVER (PARTITION BY symbol ORDER BY session_date), 0) - total_points, 2)
               AS drawdown
     FROM totals"""
@@ -157,7 +164,8 @@ SIGNAL_FORWARD_RETURNS = f"""{_strategy()},
     futures AS (
         SELECT symbol, ts, close, list(close) OVER ahead AS closes, list(high) OVER ahead AS highs,
                list(low) OVER ahead AS lows
-        FROM merged WINDOW ahead AS (PARTITION BY symbol, ts::DATE ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND 30 FOLLOWING)),
+        FROM merged
+        WINDOW ahead AS (PARTITION BY symbol, ts::DATE ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND 30 FOLLOWING)),
     spans AS (
         SELECT *, CASE WHEN len(closes) >= horizon THEN close END AS base, closes[horizon] AS final,
                list_max(highs[:horizon]) AS top, list_min(lows[:horizon]) AS bottom

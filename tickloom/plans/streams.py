@@ -20,7 +20,7 @@ from tickloom.streaming.indicators import LiveIndicators
 from tickloom.streaming.orders import OrderChanges
 from tickloom.streaming.replay import replay
 from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy
-from tickloom.streaming.ticks import AtmChanges, LastPrices, LiveBars
+from tickloom.streaming.ticks import AtmChanges, FinishedBars, LastPrices, LiveBars
 
 
 def _trade_recording(job_type: type[LiveStrategy], inputs: Inputs, run_date: date, settings: Settings) -> DataFrame:
@@ -48,6 +48,11 @@ def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return LiveBars(Store.scratch(spark), inputs["instruments"]).catch_up(inputs.stream("ticks")).result()
 
 
+def stream_finished_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars from timely ticks, each written once when the watermark has passed it."""
+    return replay(FinishedBars(Store.scratch(spark)), read_table(spark, data_dir, "ticks"), "seq")
+
+
 def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of last traded prices."""
     inputs = Inputs(spark, data_dir)

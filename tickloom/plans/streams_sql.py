@@ -12,6 +12,14 @@ LIVE_STRATEGY_STREAM = f"SELECT * FROM ({orders_from(_TIMELY_TICKS)}) WHERE entr
 
 STREAM_TICK_BARS = TICK_BARS
 
+STREAM_FINISHED_BARS = f"""
+    WITH usable AS (
+        SELECT *, {grid("last_price")} AS price FROM {_TIMELY_TICKS}
+        WHERE last_price IS NOT NULL AND exchange_timestamp >= received_at::DATE + TIME '09:15')
+    SELECT instrument_token, date_trunc('minute', exchange_timestamp) AS ts, arg_min(price, seq) AS open,
+           max(price) AS high, min(price) AS low, arg_max(price, seq) AS close, coalesce(max(volume), 0) AS volume
+    FROM usable WHERE ts + INTERVAL 5 MINUTE <= (SELECT max(exchange_timestamp) FROM usable) GROUP BY ALL"""
+
 STREAM_LAST_PRICE = f"""
     SELECT instrument_token, tradingsymbol, {grid("last_price")} AS ltp, seq, exchange_timestamp
     FROM ticks JOIN instruments USING (instrument_token) WHERE last_price IS NOT NULL

@@ -3,7 +3,7 @@
 Text survives a write and a read unchanged, except that empty text comes back as null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -68,10 +68,15 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(place.alias("line_no"), "symbol", "lots")
 
 
+def exchange_folder() -> Column:
+    """The name under which a contract is filed: its exchange, or OTHER for text that is no exchange code."""
+    return F.when(F.col("exch").rlike(r"^([A-Z]{3}|INDICES)\z"), F.col("exch")).otherwise("OTHER")
+
+
 def write_contract_files(contracts: DataFrame, folder: str) -> None:
     """Write one file set per exchange, in ``exchange=<code>``. The index files have three columns."""
     is_index = F.col("exch") == "INDICES"
-    listed = contracts.where(~is_index).select(*named({**CONTRACT_HEADER, "exchange": "exch"}))
+    listed = contracts.where(~is_index).select(*named({**CONTRACT_HEADER, "exchange": exchange_folder()}))
     listed.write.options(**_WRITE, header=True).partitionBy("exchange").csv(folder)
     indices = contracts.where(is_index).select(*named(INDEX_HEADER))
     indices.write.options(**_WRITE, header=True).csv(f"{folder}/{_INDEX_FOLDER}")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.scratch import cached, checkpoint, new_folder
 
+_STORE_MARK = "_TICKLOOM_STORE"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -77,7 +78,8 @@ class Table:
         if not self._has_rows(rows.schema):
             return self.replace_partitions(rows)
         key, values = list(key), [name for name in rows.columns if name not in key]
-        kept = {name: F.expr(f"IF(_old IS NULL, {name}, _old.{name})") for name in values if update and name not in update}
+        untouched = [name for name in values if update and name not in update]
+        kept = {name: F.expr(f"IF(_old IS NULL, {name}, _old.{name})") for name in untouched}
         packed = f"struct({', '.join(values)})"
         wins = f"{newest_by} > _old.{newest_by}" if newest_by else f"{packed} != _old"
         with cached(rows):
@@ -153,11 +155,22 @@ class Table:
 
 @dataclass(frozen=True)
 class Store:
-    """A root folder. Jobs write only to the subfolders that they name, never to the root itself."""
+    """A root folder whose subfolders are tables.
+
+    Jobs replace tables and partitions when they run again. So that this can only ever hit their own
+    output, a store must start in an empty folder, which it marks as its own.
+    """
 
     spark: SparkSession
     root: str
 
+    def __post_init__(self):
+        files = FileSystem(self.spark, self.root)
+        if not files.exists(self.path(_STORE_MARK)):
+            if files.children(self.root):
+                raise FileExistsError(f"{self.root} is not a store and not empty")
+            files.set_flag(self.path(_STORE_MARK), True)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
         """A new, empty store in the cluster's shared folder."""

@@ -38,3 +38,26 @@ def option_orders(events: DataFrame, subscriptions: DataFrame, options: DataFram
         "trading_symbol",
         "bigint(lot_size) * lots AS qty",
     )
+
+
+def as_order_requests(orders: DataFrame, account_id: str) -> DataFrame:
+    """``option_orders`` as market orders of an account, ready for ``order_entry.order_messages``.
+
+    ``request_id`` and ``order_tag`` follow from the trade, so a sender can tell an order that it has seen.
+    """
+    return orders.withColumn("account_id", F.lit(account_id)).selectExpr(
+        "xxhash64(symbol, entry_ts, action) AS request_id",
+        "bigint(NULL) AS basket_id",
+        "account_id",
+        "'NFO' AS exchange",
+        "token",
+        "trading_symbol",
+        "action AS transaction_type",
+        "'MKT' AS order_type",
+        "'CNC' AS product_type",
+        "try_cast(qty AS int) AS qty",
+        *(f"double(NULL) AS {name}" for name in ("price", "trigger_price", "stop_loss", "square_off", "trailing_sl")),
+        "false AS is_amo",
+        "false AS is_ioc",
+        "concat_ws(' ', symbol, entry_ts, reason) AS order_tag",
+    )

@@ -4,10 +4,10 @@ Each session starts flat, so sessions are independent and at most a day's candle
 everything that does not depend on the position held; only that last step runs in Python.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,26 +20,31 @@ from tickloom.market import SESSION_OPEN
 from tickloom.operators.groups import map_sorted_groups
 from tickloom.operators.series import Series
 from tickloom.strategy.settings import DAY_EXIT, LAST_EXPIRY_ENTRY
-from tickloom.strategy.signals import broke, side_name
+from tickloom.strategy.signals import LOOKBACKS, side_name
 
+# Exit reasons. A long position trails after breaking the upper Bollinger band, a short one after the lower.
 STOP_HIT = "SL HIT"
 DAY_EXIT_REASON = "Day Exit"
-# A long position trails after breaking the upper Bollinger band, a short one after the lower.
 TRAILING_EXITS = {1: "UBB", -1: "LBB"}
 
 
-class Previous(NamedTuple):
-    """What the position rule needs to know of the candle before the current one."""
+class Moment(NamedTuple):
+    """What the position rule knows at a candle. Times are wall-clock seconds since 1970."""
 
-    high: float
-    low: float
+    second: int
+    price: float
     close: float
-    breaks_high: bool
-    breaks_low: bool
+    last_high: float
+    last_low: float
+    last_close: float
+    last_broke_high: bool
+    last_broke_low: bool
+    signal_side: int
+    signal_stop: float
 
 
 class Event(NamedTuple):
-    """An 'entry', 'mark' or 'exit'. Times are wall-clock seconds since 1970."""
+    """An 'entry', a move of the 'mark' or an 'exit'."""
 
     second: int
     event: str
@@ -68,23 +73,26 @@ class Position:
     stop: float = 0.0
     mark: float | None = None
 
-    def step(self, second: int, price: float, close: float, previous: Previous, signal: int, stop: float) -> list[Event]:
-        """Act on a candle's ``close`` at market ``price``: exit, then enter if flat, then trail the mark."""
-        last_high, last_low, last_close, broke_high, broke_low = previous
+    def follow(self, moments: Iterable[Moment]) -> list[Event]:
+        """At each moment, in this order: exit, enter if flat, trail the mark."""
         events = []
-        if self.side * (close - self.stop) < 0.0:
-            events += self.leave(second, price, STOP_HIT)
-        elif self.mark is not None and self.side * (last_close - self.mark) < 0.0:
-            events += self.leave(second, price, TRAILING_EXITS[self.side])
-        if signal and not self.side:
-            self.side, self.entry_second, self.entry_price, self.stop = signal, second, price, stop
-            events.append(self._event(second, "entry", price))
-        if self.side:
-            armed, level = (broke_high, last_low) if self.side > 0 else (broke_low, last_high)
-            moves = armed if self.mark is None else self.side * (level - self.mark) > 0.0
-            if moves:
-                self.mark = level
-                events.append(self._event(second, "mark", price))
+        for second, price, close, last_high, last_low, last_close, broke_high, broke_low, signal, stop in moments:
+            if self.side and self.side * (close - self.stop) < 0.0:
+                events += self.leave(second, price, STOP_HIT)
+            elif self.mark is not None and self.side * (last_close - self.mark) < 0.0:
+                events += self.leave(second, price, TRAILING_EXITS[self.side])
+            if signal and not self.side:
+                self.side, self.entry_second, self.entry_price, self.stop = signal, second, price, stop
+                events.append(self._event(second, "entry", price))
+            if self.side:
+                level = last_low if self.side > 0 else last_high
+                if self.mark is None:
+                    moves = broke_high if self.side > 0 else broke_low
+                else:
+                    moves = self.side * (level - self.mark) > 0.0
+                if moves:
+                    self.mark = level
+                    events.append(self._event(second, "mark", price))
         return events
 
     def leave(self, second: int, price: float, reason: str) -> list[Event]:
@@ -100,30 +108,31 @@ class Position:
         return Event(second, event, self.entry_second, self.side, self.stop, self.entry_price, price, self.mark, reason)
 
 
-def _lists(table: pa.Table, *names: str) -> list[list]:
-    return [table[name].to_numpy().tolist() for name in names]
-
-
-def _walk_session(candles: list[tuple]) -> list[Event]:
-    position, events = Position(), []
-    for second, price, close, previous, signal, stop in candles:
-        if signal or position.side:
-            events += position.step(second, price, close, previous, signal, stop)
-    return events + position.leave(position.day_exit_second(), price, DAY_EXIT_REASON)
+def _under_setting(candles: dict[str, np.ndarray], place: int) -> list[list]:
+    """The last four fields of ``Moment``, picked out of the bits that all settings share."""
+    bit = 1 << place
+    applies = [candles[f"settings_{lookback}"] & bit > 0 for lookback in LOOKBACKS]
+    signal = (np.select(applies, [candles[f"{part}_{n}"] for n in LOOKBACKS]) for part in ("side", "stop"))
+    return [values.tolist() for values in (candles["breaks_high"] & bit > 0, candles["breaks_low"] & bit > 0, *signal)]
 
 
 def _walk_sessions(table: pa.Table, bounds: list[int], setting_count: int) -> pa.Table:
-    days = table["second"].to_numpy() // clock.DAY
-    sessions = list(pairwise(np.union1d(bounds, np.flatnonzero(np.diff(days)) + 1).tolist()))
-    current, last = _lists(table, "second", "price", "close"), _lists(table, "last_high", "last_low", "last_close")
-    found = []
+    candles = {name: table[name].to_numpy() for name in table.column_names if name != "symbol"}
+    sessions = list(pairwise(np.union1d(bounds, np.flatnonzero(np.diff(candles["day"])) + 1).tolist()))
+    shared = {name: candles[name].tolist() for name in Moment._fields if name in candles}
+    events, runs = [], []
     for place in range(setting_count):
-        previous = zip(*last, *_lists(table, f"breaks_high_{place}", f"breaks_low_{place}"))
-        candles = list(zip(*current, previous, *_lists(table, f"side_{place}", f"stop_{place}")))
-        found += [(start, place, *event) for start, end in sessions for event in _walk_session(candles[start:end])]
-    types = ("int64", "int64", *_EVENT_TYPES)
-    rows, *fields = map(pa.array, zip(*found) if found else [[]] * len(types), types)
-    return pa.table([table["symbol"].take(rows), *fields], names=["symbol", "setting", *Event._fields])
+        moments = zip(*shared.values(), *_under_setting(candles, place))
+        for start, end in sessions:
+            position = Position()
+            found = position.follow(islice(moments, end - start))
+            found += position.leave(position.day_exit_second(), shared["price"][end - 1], DAY_EXIT_REASON)
+            events += found
+            runs.append((start, place, len(found)))
+    starts, places, sizes = np.array(runs).T
+    fields = map(pa.array, zip(*events) if events else [[]] * len(_EVENT_TYPES), _EVENT_TYPES)
+    columns = [table["symbol"].take(starts.repeat(sizes)), places.repeat(sizes), *fields]
+    return pa.table(columns, names=["symbol", "setting", *Event._fields])
 
 
 def readable_events(events: DataFrame) -> DataFrame:
@@ -132,31 +141,31 @@ def readable_events(events: DataFrame) -> DataFrame:
     return events.withColumns({**times, "side": F.expr(side_name("side"))}).drop("second", "entry_second")
 
 
-def trade_events(chart: Series, subscriptions: DataFrame) -> DataFrame:
+def trade_events(chart: Series, subscriptions: DataFrame, setting_count: int = 1) -> DataFrame:
     """Every entry, move of the trailing mark and exit on a ``signals.chart``, for each ``setting`` of it."""
-    places = range(sum(name.startswith("signal_") for name in chart.rows.columns))
-    expiry = subscriptions.agg(F.min("expiry")).scalar()
-    too_late = clock.date_of().eqNullSafe(expiry) & (clock.second_of_day() >= clock.seconds(LAST_EXPIRY_ENTRY))
+    expiry, time_of_day = subscriptions.agg(F.min("expiry")).scalar(), F.pmod("second", F.lit(clock.DAY))
+    barred = clock.date_of().eqNullSafe(expiry) & (time_of_day >= clock.seconds(LAST_EXPIRY_ENTRY))
     candles = (
-        chart.rows.where(clock.during("ts", SESSION_OPEN, DAY_EXIT) & F.isnotnull("previous"))
-        .withColumns({"session_date": clock.date_of(), "second": clock.epoch_seconds("ts"), "too_late": too_late})
+        chart.rows.withColumn("second", clock.epoch_seconds("ts"))
+        .withColumn("barred", barred)
+        .where(time_of_day.between(clock.seconds(SESSION_OPEN), clock.seconds(DAY_EXIT) - 1) & F.isnotnull("previous"))
         .selectExpr(
             "symbol",
-            "session_date",
             "ts",
+            "unix_date(date(ts)) AS day",
             "second",
             "close AS price",
             "ha_close AS close",
             *(f"previous.{price} AS last_{price}" for price in ("high", "low", "close")),
-            *(f"{broke('previous', 'high', place)} AS breaks_high_{place}" for place in places),
-            *(f"{broke('previous', 'low', place)} AS breaks_low_{place}" for place in places),
-            *(f"IF(too_late, 0, coalesce(signal_{place}.side, 0)) AS side_{place}" for place in places),
-            *(f"signal_{place}.stop AS stop_{place}" for place in places),
+            "previous.breaks_high",
+            "previous.breaks_low",
+            *(f"turn_{n}.{part} AS {part}_{n}" for n in LOOKBACKS for part in ("side", "stop")),
+            *(f"IF(turn_{n} IS NULL OR barred, 0, turn_{n}.settings) AS settings_{n}" for n in LOOKBACKS),
         )
     )
     # A series that was not split is small enough to stay in the task and order that it is already in.
-    groups = ["symbol", "session_date"] if chart.is_split else ["symbol"]
-    walk = partial(_walk_sessions, setting_count=len(places))
+    groups = ["symbol", "day"] if chart.is_split else ["symbol"]
+    walk = partial(_walk_sessions, setting_count=setting_count)
     schema = f"symbol string, setting bigint, {EVENT_SCHEMA}"
     return readable_events(map_sorted_groups(candles, groups, "ts", walk, schema))
 
@@ -168,6 +177,6 @@ def event_log(events: DataFrame) -> DataFrame:
 
 def trades(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per trade. Prices are the future's closes; ``mark`` is the last trailing mark."""
-    return events.where("event = 'exit'").selectExpr(
-        "symbol", *keep, "entry_ts", "side", "stop", "entry_price", "ts AS exit_ts", "price AS exit_price", "reason", "mark"
-    )
+    entry = ("entry_ts", "side", "stop", "entry_price")
+    end = ("ts AS exit_ts", "price AS exit_price", "reason", "mark")
+    return events.where("event = 'exit'").selectExpr("symbol", *keep, *entry, *end)

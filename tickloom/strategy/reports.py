@@ -36,7 +36,7 @@ def daily_performance(finished: DataFrame) -> DataFrame:
 
 def compare_settings(series: DataFrame, subscriptions: DataFrame, settings: Sequence[Settings]) -> DataFrame:
     """Each symbol's result under each setting, with ``place`` 1 for its best, from one pass over the series."""
-    finished = trades(trade_events(chart(series, settings), subscriptions), keep=["setting"])
+    finished = trades(trade_events(chart(series, settings), subscriptions, len(settings)), keep=["setting"])
     results = finished.groupBy("symbol", "setting").agg(*_results()).drop("n_stopped")
     listed = ", ".join(
         f"struct({place}L AS setting, {each.band_period} AS band_period, {each.band_multiplier}D AS band_multiplier)"
@@ -65,19 +65,19 @@ def forward_returns(series: DataFrame, horizons: Sequence[int], settings: Settin
         )
 
     def gain(if_long: str, if_short: str) -> str:
-        return f"IF(last IS NULL, NULL, IF(signal_0.side > 0, {if_long} - close, close - {if_short}))"
+        return f"IF(last IS NULL, NULL, IF(signal.side > 0, {if_long} - close, close - {if_short}))"
 
     return (
         chart(series, [settings])
         .rows.withColumn("session_date", date_of())
         .withColumn("spans", F.array(*map(span, horizons)))
-        .where("signal_0 IS NOT NULL")
+        .where("signal IS NOT NULL")
         .selectExpr("*", "inline(spans)")
         .selectExpr(
             "symbol",
             "ts",
             "horizon",
-            f"{side_name('signal_0.side')} AS side",
+            f"{side_name('signal.side')} AS side",
             f"{gain('last', 'last')} AS points",
             f"{gain('highest', 'lowest')} AS best_points",
             f"{gain('lowest', 'highest')} AS worst_points",

@@ -1,7 +1,7 @@
 """Entry signals as window expressions over Heikin-Ashi candles.
 
-Several settings can be evaluated side by side: they share the candles, the sort and each period's
-mean and deviation. A setting's columns end in its place in the list.
+Several settings can be evaluated side by side. They share the candles, the sort and each period's mean
+and deviation, and differ only in which candles broke a band: that is kept as one bit per setting.
 """
 
 from collections.abc import Sequence
@@ -15,30 +15,11 @@ from tickloom.operators.series import Indicator, Series
 from tickloom.strategy.settings import CONFIRM_WITHIN, Settings
 
 MAX_SETTINGS = 63
-
-_EARLIER = {age: f"_back{age}" for age in range(1, CONFIRM_WITHIN + 1)}
-
-
-def broke(candle: str, band: str, place: int) -> str:
-    """SQL for whether a candle broke the 'low' or the 'high' band of a setting."""
-    return f"bit_get({candle}.breaks_{band}, {place}) = 1"
-
-
-def _signal(place: int) -> Column:
-    """The nearest earlier candle that broke a band in the direction of its body and that this close has passed."""
-    hits = " ".join(
-        f"""
-        WHEN {broke(candle, "low", place)} AND {candle}.open > {candle}.close AND ha_close > {candle}.high
-        THEN struct(1 AS side, {age} AS lookback, {candle}.ts, least({candle}.low, _back1.low) AS stop)
-        WHEN {broke(candle, "high", place)} AND {candle}.open < {candle}.close AND ha_close < {candle}.low
-        THEN struct(-1 AS side, {age} AS lookback, {candle}.ts, greatest({candle}.high, _back1.high) AS stop)"""
-        for age, candle in _EARLIER.items()
-    )
-    return F.expr(f"CASE {hits} END")
+LOOKBACKS = range(1, CONFIRM_WITHIN + 1)
 
 
 def _breaks(settings: Sequence[Settings], price: str, sign: str) -> str:
-    """SQL for a bit mask of the settings whose band the price lies above (sign +) or below (sign -)."""
+    """SQL for the bits of the settings whose band the price lies above (sign +) or below (sign -)."""
     return " + ".join(
         f"""IF({sign}({price} - _mean_{each.band_period}) - {each.band_multiplier}D * _deviation_{each.band_period}
                > {PRICE_TOLERANCE}, {1 << place}L, 0L)"""
@@ -46,11 +27,24 @@ def _breaks(settings: Sequence[Settings], price: str, sign: str) -> str:
     )
 
 
+def _turn(lookback: int) -> Column:
+    """Whether that earlier candle broke a band in the direction of its body, and this close has passed it."""
+    candle = f"_back_{lookback}"
+    return F.expr(f"""
+        CASE WHEN {candle}.breaks_low > 0 AND {candle}.open > {candle}.close AND ha_close > {candle}.high
+             THEN struct(1 AS side, least({candle}.low, _back_1.low) AS stop,
+                         {lookback} AS lookback, {candle}.ts, {candle}.breaks_low AS settings)
+             WHEN {candle}.breaks_high > 0 AND {candle}.open < {candle}.close AND ha_close < {candle}.low
+             THEN struct(-1 AS side, greatest({candle}.high, _back_1.high) AS stop,
+                         {lookback} AS lookback, {candle}.ts, {candle}.breaks_high AS settings)
+        END""")
+
+
 def band_reversals(settings: Sequence[Settings]) -> Indicator:
-    """Over Heikin-Ashi candles: ``signal_<n>`` for each setting, and the ``previous`` candle.
+    """Over Heikin-Ashi candles: the ``previous`` candle, ``turn_<n>`` for each look-back, and ``signal``.
 
-    A signal holds ``side`` (1 to buy, -1 to sell), the breaking candle's ``lookback`` and ``ts``, and
-    the ``stop``. A candle holds its prices and, one bit per setting, the bands that it ``broke``.
+    A turn is null or holds ``side`` (1 to buy, -1 to sell), ``stop``, the breaking candle's ``lookback``
+    and ``ts``, and the ``settings`` under which it broke. ``signal`` is the nearest turn.
     """
     if not 0 < len(settings) <= MAX_SETTINGS:
         raise ValueError(f"one pass takes from 1 to {MAX_SETTINGS} settings")
@@ -64,16 +58,17 @@ def band_reversals(settings: Sequence[Settings]) -> Indicator:
         }
 
     def earlier_candles(series: WindowSpec) -> dict[str, Column]:
-        candle = f"""struct(
+        candle = F.expr(f"""struct(
             ts, ha_open AS open, ha_high AS high, ha_low AS low, ha_close AS close,
-            {_breaks(settings, "ha_low", "-")} AS breaks_low, {_breaks(settings, "ha_high", "+")} AS breaks_high)"""
-        return {name: F.lag(F.expr(candle), age).over(series) for age, name in _EARLIER.items()}
+            {_breaks(settings, "ha_low", "-")} AS breaks_low, {_breaks(settings, "ha_high", "+")} AS breaks_high)""")
+        return {f"_back_{lookback}": F.lag(candle, lookback).over(series) for lookback in LOOKBACKS}
 
+    turns = {f"turn_{lookback}": _turn(lookback) for lookback in LOOKBACKS}
     return Indicator(
         reads=("ha_open", "ha_high", "ha_low", "ha_close"),
         windows=(moments, earlier_candles),
         lookback=periods[-1] - 1 + CONFIRM_WITHIN,
-        outputs={"previous": "_back1", **{f"signal_{place}": _signal(place) for place in range(len(settings))}},
+        outputs={"previous": "_back_1", **turns, "signal": F.coalesce(*turns.values())},
     )
 
 
@@ -90,15 +85,6 @@ def side_name(side: str) -> str:
 
 def entry_signals(series: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Every candle that confirms a turn, whatever the time of day or the position held."""
-    return (
-        chart(series, [settings])
-        .rows.where("signal_0 IS NOT NULL")
-        .selectExpr(
-            "symbol",
-            "ts",
-            f"{side_name('signal_0.side')} AS side",
-            "signal_0.lookback",
-            "signal_0.ts AS break_ts",
-            "signal_0.stop",
-        )
-    )
+    found = chart(series, [settings]).rows.where("signal IS NOT NULL")
+    side = f"{side_name('signal.side')} AS side"
+    return found.selectExpr("symbol", "ts", side, "signal.lookback", "signal.ts AS break_ts", "signal.stop")

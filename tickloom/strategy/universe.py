@@ -20,9 +20,10 @@ SIDES = ("history", "live")
 def review_watchlist(watchlist: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each listed symbol, from its last line, with its lots, its current future and its ``status``."""
     lines = latest(watchlist.where("symbol != ''"), "symbol", "line_no")
-    symbols = lines.select("symbol", text.small_count("lots").alias("lots"), current_expiry(instruments).alias("expiry"))
-    futures = instruments.where("segment = 'NFO-FUT'").selectExpr("name AS symbol", "expiry", INSTRUMENT, "tradingsymbol")
-    return symbols.join(earliest(futures, ["symbol", "expiry"], INSTRUMENT), ["symbol", "expiry"], "left").selectExpr(
+    symbols = lines.withColumns({"lots": text.small_count("lots"), "expiry": current_expiry(instruments)})
+    listed = instruments.where("segment = 'NFO-FUT'").withColumnRenamed("name", "symbol")
+    futures = earliest(listed.select("symbol", "expiry", INSTRUMENT, "tradingsymbol"), ["symbol", "expiry"], INSTRUMENT)
+    return symbols.join(futures, ["symbol", "expiry"], "left").selectExpr(
         "symbol",
         "lots",
         "expiry",
@@ -37,7 +38,9 @@ def ready(reviewed: DataFrame) -> DataFrame:
     return reviewed.where("status = 'ready'")
 
 
-def history_pull(minute_bars: DataFrame, subscriptions: DataFrame, run_date: date, days: int = HISTORY_DAYS) -> DataFrame:
+def history_pull(
+    minute_bars: DataFrame, subscriptions: DataFrame, run_date: date, days: int = HISTORY_DAYS
+) -> DataFrame:
     """The subscribed futures' rows from the open ``days`` before ``run_date`` to its last minute, copies included."""
     start = datetime.combine(run_date - timedelta(days), SESSION_OPEN)
     end = datetime.combine(run_date, SESSION_CLOSE) - timedelta(minutes=1)
@@ -70,7 +73,9 @@ def as_side(bars: DataFrame, side: str) -> DataFrame:
     """
     values = (*PRICES, "coalesce(volume, 0)")
     columns = (
-        f"IF({each == side}, {value}, NULL) AS {name}" for each in SIDES for name, value in zip(side_columns(each), values)
+        f"IF({each == side}, {value}, NULL) AS {name}"
+        for each in SIDES
+        for name, value in zip(side_columns(each), values)
     )
     return bars.selectExpr("symbol", "ts", *columns)
 

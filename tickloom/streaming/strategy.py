@@ -8,7 +8,7 @@ event-time timeouts bring it to the symbols that have gone quiet.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, datetime
 from functools import partial
 from itertools import islice
@@ -29,7 +29,7 @@ from tickloom.operators.joins import lookup
 from tickloom.operators.masters import broker_options
 from tickloom.operators.series import with_indicators
 from tickloom.operators.strikes import with_trading_step
-from tickloom.operators.ticks import tick_faults
+from tickloom.operators.ticks import is_late, tick_faults
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.scratch import cached, measured
 from tickloom.sources.store import Store
@@ -39,7 +39,7 @@ from tickloom.strategy.option_orders import ORDER_SCHEMA, option_orders
 from tickloom.strategy.positions import EVENT_SCHEMA, event_log, readable_events
 from tickloom.strategy.settings import CONFIRM_WITHIN, Settings
 from tickloom.streaming.job import StreamJob
-from tickloom.streaming.trader import MAX_TICK_DELAY, BarCloseTrader, IntrabarTrader, Slice
+from tickloom.streaming.trader import BarCloseTrader, IntrabarTrader, Slice
 
 # A slice's ``kind`` is one of these, or else the reason for which its ``n_ticks`` ticks were dropped.
 _PRICES_KIND, _CANDLE_KIND, _END_KIND = "prices", "candle", "end"
@@ -65,11 +65,13 @@ def _combine_ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     key = [INSTRUMENT, "kind", "due", "minute"]
     while chunk := list(islice(batches, _BATCHES_COMBINED_AT_ONCE)):
         groups = pa.Table.from_batches(chunk).sort_by("seq").group_by(key, use_threads=False)
-        slices = groups.aggregate(list(_COMBINED.values()))
-        yield from slices.select([*key, *map("_".join, _COMBINED.values())]).rename_columns([*key, *_COMBINED]).to_batches()
+        slices = groups.aggregate(list(_COMBINED.values())).select([*key, *map("_".join, _COMBINED.values())])
+        yield from slices.rename_columns([*key, *_COMBINED]).to_batches()
 
 
-def _trade_instrument(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState, new_trader) -> Iterator[pd.DataFrame]:
+def _trade_instrument(
+    _: tuple, frames: Iterator[pd.DataFrame], state: GroupState, new_trader: Callable[..., BarCloseTrader]
+) -> Iterator[pd.DataFrame]:
     """Feed one instrument's slices to its trader; report the events and the dropped ticks in one row."""
     trader = new_trader(state.get[0] if state.exists else None)
     now, candles, dropped = state.getCurrentWatermarkMs() // 1000, [], {}
@@ -110,7 +112,12 @@ class LiveStrategy(StreamJob):
     trader = BarCloseTrader
 
     def __init__(
-        self, store: Store, inputs: Inputs, run_date: date, settings: Settings = Settings(), ticks_from: date | None = None
+        self,
+        store: Store,
+        inputs: Inputs,
+        run_date: date,
+        settings: Settings = Settings(),
+        ticks_from: date | None = None,
     ):
         super().__init__(store)
         self.run_date, self.settings = run_date, settings
@@ -136,9 +143,10 @@ class LiveStrategy(StreamJob):
     def _history_notices(self, history: DataFrame, ticks_from: date) -> DataFrame:
         """The last candles that no tick can change, and the bars that ticks may still add to."""
         settled = clock.date_of() < ticks_from
-        candles = with_indicators(complete(history.where(settled)), heikin_ashi(), keep=()).toDF(INSTRUMENT, "ts", *PRICES)
-        recent = newest_rows(candles, self.settings.band_period + CONFIRM_WITHIN)
-        return self._as_slices(recent, _CANDLE_KIND).union(self._as_slices(history.where(~settled).distinct(), _PRICES_KIND))
+        candles = with_indicators(complete(history.where(settled)), heikin_ashi(), keep=())
+        recent = newest_rows(candles, self.settings.band_period + CONFIRM_WITHIN).toDF(INSTRUMENT, "ts", *PRICES)
+        still_open = history.where(~settled).distinct()
+        return self._as_slices(recent, _CANDLE_KIND).unionByName(self._as_slices(still_open, _PRICES_KIND))
 
     def _as_slices(self, bars: DataFrame, kind: str) -> DataFrame:
         return bars.withColumn("minute", clock.epoch_seconds("ts")).selectExpr(
@@ -153,11 +161,10 @@ class LiveStrategy(StreamJob):
         )
 
     def _slices(self, ticks: DataFrame) -> DataFrame:
-        late = F.expr(f"abs(received_at - exchange_timestamp) > INTERVAL '{MAX_TICK_DELAY}' SECOND")
         classified = ticks.withColumns(
             {
-                "kind": first_that_applies({"late": late, **tick_faults()}).otherwise(_PRICES_KIND),
-                "start": clock.bin_number("exchange_timestamp", clock.MINUTE) * clock.MINUTE,
+                "kind": first_that_applies({"late": is_late(), **tick_faults()}).otherwise(_PRICES_KIND),
+                "minute": clock.bin_number("exchange_timestamp", clock.MINUTE) * clock.MINUTE,
                 "arrival": clock.epoch_seconds("received_at"),
                 "price": on_grid("last_price"),
             }
@@ -165,8 +172,8 @@ class LiveStrategy(StreamJob):
         return classified.selectExpr(
             INSTRUMENT,
             "kind",
-            f"IF(kind = '{_PRICES_KIND}', {self.trader.tick_due('start', 'arrival')}, 0) AS due",
-            f"IF(kind = '{_PRICES_KIND}', start, 0) AS minute",
+            f"IF(kind = '{_PRICES_KIND}', {self.trader.tick_due}, 0) AS due",
+            f"IF(kind = '{_PRICES_KIND}', minute, 0) AS minute",
             "seq",
             "price",
             "arrival",
@@ -181,7 +188,7 @@ class LiveStrategy(StreamJob):
             .unionByName(notices)
             .join(self.known_tokens, INSTRUMENT, "left")
             .join(watched, INSTRUMENT, "left")
-            .withColumn("kind", F.expr("CASE WHEN symbol IS NOT NULL THEN kind WHEN known THEN 'unwatched' ELSE 'unknown_token' END"))
+            .withColumn("kind", F.expr("IF(symbol IS NULL, IF(known, 'unwatched', 'unknown_token'), kind)"))
             .withColumn("feed_time", F.expr("timestamp_seconds(nullif(clock, 0))"))
             .withWatermark("feed_time", "1 second")
             .groupBy(INSTRUMENT)
@@ -196,11 +203,15 @@ class LiveStrategy(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            events = readable_events(batch.selectExpr("symbol", "inline(events)"))
-            dropped = batch.selectExpr("explode(dropped) AS (reason, n)").groupBy("reason").agg(F.sum("n").alias("n_ticks"))
-            self.append(f"{self.name}_orders", option_orders(events, self.subscriptions, self.options, self.settings), batch_id)
-            self.append(f"{self.name}_events", event_log(events), batch_id)
-            self.append(f"{self.name}_dropped_ticks", dropped, batch_id)
+            has_events, has_drops = batch.selectExpr("any(size(events) > 0)", "any(size(dropped) > 0)").first()
+            if has_events:
+                events = readable_events(batch.selectExpr("symbol", "inline(events)"))
+                orders = option_orders(events, self.subscriptions, self.options, self.settings)
+                self.append(f"{self.name}_orders", orders, batch_id)
+                self.append(f"{self.name}_events", event_log(events), batch_id)
+            if has_drops:
+                reasons = batch.selectExpr("explode(dropped) AS (reason, n_ticks)").groupBy("reason")
+                self.append(f"{self.name}_dropped_ticks", reasons.agg(F.sum("n_ticks").alias("n_ticks")), batch_id)
 
     def result(self) -> DataFrame:
         return self.store.table(f"{self.name}_orders").read(ORDER_SCHEMA)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions import clock
 from tickloom.functions.prices import on_grid, strike_near
 from tickloom.operators import ticks
 from tickloom.operators.bars import INSTRUMENT
 from tickloom.operators.changes import find_changes
 from tickloom.operators.joins import lookup
 from tickloom.operators.strikes import with_trading_step
+from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.scratch import cached, measured
 from tickloom.sources.store import Store
 from tickloom.streaming.job import StreamJob
@@ -43,6 +45,35 @@ class LiveBars(StreamJob):
         return ticks.plain_bars(self.bars.read(self.schema))
 
 
+class FinishedBars(StreamJob):
+    """Appends each minute's bar to ``finished_bars`` once, when no more timely ticks can come for it.
+
+    This is the input that ``LiveIndicators`` wants. Late ticks are left out, and the last few minutes
+    stay in Spark's state until later ticks move the watermark on. Batches must come in ``seq`` order.
+    """
+
+    name, source = "finished_bars", "ticks"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        usable = stream.where(F.isnotnull("last_price") & ticks.after_open() & ~ticks.is_late())
+        # Watermarks need an instant, so the wall time is read as if it were UTC. One timely tick can
+        # trail another by twice the allowed delay, because a stamp may also run ahead of its arrival.
+        return (
+            usable.withColumn("instant", F.timestamp_seconds(clock.epoch_seconds("exchange_timestamp")))
+            .withWatermark("instant", f"{2 * ticks.MAX_TICK_DELAY} seconds")
+            .groupBy(INSTRUMENT, F.window("instant", "1 minute"))
+            .agg(*ticks.bar_prices(), F.expr("coalesce(max(volume), 0) AS volume"))
+            .withColumn("ts", clock.from_epoch_seconds(F.unix_seconds("window.start")))
+            .drop("window")
+        )
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.append(self.name, batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.store.table(self.name).read(SCHEMAS["minute_bars"])
+
+
 class LastPrices(StreamJob):
     """Keeps ``last_prices``. A stored price gives way only to a tick that arrived after it."""
 

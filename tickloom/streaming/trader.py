@@ -12,12 +12,10 @@ from typing import NamedTuple
 from tickloom.functions.clock import DAY, MINUTE, seconds
 from tickloom.functions.prices import PRICE_TOLERANCE, grid_price
 from tickloom.market import SESSION_OPEN
-from tickloom.strategy.positions import DAY_EXIT_REASON, Event, Position, Previous
+from tickloom.operators.ticks import MAX_TICK_DELAY
+from tickloom.strategy.positions import DAY_EXIT_REASON, Event, Moment, Position
 from tickloom.strategy.settings import CONFIRM_WITHIN, DAY_EXIT, LAST_EXPIRY_ENTRY, Settings
 
-# A tick stamped more than this many seconds from its arrival changes no decision.
-MAX_TICK_DELAY = 120
-
 _OPEN, _DAY_EXIT, _LAST_EXPIRY_ENTRY = map(seconds, (SESSION_OPEN, DAY_EXIT, LAST_EXPIRY_ENTRY))
 
 
@@ -35,11 +33,12 @@ class Slice(NamedTuple):
 
     def merged(self, other: "Slice") -> "Slice":
         """Both slices as one. A missing price (NaN) gives way to the other's."""
-        first, second = sorted((self, other), key=lambda part: (isnan(part.open), part.first_seq))
+        first = min(self, other, key=lambda part: (isnan(part.open), part.first_seq))
         last = max(self, other, key=lambda part: (not isnan(part.close), part.last_seq))
         high = other.high if isnan(self.high) else max(self.high, other.high)
         low = other.low if isnan(self.low) else min(self.low, other.low)
-        return Slice(max(first.due, second.due), self.minute, first.first_seq, last.last_seq, first.open, high, low, last.close)
+        due = max(self.due, other.due)
+        return Slice(due, self.minute, first.first_seq, last.last_seq, first.open, high, low, last.close)
 
     def is_complete(self) -> bool:
         return not isnan(self.open + self.high + self.low + self.close)
@@ -48,19 +47,32 @@ class Slice(NamedTuple):
         return grid_price((self.open + self.high + self.low + self.close) / 4)
 
 
+class Candle(NamedTuple):
+    """A finished Heikin-Ashi candle, and whether it broke the bands."""
+
+    open: float
+    high: float
+    low: float
+    close: float
+    broke_high: bool
+    broke_low: bool
+
+
 class BarCloseTrader:
     """Decides once per minute, when no more ticks can come for it."""
 
+    # Seconds to wait after a minute's end, and when a tick is due, as SQL over its minute and its arrival.
     patience = MAX_TICK_DELAY
+    tick_due = f"minute + {MINUTE + MAX_TICK_DELAY}"
 
     def __init__(self, settings: Settings, first_day: int, saved: str | None):
         state = json.loads(saved or "{}")
         self.settings, self.first_day = settings, first_day
         self.symbol, self.expiry_day = state.get("symbol"), state.get("expiry_day")
-        self.waiting = {(each[0], each[1]): Slice(*each) for each in state.get("waiting", [])}
+        self.waiting = {part[:2]: part for part in map(Slice._make, state.get("waiting", []))}
         self.bar = Slice(*state["bar"]) if state.get("bar") else None
         self.closes = state.get("closes", [])
-        self.candles = [(opened, Previous(*candle)) for opened, candle in state.get("candles", [])]
+        self.candles = list(map(Candle._make, state.get("candles", [])))
         self.position = Position(*state.get("position", []))
 
     def save(self) -> str:
@@ -72,7 +84,7 @@ class BarCloseTrader:
         for candle in sorted(candles):
             if self.bar is None or candle.minute > self.bar.minute:
                 self._remember(candle.open, candle.high, candle.low, candle.close)
-                self.bar = candle._replace(open=nan)
+                self.bar = candle._replace(open=nan, high=nan, low=nan, close=nan)
 
     def receive(self, part: Slice) -> None:
         held = self.waiting.get((part.due, part.minute))
@@ -81,8 +93,9 @@ class BarCloseTrader:
     def advance(self, clock: float) -> list[Event]:
         """Act on everything that is due by the feed's clock."""
         events = []
-        for key in sorted(key for key in self.waiting if key[0] <= clock):
-            events += self._take(self.waiting.pop(key))
+        for due, minute in sorted(self.waiting):
+            if due <= clock:
+                events += self._take(self.waiting.pop((due, minute)))
         return events + self._end_day(clock - self.patience)
 
     def next_due(self) -> int | None:
@@ -110,37 +123,32 @@ class BarCloseTrader:
             return []
         close = self.bar.candle_close()
         barred = (day == self.expiry_day and time >= _LAST_EXPIRY_ENTRY) or second == self.position.entry_second
-        side, stop = (0, nan) if barred else self._signal(close)
-        return self.position.step(second, self.bar.close, close, self.candles[0][1], side, stop)
+        signal = (0, nan) if barred else self._signal(close)
+        return self.position.follow([Moment(second, self.bar.close, close, *self.candles[0][1:], *signal)])
 
     def _signal(self, close: float) -> tuple[int, float]:
-        previous = self.candles[0][1]
-        for opened, candle in self.candles:
-            if candle.breaks_low and opened > candle.close and close > candle.high:
-                return 1, min(candle.low, previous.low)
-            if candle.breaks_high and opened < candle.close and close < candle.low:
-                return -1, max(candle.high, previous.high)
+        """Side and stop of the nearest turn that the close confirms."""
+        for candle in self.candles:
+            if candle.broke_low and candle.open > candle.close and close > candle.high:
+                return 1, min(candle.low, self.candles[0].low)
+            if candle.broke_high and candle.open < candle.close and close < candle.low:
+                return -1, max(candle.high, self.candles[0].high)
         return 0, nan
 
     def _finish_candle(self) -> None:
         bar = self.bar
-        body = self.candles[0][0] + self.closes[-1] if self.candles else bar.open + bar.close
-        opened, close = grid_price(body / 2), bar.candle_close()
+        before = self.candles[0] if self.candles else bar
+        opened, close = grid_price((before.open + before.close) / 2), bar.candle_close()
         self._remember(opened, max(opened, close, bar.high), min(opened, close, bar.low), close)
 
     def _remember(self, opened: float, high: float, low: float, close: float) -> None:
-        period, breaks = self.settings.band_period, (False, False)
+        period, broke = self.settings.band_period, (False, False)
         self.closes = [*self.closes[1 - period :], close]
         if len(self.closes) == period:
             mean = sum(self.closes) / period
             reach = self.settings.band_multiplier * dist(self.closes, (mean,) * period) / sqrt(period - 1)
-            breaks = high - (mean + reach) > PRICE_TOLERANCE, mean - reach - low > PRICE_TOLERANCE
-        self.candles = [(opened, Previous(high, low, close, *breaks)), *self.candles[: CONFIRM_WITHIN - 1]]
-
-    @staticmethod
-    def tick_due(minute: str, arrival: str) -> str:
-        """SQL for when a tick is due, from SQL for its minute and its second of arrival."""
-        return f"{minute} + {MINUTE + MAX_TICK_DELAY}"
+            broke = high - mean - reach > PRICE_TOLERANCE, mean - low - reach > PRICE_TOLERANCE
+        self.candles = [Candle(opened, high, low, close, *broke), *self.candles[: CONFIRM_WITHIN - 1]]
 
 
 class IntrabarTrader(BarCloseTrader):
@@ -150,6 +158,7 @@ class IntrabarTrader(BarCloseTrader):
     """
 
     patience = 0
+    tick_due = "arrival + 1"
 
     def _take(self, part: Slice) -> list[Event]:
         if self.bar and part.minute < self.bar.minute:
@@ -161,7 +170,3 @@ class IntrabarTrader(BarCloseTrader):
             self._finish_candle()
         self.bar = part
         return events + self._decide(part.due) if part.is_complete() else events
-
-    @staticmethod
-    def tick_due(minute: str, arrival: str) -> str:
-        return f"{arrival} + 1"
