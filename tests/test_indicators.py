@@ -4,8 +4,10 @@ import pytest
 
 from tests.builders import bar, random_bars, table, values
 from tests.comparing import assert_same_rows
+from tickloom.operators import blocks
 from tickloom.operators import indicators as ta
-from tickloom.operators.series import Series, continue_indicators, with_indicators
+from tickloom.operators.continuation import Continuation
+from tickloom.operators.series import Series, with_indicators
 from tickloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tickloom.sources.schemas import SchemaError
 
@@ -108,6 +110,13 @@ def test_price_columns_are_required_in_any_letter_case(spark):
         with_indicators(shouted.drop("low"), ta.atr())
 
 
+def test_any_numeric_column_can_be_a_source_but_names_must_differ(spark):
+    bars = table(spark, "minute_bars", [bar("09:15", volume=10), bar("09:16", volume=21)])
+    assert values(with_indicators(bars, ta.ema(3, "volume")), "ema") == [10, 15.5]
+    with pytest.raises(ValueError, match="upper_band"):
+        with_indicators(bars, ta.bollinger(), ta.donchian())
+
+
 @pytest.mark.parametrize("hot_key_rows, per_day", [(12_500, 300), (3_500, 7)])
 def test_a_split_series_equals_one_pass_bit_for_bit(spark, configure, hot_key_rows, per_day):
     # The flat spell outlasts any warm-up, so the blocks inside it start wrongly and have to be mended.
@@ -127,8 +136,8 @@ def test_a_long_run_of_idle_blocks_is_mended_in_a_few_passes(spark, configure, m
     bars = table(spark, "minute_bars", rows[:100] + [{**each, "close": None} for each in rows[100:-100]] + rows[-100:])
     whole = with_indicators(bars, ta.ema(2)).toArrow()
 
-    checks, check = [], Series._wrong_starts
-    monkeypatch.setattr(Series, "_wrong_starts", lambda self, seams: checks.append(seams) or check(self, seams))
+    checks, check = [], blocks.wrong_starts
+    monkeypatch.setattr(blocks, "wrong_starts", lambda seams, key: checks.append(seams) or check(seams, key))
     configure(HOT_KEY_ROWS_SETTING, 7_500)
     assert_same_rows(with_indicators(bars, ta.ema(2)).toArrow(), whole, tolerance=0)
     assert 1 < len(checks) <= 4
@@ -146,7 +155,7 @@ def test_continuing_from_a_carry_equals_one_pass(spark):
     batches = [first[:3], first[2:90] + second, first[80:]]
     carry, parts = None, []
     for batch in batches:
-        rows, carry = continue_indicators(table(spark, "minute_bars", batch), carry, indicators)
+        rows, carry = Continuation(indicators).extend(table(spark, "minute_bars", batch), carry)
         parts.append(rows)
     whole = with_indicators(table(spark, "minute_bars", first + second), *indicators, keep=())
     assert_same_rows(parts[0].union(parts[1]).union(parts[2]).toArrow(), whole.toArrow(), tolerance=0)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import date_of
 from tickloom.operators import indicators as ta
 from tickloom.operators.bars import complete
-from tickloom.operators.series import Indicator, carry_schema, continue_indicators
+from tickloom.operators.continuation import Continuation
+from tickloom.operators.series import Indicator
 from tickloom.sources.store import Store, Table
 
 
@@ -23,7 +24,7 @@ def refresh_indicators(bars: DataFrame, store: Store, indicators: Sequence[Indic
     A run starts from the newest carry before its first date and reads no earlier bar. It never starts
     from its own carry, so repeating it, also after a stop or with more bars, just replaces its dates.
     """
-    indicators = indicators or standard_indicators()
+    continuation = Continuation(indicators or standard_indicators())
     table, carries = store.table("indicators", "session_date"), store.table("indicator_carry", "session_date")
     bars = complete(bars)
     first, last = bars.agg(*(date_of(end("ts")).cast("string") for end in (F.min, F.max))).first()
@@ -33,9 +34,9 @@ def refresh_indicators(bars: DataFrame, store: Store, indicators: Sequence[Indic
         start = max((day for day in carries.partitions() if day < first), default="")
         if out_of_reach := [day for day in table.partitions() if start < day < first or day > last]:
             raise ValueError(f"bars from {first} to {last} cannot be added without those of {', '.join(out_of_reach)}")
-        carry = carries.read_partition(carry_schema(bars, indicators), start) if start else None
+        carry = carries.read_partition(continuation.carry_schema(bars), start) if start else None
 
-    rows, carry = continue_indicators(bars, carry, indicators)
+    rows, carry = continuation.extend(bars, carry)
     table.replace_partitions(rows.withColumn("session_date", date_of()))
     carries.replace_partitions(carry.withColumn("session_date", F.lit(last).cast("date")))
     return table

@@ -22,8 +22,10 @@ from tickloom.sources.store import Store
 HORIZON = 15
 _LONG = 4 * HORIZON
 
-# Widths below this are weighted as if they were this wide.
-_NARROWEST = 1e-4
+# Plain least squares would let a few near-worthless options with huge widths decide the whole fit. These
+# weights make it one step, from the recent mean, towards the least absolute error relative to the usual width.
+_USUAL_WIDTH = "greatest(long_width, 1e-4)"
+_WEIGHT = f"1 / {_USUAL_WIDTH} / greatest(abs(actual - recent_width), {_USUAL_WIDTH} / 10)"
 
 _FEATURES = (
     "width",
@@ -84,8 +86,7 @@ def forecast_ranges(bars: DataFrame, store: Store, test_from: date) -> DataFrame
     if training.where("actual != 0").isEmpty():
         scored = rows.withColumn("prediction", F.col("recent_width"))
     else:
-        # Errors grow with the width; unweighted, a few near-worthless options would decide the whole fit.
-        weighted = training.withColumn("weight", F.expr(f"1 / greatest(long_width, {_NARROWEST}D)"))
+        weighted = training.withColumn("weight", F.expr(_WEIGHT))
         regression = LinearRegression(labelCol="actual", weightCol="weight", fitIntercept=False, regParam=1e-9)
         scored = save_and_reload(regression.fit(weighted), store, "range_forecast").transform(rows)
     scored = scored.withColumn("predicted", F.expr("greatest(prediction, 0)"))

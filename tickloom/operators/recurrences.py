@@ -12,7 +12,8 @@ from math import isnan, nan
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.prices import grid_price
@@ -25,7 +26,6 @@ Stepped = tuple[State, Sequence[float]]
 # state of all recurrences after a row, where it is known; ENTRY the state before a group's first own row.
 # States are packed doubles: they compare bit for bit, and Arrow is slow with mostly null arrays.
 OWN, STATE, ENTRY = "_own", "_state", "_entry"
-STATE_TYPE = "binary"
 
 # exp(-x) is 0 in doubles well before x reaches this, so a weight that has decayed so far can stop being tracked.
 _UNDERFLOW_EXPONENT = 800
@@ -33,7 +33,7 @@ _UNDERFLOW_EXPONENT = 800
 
 @dataclass(frozen=True)
 class Recurrence:
-    """``output`` is computed from ``inputs``: DOUBLE columns, or outputs of earlier recurrences.
+    """``output`` is computed from ``inputs``: numeric columns, or outputs of earlier recurrences.
 
     ``memory`` is the number of rows after which a wrong start has usually left no trace. It only
     affects how often a block of a long series must be computed again, never the result.
@@ -136,7 +136,7 @@ def _advance(recurrences: Sequence[Recurrence], packed: bytes, columns: dict[str
 def _fold_table(table: pa.Table, bounds: list[int], recurrences: Sequence[Recurrence]) -> pa.Table:
     outputs = {each.output: np.full(table.num_rows, nan) for each in recurrences}
     inputs = {name for each in recurrences for name in each.inputs} - outputs.keys()
-    columns = {name: table[name].to_numpy() for name in inputs} | outputs
+    columns = {name: table[name].cast(pa.float64(), safe=False).to_numpy() for name in inputs} | outputs
     own, known = table[OWN].to_numpy(), table[STATE].is_valid().to_numpy()
     fresh = np.array([value for each in recurrences for value in each.start], dtype=float).tobytes()
 
@@ -159,6 +159,10 @@ def _fold_table(table: pa.Table, bounds: list[int], recurrences: Sequence[Recurr
     return table.filter(own)
 
 
+def no_state() -> Column:
+    return F.lit(None).cast("binary")
+
+
 def fold(rows: DataFrame, groups: Sequence[str], recurrences: Sequence[Recurrence]) -> DataFrame:
     """Run the recurrences over each bounded group in ``ts`` order and return its own rows.
 
@@ -166,6 +170,6 @@ def fold(rows: DataFrame, groups: Sequence[str], recurrences: Sequence[Recurrenc
     row. Its last row comes back with ENTRY and STATE filled in.
     """
     added = [f"`{recurrence.output}` double" for recurrence in recurrences]
-    added += [f"{ENTRY} {STATE_TYPE}", f"{STATE} {STATE_TYPE}"]
+    added += [f"{ENTRY} binary", f"{STATE} binary"]
     schema = StructType([*rows.drop(OWN, STATE).schema, *StructType.fromDDL(", ".join(added))])
     return map_sorted_groups(rows, groups, "ts", partial(_fold_table, recurrences=recurrences), schema)

@@ -1,32 +1,26 @@
 """Indicators over each instrument's bars in time order, however long its history is.
 
 Any number of indicators share one shuffle, one sort and at most one Arrow pass. A series too long for
-one task is cut at day borders into blocks that run in parallel, each with a copy of the bars that lead
-up to it. Windows need no more than that. A recurrence depends on the whole past, so a block warms up
-on its lead-in, and the state that it reaches is then compared with the state in which the block before
-it ended. The rare block that differs is computed again from the right state. Either way the result is,
-bit for bit, that of one pass over the whole series.
+one task is cut into ``blocks`` first.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import date_of, from_epoch_seconds
+from tickloom.functions.clock import from_epoch_seconds
 from tickloom.functions.columns import Key, named, names
-from tickloom.operators.bars import INSTRUMENT, newest_rows
-from tickloom.operators.joins import lookup
-from tickloom.operators.recurrences import ENTRY, OWN, STATE, STATE_TYPE, Recurrence, fold
-from tickloom.operators.skew import Census, block_rows, hot_key_rows, hot_keys
+from tickloom.operators.bars import INSTRUMENT
+from tickloom.operators.blocks import BLOCK, DAY_SPAN, into_blocks, run_and_mend, with_day_spans
+from tickloom.operators.recurrences import OWN, STATE, Recurrence, fold, no_state
+from tickloom.operators.skew import Census
 from tickloom.sources.schemas import require_columns
-from tickloom.sources.scratch import checkpoint, measured
-
-# DAY_SPAN holds the positions, in a long series, of the first and the last bar of a row's day.
-_BLOCK, _DAY_SPAN = "_block", "_day_span"
+from tickloom.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -46,7 +40,7 @@ class Indicator:
     needs: tuple["Indicator", ...] = ()
 
 
-def _reads(indicators: Sequence[Indicator]) -> list[str]:
+def columns_read(indicators: Sequence[Indicator]) -> list[str]:
     return list(dict.fromkeys(name for indicator in indicators for name in indicator.reads))
 
 
@@ -55,8 +49,11 @@ def _recurrences(indicators: Sequence[Indicator]) -> list[Recurrence]:
     return list({each.output: each for indicator in indicators for each in indicator.recurrences}.values())
 
 
-def _no_state() -> Column:
-    return F.lit(None).cast(STATE_TYPE)
+def _outputs(indicators: Sequence[Indicator]) -> dict[str, Column | str]:
+    uses = Counter(name for indicator in indicators for name in indicator.outputs)
+    if clashes := [name for name, count in uses.items() if count > 1]:
+        raise ValueError(f"several indicators write {', '.join(clashes)}; give them a name or prefix")
+    return {name: value for indicator in indicators for name, value in indicator.outputs.items()}
 
 
 @dataclass(frozen=True)
@@ -74,27 +71,16 @@ class Series:
         key = names(key)
         require_columns(bars, [*key, "ts"])
         census = Census.of(bars, *key)
-        if not census.has_hot_key:
-            return cls(bars, key, census, has_repeats)
-        times = lookup(bars.select(*key, "ts"), measured(hot_keys(bars, key)), key, "left_semi")
-        n_bars = F.count_distinct("ts") if has_repeats else F.count("ts")
-        days = times.groupBy(*key, date_of().alias("_day")).agg(n_bars.alias("n_bars"), F.count("ts").alias("n_rows"))
-        so_far = F.sum("n_bars").over(Window.partitionBy(*key).orderBy("_day"))
-        span = F.struct((so_far - F.col("n_bars")).alias("first"), (so_far - 1).alias("last"))
-        spans = measured(days.select(*key, "_day", "n_rows", span.alias(_DAY_SPAN)))
-        if has_repeats and not spans.where(F.col("n_rows") > hot_key_rows(bars.sparkSession)).isEmpty():
-            bars, has_repeats = bars.dropDuplicates([*key, "ts"]), False
-        placed = lookup(bars.withColumn("_day", date_of()), spans.drop("n_rows"), [*key, "_day"]).drop("_day")
-        return cls(placed, key, census, has_repeats)
+        return cls(with_day_spans(bars, key) if census.has_hot_key else bars, key, census, has_repeats)
 
     @property
     def is_split(self) -> bool:
-        return _DAY_SPAN in self.frame.columns
+        return DAY_SPAN in self.frame.columns
 
     @property
     def rows(self) -> DataFrame:
         """One row per bar."""
-        rows = self.frame.drop(_DAY_SPAN, OWN, STATE)
+        rows = self.frame.drop(DAY_SPAN, OWN, STATE)
         return rows.dropDuplicates([*self.key, "ts"]) if self.has_repeats else rows
 
     def checkpoint(self) -> "Series":
@@ -110,18 +96,13 @@ class Series:
         return replace(self, frame=source._evaluate(indicators, keep), has_repeats=False)
 
     def _evaluate(self, indicators: Sequence[Indicator], keep: Sequence[str]) -> DataFrame:
-        require_columns(self.frame, _reads(indicators))
-        wanted = {name.lower(): name for name in (*self.key, "ts", *keep, *_reads(indicators))}
-        span = [_DAY_SPAN] if self.is_split else []
+        outputs, reads = _outputs(indicators), columns_read(indicators)
+        require_columns(self.frame, reads)
+        wanted = {name.lower(): name for name in (*self.key, "ts", *keep, *reads)}
+        span = [DAY_SPAN] if self.is_split else []
         carried = [OWN, STATE] if OWN in self.frame.columns else []
         rows = self.frame.select(*wanted.values(), *span, *carried)
-        if not self.is_split:
-            rows = self._run(rows, self.key, indicators)
-        elif _recurrences(indicators):
-            rows = self._run_and_mend(self._blocks(rows, indicators), indicators)
-        else:
-            rows = self._run(self._blocks(rows, indicators), [*self.key, _BLOCK], indicators)
-        outputs = {name: value for indicator in indicators for name, value in indicator.outputs.items()}
+        rows = self._run_in_blocks(rows, indicators) if self.is_split else self._run(rows, self.key, indicators)
         passed = [name for name in (*keep, *span, STATE) if name not in outputs]
         return rows.select(*self.key, "ts", *passed, *named(outputs))
 
@@ -133,60 +114,17 @@ class Series:
             rows = rows.withColumn("_before", F.lag("ts").over(window)).where("NOT ts <=> _before").drop("_before")
         for stages in zip_longest(*(indicator.windows for indicator in indicators)):
             rows = rows.withColumns({k: v for stage in filter(None, stages) for k, v in stage(window).items()})
-        defaults = {OWN: F.lit(True), STATE: _no_state()}
+        defaults = {OWN: F.lit(True), STATE: no_state()}
         rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
         recurrences = _recurrences(indicators)
         return fold(rows, groups, recurrences) if recurrences else rows.where(OWN)
 
-    def _blocks(self, rows: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
-        """Put each row in its own block, and a copy in every later block that it leads up to."""
-        size = block_rows(rows.sparkSession)
-        warm_up = max((recurrence.memory for recurrence in _recurrences(indicators)), default=0)
-        lead_in = max(indicator.lookback for indicator in indicators) + min(warm_up, size) + 1
-        home = F.expr(f"coalesce({_DAY_SPAN}.first DIV {size}, 0)")
-        furthest = F.expr(f"coalesce(({_DAY_SPAN}.last + {lead_in}) DIV {size}, 0)")
-        own = (F.col(_BLOCK) == home) & (F.col(OWN) if OWN in rows.columns else F.lit(True))
-        return rows.withColumn(_BLOCK, F.explode(F.sequence(home, furthest))).withColumn(OWN, own)
-
-    def _run_and_mend(self, blocks: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
-        """Run all blocks at once, then again those that did not start where their predecessor ended.
-
-        Each pass settles at least the first wrong block of every series, and normally all of them.
-        """
-        groups = [*self.key, _BLOCK]
-
-        def seams_of(rows: DataFrame) -> DataFrame:
-            return rows.where(F.isnotnull(STATE)).select(*groups, "ts", ENTRY, STATE)
-
-        def rerun(starts: DataFrame) -> DataFrame:
-            seeded = blocks.join(starts, groups).withColumn(STATE, F.expr("IF(ts = _after, _start, NULL)"))
-            return self._run(seeded.drop("_after", "_start"), groups, indicators)
-
-        def replaced(old: DataFrame, which: DataFrame, new: DataFrame) -> DataFrame:
-            return old.join(which, groups, "left_anti").unionByName(new)
-
-        first_pass = measured(self._run(blocks, groups, indicators))
-        seams, mended = seams_of(first_pass), None
-        while not (wrong := measured(self._wrong_starts(seams))).isEmpty():
-            seams = checkpoint(replaced(seams, wrong, seams_of(rerun(wrong))))
-            mended = wrong if mended is None else measured(replaced(mended, wrong, wrong))
-        return first_pass if mended is None else replaced(first_pass, mended, rerun(mended))
-
-    def _wrong_starts(self, seams: DataFrame) -> DataFrame:
-        """Blocks that should start in the state ``_start`` after the bar at ``_after``, but did not.
-
-        A block that left its state unchanged, as in a long spell at one price, is expected to pass on
-        whatever reaches it, so a run of such blocks is mended together rather than one per pass.
-        """
-        blocks = Window.partitionBy(*self.key).orderBy(_BLOCK)
-        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-        moved = F.isnull("_after") | (F.col(ENTRY) != F.col(STATE))
-        return (
-            seams.withColumn("_after", F.lag("ts").over(blocks))
-            .withColumn("_start", F.last(F.when(moved, F.col(STATE)), ignorenulls=True).over(earlier))
-            .where(F.col(ENTRY) != F.col("_start"))
-            .select(*self.key, _BLOCK, "_after", "_start")
-        )
+    def _run_in_blocks(self, rows: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
+        recurrences = _recurrences(indicators)
+        lookback = max((indicator.lookback for indicator in indicators), default=0)
+        blocks = into_blocks(rows, lookback, warm_up=max((each.memory for each in recurrences), default=0))
+        run = partial(self._run, groups=[*self.key, BLOCK], indicators=indicators)
+        return run_and_mend(blocks, self.key, run) if recurrences else run(blocks)
 
 
 def with_indicators(
@@ -200,39 +138,3 @@ def with_hindsight(bars: DataFrame, *indicators: Indicator, key: Key = INSTRUMEN
     """``with_indicators`` with time running backwards, for labels: ``shift(5)`` is then the value five bars later."""
     mirrored = from_epoch_seconds(F.lit(0)) - (F.col("ts") - from_epoch_seconds(F.lit(0)))
     return with_indicators(bars.withColumn("ts", mirrored), *indicators, key=key).withColumn("ts", mirrored)
-
-
-def output_schema(bars: DataFrame, indicators: Sequence[Indicator], key: Key = INSTRUMENT) -> StructType:
-    """The schema of the rows that ``continue_indicators`` returns for such bars."""
-    return Series(bars, names(key), Census(0, False), has_repeats=False).compute(*indicators, keep=()).rows.schema
-
-
-def carry_schema(bars: DataFrame, indicators: Sequence[Indicator], key: Key = INSTRUMENT) -> StructType:
-    """The schema of the carry that ``continue_indicators`` returns for such bars."""
-    return bars.select(*names(key), "ts", *_reads(indicators), _no_state().alias(STATE)).schema
-
-
-def continue_indicators(
-    bars: DataFrame, carry: DataFrame | None, indicators: Sequence[Indicator], key: Key = INSTRUMENT
-) -> tuple[DataFrame, DataFrame]:
-    """Extend series by new bars without their history; return the new rows and the next carry.
-
-    A carry holds each series' last few bars and the state of the recurrences after them; it serves
-    only the indicators that made it. Bars that are not later than their series' carry are ignored.
-    """
-    if any(indicator.needs for indicator in indicators):
-        raise ValueError("an indicator built on another one must be continued in two steps")
-    key, reads = names(key), _reads(indicators)
-    require_columns(bars, reads)
-    rows = bars.select(*key, "ts", *reads)
-    if carry is not None:
-        ends = carry.groupBy(*key).agg(F.max("ts").alias("_end"))
-        later = lookup(rows, ends, key).where("_end IS NULL OR ts > _end").drop("_end")
-        lead_in = carry.withColumn(OWN, F.lit(False))
-        rows = later.withColumn(OWN, F.lit(True)).unionByName(lead_in, allowMissingColumns=True)
-    series = Series.of(rows, key).compute(*indicators, keep=reads).checkpoint()
-
-    known = series.frame.select(*key, "ts", *reads, STATE)
-    known = known if carry is None else known.unionByName(carry)
-    needed = max(1, *(indicator.lookback for indicator in indicators))
-    return series.rows.drop(*reads), newest_rows(known, needed, key)

@@ -45,9 +45,9 @@ def tick_minutes(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     Rows with a null ``drop_reason`` are minute bars, whose volume is the feed's highest day total.
     The others count, in ``n_ticks``, an instrument's unusable ticks of a day.
     """
-    reason = first_that_applies(tick_faults())
-    moment = F.when(reason.isNull(), F.col("exchange_timestamp")).otherwise(clock.date_of("received_at"))
-    minutes = ticks.groupBy(INSTRUMENT, reason.alias("fault"), clock.bin_number(moment, clock.MINUTE).alias("minute"))
+    moment = F.expr("IF(fault IS NULL, exchange_timestamp, date(received_at))")
+    judged = ticks.withColumn("fault", first_that_applies(tick_faults()))
+    minutes = judged.groupBy(INSTRUMENT, "fault", clock.bin_number(moment, clock.MINUTE).alias("minute"))
     summaries = minutes.agg(
         *bar_prices(),
         F.expr("max(volume) AS volume"),

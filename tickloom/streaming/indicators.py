@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tickloom.operators import indicators as ta
 from tickloom.operators.bars import complete
-from tickloom.operators.series import Indicator, carry_schema, continue_indicators, output_schema
+from tickloom.operators.continuation import Continuation
+from tickloom.operators.series import Indicator
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.store import Store
 from tickloom.streaming.job import StreamJob
@@ -23,17 +24,17 @@ class LiveIndicators(StreamJob):
 
     def __init__(self, store: Store, indicators: Sequence[Indicator] | None = None):
         super().__init__(store)
-        self.indicators = indicators or [ta.ema(), ta.rsi(), ta.atr(), ta.supertrend()]
+        self.continuation = Continuation(indicators or [ta.ema(), ta.rsi(), ta.atr(), ta.supertrend()])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return complete(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        carry = self.load_carry(carry_schema(batch, self.indicators), batch_id)
-        rows, carry = continue_indicators(batch, carry, self.indicators)
+        carry = self.load_carry(self.continuation.carry_schema(batch), batch_id)
+        rows, carry = self.continuation.extend(batch, carry)
         self.append(self.name, rows, batch_id)
         self.save_carry(carry, batch_id)
 
     def result(self) -> DataFrame:
         bars = self.store.spark.createDataFrame([], SCHEMAS[self.source])
-        return self.store.table(self.name).read(output_schema(bars, self.indicators))
+        return self.store.table(self.name).read(self.continuation.output_schema(bars))
