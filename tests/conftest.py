@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -35,6 +36,22 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture(scope="module")
+def run_side_by_side(request):
+    """Run a function on each selected ``name`` parameter of the module's tests, a few at a time.
+
+    Small Spark jobs mostly wait for planning, so this saves minutes. Gives each name's future.
+    """
+
+    def run(case):
+        tests = [item for item in request.session.items if item.module is request.module]
+        names = [test.callspec.params["name"] for test in tests if "name" in test.fixturenames]
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(case, name) for name in names}
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change Spark settings until the test ends."""

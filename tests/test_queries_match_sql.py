@@ -23,8 +23,13 @@ def odd_data(spark, medium_data, tmp_path_factory):
     return write_odd_tables(medium_data, tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_data, run_side_by_side):
+    return run_side_by_side(lambda name: STATED[name](spark, odd_data).toArrow())
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, odd_data, name):
+def test_query_matches_its_statement(results, odd_data, name):
     expected = duckdb_result(statement_of(STATED[name]), odd_data)
     assert expected.num_rows > 0
-    assert_same_rows(STATED[name](spark, odd_data).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -60,15 +60,24 @@ def crash_once_after_writing(job, batch_ids):
     return pending
 
 
+@pytest.fixture(scope="module")
+def results_after_crashes(spark, small_data, run_side_by_side):
+    def replay_with_crashes(name):
+        make_job, order, _ = JOBS[name]
+        inputs = Inputs(spark, small_data)
+        job = make_job(Store.scratch(spark), inputs)
+        pending = crash_once_after_writing(job, {0, 2})
+        result = replay(job, inputs[job.source], epoch_seconds("ts") if order == "ts" else order, deliveries=3)
+        assert not pending
+        return result.toArrow()
+
+    return run_side_by_side(replay_with_crashes)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_crashes_do_not_change_the_result(spark, store, small_data, name):
-    make_job, order, statement = JOBS[name]
-    inputs = Inputs(spark, small_data)
-    job = make_job(store, inputs)
-    pending = crash_once_after_writing(job, {0, 2})
-    result = replay(job, inputs[job.source], epoch_seconds("ts") if order == "ts" else order, deliveries=3)
-    assert not pending
-    assert_same_rows(result.toArrow(), duckdb_result(statement, small_data))
+def test_batches_and_crashes_do_not_change_the_result(results_after_crashes, small_data, name):
+    *_, statement = JOBS[name]
+    assert_same_rows(results_after_crashes[name].result(), duckdb_result(statement, small_data))
 
 
 @pytest.fixture

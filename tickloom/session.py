@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let adaptive execution also size the partitions of rows that are cached for several outputs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One job generates more classes than the default cache holds, so every micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

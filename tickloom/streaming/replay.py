@@ -1,5 +1,8 @@
 """Play a recorded table through a streaming job in its order of arrival."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,19 @@ from tickloom.sources.tables import read_stream
 from tickloom.streaming.job import StreamJob
 
 
+@contextmanager
+def _state_sized_to_cores(job: StreamJob) -> Iterator[None]:
+    """State partitions are never coalesced, and a replay's state need not fit a later, larger cluster."""
+    spark, setting = job.store.spark, "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    if job.uses_state_store:
+        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def replay(job: StreamJob, recording: DataFrame, order: Column | str, deliveries: int = 2) -> DataFrame:
     """Cut the recording along the numeric ``order`` and deliver it piece by piece; return the job's result.
 
@@ -31,5 +47,6 @@ def replay(job: StreamJob, recording: DataFrame, order: Column | str, deliveries
             files.rename(f"{folder}/pieces/piece={number}", f"{folder}/inbox/{number}")
         if number == deliveries - 1:
             job.end_input()
-        job.catch_up(stream)
+        with _state_sized_to_cores(job):
+            job.catch_up(stream)
     return job.result()
