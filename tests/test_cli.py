@@ -6,6 +6,55 @@ from tests.builders import values
 from tests.comparing import assert_same_rows, duckdb_result
 from tickloom.cli import main
 from tickloom.plans import streams_sql
+from tickloom.sources import csv_files
+from tickloom.sources.store import Store
+from tickloom.sources.tables import read_table
+
+# Commands with their own options and a table that they must fill.
+COMMANDS = {
+    "build-bars": ("", "tick_bars"),
+    "refresh-contracts": ("--files {files}/contracts --exchange NFO", "contracts"),
+    "load-scrips": ("--file {files}/scrips --as-of 2024-03-27", "live_scrips"),
+    "resolve-requests": ("", "resolved_requests"),
+    "ingest-candles": ("", "candles"),
+    "write-calendar": ("--run-date 2024-03-27", "trading_calendar"),
+    "export-orders": ("", "order_history"),
+    "split-positions": ("", "positions"),
+    "report-funds": ("", "cash_positions"),
+    "refresh-indicators": ("", "indicators"),
+    "replay-strategy": ("--run-date 2024-03-27", "strategy_orders"),
+    "log-trades": ("--run-date 2024-03-27", "trade_events"),
+    "fit-range-forecast": ("--test-from 2024-03-22", "range_forecast_errors"),
+    "fit-stop-out-model": ("--run-date 2024-03-27", "stop_out_losses"),
+    "learn-regimes": ("", "regime_centres"),
+    "live-bars": ("--catch-up --source {data}/ticks.*", "live_bars"),
+    "live-finished-bars": ("--catch-up --source {data}/ticks.*", "finished_bars"),
+    "live-prices": ("--catch-up --source {data}/ticks.*", "last_prices"),
+    "live-atm-changes": ("--catch-up --source {data}/ticks.*", "atm_changes"),
+    "live-indicators": ("--catch-up --source {data}/minute_bars.*", "live_indicators"),
+    "live-quotes": ("--catch-up --source {data}/feed_messages.*", "quotes"),
+    "live-quote-book": ("--catch-up --source {data}/feed_messages.*", "quote_book"),
+    "live-order-changes": ("--catch-up --source {data}/order_book.*", "order_changes"),
+}
+
+
+@pytest.fixture(scope="module")
+def rows_written(spark, small_data, tmp_path_factory, run_side_by_side):
+    files = tmp_path_factory.mktemp("files")
+    csv_files.write_contract_files(read_table(spark, small_data, "contract_master"), f"{files}/contracts")
+    csv_files.write_scrip_file(read_table(spark, small_data, "scrip_master"), f"{files}/scrips")
+
+    def run(name):
+        (options, table), store = COMMANDS[name], Store.scratch(spark)
+        main([name, "--data", small_data, "--store", store.root, *options.format(files=files, data=small_data).split()])
+        return store.table(table).read().count()
+
+    return run_side_by_side(run)
+
+
+@pytest.mark.parametrize("name", COMMANDS)
+def test_command_fills_its_table(rows_written, name):
+    assert rows_written[name].result() > 0
 
 
 def test_queries_are_listed_and_written(spark, small_data, tmp_path, capsys):

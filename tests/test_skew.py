@@ -22,12 +22,13 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_a_hot_lookup_key_is_split_even_against_an_aggregate(spark, configure):
+@pytest.mark.parametrize("key", ["abs(id)", "nullif(id, 0)"], ids=["never null", "nullable"])
+def test_a_hot_lookup_key_is_split_even_against_an_aggregate(spark, configure, key):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    requests = spark.range(0, 100_000, 1, 8).selectExpr("id", "IF(id % 3 > 0, 7, nullif(id, 0)) AS name")
-    answers = spark.range(1_000).groupBy(F.expr("nullif(id, 0) AS name")).count()
+    requests = spark.range(0, 100_000, 1, 8).selectExpr("id", f"IF(id % 3 > 0, 7, {key}) AS name")
+    answers = spark.range(1_000).groupBy(F.expr(f"{key} AS name")).count()
     assert "skew=true" in executed_plan(lookup(requests, answers, "name"))
     assert "skew=true" not in executed_plan(requests.join(answers, "name", "left"))
 

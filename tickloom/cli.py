@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -61,7 +62,7 @@ def merge_series(inputs: Inputs, store: Store, run_date: date) -> DataFrame:
 
 
 @job
-def refresh_contracts(inputs: Inputs, store: Store, files: str, exchange: str = "") -> DataFrame:
+def refresh_contracts(inputs: Inputs, store: Store, files: str, exchange: str | None = None) -> DataFrame:
     """Reload the order broker's contract files, of all exchanges or of one."""
     return contract_lists.refresh_contract_master(files, store, [exchange] if exchange else None)
 
@@ -109,19 +110,20 @@ def report_funds(inputs: Inputs, store: Store) -> DataFrame:
 
 
 @job
-def refresh_indicators(inputs: Inputs, store: Store, since: date = date.min) -> DataFrame:
-    """Extend the indicator table by the bars from a date on."""
-    return indicator_store.refresh_indicators(inputs["minute_bars"].where(date_of() >= since), store)
+def refresh_indicators(inputs: Inputs, store: Store, since: date | None = None) -> DataFrame:
+    """Extend the indicator table by all bars, or by those from a date on."""
+    bars = inputs["minute_bars"]
+    return indicator_store.refresh_indicators(bars.where(date_of() >= since) if since else bars, store)
 
 
 @job
-def replay_strategy(inputs: Inputs, store: Store, run_date: date, settings: str = "") -> DataFrame:
+def replay_strategy(inputs: Inputs, store: Store, run_date: date, settings: str | None = None) -> DataFrame:
     """Write the orders that the strategy would have placed, with the settings of a name,value CSV file."""
     return strategy_runs.replay_strategy(inputs.folder, store, run_date, settings or DEFAULT_SETTINGS_FILE)
 
 
 @job
-def log_trades(inputs: Inputs, store: Store, run_date: date, settings: str = "") -> DataFrame:
+def log_trades(inputs: Inputs, store: Store, run_date: date, settings: str | None = None) -> DataFrame:
     """Write the strategy's audit trail."""
     chosen = Settings.from_csv(settings or DEFAULT_SETTINGS_FILE)
     return strategy_runs.write_event_log(Backtest.prepare(inputs, run_date), store, chosen)
@@ -218,10 +220,11 @@ def _add_job(command: argparse.ArgumentParser, function: Callable) -> None:
     command.add_argument("--store", required=True, help="folder of the result tables")
     for parameter in _own_parameters(function):
         flag = f"--{parameter.name.replace('_', '-')}"
-        if parameter.annotation is bool:
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        if kind is bool:
             command.add_argument(flag, action="store_true")
         else:
-            parse = date.fromisoformat if parameter.annotation is date else parameter.annotation
+            parse = date.fromisoformat if kind is date else kind
             required = parameter.default is parameter.empty
             command.add_argument(flag, type=parse, default=parameter.default, required=required)
     if inspect.signature(function).return_annotation is StreamJob:

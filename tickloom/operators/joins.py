@@ -23,11 +23,11 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Key, how: str = "left") ->
 
     Spark splits a skewed partition only if both sides come straight from the join's own shuffle. A
     dimension just aggregated on the same key would skip that shuffle and leave the hot key to one
-    task. The extra key changes no match but makes the shuffle happen. Small dimensions are still
-    broadcast, by Spark's own size check.
+    task. The extra key is always 0, written so that the optimizer cannot fold it away: it changes no
+    match but makes the shuffle happen. Small dimensions are still broadcast, by Spark's own size check.
     """
     on = names(on)
-    reshuffle = F.isnull(on[0])
+    reshuffle = F.expr(f"hash({on[0]}) % 1")
     left, right = rows.withColumn("_reshuffle", reshuffle), dimension.withColumn("_reshuffle", reshuffle)
     return left.join(right, [*on, "_reshuffle"], how).drop("_reshuffle")
 

@@ -69,7 +69,8 @@ class FinishedBars(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.append(self.name, batch, batch_id)
+        # With one file per instrument and batch, a stream that follows the table sees its bars in order.
+        self.append(self.name, batch.repartition(INSTRUMENT), batch_id)
 
     def result(self) -> DataFrame:
         return self.store.table(self.name).read(SCHEMAS["minute_bars"])
