@@ -1,5 +1,9 @@
+import pandas as pd
+import pytest
+
 from tests.builders import at, bar, table, values
 from tickloom.operators import bars as operators
+from tickloom.operators.candles import SERIES_KEY, fill_gaps
 from tickloom.operators.indicators import shift
 from tickloom.operators.pivots import with_pivots
 from tickloom.operators.series import with_hindsight
@@ -17,6 +21,22 @@ def test_bins_run_on_from_the_first_midnight(spark):
     ]
 
 
+@pytest.mark.parametrize("minutes, offset", [(7, 0), (60, 15), (45, 10)])
+def test_gaps_are_filled_on_any_grid_as_pandas_fills_them(spark, minutes, offset):
+    times = ["2024-03-21 11:03", "2024-03-21 15:29", "2024-03-23 00:05", "2024-03-27 09:15", "2024-03-27 13:00"]
+    rows = [bar(ts, n, n + 2, n - 1, n + 1, 10) for n, ts in enumerate(times, 1)]
+    days = [at(f"2024-03-{day}").date() for day in (21, 22, 26, 27, 28)]
+
+    bins = pd.DataFrame(rows).set_index("ts").resample(f"{minutes}min", offset=f"{offset}min")
+    expected = bins.agg({"high": "max", "close": "last", "volume": "sum"}).ffill()
+    expected = expected[pd.Index(expected.index.date).isin(days)].between_time("09:15", "15:30", inclusive="left")
+
+    candles = table(spark, "minute_bars", rows).selectExpr("'NSE' AS exchange", "'A' AS symbol", "*")
+    calendar = spark.createDataFrame([(day,) for day in days], "session_date date")
+    filled = fill_gaps(operators.resample(candles, {minutes: offset}, SERIES_KEY), minutes, calendar)
+    assert values(filled, "ts", "high", "close", "volume") == list(expected.itertuples(name=None))
+
+
 def test_a_range_includes_both_of_its_ends(spark):
     bars = table(spark, "minute_bars", [bar(f"09:{n}", n, n + 1, n - 1, n) for n in range(14, 20)])
     assert values(operators.range_between(bars, at("09:15"), at("09:17"))) == [(1, 15, 18, 14, 17, at("09:17"))]

@@ -10,9 +10,12 @@ from tests.builders import arrow_table, at, bar, instrument, stored, table, tick
 from tests.comparing import assert_same_rows, duckdb_result
 from tickloom.functions.clock import epoch_seconds
 from tickloom.plans import RUN_DATE, streams, streams_sql
+from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Inputs, read_stream
 from tickloom.strategy import universe
+from tickloom.strategy.backtest import Backtest
+from tickloom.strategy.settings import Settings
 from tickloom.streaming.feed import FeedDecoder, QuoteBook
 from tickloom.streaming.indicators import LiveIndicators
 from tickloom.streaming.orders import OrderChanges
@@ -110,14 +113,14 @@ def test_feed_messages_are_routed_dropped_or_quarantined(spark, store, deliver):
     assert quarantined == [(3, "unknown_kind"), (4, "broken_payload"), (5, "broken_payload")]
 
 
-def desk_after_a_dip(folder, ticks=()):
+def desk_after_a_dip(folder, ticks=(), lots="2"):
     """One symbol whose history ends with a red candle through the lower band: a close above 101 buys."""
     calm = [at("2024-03-26 15:00") + timedelta(minutes=number) for number in range(29)]
     call = dict(exch="NFO", symbol="NIFTY", option_type="CE", strike_price=150.0, expiry_date="2024-03-28")
     return write_tables(
         folder,
         ticks=list(ticks),
-        watchlist=[dict(line_no=1, symbol="NIFTY", lots="2")],
+        watchlist=[dict(line_no=1, symbol="NIFTY", lots=lots)],
         instruments=[instrument(1, "NIFTY"), instrument(2, "RELIANCE")],
         contract_master=[dict(call, token=77, lot_size=50)],
         minute_bars=[bar(ts, 100, 100, 100, 100) for ts in calm] + [bar("2024-03-26 15:29", 100, 101, 90, 91)],
@@ -142,6 +145,28 @@ def test_live_orders_are_written_as_they_are_decided(spark, store, deliver, tmp_
     assert stored(store, "live_strategy_events", "event", "stop") == [("entry", 90), ("exit", 90)]
 
 
+def test_a_resumed_job_sells_what_was_bought(spark, store, deliver, tmp_path):
+    morning = Inputs(spark, desk_after_a_dip(tmp_path / "morning"))
+    deliver(LiveStrategy(store, morning, RUN_DATE), [tick(1, "09:15", 110.0), tick(2, "09:20", 110.0)])
+
+    edited = Inputs(spark, desk_after_a_dip(tmp_path / "edited", lots="9"))
+    with pytest.raises(ValueError, match="20_2_1"):
+        LiveStrategy(store, edited, RUN_DATE, Settings(strike_deviation=3))
+    orders = deliver(LiveStrategy(store, edited, RUN_DATE), [tick(3, "15:29", 110.0)])
+    assert values(orders, "action", "token", "qty") == [("BUY", 77, 100), ("SELL", 77, 100)]
+
+
+def test_live_and_backtest_agree_under_other_settings(spark, small_data, tmp_path):
+    tables = {name: pq.read_table(f"{small_data}/{name}.parquet").to_pylist() for name in SCHEMAS}
+    stamped = [row for row in tables["ticks"] if row["exchange_timestamp"]]
+    timely = [row for row in stamped if abs(row["received_at"] - row["exchange_timestamp"]) <= timedelta(seconds=120)]
+    inputs, settings = Inputs(spark, write_tables(tmp_path / "data", **tables | {"ticks": timely})), Settings(7, 1.3, 2)
+    replayed = Backtest.prepare(inputs, RUN_DATE).orders(inputs["contract_master"], settings)
+    live = streams.live_strategy_stream(spark, small_data, settings=settings).toArrow()
+    assert live.num_rows > 0
+    assert_same_rows(live, replayed.where(f"entry_ts >= '{RUN_DATE}'").toArrow())
+
+
 def test_ticks_from_before_the_run_date_only_warm_up(spark, tmp_path):
     prices = {"2024-03-26 15:29:30": 80.0, "09:15": 120.0, "09:16": 85.0, "09:17": 70.0}
     ticks = [tick(seq, stamp, price) for seq, (stamp, price) in enumerate(prices.items())]

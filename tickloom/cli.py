@@ -229,6 +229,7 @@ def _add_job(command: argparse.ArgumentParser, function: Callable) -> None:
             command.add_argument(flag, type=parse, default=parameter.default, required=required)
     if inspect.signature(function).return_annotation is StreamJob:
         command.add_argument("--source", required=True, help="folder in which the stream's Parquet files arrive")
+        command.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
         until = command.add_mutually_exclusive_group()
         until.add_argument("--catch-up", action="store_true", help="stop once the files at hand are processed")
         until.add_argument("--finish", action="store_true", help="catch up, then treat the stream as ended")
@@ -258,18 +259,21 @@ def _run_query(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _run_stream(stream_job: StreamJob, stream: DataFrame, options: argparse.Namespace) -> None:
+    if options.finish:
+        stream_job.catch_up(stream).end_input()
+    if options.finish or options.catch_up:
+        stream_job.catch_up(stream)
+    else:
+        stream_job.start(stream).awaitTermination()
+
+
 def _run_job(options: argparse.Namespace) -> None:
     spark, function = build_session(), JOBS[options.command]
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _own_parameters(function)}
     made = function(Inputs(spark, options.data, checked=True), Store(spark, options.store), **arguments)
     if isinstance(made, StreamJob):
-        stream = read_stream(spark, options.source, made.source)
-        if options.finish:
-            made.end_input()
-        if options.catch_up or options.finish:
-            made.catch_up(stream)
-        else:
-            made.start(stream).awaitTermination()
+        _run_stream(made, read_stream(spark, options.source, made.source, options.files_per_batch), options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

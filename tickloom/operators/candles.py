@@ -72,41 +72,46 @@ def trading_calendar(raw: DataFrame, run_date: date, symbol: str = BELLWETHER) -
 def _with_day_borders(bins: DataFrame, width: int) -> DataFrame:
     """Add the rows that let each day be filled on its own.
 
-    A day's last prices open, with a null ``second``, every day up to the next one that has candles.
-    A row without prices marks the end of the series.
+    A day's last bin is copied into every day up to the next one that has bins, and a row without
+    prices marks the end of the series.
     """
     next_day = F.lead("session_date").over(Window.partitionBy(*SERIES_KEY).orderBy("session_date"))
-    last_bins = bins.groupBy(*_SERIES_DAY).agg(*(F.max_by(name, "second").alias(name) for name in ("second", *PRICES)))
+    last_bins = bins.groupBy(*_SERIES_DAY).agg(*(F.max_by(name, "start").alias(name) for name in ("start", *PRICES)))
     last_bins = last_bins.withColumn("next_day", next_day)
     opened_days = "explode(sequence(session_date + 1, next_day)) AS session_date"
-    openings = last_bins.selectExpr(*SERIES_KEY, opened_days, *PRICES)
-    endings = last_bins.where("next_day IS NULL").selectExpr(*_SERIES_DAY, f"second + {width} AS second")
+    openings = last_bins.selectExpr(*SERIES_KEY, opened_days, "start", *PRICES)
+    endings = last_bins.where("next_day IS NULL").selectExpr(*_SERIES_DAY, f"start + {width} AS start")
     return bins.unionByName(openings, allowMissingColumns=True).unionByName(endings, allowMissingColumns=True)
 
 
-def resample_filled(candles: DataFrame, calendar: DataFrame, minutes: int = 5) -> DataFrame:
-    """Coarser candles without gaps, from each series' first bin to its last, on trading days and in session.
+def fill_gaps(bars: DataFrame, minutes: int, calendar: DataFrame) -> DataFrame:
+    """Bars of a period without gaps, from each series' first to its last, on trading days and in session.
 
-    An empty bin repeats the prices of the last occupied one, even from an earlier day, with volume 0
-    and ``filled`` set. Only the bins that will be kept are generated, however long a gap is.
+    A missing bar repeats the prices of the last one there is, even from an earlier day, with volume 0
+    and ``filled`` set. Only the bars that will be kept are generated, however long a gap is.
     """
     width = minutes * clock.MINUTE
-    if clock.DAY % width:
-        raise ValueError(f"{minutes} minutes do not divide a day")
-    second = F.floor(clock.second_of_day() / width) * width
-    grouped = candles.groupBy(*SERIES_KEY, clock.date_of().alias("session_date"), second.alias("second"))
-    bins = _with_day_borders(checkpoint(grouped.agg(*merged_prices(), merged_volume())), width)
+    times = clock.date_of().alias("session_date"), clock.epoch_seconds("ts").alias("start")
+    bins = _with_day_borders(checkpoint(bars.select(*SERIES_KEY, *times, *_NUMBERS)), width)
 
     # Each row's prices hold until the next row of its day, within the session.
-    opens, closes = clock.session_hours("exchange")
-    following = F.lead("second").over(Window.partitionBy(*_SERIES_DAY).orderBy(F.asc_nulls_first("second")))
+    midnight = F.unix_date("session_date").cast("bigint") * clock.DAY
+    opens, closes = (midnight + second for second in clock.session_hours("exchange"))
+    following = F.lead("start").over(Window.partitionBy(*_SERIES_DAY).orderBy("start"))
     return (
         lookup(bins, calendar, "session_date", "left_semi")
-        .withColumn("since", F.greatest("second", F.ceil(opens / width) * width))
+        .withColumn("since", F.greatest("start", opens + F.pmod(F.col("start") - opens, F.lit(width))))
         .withColumn("until", F.least(following, closes))
         .where("close IS NOT NULL AND since < until")
         .withColumn("slot", F.expr(f"explode(sequence(since, until - 1, {width}))"))
-        .withColumn("ts", clock.plus_seconds(F.col("session_date").cast("timestamp_ntz"), F.col("slot")))
-        .withColumn("filled", F.expr("slot IS DISTINCT FROM second"))
+        .withColumns({"ts": clock.from_epoch_seconds("slot"), "filled": F.expr("slot > start")})
         .selectExpr(*SERIES_KEY, "ts", *PRICES, "IF(filled, 0, volume) AS volume", "filled")
     )
+
+
+def clock_candles(candles: DataFrame, minutes: int = 5) -> DataFrame:
+    """``accepted_candles`` rolled up to clock intervals. For offsets and other periods use ``bars.resample``."""
+    if clock.DAY % (minutes * clock.MINUTE):
+        raise ValueError(f"{minutes} minutes do not divide a day")
+    intervals = candles.groupBy(*SERIES_KEY, clock.floor_time("ts", minutes * clock.MINUTE).alias("start"))
+    return intervals.agg(*merged_prices(), merged_volume()).withColumnRenamed("start", "ts")

@@ -66,7 +66,7 @@ def resample_fill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     """Gap-free five-minute candles from the vendor's data, for trading days and session hours."""
     raw = read_table(spark, data_dir, "raw_candles")
     minutes = candles.accepted_candles(candles.inspect_candles(raw.where("resolution = 'minute'")))
-    return candles.resample_filled(minutes, candles.trading_calendar(raw, run_date))
+    return candles.fill_gaps(candles.clock_candles(minutes, 5), 5, candles.trading_calendar(raw, run_date))
 
 
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

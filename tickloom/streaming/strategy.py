@@ -1,72 +1,43 @@
 """The band-reversal strategy on the live tick stream.
 
-Ticks are combined into slices of their minute inside the task that reads them, so that a busy symbol
-sends a few rows per task to its state, not all its ticks. (Spark allows no streaming aggregation in
-front of ``applyInPandasWithState``.) History is turned into candles by a batch job, and only the last
-few reach the state, through a second stream of notices. Time is the feed's own clock, ``received_at``;
-event-time timeouts bring it to the symbols that have gone quiet.
+Each symbol has a trader in Spark's state store, fed with ``slices`` of the ticks. History is turned into
+candles by a batch job, and only the last few reach the state, through a second stream of notices. Time
+is the feed's own clock, ``received_at``; event-time timeouts bring it to the symbols that have gone quiet.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
-from datetime import date, datetime
+from dataclasses import astuple
+from datetime import date
 from functools import partial
-from itertools import islice
 from math import inf
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickloom.functions import clock
-from tickloom.functions.columns import first_that_applies
-from tickloom.functions.prices import on_grid
+from tickloom.functions.clock import date_of
 from tickloom.operators.bars import INSTRUMENT, PRICES, complete, newest_rows
 from tickloom.operators.indicators import heikin_ashi
 from tickloom.operators.joins import lookup
 from tickloom.operators.masters import broker_options
 from tickloom.operators.series import with_indicators
 from tickloom.operators.strikes import with_trading_step
-from tickloom.operators.ticks import is_late, tick_faults
 from tickloom.sources.filesystem import FileSystem
-from tickloom.sources.scratch import cached, measured
+from tickloom.sources.scratch import cached
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Inputs
 from tickloom.strategy import universe
 from tickloom.strategy.option_orders import ORDER_SCHEMA, option_orders
 from tickloom.strategy.positions import EVENT_SCHEMA, event_log, readable_events
 from tickloom.strategy.settings import CONFIRM_WITHIN, Settings
+from tickloom.streaming import slices
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.trader import BarCloseTrader, IntrabarTrader, Slice
 
-# A slice's ``kind`` is one of these, or else the reason for which its ``n_ticks`` ticks were dropped.
-_PRICES_KIND, _CANDLE_KIND, _END_KIND = "prices", "candle", "end"
-_SLICE_SCHEMA = """
-    instrument_token bigint, kind string, due bigint, minute bigint, first_seq bigint, last_seq bigint,
-    open double, high double, low double, close double, n_ticks bigint, clock bigint"""
-_COMBINED = {
-    "first_seq": ("seq", "min"),
-    "last_seq": ("seq", "max"),
-    "open": ("price", "first"),
-    "high": ("price", "max"),
-    "low": ("price", "min"),
-    "close": ("price", "last"),
-    "n_ticks": ("seq", "count"),
-    "clock": ("arrival", "max"),
-}
-_BATCHES_COMBINED_AT_ONCE = 100
-# History counts as having arrived before every tick.
-_BEFORE_ALL_TICKS = -(2**63)
-
-
-def _combine_ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    key = [INSTRUMENT, "kind", "due", "minute"]
-    while chunk := list(islice(batches, _BATCHES_COMBINED_AT_ONCE)):
-        groups = pa.Table.from_batches(chunk).sort_by("seq").group_by(key, use_threads=False)
-        slices = groups.aggregate(list(_COMBINED.values())).select([*key, *map("_".join, _COMBINED.values())])
-        yield from slices.rename_columns([*key, *_COMBINED]).to_batches()
+_REPORT_SCHEMA = f"symbol string, events array<struct<{EVENT_SCHEMA}>>, dropped map<string, bigint>"
 
 
 def _trade_instrument(
@@ -74,29 +45,29 @@ def _trade_instrument(
 ) -> Iterator[pd.DataFrame]:
     """Feed one instrument's slices to its trader; report the events and the dropped ticks in one row."""
     trader = new_trader(state.get[0] if state.exists else None)
-    now, candles, dropped = state.getCurrentWatermarkMs() // 1000, [], {}
+    now, candles, dropped = state.getCurrentWatermarkMs() // 1000, [], Counter()
     for frame in () if state.hasTimedOut else frames:
         values = dict(zip(frame.columns, frame.to_numpy(object).T.tolist()))
-        if values["symbol"][0] is not None:
+        if pd.notna(values["symbol"][0]):
             trader.symbol, trader.expiry_day = values["symbol"][0], int(values["expiry_day"][0])
         parts = map(Slice, *map(values.get, Slice._fields))
         for part, kind, n_ticks in zip(parts, values["kind"], values["n_ticks"]):
-            if kind == _PRICES_KIND:
+            if kind == slices.MARKET:
                 trader.receive(part)
-            elif kind == _CANDLE_KIND:
+            elif kind == slices.CANDLE:
                 candles.append(part)
             elif n_ticks:
-                dropped[kind] = dropped.get(kind, 0) + n_ticks
-        now = inf if _END_KIND in values["kind"] else max(now, *values["clock"])
+                dropped[kind] += n_ticks
+        now = inf if slices.END in values["kind"] else max(now, *values["clock"])
     trader.warm_up(candles)
-    events = trader.advance(now)
+    events = [event._asdict() for event in trader.advance(now)]
+
     if trader.symbol is not None:
         state.update((trader.save(),))
         if (due := trader.next_due()) is not None:
             state.setTimeoutTimestamp(due * 1000 - 1)
     if events or dropped:
-        report = {"symbol": trader.symbol, "events": [event._asdict() for event in events], "dropped": dropped}
-        yield pd.DataFrame([report])
+        yield pd.DataFrame([{"symbol": trader.symbol, "events": events, "dropped": dict(dropped)}])
 
 
 class LiveStrategy(StreamJob):
@@ -104,8 +75,11 @@ class LiveStrategy(StreamJob):
 
     It appends orders to ``<name>_orders``, entries, marks and exits to ``<name>_events``, and the number
     of late, unknown and otherwise unusable ticks to ``<name>_dropped_ticks``. Batches must come in
-    ``seq`` order. Watchlist, contract lists and history are loaded when the job is made. If the stream
-    begins before the run date, ``ticks_from`` must say on which date; such ticks only warm up.
+    ``seq`` order. If the stream begins before the run date, ``ticks_from`` must say on which date; such
+    ticks only warm up.
+
+    Watchlist, contract lists and history are loaded once per run date, when its first job is made. A
+    resumed job keeps them and its settings, so that it sells exactly what was bought before the stop.
     """
 
     name, source = "live_strategy", "ticks"
@@ -122,72 +96,47 @@ class LiveStrategy(StreamJob):
     ):
         super().__init__(store)
         self.run_date, self.settings = run_date, settings
-        instruments, contracts = inputs["instruments"], inputs["contract_master"]
-        ready = universe.ready(universe.review_watchlist(inputs["watchlist"], instruments))
-        self.subscriptions = measured(with_trading_step(ready, contracts))
-        chains = self.subscriptions.selectExpr("symbol", "string(expiry) AS expiry_date")
-        self.options = measured(broker_options(lookup(contracts, chains, chains.columns, "left_semi")))
-        self.known_tokens = instruments.selectExpr(INSTRUMENT, "true AS known")
-
         self._notices = store.path(f"streams/{self.name}/notices")
-        path = f"{self._notices}/history-{run_date}"
-        if not FileSystem(store.spark, path).exists(f"{path}/_SUCCESS"):
-            history = universe.history_pull(inputs["minute_bars"], self.subscriptions, run_date)
-            self._history_notices(history, min(run_date, ticks_from or run_date)).write.mode("overwrite").parquet(path)
+        self._known_tokens = inputs["instruments"].selectExpr(INSTRUMENT, "true AS known")
+
+        session, files = f"streams/{self.name}/{run_date}", FileSystem(store.spark, store.root)
+        subscriptions, options = store.table(f"{session}/subscriptions"), store.table(f"{session}/options")
+        label = "_".join(f"{value:g}" for value in astuple(settings))
+        if not (begun_with := files.children(store.path(f"{session}/settings"))):
+            contracts = inputs["contract_master"]
+            ready = universe.ready(universe.review_watchlist(inputs["watchlist"], inputs["instruments"]))
+            watched = subscriptions.replace(with_trading_step(ready, contracts)).read()
+            chains = watched.selectExpr("symbol", "string(expiry) AS expiry_date")
+            options.replace(broker_options(lookup(contracts, chains, chains.columns, "left_semi")))
+            self._send_history(inputs["minute_bars"], watched, min(run_date, ticks_from or run_date))
+            files.make_folder(store.path(f"{session}/settings/{label}"))
+        elif begun_with != [label]:
+            raise ValueError(f"{run_date} was begun with the settings {begun_with[0]}, not {label}")
+        self.subscriptions, self.options = subscriptions.read(), options.read()
+
+    def _send_history(self, minute_bars: DataFrame, watched: DataFrame, ticks_from: date) -> None:
+        """Send the last candles that no tick can change, and the bars that ticks may still add to."""
+        history, settled = universe.history_pull(minute_bars, watched, self.run_date), date_of() < ticks_from
+        candles = with_indicators(complete(history.where(settled)), heikin_ashi(), keep=())
+        recent = newest_rows(candles, self.settings.band_period + CONFIRM_WITHIN).toDF(INSTRUMENT, "ts", *PRICES)
+        still_open = slices.from_bars(history.where(~settled).distinct(), slices.MARKET, self.trader.patience)
+        notices = slices.from_bars(recent, slices.CANDLE).unionByName(still_open)
+        notices.write.mode("overwrite").parquet(f"{self._notices}/history-{self.run_date}")
 
     def end_input(self) -> None:
         """Have the next batch treat every bar as finished and close all positions."""
-        blanks = {"ts": clock.wall_time(datetime.min), **{price: F.lit(0.0) for price in PRICES}}
-        notices = self._as_slices(self.subscriptions.withColumns(blanks), _END_KIND)
+        blanks = "CAST(expiry AS timestamp_ntz) AS ts", *(f"0D AS {price}" for price in PRICES)
+        notices = slices.from_bars(self.subscriptions.selectExpr(INSTRUMENT, *blanks), slices.END)
         notices.write.parquet(f"{self._notices}/end-{uuid.uuid4().hex}")
 
-    def _history_notices(self, history: DataFrame, ticks_from: date) -> DataFrame:
-        """The last candles that no tick can change, and the bars that ticks may still add to."""
-        settled = clock.date_of() < ticks_from
-        candles = with_indicators(complete(history.where(settled)), heikin_ashi(), keep=())
-        recent = newest_rows(candles, self.settings.band_period + CONFIRM_WITHIN).toDF(INSTRUMENT, "ts", *PRICES)
-        still_open = history.where(~settled).distinct()
-        return self._as_slices(recent, _CANDLE_KIND).unionByName(self._as_slices(still_open, _PRICES_KIND))
-
-    def _as_slices(self, bars: DataFrame, kind: str) -> DataFrame:
-        return bars.withColumn("minute", clock.epoch_seconds("ts")).selectExpr(
-            INSTRUMENT,
-            f"'{kind}' AS kind",
-            f"minute + {clock.MINUTE + self.trader.patience} AS due",
-            "minute",
-            *(f"{_BEFORE_ALL_TICKS}L AS {end}_seq" for end in ("first", "last")),
-            *PRICES,
-            "0L AS n_ticks",
-            "0L AS clock",
-        )
-
-    def _slices(self, ticks: DataFrame) -> DataFrame:
-        classified = ticks.withColumns(
-            {
-                "kind": first_that_applies({"late": is_late(), **tick_faults()}).otherwise(_PRICES_KIND),
-                "minute": clock.bin_number("exchange_timestamp", clock.MINUTE) * clock.MINUTE,
-                "arrival": clock.epoch_seconds("received_at"),
-                "price": on_grid("last_price"),
-            }
-        )
-        return classified.selectExpr(
-            INSTRUMENT,
-            "kind",
-            f"IF(kind = '{_PRICES_KIND}', {self.trader.tick_due}, 0) AS due",
-            f"IF(kind = '{_PRICES_KIND}', minute, 0) AS minute",
-            "seq",
-            "price",
-            "arrival",
-        ).mapInArrow(_combine_ticks, _SLICE_SCHEMA)
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        notices = self.store.spark.readStream.schema(_SLICE_SCHEMA).parquet(f"{self._notices}/*")
+        notices = self.store.spark.readStream.schema(slices.SCHEMA).parquet(f"{self._notices}/*")
         watched = self.subscriptions.selectExpr(INSTRUMENT, "symbol", "unix_date(expiry) AS expiry_day")
         new_trader = partial(self.trader, self.settings, (self.run_date - date(1970, 1, 1)).days)
         return (
-            self._slices(stream)
+            slices.from_ticks(stream, self.trader.tick_due)
             .unionByName(notices)
-            .join(self.known_tokens, INSTRUMENT, "left")
+            .join(self._known_tokens, INSTRUMENT, "left")
             .join(watched, INSTRUMENT, "left")
             .withColumn("kind", F.expr("IF(symbol IS NULL, IF(known, 'unwatched', 'unknown_token'), kind)"))
             .withColumn("feed_time", F.expr("timestamp_seconds(nullif(clock, 0))"))
@@ -195,7 +144,7 @@ class LiveStrategy(StreamJob):
             .groupBy(INSTRUMENT)
             .applyInPandasWithState(
                 partial(_trade_instrument, new_trader=new_trader),
-                outputStructType=f"symbol string, events array<struct<{EVENT_SCHEMA}>>, dropped map<string, bigint>",
+                outputStructType=_REPORT_SCHEMA,
                 stateStructType="trader string",
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
