@@ -102,6 +102,7 @@ def test_regimes_are_a_tight_and_settled_clustering(spark, store, medium_data):
     centres = days.groupby("regime")[["open_pos", "close_pos"]].mean().to_numpy()
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert len(centres) == 4
+    assert (np.diff(centres[:, 1] - centres[:, 0]) > 0).all()
     assert (distances.argmin(axis=1) == days.regime).mean() >= 0.97
     assert distances[np.arange(len(days)), days.regime].sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
     written = values(spark.read.parquet(store.path("regime_centres")))

@@ -3,26 +3,34 @@
 A day that opens at its low and closes at its high trended; one that opens and closes at the same end reversed.
 """
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import translate
 from tickloom.operators.bars import INSTRUMENT
 from tickloom.sources.scratch import checkpoint
 from tickloom.sources.store import Store
 
 
 def learn_regimes(daily_bars: DataFrame, store: Store, count: int = 4, seed: int = 1) -> DataFrame:
-    """Give each day that has a range its ``regime`` by k-means, and write ``regime_centres`` with their sizes."""
+    """Give each day that has a range its ``regime`` by k-means, and write ``regime_centres`` with their sizes.
+
+    Regimes are numbered from the one that falls most during the day to the one that rises most.
+    """
     places = (f"({price} - low) / (high - low) AS {price}_pos" for price in ("open", "close"))
     days = checkpoint(daily_bars.where("high > low").selectExpr(INSTRUMENT, "session_date", *places))
     if days.isEmpty():
         labelled = days.withColumn("regime", F.lit(0))
     else:
         points = days.withColumn("features", array_to_vector(F.array("open_pos", "close_pos")))
-        clustering = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, predictionCol="regime")
-        labelled = clustering.fit(points).transform(points).drop("features")
+        clustering = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3)
+        model = clustering.fit(points)
+        rises = [close - opened for opened, close in model.clusterCenters()]
+        numbers = {cluster: number for number, cluster in enumerate(np.argsort(rises).tolist())}
+        labelled = model.transform(points).select(*days.columns, translate("prediction", numbers).alias("regime"))
     centres = labelled.groupBy("regime").agg(
         F.expr("avg(open_pos) AS open_pos"), F.expr("avg(close_pos) AS close_pos"), F.expr("count(*) AS n_days")
     )

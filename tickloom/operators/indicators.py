@@ -7,11 +7,13 @@ and bands accept bars with missing prices; give the others ``bars.complete(...)`
 ``name`` or ``prefix`` sets the output columns, so that one indicator can be used with several periods.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
 from math import nan, sqrt
 from operator import add
 
+import numpy as np
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def _checked(period: int) -> int:
     return period
 
 
-def _rolling(aggregate, source: ColumnOrName, period: int, series: WindowSpec) -> Column:
+def _rolling(aggregate: Callable[..., Column], source: ColumnOrName, period: int, series: WindowSpec) -> Column:
     frame = series.rowsBetween(1 - _checked(period), 0)
     return F.when(F.count(source).over(frame) == period, aggregate(source).over(frame))
 
@@ -70,11 +72,11 @@ def _wilder(output: str, source: str, period: int, seed_rows: int = 1) -> Recurr
     return Recurrence(output, (source,), step, (0.0, 0.0), _PERIODS_TO_FORGET * period)
 
 
-def _formula(output: str, inputs: tuple[str, ...], formula) -> Recurrence:
+def _formula(output: str, inputs: tuple[str, ...], formula: Callable[..., np.ndarray]) -> Recurrence:
     return Recurrence(output, inputs, partial(steps.formula_step, formula=formula))
 
 
-def _from_window(name: str, source: str, lookback: int, value) -> Indicator:
+def _from_window(name: str, source: str, lookback: int, value: Callable[[WindowSpec], Column]) -> Indicator:
     return Indicator((source,), {name: name}, (lambda series: {name: value(series)},), lookback)
 
 
@@ -302,7 +304,7 @@ def adx(period: int = 14, smoothing: int = 14, name: str = "adx") -> Indicator:
     def activity(series: WindowSpec) -> dict[str, Column]:
         return {defined: F.when(_rolling(F.max, "_bar_range", period, series) > 0, 1.0)}
 
-    def imbalance(ups, downs, one_or_missing):
+    def imbalance(ups: np.ndarray, downs: np.ndarray, one_or_missing: np.ndarray) -> np.ndarray:
         return 100 * abs(ups - downs) / (ups + downs) * one_or_missing
 
     return Indicator(

@@ -4,10 +4,11 @@ Ordered work is cheapest with each key's rows in one task. The operators therefo
 reads only the key columns and is combined before the shuffle, and split only if a key is too large.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, Key, names
@@ -81,7 +82,7 @@ def earliest(rows: DataFrame, key: Key, order: str) -> DataFrame:
     return _one_per_key(rows, names(key), F.min_by, order)
 
 
-def _one_per_key(rows: DataFrame, key: list[str], choose, order: str) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: list[str], choose: Callable[..., Column], order: str) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     chosen = rows.groupBy(*key).agg(choose(F.expr(f"struct({', '.join(others)})"), order).alias("_row"))
     return chosen.selectExpr(*(name if name in key else f"_row.{name}" for name in rows.columns))
@@ -136,8 +137,8 @@ class Ordering:
         ranged = Bucketizer(splits=splits, inputCol=self.order, outputCol="_range").transform(rows)
         return checkpoint(ranged.withColumn("_range", F.col("_range").cast("int")))
 
-    def _window(self, *within: str):
+    def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.key, *within).orderBy(self.order)
 
-    def _across_ranges(self):
+    def _across_ranges(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy("_range")

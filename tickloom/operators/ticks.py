@@ -46,8 +46,8 @@ def tick_minutes(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     The others count, in ``n_ticks``, an instrument's unusable ticks of a day.
     """
     moment = F.expr("IF(fault IS NULL, exchange_timestamp, date(received_at))")
-    judged = ticks.withColumn("fault", first_that_applies(tick_faults()))
-    minutes = judged.groupBy(INSTRUMENT, "fault", clock.bin_number(moment, clock.MINUTE).alias("minute"))
+    rows = ticks.withColumn("fault", first_that_applies(tick_faults()))
+    minutes = rows.groupBy(INSTRUMENT, "fault", clock.bin_number(moment, clock.MINUTE).alias("minute"))
     summaries = minutes.agg(
         *bar_prices(),
         F.expr("max(volume) AS volume"),

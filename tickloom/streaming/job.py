@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickloom.sources.store import Store
+from tickloom.sources.store import Store, Table
 
 
 class StreamJob(ABC):
@@ -61,5 +61,5 @@ class StreamJob(ABC):
         """Batches take turns on two slots, so a retry still finds the carry that it started from."""
         self._carries().write_partition(carry, batch_id % 2)
 
-    def _carries(self):
+    def _carries(self) -> Table:
         return self.store.table(f"streams/{self.name}/carry", "slot")
