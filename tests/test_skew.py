@@ -48,7 +48,8 @@ def test_ordering_splits_a_hot_key_into_ranges(spark, configure):
     assert values(found, "key", "position", "previous", "number") == expected
 
 
-def test_changes_of_a_hot_key_across_batches(spark, configure):
+@pytest.mark.parametrize("stretch", [None, "seq DIV 12"])
+def test_changes_of_a_hot_key_across_batches(spark, configure, stretch):
     configure(HOT_KEY_ROWS_SETTING, 40)
     chance = random.Random(1)
     log = [(chance.choice("aaab"), order, chance.choice([1, 1, 1, 2])) for order in range(300)]
@@ -60,9 +61,9 @@ def test_changes_of_a_hot_key_across_batches(spark, configure):
             last[key] = value, count + 1
 
     found, carry = [], None
-    for batch in (log[:200] + [log[50]] * 100, log[150:]):
+    for batch in (log[:200] + [log[50]] * 100, log[150:200:3] + log[200:]):
         rows = spark.createDataFrame(batch, "key string, seq bigint, value int")
-        changes, carry = find_changes(rows, carry, "key", "seq", "value")
+        changes, carry = find_changes(rows, carry, "key", "seq", "value", stretch and F.expr(stretch))
         found += values(changes, "key", "seq", "previous", "change_no")
     assert sorted(found) == sorted(expected)
 

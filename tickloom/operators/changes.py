@@ -1,37 +1,50 @@
 """Reduce a log of observations to the ones that change something, one batch at a time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup
-from tickloom.operators.skew import Ordering
+from tickloom.operators.skew import Census, Ordering
 from tickloom.sources.scratch import checkpoint
 
 
+def _after_carry(rows: DataFrame, carry: DataFrame | None, key: str, order: str) -> DataFrame:
+    """The rows that are new, with their key's ``last_value`` and ``n_changes`` so far."""
+    if carry is None:
+        return rows.withColumns({"last_value": F.lit(None), "n_changes": F.lit(0)})
+    return lookup(rows, carry, key).where(f"last_order IS NULL OR {order} > last_order").drop("last_order")
+
+
+def _thinned(rows: DataFrame, key: str, order: str, value: str, stretch: Column | None) -> DataFrame:
+    """Drop rows that cannot be changes: repeated values within each stretch if those fit a task, else copies."""
+    if stretch is None or Census.of(rows, key, stretch).has_hot_key:
+        return rows.dropDuplicates([key, order])
+    before = F.lag(value).over(Window.partitionBy(key, stretch).orderBy(order))
+    return rows.withColumn("_before", before).where(f"{value} IS DISTINCT FROM _before").drop("_before")
+
+
 def find_changes(
-    rows: DataFrame, carry: DataFrame | None, key: str, order: str, value: str
+    rows: DataFrame, carry: DataFrame | None, key: str, order: str, value: str, stretch: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Each key's first row and those whose ``value`` differs from the row before; and the next carry.
 
     Changes get ``previous`` and a ``change_no`` from 1. ``value`` must not be null, but may be a struct
     of nullable fields. A carry has one row per key. Rows that do not come after it are ignored.
+    A ``stretch`` that never falls as ``order`` rises, like the minute of arrival, makes hot keys cheaper.
     """
-    ordering = Ordering.of(rows, key, order)
+    census = Census.of(rows, key)
     seen = rows.selectExpr(key, f"{order} AS last_order")
-    if ordering.cuts:
-        rows = rows.dropDuplicates([key, order])
-    if carry is None:
-        rows = rows.withColumns({"last_value": F.lit(None), "n_changes": F.lit(0)})
-    else:
-        rows = lookup(rows, carry, key).where(f"last_order IS NULL OR {order} > last_order").drop("last_order")
+    rows = _after_carry(rows, carry, key, order)
+    if census.has_hot_key:
+        rows = checkpoint(_thinned(rows, key, order, value, stretch))
+        census = Census.of(rows, key)
+    ordering = Ordering.of(rows, key, order, census)
+
     changed = (
         ordering.with_previous(rows, value, "previous")
         .withColumn("previous", F.coalesce("previous", "last_value"))
         .where(f"{value} IS DISTINCT FROM previous")
     )
-    if ordering.cuts:
-        changed = checkpoint(changed)
-        ordering = Ordering.of(changed, key, order)
     changes = checkpoint(
         ordering.with_number(changed, "change_no")
         .withColumn("change_no", F.expr("change_no + coalesce(n_changes, 0)"))

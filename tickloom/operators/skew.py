@@ -101,10 +101,10 @@ class Ordering:
     cuts: list[float]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Key, order: str) -> "Ordering":
-        """Measure the rows. The result serves them and any subset of them."""
+    def of(cls, rows: DataFrame, key: Key, order: str, census: Census | None = None) -> "Ordering":
+        """Measure the rows, unless that is done. The result serves them and any subset of them."""
         key = names(key)
-        census = Census.of(rows, *key)
+        census = census or Census.of(rows, *key)
         if not census.has_hot_key:
             return cls(key, order, [])
         ranges = min(census.total // block_rows(rows.sparkSession) + 1, _MAX_RANGES)

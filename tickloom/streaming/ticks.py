@@ -117,7 +117,8 @@ class AtmChanges(StreamJob):
             "symbol", "seq", "received_at", strike_near(on_grid("last_price"), "step").alias("atm_strike")
         )
         carry = self.load_carry(self.carry_schema, batch_id)
-        changes, carry = find_changes(strikes, carry, "symbol", "seq", "atm_strike")
+        stretch = clock.bin_number("received_at", clock.MINUTE)
+        changes, carry = find_changes(strikes, carry, "symbol", "seq", "atm_strike", stretch)
         self.append(self.name, changes.withColumnRenamed("previous", "previous_strike"), batch_id)
         self.save_carry(carry, batch_id)
 
