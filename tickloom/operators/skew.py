@@ -41,11 +41,17 @@ def hot_keys(rows: DataFrame, key: list[str], limit: int | None = None) -> DataF
     return rows.groupBy(*key).count().where(f"count > {limit or hot_key_rows(rows.sparkSession)}")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before a step that multiplies them. Spark would go by their size before it."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks)
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or of cores if there are more of those."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *key: ColumnOrName) -> DataFrame:
+    """Deal rows out to all tasks, by a key if one is given, before a step that costs far more than their size.
+
+    Adaptive execution would go by the bytes before that step and merge the partitions.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *key)
 
 
 @dataclass(frozen=True)

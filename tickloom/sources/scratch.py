@@ -32,15 +32,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows now into a Parquet table, whose later reads fetch only the columns they need."""
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Write a derived dimension out and read it back.
 
     Spark then plans with its real size: it broadcasts it if that is under the session's threshold,
     which spares the other side of the join its shuffle, and shuffles both sides if not.
     """
-    path = new_folder(rows.sparkSession, "dimension")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written(rows, "dimension")
 
 
 @contextmanager
