@@ -1,0 +1,31 @@
+"""Telling rows apart when ids may be null or repeated, in a way that a retried task reproduces."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.llm.batches import whole_text
+
+# A row that was repeated more often is written out in lots of this size, so that no array grows with the count.
+_COPIES_AT_ONCE = 65_536
+
+
+def row_key() -> Column:
+    """128 bits that identify a document's id and text. Rows with the same key are called repeated."""
+    labelled = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), whole_text())
+    return F.unhex(F.substring(F.sha2(labelled, 256), 1, 32))
+
+
+def once_per_copy(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` says, with ``copy`` counting from 0 and ``is_first`` set on one."""
+    return (
+        rows.withColumn("copy", F.explode(F.expr(f"sequence(0L, copies - 1, {_COPIES_AT_ONCE})")))
+        .withColumn("copy", F.explode(F.expr(f"sequence(copy, least(copy + {_COPIES_AT_ONCE}, copies) - 1)")))
+        .withColumn("is_first", F.col("copy") == 0)
+    )
+
+
+def keep_listed(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each ``row_key`` that ``verdicts`` marks as ``kept``. Texts are shuffled once."""
+    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("document")).dropDuplicates(["row_key"])
+    kept = verdicts.where("kept").select("row_key")
+    return keyed.join(kept, "row_key", "left_semi").select("document.*")
