@@ -1,7 +1,7 @@
 """Ordered work per key that stays spread out when one key holds much of the data.
 
-Ordered work is cheapest with each key's rows in one task. The operators therefore count first, which
-reads only the key columns and is combined before the shuffle, and split only if a key is too large.
+Ordered work is cheapest with each key's rows in one task. The operators therefore count first, which reads
+only the columns of the key and of any filter and is combined before the shuffle, and split only if a key is too large.
 """
 
 from collections.abc import Callable
@@ -23,8 +23,6 @@ _BLOCKS_PER_HOT_KEY = 5
 # Beyond this many ranges the ranges grow instead, which keeps the quantile sketch small.
 _MAX_RANGES = 20_000
 
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 20_000, 1_000_000
-
 
 def hot_key_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may be handed before the key is split."""
@@ -66,17 +64,6 @@ class Census:
         total, largest = rows.groupBy(*key).count().selectExpr("sum(count)", "max(count)").first()
         return cls(total or 0, (largest or 0) > hot_key_rows(rows.sparkSession))
 
-    def distribute(self, rows: DataFrame, *key: str) -> DataFrame:
-        """Partition about that many rows by a key.
-
-        Adaptive execution sizes partitions by bytes. Bars compress so well that it would leave most
-        cores idle on a modest input, so such an input is spread by its number of rows instead.
-        """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self.total > cores * _MOST_ROWS_PER_TASK:
-            return rows.repartition(*key)
-        return rows.repartition(min(cores, 2 + self.total // _FEWEST_ROWS_PER_TASK), *key)
-
 
 def latest(rows: DataFrame, key: Key, order: str) -> DataFrame:
     """Each key's row with the highest ``order``, reduced before the shuffle."""

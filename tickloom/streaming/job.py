@@ -18,7 +18,6 @@ class StreamJob(ABC):
 
     name: str
     source: str
-    uses_state_store = False
 
     def __init__(self, store: Store):
         self.store = store

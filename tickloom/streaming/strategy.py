@@ -83,7 +83,6 @@ class LiveStrategy(StreamJob):
     """
 
     name, source = "live_strategy", "ticks"
-    uses_state_store = True
     trader = BarCloseTrader
 
     def __init__(

@@ -53,7 +53,6 @@ class FinishedBars(StreamJob):
     """
 
     name, source = "finished_bars", "ticks"
-    uses_state_store = True
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(F.isnotnull("last_price") & ticks.after_open() & ~ticks.is_late())
