@@ -34,7 +34,6 @@ from tickloom.llm.batches import (
     whole_text,
 )
 from tickloom.llm.identity import once_per_copy, row_key
-from tickloom.operators.skew import spread
 from tickloom.sources.scratch import written
 
 # The split pattern that belongs to the public 50k byte-level rank files.

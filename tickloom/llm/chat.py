@@ -146,11 +146,10 @@ def _loss_spans(turns: Column, first: Column, template: Template) -> Column:
 
     def advance(state: Column, turn: Column) -> Column:
         size = F.length(turn["text"])
-        span = F.struct(
-            (state["at"] + turn["header"]).alias("start"), (size - turn["header"] - len(template.closing)).alias("length")
-        )
+        start, length = state["at"] + turn["header"], size - turn["header"] - len(template.closing)
+        span = F.struct(start.alias("start"), length.alias("length"))
         spans = F.when(turn["target"], F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct((state["at"] + size).alias("at"), spans.alias("spans"))
 
-    start = F.struct(first.alias("at"), F.array().cast("array<struct<start int, length int>>").alias("spans"))
-    return F.aggregate(turns, start, advance, lambda state: state["spans"])
+    initial = F.struct(first.alias("at"), F.array().cast("array<struct<start int, length int>>").alias("spans"))
+    return F.aggregate(turns, initial, advance, lambda state: state["spans"])
