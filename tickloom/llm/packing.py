@@ -35,7 +35,8 @@ _MESSAGES = pa.schema(
 @dataclass(frozen=True)
 class Evolution:
     """The effort of the search: per pool of about ``pool_size`` pieces, ``islands`` populations of ``population``
-    packings, which each have up to ``children`` children in each of ``epochs`` epochs.
+    packings, which each have up to ``children`` children in each of ``epochs`` epochs. An island rests once it
+    has reached the lower bound.
 
     Pools cost about half a sequence each, because each ends in its own partly filled one.
     """
@@ -44,7 +45,7 @@ class Evolution:
     islands: int = 4
     population: int = 4
     epochs: int = 3
-    children: int = 40
+    children: int = 300
     seed: int = 0
 
     def __post_init__(self) -> None:
