@@ -2,23 +2,24 @@
 
 import os
 from array import array
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickloom.llm.batches import PerWorker, Words, bytes_of
+from tickloom.llm.batches import PerWorker, Words, bytes_of, from_bytes, lists_of
 
-# A worker remembers this many words, of at most this many characters; about 100 MB.
-CACHED_WORDS, LONGEST_CACHED_WORD = 600_000, 64
+# The room that a worker has for remembered words and their ids.
+CACHE_BYTES = 32 << 20
 
-_TEXTS_PER_CALL = 2000
+_WORDS_PER_LINE = 32
+_PUNCTUATION = ".,;:!?"
 
 # Every kind of ASCII white space between letters, digits, marks and punctuation.
-_PROBE = " It's  42\tdegrees,\r\nΟΔΟΣ ́a 's\x0b\x0c1 2 . . 語 語 \n"
+_PROBE = " It's  42\tdegrees, a. b; c: d?!\r\nΟΔΟΣ ́a 's\x0b\x0c1 2 . . 語 語 \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,8 +35,9 @@ def vocabulary_size(path: str) -> int:
 class TextEncoder:
     """Encodes without added special tokens, truncation or padding, and appends ``end_id`` to every text.
 
-    Many tokenizers discard white space, so that a text's ids are those of its words in a row. If a probe shows
-    that, each distinct word is encoded once, which is several times faster. Any other tokenizer gets whole texts.
+    A tokenizer that marks the ends of words and discards white space gives a text the ids of its words in a row.
+    If a probe confirms that, each distinct word is encoded once, which is several times faster. Any other
+    tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -45,8 +47,12 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-        self._known: dict[str, bytes] = {}
+        self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if mark else {}
+        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(mark)])
+        by_word = mark and self._ids_of_words(pa.array(_PROBE.split())).to_pylist()
+        self._by_word = bool(by_word) and [b"".join(by_word)] == self._encode(pa.array([_PROBE])).to_pylist()
 
     @classmethod
     def per_worker(cls, spark: SparkSession, path: str, end_id: int) -> PerWorker:
@@ -57,25 +63,47 @@ class TextEncoder:
         """All ids end to end, and each text's offset in them."""
         if self._by_word:
             words = Words.of(texts)
-            data, offsets = bytes_of(self._look_up(words.distinct).take(words.indices))
+            data, offsets = bytes_of(self._ids_of_words(words.distinct).take(words.indices))
             offsets = offsets[words.offsets]
         else:
-            data, offsets = bytes_of(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
+            data, offsets = bytes_of(self._encode(texts))
         ids, offsets = data.view(np.int32), offsets // 4
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """A word and the punctuation after its last letter are looked up apart, which leaves fewer unknown."""
+        data, offsets = bytes_of(words)
+        stems = pc.ascii_rtrim(words, _PUNCTUATION)
+        last_bytes = pc.binary_slice(stems.cast(pa.binary()), -1).view(pa.string())
+        cuts = np.where(pc.ascii_is_alpha(last_bytes), offsets[:-1] + pc.binary_length(stems).to_numpy(), offsets[1:])
+        halves = from_bytes(data, np.insert(offsets, np.arange(1, len(offsets)), cuts), pa.string()).dictionary_encode()
+        data, offsets = bytes_of(self._look_up(halves.dictionary).take(halves.indices))
+        return from_bytes(data, offsets[::2], pa.binary())
+
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(places, self._encode([words[place] for place in places])):
-            found[place] = ids
+        # The remembered words are run against a table of the asked ones, which is small enough to stay in cache.
+        asked = pc.index_in(self._known["word"], distinct).fill_null(-1).to_numpy()
+        hits, rows = np.flatnonzero(asked >= 0), np.full(len(distinct), -1)
+        rows[asked[hits]] = hits
+        missing, is_plain = rows < 0, pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(missing & is_plain), np.flatnonzero(missing & ~is_plain)
+        new = np.concatenate([plain, others])
+        rows[new] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._encode_plain_words(distinct.take(plain)), self._encode(distinct.take(others))])
+        known = pa.concat_batches([self._known, pa.record_batch({"word": distinct.take(new), "ids": ids})])
         # Frequent words turn up early, so a full cache is simply left as it is.
-        new = ((words[place], found[place]) for place in places if len(words[place]) <= LONGEST_CACHED_WORD)
-        self._known.update(islice(new, CACHED_WORDS - len(self._known)))
-        return pa.array(found, pa.large_binary())
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        lots = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        return [array("i", text.ids).tobytes() for lot in lots for text in encode(lot, add_special_tokens=False)]
+        if known.nbytes <= CACHE_BYTES:
+            self._known = known
+        return known["ids"].take(rows)
+
+    def _encode_plain_words(self, words: pa.Array) -> pa.Array:
+        """Each text costs the library about as much as a word, so words go in lines that are cut at the word ends."""
+        lines = lists_of(words, np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words)))
+        ids = bytes_of(self._encode(pc.binary_join(lines, " ")))[0].view(np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        return from_bytes(ids, 4 * np.append(0, ends), pa.binary()) if len(ends) == len(words) else self._encode(words)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as 32-bit integers in a byte string."""
+        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([array("i", text.ids).tobytes() for text in encoded], pa.binary())
