@@ -33,12 +33,16 @@ SCRIP_HEADER = {
     "strikePrice": "strike_price",
 }
 
+# What ends the lines of the files written here.
+LINE_END = "\n"
+
 _INDEX_FOLDER = "exchange=INDICES"
 _READ = {"escape": '"', "multiLine": True}
 # A file whose quoted text may span lines is read by one task, so no file is allowed to grow large.
 _WRITE = {
     "escape": '"',
     "quoteAll": True,
+    "lineSep": LINE_END,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 1_000_000,
@@ -58,12 +62,13 @@ def write_watchlist(watchlist: DataFrame, path: str) -> None:
     watchlist.orderBy("line_no").select("symbol", "lots").write.options(**_WRITE).csv(path)
 
 
-def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
+def read_watchlist(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read a headerless ``symbol,lots`` file, or a folder of them, skipping blank lines.
 
-    ``line_no`` is the pair of file name and place in the file, which sorts as the lines do.
+    ``line_no`` is the pair of file name and place in the file, which sorts as the lines do. Unless ``line_end``
+    is given, a file's first line break is taken for it, which goes wrong if that lies inside a quoted symbol.
     """
-    lines = spark.read.options(**_READ).schema("symbol string, lots string").csv(path)
+    lines = spark.read.options(**_READ).schema("symbol string, lots string").csv(path, lineSep=line_end)
     place = F.struct(F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("place"))
     return lines.select(place.alias("line_no"), "symbol", "lots")
 
