@@ -1,8 +1,10 @@
 import shutil
+from functools import partial
 
 import pytest
 
 from tests.builders import table, values
+from tickloom.operators.skew import latest
 from tickloom.sources import csv_files
 from tickloom.sources.scratch import new_folder
 from tickloom.sources.store import Store, Table
@@ -33,6 +35,15 @@ def test_upsert_writes_only_the_partitions_that_change(store, rows):
     assert ["part=a" in path for path in before & set(stored.inputFiles())] == [True]
 
 
+def test_accumulated_versions_are_compacted_only_where_they_pile_up(store, rows):
+    target, newest = store.table("notes", "part"), partial(latest, key="id", order="version")
+    (quiet,) = target.accumulate(rows((0, "quiet", 0, "")), newest).read().inputFiles()
+    for version in range(10):
+        stored = target.accumulate(rows((1 + version % 2, "busy", version, "")), newest).read()
+    assert values(newest(stored), "id", "version") == [(0, 0), (1, 8), (2, 9)]
+    assert quiet in stored.inputFiles() and len(stored.inputFiles()) == 4
+
+
 def test_an_upsert_stopped_while_swapping_loses_nothing(store, rows, monkeypatch):
     target = store.table("notes", "part")
     target.upsert(rows((1, "a", 1, "first")), ["id"])
@@ -72,6 +83,15 @@ def test_watchlist_file_keeps_its_line_order(spark, tmp_path):
     assert [(row.symbol, row.lots) for row in lines.collect()] == [("B", "1"), ("A ", "2.0"), ("C,D", None), ("B", "3")]
 
 
+@pytest.mark.parametrize("first", ["NIFTY\r", "A\rB", "A\r\nB"])
+def test_a_line_break_in_the_first_symbol_is_not_taken_for_the_line_end(spark, tmp_path, first):
+    written = [(first, "2\r"), ("C\nD", "1")]
+    lines = table(spark, "watchlist", [dict(line_no=n, symbol=s, lots=lots) for n, (s, lots) in enumerate(written)])
+    csv_files.write_watchlist(lines, str(tmp_path / "list"))
+    read_back = csv_files.read_watchlist(spark, str(tmp_path / "list"), csv_files.LINE_END)
+    assert values(read_back, "symbol", "lots") == sorted(written)
+
+
 def test_text_survives_a_trip_through_csv(spark, tmp_path):
     # Awkward names made up for the test.
     names = ['"', "a\rb", "a\r\nb", "\n", "\t", " ", ",", '\\"', "\\", "null", "NaN", "x\0y", "\ufeffx", "y" * 50_000]

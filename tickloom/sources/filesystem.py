@@ -18,6 +18,10 @@ class FileSystem:
         entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The length in bytes of each file in a folder."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._files.listStatus(self._path(folder))}
+
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 

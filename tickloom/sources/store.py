@@ -1,5 +1,7 @@
 """The result store: a folder of plain Parquet tables that any Spark job can read."""
 
+import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -14,6 +16,12 @@ from tickloom.sources.scratch import cached, checkpoint, new_folder
 _STORE_MARK = "_TICKLOOM_STORE"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The files of one write share the identifier in their names.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
+# An accumulating partition is compacted after the first number of writes if it has doubled, else after the second.
+_FEWEST_WRITES, _MOST_WRITES = 8, 128
+
 
 class Table:
     """One table of a store, partitioned by at most one column. It expects one writer at a time.
@@ -98,11 +106,34 @@ class Table:
             self._swap_in(combine(self._partitions_of(rows), rows))
         return self
 
+    def accumulate(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> "Table":
+        """Upsert at the cost of the batch: append the rows as new versions, which readers ``combine`` with the old.
+
+        ``combine`` must leave one row per key and must not mind a row twice, which makes a repeated batch harmless.
+        A partition that has gathered many writes is first replaced by its combined rows.
+        """
+        folders = self._partition_folders() if self._has_rows(rows.schema) else {}
+        if not folders:
+            return self._write(rows, None)
+        with cached(rows):
+            touched = (folders[value] for value in self._values(rows) & folders.keys())
+            if crowded := list(filter(self._is_crowded, touched)):
+                self._swap_in(combine(self._scan(rows.schema, crowded)))
+            return self._write(rows, None)
+
+    def _is_crowded(self, folder: str) -> bool:
+        writes = Counter()
+        for name, size in self._files.file_sizes(folder).items():
+            if match := _WRITE_ID.match(name):
+                writes[match[1]] += size
+        has_doubled = writes.total() >= 2 * max(writes.values(), default=0)
+        return len(writes) >= (_FEWEST_WRITES if has_doubled else _MOST_WRITES)
+
     def _swap_in(self, rows: DataFrame) -> None:
         """Replace partitions by rows derived from them.
 
         Spark swaps partitions one by one, so the rows are first written beside the table. If the job
-        is stopped during the swap, the next upsert or merge finishes it from there.
+        is stopped during the swap, the next write of a batch finishes it from there.
         """
         rows.write.mode("overwrite").parquet(f"{self.path}.swap/rows")
         self._files.set_flag(f"{self.path}.swap/unfinished", True)
@@ -130,12 +161,15 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).selectExpr(*schema.names)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> "Table":
+    def _write(self, rows: DataFrame, overwrite_mode: str | None) -> "Table":
+        """Overwrite all partitions ("static"), those of the rows ("dynamic"), or none."""
         writer = rows.write
         if self.partition_by:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        if overwrite_mode:
+            writer = writer.option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite" if overwrite_mode else "append").parquet(self.path)
         self._schema = rows.schema
         return self
 
