@@ -37,9 +37,12 @@ def without_floods(bars: DataFrame, days: Census, key: Key = INSTRUMENT) -> Data
     return bars.dropDuplicates([*names(key), "ts"]) if days.has_hot_key else bars
 
 
-def by_day(bars: DataFrame, key: Key = INSTRUMENT) -> DataFrame:
-    """Distinct bars with ``session_date``, partitioned so that work per day needs no further shuffle."""
-    day, days = [*names(key), "session_date"], count_days(bars, key)
+def by_day(bars: DataFrame, key: Key = INSTRUMENT, census: Census | None = None) -> DataFrame:
+    """Distinct bars with ``session_date``, partitioned so that work per day needs no further shuffle.
+
+    A ``census`` of the whole series that found none too long spares counting their days.
+    """
+    day, days = [*names(key), "session_date"], census if census and not census.has_hot_key else count_days(bars, key)
     dated = without_floods(bars, days, key).withColumn("session_date", clock.date_of())
     return dated.repartition(*day).dropDuplicates([*day, "ts"])
 
@@ -141,7 +144,7 @@ def opening_range_breakouts(bars: DataFrame, end: time = OPENING_RANGE_END, key:
     )
 
 
-def with_vwap(bars: DataFrame, key: Key = INSTRUMENT) -> DataFrame:
+def with_vwap(bars: DataFrame, key: Key = INSTRUMENT, census: Census | None = None) -> DataFrame:
     """Add ``session_date`` and the day's running volume-weighted close.
 
     It is null on a bar without close or volume, and until something has been traded.
@@ -149,7 +152,7 @@ def with_vwap(bars: DataFrame, key: Key = INSTRUMENT) -> DataFrame:
     day = Window.partitionBy(*names(key), "session_date").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     turnover = F.expr("close * volume")
     vwap = F.try_divide(F.sum(turnover).over(day), F.sum("volume").over(day))
-    return by_day(bars, key).withColumn("vwap", F.when(turnover.isNotNull(), vwap))
+    return by_day(bars, key, census).withColumn("vwap", F.when(turnover.isNotNull(), vwap))
 
 
 def newest_rows(rows: DataFrame, count: int, key: Key = INSTRUMENT) -> DataFrame:

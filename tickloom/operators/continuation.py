@@ -10,7 +10,6 @@ from tickloom.operators.bars import INSTRUMENT, newest_rows
 from tickloom.operators.joins import lookup
 from tickloom.operators.recurrences import OWN, STATE, no_state
 from tickloom.operators.series import Indicator, Series, columns_read
-from tickloom.operators.skew import Census
 from tickloom.sources.schemas import require_columns
 
 
@@ -48,5 +47,5 @@ class Continuation:
         return bars.select(*self._bar_columns, no_state().alias(STATE)).schema
 
     def output_schema(self, bars: DataFrame) -> StructType:
-        unmeasured = Series(bars, self.key, Census(total=0, has_hot_key=False), has_repeats=False)
+        unmeasured = Series(bars, self.key, has_repeats=False)
         return unmeasured.compute(*self.indicators, keep=()).rows.schema

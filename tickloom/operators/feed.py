@@ -11,6 +11,8 @@ from tickloom.functions.columns import named, translate
 from tickloom.functions.payloads import with_json_object
 from tickloom.market import UTC_OFFSET
 from tickloom.operators.joins import as_of_join, lookup
+from tickloom.operators.skew import Ordering
+from tickloom.sources.scratch import checkpoint, measured
 
 # Message kinds (key "t") that carry a quote, and the route of each.
 ROUTES = {"tk": "market_subscribe", "tf": "market_tick", "dk": "depth_subscribe", "df": "depth_tick"}
@@ -19,6 +21,10 @@ CONNECTION_ACK = "ck"
 QUOTE_KEY = ("exchange", "token")
 BOOK_FIELDS = ("symbol_name", "feed_time", "ltp", "open", "high", "low", "close", "volume", "oi")
 
+# The keys of a depth message for the best bid and ask, and for the quantities at the five levels of either side.
+BEST_BID, BEST_ASK = "bp1", "sp1"
+BID_QUANTITIES, ASK_QUANTITIES = ([f"{side}q{level}" for level in range(1, 6)] for side in "bs")
+
 
 def _exchange_time(epoch_text: Column) -> Column:
     """Whole Unix seconds as exchange wall time; null outside the years 1 to 9999."""
@@ -108,14 +114,45 @@ def quote_book(quotes: DataFrame) -> DataFrame:
 def with_last_quote(rows: DataFrame, quotes: DataFrame, contract: Sequence[str], moment: str) -> DataFrame:
     """Add ``quote``: ``ltp`` and ``received_at`` of the last priced quote received by ``moment``.
 
-    ``contract`` names the rows' exchange and token columns, both text. Equal questions are asked once.
+    ``contract`` names the rows' exchange and token columns, both text. Equal questions are asked once, and
+    quotes of contracts that no row asks for are dropped before anything is sorted.
     """
     key = [*contract, moment]
+    asked = measured(rows.select(*contract).distinct().toDF(*QUOTE_KEY))
     prices = (
-        quotes.dropna(subset=[*QUOTE_KEY, "ltp"])
+        lookup(quotes.where("ltp IS NOT NULL"), asked, QUOTE_KEY, "left_semi")
         .groupBy(*QUOTE_KEY, "received_at")
         .agg(F.struct(last_known("ltp").alias("ltp"), "received_at"))
         .toDF(*key, "quote")
     )
     questions = rows.select(*key).dropna().distinct()
     return lookup(rows, as_of_join(questions, prices, contract, moment, ["quote"], 5 * clock.MINUTE), key)
+
+
+def depth_liquidity(messages: DataFrame) -> DataFrame:
+    """Per contract and date of the depth feed: the spread and the resting quantities, weighted by how long they stood.
+
+    Each date starts with an empty book, in which a field keeps its last readable value. A book lasts until the
+    contract's next message and counts only while it has a positive bid that is not above the ask.
+    """
+    day, fields = [*QUOTE_KEY, "session_date"], [BEST_BID, BEST_ASK, *BID_QUANTITIES, *ASK_QUANTITIES]
+    depth = route_messages(messages).where(F.col("route").isin(ROUTES["dk"], ROUTES["df"]))
+    identity = dict(zip(day, ("fields.e", "fields.tk", clock.date_of("received_at"))))
+    levels = {key: text.decimal_number(f"fields.{key}") for key in fields}
+    updates = checkpoint(depth.select(*named(identity), "msg_seq", "received_at", *named(levels)).dropna(subset=day))
+
+    # Every message ends the book that stood before it.
+    standing = {f"old_{name}": name for name in (*fields, "received_at")}
+    books = Ordering.of(updates, day, "msg_seq").with_last_before(updates, standing)
+    bid, ask = F.col(f"old_{BEST_BID}"), F.col(f"old_{BEST_ASK}")
+    lasted = F.when((bid > 0) & (bid <= ask), F.expr("CAST(received_at - old_received_at AS decimal(11, 6))"))
+
+    def resting(keys: list[str]) -> Column:
+        return sum(F.coalesce(f"old_{key}", F.lit(0.0)) for key in keys)
+
+    weighted = {"avg_spread": ask - bid, "avg_bid_qty": resting(BID_QUANTITIES), "avg_ask_qty": resting(ASK_QUANTITIES)}
+    return books.groupBy(*day).agg(
+        F.count("*").alias("n_messages"),
+        F.coalesce(F.sum(lasted).cast("double"), F.lit(0.0)).alias("quoted_seconds"),
+        *(F.try_divide(F.sum(value * lasted), F.sum(lasted)).alias(name) for name, value in weighted.items()),
+    )

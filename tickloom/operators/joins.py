@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, bin_number
 from tickloom.functions.columns import Key, names
-from tickloom.operators.skew import hot_key_rows, hot_keys, spread
+from tickloom.operators.skew import hot_key_rows, spread
 from tickloom.sources.scratch import measured
 
-# A request with many matches is reckoned to weigh as much as this many plain rows.
-_REQUEST_WEIGHT = 50
-
 # Strikes are bucketed on a log scale, about 3% of the price to a bucket; the two ends are open.
 _BUCKETS_PER_LOG_UNIT = 32
 _BUCKETED_STRIKES = (0.01, 1e7)
@@ -35,15 +32,16 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Key, how: str = "left") ->
 def fan_out(requests: DataFrame, matches: DataFrame, on: Key, how: str = "inner") -> DataFrame:
     """An equi-join that gives each request (with a ``request_id``) all of its many matches.
 
-    Here the work lies in the output, which adaptive execution cannot see coming. So the requests of a
-    popular key are salted into groups of bounded size, and only that key's matches are copied to each.
+    Here the work lies in the output, which adaptive execution cannot see coming. So where a key's requests
+    times its matches are too many rows for one task, the requests are salted into groups that each give a
+    bounded number, and only that key's matches are copied to each.
     """
-    on = names(on)
-    group_size = max(1, hot_key_rows(requests.sparkSession) // _REQUEST_WEIGHT)
-    popular = hot_keys(requests, on, group_size)
-    if popular.isEmpty():
+    on, limit = names(on), hot_key_rows(requests.sparkSession)
+    sides = requests.selectExpr(*on, "true AS _asks").unionByName(matches.selectExpr(*on, "false AS _asks"))
+    needed = f"least(count_if(_asks), count_if(_asks) * greatest(count_if(NOT _asks), 1) DIV {limit} + 1) AS _groups"
+    groups = measured(sides.groupBy(*on).agg(F.expr(needed)).where("_groups > 1"))
+    if groups.isEmpty():
         return lookup(spread(requests), matches, on, how)
-    groups = measured(popular.selectExpr(*on, f"count DIV {group_size} + 1 AS _groups"))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         return lookup(rows, groups, on).fillna(1, "_groups").withColumn("_salt", F.expr(salt)).drop("_groups")

@@ -143,8 +143,11 @@ def vendor_symbols(requests: DataFrame, scrips: DataFrame) -> DataFrame:
 def expand_combinations(requests: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every option that a request's lists of names, expiries and strikes describe, with its feed token if listed."""
     types = F.when(F.col("opt_type") != "All", F.array("opt_type")).otherwise(F.lit(list(OPTION_TYPES)))
-    options = spread(requests.select("request_id", "combo", F.explode(types).alias("opt_type")))
-    for term, choices in (("name", "names"), ("expiry", "expiries"), ("strike", "strikes")):
-        options = options.withColumn(term, F.expr(f"explode(array_distinct(array_compact(combo.{choices})))"))
+    lists = (F.array_distinct(F.array_compact(f"combo.{each}")) for each in ("names", "expiries", "strikes"))
+    options = requests.select("request_id", *lists, types).toDF("request_id", "name", "expiry", "strike", "opt_type")
+    # Rows are dealt out anew after each list, so that even one request's product is built by many tasks.
+    for term in ("name", "expiry"):
+        options = spread(options.withColumn(term, F.explode(term)))
+    options = options.withColumn("strike", F.explode("strike")).withColumn("opt_type", F.explode("opt_type"))
     resolved = lookup(options, feed_options(instruments), OPTION_TERMS)
     return resolved.select("request_id", *OPTION_TERMS, INSTRUMENT, "tradingsymbol")

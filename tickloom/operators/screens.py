@@ -11,7 +11,8 @@ from tickloom.functions.prices import PRICE_TOLERANCE
 from tickloom.operators import indicators
 from tickloom.operators.bars import INSTRUMENT, complete, resample, with_vwap
 from tickloom.operators.joins import as_of_join
-from tickloom.operators.series import Series, with_indicators
+from tickloom.operators.series import Series
+from tickloom.operators.skew import Census
 from tickloom.sources.scratch import checkpoint
 
 
@@ -22,12 +23,14 @@ def _at_day_end(rows: DataFrame, *columns: str) -> DataFrame:
 
 def strongest_uptrends(bars: DataFrame, count: int = 10) -> DataFrame:
     """Per date, the instruments of highest RSI that end it in an uptrend above their volume-weighted price."""
-    trends = with_indicators(complete(bars), indicators.rsi(), indicators.supertrend(), keep=())
+    census = Census.of(bars, INSTRUMENT)
+    trends = Series.of(complete(bars), census=census).compute(indicators.rsi(), indicators.supertrend(), keep=()).rows
     trends = trends.withColumns({"session_date": clock.date_of(), "rising": F.col("direction") == "up"})
+    weighted = complete(with_vwap(bars, census=census))
     ranking = Window.partitionBy("session_date").orderBy(F.round("rsi", 6).desc(), INSTRUMENT)
     return (
         _at_day_end(trends, "rsi", "rising")
-        .join(_at_day_end(complete(with_vwap(bars)), "ts", "close", "vwap"), [INSTRUMENT, "session_date"])
+        .join(_at_day_end(weighted, "ts", "close", "vwap"), [INSTRUMENT, "session_date"])
         .where(f"rising AND rsi IS NOT NULL AND close - vwap > {PRICE_TOLERANCE}")
         .withColumn("place", F.row_number().over(ranking))
         .where(f"place <= {count}")

@@ -62,16 +62,17 @@ class Series:
 
     frame: DataFrame
     key: list[str]
-    census: Census
     has_repeats: bool
 
     @classmethod
-    def of(cls, bars: DataFrame, key: Key = INSTRUMENT, has_repeats: bool = True) -> "Series":
-        """Count each key's bars (one light Spark job) and locate the days of the long series."""
+    def of(
+        cls, bars: DataFrame, key: Key = INSTRUMENT, has_repeats: bool = True, census: Census | None = None
+    ) -> "Series":
+        """Count each key's bars, unless a ``census`` of them or of more is given, and locate the long series' days."""
         key = names(key)
         require_columns(bars, [*key, "ts"])
-        census = Census.of(bars, *key)
-        return cls(with_day_spans(bars, key) if census.has_hot_key else bars, key, census, has_repeats)
+        census = census or Census.of(bars, *key)
+        return cls(with_day_spans(bars, key) if census.has_hot_key else bars, key, has_repeats)
 
     @property
     def is_split(self) -> bool:

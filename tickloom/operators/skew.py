@@ -4,7 +4,7 @@ Ordered work is cheapest with each key's rows in one task. The operators therefo
 only the columns of the key and of any filter and is combined before the shuffle, and split only if a key is too large.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -83,7 +83,7 @@ def _one_per_key(rows: DataFrame, key: list[str], choose: Callable[..., Column],
 
 @dataclass(frozen=True)
 class Ordering:
-    """Each key's rows in the order of a numeric column that does not repeat within a key.
+    """Each key's rows in the order of a numeric column and then of ``ties``, which together do not repeat in a key.
 
     If there is a hot key, the column is cut into ranges of about a block each. Windows then run per
     range, and only one summary row per range passes through a window over the whole key.
@@ -92,38 +92,61 @@ class Ordering:
     key: list[str]
     order: str
     cuts: list[float]
+    ties: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Key, order: str, census: Census | None = None) -> "Ordering":
+    def of(
+        cls, rows: DataFrame, key: Key, order: str, census: Census | None = None, ties: Sequence[str] = ()
+    ) -> "Ordering":
         """Measure the rows, unless that is done. The result serves them and any subset of them."""
         key = names(key)
         census = census or Census.of(rows, *key)
         if not census.has_hot_key:
-            return cls(key, order, [])
+            return cls(key, order, [], ties)
         ranges = min(census.total // block_rows(rows.sparkSession) + 1, _MAX_RANGES)
         cuts = rows.approxQuantile(order, [n / ranges for n in range(1, ranges)], 0.25 / ranges)
-        return cls(key, order, sorted(set(cuts)))
+        return cls(key, order, sorted(set(cuts)), ties)
 
     def with_previous(self, rows: DataFrame, source: str, target: str) -> DataFrame:
         """Add the preceding row's ``source``, which must not be null; null on a key's first row."""
+        return self.with_last_before(rows, {target: source})
+
+    def with_last_before(self, rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+        """Add, under each name, the last value that is not null of its source column in the key's earlier rows."""
+
+        def last_before(name: str, window: WindowSpec) -> Column:
+            return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
         if not self.cuts:
-            return rows.withColumn(target, F.lag(source).over(self._window()))
-        rows = self._with_range(rows)
-        ends = rows.groupBy(*self.key, "_range").agg(F.max_by(source, self.order).alias("_before"))
-        starts = ends.withColumn("_before", F.lag("_before").over(self._across_ranges()))
-        previous = F.coalesce(F.lag(source).over(self._window("_range")), "_before")
-        return rows.join(starts, [*self.key, "_range"]).withColumn(target, previous).drop("_range", "_before")
+            return rows.withColumns({name: last_before(source, self._window()) for name, source in sources.items()})
+        rows, carried = self._with_range(rows), {name: f"_before_{name}" for name in sources}
+        place = F.struct(self.order, *self.ties)
+        ends = rows.groupBy(*self.key, "_range").agg(
+            *(F.max_by(each, F.when(F.isnotnull(each), place)).alias(carried[name]) for name, each in sources.items())
+        )
+        starts = ends.withColumns({name: last_before(name, self._across_ranges()) for name in carried.values()})
+        in_range = self._window("_range")
+        found = {name: F.coalesce(last_before(source, in_range), carried[name]) for name, source in sources.items()}
+        return rows.join(starts, [*self.key, "_range"]).withColumns(found).drop("_range", *carried.values())
 
     def with_number(self, rows: DataFrame, target: str) -> DataFrame:
         """Add the row's number within its key, from 1, as BIGINT."""
+        return self.with_running_total(rows, F.lit(1), target)
+
+    def with_running_total(self, rows: DataFrame, amount: ColumnOrName, target: str) -> DataFrame:
+        """Add the sum of ``amount``, which must not be null, over the key's rows up to and including this one."""
+
+        def so_far(*within: str) -> Column:
+            return F.sum(amount).over(self._window(*within).rowsBetween(Window.unboundedPreceding, 0))
+
         if not self.cuts:
-            return rows.withColumn(target, F.row_number().over(self._window()).cast("bigint"))
+            return rows.withColumn(target, so_far())
         rows = self._with_range(rows)
-        sizes = rows.groupBy(*self.key, "_range").count()
-        before = F.sum("count").over(self._across_ranges()) - F.col("count")
+        sizes = rows.groupBy(*self.key, "_range").agg(F.sum(amount).alias("_size"))
+        before = F.sum("_size").over(self._across_ranges()) - F.col("_size")
         starts = sizes.select(*self.key, "_range", before.alias("_before"))
-        number = F.row_number().over(self._window("_range")) + F.col("_before")
-        return rows.join(starts, [*self.key, "_range"]).withColumn(target, number).drop("_range", "_before")
+        total = so_far("_range") + F.col("_before")
+        return rows.join(starts, [*self.key, "_range"]).withColumn(target, total).drop("_range", "_before")
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
         splits = [float("-inf"), *self.cuts, float("inf")]
@@ -131,7 +154,7 @@ class Ordering:
         return checkpoint(ranged.withColumn("_range", F.col("_range").cast("int")))
 
     def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self.key, *within).orderBy(self.order)
+        return Window.partitionBy(*self.key, *within).orderBy(self.order, *self.ties)
 
     def _across_ranges(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy("_range")

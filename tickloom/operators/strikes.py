@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import translate
 from tickloom.functions.prices import gcd
 from tickloom.market import INDEX_STRIKE_STEPS
-from tickloom.operators.joins import lookup
 from tickloom.operators.masters import IS_OPTION, vendor_options
 from tickloom.operators.skew import Ordering
 
@@ -17,17 +16,12 @@ def _common_steps(listed: DataFrame, key: str) -> DataFrame:
     Far strikes are listed more sparsely, which is why only the middle counts. Null strikes only make
     their key appear.
     """
-    strikes = listed.distinct()
-    sizes = strikes.groupBy(key).agg(F.count("strike").alias("n_strikes"))
-    rungs = Ordering.of(listed.dropna(), key, "strike").with_number(strikes.dropna(), "rung")
-    lowest = "greatest(1, n_strikes DIV 2 - 1)"
-    middle = (
-        lookup(rungs, sizes, key, "inner")
-        .where(f"rung = {lowest} OR rung BETWEEN {lowest} AND least(n_strikes - 1, n_strikes DIV 2 + 2)")
-        .groupBy(key)
-        .agg((gcd(F.expr("collect_list(floor(strike * 100))")) / 100).alias("step"))
-    )
-    return sizes.join(middle, key, "left")
+    ladders = listed.groupBy(key).agg(F.expr("sort_array(collect_set(strike)) AS ladder"))
+    lowest, highest = "greatest(1, size(ladder) DIV 2 - 1)", "least(size(ladder) - 1, size(ladder) DIV 2 + 2)"
+    middle = F.expr(f"transform(slice(ladder, {lowest}, greatest(1, {highest} - {lowest} + 1)), s -> floor(s * 100))")
+    step = F.when(F.size("ladder") > 0, gcd(middle) / 100)
+    # Filters are not pushed through a generator, so the divisor is worked out once per ladder.
+    return ladders.select(key, F.expr("bigint(size(ladder)) AS n_strikes"), F.explode(F.array(step)).alias("step"))
 
 
 def broker_steps(contracts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tickloom.operators.bars import INSTRUMENT, PRICES, complete
 from tickloom.operators.expiries import current_expiry
 from tickloom.operators.joins import lookup
 from tickloom.operators.skew import earliest, latest
-from tickloom.operators.ticks import tick_bars
+from tickloom.operators.ticks import after_open, tick_bars
 from tickloom.strategy.settings import HISTORY_DAYS
 
 SIDES = ("history", "live")
@@ -57,9 +57,10 @@ def watched_history(
 
 
 def watched_live_bars(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The subscribed futures' bars from ticks, under their ``symbol``."""
+    """The subscribed futures' bars from ticks, under their ``symbol``. Other ticks go before the aggregation."""
     watched = subscriptions.selectExpr(INSTRUMENT, "symbol AS tradingsymbol")
-    return tick_bars(ticks, watched).withColumnRenamed("tradingsymbol", "symbol")
+    usable = lookup(ticks.where(F.isnotnull("last_price") & after_open()), watched, INSTRUMENT, "left_semi")
+    return tick_bars(usable, watched).withColumnRenamed("tradingsymbol", "symbol")
 
 
 def side_columns(side: str) -> list[str]:
