@@ -1,7 +1,7 @@
 import json
 
 from tests.builders import at, table, values
-from tickloom.operators.order_entry import basket_legs, order_messages
+from tickloom.operators.order_entry import basket_legs, basket_messages, order_messages
 from tickloom.sources.schemas import check_schema
 from tickloom.strategy.option_orders import ORDER_SCHEMA, as_order_requests
 
@@ -46,6 +46,10 @@ def test_faulty_requests_get_a_reason_and_no_message(spark):
         (dict(qty=0), "bad_quantity"),
         (dict(order_type=None), "bad_order_type"),
         (dict(product_type=""), "bad_product_type"),
+        (dict(order_type="L"), "no_price"),
+        (dict(order_type="SL", price=0.0, trigger_price=9.0), "no_price"),
+        (dict(order_type="SL", price=9.0), "no_trigger"),
+        (dict(order_type="SL-M", trigger_price=0.0), "no_trigger"),
     ]
     rows = order_messages(requests(spark, *(change for change, _ in faults)))
     assert values(rows, "request_id", "problem", "message") == [(n, why, None) for n, (_, why) in enumerate(faults)]
@@ -64,3 +68,10 @@ def test_one_bad_leg_holds_back_its_basket(spark):
     legs = basket_legs(requests(spark, dict(basket_id=1), dict(basket_id=2), {}, dict(basket_id=1, qty=None)))
     expected = [(1, 1, 2, 0, False), (1, 2, 2, 3, False), (2, 1, 1, 1, True)]
     assert values(legs, "basket_id", "leg_no", "n_legs", "request_id", "sendable") == expected
+
+
+def test_a_sendable_basket_is_one_array_of_its_legs_in_order(spark):
+    sound = [dict(basket_id=1, qty=qty, order_type="SL", price=9.0, trigger_price=8.0) for qty in (3, 1, 2)]
+    (basket,) = basket_messages(requests(spark, *sound, dict(basket_id=2), dict(basket_id=2, qty=0), {})).collect()
+    assert (basket.basket_id, basket.n_legs) == (1, 3)
+    assert [leg["qty"] for leg in json.loads(basket.message)] == [3, 1, 2]

@@ -1,21 +1,23 @@
 """Jobs on the accounts' order books, positions and funds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.operators import accounts, orders
+from tickloom.operators.skew import latest
 from tickloom.sources.scratch import cached
 from tickloom.sources.store import Store
 
-# Order numbers are issued in sequence. Filed by their leading digits, a day's polls touch few folders.
-_NUMBER_RANGE = "pmod(hash(left(oms_order_id, length(oms_order_id) - 7)), 64)"
-
 
 def export_order_history(polls: DataFrame, store: Store) -> DataFrame:
-    """Upsert a batch of polls into ``order_history`` and return it. An older poll never replaces a newer one."""
-    rows = orders.order_history(polls).withColumn("shard", F.expr(_NUMBER_RANGE))
-    stored = store.table("order_history", "shard").upsert(rows, key=["oms_order_id"], newest_by="row_id")
-    return stored.read().drop("row_id", "shard")
+    """Upsert a batch of polls into ``order_history`` and return it. An older poll never replaces a newer one.
+
+    Only the batch is written, under the date of its polls. Of an order's stored rows, the highest ``row_id`` holds.
+    """
+    newest = partial(latest, key="oms_order_id", order="row_id")
+    stored = store.table("order_history", "poll_date").accumulate(orders.order_history(polls), newest)
+    return newest(stored.read()).drop("row_id", "poll_date")
 
 
 def split_positions(responses: DataFrame, store: Store) -> DataFrame:

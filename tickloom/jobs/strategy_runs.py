@@ -4,12 +4,15 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import date_of
+from tickloom.operators.order_entry import order_messages
 from tickloom.sources.scratch import checkpoint
 from tickloom.sources.store import Store, Table
 from tickloom.sources.tables import Inputs
 from tickloom.strategy.backtest import Backtest
+from tickloom.strategy.option_orders import ORDER_SCHEMA, as_order_requests
 from tickloom.strategy.positions import event_log
 from tickloom.strategy.settings import DEFAULT_SETTINGS_FILE, Settings
 
@@ -43,3 +46,13 @@ def write_event_log(backtest: Backtest, store: Store, settings: Settings = Setti
     """Write and return ``trade_events``: every entry, move of the trailing mark and exit."""
     events = event_log(backtest.events(settings))
     return _replace_sessions(store, "trade_events", events, backtest).read().drop("session_date")
+
+
+def queue_orders(store: Store, account_id: str, run_date: date, source: str = "strategy_orders") -> DataFrame:
+    """Add a day's orders from the table ``source`` to ``outgoing_orders`` as an account's broker messages.
+
+    Running it again adds only the orders that are new. One that cannot be sent is listed with its ``problem``.
+    """
+    orders = store.table(source).read(ORDER_SCHEMA).where(date_of("entry_ts") == run_date)
+    messages = order_messages(as_order_requests(orders, account_id)).withColumn("session_date", F.lit(run_date))
+    return store.table("outgoing_orders", "session_date").upsert(messages, key=["account_id", "request_id"]).read()

@@ -10,6 +10,7 @@ from tickloom.operators.skew import Ordering
 # The codes that the broker knows.
 TRANSACTION_TYPES = ("BUY", "SELL")
 ORDER_TYPES = ("MKT", "L", "SL", "SL-M")
+LIMIT_ORDER_TYPES, STOP_ORDER_TYPES = ("L", "SL"), ("SL", "SL-M")
 PRODUCT_TYPES = ("MIS", "CNC", "CO", "BO", "NRML")
 
 # The keys of the broker's order message, each with its value as SQL over a request.
@@ -37,6 +38,7 @@ def order_messages(requests: DataFrame) -> DataFrame:
     """One row per request: its JSON ``message`` or the ``problem`` that rejects it.
 
     Derivatives cannot be held for delivery, so CNC on NFO and MCX becomes the overnight product NRML.
+    A limit order needs a positive price, and a stop order a positive trigger.
     """
     problems = {
         "bad_transaction_type": ~is_one_of("transaction_type", TRANSACTION_TYPES),
@@ -44,6 +46,8 @@ def order_messages(requests: DataFrame) -> DataFrame:
         "bad_quantity": F.expr("qty IS NULL OR qty < 1"),
         "bad_order_type": ~is_one_of("order_type", ORDER_TYPES),
         "bad_product_type": ~is_one_of("product_type", PRODUCT_TYPES),
+        "no_price": F.expr(f"order_type IN {LIMIT_ORDER_TYPES} AND coalesce(price, 0) <= 0"),
+        "no_trigger": F.expr(f"order_type IN {STOP_ORDER_TYPES} AND coalesce(trigger_price, 0) <= 0"),
     }
     fields = ", ".join(f"'{key}', {value}" for key, value in MESSAGE_FIELDS.items())
     return requests.withColumn("problem", first_that_applies(problems)).selectExpr(
@@ -67,3 +71,18 @@ def basket_legs(requests: DataFrame) -> DataFrame:
     return lookup(numbered, baskets, "basket_id", "inner").select(
         "basket_id", "leg_no", "n_legs", "request_id", "account_id", "sendable", "problem", "message"
     )
+
+
+def basket_messages(requests: DataFrame) -> DataFrame:
+    """For each basket without a rejected leg: ``n_legs``, and its ``message``, the JSON array of its legs in order.
+
+    The broker takes a basket as one message, so each must fit in memory; ``basket_legs`` has no such limit.
+    """
+    legs = order_messages(requests.where("basket_id IS NOT NULL"))
+    rejected = legs.where("problem IS NOT NULL").select("basket_id").distinct()
+    in_order = "sort_array(collect_list(struct(request_id, message))).message"
+    return (
+        lookup(legs, rejected, "basket_id", "left_anti")
+        .groupBy("basket_id")
+        .agg(F.expr("count(*) AS n_legs"), F.expr(f"'[' || array_join({in_order}, ',') || ']' AS message"))
+    )

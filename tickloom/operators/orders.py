@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions import text
+from tickloom.functions import clock, text
 from tickloom.operators.feed import with_last_quote
 from tickloom.operators.joins import fan_out, lookup
-from tickloom.operators.skew import latest
+from tickloom.operators.skew import Ordering, latest
 from tickloom.sources.schemas import require_columns
 from tickloom.sources.scratch import checkpoint
 
@@ -35,6 +35,9 @@ ORDER_FIELDS = {
 
 FINAL_STATUSES = ("complete", "rejected", "cancelled")
 
+# Buys and sells offset each other within one account, contract and product.
+BOOK = ["user_id", "exchange", "trsym", "pcode"]
+
 
 def current_orders(polls: DataFrame, *fields: str) -> DataFrame:
     """The given fields of each order in its newest poll."""
@@ -42,10 +45,10 @@ def current_orders(polls: DataFrame, *fields: str) -> DataFrame:
 
 
 def order_history(polls: DataFrame) -> DataFrame:
-    """Each order's newest poll under readable names, with that poll's ``row_id``."""
-    require_columns(polls, ["row_id", *ORDER_FIELDS.values()])
-    renamed = polls.selectExpr(*(f"{field} AS {name}" for name, field in ORDER_FIELDS.items()), "row_id")
-    return latest(renamed, "oms_order_id", "row_id")
+    """Each order's newest poll under readable names, with that poll's ``row_id`` and ``poll_date``."""
+    require_columns(polls, ["row_id", "polled_at", *ORDER_FIELDS.values()])
+    renamed = (f"{field} AS {name}" for name, field in ORDER_FIELDS.items())
+    return latest(polls.selectExpr(*renamed, "row_id", "date(polled_at) AS poll_date"), "oms_order_id", "row_id")
 
 
 def find_orders(requests: DataFrame, polls: DataFrame) -> DataFrame:
@@ -106,3 +109,44 @@ def slippage(polls: DataFrame, contracts: DataFrame, quotes: DataFrame) -> DataF
         "IF(date(quote.received_at) = date(entered_at), quote.ltp, NULL) AS market_price",
         "CASE trantype WHEN 'B' THEN fill_price - market_price WHEN 'S' THEN market_price - fill_price END AS slippage",
     )
+
+
+def _fills(polls: DataFrame) -> DataFrame:
+    """The orders whose newest poll shows units filled at a readable price and time, whatever their status."""
+    orders = current_orders(polls, *BOOK, "trantype", "fillshares", "avgprc", "orderentrytime")
+    typed = orders.select(
+        "nstordno",
+        *BOOK,
+        "trantype",
+        F.when(~F.col("fillshares").contains("."), text.small_count("fillshares")).alias("units"),
+        text.decimal_number("avgprc").alias("price"),
+        clock.epoch_seconds(text.day_first_timestamp("orderentrytime")).alias("entered"),
+    )
+    return typed.dropna().where("trantype IN ('B', 'S') AND units > 0 AND price > 0")
+
+
+def match_fills(polls: DataFrame) -> DataFrame:
+    """Match each book's k-th unit bought with its k-th unit sold: one row per pair of orders, with ``qty`` and ``pnl``.
+
+    Units that are still open give a row without the other order. Each side's fills are laid end to end on a line of
+    units, so the stretch between two neighbouring ends belongs to one buy and one sell, and no fills are paired up.
+    """
+    fills = checkpoint(_fills(polls))
+    in_time = Ordering.of(fills, [*BOOK, "trantype"], "entered", ties=["nstordno"])
+    laid = in_time.with_running_total(fills, "units", "upto")
+    ends = laid.selectExpr(*BOOK, "trantype", "upto", "struct(nstordno, price) AS fill")
+    origins = fills.selectExpr(*BOOK, "0L AS upto")
+    marks = ends.unionByName(origins, allowMissingColumns=True).groupBy(*BOOK, "upto")
+    sides = (F.max(F.when(F.col("trantype") == code, F.col("fill"))) for code in "BS")
+    marks = marks.agg(*sides).toDF(*BOOK, "upto", "buy", "sell").withColumn("downwards", -F.col("upto"))
+
+    # Seen from above, each mark closes a stretch of the buy and the sell whose ends were passed last.
+    downwards = Ordering.of(marks, BOOK, "downwards") if in_time.cuts else Ordering(BOOK, "downwards", [])
+    stretches = downwards.with_last_before(marks, {"top": "upto", "bought": "buy", "sold": "sell"})
+    return stretches.where("top IS NOT NULL").selectExpr(
+        "bought.nstordno AS buy_order",
+        "sold.nstordno AS sell_order",
+        *BOOK,
+        "top - upto AS qty",
+        "qty * (sold.price - bought.price) AS pnl",
+    )

@@ -1,31 +1,33 @@
 """Order changes from the stream of order-book polls."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.operators.changes import find_changes
+from tickloom.operators.joins import lookup
+from tickloom.operators.skew import latest
+from tickloom.sources.scratch import measured
 from tickloom.streaming.job import StreamJob
 
 
 class OrderChanges(StreamJob):
     """Appends to ``order_changes`` when an order first shows and when its status or filled quantity changes.
 
-    Batches must come in ``row_id`` order.
+    The log is also the state, so a batch writes nothing but its changes. Batches must come in ``row_id`` order.
     """
 
     name, source = "order_changes", "order_book"
     schema = """
         nstordno string, change_no int, row_id bigint, polled_at timestamp_ntz, user_id string, status string,
         previous_status string, fillshares string"""
-    carry_schema = """
-        nstordno string, last_value struct<status: string, fillshares: string>, n_changes bigint, last_order bigint"""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         state = "struct(lower(status) AS status, fillshares) AS state"
         return stream.selectExpr("nstordno", "row_id", "polled_at", "user_id", state)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        carry = self.load_carry(self.carry_schema, batch_id)
-        changes, carry = find_changes(batch, carry, "nstordno", "row_id", "state")
+        carry = self._last_changes(batch, batch_id) if batch_id else None
+        changes, _ = find_changes(batch, carry, "nstordno", "row_id", "state")
         rows = changes.selectExpr(
             "nstordno",
             "int(change_no) AS change_no",
@@ -37,7 +39,16 @@ class OrderChanges(StreamJob):
             "state.fillshares",
         )
         self.append(self.name, rows, batch_id)
-        self.save_carry(carry, batch_id)
+
+    def _last_changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches logged last for this batch's orders, in the form of a carry."""
+        polled = measured(batch.select("nstordno").distinct())
+        # Order numbers are usually issued in sequence, so this range lets the reader skip the files of old orders.
+        in_range = F.col("nstordno").between(*polled.selectExpr("min(nstordno)", "max(nstordno)").first())
+        log = self.store.table(self.name).read(f"{self.schema}, batch bigint").where(f"batch < {batch_id}")
+        return latest(lookup(log.where(in_range), polled, "nstordno", "left_semi"), "nstordno", "row_id").selectExpr(
+            "nstordno", "struct(status, fillshares) AS last_value", "change_no AS n_changes", "row_id AS last_order"
+        )
 
     def result(self) -> DataFrame:
         return self.store.table(self.name).read(self.schema)
