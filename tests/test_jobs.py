@@ -50,6 +50,28 @@ def test_every_tick_makes_a_bar_or_is_counted(spark, store):
     assert reasons == {"before_open": 1, "no_price": 1, "no_time": 1, "unknown_token": 2}
 
 
+@pytest.mark.parametrize("loads", ["121", "212"])
+def test_loading_a_day_again_leaves_the_other_days_whole(spark, store, loads):
+    ahead = [tick(2, "2024-03-28 00:00:01", 2.0, "23:59:59"), tick(3, "2024-03-28 09:15:30", 3.0, "23:59:59")]
+    days = {
+        "1": [tick(1, "09:15", 1.0), *ahead],
+        "2": [tick(4 + minute, f"2024-03-28 09:{15 + minute}", 4.0 + minute) for minute in range(4)],
+    }
+    instruments = table(spark, "instruments", [instrument(1, "A")])
+    for day in loads:
+        bars = trading_day.store_tick_bars(table(spark, "ticks", days[day]), instruments, store)
+    assert values(bars, "open", "close") == [(1, 1), (2, 2), (3, 4), (5, 5), (6, 6), (7, 7)]
+
+
+def test_a_small_batch_of_polls_rewrites_no_order_file(spark, store, medium_data):
+    polls = read_table(spark, medium_data, "order_book")
+    files = set(back_office.export_order_history(polls, store).inputFiles())
+    newer = {**polls.first().asDict(), "row_id": 10**12, "remarks": "changed"}
+    history = back_office.export_order_history(table(spark, "order_book", [newer]), store)
+    assert values(history.where("order_tag = 'changed'"), "oms_order_id") == [newer["nstordno"]]
+    assert files < set(history.inputFiles()) and len(history.inputFiles()) == len(files) + 1
+
+
 def test_merging_live_bars_again_adds_no_volume(spark, store, small_data):
     inputs = Inputs(spark, small_data)
     watched = universe.ready(trading_day.set_up_session(inputs["watchlist"], inputs["instruments"], store))
@@ -150,6 +172,9 @@ def test_a_new_day_leaves_earlier_indicator_files_alone(spark, store):
     assert refresh([]).count() == 200
     with pytest.raises(ValueError, match="2024-01-01"):
         refresh(bars[50:])
+    with pytest.raises(ValueError, match="already stored"):
+        refresh(bars[120:])
+    assert store.table("indicators").read().count() == 200
 
 
 def test_a_replay_replaces_its_sessions(spark, store, small_data, tmp_path):
@@ -161,6 +186,12 @@ def test_a_replay_replaces_its_sessions(spark, store, small_data, tmp_path):
     unlisted = values(orders.where("token IS NULL AND action = 'SELL'"), "symbol", "entry_ts")
     assert stored(store, "trades_without_contract", "symbol", "entry_ts") == unlisted
 
+    for _ in range(2):
+        queued = strategy_runs.queue_orders(store, "A", RUN_DATE)
+    todays = orders.where(date_of("entry_ts") == RUN_DATE)
+    assert queued.count() == todays.count()
+    assert queued.where("message IS NOT NULL").count() == todays.where("qty > 0").dropna().count() > 0
+
     (tmp_path / "never.csv").write_text("band_multiplier,1e12\n")
     assert strategy_runs.replay_strategy(small_data, store, RUN_DATE, tmp_path / "never.csv").count() == 0
 

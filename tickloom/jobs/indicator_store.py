@@ -23,6 +23,7 @@ def refresh_indicators(bars: DataFrame, store: Store, indicators: Sequence[Indic
     Each run leaves, in ``indicator_carry`` under its last date, what every instrument needs to go on.
     A run starts from the newest carry before its first date and reads no earlier bar. It never starts
     from its own carry, so repeating it, also after a stop or with more bars, just replaces its dates.
+    Dates are replaced whole, so a run that lacks a bar already stored for one of them is refused.
     """
     continuation = Continuation(indicators or standard_indicators())
     table, carries = store.table("indicators", "session_date"), store.table("indicator_carry", "session_date")
@@ -34,6 +35,10 @@ def refresh_indicators(bars: DataFrame, store: Store, indicators: Sequence[Indic
         start = max((day for day in carries.partitions() if day < first), default="")
         if out_of_reach := [day for day in table.partitions() if start < day < first or day > last]:
             raise ValueError(f"bars from {first} to {last} cannot be added without those of {', '.join(out_of_reach)}")
+        if any(day >= first for day in table.partitions()):
+            key = [*continuation.key, "ts"]
+            if not table.read().where(f"session_date >= '{first}'").join(bars, key, "left_anti").isEmpty():
+                raise ValueError(f"bars from {first} to {last} must include those already stored for these dates")
         carry = carries.read_partition(continuation.carry_schema(bars), start) if start else None
 
     rows, carry = continuation.extend(bars, carry)

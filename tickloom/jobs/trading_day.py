@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import date_of
 from tickloom.operators import ticks as tick_operators
@@ -40,14 +41,31 @@ def load_history(
 
 
 def store_tick_bars(ticks: DataFrame, instruments: DataFrame, store: Store) -> DataFrame:
-    """Replace the dates of ``tick_bars`` that the ticks cover, count the rest in ``dropped_ticks``.
+    """Replace the dates of ``tick_bars`` on which the ticks arrived, and count unusable ones in ``dropped_ticks``.
 
-    Give it whole days of ticks. Returns the bar table.
+    Give it whole days of arrivals, in any order. Ticks stamped with a later date are merged into that date's bars,
+    and are kept in ``bars_stamped_ahead`` for when that date is loaded again. Returns the bar table.
     """
-    with cached(tick_operators.tick_minutes(ticks, instruments)) as minutes:
-        bars = tick_operators.plain_bars(tick_operators.mergeable_bars(minutes)).withColumn("session_date", date_of())
-        store.table("dropped_ticks", "session_date").replace_partitions(tick_operators.dropped_ticks(minutes), minutes)
-        return store.table("tick_bars", "session_date").replace_partitions(bars, minutes).read().drop("session_date")
+
+    def dated(bars: DataFrame) -> DataFrame:
+        return bars.select(*tick_operators.MERGEABLE_COLUMNS, date_of().alias("session_date")).fillna(0, "volume")
+
+    table, early = store.table("tick_bars", "session_date"), store.table("bars_stamped_ahead", "arrival_date")
+    with cached(tick_operators.tick_minutes(ticks, instruments, by_arrival_date=True)) as minutes:
+        is_ahead = F.expr("session_date > arrival_date")
+        days = dict(minutes.groupBy("arrival_date").agg(F.max(is_ahead)).collect())
+        arrivals, is_loaded = minutes.selectExpr("arrival_date AS session_date"), date_of().isin(*days)
+        store.table("dropped_ticks", "session_date").replace_partitions(tick_operators.dropped_ticks(minutes), arrivals)
+
+        bars = tick_operators.mergeable_bars(minutes.where(~is_ahead))
+        ahead = minutes.where(is_ahead & F.isnull("drop_reason"))
+        if any(days.values()) or early.partitions():
+            bars = tick_operators.merge_bars(bars, early.replace_partitions(ahead, minutes).read().where(is_loaded))
+        table.replace_partitions(dated(bars), arrivals)
+        if any(days.values()):
+            beyond = dated(tick_operators.merge_bars(ahead.where(~is_loaded)))
+            table.merge(beyond, lambda old, new: dated(tick_operators.merge_bars(old, new)))
+    return tick_operators.plain_bars(table.read())
 
 
 def upsert_series(bars: DataFrame, side: str, store: Store) -> Table:

@@ -3,6 +3,8 @@
 Ticks are only ever aggregated, never sorted, so a busy instrument shrinks before the shuffle.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tickloom.operators.bars import INSTRUMENT, PRICES
 from tickloom.operators.joins import lookup
 
 BAR_COLUMNS = (INSTRUMENT, "ts", "tradingsymbol", *PRICES, "volume")
+MERGEABLE_COLUMNS = (*BAR_COLUMNS, "first_seq", "last_seq")
 
 # A tick stamped more than this many seconds from its arrival is late: finished bars do not wait for it.
 MAX_TICK_DELAY = 120
@@ -39,15 +42,19 @@ def bar_prices() -> list[Column]:
     return [on_grid(F.expr(price)).alias(name) for name, price in zip(PRICES, prices)]
 
 
-def tick_minutes(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+def tick_minutes(
+    ticks: DataFrame, instruments: DataFrame, timely_only: bool = False, by_arrival_date: bool = False
+) -> DataFrame:
     """Account for every tick in one pass.
 
     Rows with a null ``drop_reason`` are minute bars, whose volume is the feed's highest day total.
-    The others count, in ``n_ticks``, an instrument's unusable ticks of a day.
+    The others count, in ``n_ticks``, an instrument's unusable ticks of a day. With ``by_arrival_date``,
+    a minute whose ticks came on several dates has a row for each ``arrival_date``.
     """
     moment = F.expr("IF(fault IS NULL, exchange_timestamp, date(received_at))")
-    rows = ticks.withColumn("fault", first_that_applies(tick_faults()))
-    minutes = rows.groupBy(INSTRUMENT, "fault", clock.bin_number(moment, clock.MINUTE).alias("minute"))
+    rows = ticks.withColumn("fault", first_that_applies(tick_faults() | ({"late": is_late()} if timely_only else {})))
+    arrival = [clock.date_of("received_at").alias("arrival_date")] if by_arrival_date else []
+    minutes = rows.groupBy(INSTRUMENT, "fault", clock.bin_number(moment, clock.MINUTE).alias("minute"), *arrival)
     summaries = minutes.agg(
         *bar_prices(),
         F.expr("max(volume) AS volume"),
@@ -68,12 +75,13 @@ def tick_minutes(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def mergeable_bars(minutes: DataFrame) -> DataFrame:
     """The bars among ``tick_minutes``, with the arrival numbers that let more ticks be merged in."""
-    return minutes.where("drop_reason IS NULL").select(*BAR_COLUMNS, "first_seq", "last_seq")
+    return minutes.where("drop_reason IS NULL").select(*MERGEABLE_COLUMNS)
 
 
-def merge_bars(some: DataFrame, others: DataFrame) -> DataFrame:
+def merge_bars(*tables: DataFrame) -> DataFrame:
     """Merge ``mergeable_bars`` of the same minute. Merging the same bars in twice changes nothing."""
-    merged = some.unionByName(others).groupBy(INSTRUMENT, "ts").agg(
+    rows = reduce(lambda some, more: some.union(more), (bars.select(*MERGEABLE_COLUMNS) for bars in tables))
+    merged = rows.groupBy(INSTRUMENT, "ts").agg(
         F.expr("max_by(tradingsymbol, last_seq) AS tradingsymbol"),
         F.expr("min_by(open, first_seq) AS open"),
         F.expr("max(high) AS high"),
@@ -83,7 +91,7 @@ def merge_bars(some: DataFrame, others: DataFrame) -> DataFrame:
         F.expr("min(first_seq) AS first_seq"),
         F.expr("max(last_seq) AS last_seq"),
     )
-    return merged.select(*BAR_COLUMNS, "first_seq", "last_seq")
+    return merged.select(*MERGEABLE_COLUMNS)
 
 
 def plain_bars(bars: DataFrame) -> DataFrame:
@@ -117,12 +125,16 @@ def traded_volume(ticks: DataFrame) -> DataFrame:
     minutes = (
         ticks.where(F.isnotnull("volume") & after_open())
         .groupBy(INSTRUMENT, clock.bin_number("exchange_timestamp", clock.MINUTE).alias("minute"))
-        .agg(F.max("volume").alias("reached"))
+        .agg(F.max("volume").alias("volume"))
         .withColumn("ts", clock.from_epoch_seconds(F.col("minute") * clock.MINUTE))
-        .withColumn("session_date", clock.date_of())
-    )
-    day = Window.partitionBy(INSTRUMENT, "session_date").orderBy("ts")
-    before = F.max("reached").over(day.rowsBetween(Window.unboundedPreceding, -1))
-    return minutes.withColumn("before", before).selectExpr(
-        INSTRUMENT, "ts", "greatest(reached, before) AS day_volume", "day_volume - coalesce(before, 0) AS traded"
     )
+    return with_traded(minutes).select(INSTRUMENT, "ts", "day_volume", "traded")
+
+
+def with_traded(minutes: DataFrame) -> DataFrame:
+    """To minutes whose ``volume`` is the feed's day total, add the highest ``day_volume`` so far and its rise."""
+    day = Window.partitionBy(INSTRUMENT, clock.date_of()).orderBy("ts")
+    before = F.max("volume").over(day.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.greatest("volume", "_before")
+    rise = {"day_volume": reached, "traded": reached - F.coalesce("_before", F.lit(0))}
+    return minutes.withColumn("_before", before).withColumns(rise).drop("_before")
