@@ -1,6 +1,7 @@
 """Streaming jobs give the same tables however their input is batched and wherever they are stopped."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, at, bar, instrument, stored, table, tick, values, write_tables
 from tests.comparing import assert_same_rows, duckdb_result
+from tickloom.cli import main
 from tickloom.functions.clock import epoch_seconds
 from tickloom.plans import RUN_DATE, streams, streams_sql
 from tickloom.sources.schemas import SCHEMAS
@@ -16,6 +18,7 @@ from tickloom.sources.tables import Inputs, read_stream
 from tickloom.strategy import universe
 from tickloom.strategy.backtest import Backtest
 from tickloom.strategy.settings import Settings
+from tickloom.streaming import slices
 from tickloom.streaming.feed import FeedDecoder, QuoteBook
 from tickloom.streaming.indicators import LiveIndicators
 from tickloom.streaming.orders import OrderChanges
@@ -29,10 +32,14 @@ def atm_changes(store, inputs):
     return AtmChanges(store, subscriptions, inputs["contract_master"])
 
 
+def finished_bars(store, inputs):
+    return FinishedBars(store, inputs["instruments"])
+
+
 JOBS = {
     "bars": (lambda store, inputs: LiveBars(store, inputs["instruments"]), "seq", streams_sql.STREAM_TICK_BARS),
     "prices": (lambda store, inputs: LastPrices(store, inputs["instruments"]), "seq", streams_sql.STREAM_LAST_PRICE),
-    "finished": (lambda store, _: FinishedBars(store), "seq", streams_sql.STREAM_FINISHED_BARS),
+    "finished": (finished_bars, "seq", streams_sql.STREAM_FINISHED_BARS),
     "atm": (atm_changes, "seq", streams_sql.STREAM_ATM_CHANGES),
     "quotes": (lambda store, _: FeedDecoder(store), "msg_seq", streams_sql.STREAM_FEED_DECODE),
     "book": (lambda store, _: QuoteBook(store), "msg_seq", streams_sql.STREAM_QUOTE_BOOK),
@@ -104,6 +111,49 @@ def test_a_very_late_tick_corrects_its_bar(spark, store, deliver):
     assert stored(store, "live_dropped_ticks", "drop_reason", "n_ticks") == [("unknown_token", 1)]
 
 
+def test_a_small_batch_of_ticks_rewrites_no_bar_file(spark, store, small_data, deliver):
+    job = LiveBars(store, Inputs(spark, small_data)["instruments"])
+    recorded = pq.read_table(f"{small_data}/ticks.parquet").to_pylist()
+    before = deliver(job, recorded)
+    files, token = set(before.inputFiles()), before.first().instrument_token
+    after = set(deliver(job, [tick(10**12, "09:30", 5.0, received="2024-03-27 15:00", token=token)]).inputFiles())
+    assert files < after and len(after - files) == 1
+
+
+def test_finished_bars_are_written_once_up_to_the_last_minute(spark, store, deliver):
+    def job():
+        return FinishedBars(store, table(spark, "instruments", [instrument(1, "A")]))
+
+    def bars_after(ticks):
+        return values(deliver(job(), ticks), "ts", "open", "close", "volume")
+
+    assert bars_after([tick(1, "09:15:10", 10.0, volume=100), tick(2, "09:16", 11.0, volume=130)]) == []
+    trailing, late = tick(3, "09:15:59", 12.0, "09:17:59", volume=120), tick(4, "09:15", 1.0, "09:17:59")
+    first = (at("09:15"), 10, 12, 120)
+    assert bars_after([trailing, late, tick(5, "09:18", 1.0, token=9), tick(6, "09:18", 13.0, volume=125)]) == [first]
+
+    job().end_input()
+    whole = [first, (at("09:16"), 11, 11, 10), (at("09:18"), 13, 13, 0)]
+    assert bars_after([]) == whole
+    job().end_input()
+    resumed = [tick(7, "09:18:30", 1.0), tick(8, "09:19", 14.0, volume=150), tick(9, "2024-03-28 09:15", 9.0, volume=7)]
+    assert bars_after(resumed) == [*whole, (at("09:19"), 14, 14, 20), (at("2024-03-28 09:15"), 9, 9, 7)]
+    dropped = stored(store, "finished_bars_dropped_ticks", "drop_reason", "n_ticks")
+    assert dropped == [("bar_finished", 1), ("late", 1), ("unknown_token", 1)]
+
+
+def test_a_batch_of_polls_writes_only_its_changes(spark, store, deliver):
+    def poll(row_id, number, status):
+        return dict(row_id=row_id, nstordno=str(number), status=status)
+
+    deliver(OrderChanges(store), [poll(number, number, "open") for number in range(500)])
+    before = {path: path.stat().st_mtime_ns for path in Path(store.root).rglob("*.parquet")}
+    changes = deliver(OrderChanges(store), [poll(500, 7, "OPEN"), poll(501, 8, "complete")])
+    assert values(changes.where("row_id >= 500"), "nstordno", "change_no", "previous_status") == [("8", 2, "open")]
+    written = [path for path in Path(store.root).rglob("*.parquet") if before.get(path) != path.stat().st_mtime_ns]
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 1
+
+
 def test_feed_messages_are_routed_dropped_or_quarantined(spark, store, deliver):
     # Payloads made up for the test; the last three are no quotes on purpose.
     payloads = ['{"t":"tf","lp":"1.5"}', '{"t":"dk"}', '{"t":"ck"}', '{"t":"am"}', '{"t":"tf"', None]
@@ -175,11 +225,42 @@ def test_ticks_from_before_the_run_date_only_warm_up(spark, tmp_path):
     assert (at("09:17"), "SL HIT") in values(orders, "ts", "reason")
     assert_same_rows(orders.toArrow(), duckdb_result(streams_sql.LIVE_STRATEGY_STREAM, data))
 
+    def run_command(*options):
+        store = Store.scratch(spark)
+        folders = ["--data", data, "--store", store.root, "--source", f"{data}/ticks.*"]
+        main(["live-strategy", *folders, "--run-date", "2024-03-27", *options])
+        return store
+
+    told = run_command("--finish", "--ticks-from", "2024-03-26")
+    assert stored(told, "live_strategy_orders", *orders.columns) == values(orders)
+    untold = run_command("--catch-up")
+    assert stored(untold, "live_strategy_dropped_ticks", "reason", "n_ticks") == [("before_start", 1)]
+
+
+def test_only_usable_ticks_reach_python_and_the_partition_count_is_kept(spark, store, tmp_path, monkeypatch, configure):
+    usable = [tick(1, "09:15", 110.0), tick(2, "09:16", 110.0)]
+    others = [tick(3, "09:16", 1.0, token=2), tick(4, "09:16", 1.0, token=9), tick(5, "09:15", 1.0, "09:30")]
+    inputs, combine = Inputs(spark, desk_after_a_dip(tmp_path / "data", usable + others)), slices._combine
+
+    def combine_usable(batches):
+        batches = list(batches)
+        if any(seq > 2 for batch in batches for seq in batch["seq"].to_pylist()):
+            raise ValueError("an unusable tick reached Python")
+        return combine(iter(batches))
+
+    monkeypatch.setattr(slices, "_combine", combine_usable)
+    partitions = spark.sparkContext.defaultParallelism + 1
+    configure("spark.sql.shuffle.partitions", partitions)
+    assert replay(LiveStrategy(store, inputs, RUN_DATE), inputs["ticks"], "seq", deliveries=1).count() == 2
+    assert stored(store, "live_strategy_dropped_ticks", "reason") == ["late", "unknown_token", "unwatched"]
+    assert len(list(Path(store.path("streams/live_strategy/offsets/state/0")).glob("[0-9]*"))) == partitions
+
 
 def test_intrabar_entry_and_stop_fire_inside_the_minute(spark, store, deliver, tmp_path):
     job = IntrabarStrategy(store, Inputs(spark, desk_after_a_dip(tmp_path / "data")), RUN_DATE)
     prices = {"09:15:05": 100.0, "09:15:10": 110.0, "09:15:20": 60.0, "09:15:30": 100.0}
-    orders = deliver(job, [tick(seq, stamp, price) for seq, (stamp, price) in enumerate(prices.items())])
+    ticks = [tick(10 * seq, stamp, price) for seq, (stamp, price) in enumerate(prices.items())]
+    orders = deliver(job, [*ticks, tick(15, "09:16:02", 110.0, received="09:15:12")])
     assert values(orders, "ts", "reason", "token") == [(at("09:15:11"), "Entry", 77), (at("09:15:21"), "SL HIT", 77)]
 
 

@@ -122,6 +122,14 @@ def replay_strategy(inputs: Inputs, store: Store, run_date: date, settings: str
     return strategy_runs.replay_strategy(inputs.folder, store, run_date, settings or DEFAULT_SETTINGS_FILE)
 
 
+@job
+def queue_orders(
+    inputs: Inputs, store: Store, account: str, run_date: date, orders: str = "strategy_orders"
+) -> DataFrame:
+    """Turn a day of one of the store's order tables into an account's broker messages."""
+    return strategy_runs.queue_orders(store, account, run_date, orders)
+
+
 @job
 def log_trades(inputs: Inputs, store: Store, run_date: date, settings: str | None = None) -> DataFrame:
     """Write the strategy's audit trail."""
@@ -156,10 +164,11 @@ def live_strategy(
     band_multiplier: float = Settings.band_multiplier,
     strike_deviation: int = Settings.strike_deviation,
     intrabar: bool = False,
+    ticks_from: date | None = None,
 ) -> StreamJob:
-    """Trade the tick stream, on finished minutes or on the forming bar."""
+    """Trade the tick stream, on finished minutes or on the forming bar. Ticks from an earlier date may warm it up."""
     settings = Settings(band_period, band_multiplier, strike_deviation)
-    return (IntrabarStrategy if intrabar else LiveStrategy)(store, inputs, run_date, settings)
+    return (IntrabarStrategy if intrabar else LiveStrategy)(store, inputs, run_date, settings, ticks_from)
 
 
 @job
@@ -171,7 +180,7 @@ def live_bars(inputs: Inputs, store: Store) -> StreamJob:
 @job
 def live_finished_bars(inputs: Inputs, store: Store) -> StreamJob:
     """Append each minute bar once it is finished."""
-    return FinishedBars(store)
+    return FinishedBars(store, inputs["instruments"])
 
 
 @job

@@ -2,6 +2,7 @@
 
 from math import floor
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +29,11 @@ def grid_price(price: float) -> float:
     return floor(round(price * 100.0) / 100 * 100.0 / 5.0) * 5 / 100
 
 
+def grid_prices(prices: np.ndarray) -> np.ndarray:
+    """``on_grid`` for an array, bit for bit."""
+    return np.floor(np.rint(prices * 100) / 100 * 100 / 5) * 5 / 100
+
+
 def strike_near(price: ColumnOrName, step: ColumnOrName, steps_away: Column | int = 0) -> Column:
     """The strike ``steps_away`` from the money. A price halfway between two goes to the even multiple."""
     step = column(step)

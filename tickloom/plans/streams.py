@@ -49,8 +49,9 @@ def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_finished_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute bars from timely ticks, each written once when the watermark has passed it."""
-    return replay(FinishedBars(Store.scratch(spark)), read_table(spark, data_dir, "ticks"), "seq")
+    """One-minute bars from timely ticks, each written once when no more can come for it."""
+    inputs = Inputs(spark, data_dir)
+    return replay(FinishedBars(Store.scratch(spark), inputs["instruments"]), inputs["ticks"], "seq")
 
 
 def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The final tables of ``plans.streams`` in DuckDB's SQL."""
 
-from tickloom.plans.bars_sql import TICK_BARS
+from tickloom.plans.bars_sql import TICK_BARS, bars_from
 from tickloom.plans.feed_sql import QUOTES
 from tickloom.plans.indicators_sql import INDICATOR_STORE_REFRESH
 from tickloom.plans.shared_sql import TODAY, grid
@@ -13,12 +13,11 @@ LIVE_STRATEGY_STREAM = f"SELECT * FROM ({orders_from(_TIMELY_TICKS)}) WHERE entr
 STREAM_TICK_BARS = TICK_BARS
 
 STREAM_FINISHED_BARS = f"""
-    WITH usable AS (
-        SELECT *, {grid("last_price")} AS price FROM {_TIMELY_TICKS}
-        WHERE last_price IS NOT NULL AND exchange_timestamp >= received_at::DATE + TIME '09:15')
-    SELECT instrument_token, date_trunc('minute', exchange_timestamp) AS ts, arg_min(price, seq) AS open,
-           max(price) AS high, min(price) AS low, arg_max(price, seq) AS close, coalesce(max(volume), 0) AS volume
-    FROM usable WHERE ts + INTERVAL 5 MINUTE <= (SELECT max(exchange_timestamp) FROM usable) GROUP BY ALL"""
+    SELECT instrument_token, ts, open, high, low, close,
+           greatest(volume - coalesce(max(volume) OVER earlier, 0), 0) AS volume
+    FROM ({bars_from(_TIMELY_TICKS)})
+    WINDOW earlier AS (
+        PARTITION BY instrument_token, ts::DATE ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 STREAM_LAST_PRICE = f"""
     SELECT instrument_token, tradingsymbol, {grid("last_price")} AS ltp, seq, exchange_timestamp

@@ -1,11 +1,13 @@
 """What all streaming jobs share: starting, catching up and writing each batch exactly once."""
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.store import Store, Table
 
 
@@ -48,6 +50,15 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self
 
+    def send_notice(self, rows: DataFrame, label: str | None = None) -> None:
+        """Put rows into the stream of ``notices``. Sending under the same ``label`` again replaces them."""
+        rows.write.mode("overwrite").parquet(f"{self._notice_folder()}/{label or uuid.uuid4().hex}")
+
+    def notices(self, schema: str) -> DataFrame:
+        """A second stream, for what the job is told apart from its input. Spark delivers each row in one batch."""
+        FileSystem(self.store.spark, self.store.root).make_folder(self._notice_folder())
+        return self.store.spark.readStream.schema(schema).parquet(f"{self._notice_folder()}/*")
+
     def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Append to a log table. Each batch has a folder of its own, which its retry replaces."""
         self.store.table(table, "batch").write_partition(rows, batch_id)
@@ -60,5 +71,8 @@ class StreamJob(ABC):
         """Batches take turns on two slots, so a retry still finds the carry that it started from."""
         self._carries().write_partition(carry, batch_id % 2)
 
+    def _notice_folder(self) -> str:
+        return self.store.path(f"streams/{self.name}/notices")
+
     def _carries(self) -> Table:
         return self.store.table(f"streams/{self.name}/carry", "slot")

@@ -12,17 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.functions import clock
-from tickloom.functions.columns import first_that_applies
 from tickloom.functions.prices import on_grid
 from tickloom.operators.bars import INSTRUMENT, PRICES
-from tickloom.operators.ticks import is_late, tick_faults
 
 SCHEMA = """
     instrument_token bigint, kind string, due bigint, minute bigint, first_seq bigint, last_seq bigint,
-    open double, high double, low double, close double, n_ticks bigint, clock bigint"""
+    open double, high double, low double, close double, clock bigint"""
 
 # A slice holds market prices, a finished Heikin-Ashi candle, or the notice that the input has ended.
-# Any other ``kind`` is the reason for which its ``n_ticks`` ticks were dropped.
 MARKET, CANDLE, END = "market", "candle", "end"
 
 _KEY = [INSTRUMENT, "kind", "due", "minute"]
@@ -33,7 +30,6 @@ _AGGREGATES = {
     "high": ("price", "max"),
     "low": ("price", "min"),
     "close": ("price", "last"),
-    "n_ticks": ("seq", "count"),
     "clock": ("arrival", "max"),
 }
 _BATCHES_COMBINED_AT_ONCE = 100
@@ -48,17 +44,16 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def from_ticks(ticks: DataFrame, due: str) -> DataFrame:
-    """Combine ticks that share a minute and the time ``due``: SQL over their ``minute`` and ``arrival``."""
-    classified = ticks.withColumns(
+    """Combine usable ticks that share a minute and the time ``due``: SQL over their ``minute`` and ``arrival``."""
+    timed = ticks.withColumns(
         {
-            "kind": first_that_applies({"late": is_late(), **tick_faults()}).otherwise(MARKET),
             "minute": clock.bin_number("exchange_timestamp", clock.MINUTE) * clock.MINUTE,
             "arrival": clock.epoch_seconds("received_at"),
             "price": on_grid("last_price"),
         }
     )
-    times = f"IF(kind = '{MARKET}', {due}, 0) AS due", f"IF(kind = '{MARKET}', minute, 0) AS minute"
-    return classified.selectExpr(INSTRUMENT, "kind", *times, "seq", "price", "arrival").mapInArrow(_combine, SCHEMA)
+    prices = timed.selectExpr(INSTRUMENT, f"'{MARKET}' AS kind", f"{due} AS due", "minute", "seq", "price", "arrival")
+    return prices.mapInArrow(_combine, SCHEMA)
 
 
 def from_bars(bars: DataFrame, kind: str, patience: int = 0) -> DataFrame:
@@ -70,6 +65,5 @@ def from_bars(bars: DataFrame, kind: str, patience: int = 0) -> DataFrame:
         "minute",
         *(f"{_BEFORE_ALL_TICKS}L AS {end}_seq" for end in ("first", "last")),
         *PRICES,
-        "0L AS n_ticks",
         "0L AS clock",
     )

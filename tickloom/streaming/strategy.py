@@ -5,8 +5,7 @@ candles by a batch job, and only the last few reach the state, through a second
 is the feed's own clock, ``received_at``; event-time timeouts bring it to the symbols that have gone quiet.
 """
 
-import uuid
-from collections import Counter
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import astuple
 from datetime import date
@@ -18,56 +17,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickloom.functions.clock import date_of
+from tickloom.functions.clock import date_of, epoch_seconds
+from tickloom.functions.columns import first_that_applies
 from tickloom.operators.bars import INSTRUMENT, PRICES, complete, newest_rows
 from tickloom.operators.indicators import heikin_ashi
 from tickloom.operators.joins import lookup
 from tickloom.operators.masters import broker_options
 from tickloom.operators.series import with_indicators
 from tickloom.operators.strikes import with_trading_step
+from tickloom.operators.ticks import is_late, tick_faults
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.scratch import cached
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Inputs
 from tickloom.strategy import universe
 from tickloom.strategy.option_orders import ORDER_SCHEMA, option_orders
-from tickloom.strategy.positions import EVENT_SCHEMA, event_log, readable_events
+from tickloom.strategy.positions import EVENT_SCHEMA, Event, event_log, readable_events
 from tickloom.strategy.settings import CONFIRM_WITHIN, Settings
 from tickloom.streaming import slices
+from tickloom.streaming.intrabar import IntrabarTrader
 from tickloom.streaming.job import StreamJob
-from tickloom.streaming.trader import BarCloseTrader, IntrabarTrader, Slice
-
-_REPORT_SCHEMA = f"symbol string, events array<struct<{EVENT_SCHEMA}>>, dropped map<string, bigint>"
+from tickloom.streaming.trader import BarCloseTrader, Slice
 
 
 def _trade_instrument(
     _: tuple, frames: Iterator[pd.DataFrame], state: GroupState, new_trader: Callable[..., BarCloseTrader]
 ) -> Iterator[pd.DataFrame]:
-    """Feed one instrument's slices to its trader; report the events and the dropped ticks in one row."""
-    trader = new_trader(state.get[0] if state.exists else None)
-    now, candles, dropped = state.getCurrentWatermarkMs() // 1000, [], Counter()
+    """Feed one watched instrument's slices to its trader, and give one row per event."""
+    trader = new_trader(json.loads(state.get[0]) if state.exists else {})
+    now, candles = state.getCurrentWatermarkMs() // 1000, []
     for frame in () if state.hasTimedOut else frames:
-        values = dict(zip(frame.columns, frame.to_numpy(object).T.tolist()))
-        if pd.notna(values["symbol"][0]):
-            trader.symbol, trader.expiry_day = values["symbol"][0], int(values["expiry_day"][0])
-        parts = map(Slice, *map(values.get, Slice._fields))
-        for part, kind, n_ticks in zip(parts, values["kind"], values["n_ticks"]):
-            if kind == slices.MARKET:
-                trader.receive(part)
-            elif kind == slices.CANDLE:
-                candles.append(part)
-            elif n_ticks:
-                dropped[kind] += n_ticks
-        now = inf if slices.END in values["kind"] else max(now, *values["clock"])
+        values = {name: column.to_numpy() for name, column in frame.items()}
+        trader.symbol, trader.expiry_day = values["symbol"][0], int(values["expiry_day"][0])
+        is_market, is_candle = values["kind"] == slices.MARKET, values["kind"] == slices.CANDLE
+        trader.receive(Slice(*(values[name][is_market] for name in Slice._fields)))
+        candles += Slice(*(values[name][is_candle] for name in Slice._fields)).each()
+        now = inf if slices.END in values["kind"] else max(now, values["clock"].max().item())
     trader.warm_up(candles)
-    events = [event._asdict() for event in trader.advance(now)]
+    events = trader.advance(now)
 
-    if trader.symbol is not None:
-        state.update((trader.save(),))
-        if (due := trader.next_due()) is not None:
-            state.setTimeoutTimestamp(due * 1000 - 1)
-    if events or dropped:
-        yield pd.DataFrame([{"symbol": trader.symbol, "events": events, "dropped": dict(dropped)}])
+    state.update((json.dumps(trader.save()),))
+    if (due := trader.next_due()) is not None:
+        state.setTimeoutTimestamp(due * 1000 - 1)
+    if events:
+        yield pd.DataFrame(events).assign(symbol=trader.symbol)
 
 
 class LiveStrategy(StreamJob):
@@ -75,8 +68,8 @@ class LiveStrategy(StreamJob):
 
     It appends orders to ``<name>_orders``, entries, marks and exits to ``<name>_events``, and the number
     of late, unknown and otherwise unusable ticks to ``<name>_dropped_ticks``. Batches must come in
-    ``seq`` order. If the stream begins before the run date, ``ticks_from`` must say on which date; such
-    ticks only warm up.
+    ``seq`` order. Ticks from ``ticks_from`` up to the run date only warm up; earlier ones are counted as
+    ``before_start``.
 
     Watchlist, contract lists and history are loaded once per run date, when its first job is made. A
     resumed job keeps them and its settings, so that it sells exactly what was bought before the stop.
@@ -94,8 +87,7 @@ class LiveStrategy(StreamJob):
         ticks_from: date | None = None,
     ):
         super().__init__(store)
-        self.run_date, self.settings = run_date, settings
-        self._notices = store.path(f"streams/{self.name}/notices")
+        self.run_date, self.settings, self.ticks_from = run_date, settings, min(run_date, ticks_from or run_date)
         self._known_tokens = inputs["instruments"].selectExpr(INSTRUMENT, "true AS known")
 
         session, files = f"streams/{self.name}/{run_date}", FileSystem(store.spark, store.root)
@@ -107,60 +99,65 @@ class LiveStrategy(StreamJob):
             watched = subscriptions.replace(with_trading_step(ready, contracts)).read()
             chains = watched.selectExpr("symbol", "string(expiry) AS expiry_date")
             options.replace(broker_options(lookup(contracts, chains, chains.columns, "left_semi")))
-            self._send_history(inputs["minute_bars"], watched, min(run_date, ticks_from or run_date))
+            self._send_history(inputs["minute_bars"], watched)
             files.make_folder(store.path(f"{session}/settings/{label}"))
         elif begun_with != [label]:
             raise ValueError(f"{run_date} was begun with the settings {begun_with[0]}, not {label}")
         self.subscriptions, self.options = subscriptions.read(), options.read()
 
-    def _send_history(self, minute_bars: DataFrame, watched: DataFrame, ticks_from: date) -> None:
+    def _send_history(self, minute_bars: DataFrame, watched: DataFrame) -> None:
         """Send the last candles that no tick can change, and the bars that ticks may still add to."""
-        history, settled = universe.history_pull(minute_bars, watched, self.run_date), date_of() < ticks_from
+        history, settled = universe.history_pull(minute_bars, watched, self.run_date), date_of() < self.ticks_from
         candles = with_indicators(complete(history.where(settled)), heikin_ashi(), keep=())
         recent = newest_rows(candles, self.settings.band_period + CONFIRM_WITHIN).toDF(INSTRUMENT, "ts", *PRICES)
         still_open = slices.from_bars(history.where(~settled).distinct(), slices.MARKET, self.trader.patience)
-        notices = slices.from_bars(recent, slices.CANDLE).unionByName(still_open)
-        notices.write.mode("overwrite").parquet(f"{self._notices}/history-{self.run_date}")
+        self.send_notice(slices.from_bars(recent, slices.CANDLE).unionByName(still_open), f"history-{self.run_date}")
 
     def end_input(self) -> None:
         """Have the next batch treat every bar as finished and close all positions."""
         blanks = "CAST(expiry AS timestamp_ntz) AS ts", *(f"0D AS {price}" for price in PRICES)
-        notices = slices.from_bars(self.subscriptions.selectExpr(INSTRUMENT, *blanks), slices.END)
-        notices.write.parquet(f"{self._notices}/end-{uuid.uuid4().hex}")
+        self.send_notice(slices.from_bars(self.subscriptions.selectExpr(INSTRUMENT, *blanks), slices.END))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        notices = self.store.spark.readStream.schema(slices.SCHEMA).parquet(f"{self._notices}/*")
+        """The traders' events, and beside them the ``drop_reason`` of every tick that does not reach Python."""
         watched = self.subscriptions.selectExpr(INSTRUMENT, "symbol", "unix_date(expiry) AS expiry_day")
+        faults = {"unwatched": F.isnull("symbol"), "late": is_late(), **tick_faults()}
+        faults["before_start"] = date_of("exchange_timestamp") < self.ticks_from
+        ticks = stream.join(watched, INSTRUMENT, "left").withColumn("drop_reason", first_that_applies(faults))
         new_trader = partial(self.trader, self.settings, (self.run_date - date(1970, 1, 1)).days)
-        return (
-            slices.from_ticks(stream, self.trader.tick_due)
-            .unionByName(notices)
-            .join(self._known_tokens, INSTRUMENT, "left")
-            .join(watched, INSTRUMENT, "left")
-            .withColumn("kind", F.expr("IF(symbol IS NULL, IF(known, 'unwatched', 'unknown_token'), kind)"))
+        events = (
+            slices.from_ticks(ticks.where("drop_reason IS NULL"), self.trader.tick_due)
+            .unionByName(self.notices(slices.SCHEMA))
+            .join(watched, INSTRUMENT)
+            .unionByName(stream.select(epoch_seconds("received_at").alias("clock")), allowMissingColumns=True)
             .withColumn("feed_time", F.expr("timestamp_seconds(nullif(clock, 0))"))
             .withWatermark("feed_time", "1 second")
+            # Every tick moves the clock. Because this filter names the watermark's column, it stays behind it.
+            .where("symbol IS NOT NULL OR feed_time IS NULL AND kind IS NOT NULL")
             .groupBy(INSTRUMENT)
             .applyInPandasWithState(
                 partial(_trade_instrument, new_trader=new_trader),
-                outputStructType=_REPORT_SCHEMA,
+                outputStructType=f"symbol string, {EVENT_SCHEMA}",
                 stateStructType="trader string",
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
             )
         )
+        dropped = ticks.where("drop_reason IS NOT NULL").select(INSTRUMENT, "drop_reason")
+        return events.unionByName(dropped, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            has_events, has_drops = batch.selectExpr("any(size(events) > 0)", "any(size(dropped) > 0)").first()
-            if has_events:
-                events = readable_events(batch.selectExpr("symbol", "inline(events)"))
+        with cached(batch.groupBy(*batch.columns).count()) as counted:
+            n_events, n_dropped = counted.selectExpr("count(event)", "count(drop_reason)").first()
+            if n_events:
+                events = readable_events(counted.where("event IS NOT NULL").select("symbol", *Event._fields))
                 orders = option_orders(events, self.subscriptions, self.options, self.settings)
                 self.append(f"{self.name}_orders", orders, batch_id)
                 self.append(f"{self.name}_events", event_log(events), batch_id)
-            if has_drops:
-                reasons = batch.selectExpr("explode(dropped) AS (reason, n_ticks)").groupBy("reason")
-                self.append(f"{self.name}_dropped_ticks", reasons.agg(F.sum("n_ticks").alias("n_ticks")), batch_id)
+            if n_dropped:
+                dropped = counted.where("drop_reason IS NOT NULL").join(self._known_tokens, INSTRUMENT, "left")
+                reasons = dropped.groupBy(F.expr("IF(known, drop_reason, 'unknown_token') AS reason"))
+                self.append(f"{self.name}_dropped_ticks", reasons.agg(F.sum("count").alias("n_ticks")), batch_id)
 
     def result(self) -> DataFrame:
         return self.store.table(f"{self.name}_orders").read(ORDER_SCHEMA)

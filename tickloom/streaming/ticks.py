@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import clock
 from tickloom.functions.prices import on_grid, strike_near
 from tickloom.operators import ticks
-from tickloom.operators.bars import INSTRUMENT
+from tickloom.operators.bars import INSTRUMENT, PRICES, newest_rows
 from tickloom.operators.changes import find_changes
 from tickloom.operators.joins import lookup
 from tickloom.operators.strikes import with_trading_step
@@ -15,18 +15,19 @@ from tickloom.sources.scratch import cached, measured
 from tickloom.sources.store import Store
 from tickloom.streaming.job import StreamJob
 
+_MERGEABLE_BARS = """
+    instrument_token bigint, ts timestamp_ntz, tradingsymbol string, open double, high double,
+    low double, close double, volume bigint, first_seq bigint, last_seq bigint"""
+
 
 class LiveBars(StreamJob):
     """Keeps ``live_bars``, forming bars included, and counts unusable ticks in ``live_dropped_ticks``.
 
     The table itself is the state, so there is no watermark: however late a tick comes, it corrects its bar.
-    It is filed by the hour, and a batch rewrites only the hours that it touches.
+    A batch writes only its own share of each bar. Shares are merged on reading, and hour by hour as they pile up.
     """
 
     name, source = "live_bars", "ticks"
-    schema = """
-        instrument_token bigint, ts timestamp_ntz, tradingsymbol string, open double, high double,
-        low double, close double, volume bigint"""
 
     def __init__(self, store: Store, instruments: DataFrame):
         super().__init__(store)
@@ -38,38 +39,62 @@ class LiveBars(StreamJob):
             return bars.withColumn("hour", F.expr("replace(left(string(ts), 13), ' ', 'T')"))
 
         with cached(ticks.tick_minutes(batch, self.instruments)) as minutes:
-            self.bars.merge(filed(ticks.mergeable_bars(minutes)), lambda old, new: filed(ticks.merge_bars(old, new)))
+            self.bars.accumulate(filed(ticks.mergeable_bars(minutes)), lambda shares: filed(ticks.merge_bars(shares)))
             self.append("live_dropped_ticks", ticks.dropped_ticks(minutes), batch_id)
 
     def result(self) -> DataFrame:
-        return ticks.plain_bars(self.bars.read(self.schema))
+        return ticks.plain_bars(ticks.merge_bars(self.bars.read(_MERGEABLE_BARS)))
 
 
 class FinishedBars(StreamJob):
-    """Appends each minute's bar to ``finished_bars`` once, when no more timely ticks can come for it.
+    """Appends each minute's bar to ``finished_bars`` once, when no more timely ticks can come or the input ends.
 
-    This is the input that ``LiveIndicators`` wants. Late ticks are left out, and the last few minutes
-    stay in Spark's state until later ticks move the watermark on. Batches must come in ``seq`` order.
+    This is the input that ``LiveIndicators`` wants; as in history, ``volume`` is what was traded in the minute.
+    Every tick that makes no bar is counted in ``finished_bars_dropped_ticks``. Time is the feed's own clock,
+    ``received_at``, so batches must come in ``seq`` order. Each instrument carries over its few open bars and
+    the last finished one.
     """
 
     name, source = "finished_bars", "ticks"
 
+    def __init__(self, store: Store, instruments: DataFrame):
+        super().__init__(store)
+        self.instruments = instruments
+
+    def end_input(self) -> None:
+        self.send_notice(self.store.spark.sql("SELECT true AS is_end"))
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        usable = stream.where(F.isnotnull("last_price") & ticks.after_open() & ~ticks.is_late())
-        # Watermarks need an instant, so the wall time is read as if it were UTC. One timely tick can
-        # trail another by twice the allowed delay, because a stamp may also run ahead of its arrival.
-        return (
-            usable.withColumn("instant", F.timestamp_seconds(clock.epoch_seconds("exchange_timestamp")))
-            .withWatermark("instant", f"{2 * ticks.MAX_TICK_DELAY} seconds")
-            .groupBy(INSTRUMENT, F.window("instant", "1 minute"))
-            .agg(*ticks.bar_prices(), F.expr("coalesce(max(volume), 0) AS volume"))
-            .withColumn("ts", clock.from_epoch_seconds(F.unix_seconds("window.start")))
-            .drop("window")
-        )
+        return stream.unionByName(self.notices("is_end boolean"), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # With one file per instrument and batch, a stream that follows the table sees its bars in order.
-        self.append(self.name, batch.repartition(INSTRUMENT), batch_id)
+        now, has_ended = batch.select(F.max(clock.epoch_seconds("received_at")), F.count("is_end") > 0).first()
+        is_due = F.lit(has_ended) | (clock.epoch_seconds("ts") + clock.MINUTE + ticks.MAX_TICK_DELAY <= now)
+        carry = self.load_carry(f"{_MERGEABLE_BARS}, is_written boolean", batch_id)
+
+        with cached(ticks.tick_minutes(batch.where("is_end IS NULL"), self.instruments, timely_only=True)) as minutes:
+            bars = ticks.mergeable_bars(minutes).withColumn("is_written", F.lit(False))
+            if carry is not None:
+                written = carry.where("is_written")
+                minutes = lookup(minutes, written.selectExpr(INSTRUMENT, "ts AS last_ts"), INSTRUMENT).withColumn(
+                    "drop_reason", F.expr("coalesce(drop_reason, IF(ts <= last_ts, 'bar_finished', NULL))")
+                )
+                bars = ticks.merge_bars(carry.where("NOT is_written"), ticks.mergeable_bars(minutes))
+                bars = bars.withColumn("is_written", F.lit(False)).unionByName(written)
+            self.append(f"{self.name}_dropped_ticks", ticks.dropped_ticks(minutes), batch_id)
+
+            with cached(ticks.with_traded(bars).withColumn("is_due", is_due.eqNullSafe(True))) as bars:
+                finished = bars.where("is_due AND NOT is_written")
+                finished = finished.selectExpr(INSTRUMENT, "ts", *PRICES, "coalesce(traded, 0) AS volume")
+                # With one file per instrument and batch, a stream that follows the table sees its bars in order.
+                self.append(self.name, finished.repartition(INSTRUMENT), batch_id)
+                self.save_carry(self._carry_of(bars), batch_id)
+
+    @staticmethod
+    def _carry_of(bars: DataFrame) -> DataFrame:
+        bars = bars.withColumn("is_written", F.expr("is_written OR is_due"))
+        last = newest_rows(bars.where("is_written"), 1).withColumn("volume", F.col("day_volume"))
+        return bars.where("NOT is_written").unionByName(last).select(*ticks.MERGEABLE_COLUMNS, "is_written")
 
     def result(self) -> DataFrame:
         return self.store.table(self.name).read(SCHEMAS["minute_bars"])

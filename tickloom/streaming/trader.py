@@ -3,8 +3,7 @@
 This is the step-by-step form of ``strategy.signals``. Times are wall-clock seconds since 1970.
 """
 
-import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import astuple
 from math import dist, isnan, nan, sqrt
 from typing import NamedTuple
@@ -20,7 +19,10 @@ _OPEN, _DAY_EXIT, _LAST_EXPIRY_ENTRY = map(seconds, (SESSION_OPEN, DAY_EXIT, LAS
 
 
 class Slice(NamedTuple):
-    """Some of the prices of one ``minute``. Nothing is added to them once the feed's clock reaches ``due``."""
+    """Some of the prices of one ``minute``. Nothing is added to them once the feed's clock reaches ``due``.
+
+    A batch of slices is passed as one whose fields are arrays.
+    """
 
     due: int
     minute: int
@@ -31,6 +33,10 @@ class Slice(NamedTuple):
     low: float
     close: float
 
+    def each(self) -> Iterator["Slice"]:
+        """The slices of a batch."""
+        return map(Slice, *(values.tolist() for values in self))
+
     def merged(self, other: "Slice") -> "Slice":
         """Both slices as one. A missing price (NaN) gives way to the other's."""
         first = min(self, other, key=lambda part: (isnan(part.open), part.first_seq))
@@ -65,8 +71,7 @@ class BarCloseTrader:
     patience = MAX_TICK_DELAY
     tick_due = f"minute + {MINUTE + MAX_TICK_DELAY}"
 
-    def __init__(self, settings: Settings, first_day: int, saved: str | None):
-        state = json.loads(saved or "{}")
+    def __init__(self, settings: Settings, first_day: int, state: dict):
         self.settings, self.first_day = settings, first_day
         self.symbol, self.expiry_day = state.get("symbol"), state.get("expiry_day")
         self.waiting = {part[:2]: part for part in map(Slice._make, state.get("waiting", []))}
@@ -75,9 +80,10 @@ class BarCloseTrader:
         self.candles = list(map(Candle._make, state.get("candles", [])))
         self.position = Position(*state.get("position", []))
 
-    def save(self) -> str:
+    def save(self) -> dict:
+        """The state as plain values."""
         kept = {name: getattr(self, name) for name in ("symbol", "expiry_day", "bar", "closes", "candles")}
-        return json.dumps({**kept, "waiting": list(self.waiting.values()), "position": astuple(self.position)})
+        return {**kept, "waiting": list(self.waiting.values()), "position": astuple(self.position)}
 
     def warm_up(self, candles: Iterable[Slice]) -> None:
         """Take over finished Heikin-Ashi candles from before the first tick."""
@@ -86,9 +92,10 @@ class BarCloseTrader:
                 self._remember(candle.open, candle.high, candle.low, candle.close)
                 self.bar = candle._replace(open=nan, high=nan, low=nan, close=nan)
 
-    def receive(self, part: Slice) -> None:
-        held = self.waiting.get((part.due, part.minute))
-        self.waiting[part.due, part.minute] = held.merged(part) if held else part
+    def receive(self, batch: Slice) -> None:
+        for part in batch.each():
+            held = self.waiting.get((part.due, part.minute))
+            self.waiting[part.due, part.minute] = held.merged(part) if held else part
 
     def advance(self, clock: float) -> list[Event]:
         """Act on everything that is due by the feed's clock."""
@@ -149,24 +156,3 @@ class BarCloseTrader:
             reach = self.settings.band_multiplier * dist(self.closes, (mean,) * period) / sqrt(period - 1)
             broke = high - mean - reach > PRICE_TOLERANCE, mean - low - reach > PRICE_TOLERANCE
         self.candles = [Candle(opened, high, low, close, *broke), *self.candles[: CONFIRM_WITHIN - 1]]
-
-
-class IntrabarTrader(BarCloseTrader):
-    """Decides on the forming candle, after every second in which ticks arrived.
-
-    A candle is finished by the first price of a later minute; ticks for it that come after that are too late.
-    """
-
-    patience = 0
-    tick_due = "arrival + 1"
-
-    def _take(self, part: Slice) -> list[Event]:
-        if self.bar and part.minute < self.bar.minute:
-            return []
-        events = self._end_day(part.due)
-        if self.bar and part.minute == self.bar.minute:
-            part = self.bar.merged(part)
-        elif self.bar and self.bar.is_complete():
-            self._finish_candle()
-        self.bar = part
-        return events + self._decide(part.due) if part.is_complete() else events
