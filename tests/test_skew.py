@@ -11,7 +11,8 @@ from tests.builders import at, random_bars, table, values
 from tests.comparing import assert_same_rows
 from tickloom.operators import bars as bar_operators
 from tickloom.operators.changes import find_changes
-from tickloom.operators.joins import as_of_join, band_join, lookup
+from tickloom.operators.joins import as_of_join, band_join, fan_out, lookup
+from tickloom.operators.lookups import expand_combinations
 from tickloom.operators.quality import audit_bars
 from tickloom.operators.skew import HOT_KEY_ROWS_SETTING, Ordering
 from tickloom.plans import accounts, contracts, indicators, strategy
@@ -68,6 +69,42 @@ def test_changes_of_a_hot_key_across_batches(spark, configure, stretch):
     assert sorted(found) == sorted(expected)
 
 
+def test_depth_of_a_hot_contract_is_carried_across_ranges(spark, medium_data, configure):
+    unsplit = accounts.depth_liquidity(spark, medium_data).toArrow()
+    configure(HOT_KEY_ROWS_SETTING, 10)
+    assert max(unsplit["n_messages"].to_pylist()) > 10
+    assert_same_rows(accounts.depth_liquidity(spark, medium_data).toArrow(), unsplit)
+
+
+def rows_per_task(rows) -> list[int]:
+    return values(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def test_one_large_combination_is_built_by_many_tasks(spark):
+    expiries = [at("09:15").date() + timedelta(days) for days in range(8)]
+    combo = dict(names=[f"N{n}" for n in range(20)], expiries=expiries, strikes=[float(n) for n in range(50)])
+    requests = table(spark, "lookup_requests", [dict(request_id=1, combo=combo)])
+    sizes = rows_per_task(expand_combinations(requests, table(spark, "instruments", [])))
+    assert sum(sizes) == 20 * 8 * 50 * 2 and max(sizes) < sum(sizes) / 4
+
+
+def test_few_requests_with_many_matches_are_salted(spark, configure):
+    configure(HOT_KEY_ROWS_SETTING, 1_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    requests = spark.range(16).selectExpr("id AS request_id", "id DIV 100 AS name")
+    sizes = rows_per_task(fan_out(requests, spark.range(900).selectExpr("id DIV 1000 AS name"), "name"))
+    assert sum(sizes) == 16 * 900 and len(sizes) >= 4
+
+
+@pytest.mark.parametrize(
+    "query, scans, exchanges", [(contracts.strike_step_gcd, 1, 1), (indicators.pivot_standard, 2, 3)]
+)
+def test_inputs_are_not_read_more_often_than_needed(spark, small_data, query, scans, exchanges):
+    plan = executed_plan(query(spark, small_data))
+    assert [len(re.findall(rf"\b{node} ", plan)) for node in ("FileScan", "Exchange")] == [scans, exchanges]
+
+
 def test_as_of_join_matches_brute_force(spark):
     chance = random.Random(2)
     moments = [(key, at("09:00") + timedelta(seconds=second)) for key in "abc" for second in range(0, 3_000, 20)]
@@ -82,7 +119,7 @@ def test_as_of_join_matches_brute_force(spark):
     assert values(as_of_join(probes, given, "key", "ts", ["value"], bucket_seconds=60)) == expected
 
 
-@pytest.mark.parametrize("hot_key_rows", [250_000, 200], ids=["plain", "salted"])
+@pytest.mark.parametrize("hot_key_rows", [250_000, 10], ids=["plain", "salted"])
 def test_band_join_matches_brute_force(spark, configure, hot_key_rows):
     configure(HOT_KEY_ROWS_SETTING, hot_key_rows)
     strikes = [-5.0, 0.0, 0.001, 1.0, 99.0, 100.0, 103.0, 1e7, 1e12, None]
@@ -116,6 +153,7 @@ def test_a_flood_of_copies_changes_nothing(spark, configure, operator):
         (contracts.strike_step_min, 5),
         (contracts.lookup_derivative, 5),
         (accounts.related_orders, 5),
+        (accounts.realised_pnl, 1),
     ],
 )
 def test_queries_give_the_same_rows_in_small_blocks(spark, small_data, configure, query, hot_key_rows):

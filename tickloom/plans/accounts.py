@@ -37,6 +37,16 @@ def order_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.slippage(inputs["order_book"], inputs["contract_master"], feed.decode(inputs["feed_messages"]))
 
 
+def realised_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's buys and sells matched first in, first out, with the profit taken and the units still open."""
+    return orders.match_fills(read_table(spark, data_dir, "order_book"))
+
+
+def depth_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's time-weighted spread and resting quantities per day, from the depth feed."""
+    return feed.depth_liquidity(read_table(spark, data_dir, "feed_messages"))
+
+
 def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order request as the message that the broker accepts, or the reason it is rejected."""
     return order_entry.order_messages(read_table(spark, data_dir, "order_requests"))
@@ -47,6 +57,11 @@ def basket_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_entry.basket_legs(read_table(spark, data_dir, "order_requests"))
 
 
+def basket_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each basket that can be sent, as the one JSON array that the broker accepts."""
+    return order_entry.basket_messages(read_table(spark, data_dir, "order_requests"))
+
+
 def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest position book, split into open and closed positions."""
     return back_office.split_positions(read_table(spark, data_dir, "account_responses"), Store.scratch(spark))

@@ -52,6 +52,54 @@ ORDER_SLIPPAGE = f"""
            CASE trantype WHEN 'B' THEN fill_price - market_price WHEN 'S' THEN market_price - fill_price END AS slippage
     FROM fills LEFT JOIN prices USING (nstordno)"""
 
+REALISED_PNL = rf"""
+    WITH fills AS (
+        SELECT nstordno, user_id, exchange, trsym, pcode, trantype, {decimal("avgprc")} AS price,
+               CASE WHEN regexp_full_match(fillshares, '\d{{1,9}}') THEN fillshares::BIGINT END AS units,
+               {strict_time("orderentrytime", "%d/%m/%Y %H:%M:%S")} AS entered
+        FROM {_ORDERS} WHERE units > 0 AND price > 0 AND entered IS NOT NULL AND trantype IN ('B', 'S')
+         AND exchange IS NOT NULL AND trsym IS NOT NULL AND pcode IS NOT NULL),
+    laid AS (
+        SELECT *, sum(units) OVER (
+            PARTITION BY user_id, exchange, trsym, pcode, trantype ORDER BY entered, nstordno) AS upto FROM fills),
+    matched AS (
+        SELECT b.nstordno AS buy_order, s.nstordno AS sell_order, user_id, exchange, trsym, pcode,
+               (least(b.upto, s.upto) - greatest(b.upto - b.units, s.upto - s.units))::BIGINT AS qty,
+               qty * (s.price - b.price) AS pnl
+        FROM laid b JOIN laid s USING (user_id, exchange, trsym, pcode)
+        WHERE b.trantype = 'B' AND s.trantype = 'S' AND qty > 0),
+    used AS (
+        SELECT nstordno, sum(qty) AS gone FROM (SELECT unnest([buy_order, sell_order]) AS nstordno, qty FROM matched)
+        GROUP BY nstordno)
+    SELECT * FROM matched UNION ALL
+    SELECT if(trantype = 'B', nstordno, NULL), if(trantype = 'S', nstordno, NULL), user_id, exchange, trsym, pcode,
+           (units - coalesce(gone, 0))::BIGINT AS qty, NULL
+    FROM fills LEFT JOIN used USING (nstordno) WHERE qty > 0"""
+
+
+def _in_book(key: str) -> str:
+    value = decimal(f"map_from_entries(extra)['{key}']")
+    return f"last_value({value} IGNORE NULLS) OVER messages"
+
+
+def _resting(side: str) -> str:
+    return " + ".join(f"coalesce({_in_book(f'{side}q{level}')}, 0)" for level in range(1, 6))
+
+
+DEPTH_LIQUIDITY = f"""
+    WITH books AS (
+        SELECT exchange, token, received_at::DATE AS session_date, {_in_book("bp1")} AS bid, {_in_book("sp1")} AS ask,
+               {_resting("b")} AS bids, {_resting("s")} AS asks,
+               (epoch_us(lead(received_at) OVER messages) - epoch_us(received_at)) / 1e6 AS lasted
+        FROM {QUOTES} WHERE route LIKE 'depth%' AND exchange IS NOT NULL AND token IS NOT NULL
+        WINDOW messages AS (PARTITION BY exchange, token, received_at::DATE ORDER BY msg_seq))
+    SELECT exchange, token, session_date, count(*) AS n_messages, coalesce(sum(weight), 0) AS quoted_seconds,
+           sum(weight * (ask - bid)) / nullif(quoted_seconds, 0) AS avg_spread,
+           sum(weight * bids) / nullif(quoted_seconds, 0) AS avg_bid_qty,
+           sum(weight * asks) / nullif(quoted_seconds, 0) AS avg_ask_qty
+    FROM (SELECT *, if(bid > 0 AND bid <= ask, lasted, NULL) AS weight FROM books)
+    GROUP BY exchange, token, session_date"""
+
 NET_POSITIONS = rf"""
     WITH books AS (
         SELECT * FROM ({_lists("positions")}) QUALIFY response_id = max(response_id) OVER (PARTITION BY account_id))

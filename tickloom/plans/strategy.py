@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs import strategy_runs, trading_day
+from tickloom.operators import feed
 from tickloom.plans import RUN_DATE
 from tickloom.sources import csv_files
 from tickloom.sources.scratch import measured
@@ -24,7 +25,7 @@ def session_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols of the watchlist file, each with its current future and whether it can be traded."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     csv_files.write_watchlist(inputs["watchlist"], store.path("watchlist_file"))
-    watchlist = csv_files.read_watchlist(spark, store.path("watchlist_file"))
+    watchlist = csv_files.read_watchlist(spark, store.path("watchlist_file"), csv_files.LINE_END)
     return trading_day.set_up_session(watchlist, inputs["instruments"], store)
 
 
@@ -78,3 +79,16 @@ def strategy_parameter_sweep(spark: SparkSession, data_dir: str, run_date: date
 def signal_forward_returns(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """What the price did 5, 15 and 30 bars after each entry signal."""
     return reports.forward_returns(Backtest.prepare(Inputs(spark, data_dir), run_date).series, (5, 15, 30))
+
+
+def trade_excursions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How far the price ran for and against each trade while it was held."""
+    backtest = Backtest.prepare(Inputs(spark, data_dir), run_date)
+    return reports.excursions(backtest.trades(), backtest.series)
+
+
+def strategy_option_pnl(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """What each trade earned in money, at the option premiums that the broker's feed quoted."""
+    inputs = Inputs(spark, data_dir)
+    orders = Backtest.prepare(inputs, run_date).orders(inputs["contract_master"])
+    return reports.option_profits(orders, feed.decode(inputs["feed_messages"]))

@@ -2,6 +2,7 @@
 
 from tickloom.plans.bars_sql import bars_from
 from tickloom.plans.contracts_sql import STRIKE_STEP_GCD
+from tickloom.plans.feed_sql import QUOTES
 from tickloom.plans.indicators_sql import candles_from
 from tickloom.plans.shared_sql import ALL_PRICES, DISTINCT_BARS, TODAY
 
@@ -174,3 +175,28 @@ SIGNAL_FORWARD_RETURNS = f"""{_strategy()},
            if(side = 'BUY', top - base, base - bottom) AS best_points,
            if(side = 'BUY', bottom - base, base - top) AS worst_points
     FROM spans"""
+
+TRADE_EXCURSIONS = f"""{_strategy()},
+    ranges AS (
+        SELECT t.symbol, entry_ts, side, entry_price, count(b.ts) AS n_bars, arg_min(open, b.ts) AS open,
+               max(high) AS high, min(low) AS low, arg_max(close, b.ts) AS close,
+               first(b.ts ORDER BY high DESC, b.ts) AS high_ts, first(b.ts ORDER BY low, b.ts) AS low_ts
+        FROM trades t LEFT JOIN merged b
+          ON b.symbol = t.symbol AND b.ts > entry_ts AND b.ts <= least(exit_ts, entry_ts::DATE + TIME '15:24')
+        GROUP BY ALL)
+    SELECT * EXCLUDE (entry_price), if(side = 'BUY', high - entry_price, entry_price - low) AS best_points,
+           if(side = 'BUY', low - entry_price, entry_price - high) AS worst_points
+    FROM ranges"""
+
+STRATEGY_OPTION_PNL = f"""
+    WITH priced AS MATERIALIZED (
+        SELECT symbol, entry_ts, action, o.token, qty, ltp, received_at
+        FROM ({STRATEGY_REPLAY}) o LEFT JOIN {QUOTES} q
+          ON exchange = 'NFO' AND q.token = o.token::VARCHAR AND ltp IS NOT NULL
+         AND received_at BETWEEN ts::DATE AND if(reason = 'Day Exit', ts, ts + INTERVAL 1 MINUTE)
+        QUALIFY row_number() OVER (PARTITION BY symbol, entry_ts, action ORDER BY msg_seq DESC) = 1)
+    SELECT symbol, entry_ts, b.token, b.qty, b.ltp AS buy_premium, b.received_at AS buy_quoted_at,
+           s.ltp AS sell_premium, s.received_at AS sell_quoted_at, b.qty * (s.ltp - b.ltp) AS pnl,
+           coalesce(sum(pnl) OVER (PARTITION BY symbol ORDER BY entry_ts), 0) AS total_pnl
+    FROM priced b JOIN priced s USING (symbol, entry_ts) WHERE b.action = 'BUY' AND s.action = 'SELL'
+"""

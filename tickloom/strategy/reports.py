@@ -1,12 +1,14 @@
-"""How the strategy and its signals did, in points of the future, without lots or costs."""
+"""How the strategy and its signals did, in points of the future or in option premiums, without costs."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import date_of
-from tickloom.strategy.positions import STOP_HIT, trade_events, trades
+from tickloom.functions.clock import MINUTE, date_of, plus_seconds
+from tickloom.operators.feed import with_last_quote
+from tickloom.sources.scratch import checkpoint
+from tickloom.strategy.positions import DAY_EXIT_REASON, STOP_HIT, trade_events, trades
 from tickloom.strategy.settings import Settings
 from tickloom.strategy.signals import chart, side_name
 
@@ -83,3 +85,60 @@ def forward_returns(series: DataFrame, horizons: Sequence[int], settings: Settin
             f"{gain('lowest', 'highest')} AS worst_points",
         )
     )
+
+
+def excursions(finished: DataFrame, series: DataFrame) -> DataFrame:
+    """Per trade: the range of the bars after its entry up to its exit, and how far that lay for and against it.
+
+    A symbol holds one trade at a time, so each bar simply takes the day's last trade entered before it.
+    """
+    last_bar = plus_seconds("exit_ts", F.when(F.col("reason") == DAY_EXIT_REASON, -MINUTE).otherwise(0))
+    trade = F.struct("entry_ts", "side", "entry_price", last_bar.alias("until"))
+    entries = finished.select("symbol", F.col("entry_ts").alias("ts"), trade.alias("entered"))
+    day = Window.partitionBy("symbol", "session_date").orderBy("ts", F.isnotnull("entered"))
+    bar_ts = "IF(entered IS NULL, ts, NULL)"
+    ranges = (
+        series.unionByName(entries, allowMissingColumns=True)
+        .withColumn("session_date", date_of())
+        .withColumn("trade", F.last("entered", ignorenulls=True).over(day))
+        .where("entered IS NOT NULL OR ts <= trade.until")
+        .groupBy("symbol", "session_date", "trade")
+        .agg(
+            F.expr("count(close) AS n_bars"),
+            F.expr(f"min_by(open, {bar_ts}) AS open"),
+            F.expr(f"max_by(close, {bar_ts}) AS close"),
+            F.expr("min(struct(-high AS depth, ts, high)) FILTER (WHERE entered IS NULL) AS top"),
+            F.expr("min(struct(low, ts)) FILTER (WHERE entered IS NULL) AS bottom"),
+        )
+    )
+    return ranges.select("*", "trade.*").selectExpr(
+        *("symbol", "entry_ts", "side", "n_bars", "open", "top.high", "bottom.low", "close"),
+        "top.ts AS high_ts",
+        "bottom.ts AS low_ts",
+        "IF(side = 'BUY', top.high - entry_price, entry_price - bottom.low) AS best_points",
+        "IF(side = 'BUY', bottom.low - entry_price, entry_price - top.high) AS worst_points",
+    )
+
+
+def option_profits(orders: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per trade of ``option_orders``: both premiums, its profit in money, and the symbol's running total.
+
+    An order executes when its bar ends, a day exit at once, at that day's last quote. Without a quote for
+    both orders the profit is null and adds nothing to the total.
+    """
+    executed = plus_seconds("ts", F.when(F.col("reason") == DAY_EXIT_REASON, 0).otherwise(MINUTE))
+    placed = orders.withColumns({"exchange": F.lit("NFO"), "feed_token": F.expr("string(token)"), "executed": executed})
+    priced = with_last_quote(checkpoint(placed), quotes, ["exchange", "feed_token"], "executed")
+    premiums = (
+        F.expr(f"max(quote.{field}) FILTER (WHERE action = '{action}' AND is_fresh) AS {action.lower()}_{name}")
+        for action in ("BUY", "SELL")
+        for field, name in (("ltp", "premium"), ("received_at", "quoted_at"))
+    )
+    total = F.sum("pnl").over(Window.partitionBy("symbol").orderBy("entry_ts"))
+    return (
+        priced.withColumn("is_fresh", date_of("quote.received_at") == date_of("executed"))
+        .groupBy("symbol", "entry_ts", "token", "qty")
+        .agg(*premiums)
+        .withColumn("pnl", F.expr("qty * (sell_premium - buy_premium)"))
+        .withColumn("total_pnl", F.coalesce(total, F.lit(0.0)))
+    )
