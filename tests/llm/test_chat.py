@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
@@ -13,7 +14,7 @@ from tickloom.llm.chat_template import Template
 from tickloom.llm.queries import chat_round_trip
 
 TEMPLATE = Template()
-BUDGET = Budget(tokens=100, history=30, count=F.length, block_turns=8)
+BUDGET = Budget(tokens=100, history=30, count=F.length)
 TRICKY = [*TEMPLATE.controls, "<", "[", "\\", "/s>", "INST]", "<\\/s>", "<\\\\s>", "\n", "$1", "\U0001f600", "a"]
 
 
@@ -50,9 +51,9 @@ def tokens(turns):
     return sum(len(text) + 4 for _, text in turns)
 
 
-@pytest.fixture(scope="module")
-def windows(spark):
-    formatted = chat_windows(conversations(spark, made_up_turns()[::-1]), BUDGET)
+@pytest.fixture(scope="module", params=[1_000, 1], ids=["whole", "in ranges"])
+def windows(spark, request):
+    formatted = chat_windows(conversations(spark, made_up_turns()[::-1]), replace(BUDGET, task_turns=request.param))
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()
     read = {"turns": TEMPLATE.turns(F.col("text")), "targets": TEMPLATE.targets(F.col("text"), F.col("loss_spans"))}
     rows = formatted.withColumns(read).orderBy("conv_id", "position").collect()

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import whole_text
 from tickloom.llm.chat_template import Template
 from tickloom.llm.identity import once_per_copy
-from tickloom.sources.scratch import written
+from tickloom.operators.skew import hot_keys, task_count
+from tickloom.sources.scratch import measured, written
 
 # The opening, the role, the separator and the closing of a turn.
 _TOKENS_PER_TURN = 4
 
+_ORDER = ("turn", "role", "text")
+_IF_SYSTEM = "if(role = 'system', struct(text, tokens), struct('' AS text, 0L AS tokens))"
+
 
 def estimated_tokens(text: Column) -> Column:
     """A count without a tokenizer: a token is up to four letters, up to three digits or another visible character."""
@@ -29,17 +33,18 @@ def estimated_tokens(text: Column) -> Column:
 class Budget:
     """A window holds at most ``tokens``, of which at most ``history`` repeat turns of the window before it.
 
-    ``count`` gives the tokens of a text. Running totals are formed in blocks of ``block_turns`` turn numbers.
+    ``count`` gives the tokens of a text. A conversation of more than ``task_turns`` turns is spread over many tasks,
+    which does not change its windows.
     """
 
     tokens: int = 2048
     history: int = 512
     count: Callable[[Column], Column] = estimated_tokens
-    block_turns: int = 4096
+    task_turns: int = 10_000
 
     def __post_init__(self) -> None:
-        if not 0 <= self.history < self.tokens or self.block_turns < 1:
-            raise ValueError("the history must be smaller than the budget, and a block must hold a turn")
+        if not 0 <= self.history < self.tokens:
+            raise ValueError("the history must be smaller than the budget")
 
 
 def chat_windows(turns: DataFrame, budget: Budget = Budget(), template: Template = Template()) -> DataFrame:
@@ -52,72 +57,55 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget(), template: Template
 
     Turns are never cut: one that does not fit beside the system turn gets a window of its own, marked
     ``over_budget``. A null role or text is empty, and the rows with a null id are one conversation. Turns with a null
-    number come last; equal numbers are ordered by role and text, and a repeated row is a further turn.
+    number come last; equal numbers are ordered by role and text, and a repeated row is a further turn. Other columns
+    are ignored, and an empty table gives no windows.
     """
-    windows = _windows(_placed_turns(turns, budget), budget, template)
-    # The tail of each window is offered to the one that begins where it ends.
-    recent = F.filter("turns", lambda turn: (turn["position"] >= F.col("end") - budget.history) & ~turn["retained"])
-    tails = windows.select("conversation", F.col("end").alias("position"), recent.alias("tail"))
-    free = budget.tokens - F.col("system.tokens") - (F.col("end") - F.col("position"))
-    history = F.filter(F.coalesce("tail", F.array()), lambda turn: F.col("position") - turn["position"] <= free)
-    windows = windows.join(tails, ["conversation", "position"], "left").withColumn("history", history)
-
-    repeats_system = F.expr("position > 0 AND system.tokens > 0")
-    system = F.when(repeats_system, template.turn(F.lit("system"), F.col("system.text"))).otherwise("")
-    tokens = "end - coalesce(get(history, 0).position, position) + if(position > 0, system.tokens, 0)"
-    windows = windows.withColumns(
-        {
-            "context": F.concat(system, F.array_join("history.text", "")),
-            "n_repeated": repeats_system.cast("int") + F.size("history"),
-            "n_tokens": F.expr(tokens),
-        }
-    )
-    return windows.select(
-        "conversation.conv_id",
-        "position",
-        F.concat("context", F.array_join("turns.text", "")).alias("text"),
-        "n_repeated",
-        "n_tokens",
-        (F.col("n_tokens") > budget.tokens).alias("over_budget"),
-        _loss_spans(F.col("turns"), F.length("context"), template).alias("loss_spans"),
-    )
-
-
-def _placed_turns(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Each turn with its ``tokens``, its ``position`` and the conversation's ``system`` turn, of 0 tokens if none.
-
-    Turns are summed per block, and only the blocks' totals pass through a window over the whole conversation.
-    """
-    distinct = turns.groupBy(
+    counted = turns.select(
         # Inside a struct, a null id is a join key like any other.
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
-        F.col("turn").cast("bigint").alias("turn"),
+        F.struct(F.isnull("turn").alias("last"), F.col("turn").cast("bigint").alias("number")).alias("turn"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
-    ).agg(F.count("*").alias("copies"))
-    counted = distinct.withColumns(
-        {
-            "tokens": budget.count(F.col("text")).cast("bigint") + _TOKENS_PER_TURN,
-            "block": F.expr(f"struct(turn IS NULL AS last, turn div {budget.block_turns} AS number)"),
-        }
+        (budget.count(whole_text()).cast("bigint") + _TOKENS_PER_TURN).alias("tokens"),
     )
-    counted = written(counted, "turns").withColumn("total", F.expr("tokens * copies"))
+    long = measured(hot_keys(counted, ["conversation"], budget.task_turns))
+    tail = F.filter("turns", lambda turn: (turn["position"] >= F.col("end") - budget.history) & ~turn["retained"])
 
-    opener = F.expr(
-        "min(struct(turn, role, if(role = 'system', text, '') AS text, if(role = 'system', tokens, 0) AS tokens))"
-    )
-    blocks = counted.groupBy("conversation", "block").agg(F.sum("total").alias("total"), opener.alias("opener"))
-    across = Window.partitionBy("conversation").orderBy("block")
-    blocks = blocks.select(
-        "conversation",
-        "block",
-        (F.sum("total").over(across) - F.col("total")).alias("before"),
-        F.first("opener").over(across).dropFields("turn", "role").alias("system"),
-    )
-    within = Window.partitionBy("conversation", "block").orderBy("turn", "role", "text")
-    position = F.col("before") + F.sum("total").over(within) - F.col("total")
-    placed = counted.join(blocks, ["conversation", "block"]).withColumn("position", position)
-    return once_per_copy(placed).withColumn("position", F.expr("position + copy * tokens"))
+    # All steps for the other conversations share one shuffle.
+    windows = _windows(_place_whole(counted.join(long, "conversation", "left_anti")), budget, template)
+    windows = windows.withColumn("tail", F.lag(tail).over(Window.partitionBy("conversation").orderBy("position")))
+    if not long.isEmpty():
+        spread = _windows(_place_in_ranges(counted.join(long, "conversation", "left_semi")), budget, template)
+        tails = spread.select("conversation", F.col("end").alias("position"), tail.alias("tail"))
+        windows = windows.unionByName(spread.join(tails, ["conversation", "position"], "left"))
+    return _with_context(windows, budget, template)
+
+
+def _place_whole(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position``, and the conversation's ``system`` turn, which has 0 tokens if there is none."""
+    so_far = Window.partitionBy("conversation").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    position = F.sum("tokens").over(so_far) - F.col("tokens")
+    return turns.withColumns({"position": position, "system": F.first(F.expr(_IF_SYSTEM)).over(so_far)})
+
+
+def _place_in_ranges(turns: DataFrame) -> DataFrame:
+    """`_place_whole` for long conversations, however their turns are numbered.
+
+    Repeated rows are merged and the turns are cut into ranges of equal size. Only the totals of the ranges pass
+    through a window over a whole conversation.
+    """
+    distinct = turns.groupBy(*turns.columns).agg(F.count("*").alias("copies"), F.sum("tokens").alias("total"))
+    ranged = distinct.repartitionByRange(task_count(turns.sparkSession), "conversation", *_ORDER)
+    ranged = written(ranged.withColumn("range", F.spark_partition_id()), "turns")
+
+    opener = F.min_by(F.expr(_IF_SYSTEM), F.struct(*_ORDER))
+    sizes = ranged.groupBy("conversation", "range").agg(F.sum("total").alias("size"), opener.alias("opener"))
+    across = Window.partitionBy("conversation").orderBy("range")
+    before, system = F.sum("size").over(across) - F.col("size"), F.first("opener").over(across)
+    starts = sizes.select("conversation", "range", before.alias("before"), system.alias("system"))
+    end = F.col("before") + F.sum("total").over(Window.partitionBy("conversation", "range").orderBy(*_ORDER))
+    placed = once_per_copy(ranged.join(starts, ["conversation", "range"]).withColumn("end", end))
+    return placed.withColumn("position", F.expr("end - total + copy * tokens"))
 
 
 def _windows(turns: DataFrame, budget: Budget, template: Template) -> DataFrame:
@@ -141,6 +129,33 @@ def _windows(turns: DataFrame, budget: Budget, template: Template) -> DataFrame:
     )
 
 
+def _with_context(windows: DataFrame, budget: Budget, template: Template) -> DataFrame:
+    """Write out each window behind the system turn and what fits of the ``tail`` of the window before it."""
+    free = budget.tokens - F.col("system.tokens") - (F.col("end") - F.col("position"))
+    history = F.filter(F.coalesce("tail", F.array()), lambda turn: F.col("position") - turn["position"] <= free)
+    windows = windows.withColumn("history", history)
+
+    repeats_system = F.expr("position > 0 AND system.tokens > 0")
+    system = F.when(repeats_system, template.turn(F.lit("system"), F.col("system.text"))).otherwise("")
+    tokens = "end - coalesce(get(history, 0).position, position) + if(position > 0, system.tokens, 0)"
+    windows = windows.withColumns(
+        {
+            "context": F.concat(system, F.array_join("history.text", "")),
+            "n_repeated": repeats_system.cast("int") + F.size("history"),
+            "n_tokens": F.expr(tokens),
+        }
+    )
+    return windows.select(
+        "conversation.conv_id",
+        "position",
+        F.concat("context", F.array_join("turns.text", "")).alias("text"),
+        "n_repeated",
+        "n_tokens",
+        (F.col("n_tokens") > budget.tokens).alias("over_budget"),
+        _loss_spans(F.col("turns"), F.length("context"), template).alias("loss_spans"),
+    )
+
+
 def _loss_spans(turns: Column, first: Column, template: Template) -> Column:
     """Where the targets' texts lie if the turns are written from character ``first`` on."""
 
