@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from tests.llm.corpus import SYLLABLES, documents, in_order, odd_rows, prose
 from tickloom.llm.language import Features, LanguageModel, identify_languages, keep_identified
@@ -14,7 +15,7 @@ ROWS = odd_rows() + [(10 + n, prose(n, language=language), language) for n, lang
 
 
 def buckets_of(text, features=Features()):
-    counts, padded = Counter(), f" {text.lower()} "
+    counts, padded = Counter(), " " + regex.sub(r"[^\p{L}\p{M}]+", " ", text.lower()) + " "
     for start in range(len(padded)):
         value = 1
         for character in padded[start : start + features.longest]:
@@ -47,7 +48,7 @@ def test_the_matrix_holds_smoothed_shares(model):
 def test_unseen_texts_are_judged_whole_and_without_their_tags(spark, model):
     texts = {
         prose(50, 6, "aa"): "aa",
-        prose(50, 6, "bb").upper(): "bb",
+        prose(50, 6, "bb").upper().replace(" ", "!! "): "bb",
         f"{prose(50, 6_000, 'bb')} {prose(50, 30_000, 'cc')}": "cc",
         "12 + 34 \U0001f600": "und",
         "": "und",

@@ -18,6 +18,7 @@ MAX_CELLS = 1 << 24
 
 # Characters are turned into features in windows of this size, whatever the lengths of the texts.
 _WINDOW = 1 << 15
+_MORE_THAN_A_SPACE = r"[^\pL\pM]{2,}|[^\pL\pM ]"
 _MIXER = np.uint32(0x9E3779B1)
 
 
@@ -35,9 +36,11 @@ class Features:
     def counts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The sparse matrix of texts by buckets, in parts of (row, bucket, count) that are each sorted by row.
 
-        A text counts as having a space at either end.
+        Digits, punctuation and markup say little about a language, so whatever lies between words counts as one
+        space, and a space is added at either end.
         """
-        padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
+        words = pc.replace_substring_regex(pc.utf8_lower(texts), _MORE_THAN_A_SPACE, " ")
+        padded = [f" {text} " for text in words.to_pylist()]
         characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
         offsets = offsets_of([len(text) for text in padded])
         for start in range(0, len(characters), _WINDOW):
@@ -126,7 +129,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred`` and ``score``, its posterior probability. Only the whole text is looked at.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
-    A tie goes to the language that sorts first. Null ids and repeated rows pass through.
+    A tie goes to the language that sorts first. Null ids and repeated rows pass through. Other columns are
+    ignored, and an empty table gives no rows.
     """
     found = model.prediction(docs.sparkSession).alias("found")
     return docs.select(F.col("doc_id").cast("bigint"), found).select("doc_id", "found.*")
