@@ -103,7 +103,7 @@ def exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     Texts of any length are equal if they are identical without ASCII white space; null counts as empty. Of equal
     texts the one with the most characters stays, then the one with the smallest id, null last. Exactly one row of a
     group is kept, even if that row is repeated. ``text_sha256`` is that of the text without white space; it is
-    reported but decides nothing.
+    reported but decides nothing. Other columns are ignored, and an empty table gives no rows.
     """
     rank = F.struct((-F.col("n_chars")).alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id", "row_key")
     totals = {"best": (F.min, rank), "group_size": (F.sum, "copies")}

@@ -25,7 +25,11 @@ def once_per_copy(rows: DataFrame) -> DataFrame:
 
 
 def keep_listed(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``row_key`` that ``verdicts`` marks as ``kept``. Texts are shuffled once."""
-    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("document")).dropDuplicates(["row_key"])
-    kept = verdicts.where("kept").select("row_key")
-    return keyed.join(kept, "row_key", "left_semi").select("document.*")
+    """One whole row of ``docs`` for each ``row_key`` that ``verdicts`` marks as ``kept``. Texts are shuffled once.
+
+    Of repeated rows that differ in other columns, the one stays whose columns sort first as JSON.
+    """
+    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("document"))
+    first = F.min_by("document", F.to_json(F.col("document").dropFields("text")))
+    distinct = keyed.groupBy("row_key").agg(first.alias("document"))
+    return distinct.join(verdicts.where("kept").select("row_key"), "row_key", "left_semi").select("document.*")

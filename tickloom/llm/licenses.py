@@ -65,7 +65,8 @@ def scan_licenses(
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, counted from 0; A to Z match in either case.
     Every place of one of the ``phrases`` is a span marked ``base``. Texts of any length are read whole. A null or
-    empty text has no words and no spans. Rows are independent, so null ids and repeated rows pass through.
+    empty text has no words and no spans. Rows are independent, so null ids and repeated rows pass through. Other
+    columns are ignored, and an empty table gives no rows.
     """
     scanner = PerWorker(docs.sparkSession, lambda: LicenseScanner(phrases, notices, chaining))
     found = per_text(lambda texts: scanner.get()(texts), _RESULT, "text")

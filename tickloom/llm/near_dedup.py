@@ -35,7 +35,8 @@ def near_duplicates(
 
     A text with fewer words than ``width`` is one shingle, and one of any length is read whole. A null or blank text,
     or a row with a null id, is linked with nothing and is kept. Of repeated rows only one is kept. Different texts
-    that have the same smallest id count as linked, and each is kept if that id is.
+    that have the same smallest id count as linked, and each is kept if that id is. Other columns are ignored, and an
+    empty table gives no rows.
     """
     sketches = written(_sketch(docs, width, index), "sketches")
     rows = sketches.groupBy("row_key", "doc_id", "n_shingles", "digest").agg(F.count("*").alias("copies"))

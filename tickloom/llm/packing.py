@@ -58,7 +58,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 204
 
     Each whole text is encoded with the ``tokenizer`` file and followed by ``end_id``; a null or empty text is only
     that. A document longer than ``capacity`` is cut into full pieces and a rest. Repeated rows and rows with a null
-    id are cut like any other.
+    id are cut like any other. Other columns are ignored, and an empty table gives no pieces.
     """
     encoder = TextEncoder.per_worker(docs.sparkSession, tokenizer, end_id)
 
@@ -87,7 +87,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, evolution: Evolution = Evoluti
     """Give every row, of ``length`` tokens, a ``sequence_id`` and an ``offset`` there, without gaps from 0.
 
     Other columns are passed on, and those of these two names are replaced. Equal rows are packed as separate pieces.
-    A row that fills or exceeds a sequence gets one of its own; a null or negative length counts as 0.
+    A row that fills or exceeds a sequence gets one of its own; a null or negative length counts as 0. An empty
+    table gives no rows.
     """
     size = F.least(F.greatest("length", F.lit(0)), F.lit(capacity)).cast("int")
     # Writing the rows fixes their numbers. A sequence is named after the number of its first piece.

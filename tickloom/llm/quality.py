@@ -181,7 +181,7 @@ def assess_quality(docs: DataFrame, references: list[Reference], rules: Rules =
     A text is held against the nearest reference, the first of equally near ones, so a wrong or missing language tag
     cannot cost a clean text its place. Texts of any length are read whole. A null or empty text has no words, fails
     the base rules and has null distances. Without references only the base rules apply. Rows are independent, so
-    null ids and repeated rows pass through.
+    null ids and repeated rows pass through. Other columns are ignored, and an empty table gives no rows.
     """
     verdict = _verdict(docs.sparkSession, references, rules).alias("verdict")
     return docs.select(F.col("doc_id").cast("bigint"), verdict).select("doc_id", "verdict.*")

@@ -66,7 +66,8 @@ class TokenFiles:
         """Encode each whole text with the ``tokenizer`` file, append ``end_id``, and write to a new ``path``.
 
         A null or empty text is just ``end_id``. Null ids come first. Rows with one id are all written, ordered by a
-        hash of their text, and may span parts. Texts are shuffled once; tokens are not shuffled at all.
+        hash of their text, and may span parts. Other columns are ignored, and an empty table gives empty files.
+        Texts are shuffled once; tokens are not shuffled at all.
         """
         spark = docs.sparkSession
         encoder = TextEncoder.per_worker(spark, tokenizer, end_id)
