@@ -125,7 +125,11 @@ class Series:
         lookback = max((indicator.lookback for indicator in indicators), default=0)
         blocks = into_blocks(rows, lookback, warm_up=max((each.memory for each in recurrences), default=0))
         run = partial(self._run, groups=[*self.key, BLOCK], indicators=indicators)
-        return run_and_mend(blocks, self.key, run) if recurrences else run(blocks)
+        if not recurrences:
+            return run(blocks)
+        # Only the long series have seams, so only their results are written out to be checked.
+        is_long = F.isnotnull(DAY_SPAN)
+        return run_and_mend(blocks.where(is_long), self.key, run).unionByName(run(blocks.where(~is_long)))
 
 
 def with_indicators(
