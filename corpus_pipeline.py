@@ -1,9 +1,14 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
 Every stage takes what the one before it kept. Its result is written as Parquet to the shared folder and read
-again, so a lost executor costs only the tasks of the running stage.
+again, so a lost executor costs only the tasks of the running stage. All but the last keep the rows they
+pass on unchanged, with whatever further columns they have.
+
+    python corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.exact_dedup import drop_exact_duplicates
@@ -11,11 +16,15 @@ from tickloom.llm.language import LanguageModel, keep_identified
 from tickloom.llm.near_dedup import drop_near_duplicates
 from tickloom.llm.quality import keep_good, learn_references
 from tickloom.llm.queries import packing_plan, read_corpus
+from tickloom.session import build_session
 from tickloom.sources.scratch import written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short or repetitive, or that use characters and words like no language does."""
+    """Drop texts that are null, short or repetitive, or that use characters and words like no language does.
+
+    Rows are judged one by one and whatever their id or tag, so repeated rows stay or go together.
+    """
     return keep_good(docs, learn_references(docs))
 
 
@@ -29,17 +38,23 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those whose texts differ only in white space."""
+    """Keep one row of those whose texts differ only in white space: the longest, then the smallest id.
+
+    Null counts as an empty text and as the last id. Of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows without words or without an id are copies of nothing and stay. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 2048 tokens."""
+    """Place every piece of every document in a sequence of at most 2048 tokens. A null text is one end token."""
     return packing_plan(docs)
 
 
@@ -58,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packing plan")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
