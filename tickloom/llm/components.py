@@ -44,9 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return written(edges.toDF("node", "component").union(roots), "components")
 
 
-def components_within_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, deals: int = 2
-) -> DataFrame:
+def components_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, deals: int = 2) -> DataFrame:
     """Components of the graph that links two nodes if they share a group and their payloads pass a symmetric test.
 
     ``members`` has BIGINT ``group`` and ``node``, and ``load``, the share of one block that the node takes up.
@@ -78,7 +76,7 @@ def components_within_groups(
 def _sizes_of_distinct_groups(members: DataFrame) -> DataFrame:
     """The number of ``blocks`` of each group. Of groups with the same members only one is listed."""
     summary = members.groupBy("group").agg(
-        F.struct(F.count("*"), F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("membership"),
+        F.struct(F.count("*"), F.min("node"), F.sum(F.xxhash64("node").cast("decimal(19)"))).alias("membership"),
         F.ceil(F.sum("load")).alias("blocks"),
     )
     distinct = summary.groupBy("membership").agg(F.min("group").alias("group"), F.max("blocks").alias("blocks"))
