@@ -101,8 +101,9 @@ def test_the_round_trip_gives_the_digests_of_the_input(spark):
         loss = "".join(text for role, text in turns if role == "assistant")
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         expected.append((conv_id, len(turns), digest(whole), len(loss), digest(loss)))
-    found = chat_round_trip(conversations(spark, made_up_turns())).collect()
-    assert in_order(row[:5] for row in found) == in_order(expected)
+    found = chat_round_trip(conversations(spark, made_up_turns()))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert in_order(row[:5] for row in found.collect()) == in_order(expected)
     assert chat_round_trip(conversations(spark, [])).collect() == []
 
 

@@ -61,8 +61,9 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget(), template: Template
     are ignored, and an empty table gives no windows.
     """
     counted = turns.select(
+        F.col("conv_id").cast("bigint"),
         # Inside a struct, a null id is a join key like any other.
-        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
+        F.struct("conv_id").alias("conversation"),
         F.struct(F.isnull("turn").alias("last"), F.col("turn").cast("bigint").alias("number")).alias("turn"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
@@ -71,9 +72,9 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget(), template: Template
     long = measured(hot_keys(counted, ["conversation"], budget.task_turns))
     tail = F.filter("turns", lambda turn: (turn["position"] >= F.col("end") - budget.history) & ~turn["retained"])
 
-    # All steps for the other conversations share one shuffle.
+    # All steps for conversations of ordinary length share one shuffle.
     windows = _windows(_place_whole(counted.join(long, "conversation", "left_anti")), budget, template)
-    windows = windows.withColumn("tail", F.lag(tail).over(Window.partitionBy("conversation").orderBy("position")))
+    windows = windows.withColumn("tail", F.lag(tail).over(Window.partitionBy("conv_id").orderBy("position")))
     if not long.isEmpty():
         spread = _windows(_place_in_ranges(counted.join(long, "conversation", "left_semi")), budget, template)
         tails = spread.select("conversation", F.col("end").alias("position"), tail.alias("tail"))
@@ -83,7 +84,7 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget(), template: Template
 
 def _place_whole(turns: DataFrame) -> DataFrame:
     """Add each turn's ``position``, and the conversation's ``system`` turn, which has 0 tokens if there is none."""
-    so_far = Window.partitionBy("conversation").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("conv_id").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     position = F.sum("tokens").over(so_far) - F.col("tokens")
     return turns.withColumns({"position": position, "system": F.first(F.expr(_IF_SYSTEM)).over(so_far)})
 
@@ -95,7 +96,9 @@ def _place_in_ranges(turns: DataFrame) -> DataFrame:
     through a window over a whole conversation.
     """
     distinct = turns.groupBy(*turns.columns).agg(F.count("*").alias("copies"), F.sum("tokens").alias("total"))
-    ranged = distinct.repartitionByRange(task_count(turns.sparkSession), "conversation", *_ORDER)
+    # Spark fetches a sample of the keys to find the cuts, so these hold no more of a text than it takes to split ties.
+    cut_by = "conversation", "turn", "role", F.substring("text", 1, 64)
+    ranged = distinct.repartitionByRange(task_count(turns.sparkSession), *cut_by)
     ranged = written(ranged.withColumn("range", F.spark_partition_id()), "turns")
 
     opener = F.min_by(F.expr(_IF_SYSTEM), F.struct(*_ORDER))
@@ -124,7 +127,7 @@ def _windows(turns: DataFrame, budget: Budget, template: Template) -> DataFrame:
         (F.col("role") == "assistant").alias("target"),
         (position < system).alias("retained"),
     )
-    return turns.groupBy("conversation", "system", number.alias("number"), alone.alias("alone")).agg(
+    return turns.groupBy("conv_id", "conversation", "system", number.alias("number"), alone.alias("alone")).agg(
         F.min(position).alias("position"), F.max(end).alias("end"), F.array_sort(F.collect_list(turn)).alias("turns")
     )
 
@@ -146,7 +149,7 @@ def _with_context(windows: DataFrame, budget: Budget, template: Template) -> Dat
         }
     )
     return windows.select(
-        "conversation.conv_id",
+        "conv_id",
         "position",
         F.concat("context", F.array_join("turns.text", "")).alias("text"),
         "n_repeated",
