@@ -34,7 +34,7 @@ def odd_rows() -> list[tuple]:
         (3, " \t\n\x0b\x0c\r", "aa"),
         (None, prose(1), "aa"),
         (None, None, None),
-        (-4, "İstanbul ẞ ΟΔΟΣ é \U0001f600 x y\x00z\x1c \u0085 <|endoftext|> 日本語 ࢏1", "aa"),
+        (-4, "İstanbul ẞ ΟΔΟΣ e\u0301 \U0001f600\u00a0x\u2028y\x00z\x1c \u0085 <|endoftext|> 日本語 \u088f1", "aa"),
         *[(5, prose(2), "aa")] * 3,
         (6, prose(3), "aa"),
         (6, prose(4, language="bb"), "bb"),

@@ -13,7 +13,7 @@ ROWS = odd_rows() + [
     (10, prose(2).replace(" ", "\t ")),
     (11, prose(2).replace(" ", "\r\n")),
     (12, prose(2).upper()),
-    (13, prose(2).replace(" ", " ")),
+    (13, prose(2).replace(" ", "\u00a0")),
     (14, prose(1)),
     (15, f"{LONG} "),
     (16, f"{LONG}."),

@@ -62,7 +62,7 @@ def test_fragments_far_apart_or_out_of_order_are_no_notice():
 def test_base_phrases_are_found_at_every_place_of_odd_rows(spark):
     rows = odd_rows() + [
         (10, "MIT-license, mit_LICENSE; the GNU Lesser General\nPublic  License"),
-        (11, "submit license mit licenses émit license mit license apache"),
+        (11, "submit license mit licenses émit license mit\u00a0license apache"),
         (12, "license public license"),
         (13, f"{prose(1, 30_000)} Apache License"),
     ]

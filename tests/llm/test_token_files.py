@@ -26,7 +26,7 @@ def encoders(request):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from("aΣ's1.́ \t\n\x0b\x85\xa0") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(st.sampled_from("aΣ's1.\u0301 \t\n\x0b\x85\xa0") | st.characters(codec="utf-8")), min_size=1))
 def test_remembering_words_does_not_change_the_ids(encoders, texts):
     encoder, plain = encoders
     ids, offsets = encoder(pa.array(texts))
@@ -34,6 +34,13 @@ def test_remembering_words_does_not_change_the_ids(encoders, texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_an_overflowing_cache_does_not_change_the_ids(tokenizer, plain_ids, monkeypatch):
+    monkeypatch.setattr("tickloom.llm.tokens.CACHE_BYTES", 8_000)
+    encoder = TextEncoder(Path(tokenizer).read_text(encoding="utf-8"), end_id=1)
+    for text in (prose(number % 7) for number in range(20)):
+        assert encoder(pa.array([text]))[0].tolist() == [*plain_ids(text), 1]
+
+
 @pytest.fixture(scope="module", params=["dictionary", "delta"])
 def files(request, spark, tokenizer, tmp_path_factory):
     layout = Layout(request.param, row_group_bytes=8 << 10, page_bytes=1 << 10)

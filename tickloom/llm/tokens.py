@@ -19,7 +19,7 @@ _WORDS_PER_LINE = 32
 _PUNCTUATION = ".,;:!?"
 
 # Every kind of ASCII white space between letters, digits, marks and punctuation.
-_PROBE = " It's  42\tdegrees, a. b; c: d?!\r\nΟΔΟΣ ́a 's\x0b\x0c1 2 . . 語 語 \n"
+_PROBE = " It's  42\tdegrees, a. b; c: d?!\r\nΟΔΟΣ \u0301a 's\x0b\x0c1 2 . . 語 語 \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,8 +51,7 @@ class TextEncoder:
         mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab() if mark else {}
         self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(mark)])
-        by_word = mark and self._ids_of_words(pa.array(_PROBE.split())).to_pylist()
-        self._by_word = bool(by_word) and [b"".join(by_word)] == self._encode(pa.array([_PROBE])).to_pylist()
+        self._by_word = bool(mark) and self._passes_probe()
 
     @classmethod
     def per_worker(cls, spark: SparkSession, path: str, end_id: int) -> PerWorker:
@@ -70,6 +69,11 @@ class TextEncoder:
         ids, offsets = data.view(np.int32), offsets // 4
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
+    def _passes_probe(self) -> bool:
+        probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        by_word = self._ids_of_words(pa.array(probe.split())).to_pylist()
+        return [b"".join(by_word)] == self._encode(pa.array([probe])).to_pylist()
+
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         """A word and the punctuation after its last letter are looked up apart, which leaves fewer unknown."""
         data, offsets = bytes_of(words)
@@ -91,9 +95,9 @@ class TextEncoder:
         rows[new] = len(self._known) + np.arange(len(new))
         ids = pa.concat_arrays([self._encode_plain_words(distinct.take(plain)), self._encode(distinct.take(others))])
         known = pa.concat_batches([self._known, pa.record_batch({"word": distinct.take(new), "ids": ids})])
-        # Frequent words turn up early, so a full cache is simply left as it is.
-        if known.nbytes <= CACHE_BYTES:
-            self._known = known
+        # Frequent words turn up early, so a full cache keeps its older half and the words that were just asked for.
+        is_full = known.nbytes > CACHE_BYTES
+        self._known = known.take(np.union1d(np.arange(len(self._known) // 2), rows)) if is_full else known
         return known["ids"].take(rows)
 
     def _encode_plain_words(self, words: pa.Array) -> pa.Array:
