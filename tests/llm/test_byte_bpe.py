@@ -26,8 +26,7 @@ def codec(spark):
 
 
 def assert_round_trip(spark, codec, one_pass, rows, chunks):
-    encoded = codec.encode(documents(spark, rows), chunks)
-    found = encoded.select("doc_id", "ids", codec.decode("ids")).collect()
+    found = codec.encode(documents(spark, rows), chunks, and_decode=True).collect()
     assert in_order(found) == in_order((id_, one_pass(text or ""), (text or "").encode()) for id_, text, *_ in rows)
 
 
@@ -37,7 +36,8 @@ def test_odd_rows_give_the_ids_of_one_pass_and_decode_to_themselves(spark, codec
 
 @pytest.mark.parametrize("chunks", [Chunks(4, 4), Chunks(11, 6), Chunks(40, 16)], ids=str)
 def test_seams_may_fall_anywhere(spark, codec, one_pass, chunks):
-    parts = ["'ll", "'re", "'s", "'", "l", "a", " ", "  ", "\n", "7", "!", "é", "\U0001f600", "࢏", "b" * 50, " " * 45]
+    parts = ["'ll", "'re", "'s", "'", "l", "a", " ", "  ", "\n", "7", "!", "é", "\U0001f600", "\u088f"]
+    parts += ["b" * 50, " " * 45]
     chance = random.Random(chunks.stride)
     rows = [(number, "".join(chance.choices(parts, k=chance.randrange(40)))) for number in range(250)]
     assert_round_trip(spark, codec, one_pass, rows + [(None, rows[1][1])] * 2, chunks)
@@ -51,7 +51,8 @@ def test_decoding_gives_raw_bytes_even_inside_a_character(spark, codec, one_pass
     assert nothing == [b"", b""]
 
 
-def test_an_empty_table_gives_no_rows(spark, codec):
+def test_plain_encoding_gives_only_ids_and_an_empty_table_no_rows(spark, codec, one_pass):
+    assert in_order(codec.encode(documents(spark, [(1, "some text")])).collect()) == [(1, one_pass("some text"))]
     assert codec.encode(documents(spark, [])).collect() == []
 
 

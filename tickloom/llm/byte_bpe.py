@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -30,6 +31,7 @@ from tickloom.llm.batches import (
     offsets_of,
     per_text,
     spans,
+    struct_of,
     text_slices,
     whole_text,
 )
@@ -42,7 +44,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The longest contraction. Only this close to a chunk's edges can its scan find a boundary that the text lacks.
 _UNSURE = 3
 
-# A worker remembers this many pre-tokens, of at most this many characters; about 50 MB.
+# A worker remembers up to this many pre-tokens, of at most this many characters; about 50 MB.
 _CACHED_PIECES, _LONGEST_CACHED_PIECE = 300_000, 64
 
 
@@ -54,7 +56,9 @@ class _Merges(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", self._encoding.encode_ordinary(piece)).tobytes()
-        if len(self) < _CACHED_PIECES and len(piece) <= _LONGEST_CACHED_PIECE:
+        if len(self) >= _CACHED_PIECES:
+            self.clear()
+        if len(piece) <= _LONGEST_CACHED_PIECE:
             self[piece] = ids
         return ids
 
@@ -81,10 +85,15 @@ class _Scanner:
             return self._find_all(text)
         return list(_cut(text, accumulate(map(len, self._find_all(text.translate(self._as_symbols))))))
 
-    def ends(self, texts: pa.Array) -> pa.Array:
-        """For each text, where its pre-tokens end."""
-        ends = [list(accumulate(map(len, self.pieces(text)))) for text in texts.to_pylist()]
-        return pa.array(ends, pa.list_(pa.int32()))
+    def boundaries(self, texts: pa.Array, chunks: "Chunks") -> pa.Array:
+        """For each chunk, the ``lengths`` of its pre-tokens, and its boundaries in the overlaps at either end."""
+        lengths = [np.fromiter(map(len, self.pieces(text)), np.int32) for text in texts.to_pylist()]
+        places, numbers = list(map(offsets_of, lengths)), pa.list_(pa.int64())
+        return struct_of(
+            lengths=pa.array([own.tobytes() for own in lengths]),
+            head=pa.array([own[own <= chunks.overlap - _UNSURE] for own in places], numbers),
+            tail=pa.array([own[own >= chunks.stride] - chunks.stride for own in places], numbers),
+        )
 
 
 def _cut(text: str, ends: Iterable[int]) -> Iterator[str]:
@@ -121,42 +130,48 @@ class ByteBpe:
         self._merges = PerWorker(spark, lambda content: _Merges(_parse_ranks(content)), rank_file)
         self._spellings = PerWorker(spark, _spellings, rank_file)
 
-    def encode(self, docs: DataFrame, chunks: Chunks = Chunks()) -> DataFrame:
+    def encode(self, docs: DataFrame, chunks: Chunks = Chunks(), and_decode: bool = False) -> DataFrame:
         """``doc_id`` and ``ids`` for every row, repeated rows and null ids included. A null or empty text has no ids.
 
-        Where one pre-token covers a whole overlap, the chunks on both sides are joined and scanned as one.
+        Where one pre-token covers a whole overlap, the chunks on both sides are joined and scanned as one. Other
+        columns are ignored, and an empty table gives no rows. ``and_decode`` adds what the ids decode to as
+        ``decoded``, which spares them the second trip to Python that `decode` would need.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         fits = F.length("text") <= chunks.stride + chunks.overlap
 
         def encode_whole(batch: pa.Array) -> pa.Array:
-            return self._merges.get().encode(map(self._scanner.get().pieces, batch.to_pylist()))
+            ids = self._merges.get().encode(map(self._scanner.get().pieces, batch.to_pylist()))
+            return struct_of(ids=ids, decoded=self._spell(ids) if and_decode else pa.nulls(len(ids), pa.binary()))
 
-        whole = texts.where(fits).select("doc_id", per_text(encode_whole, "array<int>", "text").alias("ids"))
+        encoded = per_text(encode_whole, "ids array<int>, decoded binary", "text")
+        whole = texts.where(fits).withColumn("encoded", encoded).select("doc_id", "encoded.*")
         segments = self._encode_segments(_stitch(self._scan(texts.where(~fits), chunks), chunks))
         in_order = F.array_sort(F.collect_list(F.struct("segment", "ids")))
         joined = segments.groupBy("row_key", "doc_id", "copies").agg(F.flatten(in_order["ids"]).alias("ids"))
-        return whole.union(once_per_copy(joined).select("doc_id", "ids"))
+        result = whole.union(once_per_copy(joined).select("doc_id", "ids", self.decode("ids")))
+        return result if and_decode else result.drop("decoded")
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The raw bytes of the tokens, end to end. Null lists and ids give no bytes; an unknown id is an error.
 
         Tokens may split a character, so only the result for a whole text is sure to be UTF-8.
         """
-        spellings = self._spellings
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
-                counts = lists.value_lengths().fill_null(0).to_numpy()
-                for span in spans(counts, SLICE_BYTES // 4):
-                    data, offsets = bytes_of(spellings.get().take(lists[span].flatten()))
-                    yield from_bytes(data, offsets[offsets_of(counts[span])], pa.binary())
+                for span in spans(lists.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // 4):
+                    yield self._spell(lists[span])
 
         return decode(ids)
 
+    def _spell(self, lists: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(self._spellings.get().take(lists.flatten()))
+        return from_bytes(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())], pa.binary())
+
     def _scan(self, texts: DataFrame, chunks: Chunks) -> DataFrame:
-        """The chunks, dealt over all tasks, with the ``ends`` of their pre-tokens."""
+        """The chunks, dealt over all tasks, with the boundaries of their pre-tokens."""
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
@@ -173,48 +188,49 @@ class ByteBpe:
         keyed = texts.select(row_key().alias("row_key"), "doc_id", "text")
         parts = keyed.mapInArrow(cut, "row_key binary, doc_id bigint, number bigint, text string")
         distinct = parts.groupBy(*parts.columns).agg(F.count("*").alias("copies"))
-        ends = per_text(lambda batch: self._scanner.get().ends(batch), "array<int>", "text")
-        return written(distinct.withColumn("ends", ends), "chunks")
+        fields = "lengths binary, head array<bigint>, tail array<bigint>"
+        scan = per_text(lambda batch: self._scanner.get().boundaries(batch, chunks), fields, "text")
+        return written(distinct.withColumn("scan", scan).select(*distinct.columns, "scan.*"), "chunks")
 
     def _encode_segments(self, segments: DataFrame) -> DataFrame:
+        def pieces(text: str, low: int, lengths: bytes | None) -> Iterable[str]:
+            if lengths is None:
+                return self._scanner.get().pieces(text)
+            ends = np.cumsum(np.frombuffer(lengths, np.int32)) - low
+            return _cut(text, ends[(ends > 0) & (ends <= len(text))].tolist())
+
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                pieces = (
-                    _cut(text, ends.values.to_numpy().tolist()) if ends.is_valid else self._scanner.get().pieces(text)
-                    for text, ends in zip(batch["text"].to_pylist(), batch["ends"])
-                )
-                yield batch.drop_columns(["text", "ends"]).append_column("ids", self._merges.get().encode(pieces))
+                content = batch.select(["text", "low", "lengths"])
+                ids = self._merges.get().encode(pieces(**segment) for segment in content.to_pylist())
+                yield batch.drop_columns(content.column_names).append_column("ids", ids)
 
         schema = "row_key binary, doc_id bigint, copies bigint, segment bigint, ids array<int>"
         return segments.mapInArrow(encode, schema)
 
 
 def _stitch(scanned: DataFrame, chunks: Chunks) -> DataFrame:
-    """The ``text`` between each two seams, with the ``ends`` of its pre-tokens unless it spans several chunks."""
-    stride, reach = chunks.stride, chunks.overlap - _UNSURE
-    in_overlap = f"filter(slice(reverse(ends), 1, {chunks.overlap + 1}), e -> e >= {stride})"
-    edges = scanned.selectExpr(
-        "row_key",
-        "number",
-        f"array_prepend(filter(slice(ends, 1, {reach}), e -> e <= {reach}), 0) AS head",
-        f"transform({in_overlap}, e -> e - {stride}) AS tail",
-    )
+    """The ``text`` between each two seams, which starts at ``low`` in its chunk.
+
+    It has that chunk's ``lengths``, unless it spans several chunks because they found no common boundary.
+    """
     # Only the boundaries inside the overlaps meet in one task; the chunks themselves stay spread out.
     document = Window.partitionBy("row_key").orderBy("number")
-    common = F.array_min(F.array_intersect("head", F.lag("tail").over(document)))
-    seams = edges.withColumn("seam", common).select(
+    common = F.array_min(F.array_intersect("head", F.lag("tail").over(document))).cast("int")
+    low = F.coalesce("seam", F.lit(0))
+    seams = scanned.withColumn("seam", common).select(
         "row_key",
         "number",
         F.count("seam").over(document).alias("segment"),
-        F.coalesce("seam", F.lit(0)).alias("low"),
-        (F.lead(F.coalesce("seam", F.lit(0)), default=chunks.overlap).over(document) + stride).alias("high"),
-    )
-    part = F.expr(
-        "struct(number, substring(text, low + 1, high - low) AS text, "
-        "transform(filter(ends, e -> e > low AND e <= high), e -> e - low) AS ends)"
+        low.alias("low"),
+        (F.lead(low, default=chunks.overlap).over(document) + chunks.stride).alias("high"),
     )
+    part = F.expr("struct(number, substring(text, low + 1, high - low) AS text, low, lengths)")
     segment = ["row_key", "doc_id", "copies", "segment"]
     gathered = scanned.join(seams, ["row_key", "number"]).groupBy(*segment)
     return gathered.agg(F.array_sort(F.collect_list(part)).alias("parts")).selectExpr(
-        *segment, "array_join(parts.text, '') AS text", "if(size(parts) = 1, parts[0].ends, NULL) AS ends"
+        *segment,
+        "array_join(parts.text, '') AS text",
+        "parts[0].low AS low",
+        "if(size(parts) = 1, parts[0].lengths, NULL) AS lengths",
     )

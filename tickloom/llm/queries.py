@@ -36,11 +36,11 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of the bytes they decode to."""
     codec = ByteBpe(spark, tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return codec.encode(read_corpus(spark, data_dir)).select(
+    return codec.encode(read_corpus(spark, data_dir), and_decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
