@@ -5,8 +5,8 @@ from math import log2
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, prose
-from tickloom.llm.cross_entropy import ModelPair
+from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tickloom.llm.cross_entropy import ModelPair, mark_targets
 from tickloom.llm.tokens import vocabulary_size
 
 ROWS = odd_rows() + [(10 + n, prose(n, language=language), language) for n, language in enumerate(["aa", "bb"] * 15)]
@@ -53,3 +53,9 @@ def test_without_any_text_to_learn_from_all_scores_are_zero(spark, tokenizer):
     models = ModelPair.fit(documents(spark, []), F.lit(True), tokenizer)
     assert models.score(documents(spark, [])).collect() == []
     assert {row.score for row in models.score(documents(spark, UNSEEN)).collect()} == {0}
+
+
+@pytest.mark.parametrize("broadcast_ids", [1, 10])
+def test_a_list_of_targets_of_any_size_marks_each_row_once(spark, broadcast_ids):
+    marked = mark_targets(documents(spark, odd_rows()), documents(spark, [(5,), (5,), (None,), (99,)]), broadcast_ids)
+    assert in_order(marked.drop("text").collect()) == in_order((row[0], row[0] == 5) for row in odd_rows())

@@ -38,6 +38,16 @@ _LOSSES = pa.schema(dict.fromkeys(["doc_id", "n_tokens", "target", "background"]
 _PARTS_OF_A_BIT = 1 << 20
 
 
+def mark_targets(docs: DataFrame, targets: DataFrame, broadcast_ids: int = 1_000_000) -> DataFrame:
+    """``doc_id``, ``text`` and ``is_target``, which is true if ``targets`` lists the id.
+
+    Up to ``broadcast_ids`` distinct ids are sent to the texts. Only for a longer list are the texts shuffled.
+    """
+    listed = written(targets.selectExpr("doc_id", "true AS is_target").distinct(), "targets")
+    listed = F.broadcast(listed) if listed.count() <= broadcast_ids else listed
+    return docs.select("doc_id", "text").join(listed, "doc_id", "left").fillna(False, "is_target")
+
+
 @dataclass(frozen=True)
 class ModelPair:
     """The target and the background model.

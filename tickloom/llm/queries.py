@@ -15,7 +15,7 @@ from tickloom.llm.batches import offsets_of
 from tickloom.llm.byte_bpe import ByteBpe
 from tickloom.llm.chat import chat_windows
 from tickloom.llm.chat_template import Template
-from tickloom.llm.cross_entropy import ModelPair
+from tickloom.llm.cross_entropy import ModelPair, mark_targets
 from tickloom.llm.exact_dedup import exact_duplicates
 from tickloom.llm.language import LanguageModel, identify_languages
 from tickloom.llm.licenses import scan_licenses
@@ -24,7 +24,7 @@ from tickloom.llm.packing import cut_pieces, pack
 from tickloom.llm.quality import assess_quality, learn_references
 from tickloom.llm.token_files import TokenFiles
 from tickloom.llm.tokens import tokenizer_file
-from tickloom.sources.scratch import measured, new_folder
+from tickloom.sources.scratch import new_folder
 
 BYTE_RANKS, WORD_TOKENIZER = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
 
@@ -61,10 +61,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How much each document resembles those labelled as good rather than the corpus at large; lower is more."""
-    docs = read_corpus(spark, data_dir).select("doc_id", "text")
-    labels = read_corpus(spark, data_dir, "labels")
-    good = measured(labels.where("quality = 1").selectExpr("doc_id", "true AS good").distinct())
-    models = ModelPair.fit(docs.join(good, "doc_id", "left"), "good", tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    docs, good = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels").where("quality = 1")
+    models = ModelPair.fit(mark_targets(docs, good), "is_target", tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     return models.score(docs)
 
 
