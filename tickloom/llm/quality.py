@@ -94,14 +94,15 @@ def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]
     texts = docs.select(tag.alias("lang"), whole_text().alias("text"))
     partial = texts.mapInArrow(count, "lang string, kind string, item string, weight bigint")
     totals = partial.where("item <> ''").groupBy(*key).agg(F.sum("weight").alias("weight"))
-    # Spark keeps only each task's leaders before it gathers a language for the ranking. All levels are among them.
-    rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("weight"), "item"))
-    leaders = totals.withColumn("rank", rank).where(F.col("rank") <= max(rules.common_words, _LEVELS + 1))
+    # Only words compete. Spark keeps just each task's leaders before it gathers a language for the ranking.
+    rivals = Window.partitionBy("lang", "kind", F.expr("if(kind = 'word', '', item)"))
+    rank = F.row_number().over(rivals.orderBy(F.desc("weight"), "item"))
+    leaders = totals.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
     gathered = leaders.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("kind", "rank", "item", "weight"))))
     found = gathered.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"the corpus has more than {MAX_LANGUAGES} language tags")
-    return [_reference(language, entries, rules.common_words) for language, entries in found]
+    return [_reference(language, entries) for language, entries in found]
 
 
 def _weights(batch: pa.RecordBatch, rules: Rules) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def _weights(batch: pa.RecordBatch, rules: Rules) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["lang", "kind", "item", "weight"])
 
 
-def _reference(language: str, entries: list[Row], common_words: int) -> Reference:
+def _reference(language: str, entries: list[Row]) -> Reference:
     def of_kind(kind: str) -> dict[str, int]:
         return {entry.item: entry.weight for entry in entries if entry.kind == kind}
 
@@ -133,7 +134,7 @@ def _reference(language: str, entries: list[Row], common_words: int) -> Referenc
         return levels[np.searchsorted(np.cumsum(texts), sum(texts) / 2, "right")] ** 2
 
     classes = np.array([median_share(name) for name in CHARACTER_CLASSES])
-    words, total = dict(list(of_kind("word").items())[:common_words]), of_kind("total")["words"]
+    words, total = of_kind("word"), of_kind("total")["words"]
     word_shares = np.array([*words.values(), total - sum(words.values())]) / total
     return Reference(language, classes / max(classes.sum(), 1), list(words), word_shares)
 
