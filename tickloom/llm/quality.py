@@ -24,6 +24,8 @@ MAX_LANGUAGES = 2000
 # among them, and the square root of a class's share is rounded to one of this many levels.
 _WEIGHT_OF_A_TEXT, _LEVELS = 1 << 20, 200
 
+_ROWS_MERGED_AT_ONCE = 1 << 18
+
 _VERDICT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, reference string, class_distance double, word_distance double"
@@ -88,7 +90,8 @@ def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]
     key = ["lang", "kind", "item"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return summed((part for batch in text_slices(batches) for part in _weights(batch, rules)), key)
+        parts = (part for batch in text_slices(batches) for part in _weights(batch, rules))
+        return summed(parts, key, _ROWS_MERGED_AT_ONCE)
 
     tag = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = docs.select(tag.alias("lang"), whole_text().alias("text"))
