@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.changes import find_changes
 from tickloom.operators.joins import lookup
 from tickloom.operators.skew import latest
-from tickloom.sources.scratch import measured
+from tickloom.sources.scratch import cached
 from tickloom.streaming.job import StreamJob
 
 
@@ -26,8 +26,9 @@ class OrderChanges(StreamJob):
         return stream.selectExpr("nstordno", "row_id", "polled_at", "user_id", state)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        carry = self._last_changes(batch, batch_id) if batch_id else None
-        changes, _ = find_changes(batch, carry, "nstordno", "row_id", "state")
+        with cached(batch.select("nstordno").distinct()) as polled:
+            carry = self._last_changes(polled, batch_id) if batch_id else None
+            changes, _ = find_changes(batch, carry, "nstordno", "row_id", "state")
         rows = changes.selectExpr(
             "nstordno",
             "int(change_no) AS change_no",
@@ -40,9 +41,8 @@ class OrderChanges(StreamJob):
         )
         self.append(self.name, rows, batch_id)
 
-    def _last_changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches logged last for this batch's orders, in the form of a carry."""
-        polled = measured(batch.select("nstordno").distinct())
+    def _last_changes(self, polled: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches logged last for the polled orders, in the form of a carry."""
         # Order numbers are usually issued in sequence, so this range lets the reader skip the files of old orders.
         in_range = F.col("nstordno").between(*polled.selectExpr("min(nstordno)", "max(nstordno)").first())
         log = self.store.table(self.name).read(f"{self.schema}, batch bigint").where(f"batch < {batch_id}")

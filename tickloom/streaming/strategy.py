@@ -60,7 +60,7 @@ def _trade_instrument(
     if (due := trader.next_due()) is not None:
         state.setTimeoutTimestamp(due * 1000 - 1)
     if events:
-        yield pd.DataFrame(events).assign(symbol=trader.symbol)
+        yield pd.DataFrame(events).astype({"mark": float}).assign(symbol=trader.symbol)
 
 
 class LiveStrategy(StreamJob):
