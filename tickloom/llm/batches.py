@@ -10,17 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, column
+from tickloom.functions.columns import ColumnOrName
+from tickloom.llm.rows import whole_text
 
 # Working arrays take some tens of bytes per byte of text, so Spark's batches are worked on in slices.
 SLICE_BYTES = 2 << 20
 
 
-def whole_text(text: ColumnOrName = "text") -> Column:
-    """The text as operators see it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(column(text).cast("string"), F.lit("")))
-
-
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -33,9 +33,8 @@ from tickloom.llm.batches import (
     spans,
     struct_of,
     text_slices,
-    whole_text,
 )
-from tickloom.llm.identity import once_per_copy, row_key
+from tickloom.llm.rows import once_per_copy, row_key, whole_text
 from tickloom.sources.scratch import written
 
 # The split pattern that belongs to the public 50k byte-level rank files.

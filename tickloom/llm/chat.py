@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import whole_text
 from tickloom.llm.chat_template import Template
-from tickloom.llm.identity import once_per_copy
+from tickloom.llm.rows import once_per_copy, whole_text
 from tickloom.operators.skew import hot_keys, task_count
 from tickloom.sources.scratch import measured, written
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.functions.columns import ColumnOrName, column
-from tickloom.llm.batches import PerWorker, run_starts, summed, tally, text_slices, whole_text
+from tickloom.llm.batches import PerWorker, run_starts, summed, tally, text_slices
+from tickloom.llm.rows import whole_text
 from tickloom.llm.tokens import TextEncoder, vocabulary_size
 from tickloom.sources.scratch import written
 

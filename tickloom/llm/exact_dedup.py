@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import whole_text
 from tickloom.llm.groups import with_group_totals
-from tickloom.llm.identity import keep_listed, once_per_copy, row_key
+from tickloom.llm.rows import keep_listed, once_per_copy, row_key, whole_text
 from tickloom.sources.scratch import written
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"

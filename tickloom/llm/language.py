@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import offsets_of, per_text, run_starts, struct_of, tally, text_slices, whole_text
+from tickloom.llm.batches import offsets_of, per_text, run_starts, struct_of, tally, text_slices
+from tickloom.llm.rows import whole_text
 
 UNDETERMINED = "und"
 

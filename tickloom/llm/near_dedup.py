@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import lists_of, offsets_of, text_slices, whole_text
+from tickloom.llm.batches import lists_of, offsets_of, text_slices
 from tickloom.llm.components import PairTest, components_within_groups
 from tickloom.llm.groups import with_group_totals
 from tickloom.llm.hamming import MultiIndex
-from tickloom.llm.identity import keep_listed, once_per_copy, row_key
 from tickloom.llm.minhash import min_hashes, set_digests, shingle_sets
+from tickloom.llm.rows import keep_listed, once_per_copy, row_key, whole_text
 from tickloom.operators.skew import spread
 from tickloom.sources.scratch import written
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.llm.batches import from_bytes, offsets_of, text_slices, whole_text
+from tickloom.llm.batches import from_bytes, offsets_of, text_slices
 from tickloom.llm.genetic import Island
+from tickloom.llm.rows import whole_text
 from tickloom.llm.tokens import TextEncoder
 from tickloom.operators.skew import spread
 from tickloom.sources.scratch import written

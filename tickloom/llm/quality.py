@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import per_text, struct_of, summed, tally, text_slices, whole_text
+from tickloom.llm.batches import per_text, struct_of, summed, tally, text_slices
+from tickloom.llm.rows import whole_text
 from tickloom.llm.text_profile import CHARACTER_CLASSES, TextProfile, histograms
 
 # References are fetched and broadcast, so a corpus with more language tags than this is refused.

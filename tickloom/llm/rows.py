@@ -1,14 +1,19 @@
-"""Telling rows apart when ids may be null or repeated, in a way that a retried task reproduces."""
+"""A row's text and identity when any value may be null or repeated, in a form that a retried task reproduces."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import whole_text
+from tickloom.functions.columns import ColumnOrName, column
 
 # A row that was repeated more often is written out in lots of this size, so that no array grows with the count.
 _COPIES_AT_ONCE = 65_536
 
 
+def whole_text(text: ColumnOrName = "text") -> Column:
+    """The text as operators see it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(column(text).cast("string"), F.lit("")))
+
+
 def row_key() -> Column:
     """128 bits that identify a document's id and text. Rows with the same key are called repeated."""
     labelled = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), whole_text())

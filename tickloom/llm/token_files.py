@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import lists_of, text_slices, whole_text
+from tickloom.llm.batches import lists_of, text_slices
+from tickloom.llm.rows import whole_text
 from tickloom.llm.tokens import TextEncoder
 from tickloom.operators.skew import task_count
 
