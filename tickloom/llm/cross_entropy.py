@@ -22,6 +22,7 @@ from tickloom.functions.columns import ColumnOrName, column
 from tickloom.llm.batches import PerWorker, run_starts, summed, tally, text_slices
 from tickloom.llm.rows import whole_text
 from tickloom.llm.tokens import TextEncoder, vocabulary_size
+from tickloom.operators.skew import spread
 from tickloom.sources.scratch import written
 
 # A slice of texts lists each of its bigrams once, so larger slices make the postings smaller.
@@ -118,7 +119,8 @@ class ModelPair:
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         postings = texts.mapInArrow(post, from_arrow_schema(_POSTINGS))
         postings = postings.selectExpr("*", f"pmod(xxhash64(doc_ids, counts), {lots}) AS lot")
-        model = self.bigrams.selectExpr("*", f"bigram % {shards} AS shard", f"explode(sequence(0L, {lots - 1})) AS lot")
+        to_cells = f"bigram % {shards} AS shard", f"explode(sequence(0L, {lots - 1})) AS lot"
+        model = spread(self.bigrams, "bigram").selectExpr("*", *to_cells)
         cells = postings.groupBy("shard", "lot").cogroup(model.groupBy("shard", "lot"))
         tokens, target, background = F.sum("n_tokens"), F.sum("target"), F.sum("background")
         return (
