@@ -15,6 +15,11 @@ PairTest = Callable[[int, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Array], PairTest]
 
 
+def _compactly_written(rows: DataFrame, label: str) -> DataFrame:
+    """Shuffle partitions are sized for texts. Tables of a few numbers per node get one file per core instead."""
+    return written(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), label)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every end of the links ``a``, ``b``.
 
@@ -27,9 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     def oriented(a: str, b: str) -> list[Column]:
         return [F.greatest(a, b).alias("high"), F.least(a, b).alias("low")]
 
-    edges = written(links.where("a <> b").select(*oriented("a", "b")).distinct(), "links")
+    edges = _compactly_written(links.where("a <> b").select(*oriented("a", "b")).distinct(), "links")
     while True:
-        parents = written(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
+        parents = _compactly_written(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
         joined = edges.join(parents, "high").join(parents.toDF("low", "above"), "low", "left")
         lifted = joined.selectExpr(
             "if(low = parent, high, parent) AS a",
@@ -37,11 +42,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             "low <> parent OR above IS NOT NULL AS moved",
         )
         merged = lifted.groupBy(*oriented("a", "b")).agg(F.max("moved").alias("moved"))
-        result = written(merged, "links")
+        result = _compactly_written(merged, "links")
         edges = result.where("high <> low").drop("moved")
         if result.where("moved").isEmpty():
             roots = edges.select("low").distinct().selectExpr("low AS node", "low AS component")
-            return written(edges.toDF("node", "component").union(roots), "components")
+            return _compactly_written(edges.toDF("node", "component").union(roots), "components")
 
 
 def components_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, deals: int = 2) -> DataFrame:
@@ -70,7 +75,7 @@ def components_within_groups(members: DataFrame, payloads: DataFrame, matcher: M
     further = connected_components(_search_tiles(_remaining_tiles(labelled), payloads, matcher))
     relabelled = components.join(further.toDF("component", "merged"), "component", "left")
     united = relabelled.selectExpr("node", "coalesce(merged, component) AS component").union(further)
-    return written(united.distinct(), "components")
+    return _compactly_written(united.distinct(), "components")
 
 
 def _sizes_of_distinct_groups(members: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def _sizes_of_distinct_groups(members: DataFrame) -> DataFrame:
         F.ceil(F.sum("load")).alias("blocks"),
     )
     distinct = summary.groupBy("membership").agg(F.min("group").alias("group"), F.max("blocks").alias("blocks"))
-    return written(distinct.drop("membership"), "groups")
+    return _compactly_written(distinct.drop("membership"), "groups")
 
 
 def _remaining_tiles(labelled: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def _remaining_tiles(labelled: DataFrame) -> DataFrame:
     )
     block = "if(label = main, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
     return (
-        labelled.join(written(layout.where("outside > 0"), "groups"), "group")
+        labelled.join(_compactly_written(layout.where("outside > 0"), "groups"), "group")
         .withColumn("block", F.expr(block))
         .withColumn("other", F.explode(F.expr("sequence(0, outside - 1 + if(label = main, 0, inside))")))
         .where("other <> block")
