@@ -3,6 +3,7 @@
 import random
 import re
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from tests.builders import at, random_bars, table, values
 from tests.comparing import assert_same_rows
 from tickloom.operators import bars as bar_operators
 from tickloom.operators.changes import find_changes
+from tickloom.operators.feed import QUOTE_KEY, with_last_quote
 from tickloom.operators.joins import as_of_join, band_join, fan_out, lookup
 from tickloom.operators.lookups import expand_combinations
+from tickloom.operators.pivots import level_touches, with_pivots
 from tickloom.operators.quality import audit_bars
 from tickloom.operators.skew import HOT_KEY_ROWS_SETTING, Ordering
 from tickloom.plans import accounts, contracts, indicators, strategy
 
+WITH_DAY_SUMMARIES = [with_pivots, level_touches, partial(bar_operators.resample, periods={7: 0})]
+
 
 def executed_plan(rows) -> str:
     rows.collect()
@@ -98,13 +103,36 @@ def test_few_requests_with_many_matches_are_salted(spark, configure):
 
 
 @pytest.mark.parametrize(
-    "query, scans, exchanges", [(contracts.strike_step_gcd, 1, 1), (indicators.pivot_standard, 2, 3)]
+    "query, scans, exchanges", [(contracts.strike_step_gcd, 1, 1), (indicators.pivot_standard, 2, 2)]
 )
 def test_inputs_are_not_read_more_often_than_needed(spark, small_data, query, scans, exchanges):
     plan = executed_plan(query(spark, small_data))
     assert [len(re.findall(rf"\b{node} ", plan)) for node in ("FileScan", "Exchange")] == [scans, exchanges]
 
 
+@pytest.mark.parametrize("operator", WITH_DAY_SUMMARIES)
+def test_days_are_counted_in_the_scan_that_summarises_them(spark, operator):
+    bars, rows_read = table(spark, "minute_bars", random_bars(120)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert operator(bars.mapInArrow(counted, bars.schema)).collect()
+    assert rows_read.value == 2 * 120
+
+
+@pytest.mark.parametrize("same_day, overnight", [(False, 1.0), (True, None)])
+def test_a_quote_is_carried_overnight_unless_the_day_must_match(spark, same_day, overnight):
+    quotes = [("NFO", "7", 1, at("2024-03-26 15:29"), 1.0), ("NFO", "7", 2, at("09:20"), 2.0)]
+    quotes = spark.createDataFrame(quotes, [*QUOTE_KEY, "msg_seq", "received_at", "ltp"])
+    asked = [("NFO", "7", moment) for moment in (None, at("09:19"), at("09:20"), at("15:00"))]
+    rows = spark.createDataFrame(asked, ["venue", "code", "asked_at"])
+    found = with_last_quote(rows, quotes, ["venue", "code"], "asked_at", same_day)
+    assert [price for _, price in values(found, "asked_at", "quote.ltp")] == [None, overnight, 2.0, 2.0]
+
+
 def test_as_of_join_matches_brute_force(spark):
     chance = random.Random(2)
     moments = [(key, at("09:00") + timedelta(seconds=second)) for key in "abc" for second in range(0, 3_000, 20)]
@@ -135,7 +163,9 @@ def test_band_join_matches_brute_force(spark, configure, hot_key_rows):
     assert values(found, "strike_low", "strike_price", "strike_high") == expected
 
 
-@pytest.mark.parametrize("operator", [bar_operators.daily_bars, bar_operators.last_bars, audit_bars])
+@pytest.mark.parametrize(
+    "operator", [bar_operators.daily_bars, bar_operators.last_bars, audit_bars, *WITH_DAY_SUMMARIES]
+)
 def test_a_flood_of_copies_changes_nothing(spark, configure, operator):
     distinct = random_bars(120)
     bars = table(spark, "minute_bars", distinct + distinct[-1:] * 500)

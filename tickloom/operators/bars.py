@@ -14,6 +14,7 @@ from tickloom.functions import clock
 from tickloom.functions.columns import Key, first_that_applies, names
 from tickloom.market import SESSION_CLOSE, SESSION_OPEN
 from tickloom.operators.skew import Census
+from tickloom.sources.scratch import measured
 
 INSTRUMENT = "instrument_token"
 PRICES = ("open", "high", "low", "close")
@@ -32,6 +33,13 @@ def count_days(bars: DataFrame, key: Key = INSTRUMENT) -> Census:
     return Census.of(bars, *names(key), clock.date_of())
 
 
+def summarise_days(bars: DataFrame, *aggregates: Column, key: Key = INSTRUMENT) -> tuple[DataFrame, Census]:
+    """One stored row of aggregates per series and ``session_date``, and `count_days` from the same scan."""
+    grouped = bars.groupBy(*names(key), clock.date_of().alias("session_date"))
+    days = measured(grouped.agg(F.count("*").alias("count"), *aggregates))
+    return days.drop("count"), Census.of_counts(days)
+
+
 def without_floods(bars: DataFrame, days: Census, key: Key = INSTRUMENT) -> DataFrame:
     """Bars whose days each fit one task. Copies get a shuffle of their own only if they flood a day."""
     return bars.dropDuplicates([*names(key), "ts"]) if days.has_hot_key else bars
@@ -40,7 +48,7 @@ def without_floods(bars: DataFrame, days: Census, key: Key = INSTRUMENT) -> Data
 def by_day(bars: DataFrame, key: Key = INSTRUMENT, census: Census | None = None) -> DataFrame:
     """Distinct bars with ``session_date``, partitioned so that work per day needs no further shuffle.
 
-    A ``census`` of the whole series that found none too long spares counting their days.
+    A ``census`` of the series or of their days that found none too large spares counting again.
     """
     day, days = [*names(key), "session_date"], census if census and not census.has_hot_key else count_days(bars, key)
     dated = without_floods(bars, days, key).withColumn("session_date", clock.date_of())
@@ -73,12 +81,13 @@ def resample(bars: DataFrame, periods: Mapping[int, int], key: Key = INSTRUMENT)
     offset. Bins that lack one of the four prices give no row.
     """
     key = names(key)
-    rows, midnight = by_day(bars, key), F.lit(0)
     if any(clock.DAY % (period * clock.MINUTE) for period in periods):
-        days = bars.select(*key, clock.date_of().alias("session_date")).distinct()
+        days, census = summarise_days(bars, key=key)
         first_days = days.withColumn("first_day", F.min("session_date").over(Window.partitionBy(*key)))
-        rows = rows.join(first_days, [*key, "session_date"])
+        rows = by_day(bars, key, census).join(first_days, [*key, "session_date"])
         midnight = F.unix_date("first_day").cast("bigint") * clock.DAY
+    else:
+        rows, midnight = by_day(bars, key), F.lit(0)
     grids = ", ".join(f"struct({period} AS period_minutes, {offset} AS shift)" for period, offset in periods.items())
     second = F.col("second")
     into_bin = F.pmod(second - midnight - F.col("shift") * clock.MINUTE, F.col("period_minutes") * clock.MINUTE)

@@ -111,22 +111,27 @@ def quote_book(quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_last_quote(rows: DataFrame, quotes: DataFrame, contract: Sequence[str], moment: str) -> DataFrame:
+def with_last_quote(
+    rows: DataFrame, quotes: DataFrame, contract: Sequence[str], moment: str, same_day: bool = False
+) -> DataFrame:
     """Add ``quote``: ``ltp`` and ``received_at`` of the last priced quote received by ``moment``.
 
-    ``contract`` names the rows' exchange and token columns, both text. Equal questions are asked once, and
-    quotes of contracts that no row asks for are dropped before anything is sorted.
+    ``contract`` names the rows' exchange and token columns, both text. With ``same_day``, only a quote of the
+    moment's own date counts. Equal questions are asked once, and quotes of contracts or dates that no row asks for
+    are dropped before anything is sorted.
     """
-    key = [*contract, moment]
-    asked = measured(rows.select(*contract).distinct().toDF(*QUOTE_KEY))
+    day = {"_day": clock.date_of(moment)} if same_day else {}
+    series = [*contract, *day]
+    questions = rows.select(*contract, moment).dropna().withColumns(day)
+    priced = quotes.where("ltp IS NOT NULL").select(*QUOTE_KEY, "received_at", "msg_seq", "ltp")
+    priced = priced.toDF(*contract, moment, "msg_seq", "ltp").withColumns(day)
     prices = (
-        lookup(quotes.where("ltp IS NOT NULL"), asked, QUOTE_KEY, "left_semi")
-        .groupBy(*QUOTE_KEY, "received_at")
-        .agg(F.struct(last_known("ltp").alias("ltp"), "received_at"))
-        .toDF(*key, "quote")
+        lookup(priced, measured(questions.select(*series).distinct()), series, "left_semi")
+        .groupBy(*series, moment)
+        .agg(F.struct(last_known("ltp").alias("ltp"), F.col(moment).alias("received_at")).alias("quote"))
     )
-    questions = rows.select(*key).dropna().distinct()
-    return lookup(rows, as_of_join(questions, prices, contract, moment, ["quote"], 5 * clock.MINUTE), key)
+    answers = as_of_join(questions.distinct(), prices, series, moment, ["quote"], 5 * clock.MINUTE)
+    return lookup(rows, answers.drop(*day), [*contract, moment])
 
 
 def depth_liquidity(messages: DataFrame) -> DataFrame:

@@ -101,12 +101,13 @@ def slippage(polls: DataFrame, contracts: DataFrame, quotes: DataFrame) -> DataF
         text.day_first_timestamp("orderentrytime").alias("entered_at"),
         text.decimal_number("avgprc").alias("fill_price"),
     )
-    return with_last_quote(checkpoint(fills), quotes, ["exchange", "feed_token"], "entered_at").selectExpr(
+    quoted = with_last_quote(checkpoint(fills), quotes, ["exchange", "feed_token"], "entered_at", same_day=True)
+    return quoted.selectExpr(
         "nstordno",
         "entered_at",
         "token",
         "fill_price",
-        "IF(date(quote.received_at) = date(entered_at), quote.ltp, NULL) AS market_price",
+        "quote.ltp AS market_price",
         "CASE trantype WHEN 'B' THEN fill_price - market_price WHEN 'S' THEN market_price - fill_price END AS slippage",
     )
 

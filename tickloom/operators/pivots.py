@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import date_of
 from tickloom.functions.columns import Key, names
 from tickloom.functions.prices import PRICE_TOLERANCE
-from tickloom.operators.bars import INSTRUMENT, by_day, complete, merged_prices
+from tickloom.operators.bars import INSTRUMENT, by_day, complete, merged_prices, summarise_days
 
 
 def _around(centre: str, distances: dict[int, str]) -> dict[str, str]:
@@ -60,14 +60,23 @@ def daily_levels(history: DataFrame, family: str = "standard", key: Key = INSTRU
 
     ``history`` may hold bars of any period. The previous day is the last one with all four prices.
     """
-    key = names(key)
-    days = complete(history.groupBy(*key, date_of().alias("session_date")).agg(*merged_prices()))
+    days = history.groupBy(*names(key), date_of().alias("session_date")).agg(*merged_prices())
+    return _levels_of_days(days, family, names(key))
+
+
+def _levels_of_days(days: DataFrame, family: str, key: list[str]) -> DataFrame:
     calendar = Window.partitionBy(*key).orderBy("session_date")
     before = [F.lag(price).over(calendar).alias(price[0].upper()) for price in ("high", "low", "close")]
-    prices = days.select(*key, "session_date", F.col("open").alias("O"), *before).where("H IS NOT NULL")
+    prices = complete(days).select(*key, "session_date", F.col("open").alias("O"), *before).where("H IS NOT NULL")
     return prices.selectExpr(*key, "session_date", *(f"{sql} AS {level}" for level, sql in FAMILIES[family].items()))
 
 
+def _bars_and_levels(bars: DataFrame, family: str, key: Key) -> tuple[DataFrame, DataFrame]:
+    """The bars `by_day` and their own `daily_levels`. The scan that finds the levels also counts the days."""
+    days, census = summarise_days(bars, *merged_prices(), key=key)
+    return by_day(bars, key, census), _levels_of_days(days, family, names(key))
+
+
 def with_pivots(
     bars: DataFrame,
     family: str = "standard",
@@ -80,8 +89,11 @@ def with_pivots(
     ``levels`` picks some of the family's levels. They come from ``history`` or from the bars themselves.
     """
     day = [*names(key), "session_date"]
-    chosen = daily_levels(bars if history is None else history, family, key).select(*day, *(levels or FAMILIES[family]))
-    return by_day(bars, key).join(chosen, day, "left").drop("session_date")
+    if history is None:
+        distinct, found = _bars_and_levels(bars, family, key)
+    else:
+        distinct, found = by_day(bars, key), daily_levels(history, family, key)
+    return distinct.join(found.select(*day, *(levels or FAMILIES[family])), day, "left").drop("session_date")
 
 
 def level_touches(bars: DataFrame, family: str = "standard", key: Key = INSTRUMENT) -> DataFrame:
@@ -94,5 +106,5 @@ def level_touches(bars: DataFrame, family: str = "standard", key: Key = INSTRUME
                           min({touch}) AS first_touch, max({touch}) AS last_touch)"""
 
     summaries = F.expr(f"array({', '.join(map(summary, FAMILIES[family]))}) AS levels")
-    days = by_day(bars, key).join(daily_levels(bars, family, key), day).groupBy(*day).agg(summaries)
-    return days.select(*day, F.inline("levels"))
+    distinct, levels = _bars_and_levels(bars, family, key)
+    return distinct.join(levels, day).groupBy(*day).agg(summaries).select(*day, F.inline("levels"))

@@ -61,8 +61,13 @@ class Census:
 
     @classmethod
     def of(cls, rows: DataFrame, *key: ColumnOrName) -> "Census":
-        total, largest = rows.groupBy(*key).count().selectExpr("sum(count)", "max(count)").first()
-        return cls(total or 0, (largest or 0) > hot_key_rows(rows.sparkSession))
+        return cls.of_counts(rows.groupBy(*key).count())
+
+    @classmethod
+    def of_counts(cls, keys: DataFrame) -> "Census":
+        """From one row per key with its ``count``."""
+        total, largest = keys.selectExpr("sum(count)", "max(count)").first()
+        return cls(total or 0, (largest or 0) > hot_key_rows(keys.sparkSession))
 
 
 def latest(rows: DataFrame, key: Key, order: str) -> DataFrame:
