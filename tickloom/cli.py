@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import date_of
 from tickloom.jobs import back_office, contract_lists, indicator_store, strategy_runs, trading_day, vendor_candles
@@ -16,6 +16,7 @@ from tickloom.operators.lookups import of_kind
 from tickloom.plans.catalog import all_queries
 from tickloom.session import build_session
 from tickloom.sources.csv_files import read_watchlist
+from tickloom.sources.scratch import workspace
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Inputs, read_stream
 from tickloom.strategy import universe
@@ -258,10 +259,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_query(options: argparse.Namespace) -> None:
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     is_dated = options.run_date and "run_date" in inspect.signature(query).parameters
-    result = query(build_session(), options.data, **({"run_date": options.run_date} if is_dated else {}))
+    result = query(spark, options.data, **({"run_date": options.run_date} if is_dated else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -277,8 +278,8 @@ def _run_stream(stream_job: StreamJob, stream: DataFrame, options: argparse.Name
         stream_job.start(stream).awaitTermination()
 
 
-def _run_job(options: argparse.Namespace) -> None:
-    spark, function = build_session(), JOBS[options.command]
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    function = JOBS[options.command]
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _own_parameters(function)}
     made = function(Inputs(spark, options.data, checked=True), Store(spark, options.store), **arguments)
     if isinstance(made, StreamJob):
@@ -290,7 +291,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:30}{query.__doc__}")
-    elif options.command == "query":
-        _run_query(options)
-    else:
-        _run_job(options)
+        return
+    spark, run = build_session(), _run_query if options.command == "query" else _run_job
+    with workspace(spark):
+        run(spark, options)

@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +11,7 @@ class FileSystem:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._root = root
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,6 +30,16 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a folder with a new name under the root, and remove it when the block ends."""
+        made = f"{self._root}/workspace-{uuid.uuid4().hex}"
+        self.make_folder(made)
+        try:
+            yield made
+        finally:
+            self._files.delete(self._path(made), True)
+
     def rename(self, source: str, target: str) -> None:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")

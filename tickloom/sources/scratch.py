@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.filesystem import FileSystem
+
+# A local property of Spark's, so that each thread and each stream has its own.
+_WORKSPACE = "tickloom.workspace"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -21,9 +26,26 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """Gather the block's intermediate tables in a new folder, which is removed when the block ends.
+
+    Whatever is to outlast the block must be written elsewhere before then.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_WORKSPACE)
+    with FileSystem(spark, shared_folder(spark)).temporary_folder() as folder:
+        context.setLocalProperty(_WORKSPACE, folder)
+        try:
+            yield folder
+        finally:
+            context.setLocalProperty(_WORKSPACE, outer)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that no other run uses: in the innermost `workspace` or, outside any, in the shared folder."""
+    parent = spark.sparkContext.getLocalProperty(_WORKSPACE) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -39,6 +61,15 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def built(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The result of ``build``, `written`, without leaving behind the tables that were needed on the way."""
+    path = new_folder(spark, label)
+    with workspace(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Write a derived dimension out and read it back.
 

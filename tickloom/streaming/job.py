@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.sources.filesystem import FileSystem
+from tickloom.sources.scratch import workspace
 from tickloom.sources.store import Store, Table
 
 
@@ -41,7 +42,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run until stopped. Takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.transform(stream).writeStream.foreachBatch(self.write_batch)
+        writer = self.transform(stream).writeStream.foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", self.store.path(f"streams/{self.name}/offsets"))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -71,6 +72,11 @@ class StreamJob(ABC):
         """Batches take turns on two slots, so a retry still finds the carry that it started from."""
         self._carries().write_partition(carry, batch_id % 2)
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream runs for days, so no batch may leave intermediate tables behind.
+        with workspace(self.store.spark):
+            self.write_batch(batch, batch_id)
+
     def _notice_folder(self) -> str:
         return self.store.path(f"streams/{self.name}/notices")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import column
 from tickloom.sources.filesystem import FileSystem
-from tickloom.sources.scratch import new_folder
+from tickloom.sources.scratch import workspace
 from tickloom.sources.tables import read_stream
 from tickloom.streaming.job import StreamJob
 
@@ -14,22 +14,22 @@ def replay(job: StreamJob, recording: DataFrame, order: Column | str, deliveries
     """Cut the recording along the numeric ``order`` and deliver it piece by piece; return the job's result.
 
     The job is stopped after each delivery and resumed for the next, as it would be between sessions.
-    It needs a store that it has not run on before.
+    It needs a store that it has not run on before. The pieces are removed at the end.
     """
     spark = recording.sparkSession
     shares = [n / deliveries for n in range(1, deliveries)]
     cuts = (shares and recording.agg(F.percentile_approx(order, shares, 100 * deliveries)).first()[0]) or []
     piece = sum(((column(order) > cut).cast("int") for cut in cuts), F.lit(0))
 
-    folder = new_folder(spark, "replay")
-    recording.withColumn("piece", piece).write.partitionBy("piece").parquet(f"{folder}/pieces")
-    files = FileSystem(spark, folder)
-    files.make_folder(f"{folder}/inbox")
-    stream = read_stream(spark, f"{folder}/inbox/*", job.source)
-    for number in range(deliveries):
-        if files.exists(f"{folder}/pieces/piece={number}"):
-            files.rename(f"{folder}/pieces/piece={number}", f"{folder}/inbox/{number}")
-        if number == deliveries - 1:
-            job.end_input()
-        job.catch_up(stream)
+    with workspace(spark) as folder:
+        recording.withColumn("piece", piece).write.partitionBy("piece").parquet(f"{folder}/pieces")
+        files = FileSystem(spark, folder)
+        files.make_folder(f"{folder}/inbox")
+        stream = read_stream(spark, f"{folder}/inbox/*", job.source)
+        for number in range(deliveries):
+            if files.exists(f"{folder}/pieces/piece={number}"):
+                files.rename(f"{folder}/pieces/piece={number}", f"{folder}/inbox/{number}")
+            if number == deliveries - 1:
+                job.end_input()
+            job.catch_up(stream)
     return job.result()
