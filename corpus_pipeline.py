@@ -8,6 +8,7 @@ pass on unchanged, with whatever further columns they have.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from tickloom.llm.near_dedup import drop_near_duplicates
 from tickloom.llm.quality import keep_good, learn_references
 from tickloom.llm.queries import packing_plan, read_corpus
 from tickloom.session import build_session
-from tickloom.sources.scratch import written
+from tickloom.sources.scratch import built, workspace
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table in ``sf_dir``. An empty table gives an empty plan."""
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name)
+        docs = built(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
@@ -80,4 +81,6 @@ if __name__ == "__main__":
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the packing plan")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    session = build_session()
+    with workspace(session):
+        run(session, options.data).write.parquet(options.output)
