@@ -1,6 +1,7 @@
 import corpus_pipeline
 from tests.llm.corpus import documents, in_order, odd_rows, prose
-from tickloom.sources.scratch import written
+from tickloom.sources.filesystem import FileSystem
+from tickloom.sources.scratch import workspace, written
 
 
 def test_each_stage_drops_what_it_should_and_nothing_else(spark):
@@ -25,6 +26,9 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark):
     assert in_order(row[:1] for row in packed if row.piece == 0) == in_order(row[:1] for row in remaining)
 
 
-def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
+def test_an_empty_table_passes_through_all_stages_and_only_their_results_stay(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    with workspace(spark) as folder:
+        assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+        left = [name.split("-")[0] for name in FileSystem(spark, folder).children(folder)]
+    assert left == sorted(name for name, _ in corpus_pipeline.STAGES)
