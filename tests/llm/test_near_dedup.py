@@ -10,6 +10,7 @@ from tickloom.llm.components import connected_components
 from tickloom.llm.hamming import MultiIndex
 from tickloom.llm.minhash import min_hashes, shingle_sets
 from tickloom.llm.near_dedup import near_duplicates
+from tickloom.llm.overlap import may_link
 
 
 def shingles_of(text):
@@ -34,19 +35,58 @@ def made_up_copies():
     return list(enumerate(texts, 10))
 
 
-@pytest.mark.parametrize("block_size", [1024, 12], ids=["whole groups", "split groups"])
-def test_components_equal_those_of_all_pairs(spark, block_size):
-    rows = odd_rows() + made_up_copies()
+def made_up_crowds():
+    """Two crowds of texts that each have one passage in common, a few of which have so little else that they link."""
+    texts = [f"{numbered(2000, 2100)} {numbered(10_000 + 100 * n, 10_060 + 100 * n)}" for n in range(700)]
+    own_words = enumerate([26] * 200 + [2, 5, 9, 14, 20] + [40] * 200, 1000)
+    texts += [f"{numbered(3000, 3100)} {numbered(100 * n, 100 * n + count)}" for n, count in own_words]
+    return list(enumerate(texts + [f"{text} more" for text in texts[::50]], 1000))
+
+
+def by_all_pairs(rows):
     sets = [(doc_id, shingles_of(text)) for doc_id, text, *_ in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
     links = [(a, b) for (a, x), (b, y) in combinations(linkable, 2) if 7 * len(x & y) >= 3 * (len(x) + len(y))]
     label = smallest_reachable([doc_id for doc_id, _ in sets], links)
-    expected = [
+    return [
         (doc_id, len(own), label[doc_id], label[doc_id] == doc_id and rows.index(row) == place)
         for place, (row, (doc_id, own)) in enumerate(zip(rows, sets))
     ]
+
+
+@pytest.mark.parametrize("block_size", [1024, 12], ids=["whole groups", "split groups"])
+def test_components_equal_those_of_all_pairs(spark, block_size):
+    rows = odd_rows() + made_up_copies()
     found = near_duplicates(documents(spark, rows), block_size=block_size).drop("row_key").collect()
-    assert in_order(found) == in_order(expected)
+    assert in_order(found) == in_order(by_all_pairs(rows))
+
+
+def test_crowds_around_a_passage_are_sieved_in_both_steps_and_lose_no_link(spark, monkeypatch):
+    shares = []
+
+    def recorded(members, sets, percent):
+        passed = may_link(members, sets, percent)
+        shares.append(passed.count() / members.count())
+        return passed
+
+    monkeypatch.setattr("tickloom.llm.near_dedup.may_link", recorded)
+    rows = made_up_crowds()
+    found = near_duplicates(documents(spark, rows), block_size=12).drop("row_key").collect()
+    assert in_order(found) == in_order(by_all_pairs(rows))
+    assert len(shares) == 2 and max(shares) < 0.7
+
+
+def test_the_sieve_keeps_exactly_the_members_at_or_above_the_threshold(spark):
+    # Group, label, and the numbers of shingles taken from the group's passage and from the label's own.
+    shapes = [(1, 1, 75, 10), (1, 2, 75, 15), (1, 3, 75, 16), (1, 4, 75, 40), (1, 4, 75, 41), (2, 5, 75, 13)]
+    shapes += [(2, 6, 75, 13), (2, 7, 0, 1)]
+    rows = [
+        (group, node, label, common + own, [*range(-group, -10 * common, -10), *range(label, 10 * own, 10)])
+        for node, (group, label, common, own) in enumerate(shapes)
+    ]
+    sets = spark.createDataFrame(rows, "group bigint, node bigint, label bigint, size bigint, payload array<bigint>")
+    passed = may_link(sets.select("group", "node", "label"), sets, 75)
+    assert in_order(passed.collect()) == [(1, 0, 1), (1, 1, 2)]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -14,6 +14,9 @@ from tickloom.sources.scratch import written
 PairTest = Callable[[int, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Array], PairTest]
 
+# Given members with the ``label`` of their component so far, at least those that link to another label in their group.
+Sieve = Callable[[DataFrame], DataFrame]
+
 
 def _compactly_written(rows: DataFrame, label: str) -> DataFrame:
     """Shuffle partitions are sized for texts. Tables of a few numbers per node get one file per core instead."""
@@ -49,7 +52,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             return _compactly_written(edges.toDF("node", "component").union(roots), "components")
 
 
-def components_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, deals: int = 2) -> DataFrame:
+def components_within_groups(
+    members: DataFrame, payloads: DataFrame, matcher: Matcher, deals: int = 2, sieve: Sieve | None = None
+) -> DataFrame:
     """Components of the graph that links two nodes if they share a group and their payloads pass a symmetric test.
 
     ``members`` has BIGINT ``group`` and ``node``, and ``load``, the share of one block that the node takes up.
@@ -59,6 +64,7 @@ def components_within_groups(members: DataFrame, payloads: DataFrame, matcher: M
     Pairs are never listed: a task searches a block and reports a spanning forest. A group larger than a block is
     first dealt into random blocks, ``deals`` times over, which unites a mass of similar members at linear cost.
     Then only the members outside its largest component still meet every block of the group, so no link is lost.
+    That costs the square of their blocks, so a group with more than one goes through the ``sieve`` first.
     """
     sizes = _sizes_of_distinct_groups(members)
     dealt = members.join(sizes, "group").withColumn("deal", F.explode(F.expr(f"sequence(1, least(blocks, {deals}))")))
@@ -72,7 +78,13 @@ def components_within_groups(members: DataFrame, payloads: DataFrame, matcher: M
         return components
     labelled = members.join(split, "group", "left_semi").join(components, "node", "left")
     labelled = written(labelled.selectExpr("group", "node", "load", "coalesce(component, node) AS label"), "members")
-    further = connected_components(_search_tiles(_remaining_tiles(labelled), payloads, matcher))
+    layout = _layout(labelled)
+    crowded = layout.where("outside > 1")
+    if sieve and not crowded.isEmpty():
+        passed = sieve(labelled.join(crowded, "group", "left_semi"))
+        labelled = written(labelled.join(crowded, "group", "left_anti").unionByName(passed), "members")
+        layout = _layout(labelled)
+    further = connected_components(_search_tiles(_remaining_tiles(labelled, layout), payloads, matcher))
     relabelled = components.join(further.toDF("component", "merged"), "component", "left")
     united = relabelled.selectExpr("node", "coalesce(merged, component) AS component").union(further)
     return _compactly_written(united.distinct(), "components")
@@ -88,17 +100,22 @@ def _sizes_of_distinct_groups(members: DataFrame) -> DataFrame:
     return _compactly_written(distinct.drop("membership"), "groups")
 
 
-def _remaining_tiles(labelled: DataFrame) -> DataFrame:
-    """Pair each block of a group's outsiders, which are numbered first, with every later block."""
+def _layout(labelled: DataFrame) -> DataFrame:
+    """For each group with several labels: the ``main`` one, and the blocks ``inside`` and ``outside`` of it."""
     loads = labelled.groupBy("group", "label").agg(F.sum("load").alias("load"))
     layout = loads.groupBy("group").agg(
         F.max(F.struct("load", "label"))["label"].alias("main"),
         F.ceil(F.max("load")).alias("inside"),
         F.ceil(F.sum("load") - F.max("load")).alias("outside"),
     )
+    return _compactly_written(layout.where("outside > 0"), "groups")
+
+
+def _remaining_tiles(labelled: DataFrame, layout: DataFrame) -> DataFrame:
+    """Pair each block of a group's outsiders, which are numbered first, with every later block."""
     block = "if(label = main, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
     return (
-        labelled.join(_compactly_written(layout.where("outside > 0"), "groups"), "group")
+        labelled.join(layout, "group")
         .withColumn("block", F.expr(block))
         .withColumn("other", F.explode(F.expr("sequence(0, outside - 1 + if(label = main, 0, inside))")))
         .where("other <> block")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.components import PairTest, components_within_groups
+from tickloom.llm.components import PairTest, Sieve, components_within_groups
 from tickloom.operators.skew import spread
 from tickloom.sources.scratch import written
 
@@ -77,15 +77,17 @@ class MultiIndex:
 
         return within_radius
 
-    def neighbourhoods(self, signatures: DataFrame, block_size: int = 1024) -> DataFrame:
+    def neighbourhoods(self, signatures: DataFrame, block_size: int = 1024, sieve: Sieve | None = None) -> DataFrame:
         """``node`` and ``component``, such that any two nodes within the radius have the same component.
 
         This is the self-join of a table of ``node`` and ``signature`` in a form that stays linear when many
         signatures are alike. Nodes without a partner are left out. Keys are counted before they are joined, which
-        discards the many that occur once and lets adaptive execution split the most frequent.
+        discards the many that occur once and lets adaptive execution split the most frequent. A caller that goes on
+        to confirm links can give a ``sieve``, to spare crowded buckets the pairs that it would reject anyway.
         """
         keys = self.keys(spread(signatures, "node"))
         shared = written(keys.groupBy("group").count().where("count > 1").select("group"), "keys")
         members = written(keys.join(shared, "group", "left_semi"), "buckets").withColumn("load", F.lit(1 / block_size))
+        payloads = signatures.selectExpr("node", "signature AS payload")
         # Signatures that are alike share many keys, and each key deals them differently.
-        return components_within_groups(members, signatures.selectExpr("node", "signature AS payload"), self.matcher, 1)
+        return components_within_groups(members, payloads, self.matcher, deals=1, sieve=sieve)

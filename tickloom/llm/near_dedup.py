@@ -6,12 +6,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.llm.batches import lists_of, offsets_of, text_slices
-from tickloom.llm.components import PairTest, components_within_groups
+from tickloom.llm.batches import lists_of, text_slices
+from tickloom.llm.components import components_within_groups
 from tickloom.llm.groups import with_group_totals
 from tickloom.llm.hamming import MultiIndex
 from tickloom.llm.minhash import min_hashes, set_digests, shingle_sets
+from tickloom.llm.overlap import jaccard_test, may_link
 from tickloom.llm.rows import keep_listed, once_per_copy, row_key, whole_text
 from tickloom.operators.skew import spread
 from tickloom.sources.scratch import written
@@ -32,6 +34,8 @@ def near_duplicates(
     neighbourhoods, inside which links are confirmed on the full sets of 64-bit shingle hashes. With the defaults a
     pair of similarity 0.75 lies outside the radius once in 5,000 times and a pair of 0.8 once in 2 million; a lower
     ``percent`` needs an index with a wider radius. A task compares about ``2 * block_size`` documents at a time.
+    Where thousands of texts crowd together through a common passage, `may_link` first rules out those that share
+    too little to be linked with any of the others.
 
     A text with fewer words than ``width`` is one shingle, and one of any length is read whole. A null or blank text,
     or a row with a null id, is linked with nothing and is kept. Of repeated rows only one is kept. Different texts
@@ -42,16 +46,7 @@ def near_duplicates(
     rows = sketches.groupBy("row_key", "doc_id", "n_shingles", "digest").agg(F.count("*").alias("copies"))
     linkable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = sketches.where(linkable).groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("node"))
-    sets = written(sets, "sets")
-
-    neighbours = index.neighbourhoods(sets, block_size).withColumnRenamed("component", "group")
-    shingles = written(_full_sets(docs, neighbours, width).join(sets, ["node", "digest"], "left_semi"), "shingles")
-    load = F.least(F.ceil(F.col("size") / _SHINGLES_PER_MEMBER) / block_size, F.lit(0.5))
-    components = components_within_groups(
-        shingles.select("group", "node", load.alias("load")),
-        shingles.select("node", "payload"),
-        lambda block: jaccard_test(block, percent),
-    )
+    components = _link_sets(docs, written(sets, "sets"), percent, width, index, block_size)
 
     nodes = with_group_totals(rows.where(linkable), "digest", ["doc_id"], {"node": (F.min, "doc_id")})
     labelled = nodes.join(components, "node", "left").unionByName(rows.where(~linkable), allowMissingColumns=True)
@@ -87,48 +82,43 @@ def _sketch(docs: DataFrame, width: int, index: MultiIndex) -> DataFrame:
     return texts.mapInArrow(sketch, schema)
 
 
-def _full_sets(docs: DataFrame, neighbours: DataFrame, width: int) -> DataFrame:
-    """Sets are larger than their texts, so they are made a second time, for the documents that have neighbours."""
+def _link_sets(
+    docs: DataFrame, sets: DataFrame, percent: int, width: int, index: MultiIndex, block_size: int
+) -> DataFrame:
+    """The components of the distinct ``sets``: neighbourhoods by signature, then confirmed links inside each."""
+
+    def labels_of(members: DataFrame) -> DataFrame:
+        return members.select("node", "label").distinct()
+
+    def sieve_buckets(members: DataFrame) -> DataFrame:
+        return may_link(members, written(_with_full_sets(labels_of(members), docs, width), "shingles"), percent)
+
+    neighbours = index.neighbourhoods(sets, block_size, sieve_buckets).withColumnRenamed("component", "group")
+    shingles = _with_full_sets(neighbours, docs, width).join(sets, ["node", "digest"], "left_semi")
+    shingles = written(shingles, "shingles")
+    load = F.least(F.ceil(F.col("size") / _SHINGLES_PER_MEMBER) / block_size, F.lit(0.5))
+    return components_within_groups(
+        shingles.select("group", "node", load.alias("load")),
+        shingles.select("node", "payload"),
+        lambda block: jaccard_test(block, percent),
+        sieve=lambda members: may_link(members, shingles.join(labels_of(members), "node"), percent),
+    )
+
+
+def _with_full_sets(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Sets are larger than their texts, so they are made a second time, for the nodes that need them."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             shingles, offsets = shingle_sets(batch["text"], width)
-            yield pa.record_batch(
-                {
-                    "node": batch["node"],
-                    "group": batch["group"],
-                    "digest": set_digests(shingles, offsets),
-                    "size": np.diff(offsets),
-                    "payload": lists_of(shingles.view(np.int64), offsets),
-                }
+            yield (
+                batch.drop_columns("text")
+                .append_column("digest", set_digests(shingles, offsets))
+                .append_column("size", pa.array(np.diff(offsets)))
+                .append_column("payload", lists_of(shingles.view(np.int64), offsets))
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text").join(neighbours, "node")
-    texts = spread(texts.withColumn("text", whole_text()).distinct(), "node")
-    return texts.mapInArrow(shingle, "node bigint, group bigint, digest binary, size bigint, payload array<bigint>")
-
-
-def jaccard_test(sets: pa.Array, percent: int) -> PairTest:
-    """The exact test ``100 * intersection >= percent * union`` among the sets of one block."""
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    numbers = sets.flatten().dictionary_encode().indices.to_numpy()
-    holders = np.bincount(numbers)
-    # A shingle that only one set holds is in no intersection. What is left bounds all of a set's intersections.
-    common = holders[numbers] > 1
-    offsets = offsets_of(common)[offsets_of(sizes)]
-    numbers, shared = numbers[common], np.diff(offsets)
-    marked = np.zeros(len(holders), bool)
-
-    def similar(one: int, others: np.ndarray) -> np.ndarray:
-        needed = -(-percent * (sizes[one] + sizes[others]) // (100 + percent))
-        passed = np.minimum(shared[one], shared[others]) >= needed
-        if passed.any():
-            candidates, own = others[passed], numbers[offsets[one] : offsets[one + 1]]
-            starts = offsets_of(shared[candidates])
-            places = np.arange(starts[-1]) + np.repeat(offsets[candidates] - starts[:-1], shared[candidates])
-            marked[own] = True
-            passed[passed] = np.add.reduceat(marked[numbers[places]], starts[:-1], dtype=np.int64) >= needed[passed]
-            marked[own] = False
-        return passed
-
-    return similar
+    texts = nodes.join(docs.select(F.col("doc_id").cast("bigint").alias("node"), "text"), "node")
+    texts = spread(texts.select(*nodes.columns, whole_text().alias("text")).distinct(), "node")
+    added = StructType.fromDDL("digest binary, size bigint, payload array<bigint>")
+    return texts.mapInArrow(shingle, StructType([*nodes.schema, *added]))
