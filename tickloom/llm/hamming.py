@@ -64,16 +64,14 @@ class MultiIndex:
 
     def matcher(self, signatures: pa.Array) -> PairTest:
         """The test whether signatures lie within the radius."""
-        chunks = signatures.flatten().to_numpy().reshape(-1, self.chunks)
-        lowest = sum(1 << self.bits * place for place in range(self.chunk_symbols))
-        top, radius = lowest << self.bits - 1, self.radius
-        rest = top - lowest
+        chunks, symbol = signatures.flatten().to_numpy()[:, None], (1 << self.bits) - 1
+        symbols = (chunks >> self.bits * np.arange(self.chunk_symbols) & symbol).reshape(-1, self.symbols)
+        # With one narrow row per place, comparing with all signatures is faster than picking some out first.
+        places, counter = symbols.T.astype(np.min_scalar_type(symbol), order="C"), np.min_scalar_type(self.symbols)
 
         def within_radius(one: int, others: np.ndarray) -> np.ndarray:
-            difference = chunks[others] ^ chunks[one]
-            # The sum carries into a symbol's top bit exactly if one of its lower bits differs.
-            differing = ((difference & rest) + rest | difference) & top
-            return np.bitwise_count(differing).sum(axis=1) <= radius
+            differing = (places != places[:, one, None]).view(np.uint8)
+            return differing.sum(axis=0, dtype=counter)[others] <= self.radius
 
         return within_radius
 
