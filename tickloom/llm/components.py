@@ -17,10 +17,16 @@ Matcher = Callable[[pa.Array], PairTest]
 # Given members with the ``label`` of their component so far, at least those that link to another label in their group.
 Sieve = Callable[[DataFrame], DataFrame]
 
+_ROWS_PER_FILE = 1 << 21
 
-def _compactly_written(rows: DataFrame, label: str) -> DataFrame:
-    """Shuffle partitions are sized for texts. Tables of a few numbers per node get one file per core instead."""
-    return written(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), label)
+
+def _compact_writer(stored: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """`written`, for tables of a few numbers per row of a ``stored`` one.
+
+    Shuffle partitions are sized for texts, so they are merged as far as the rows allow and the cores stay busy.
+    """
+    files = max(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // _ROWS_PER_FILE)
+    return lambda rows, label: written(rows.coalesce(files), label)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,9 +41,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     def oriented(a: str, b: str) -> list[Column]:
         return [F.greatest(a, b).alias("high"), F.least(a, b).alias("low")]
 
-    edges = _compactly_written(links.where("a <> b").select(*oriented("a", "b")).distinct(), "links")
+    edges = written(links.where("a <> b").select(*oriented("a", "b")).distinct(), "links")
+    store = _compact_writer(edges)
     while True:
-        parents = _compactly_written(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
+        parents = store(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
         joined = edges.join(parents, "high").join(parents.toDF("low", "above"), "low", "left")
         lifted = joined.selectExpr(
             "if(low = parent, high, parent) AS a",
@@ -45,11 +52,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             "low <> parent OR above IS NOT NULL AS moved",
         )
         merged = lifted.groupBy(*oriented("a", "b")).agg(F.max("moved").alias("moved"))
-        result = _compactly_written(merged, "links")
+        result = store(merged, "links")
         edges = result.where("high <> low").drop("moved")
         if result.where("moved").isEmpty():
             roots = edges.select("low").distinct().selectExpr("low AS node", "low AS component")
-            return _compactly_written(edges.toDF("node", "component").union(roots), "components")
+            return store(edges.toDF("node", "component").union(roots), "components")
 
 
 def components_within_groups(
@@ -66,7 +73,8 @@ def components_within_groups(
     Then only the members outside its largest component still meet every block of the group, so no link is lost.
     That costs the square of their blocks, so a group with more than one goes through the ``sieve`` first.
     """
-    sizes = _sizes_of_distinct_groups(members)
+    store = _compact_writer(members)
+    sizes = store(_sizes_of_distinct_groups(members), "groups")
     dealt = members.join(sizes, "group").withColumn("deal", F.explode(F.expr(f"sequence(1, least(blocks, {deals}))")))
     first = dealt.selectExpr(
         "node", "node AS label", "group", "deal AS row", "pmod(xxhash64(group, node, deal), blocks) AS column"
@@ -78,16 +86,16 @@ def components_within_groups(
         return components
     labelled = members.join(split, "group", "left_semi").join(components, "node", "left")
     labelled = written(labelled.selectExpr("group", "node", "load", "coalesce(component, node) AS label"), "members")
-    layout = _layout(labelled)
+    layout = store(_layout(labelled), "groups")
     crowded = layout.where("outside > 1")
     if sieve and not crowded.isEmpty():
         passed = sieve(labelled.join(crowded, "group", "left_semi"))
         labelled = written(labelled.join(crowded, "group", "left_anti").unionByName(passed), "members")
-        layout = _layout(labelled)
+        layout = store(_layout(labelled), "groups")
     further = connected_components(_search_tiles(_remaining_tiles(labelled, layout), payloads, matcher))
     relabelled = components.join(further.toDF("component", "merged"), "component", "left")
     united = relabelled.selectExpr("node", "coalesce(merged, component) AS component").union(further)
-    return _compactly_written(united.distinct(), "components")
+    return store(united.distinct(), "components")
 
 
 def _sizes_of_distinct_groups(members: DataFrame) -> DataFrame:
@@ -97,7 +105,7 @@ def _sizes_of_distinct_groups(members: DataFrame) -> DataFrame:
         F.ceil(F.sum("load")).alias("blocks"),
     )
     distinct = summary.groupBy("membership").agg(F.min("group").alias("group"), F.max("blocks").alias("blocks"))
-    return _compactly_written(distinct.drop("membership"), "groups")
+    return distinct.drop("membership")
 
 
 def _layout(labelled: DataFrame) -> DataFrame:
@@ -108,7 +116,7 @@ def _layout(labelled: DataFrame) -> DataFrame:
         F.ceil(F.max("load")).alias("inside"),
         F.ceil(F.sum("load") - F.max("load")).alias("outside"),
     )
-    return _compactly_written(layout.where("outside > 0"), "groups")
+    return layout.where("outside > 0")
 
 
 def _remaining_tiles(labelled: DataFrame, layout: DataFrame) -> DataFrame:
