@@ -52,13 +52,29 @@ def test_chunks_follow_the_content_not_the_position(spark, language):
     assert len(set(plain) - set(shifted)) <= 4
 
 
-def test_dropping_keeps_one_whole_row_per_group(spark):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20], ids=["shuffled", "broadcast"])
+def test_dropping_keeps_one_whole_row_per_group(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     docs = documents(spark, ROWS)
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert in_order(row[:1] for row in kept.collect()) == [row[:1] for row in plain_groups(ROWS) if row[3]]
 
 
+def test_dropping_a_few_copies_neither_sorts_nor_shuffles_the_texts(spark, tmp_path, capsys):
+    documents(spark, [(1, "a b"), (2, "ab"), (3, "c")]).write.parquet(str(tmp_path / "docs"))
+    kept = drop_exact_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
+def test_of_repeated_rows_the_one_with_the_first_other_columns_stays(spark):
+    kept = drop_exact_duplicates(documents(spark, [(1, "a", "cc"), (1, "a", "aa"), (1, "a", "bb"), (2, "a", "aa")]))
+    assert [row[:3] for row in kept.collect()] == [(1, "a", "aa")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 

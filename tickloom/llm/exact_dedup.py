@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.groups import with_group_totals
-from tickloom.llm.rows import keep_listed, once_per_copy, row_key, whole_text
+from tickloom.llm.rows import apply_verdicts, once_per_copy, row_key, whole_text
 from tickloom.sources.scratch import written
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -119,4 +119,4 @@ def exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
 
 def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
-    return keep_listed(docs, exact_duplicates(docs, chunking))
+    return apply_verdicts(docs, exact_duplicates(docs, chunking))

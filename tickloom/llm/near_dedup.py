@@ -14,7 +14,7 @@ from tickloom.llm.groups import with_group_totals
 from tickloom.llm.hamming import MultiIndex
 from tickloom.llm.minhash import min_hashes, set_digests, shingle_sets
 from tickloom.llm.overlap import jaccard_test, may_link
-from tickloom.llm.rows import keep_listed, once_per_copy, row_key, whole_text
+from tickloom.llm.rows import apply_verdicts, once_per_copy, row_key, whole_text
 from tickloom.operators.skew import spread
 from tickloom.sources.scratch import written
 
@@ -59,7 +59,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns."""
-    return keep_listed(docs, near_duplicates(docs, percent, width))
+    return apply_verdicts(docs, near_duplicates(docs, percent, width))
 
 
 def _sketch(docs: DataFrame, width: int, index: MultiIndex) -> DataFrame:

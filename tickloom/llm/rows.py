@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, column
+from tickloom.operators.joins import lookup
+from tickloom.sources.scratch import written
 
 # A row that was repeated more often is written out in lots of this size, so that no array grows with the count.
 _COPIES_AT_ONCE = 65_536
@@ -29,12 +31,17 @@ def once_per_copy(rows: DataFrame) -> DataFrame:
     )
 
 
-def keep_listed(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``row_key`` that ``verdicts`` marks as ``kept``. Texts are shuffled once.
+def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The whole rows of ``docs`` that are ``kept`` by ``verdicts``, which has the ``row_key`` of each of them.
 
-    Of repeated rows that differ in other columns, the one stays whose columns sort first as JSON.
+    Only the keys that lose a row are joined to the texts, which Spark shuffles once, and not at all if it finds those
+    keys small enough to broadcast. Of repeated rows at most one stays: the one whose other columns sort first as JSON.
     """
+    per_key = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("stays"), F.bool_and("kept").alias("whole"))
+    losing = written(per_key.where("NOT whole").drop("whole"), "losing")
     keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("document"))
-    first = F.min_by("document", F.to_json(F.col("document").dropFields("text")))
-    distinct = keyed.groupBy("row_key").agg(first.alias("document"))
-    return distinct.join(verdicts.where("kept").select("row_key"), "row_key", "left_semi").select("document.*")
+    rows, repeated = keyed.join(losing, "row_key", "left_anti"), losing.where("stays")
+    if not repeated.isEmpty():
+        first = F.min_by("document", F.to_json(F.col("document").dropFields("text")))
+        rows = rows.union(lookup(keyed, repeated, "row_key", "left_semi").groupBy("row_key").agg(first))
+    return rows.select("document.*")
