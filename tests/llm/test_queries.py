@@ -11,6 +11,7 @@ STATED = {
     queries.quality_report: queries_sql.QUALITY_BASE,
     queries.exact_duplicate_groups: queries_sql.EXACT_DUPLICATE_GROUPS,
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
+    queries.top_collocations: queries_sql.TOP_COLLOCATIONS,
 }
 
 

@@ -15,6 +15,7 @@ from tickloom.llm.batches import offsets_of
 from tickloom.llm.byte_bpe import ByteBpe
 from tickloom.llm.chat import chat_windows
 from tickloom.llm.chat_template import Template
+from tickloom.llm.collocations import collocations, strongest
 from tickloom.llm.cross_entropy import ModelPair, mark_targets
 from tickloom.llm.exact_dedup import exact_duplicates
 from tickloom.llm.language import LanguageModel, identify_languages
@@ -22,6 +23,7 @@ from tickloom.llm.licenses import scan_licenses
 from tickloom.llm.near_dedup import near_duplicates
 from tickloom.llm.packing import cut_pieces, pack
 from tickloom.llm.quality import assess_quality, learn_references
+from tickloom.llm.secret_scan import BASE_RULES, scan_secrets
 from tickloom.llm.token_files import TokenFiles
 from tickloom.llm.tokens import tokenizer_file
 from tickloom.sources.scratch import new_folder
@@ -135,6 +137,29 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, as ``kind:start:end``, with counts and a digest for the base rules."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    base = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases of two to four words."""
+    return strongest(collocations(read_corpus(spark, data_dir)))
+
+
 def _crc32(ids: Column) -> Column:
     @F.arrow_udf("bigint")
     def checksum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -61,3 +61,28 @@ NEAR_DUPLICATE_GROUPS = f"""
         UNION SELECT doc_id, target FROM reached JOIN links ON source = other)
     SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
     FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
+
+TOP_COLLOCATIONS = rf"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM (SELECT lang, unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)),
+    counts AS MATERIALIZED (
+        SELECT lang, words[first : first + size - 1] AS phrase, count(*) AS f
+        FROM (SELECT *, generate_subscripts(words, 1) AS first FROM pieces), range(1, 5) sizes(size)
+        WHERE first + size - 1 <= len(words) GROUP BY ALL HAVING f >= 30),
+    weakest AS (
+        SELECT whole.lang, whole.phrase, whole.f AS a, head.f AS l, tail.f AS r,
+               (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(phrase))) AS k FROM counts) whole
+        JOIN counts head ON head.lang = whole.lang AND head.phrase = whole.phrase[:k]
+        JOIN counts tail ON tail.lang = whole.lang AND tail.phrase = whole.phrase[k + 1:]
+        QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, k) = 1),
+    inside AS (
+        SELECT lang, phrase[first : last] AS phrase, max(f) AS around
+        FROM counts, range(1, 4) firsts(first), range(2, 5) lasts(last)
+        WHERE first < last AND last <= len(phrase) AND last - first + 1 < len(phrase) GROUP BY ALL)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, spelt) AS rank, spelt AS phrase,
+           a, l, r, n, score
+    FROM (SELECT *, array_to_string(phrase, ' ') AS spelt FROM weakest LEFT JOIN inside USING (lang, phrase))
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    WHERE around IS NULL OR 100 * around < 80 * a QUALIFY rank <= 2000"""
