@@ -62,6 +62,34 @@ def test_unseen_texts_are_judged_whole_and_without_their_tags(spark, model):
     assert kept.schema == docs.schema and sorted(row.doc_id for row in kept.collect()) == [1, 1, 2, 2]
 
 
+@pytest.mark.parametrize("cells", [1 << 24, 2 << 16], ids=["one matrix", "two blocks"])
+def test_predictions_equal_plain_naive_bayes(spark, cells):
+    texts = {tag: [text for _, text, language in ROWS if language == tag and text] for tag in SYLLABLES}
+    counts = {tag: sum(map(buckets_of, own), Counter()) for tag, own in texts.items()}
+
+    def joint(text, tag):
+        shares = np.array([counts[tag][bucket] for bucket in buckets_of(text).elements()]) / counts[tag].total()
+        return len(texts[tag]) * np.prod((0.99 * shares + 0.01 / 2**16) ** (1 / 10))
+
+    asked = [(None, "ka"), (1, "ung да"), (1, "vi ber"), (2, "ra"), (2, "ra"), (3, "же")]
+    docs = documents(spark, [*asked, (4, None), (5, "12")])
+    model = LanguageModel.fit(documents(spark, ROWS), cells=cells)
+    expected = [(4, "und", 0), (5, "und", 0)]
+    for doc_id, text in asked:
+        joints = {tag: joint(text, tag) for tag in SYLLABLES}
+        expected.append((doc_id, max(joints, key=joints.get), max(joints.values()) / sum(joints.values())))
+    found = in_order(identify_languages(docs, model).collect())
+    assert found == [(*row[:2], pytest.approx(row[2], abs=1e-4)) for row in in_order(expected)]
+    kept = keep_identified(docs, model, 0.9).collect()
+    assert in_order(row[:1] for row in kept) == in_order(row[:1] for row in expected if row[2] >= 0.9)
+
+
+def test_thousands_of_tags_are_all_learnt(spark):
+    docs = documents(spark, [(n, chr(0x4E00 + n) * 5, f"tag {n}") for n in range(3_000)])
+    model = LanguageModel.fit(docs, Features(bits=14))
+    assert all(row.lang_pred == f"tag {row.doc_id}" for row in identify_languages(docs, model).collect())
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = LanguageModel.fit(documents(spark, [(1, "same", "yy"), (2, "same", "xx")]))
     assert twins.classify(pa.array(["same"])).to_pylist() == [{"lang_pred": "xx", "score": 0.5}]

@@ -83,3 +83,11 @@ def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, medium_data)
     outcomes = Counter((labels[row.doc_id], row.kept) for row in judged if row.doc_id in labels)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False] > 0
+
+
+def test_references_in_blocks_give_the_same_verdicts(spark):
+    docs = documents(spark, odd_rows() + CLEAN + JUNK)
+    whole, in_blocks = (quality.learn_references(docs, block_size=size) for size in (3, 2))
+    assert [len(block) for block in in_blocks] == [2, 1]
+    for judge in (quality.assess_quality, quality.keep_good):
+        assert in_order(judge(docs, in_blocks).collect()) == in_order(judge(docs, whole).collect())

@@ -1,20 +1,23 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import offsets_of, per_text, run_starts, struct_of, tally, text_slices
-from tickloom.llm.rows import whole_text
+from tickloom.llm.batches import offsets_of, run_starts, struct_of, tally, text_slices
+from tickloom.llm.rows import apply_verdicts, whole_text
+from tickloom.llm.tag_blocks import TagBlocks, broadcast_verdict
+from tickloom.sources.scratch import written
 
 UNDETERMINED = "und"
 
-# The most cells of the matrix of buckets by languages: 64 MB to broadcast, and twice that in a counting task.
+# The most cells of one matrix of buckets by languages: 64 MB to broadcast, and twice that in a counting task.
 MAX_CELLS = 1 << 24
 
 # Characters are turned into features in windows of this size, whatever the lengths of the texts.
@@ -22,6 +25,8 @@ _WINDOW = 1 << 15
 _MORE_THAN_A_SPACE = r"[^\pL\pM]{2,}|[^\pL\pM ]"
 _MIXER = np.uint32(0x9E3779B1)
 
+_PREDICTION = "lang_pred string, score double"
+
 
 @dataclass(frozen=True)
 class Features:
@@ -60,7 +65,7 @@ class Features:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has one row per language and one column per bucket."""
+    """``log_probabilities`` has a row per language and a column per bucket. The priors are numbers of texts."""
 
     languages: list[str]
     log_priors: np.ndarray
@@ -68,40 +73,60 @@ class LanguageModel:
     features: Features
 
     @classmethod
-    def fit(cls, docs: DataFrame, features: Features = Features(), smoothing: float = 0.01) -> "LanguageModel":
+    def fit(
+        cls, docs: DataFrame, features: Features = Features(), smoothing: float = 0.01, cells: int = MAX_CELLS
+    ) -> "LanguageModel | TagBlocks[LanguageModel]":
         """Count the n-grams of all whole texts whose ``lang`` is not null. Repeated rows count each time.
 
         ``smoothing`` is the share of each language's probability that is spread evenly over the buckets. Being a
-        share, it makes an unseen n-gram cost every language the same, however much text the language has.
+        share, it makes an unseen n-gram cost every language the same, however much text the language has. There may be
+        any number of tags. If their matrix has more than ``cells``, the model comes in blocks, which predict alike.
         """
-        labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-        labelled = labelled.where("lang IS NOT NULL AND text <> ''")
-        buckets, most = 1 << features.bits, MAX_CELLS >> features.bits
-        sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(most + 1))
-        if len(sizes) > most:
-            raise ValueError(f"more than {most} languages need features with fewer bits")
-        languages = list(sizes)
+        buckets, most = 1 << features.bits, max(1, cells >> features.bits)
+
+        def flush(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+            while totals:
+                tag, counts = totals.popitem()
+                used = np.flatnonzero(counts)
+                yield pa.record_batch({"lang": pa.repeat(tag, len(used)), "bucket": used, "count": counts[used]})
 
+        # One more bucket counts the texts.
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(len(languages) * buckets, np.int64)
+            totals = defaultdict(lambda: np.zeros(buckets + 1, np.int64))
             for batch in text_slices(batches):
-                labels = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy()
-                for rows, columns, counts in features.counts(batch["text"]):
-                    np.add.at(totals, labels[rows] * buckets + columns, counts)
-            cells = np.flatnonzero(totals)
-            yield pa.record_batch({"cell": cells, "count": totals[cells]})
-
-        summed = labelled.mapInArrow(count, "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
-        counts = np.zeros((len(languages), buckets))
-        counts.flat[summed[0].to_numpy()] = summed[1].to_numpy()
-        shares = (1 - smoothing) * counts / counts.sum(axis=1, keepdims=True) + smoothing / buckets
-        priors = np.array(list(sizes.values()), float)
-        return cls(languages, np.log(priors / priors.sum()), np.log(shares).astype(np.float32), features)
+                for tag in batch["lang"].unique().to_pylist():
+                    texts = batch["text"].filter(pc.equal(batch["lang"], tag))
+                    totals[tag][buckets] += len(texts)
+                    for _, columns, counts in features.counts(texts):
+                        np.add.at(totals[tag], columns, counts)
+                    if len(totals) == most:
+                        yield from flush(totals)
+            yield from flush(totals)
+
+        def load(rows: DataFrame) -> "LanguageModel":
+            sparse = rows.groupBy("lang").agg(F.collect_list(F.struct("bucket", "count"))).toArrow().sort_by("lang")
+            matrix, texts = np.empty((len(sparse), buckets), np.float32), np.empty(len(sparse))
+            for number, own in enumerate(sparse[1]):
+                counts = np.bincount(*own.values.flatten())
+                matrix[number] = np.log((1 - smoothing) * counts[:-1] / counts[:-1].sum() + smoothing / buckets)
+                texts[number] = counts[-1]
+            return cls(sparse["lang"].to_pylist(), np.log(texts), matrix, features)
+
+        labelled = docs.where("lang IS NOT NULL").select(whole_text("lang").alias("lang"), whole_text().alias("text"))
+        partial = labelled.where("text <> ''").mapInArrow(count, "lang string, bucket bigint, count bigint")
+        summed = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
+        return TagBlocks(written(summed, "n-grams"), most, load).or_single()
 
     def classify(self, texts: pa.Array) -> pa.Array:
         """``lang_pred`` and ``score`` for a batch of texts."""
+        lang_pred, score, _ = self.weigh(texts).flatten()
+        return struct_of(lang_pred=lang_pred, score=score)
+
+    def weigh(self, texts: pa.Array) -> pa.Array:
+        """`classify`, with the chosen language's log ``joint`` probability, by which blocks can be compared."""
         if not self.languages:
-            return struct_of(lang_pred=pa.array([UNDETERMINED] * len(texts)), score=np.zeros(len(texts)))
+            nothing = np.zeros(len(texts))
+            return struct_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=nothing, joint=nothing)
         evidence = np.zeros((len(self.languages), len(texts)))
         for rows, columns, counts in self.features.counts(texts):
             starts, columns, counts = run_starts(rows), columns.astype(np.intp), counts.astype(np.float32)
@@ -112,35 +137,36 @@ class LanguageModel:
         joint = evidence / overlap + self.log_priors[:, None]
         score = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        choice = np.where(lettered, joint.argmax(axis=0), len(self.languages))
-        return struct_of(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(choice), score=score * lettered)
-
-    def prediction(self, spark: SparkSession) -> Column:
-        """`classify` applied to the column ``text``, with the matrix broadcast."""
-        matrix = spark.sparkContext.broadcast(self.log_probabilities)
-        languages, log_priors, features = self.languages, self.log_priors, self.features
-        return per_text(
-            lambda texts: LanguageModel(languages, log_priors, matrix.value, features).classify(texts),
-            "lang_pred string, score double",
-            "text",
-        )
+        choice = pa.array([*self.languages, UNDETERMINED]).take(np.where(lettered, joint.argmax(axis=0), len(joint)))
+        return struct_of(lang_pred=choice, score=score * lettered, joint=joint.max(axis=0))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | TagBlocks) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred`` and ``score``, its posterior probability. Only the whole text is looked at.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
     A tie goes to the language that sorts first. Null ids and repeated rows pass through. Other columns are
     ignored, and an empty table gives no rows.
     """
-    found = model.prediction(docs.sparkSession).alias("found")
-    return docs.select(F.col("doc_id").cast("bigint"), found).select("doc_id", "found.*")
+    rows, found = _predicted(docs, model)
+    return rows.select(F.col("doc_id").cast("bigint"), found.alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: list[str] | None = None
+    docs: DataFrame, model: LanguageModel | TagBlocks, min_score: float = 0.65, languages: list[str] | None = None
 ) -> DataFrame:
     """The whole rows that are in one of ``languages``, by default any the model knows, with at least that score."""
-    found = model.prediction(docs.sparkSession)
-    wanted = [language for language in languages or model.languages if language != UNDETERMINED]
-    return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
+    rows, found = _predicted(docs, model)
+    kept = (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)
+    kept = kept & found["lang_pred"].isin(languages) if languages else kept
+    return apply_verdicts(docs, rows.withColumn("kept", kept)) if isinstance(model, TagBlocks) else docs.where(kept)
+
+
+def _predicted(docs: DataFrame, model: LanguageModel | TagBlocks) -> tuple[DataFrame, Column]:
+    """The prediction and the rows that it is a column of: the documents or, for blocks, their verdicts."""
+    if not isinstance(model, TagBlocks):
+        return docs, broadcast_verdict(docs.sparkSession, model, LanguageModel.classify, _PREDICTION)[0]
+    judged = model.verdicts(docs, LanguageModel.weigh, f"{_PREDICTION}, joint double")
+    best = F.expr("verdicts[array_position(verdicts.joint, array_max(verdicts.joint)) - 1]")
+    whole = "aggregate(verdicts, 0D, (total, block) -> total + try_divide(exp(block.joint - best.joint), block.score))"
+    return judged.withColumn("best", best), F.expr(f"struct(best.lang_pred, nvl(1 / {whole}, 0) AS score)")

@@ -11,15 +11,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import per_text, struct_of, summed, tally, text_slices
-from tickloom.llm.rows import whole_text
+from tickloom.llm.batches import struct_of, summed, tally, text_slices
+from tickloom.llm.rows import apply_verdicts, whole_text
+from tickloom.llm.tag_blocks import TagBlocks, broadcast_verdict
 from tickloom.llm.text_profile import CHARACTER_CLASSES, TextProfile, histograms
-
-# References are fetched and broadcast, so a corpus with more language tags than this is refused.
-MAX_LANGUAGES = 2000
+from tickloom.sources.scratch import written
 
 # Shares are counted in whole numbers, so that the order of summing cannot matter: a text's words divide this weight
 # among them, and the square root of a class's share is rounded to one of this many levels.
@@ -70,6 +69,9 @@ class Reference:
     word_shares: np.ndarray
 
 
+References = list[Reference] | TagBlocks[list[Reference]]
+
+
 def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """The distance, in base 2, of each row of counts from the reference shares. An empty row gives NaN."""
 
@@ -82,11 +84,12 @@ def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.nda
     return np.where(totals > 0, np.sqrt(divergence.clip(0, 1)), np.nan)
 
 
-def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]:
+def learn_references(docs: DataFrame, rules: Rules = Rules(), block_size: int = 1000) -> References:
     """One reference per ``lang``, from all texts that pass the base rules. Null is the language ``und``.
 
     Every text has the same weight, so that no long one shapes its language. Class shares are medians, which junk
-    cannot move far while it is in the minority. Words that tie rank alphabetically.
+    cannot move far while it is in the minority. Words that tie rank alphabetically. There may be any number of
+    tags: beyond ``block_size`` the references stay a table and are fetched a block at a time, with the same verdicts.
     """
     key = ["lang", "kind", "item"]
 
@@ -102,11 +105,12 @@ def learn_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]
     rivals = Window.partitionBy("lang", "kind", F.expr("if(kind = 'word', '', item)"))
     rank = F.row_number().over(rivals.orderBy(F.desc("weight"), "item"))
     leaders = totals.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
-    gathered = leaders.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("kind", "rank", "item", "weight"))))
-    found = gathered.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"the corpus has more than {MAX_LANGUAGES} language tags")
-    return [_reference(language, entries) for language, entries in found]
+    entries = F.array_sort(F.collect_list(F.struct("kind", "rank", "item", "weight"))).alias("entries")
+
+    def load(rows: DataFrame) -> list[Reference]:
+        return [_reference(*row) for row in sorted(rows.collect())]
+
+    return TagBlocks(written(leaders.groupBy("lang").agg(entries), "references"), block_size, load).or_single()
 
 
 def _weights(batch: pa.RecordBatch, rules: Rules) -> Iterator[pa.RecordBatch]:
@@ -180,7 +184,7 @@ def judge_texts(texts: pa.Array, references: list[Reference], rules: Rules) -> p
     )
 
 
-def assess_quality(docs: DataFrame, references: list[Reference], rules: Rules = Rules()) -> DataFrame:
+def assess_quality(docs: DataFrame, references: References, rules: Rules = Rules()) -> DataFrame:
     """Per row: ``doc_id``, the base counts, ``base_failed``, ``kept``, the nearest ``reference`` and both distances.
 
     A text is held against the nearest reference, the first of equally near ones, so a wrong or missing language tag
@@ -188,19 +192,26 @@ def assess_quality(docs: DataFrame, references: list[Reference], rules: Rules =
     the base rules and has null distances. Without references only the base rules apply. Rows are independent, so
     null ids and repeated rows pass through. Other columns are ignored, and an empty table gives no rows.
     """
-    verdict = _verdict(docs.sparkSession, references, rules).alias("verdict")
-    return docs.select(F.col("doc_id").cast("bigint"), verdict).select("doc_id", "verdict.*")
+    rows, verdict = _judged(docs, references, rules)
+    return rows.select(F.col("doc_id").cast("bigint"), verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
-def keep_good(docs: DataFrame, references: list[Reference], rules: Rules = Rules()) -> DataFrame:
-    """The rows that `assess_quality` keeps, with all their columns and without a shuffle."""
-    return docs.where(_verdict(docs.sparkSession, references, rules)["kept"])
+def keep_good(docs: DataFrame, references: References, rules: Rules = Rules()) -> DataFrame:
+    """The rows that `assess_quality` keeps, with all their columns. One block of references needs no shuffle."""
+    rows, verdict = _judged(docs, references, rules)
+    if isinstance(references, TagBlocks):
+        return apply_verdicts(docs, rows.withColumn("kept", verdict["kept"]))
+    return docs.where(verdict["kept"])
 
 
-def _verdict(spark: SparkSession, references: list[Reference], rules: Rules) -> Column:
-    shared = spark.sparkContext.broadcast([vars(reference) for reference in references])
+def _judged(docs: DataFrame, references: References, rules: Rules) -> tuple[DataFrame, Column]:
+    """The verdict and the rows that it is a column of: the documents or, for blocks, their verdicts."""
 
-    def judge(texts: pa.Array) -> pa.Array:
-        return judge_texts(texts, [Reference(**fields) for fields in shared.value], rules)
+    def judge(block: list[Reference], texts: pa.Array) -> pa.Array:
+        return judge_texts(texts, block, rules)
 
-    return per_text(judge, _VERDICT, "text")
+    if not isinstance(references, TagBlocks):
+        return docs, broadcast_verdict(docs.sparkSession, references, judge, _VERDICT)[0]
+    nearer = "if(next.class_distance + next.word_distance < best.class_distance + best.word_distance, next, best)"
+    nearest = F.expr(f"aggregate(verdicts, get(verdicts, 0), (best, next) -> {nearer})")
+    return references.verdicts(docs, judge, _VERDICT), nearest
