@@ -124,3 +124,9 @@ def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
     proper = [(a, b) for a, b in links if a != b]
     expected = smallest_reachable({end for link in proper for end in link}, proper)
     assert in_order(found.collect()) == sorted(expected.items())
+
+
+def test_unrelated_short_texts_get_different_signatures():
+    index, texts = MultiIndex(), pa.array([numbered(start, start + 3) for start in range(0, 150_000, 3)])
+    signatures = index.pack(min_hashes(*shingle_sets(texts, 5), index.symbols))
+    assert len(np.unique(signatures[:, 0])) > 0.999 * len(texts)

@@ -44,7 +44,7 @@ def set_digests(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def min_hashes(shingles: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
-    """For each set, its smallest value under each of ``count`` permutations; zeros for an empty set."""
+    """For each set, its smallest value under each of ``count`` permutations, scrambled; zeros for an empty set."""
     seeds = np.array([xxhash.xxh3_64_intdigest(b"", seed) for seed in range(count)], np.uint64)
     factors, shifts = seeds.astype(np.uint32) | np.uint32(1), (seeds >> np.uint64(32)).astype(np.uint32)
     filled = np.flatnonzero(np.diff(offsets))
@@ -57,4 +57,7 @@ def min_hashes(shingles: np.ndarray, offsets: np.ndarray, count: int) -> np.ndar
             np.multiply(values, factors[number], out=permuted)
             permuted += shifts[number]
             minima[number, rows] = np.minimum.reduceat(permuted, starts)
-    return minima.T
+    # The low bits of a product depend only on those of its factors. Signatures keep low bits, so all are mixed in.
+    minima ^= minima >> 16
+    minima *= _MIXER.astype(np.uint32)
+    return (minima ^ minima >> 16).T
