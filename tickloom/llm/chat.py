@@ -115,7 +115,9 @@ def _windows(turns: DataFrame, budget: Budget, template: Template) -> DataFrame:
     system, position = F.col("system.tokens"), F.col("position")
     end = position + F.col("tokens")
     # The first stride is the whole budget; later ones leave room for the system turn and the history.
-    stride = F.greatest(budget.tokens - budget.history - system, F.lit(1))
+    # Beside a long system turn, the history gives way until it has no more room than the new turns.
+    fair_share = F.least(F.floor((budget.tokens - system) / 2), F.lit(budget.tokens - budget.history))
+    stride = F.greatest(budget.tokens - budget.history - system, fair_share, F.lit(1))
     number = F.greatest(F.ceil((end - budget.tokens) / stride), F.lit(0))
     # A turn that reaches back further than the history's room would overfill its stride's window, so it stands alone.
     alone = (number > 0) & (position < system + number * stride)
