@@ -1,5 +1,6 @@
 import random
-from itertools import accumulate, groupby
+import zlib
+from itertools import accumulate, groupby, permutations
 
 import numpy as np
 from hypothesis import given, settings
@@ -7,7 +8,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from tickloom.llm.genetic import Island, fewest_bins
-from tickloom.llm.packing import Evolution, cut_pieces, pack, sequences
+from tickloom.llm.packing import Evolution, _epoch, cut_pieces, pack, sequences
+from tickloom.llm.queries import packed_pieces, read_corpus
 
 
 def triplets(bins: int) -> list[int]:
@@ -58,6 +60,49 @@ def test_evolution_with_migration_beats_its_founders_and_can_be_repeated(spark):
     assert 600 <= checked_count(evolved, 1000) <= 602 < checked_count(founders, 1000)
 
 
+def test_crossover_alone_improves_on_the_founders(monkeypatch):
+    monkeypatch.setattr(Island, "mutate", lambda _, packing: packing)
+    island = Island(np.array(triplets(100)), 1000, [0])
+    founders = island.founders(8)
+    assert island.cost(island.evolve(founders, 8, 300)[0])[0] < min(map(island.cost, founders))[0]
+
+
+def test_an_elite_packing_migrates_to_the_next_island(spark):
+    islands = [(0, number, [4, 4, 6, 6], [packing]) for number, packing in enumerate([[0, 1, 2, 3], [0, 1, 0, 1]])]
+    populations = spark.createDataFrame(islands, "pool bigint, island int, sizes array<int>, packings array<array<int>>")
+    sent = _epoch(populations, 0, 10, Evolution(islands=2, children=0)).where("island = 0").collect()
+    assert sorted(row.cost[0] for row in sent) == [2, 4]
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=40)
+@given(st.lists(st.integers(4, 13), min_size=4, max_size=7))
+def test_small_cases_reach_the_optimum_of_all_orders(sizes):
+    def next_fit(order):
+        bins, load = 1, 0
+        for size in order:
+            bins, load = (bins, load + size) if load + size <= 20 else (bins + 1, size)
+        return bins
+
+    island = Island(np.array(sizes), 20, [0])
+    assert island.cost(island.evolve(island.founders(4), 4, 100)[0])[0] == min(map(next_fit, permutations(sizes)))
+
+
+def test_the_rests_of_the_pools_are_merged(spark):
+    pieces = spark.range(60).selectExpr("10 AS length")
+    assert checked_count(pack(pieces, 100, Evolution(pool_size=12, islands=1, epochs=1)).collect(), 100) == 6
+
+
+def test_the_plan_of_a_corpus_is_optimal_and_has_the_checksums_of_its_ids(spark, medium_data, plain_ids):
+    expected = []
+    for doc_id, text in read_corpus(spark, medium_data).select("doc_id", "text").collect():
+        ids = np.array([*plain_ids(text), 0], "<u4")
+        parts = enumerate(np.split(ids, range(2048, len(ids), 2048)))
+        expected += [(doc_id, piece, 2048 * piece, len(part), zlib.crc32(part)) for piece, part in parts]
+    found = packed_pieces(spark, medium_data).collect()
+    assert in_order(row[:5] for row in found) == in_order(expected)
+    assert checked_count(found, 2048) == fewest_bins(np.array([row.length for row in found]), 2048)
+
+
 def test_sequences_hold_every_token_of_odd_rows_once(spark, tokenizer, plain_ids):
     rows = odd_rows() + [(10 + number, prose(number, number)) for number in range(120)]
     packed = pack(cut_pieces(documents(spark, rows), tokenizer, 0, 256), 256, Evolution(pool_size=50)).cache()

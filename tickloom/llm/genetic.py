@@ -11,8 +11,11 @@ import numpy as np
 # A bin is closed with a pair of items if one of this many tried pairs fills it better than the best single item.
 _PAIRS_TRIED = 24
 
-# A crossover injects up to this many bins, and a mutation empties up to this many.
-_BINS_INJECTED, _BINS_EMPTIED = 4, 6
+# Even the smallest step of the search may take this many bins.
+_SHORTEST_REACH = 6
+
+# The deviation of the noise that founders add to the logarithms of the sizes when they order the items.
+_FOUNDERS_DISORDER = 0.3
 
 
 def fewest_bins(sizes: np.ndarray, capacity: int) -> int:
@@ -42,9 +45,8 @@ class Island:
         return len(loads), -int(loads @ loads)
 
     def founders(self, count: int) -> list[np.ndarray]:
-        """Best-fit decreasing, so that no result is worse than that, and packings that close each bin tightly."""
-        best_fit = self.best_fit(np.full(len(self._sizes), -1))
-        return [best_fit, *(self._tight_bins(np.arange(len(self._sizes))) for _ in range(count - 1))]
+        """Best-fit packings, each of the items in another order that is only roughly descending."""
+        return [self.best_fit(np.full(len(self._sizes), -1), _FOUNDERS_DISORDER) for _ in range(count)]
 
     def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
         """The ``size`` fittest packings, best first, after ``children`` births or once one is provably optimal."""
@@ -66,7 +68,7 @@ class Island:
         The bins are drawn by how much fuller they are than the receiver's bins around the same items.
         """
         gains = np.bincount(donor, self._loads(donor)[donor] - self._loads(receiver)[receiver])
-        injected = self._draw(gains, _BINS_INJECTED)[donor]
+        injected = self._draw(gains, self._reach(len(gains)))[donor]
         duplicated = np.bincount(receiver, injected) > 0
         child = np.where(injected, donor + len(duplicated), np.where(duplicated[receiver], -1, receiver))
         return self.best_fit(child)
@@ -74,19 +76,21 @@ class Island:
     def mutate(self, packing: np.ndarray) -> np.ndarray:
         """Repack some loose bins together with some others, whose items give them more to choose from."""
         slack = self._capacity - self._loads(packing)
-        emptied = self._draw(slack, _BINS_EMPTIED) | self._draw(np.bincount(packing) - 1, _BINS_EMPTIED)
+        reach = self._reach(len(slack))
+        emptied = self._draw(slack**2, reach) | self._draw(np.bincount(packing) - 1, reach)
         items = np.flatnonzero(emptied[packing])
         mutant = packing.copy()
         mutant[items] = len(slack) + self._tight_bins(items)
         return min(self._renumber(mutant), packing, key=self.cost)
 
-    def best_fit(self, partial: np.ndarray) -> np.ndarray:
-        """Put the items marked -1, largest first, each into the fullest bin that has room."""
+    def best_fit(self, partial: np.ndarray, disorder: float = 0.0) -> np.ndarray:
+        """Put the items marked -1, largest first but for the ``disorder``, each into the fullest bin that has room."""
         placed, items = partial >= 0, np.flatnonzero(partial < 0)
         room = self._capacity - np.bincount(partial[placed], self._sizes[placed]).astype(np.int64)
         bins = np.flatnonzero((room > 0) & (room < self._capacity))
         gaps = sorted(zip(room[bins].tolist(), bins.tolist()))
-        items = items[np.argsort(-self._sizes[items], kind="stable")]
+        noise = self._random.lognormal(0, disorder, len(items))
+        items = items[np.argsort(-self._sizes[items] * noise, kind="stable")]
         homes = []
         for new_bin, size in enumerate(self._sizes[items].tolist(), len(room)):
             place = bisect_left(gaps, (size, 0))
@@ -114,6 +118,10 @@ class Island:
             home += 1
         return homes
 
+    def _reach(self, bins: int) -> int:
+        """The most bins that a step changes. Long steps pay early and short ones late, so all scales are tried."""
+        return _SHORTEST_REACH - 1 + int(bins ** self._random.random())
+
     def _draw(self, weights: np.ndarray, most: int) -> np.ndarray:
         """Mark up to ``most`` places of positive weight, the heavier the likelier."""
         keys = weights / self._random.exponential(size=len(weights))

@@ -19,7 +19,7 @@ from tickloom.llm.batches import from_bytes, offsets_of, text_slices
 from tickloom.llm.genetic import Island
 from tickloom.llm.rows import whole_text
 from tickloom.llm.tokens import TextEncoder
-from tickloom.operators.skew import spread
+from tickloom.operators.skew import Census, Ordering, spread
 from tickloom.sources.scratch import written
 
 _MESSAGES = pa.schema(
@@ -38,8 +38,6 @@ class Evolution:
     """The effort of the search: per pool of about ``pool_size`` pieces, ``islands`` populations of ``population``
     packings, which each have up to ``children`` children in each of ``epochs`` epochs. An island rests once it
     has reached the lower bound.
-
-    Pools cost about half a sequence each, because each ends in its own partly filled one.
     """
 
     pool_size: int = 8192
@@ -88,29 +86,47 @@ def pack(pieces: DataFrame, capacity: int = 2048, evolution: Evolution = Evoluti
     """Give every row, of ``length`` tokens, a ``sequence_id`` and an ``offset`` there, without gaps from 0.
 
     Other columns are passed on, and those of these two names are replaced. Equal rows are packed as separate pieces.
-    A row that fills or exceeds a sequence gets one of its own; a null or negative length counts as 0. An empty
-    table gives no rows.
+    A row that fills or exceeds a sequence gets one of its own; a null or negative length counts as 0. Rows of
+    one length may stand in for each other, but the number of sequences depends on the lengths alone. An empty table
+    gives no rows.
     """
     size = F.least(F.greatest("length", F.lit(0)), F.lit(capacity)).cast("int")
     # Writing the rows fixes their numbers. A sequence is named after the number of its first piece.
     items = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), size.alias("size"))
     items = written(items.withColumn("item", F.monotonically_increasing_id()), "pieces")
 
-    loose = items.where(F.col("size") < capacity).select("item", "size")
-    pools = max(1, math.ceil(loose.count() / evolution.pool_size))
-    pooled = loose.groupBy(F.pmod(F.xxhash64("item"), F.lit(pools)).alias("pool"))
-    pooled = pooled.agg(F.array_sort(F.collect_list(F.struct("size", "item"))).alias("items"))
+    places = _places(items.where(F.col("size") < capacity).select("item", "size"), capacity, evolution)
+    placed = items.join(places, "item", "left")
+    return placed.selectExpr("row.*", "coalesce(sequence_id, item) AS sequence_id", "coalesce(offset, 0) AS offset")
+
+
+def _places(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+    """``sequence_id`` and ``offset`` for each ``item`` of a ``size``."""
+    census = Census.of(items, "size")
+    pools = max(1, math.ceil(census.total / evolution.pool_size))
+    # The items of each size are dealt round, so what sizes a pool gets does not depend on the files or their order.
+    numbered = Ordering.of(items, "size", "item", census).with_number(items, "number")
+    pooled = numbered.groupBy(F.expr(f"pmod(number + hash(size), {pools}) AS pool"))
+    pooled = written(pooled.agg(F.array_sort(F.collect_list(F.struct("size", "item"))).alias("items")), "pools")
     best = _evolve(pooled.select("pool", F.col("items.size").alias("sizes")), capacity, evolution)
 
     binned = pooled.join(best, "pool").select("pool", F.inline(F.arrays_zip("items", "packing")))
     sequence = Window.partitionBy("pool", "packing").orderBy("item")
-    places = binned.select("pool", "packing", "items.*").select(
-        "item",
-        F.first("item").over(sequence).alias("sequence_id"),
-        (F.sum("size").over(sequence) - F.col("size")).alias("offset"),
+    end = F.sum("size").over(sequence)
+    places = binned.select("pool", "packing", "items.*").withColumns(
+        {"sequence_id": F.first("item").over(sequence), "offset": end - F.col("size"), "end": end}
+    )
+    if pools in (1, census.total):
+        return places.select("item", "sequence_id", "offset")
+
+    # Each pool ends in a partly filled sequence. These are packed in turn, as items of their own.
+    places = written(places, "places")
+    loads = places.groupBy("pool", F.col("sequence_id").alias("item")).agg(F.max("end").cast("int").alias("size"))
+    loosest = loads.groupBy("pool").agg(F.min(F.struct("size", "item")).alias("rest")).select("rest.*")
+    merged = _places(written(loosest, "rests"), capacity, evolution).toDF("sequence_id", "merged_id", "shift")
+    return places.join(merged, "sequence_id", "left").selectExpr(
+        "item", "coalesce(merged_id, sequence_id) AS sequence_id", "offset + coalesce(shift, 0) AS offset"
     )
-    placed = items.join(places, "item", "left")
-    return placed.selectExpr("row.*", "coalesce(sequence_id, item) AS sequence_id", "coalesce(offset, 0) AS offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
