@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
 from math import log2
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from tickloom.llm.cross_entropy import ModelPair, mark_targets
+from tickloom.llm.queries import cross_entropy_scores, read_corpus
 from tickloom.llm.tokens import vocabulary_size
 
 ROWS = odd_rows() + [(10 + n, prose(n, language=language), language) for n, language in enumerate(["aa", "bb"] * 15)]
@@ -16,32 +18,53 @@ UNSEEN = [(100 + n, prose(100 + n, language=language), language) for n, language
 @pytest.fixture(scope="module")
 def scores(spark, tokenizer):
     models = ModelPair.fit(documents(spark, ROWS), F.col("lang") == "bb", tokenizer, prior=10)
-    found = models.score(documents(spark, ROWS + UNSEEN), shard_bigrams=900, cell_tokens=10_000).collect()
-    return {row.doc_id: row for row in found}
+    found = models.score(documents(spark, ROWS + UNSEEN), shard_bigrams=900, cell_tokens=10_000, frequent_bigrams=100)
+    return {row.doc_id: row for row in found.collect()}
 
 
-def test_sharded_scores_equal_those_of_plain_counters(scores, tokenizer, plain_ids):
+@pytest.fixture(scope="module")
+def plain_scorer(tokenizer, plain_ids):
     size = vocabulary_size(tokenizer) + 1
 
-    def bigrams(text):
-        return list(pairwise([-1, *plain_ids(text), -1]))
+    def bigrams(texts):
+        return [bigram for text in texts for bigram in pairwise([-1, *plain_ids(text), -1])]
 
-    def losses(rows, mass):
-        counts = Counter(bigram for _, text, _ in rows for bigram in bigrams(text))
+    def losses(texts, mass, prior):
+        counts = Counter(bigrams(texts))
         unigrams, scale = Counter(second for _, second in counts.elements()), mass / counts.total()
         return lambda a, b: -log2(
-            (scale * counts[a, b] + 10 * (scale * unigrams[b] + 1) / (mass + size)) / (scale * unigrams[a] + 10)
+            (scale * counts[a, b] + prior * (scale * unigrams[b] + 1) / (mass + size)) / (scale * unigrams[a] + prior)
         )
 
-    wanted = [row for row in ROWS if row[2] == "bb"]
-    mass = sum(len(bigrams(text)) for _, text, _ in wanted)
-    models, pooled = (losses(wanted, mass), losses(ROWS, mass)), defaultdict(list)
+    def fit(wanted, corpus, prior):
+        models = [losses(texts, len(bigrams(wanted)), prior) for texts in (wanted, corpus)]
+
+        def score(texts):
+            own = bigrams(texts)
+            target, background = (sum(loss(*bigram) for bigram in own) / len(own) for loss in models)
+            return pytest.approx((len(own), target, background, target - background), abs=1e-5)
+
+        return score
+
+    return fit
+
+
+def test_sharded_scores_equal_those_of_plain_counters(scores, plain_scorer):
+    score = plain_scorer([text for _, text, language in ROWS if language == "bb"], [row[1] for row in ROWS], 10)
+    pooled = defaultdict(list)
     for doc_id, text, _ in ROWS + UNSEEN:
-        pooled[doc_id] += bigrams(text)
-    assert scores.keys() == pooled.keys()
-    for doc_id, own in pooled.items():
-        target, background = (sum(loss(*bigram) for bigram in own) / len(own) for loss in models)
-        assert scores[doc_id][1:] == pytest.approx((len(own), target, background, target - background), abs=1e-5)
+        pooled[doc_id].append(text)
+    assert {doc_id: row[1:] for doc_id, row in scores.items()} == {key: score(texts) for key, texts in pooled.items()}
+
+
+def test_the_query_scores_each_document_by_the_half_of_the_corpus_without_it(spark, small_data, plain_scorer):
+    texts = dict(read_corpus(spark, small_data).select("doc_id", "text").collect())
+    good = {row.doc_id for row in read_corpus(spark, small_data, "labels").where("quality = 1").collect()}
+    found = {row.doc_id: row[1:] for row in cross_entropy_scores(spark, small_data).collect()}
+    even = {doc_id for doc_id, text in texts.items() if zlib.crc32(text.encode()) % 2 == 0}
+    for counted in (even, texts.keys() - even):
+        score = plain_scorer([texts[key] for key in counted & good], [texts[key] for key in counted], 100)
+        assert all(found[doc_id] == score([texts[doc_id]]) for doc_id in texts.keys() - counted)
 
 
 def test_unseen_target_texts_score_lowest(scores):

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ascii_lower, documents, in_order, odd_rows, prose
 from tickloom.llm.license_texts import BASE_PHRASES, NOTICES
 from tickloom.llm.licenses import Chaining, LicenseScanner, scan_licenses
+from tickloom.llm.queries import license_report
 from tickloom.llm.suffix_automaton import SuffixAutomaton
 
 tokens = st.lists(st.integers(0, 2), max_size=12)
@@ -77,3 +78,11 @@ def test_base_phrases_are_found_at_every_place_of_odd_rows(spark):
     assert in_order(base) == in_order(expected)
     assert {span.label for row in found if row.doc_id == 10 for span in row.spans} == {"mit", "gpl", "lgpl"}
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_the_report_scores_a_notice_above_a_name(spark, tmp_path):
+    notice = NOTICES["gpl"][-1]
+    texts = [None, "under the MIT license", f"{prose(1, 20)} {notice}"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found, size = license_report(spark, str(tmp_path)).sort("doc_id").collect(), len(words_of(notice))
+    assert [(row.labels, row.score) for row in found] == [("", 0), ("mit", 0.2), ("gpl", size / (size + 8))]

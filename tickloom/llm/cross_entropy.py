@@ -4,22 +4,24 @@ Data", 2010): their loss under a model of the wanted text, less their loss under
 The two models are matched. Both are bigram models over the vocabulary of one tokenizer, with the same smoothing,
 and the background counts are scaled to the size of the target, so neither gains by having seen more text.
 
-Bigram counts grow with the corpus, so they stay a table and are never broadcast. Documents are turned into postings,
-which say for each bigram where it occurs, and those travel to the shard of the table that holds their bigrams.
+Bigram counts grow with the corpus, so they stay a table. A fixed number of the most frequent ones is broadcast and
+scored where the texts lie. The rest become postings, which say for each bigram where it occurs, and travel to the
+shard of the table that holds their bigrams.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.functions.columns import ColumnOrName, column
-from tickloom.llm.batches import PerWorker, run_starts, summed, tally, text_slices
+from tickloom.llm.batches import PerWorker, offsets_of, run_starts, summed, tally, text_slices
 from tickloom.llm.rows import whole_text
 from tickloom.llm.tokens import TextEncoder, vocabulary_size
 from tickloom.operators.skew import spread
@@ -31,6 +33,9 @@ _SLICE_BYTES = 4 << 20
 # A posting names its document by its place in the slice, in this many bits.
 _ROW_BITS = 16
 
+# Postings of this shard are scored already. Their three lists hold each document's tokens and its two losses.
+_SCORED = -1
+
 _POSTINGS = pa.schema(
     {"shard": pa.int64(), "doc_ids": pa.list_(pa.int64()), **dict.fromkeys(["steps", "counts", "rows"], pa.binary())}
 )
@@ -55,7 +60,8 @@ class ModelPair:
     """The target and the background model.
 
     ``bigrams`` has ``bigram``, which is ``first * size + second``, and its ``target`` and ``background`` counts.
-    ``unigrams`` has the same two counts for each of the ``size`` ids. The last id marks both ends of a text.
+    ``unigrams`` has the same two counts by fold and for each of the ``size`` ids. The last id marks both ends of a text.
+    In the second of two folds, ``first`` is ``size`` higher.
     """
 
     encoder: PerWorker
@@ -64,59 +70,68 @@ class ModelPair:
     prior: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, is_target: ColumnOrName, tokenizer: str, prior: float = 100.0) -> "ModelPair":
+    def fit(
+        cls, docs: DataFrame, is_target: ColumnOrName, tokenizer: str, prior: float = 100.0, cross_fit: bool = False
+    ) -> "ModelPair":
         """Count all whole texts for the background, and those for which ``is_target`` is true for the target.
 
         Each context is smoothed with ``prior`` observations that follow the model's unigram distribution. Repeated
-        rows count each time.
+        rows count each time. To score the very texts that were counted, ask for a ``cross_fit``: the corpus is then
+        halved by a hash of the text, and each text is scored by the half that holds neither it nor a copy of it.
         """
-        size = vocabulary_size(tokenizer) + 1
+        size, folds = vocabulary_size(tokenizer) + 1, 2 if cross_fit else 1
         encoder = TextEncoder.per_worker(docs.sparkSession, tokenizer, size - 1)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, _SLICE_BYTES):
-                bigrams, lengths = _bigrams(encoder.get(), batch["text"], size)
+                bigrams, lengths = _bigrams(encoder.get(), batch, size)
                 marked, counts = tally(2 * bigrams + np.repeat(batch["wanted"].to_numpy(zero_copy_only=False), lengths))
                 yield pa.record_batch({"bigram": marked >> 1, "target": counts * (marked & 1), "background": counts})
 
-        texts = docs.select(column(is_target).eqNullSafe(True).alias("wanted"), whole_text().alias("text"))
+        texts = docs.select(column(is_target).eqNullSafe(True).alias("wanted"), *_text_and_fold(folds, 0))
         schema = "bigram bigint, target bigint, background bigint"
         partial = texts.mapInArrow(lambda batches: summed(count(batches), ["bigram"]), schema)
         totals = [F.sum(name).alias(name) for name in ("target", "background")]
         bigrams = written(partial.groupBy("bigram").agg(*totals), "bigrams")
 
-        # Every token also starts one bigram, so these are the totals of the contexts as well.
-        tokens, *counts = bigrams.groupBy(F.col("bigram") % size).agg(*totals).toArrow().columns
-        unigrams = np.zeros((2, size), np.int64)
+        # Every token starts one bigram, so the totals of the contexts are those of the tokens as well.
+        tokens, *counts = bigrams.groupBy(F.expr(f"bigram DIV {size}")).agg(*totals).toArrow().columns
+        unigrams = np.zeros((2, folds * size), np.int64)
         unigrams[:, tokens.to_numpy()] = counts
-        return cls(encoder, bigrams, unigrams, prior)
+        return cls(encoder, bigrams, unigrams.reshape(2, folds, size), prior)
 
-    def score(self, docs: DataFrame, shard_bigrams: int = 1 << 18, cell_tokens: int = 1 << 22) -> DataFrame:
+    def score(
+        self, docs: DataFrame, shard_bigrams: int = 1 << 18, cell_tokens: int = 1 << 22, frequent_bigrams: int = 1 << 20
+    ) -> DataFrame:
         """Per ``doc_id``: ``n_tokens``, ``target_loss`` and ``background_loss`` in bits per token, and ``score``.
 
         The score is the first loss less the second: the lower, the more like the target. ``n_tokens`` includes the
         end of the text, which is all that a null or empty text has. Rows that share an id, null included, are pooled.
-        Without target text both models are uniform and every score is 0.
+        Without target text both models are uniform and every score is 0. Texts of any length count whole. Other columns
+        are ignored, and an empty table gives no rows.
 
         A task gets one shard of about ``shard_bigrams`` counts and, if ``docs`` is no larger than the corpus that was
-        counted, postings of about ``cell_tokens``. A frequent bigram is thus spread over many tasks.
+        counted, postings of about ``cell_tokens``. At most ``frequent_bigrams`` are broadcast.
         """
-        encoder, prior, size = self.encoder, self.prior, self.unigrams.shape[1]
+        encoder, prior, size = self.encoder, self.prior, self.unigrams.shape[2]
         unigrams = docs.sparkSession.sparkContext.broadcast(self.unigrams)
         shards = max(1, math.ceil(self.bigrams.count() / shard_bigrams))
         lots = max(1, math.ceil(self.unigrams[1].sum() / shards / cell_tokens))
 
+        frequent = docs.sparkSession.sparkContext.broadcast(self._most_frequent(frequent_bigrams))
+
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, _SLICE_BYTES):
                 for start in range(0, len(batch), 1 << _ROW_BITS):
                     part = batch.slice(start, 1 << _ROW_BITS)
-                    rows = _postings(part["doc_id"], *_bigrams(encoder.get(), part["text"], size), shards)
+                    bigrams, lengths = _bigrams(encoder.get(), part, size)
+                    rows = _postings(part["doc_id"], bigrams, lengths, shards, *frequent.value)
                     yield pa.RecordBatch.from_pylist(list(rows), _POSTINGS)
 
         def look_up(postings: pa.Table, counts: pa.Table) -> pa.Table:
             return _losses_in_cell(postings, _Shard(counts, unigrams.value, prior))
 
-        texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+        texts = docs.select(F.col("doc_id").cast("bigint"), *_text_and_fold(self.unigrams.shape[1], 1))
         postings = texts.mapInArrow(post, from_arrow_schema(_POSTINGS))
         postings = postings.selectExpr("*", f"pmod(xxhash64(doc_ids, counts), {lots}) AS lot")
         to_cells = f"bigram % {shards} AS shard", f"explode(sequence(0L, {lots - 1})) AS lot"
@@ -134,6 +149,15 @@ class ModelPair:
             )
         )
 
+    def _most_frequent(self, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Up to that many bigrams in ascending order, and their losses. They are counted before they are fetched."""
+        level = F.expr("floor(4 * log2(background))")
+        sizes = sorted(self.bigrams.groupBy(level).count().collect(), reverse=True)
+        fitting = [row[0] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total <= most]
+        counts = self.bigrams.where(level.isin(fitting)).toArrow()
+        bigrams = np.sort(counts["bigram"].to_numpy())
+        return bigrams, _Shard(counts, self.unigrams, self.prior).losses(bigrams).astype(np.int32)
+
 
 class _Shard:
     """The losses of the bigrams of one shard."""
@@ -142,43 +166,64 @@ class _Shard:
         counts = counts.sort_by("bigram")
         self._bigrams = np.append(counts["bigram"].to_numpy(), np.iinfo(np.int64).max)
         self._counts = np.array([np.append(counts[name].to_numpy(), 0) for name in ("target", "background")])
-        target_tokens, all_tokens = unigrams.sum(axis=1)
-        self._scale = np.array([[1], [target_tokens / max(all_tokens, 1)]])
+        # By model, fold and id.
+        target_tokens, _ = totals = unigrams.sum(axis=2, keepdims=True)
+        self._scale = target_tokens / np.maximum(totals, 1)
         self._contexts = unigrams * self._scale + prior
-        self._pseudo_counts = prior * (unigrams * self._scale + 1) / (target_tokens + unigrams.shape[1])
+        self._pseudo_counts = prior * (unigrams * self._scale + 1) / (target_tokens + unigrams.shape[2])
 
     def losses(self, bigrams: np.ndarray) -> np.ndarray:
         """One row per model and one column per bigram, in parts of a bit."""
-        places = np.searchsorted(self._bigrams, bigrams)
-        counts = self._counts[:, places] * (self._bigrams[places] == bigrams) * self._scale
-        first, second = np.divmod(bigrams, self._contexts.shape[1])
-        return np.rint(-np.log2((counts + self._pseudo_counts[:, second]) / self._contexts[:, first]) * _PARTS_OF_A_BIT)
+        places, size = np.searchsorted(self._bigrams, bigrams), self._contexts.shape[2]
+        fold, first, second = bigrams // size**2, bigrams // size % size, bigrams % size
+        counts = self._counts[:, places] * (self._bigrams[places] == bigrams) * self._scale[:, fold, 0]
+        chances = (counts + self._pseudo_counts[:, fold, second]) / self._contexts[:, fold, first]
+        return np.rint(-np.log2(chances) * _PARTS_OF_A_BIT)
+
+
+def _text_and_fold(folds: int, step: int) -> list[Column]:
+    """The whole text, and the fold that lies ``step`` after its own."""
+    return [whole_text().alias("text"), ((F.crc32(whole_text()) + step) % folds).alias("fold")]
 
 
-def _bigrams(encoder: TextEncoder, texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _bigrams(encoder: TextEncoder, texts: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The bigram that ends at each token, and each text's number of tokens."""
-    ids, offsets = encoder(texts)
+    ids, offsets = encoder(texts["text"])
     # The end mark of one text is the start mark of the next, and the last serves the first.
-    return np.roll(ids, 1).astype(np.int64) * size + ids, np.diff(offsets)
-
-
-def _postings(doc_ids: pa.Array, bigrams: np.ndarray, lengths: np.ndarray, shards: int) -> Iterator[dict]:
-    """One row per shard: its ascending bigrams as ``steps``, their ``counts``, and the ``rows`` where they occur."""
-    # With the shard in front and the document behind, one sort of plain integers orders all three.
-    places, remainders = np.divmod(bigrams, shards)
-    width = int(places.max()) + 1
-    ordered = np.sort((remainders * width + places << _ROW_BITS) + np.repeat(np.arange(len(lengths)), lengths))
-    edges = np.searchsorted(ordered, np.arange(shards + 1) * width << _ROW_BITS)
-    for shard in np.flatnonzero(np.diff(edges)).tolist():
-        own = ordered[edges[shard] : edges[shard + 1]]
-        keys, rows = own >> _ROW_BITS, own & (1 << _ROW_BITS) - 1
-        starts, present = run_starts(keys), np.bincount(rows) > 0
+    first = np.repeat(texts["fold"].to_numpy() * size, np.diff(offsets)) + np.roll(ids, 1)
+    return first * size + ids, np.diff(offsets)
+
+
+def _postings(
+    doc_ids: pa.Array, bigrams: np.ndarray, lengths: np.ndarray, shards: int, frequent: np.ndarray, losses: np.ndarray
+) -> Iterator[dict]:
+    """One row per shard: its ascending bigrams as ``steps``, their ``counts``, and the ``rows`` where they occur.
+
+    The ``frequent`` bigrams, whose ``losses`` are known, are summed up in one more row instead.
+    """
+    # With the bigram in front and the document behind, one sort of plain integers orders both.
+    ordered = np.sort((bigrams << _ROW_BITS) + np.repeat(np.arange(len(lengths)), lengths))
+    starts, rows = run_starts(ordered >> _ROW_BITS), ordered & (1 << _ROW_BITS) - 1
+    distinct, counts = ordered[starts] >> _ROW_BITS, np.diff(starts, append=len(ordered))
+    places = np.searchsorted(frequent, distinct)
+    known = np.append(frequent, -1)[places] == distinct
+    scored = rows[np.repeat(known, counts)]
+    weights = None, *np.repeat(losses[:, places[known]], counts[known], axis=1)
+    sums = (_packed(np.bincount(scored, each, len(lengths)).astype(np.int64)) for each in weights)
+    yield dict(zip(_POSTINGS.names, (_SCORED, doc_ids.to_pylist(), *sums)))
+
+    rest = np.flatnonzero(~known)
+    rest = rest[np.argsort(distinct[rest] % shards, kind="stable")]
+    for own in np.split(rest, run_starts(distinct[rest] % shards))[1:]:
+        offsets = offsets_of(counts[own])
+        posted = rows[np.repeat(starts[own] - offsets[:-1], counts[own]) + np.arange(offsets[-1])]
+        present = np.bincount(posted) > 0
         yield {
-            "shard": shard,
+            "shard": distinct[own[0]] % shards,
             "doc_ids": doc_ids.take(np.flatnonzero(present)).to_pylist(),
-            "steps": _packed(np.diff((keys[starts] - shard * width) * shards + shard, prepend=0)),
-            "counts": _packed(np.diff(starts, append=len(own))),
-            "rows": _packed((np.cumsum(present) - 1)[rows]),
+            "steps": _packed(np.diff(distinct[own], prepend=0)),
+            "counts": _packed(counts[own]),
+            "rows": _packed((np.cumsum(present) - 1)[posted]),
         }
 
 
@@ -195,9 +240,10 @@ def _unpacked(packed: pa.Scalar) -> np.ndarray:
 
 def _losses_in_cell(postings: pa.Table, shard: _Shard) -> pa.Table:
     parts = []
-    for doc_ids, *packed in zip(*postings.select(["doc_ids", "steps", "counts", "rows"]).columns):
-        steps, counts, rows = map(_unpacked, packed)
-        per_token = np.repeat(shard.losses(np.cumsum(steps)), counts, axis=1)
-        losses = (np.bincount(rows, loss).astype(np.int64) for loss in per_token)
-        parts.append(pa.record_batch([doc_ids.values, np.bincount(rows), *losses], schema=_LOSSES))
+    for number, doc_ids, *packed in zip(*postings.select(_POSTINGS.names).columns):
+        steps, counts, rows = sums = list(map(_unpacked, packed))
+        if number.as_py() != _SCORED:
+            per_token = np.repeat(shard.losses(np.cumsum(steps)), counts, axis=1)
+            sums = [np.bincount(rows, weights).astype(np.int64) for weights in (None, *per_token)]
+        parts.append(pa.record_batch([doc_ids.values, *sums], schema=_LOSSES))
     return pa.Table.from_batches(parts, _LOSSES)

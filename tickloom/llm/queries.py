@@ -47,7 +47,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences each document names or quotes. ``score`` is the largest share of a template that it covers."""
+    """The licences each document names or quotes.
+
+    ``score`` is a span's covered share of its template, weighed by its length: 0.2 for a name of two words and nearly 1
+    for a whole notice. A document has that of its best span.
+    """
     found = scan_licenses(read_corpus(spark, data_dir)).withColumn("base", F.expr("filter(spans, span -> span.base)"))
     return found.selectExpr(
         "doc_id",
@@ -57,15 +61,15 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_max(base.start) AS last_word",
         "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
         "array_join(array_sort(array_distinct(spans.label)), ',') AS labels",
-        "coalesce(array_max(spans.coverage), 0D) AS score",
+        "nvl(array_max(transform(spans, s -> s.coverage * (s.end - s.start) / (s.end - s.start + 8))), 0D) AS score",
     )
 
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How much each document resembles those labelled as good rather than the corpus at large; lower is more."""
     docs, good = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels").where("quality = 1")
-    models = ModelPair.fit(mark_targets(docs, good), "is_target", tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    return models.score(docs)
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return ModelPair.fit(mark_targets(docs, good), "is_target", tokenizer, cross_fit=True).score(docs)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +112,14 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return files.documents().select("doc_id", "start", "n_tokens", _crc32(F.col("ids")).alias("ids_crc32"))
 
 
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' ids, each with the end id 0, in pieces of at most 2048."""
+    return cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=0)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes among sequences of 2048 tokens, with the checksum of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=0)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(training_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
