@@ -59,7 +59,7 @@ def test_phrases_with_one_hash_are_told_apart_within_a_segment(monkeypatch):
     for size in (8, 100, 10_000):
         for stored in phrase_counts._segments([batch], size, 5):
             segment = phrase_counts._Segment(stored.append_column("segment", [7]), 5)
-            for row in segment.phrases(*segment.entries(20)[1:]).to_pylist():
+            for row in segment.phrases(*segment.entries(20)[1:], 1).to_pylist():
                 counts[row["lang"], row["phrase"]] += row["count"]
     assert counts == {key: 3 * count for key, count in plain_counts(rows, 1, 5).items()}
 

@@ -1,72 +1,110 @@
-"""Shuffle billions of small entries as compressed packets, at a few bytes each instead of a Spark row each.
-
-Entries are the columns of a matrix of BIGINTs whose first row is their key. The keys from ``target * width`` up to
-the next multiple go to that ``target``.
-"""
+"""Shuffle billions of small entries as compressed packets, at a few bytes each instead of a Spark row each."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from tickloom.llm.batches import run_starts
 
-PACKETS = "target bigint, packet binary"
+PACKETS = "target bigint, entries bigint, packet binary"
 
 
-class Post:
-    """Takes entries of ``fields`` numbers to ``targets`` places.
+class Post(ABC):
+    """Takes entries to ``targets`` places, numbered from 0.
 
     The more targets a sender writes to, the smaller its packets. So beyond ``fan_out`` targets, packets go to a few
     hubs first, which repack them. That is a second shuffle, but an entry's cost does not grow with the corpus.
     """
 
-    def __init__(self, fields: int, width: int, targets: int, fan_out: int, entries_at_once: int):
-        self._fields, self._width, self._entries_at_once = fields, width, entries_at_once
-        self._per_hub = isqrt(targets) + 1 if targets > fan_out else 1
+    def __init__(self, targets: int, fan_out: int, entries_at_once: int):
+        self._per_hub, self._entries_at_once = isqrt(targets) + 1 if targets > fan_out else 1, entries_at_once
 
-    def send(self, entries: np.ndarray) -> pa.Table:
+    def send(self, entries: np.ndarray | pa.Table) -> pa.Table:
         """Rows of `PACKETS`."""
-        return self._packed(entries, self._width * self._per_hub)
+        return self._packed(entries, self._per_hub)
 
     def deliver(self, packets: DataFrame) -> GroupedData:
         """What was sent, grouped by target."""
 
-        def repack(batches):
+        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, count = [], 0
-            for packet in (packet for batch in batches for packet in batch["packet"]):
-                held.append(self._unpacked(packet))
-                if (count := count + held[-1].shape[1]) >= self._entries_at_once:
-                    yield from self._packed(np.hstack(held), self._width).to_batches()
+            for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
+                held.append(row)
+                if (count := count + row["entries"][0].as_py()) >= self._entries_at_once:
+                    yield from self._packed(self.receive(pa.Table.from_batches(held)), 1).to_batches()
                     held, count = [], 0
             if held:
-                yield from self._packed(np.hstack(held), self._width).to_batches()
+                yield from self._packed(self.receive(pa.Table.from_batches(held)), 1).to_batches()
 
         if self._per_hub > 1:
             # A hub keeps no state, so adaptive execution is free to split one over many tasks.
             packets = packets.hint("rebalance", "target").sortWithinPartitions("target").mapInArrow(repack, PACKETS)
         return packets.groupBy("target")
 
-    def receive(self, packets: pa.Table) -> np.ndarray:
-        """The entries of a target, in no particular order."""
-        return np.hstack([np.zeros((self._fields, 0), np.int64), *map(self._unpacked, packets["packet"])])
+    @abstractmethod
+    def receive(self, packets: pa.Table) -> np.ndarray | pa.Table:
+        """The entries of these packets, in no particular order."""
+
+    @abstractmethod
+    def _packed(self, entries: np.ndarray | pa.Table, together: int) -> pa.Table:
+        """One packet for every ``together`` targets."""
+
+
+def _rows(targets: np.ndarray, starts: np.ndarray, packets: list[bytes]) -> pa.Table:
+    sizes = np.diff(starts, append=len(targets))
+    return pa.table({"target": targets[starts], "entries": sizes, "packet": pa.array(packets, pa.binary())})
 
-    def _packed(self, entries: np.ndarray, width: int) -> pa.Table:
+
+class NumberPost(Post):
+    """Entries are the columns of a matrix of ``fields`` rows. The first is a key; a target has ``width`` keys."""
+
+    def __init__(self, fields: int, width: int, *routing: int):
+        super().__init__(*routing)
+        self._fields, self._width = fields, width
+
+    def receive(self, packets: pa.Table) -> np.ndarray:
+        found = [np.zeros((self._fields, 0), np.int64)]
+        for packet in packets["packet"]:
+            planes = np.frombuffer(zstandard.decompress(packet.as_py()), np.uint8).reshape(self._fields, 8, -1)
+            found.append(entries := np.stack(list(planes.transpose(1, 0, 2)), axis=2).view("<i8")[:, :, 0])
+            np.cumsum(entries[0], out=entries[0])
+        return np.hstack(found)
+
+    def _packed(self, entries: np.ndarray, together: int) -> pa.Table:
         entries = entries.take(np.argsort(entries[0], kind="stable"), axis=1)
-        targets, packets = entries[0] // width, []
-        starts = run_starts(targets)
-        for part in np.split(entries, starts, axis=1)[1:]:
-            # Sorted keys differ by little, and with the bytes of like weight together the high ones compress away.
+        targets, packets, compressor = entries[0] // (self._width * together), [], zstandard.ZstdCompressor(1)
+        for part in np.split(entries, starts := run_starts(targets), axis=1)[1:]:
+            # Sorted keys differ by little. Bytes of like weight are coded together, so the high ones cost nothing.
             part = part.astype("<i8", order="C")
             part[0, 1:] = np.diff(part[0])
-            planes = part.view(np.uint8).reshape(self._fields, -1, 8).transpose(0, 2, 1)
-            packets.append(zstandard.compress(np.ascontiguousarray(planes), 1))
-        return pa.table({"target": targets[starts], "packet": pa.array(packets, pa.binary())})
-
-    def _unpacked(self, packet: pa.Scalar) -> np.ndarray:
-        planes = np.frombuffer(zstandard.decompress(packet.as_py()), np.uint8).reshape(self._fields, 8, -1)
-        entries = np.stack(list(planes.transpose(1, 0, 2)), axis=2).view("<i8")[:, :, 0]
-        np.cumsum(entries[0], out=entries[0])
-        return entries
+            planes = part.view(np.uint8).reshape(self._fields, -1, 8).transpose(0, 2, 1).reshape(8 * self._fields, -1)
+            frame = compressor.compressobj(planes.size)
+            blocks = [frame.compress(row.tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for row in planes]
+            packets.append(b"".join(blocks) + frame.flush())
+        return _rows(targets, starts, packets)
+
+
+class TextPost(Post):
+    """Entries are the rows of a table with a ``target``. They are sorted, so strings can share their beginnings."""
+
+    def receive(self, packets: pa.Table) -> pa.Table:
+        files = (pq.ParquetFile(pa.BufferReader(packet.as_buffer())) for packet in packets["packet"])
+        return pa.concat_tables(file.read(use_threads=False) for file in files)
+
+    def _packed(self, entries: pa.Table, together: int) -> pa.Table:
+        strings = [field.name for field in entries.schema if field.type == pa.string()]
+        entries = entries.combine_chunks().sort_by([(name, "ascending") for name in ("target", *strings)])
+        coding = {name: "DELTA_BYTE_ARRAY" if name in strings else "BYTE_STREAM_SPLIT" for name in entries.column_names}
+        bare = dict.fromkeys(["use_dictionary", "write_statistics", "store_schema"], False)
+        targets, packets = entries["target"].to_numpy() // together, []
+        for start, end in zip(starts := run_starts(targets), [*starts[1:], len(targets)]):
+            packet = pa.BufferOutputStream()
+            pq.write_table(entries[start:end], packet, compression="zstd", column_encoding=coding, **bare)
+            packets.append(packet.getvalue().to_pybytes())
+        return _rows(targets, starts, packets)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import from_bytes, lists_of, offsets_of, run_starts
-from tickloom.llm.packets import PACKETS, Post
+from tickloom.llm.packets import PACKETS, NumberPost, TextPost
 from tickloom.llm.rows import whole_text
 from tickloom.operators.skew import task_count
 from tickloom.sources.scratch import written
@@ -46,7 +46,7 @@ class Layout:
     """How the work is cut up. None of this changes a count.
 
     A task holds one segment of ``segment_bytes``, or the fingerprints of ``bucket_phrases`` occurrences. These have
-    ``spare_bits`` more bits than needed to number all occurrences. For ``fan_out`` see `Post`.
+    ``spare_bits`` more bits than needed to number all occurrences. For ``fan_out`` see `packets.Post`.
     """
 
     segment_bytes: int = 8 << 20
@@ -78,8 +78,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, lay
 
     bits = min(max((longest * words).bit_length() + layout.spare_bits, 1), 62)
     buckets = max(task_count(docs.sparkSession), longest * words // layout.bucket_phrases + 1)
-    outward = Post(3, (1 << bits) // buckets + 1, buckets, layout.fan_out, layout.bucket_phrases)
-    back = Post(2, longest << _PLACE_BITS, tasks * serials, layout.fan_out, layout.bucket_phrases)
+    outward = NumberPost(3, (1 << bits) // buckets + 1, buckets, layout.fan_out, layout.bucket_phrases)
+    back = NumberPost(2, longest << _PLACE_BITS, tasks * serials, layout.fan_out, layout.bucket_phrases)
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
@@ -92,14 +92,23 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, lay
         is_frequent = np.add.reduceat(entries[2, order], starts) >= min_count
         return back.send(entries[1:, order[np.repeat(is_frequent, np.diff(starts, append=len(order)))]])
 
+    frequent = outward.deliver(segments.mapInArrow(fingerprint, PACKETS)).applyInArrow(keep_frequent, PACKETS)
+    pointers = written(frequent, "pointers")
+    # A phrase in letters takes several times the memory of a fingerprint.
+    at_once = layout.bucket_phrases // 4 + 1
+    shares = max(task_count(docs.sparkSession), (pointers.agg(F.sum("entries")).first()[0] or 0) // at_once + 1)
+    onward = TextPost(shares, layout.fan_out // 4, at_once)
+
     def spell_out(row: pa.Table, packets: pa.Table) -> pa.Table:
-        return _Segment(row, longest).phrases(*back.receive(packets))
+        return onward.send(_Segment(row, longest).phrases(*back.receive(packets), shares))
+
+    def add_up(packets: pa.Table) -> pa.Table:
+        phrases = onward.receive(packets).group_by(["lang", "phrase"], use_threads=False)
+        counts = phrases.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        return counts.filter(pc.field("count") >= pc.if_else(pc.field("phrase") == "", 1, min_count))
 
-    pointers = outward.deliver(segments.mapInArrow(fingerprint, PACKETS)).applyInArrow(keep_frequent, PACKETS)
-    # Without new names, Spark would take the two uses of the table for one.
-    homes = segments.toDF(*segments.columns).groupBy("segment").cogroup(back.deliver(pointers))
-    counts = homes.applyInArrow(spell_out, "lang string, phrase string, count bigint").groupBy("lang", "phrase")
-    return counts.agg(F.sum("count").alias("count")).where(f"count >= {min_count} OR phrase = '' AND count > 0")
+    spelt = segments.groupBy("segment").cogroup(back.deliver(pointers)).applyInArrow(spell_out, PACKETS)
+    return onward.deliver(spelt).applyInArrow(add_up, "lang string, phrase string, count bigint")
 
 
 def _segments(batches: Iterator[pa.RecordBatch], size: int, longest: int) -> Iterator[pa.RecordBatch]:
@@ -154,15 +163,15 @@ class _Segment:
         parts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         self._langs = pa.array(fields["langs"], pa.string()).dictionary_encode().take(parts)
         self._own = np.arange(len(starts)) < (bounds[1:] - fields["borrowed"])[parts]
+        self._values = _hashes(self._words, 0) ^ _hashes(self._langs, 1)
 
     def entries(self, bits: int) -> np.ndarray:
         """Fingerprint, pointer and count of the segment's phrases."""
         words, langs = self._words.indices.to_numpy(), self._langs.indices.to_numpy()
         symbols = langs.astype(np.int64) << _PLACE_BITS | words
-        values = _hashes(self._words.dictionary, 0)[words] ^ _hashes(self._langs.dictionary, 1)[langs]
         # All arithmetic is modulo 2 ** 64, where the odd base has an inverse.
         powers, inverses = (np.cumprod(np.full(len(words), pow(_BASE, sign, 1 << 64), np.uint64)) for sign in (1, -1))
-        prefixes = np.cumulative_sum(values * powers, include_initial=True)
+        prefixes = np.cumulative_sum(self._values * powers, include_initial=True)
 
         found = [np.zeros((3, 0), np.int64)]
         for length in range(1, min(self._longest, len(words)) + 1):
@@ -181,16 +190,21 @@ class _Segment:
             found.append(np.stack([fingerprints, pointers, np.diff(firsts, append=len(places))]))
         return np.hstack(found)
 
-    def phrases(self, pointers: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """The text under each pointer with its count, and each language's words as the empty phrase."""
+    def phrases(self, pointers: np.ndarray, counts: np.ndarray, shares: int) -> pa.Table:
+        """The text under each pointer with its count, and each language's words as the empty phrase.
+
+        Equal phrases have the same ``target`` among the ``shares``.
+        """
         places, further = np.divmod(pointers - self._first_pointer, self._longest)
         offsets = offsets_of(further + 1)
-        words = self._words.take(np.repeat(places - offsets[:-1], further + 1) + np.arange(offsets[-1]))
+        covered = np.repeat(places - offsets[:-1], further + 1) + np.arange(offsets[-1])
+        spelt = pc.binary_join(lists_of(self._words.take(covered).dictionary_decode(), offsets), " ")
         tags = self._langs.dictionary
         totals = np.bincount(self._langs.indices.to_numpy()[self._own], minlength=len(tags))
-        spelt = pc.binary_join(lists_of(words.dictionary_decode(), offsets), " ")
+        hashes = np.append(np.add.reduceat(self._values[covered], offsets[:-1]), _hashes(tags.dictionary_encode(), 1))
         return pa.table(
             {
+                "target": (hashes % shares).astype(np.int64),
                 "lang": pa.concat_arrays([self._langs.take(places).dictionary_decode(), tags]),
                 "phrase": pa.concat_arrays([spelt, pa.repeat("", len(tags))]),
                 "count": np.append(counts, totals),
@@ -198,6 +212,7 @@ class _Segment:
         )
 
 
-def _hashes(strings: pa.Array, seed: int) -> np.ndarray:
-    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.array([xxhash.xxh3_64_intdigest(spelling, seed) for spelling in spellings], np.uint64)
+def _hashes(strings: pa.DictionaryArray, seed: int) -> np.ndarray:
+    spellings = strings.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    distinct = np.array([xxhash.xxh3_64_intdigest(spelling, seed) for spelling in spellings], np.uint64)
+    return distinct[strings.indices.to_numpy()]
