@@ -143,6 +143,23 @@ def test_a_long_run_of_idle_blocks_is_mended_in_a_few_passes(spark, configure, m
     assert 1 < len(checks) <= 4
 
 
+@pytest.mark.parametrize("slope", [0.25, -0.05])
+def test_a_series_that_never_forgets_its_start_needs_fewer_passes_than_blocks(spark, configure, monkeypatch, slope):
+    # After a short random walk far above it, the price follows a straight line for twenty blocks.
+    rows = [{**each, "high": each["high"] + 9_000} for each in random_bars(30_000, per_day=250)]
+    for number, each in enumerate(rows[103:]):
+        level = 3_000 + slope * number
+        each |= {"open": level, "high": level + 1.75, "low": level - 1.75, "close": level}
+    bars, indicators = table(spark, "minute_bars", rows), (ta.supertrend(7), ta.heikin_ashi(), ta.ema(5))
+    whole = with_indicators(bars, *indicators).toArrow()
+
+    wrong, check = [], blocks.wrong_starts
+    monkeypatch.setattr(blocks, "wrong_starts", lambda *seams: wrong.append(check(*seams).count()) or check(*seams))
+    configure(HOT_KEY_ROWS_SETTING, 7_500)
+    assert_same_rows(with_indicators(bars, *indicators).toArrow(), whole, tolerance=0)
+    assert wrong[1] >= 10 and len(wrong) == 3
+
+
 def test_groups_may_span_arrow_batches(spark, configure):
     bars = table(spark, "minute_bars", [each for token in range(1, 30) for each in random_bars(token, token)])
     whole = with_indicators(bars, ta.ema(), ta.heikin_ashi()).toArrow()

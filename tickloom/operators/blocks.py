@@ -3,19 +3,20 @@
 Blocks end at day borders, and each gets a copy of the bars that lead up to it. Windows need no more than
 that. A recurrence depends on the whole past, so a block warms up on its lead-in, and the state that it
 reaches is then compared, bit for bit, with the state in which the block before it ended. The rare block
-that differs is computed again from the right state.
+that differs is computed again from the right state. Where that upsets the next seam in turn, ``routes`` takes over.
 
 The windows over a whole series in this module see one row per day or per block, never the bars.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import date_of
 from tickloom.operators.joins import lookup
-from tickloom.operators.recurrences import ENTRY, OWN, STATE
+from tickloom.operators.recurrences import ENTRY, OWN, STATE, Recurrence
+from tickloom.operators.routes import foreseen_starts, survey
 from tickloom.operators.skew import block_rows, hot_key_rows, hot_keys
 from tickloom.sources.scratch import checkpoint, measured
 
@@ -29,14 +30,26 @@ def with_day_spans(bars: DataFrame, key: list[str]) -> DataFrame:
     dated = bars.withColumn("_day", date_of())
     long_series = lookup(dated.select(*day, "ts"), measured(hot_keys(bars, key)), key, "left_semi")
     days = long_series.groupBy(*day).agg(F.expr("count(DISTINCT ts) AS n_bars"), F.expr("count(*) AS n_rows"))
-    so_far = F.sum("n_bars").over(Window.partitionBy(*key).orderBy("_day"))
-    span = F.struct((so_far - F.col("n_bars")).alias("first"), (so_far - 1).alias("last"))
-    spans = measured(days.withColumn(DAY_SPAN, span))
+    spans = _spans(days, key)
     if not spans.where(F.col("n_rows") > hot_key_rows(bars.sparkSession)).isEmpty():
         dated = dated.dropDuplicates([*day, "ts"])
     return lookup(dated, spans.select(*day, DAY_SPAN), day).drop("_day")
 
 
+def with_counted_day_spans(bars: DataFrame, key: list[str], days: DataFrame) -> DataFrame:
+    """`with_day_spans` for distinct bars whose ``n_bars`` per key and ``session_date`` are known."""
+    length = F.sum("n_bars").over(Window.partitionBy(*key))
+    long_series = days.withColumn("length", length).where(F.col("length") > hot_key_rows(bars.sparkSession))
+    spans = _spans(long_series.withColumnRenamed("session_date", "_day"), key)
+    return lookup(bars.withColumn("_day", date_of()), spans.select(*key, "_day", DAY_SPAN), [*key, "_day"]).drop("_day")
+
+
+def _spans(days: DataFrame, key: list[str]) -> DataFrame:
+    so_far = F.sum("n_bars").over(Window.partitionBy(*key).orderBy("_day"))
+    span = F.struct((so_far - F.col("n_bars")).alias("first"), (so_far - 1).alias("last"))
+    return measured(days.withColumn(DAY_SPAN, span))
+
+
 def into_blocks(rows: DataFrame, lookback: int, warm_up: int) -> DataFrame:
     """Put each row in its own BLOCK, and a copy that is not OWN in every later block that it leads up to."""
     size = block_rows(rows.sparkSession)
@@ -64,10 +77,13 @@ def wrong_starts(seams: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def run_and_mend(blocks: DataFrame, key: list[str], run: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def run_and_mend(
+    blocks: DataFrame, key: list[str], recurrences: Sequence[Recurrence], run: Callable[..., DataFrame]
+) -> DataFrame:
     """Fold all blocks at once with ``run``, then again those that did not start where their predecessor ended.
 
-    Each pass settles at least the first wrong block of every series, and normally all of them.
+    Each pass settles at least the first wrong block of every series, and normally all of them. The series that
+    one pass does not settle are surveyed, for which ``run`` is given another ``last_step`` than the fold.
     """
     block = [*key, BLOCK]
 
@@ -82,8 +98,12 @@ def run_and_mend(blocks: DataFrame, key: list[str], run: Callable[[DataFrame], D
         return old.join(which, block, "left_anti").unionByName(new)
 
     first_pass = measured(run(blocks))
-    seams, mended = seams_of(first_pass), None
+    seams, mended, routes = seams_of(first_pass), None, None
     while not (wrong := measured(wrong_starts(seams, key))).isEmpty():
+        if mended is not None:
+            if routes is None:
+                routes = measured(run(lookup(blocks, wrong.select(*key), key, "left_semi"), last_step=survey))
+            wrong = measured(foreseen_starts(seams.join(routes, block), key, BLOCK, recurrences))
         seams = checkpoint(replaced(seams, wrong, seams_of(rerun(wrong))))
         mended = wrong if mended is None else measured(replaced(mended, wrong, wrong))
     return first_pass if mended is None else replaced(first_pass, mended, rerun(mended))

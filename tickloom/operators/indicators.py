@@ -10,7 +10,7 @@ and bands accept bars with missing prices; give the others ``bars.complete(...)`
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
-from math import nan, sqrt
+from math import inf, nan, sqrt
 from operator import add
 
 import numpy as np
@@ -29,6 +29,9 @@ ALLIGATOR_LINES = {"jaw": (13, 8), "teeth": (8, 5), "lips": (5, 3)}
 # A smoothed average has normally forgotten its start, to the last bit, after this many periods.
 _PERIODS_TO_FORGET = 150
 
+# Levels above and below any price.
+_BEYOND_PRICES = (1e9, -1e9)
+
 _HLC = ("high", "low", "close")
 
 
@@ -58,9 +61,14 @@ def _middle() -> Column:
     return F.expr("(high + low) / 2")
 
 
+def _from_either_side(*rest: float) -> tuple:
+    """The extremes of a state that is a level and the ``rest``."""
+    return tuple((level, *rest) for level in _BEYOND_PRICES)
+
+
 def _exponential(output: str, source: str, period: int, alpha: float) -> Recurrence:
     step = partial(steps.exponential_step, alpha=alpha)
-    return Recurrence(output, (source,), step, (nan, 1.0), _PERIODS_TO_FORGET * period)
+    return Recurrence(output, (source,), step, (nan, 1.0), _PERIODS_TO_FORGET * period, _from_either_side(0.0))
 
 
 def _span_average(output: str, source: str, period: int) -> Recurrence:
@@ -69,7 +77,7 @@ def _span_average(output: str, source: str, period: int) -> Recurrence:
 
 def _wilder(output: str, source: str, period: int, seed_rows: int = 1) -> Recurrence:
     step = partial(steps.wilder_step, period=_checked(period), seed_rows=seed_rows)
-    return Recurrence(output, (source,), step, (0.0, 0.0), _PERIODS_TO_FORGET * period)
+    return Recurrence(output, (source,), step, (0.0, 0.0), _PERIODS_TO_FORGET * period, _from_either_side(seed_rows))
 
 
 def _formula(output: str, inputs: tuple[str, ...], formula: Callable[..., np.ndarray]) -> Recurrence:
@@ -254,7 +262,9 @@ def supertrend(period: int = 14, multiplier: float = 3, prefix: str = "") -> Ind
     ranges = atr(period)
     (average,) = ranges.recurrences
     step = partial(steps.ratchet_step, period=period, multiplier=multiplier)
-    ratchet = Recurrence(f"_{prefix}line", ("_middle", average.output, "close"), step, (0.0,) * 5, average.memory)
+    resets = tuple((period, inf, -inf, line, 0.0) for line in (inf, -inf))
+    inputs = "_middle", average.output, "close"
+    ratchet = Recurrence(f"_{prefix}line", inputs, step, (0.0,) * 5, average.memory, resets=resets)
     line = F.col(ratchet.output)
     direction = F.when(line > 0, F.when(F.col("close") < line, "down").otherwise("up"))
     return replace(
@@ -364,10 +374,11 @@ def heikin_ashi() -> Indicator:
             "_ha_close": on_grid(F.expr("(open + high + low + close) / 4")),
         }
 
+    inputs = "_ha_first_open", "_ha_close"
     return Indicator(
         reads=("open", *_HLC),
         windows=(bodies,),
-        recurrences=(Recurrence("_ha_open", ("_ha_first_open", "_ha_close"), steps.candle_open_step, (nan,), 1_000),),
+        recurrences=(Recurrence("_ha_open", inputs, steps.candle_open_step, (nan,), 1_000, _from_either_side()),),
         outputs={
             "ha_open": "_ha_open",
             "ha_high": F.expr("greatest(_ha_open, _ha_close, high)"),

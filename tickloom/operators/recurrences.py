@@ -35,8 +35,9 @@ _UNDERFLOW_EXPONENT = 800
 class Recurrence:
     """``output`` is computed from ``inputs``: numeric columns, or outputs of earlier recurrences.
 
-    ``memory`` is the number of rows after which a wrong start has usually left no trace. It only
-    affects how often a block of a long series must be computed again, never the result.
+    ``memory`` is the number of rows after which a wrong start has usually left no trace. Where it has, the right
+    state is sought between those that the two ``extremes`` lead to, and among those that one of the ``resets`` leads
+    to from a recent row. All three only affect how often a block of a long series is computed, never the result.
     """
 
     output: str
@@ -44,6 +45,8 @@ class Recurrence:
     step: Callable[..., Stepped]
     start: tuple[float, ...] = ()
     memory: int = 0
+    extremes: tuple[tuple[float, ...], ...] = ()
+    resets: tuple[tuple[float, ...], ...] = ()
 
 
 def exponential_step(state: State, values: np.ndarray, *, alpha: float) -> Stepped:

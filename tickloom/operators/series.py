@@ -107,9 +107,12 @@ class Series:
         passed = [name for name in (*keep, *span, STATE) if name not in outputs]
         return rows.select(*self.key, "ts", *passed, *named(outputs))
 
-    def _run(self, rows: DataFrame, groups: list[str], indicators: Sequence[Indicator]) -> DataFrame:
+    def _run(
+        self, rows: DataFrame, groups: list[str], indicators: Sequence[Indicator], last_step: Callable = fold
+    ) -> DataFrame:
         """Windows and recurrences over groups of bounded size; returns the groups' own rows."""
-        rows = rows.repartition(*groups)
+        # Whole series are shuffled only if the windows need it. Blocks must part even where their series lies together.
+        rows = rows.repartition(*groups) if BLOCK in groups else rows
         window = Window.partitionBy(*groups).orderBy("ts")
         if self.has_repeats:
             rows = rows.withColumn("_before", F.lag("ts").over(window)).where("NOT ts <=> _before").drop("_before")
@@ -118,7 +121,7 @@ class Series:
         defaults = {OWN: F.lit(True), STATE: no_state()}
         rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
         recurrences = _recurrences(indicators)
-        return fold(rows, groups, recurrences) if recurrences else rows.where(OWN)
+        return last_step(rows, groups, recurrences) if recurrences else rows.where(OWN)
 
     def _run_in_blocks(self, rows: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
         recurrences = _recurrences(indicators)
@@ -129,7 +132,8 @@ class Series:
             return run(blocks)
         # Only the long series have seams, so only their results are written out to be checked.
         is_long = F.isnotnull(DAY_SPAN)
-        return run_and_mend(blocks.where(is_long), self.key, run).unionByName(run(blocks.where(~is_long)))
+        short = self._run(blocks.where(~is_long), self.key, indicators)
+        return run_and_mend(blocks.where(is_long), self.key, recurrences, run).unionByName(short)
 
 
 def with_indicators(

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,14 +44,24 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._files.create(self._path(path), True)) as output:
+            output.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file; empty if it does not exist."""
+        if not self.exists(path):
+            return ""
+        with closing(self._files.open(self._path(path))) as content:
+            return bytes(content.readAllBytes()).decode()
+
     def set_flag(self, path: str, raised: bool) -> None:
         """Store one bit as the length of a file."""
-        output = self._files.create(self._path(path), True)
-        try:
-            if raised:
-                output.write(1)
-        finally:
-            output.close()
+        self.write_text(path, "1" if raised else "")
 
     def flag(self, path: str) -> bool:
         return self.exists(path) and self._files.getFileStatus(self._path(path)).getLen() > 0
