@@ -184,6 +184,7 @@ def test_a_flood_of_copies_changes_nothing(spark, configure, operator):
         (contracts.lookup_derivative, 5),
         (accounts.related_orders, 5),
         (accounts.realised_pnl, 1),
+        (indicators.trend_legs, 2_000),
     ],
 )
 def test_queries_give_the_same_rows_in_small_blocks(spark, small_data, configure, query, hot_key_rows):

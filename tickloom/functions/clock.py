@@ -15,8 +15,10 @@ from tickloom.market import SESSIONS
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+MICROS = 1_000_000
 
 _SECONDS_BEFORE_1970 = (datetime(1970, 1, 1) - datetime.min).days * DAY
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def seconds(clock: time) -> int:
@@ -41,6 +43,15 @@ def from_epoch_seconds(count: ColumnOrName) -> Column:
     return plus_seconds(wall_time(datetime(1970, 1, 1)), column(count))
 
 
+def epoch_micros(ts: ColumnOrName) -> Column:
+    """Wall-clock microseconds since 1970."""
+    return F.call_function("div", column(ts) - wall_time(datetime(1970, 1, 1)), F.expr(_MICROSECOND))
+
+
+def from_epoch_micros(count: ColumnOrName) -> Column:
+    return wall_time(datetime(1970, 1, 1)) + F.expr(_MICROSECOND) * column(count)
+
+
 def bin_number(ts: ColumnOrName, width: int) -> Column:
     """Which interval of ``width`` seconds, counted from 1970, holds the time."""
     return F.floor(epoch_seconds(ts) / width)

@@ -48,12 +48,17 @@ def validate_contracts(contracts: DataFrame) -> DataFrame:
     return typed.withColumn("problem", first_that_applies(problems))
 
 
-def nfo_contracts(contracts: DataFrame) -> DataFrame:
-    """The order broker's NFO contracts that have an underlying and a readable ``expiry``. Copies stay."""
-    listed = contracts.where("exch = 'NFO' AND symbol IS NOT NULL")
+def dated_nfo_contracts(contracts: DataFrame) -> DataFrame:
+    """The order broker's NFO contracts that have a readable ``expiry``. Copies stay."""
+    listed = contracts.where("exch = 'NFO'")
     return listed.withColumn("expiry", text.iso_date("expiry_date")).where("expiry IS NOT NULL")
 
 
+def nfo_contracts(contracts: DataFrame) -> DataFrame:
+    """The `dated_nfo_contracts` that have an underlying."""
+    return dated_nfo_contracts(contracts).where("symbol IS NOT NULL")
+
+
 def broker_options(contracts: DataFrame) -> DataFrame:
     """One NFO option of the order broker per symbol, expiry, strike and type: that of the lowest token."""
     options = nfo_contracts(contracts).where(F.col("option_type").isin(*OPTION_TYPES) & F.isnotnull("strike_price"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import contract_lists
-from tickloom.operators import chains, expiries, feed, lookups, masters, strikes
+from tickloom.operators import chains, expiries, feed, lookups, masters, strikes, volatility
 from tickloom.plans import RUN_DATE
 from tickloom.sources import csv_files
 from tickloom.sources.store import Store
@@ -119,6 +119,12 @@ def option_chain_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.option_chain(read_table(spark, data_dir, "contract_master"), quotes)
 
 
+def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The implied volatility and delta of every option quote, from its future's price at that moment."""
+    tables = "feed_messages", "contract_master", "instruments", "ticks"
+    return volatility.quote_volatilities(*(read_table(spark, data_dir, table) for table in tables))
+
+
 def index_expiries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expiries of every index's options and futures, nearest first."""
     return expiries.index_expiries(read_table(spark, data_dir, "contract_master"))

@@ -231,3 +231,20 @@ COMMODITY_EXPIRIES = f"""
 CURRENT_FUTURES = """
     SELECT instrument_token, tradingsymbol, name, expiry FROM instruments WHERE segment = 'NFO-FUT'
     QUALIFY expiry = min(expiry) FILTER (tradingsymbol LIKE '%RELIANCE%') OVER ()"""
+
+# The columns of ``implied_volatility`` that need no solver.
+VOLATILITY_INPUTS = f"""
+    WITH quoted AS (
+        SELECT msg_seq, c.token, ltp AS premium, received_at, symbol AS name, {iso_date("expiry_date")} AS expiry
+        FROM {QUOTES} q JOIN {_CONTRACTS} c ON q.token = c.token::VARCHAR
+        WHERE exchange = 'NFO' AND ltp > 0 AND exch = 'NFO' AND option_type IN ('CE', 'PE') AND strike_price > 0),
+    futures AS (
+        SELECT name, expiry, min(instrument_token) AS future FROM instruments WHERE segment = 'NFO-FUT' GROUP BY ALL),
+    prices AS (
+        SELECT instrument_token, received_at AS tick_at, arg_max(last_price, seq) AS price
+        FROM ticks WHERE last_price > 0 GROUP BY ALL)
+    SELECT msg_seq, token, premium, CASE WHEN tick_at::DATE = received_at::DATE THEN price END AS forward,
+           (epoch_us(expiry + TIME '15:30') - epoch_us(received_at)) / (365 * 86400e6) AS years
+    FROM quoted LEFT JOIN futures USING (name, expiry)
+    ASOF LEFT JOIN prices ON instrument_token = future AND received_at >= tick_at
+    WHERE expiry IS NOT NULL"""

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import date_of
-from tickloom.jobs.indicator_store import refresh_indicators
+from tickloom.jobs.bar_archive import BarArchive
+from tickloom.jobs.indicator_store import refresh_indicators, standard_indicators
 from tickloom.operators import indicators as ta
-from tickloom.operators import pivots, screens
+from tickloom.operators import pivots, research, screens
 from tickloom.operators.bars import PRICES, complete
 from tickloom.operators.series import Indicator, with_indicators
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
 
+# Columns of the standard indicators that the ready-made queries leave out.
+_DERIVABLE = ("mid_band", "signal_line", "histogram", "ha_high", "ha_low")
+
 
 def _on_all_bars(spark: SparkSession, data_dir: str, *indicators: Indicator) -> DataFrame:
     return with_indicators(read_table(spark, data_dir, "minute_bars"), *indicators, keep=())
@@ -156,6 +160,25 @@ def multi_timeframe_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.coarser_trends(read_table(spark, data_dir, "minute_bars"), {5: 0, 60: 15})
 
 
+def trend_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken supertrend direction, with its price range and what following it earned."""
+    return research.trend_legs(read_table(spark, data_dir, "minute_bars"))
+
+
+def indicator_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well four indicators foretell the return of the next 1, 5 and 15 bars, day by day."""
+    return research.indicator_skill(read_table(spark, data_dir, "minute_bars"))
+
+
+def archive_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard indicators, computed without a shuffle from a bar archive that two overlapping pulls filled."""
+    bars = read_table(spark, data_dir, "minute_bars")
+    newest = F.lit(bars.agg(date_of(F.max("ts"))).first()[0]).cast("date")
+    archive = BarArchive(Store.scratch(spark)).add(bars.where(date_of() < newest))
+    archive.add(bars.where(date_of() >= F.date_sub(newest, 1)))
+    return archive.series(complete_only=True).compute(*standard_indicators(), keep=()).rows.drop(*_DERIVABLE)
+
+
 def indicator_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator table after a first fill, the run for the newest date, and a repeat of that run."""
     bars, store = read_table(spark, data_dir, "minute_bars"), Store.scratch(spark)
@@ -163,4 +186,4 @@ def indicator_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_indicators(bars.where(date_of() < newest), store)
     refresh_indicators(bars.where(date_of() == newest), store)
     stored = refresh_indicators(bars.where(date_of() == newest), store)
-    return stored.read().drop("session_date", "mid_band", "signal_line", "histogram", "ha_high", "ha_low")
+    return stored.read().drop("session_date", *_DERIVABLE)

@@ -283,3 +283,44 @@ INDICATOR_STORE_REFRESH = f"""
     JOIN ({RSI}) USING (instrument_token, ts) JOIN ({ATR}) USING (instrument_token, ts)
     JOIN ({MACD}) USING (instrument_token, ts) JOIN ({SUPERTREND}) USING (instrument_token, ts)
     JOIN ({HEIKIN_ASHI}) USING (instrument_token, ts)"""
+
+ARCHIVE_CHART = INDICATOR_STORE_REFRESH
+
+TREND_LEGS = f"""
+    WITH chart AS (
+        SELECT *, lead(open) OVER ({_SERIES}) AS next_open,
+               row_number() OVER ({_SERIES})
+               - row_number() OVER (PARTITION BY instrument_token, direction ORDER BY ts) AS run
+        FROM ({SUPERTREND}) JOIN {_COMPLETE_BARS} USING (instrument_token, ts)),
+    legs AS (
+        SELECT instrument_token, min(ts) AS start_ts, max(ts) AS end_ts, direction, count(*) AS n_bars,
+               arg_min(open, ts) AS open, max(high) AS high, min(low) AS low, arg_max(close, ts) AS close,
+               first(next_open ORDER BY ts) AS entry_price
+        FROM chart WHERE direction IS NOT NULL GROUP BY instrument_token, direction, run)
+    SELECT *, lead(entry_price) OVER (PARTITION BY instrument_token ORDER BY start_ts) AS exit_price,
+           if(direction = 'up', 1, -1) * (exit_price - entry_price) AS points
+    FROM legs"""
+
+
+def _mean_rank(value: str) -> str:
+    pool = "PARTITION BY session_date, indicator, horizon"
+    return f"rank() OVER ({pool} ORDER BY {value}) + (count(*) OVER ({pool}, {value}) - 1) / 2"
+
+
+INDICATOR_SKILL = f"""
+    WITH chart AS MATERIALIZED (
+        SELECT session_date, close, [rsi, 100 * histogram / close, 100 * (close - vwap) / close,
+                                     100 * (close - sma) / close] AS readings,
+               [lead(close, 1) OVER day, lead(close, 5) OVER day, lead(close, 15) OVER day] AS later
+        FROM {_COMPLETE_BARS} JOIN ({RSI}) USING (instrument_token, ts) JOIN ({MACD}) USING (instrument_token, ts)
+        JOIN ({VWAP}) USING (instrument_token, ts) JOIN ({SMA}) USING (instrument_token, ts)
+        WINDOW day AS (PARTITION BY instrument_token, session_date ORDER BY ts)),
+    observed AS (
+        SELECT *, unnest([1, 5, 15]) AS horizon, unnest(later) / close AS outcome
+        FROM (SELECT *, unnest(['rsi', 'macd', 'vwap', 'sma']) AS indicator, round(unnest(readings), 6) AS value
+              FROM chart WHERE close > 0))
+    SELECT session_date, indicator, horizon, count(*) AS n_bars,
+           CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_corr
+    FROM (SELECT *, {_mean_rank("value")} AS x, {_mean_rank("outcome")} AS y
+          FROM observed WHERE value IS NOT NULL AND outcome IS NOT NULL)
+    GROUP BY ALL"""
