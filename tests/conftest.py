@@ -1,10 +1,13 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.builders import arrow_table
 from tickloom.session import build_session
 from tickloom.sources.store import Store
+from tickloom.sources.tables import read_stream
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +39,28 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Add a file of rows to the stream of an input table, and give that stream."""
+
+    def add(source, rows, files_per_batch=None):
+        inbox = tmp_path / "inbox" / source
+        inbox.mkdir(parents=True, exist_ok=True)
+        number = len(list(inbox.iterdir()))
+        pq.write_table(arrow_table(source, rows), inbox / f"{number}.parquet")
+        # Spark takes files in the order of their times, which must therefore differ.
+        os.utime(inbox / f"{number}.parquet", (10**9 + number,) * 2)
+        return read_stream(spark, str(inbox), source, files_per_batch)
+
+    return add
+
+
+@pytest.fixture
+def deliver(arrive):
+    """Hand a job some more rows of its source and let it catch up."""
+    return lambda job, rows: job.catch_up(arrive(job.source, rows)).result()
+
+
 @pytest.fixture(scope="module")
 def run_side_by_side(request):
     """Run a function on each selected ``name`` parameter of the module's tests, a few at a time.

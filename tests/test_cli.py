@@ -34,7 +34,9 @@ COMMANDS = {
     "live-indicators": ("--catch-up --source {data}/minute_bars.*", "live_indicators"),
     "live-quotes": ("--catch-up --source {data}/feed_messages.*", "quotes"),
     "live-quote-book": ("--catch-up --source {data}/feed_messages.*", "quote_book"),
-    "live-order-changes": ("--catch-up --source {data}/order_book.*", "order_changes"),
+    "live-silences": ("--finish --source {data}/ticks.*", "feed_silences"),
+    "live-crosscheck": ("--catch-up --source {data}/feed_messages.* --ticks {data}/ticks.*", "feed_crosscheck"),
+    "live-order-changes": ("--finish --max-delay 60 --source {data}/order_book.*", "order_changes"),
 }
 
 
@@ -73,6 +75,9 @@ def test_jobs_build_on_each_other_through_the_store(spark, store, small_data, tm
     assert store.table("history_bars", "session_date").partitions() == ["2024-03-27"]
     with pytest.raises(SystemExit):
         main(["load-history", *folders])
+    main(["archive-bars", *folders, "--buckets", "3"])
+    main(["chart-archive", *folders, "--since", "2024-03-27"])
+    assert {str(ts.date()) for ts in values(store.table("archive_chart").read(), "ts")} == {"2024-03-27"}
 
 
 def test_the_live_strategy_runs_to_the_end_of_its_stream(spark, store, small_data, tmp_path):
@@ -80,5 +85,7 @@ def test_the_live_strategy_runs_to_the_end_of_its_stream(spark, store, small_dat
     shutil.copy(f"{small_data}/ticks.parquet", tmp_path / "inbox")
     folders = ["--data", small_data, "--store", store.root, "--source", str(tmp_path / "inbox")]
     main(["live-strategy", *folders, "--run-date", "2024-03-27", "--band-period", "20", "--finish"])
-    orders = spark.read.parquet(store.path("live_strategy_orders")).drop("batch")
+    orders = spark.read.parquet(store.path("live_strategy_orders")).drop("session_date")
     assert_same_rows(orders.toArrow(), duckdb_result(streams_sql.LIVE_STRATEGY_STREAM, small_data))
+    main(["report-positions", "--store", store.root])
+    assert store.table("live_strategy_positions").read().isEmpty()

@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import table, tick, values
 from tickloom.sources.scratch import built, measured, shared_folder, workspace, written
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BatchwiseJob
 from tickloom.streaming.replay import replay
 
 
@@ -52,7 +52,7 @@ def test_a_built_table_outlasts_its_steps(spark, shared):
 def test_batches_and_replays_leave_nothing_behind(spark, shared, store):
     tables_at_once = []
 
-    class Copy(StreamJob):
+    class Copy(BatchwiseJob):
         name, source = "copy", "ticks"
 
         def write_batch(self, batch, batch_id):

@@ -1,13 +1,15 @@
 """Streaming jobs give the same tables however their input is batched and wherever they are stopped."""
 
 from datetime import timedelta
+from functools import partial
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, at, bar, instrument, stored, table, tick, values, write_tables
+from tests.builders import at, desk_after_a_dip, instrument, stored, table, tick, values, write_tables
 from tests.comparing import assert_same_rows, duckdb_result
 from tickloom.cli import main
 from tickloom.functions.clock import epoch_seconds
@@ -19,12 +21,15 @@ from tickloom.strategy import universe
 from tickloom.strategy.backtest import Backtest
 from tickloom.strategy.settings import Settings
 from tickloom.streaming import slices
+from tickloom.streaming.crosscheck import FeedCrosscheck
 from tickloom.streaming.feed import FeedDecoder, QuoteBook
+from tickloom.streaming.finished_bars import FinishedBars
 from tickloom.streaming.indicators import LiveIndicators
 from tickloom.streaming.orders import OrderChanges
 from tickloom.streaming.replay import replay
+from tickloom.streaming.silences import FeedSilences
 from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy
-from tickloom.streaming.ticks import AtmChanges, FinishedBars, LastPrices, LiveBars
+from tickloom.streaming.ticks import AtmChanges, LastPrices, LiveBars
 
 
 def atm_changes(store, inputs):
@@ -36,7 +41,17 @@ def finished_bars(store, inputs):
     return FinishedBars(store, inputs["instruments"])
 
 
+def silences(store, inputs):
+    return FeedSilences(store, universe.ready(universe.review_watchlist(inputs["watchlist"], inputs["instruments"])))
+
+
+def crosscheck(store, inputs):
+    return FeedCrosscheck(store, inputs.stream("ticks"), inputs["instruments"], inputs["contract_master"])
+
+
 JOBS = {
+    "silences": (silences, "seq", streams_sql.STREAM_FEED_SILENCES),
+    "crosscheck": (crosscheck, "msg_seq", streams_sql.STREAM_FEED_CROSSCHECK),
     "bars": (lambda store, inputs: LiveBars(store, inputs["instruments"]), "seq", streams_sql.STREAM_TICK_BARS),
     "prices": (lambda store, inputs: LastPrices(store, inputs["instruments"]), "seq", streams_sql.STREAM_LAST_PRICE),
     "finished": (finished_bars, "seq", streams_sql.STREAM_FINISHED_BARS),
@@ -70,13 +85,43 @@ def crash_once_after_writing(job, batch_ids):
     return pending
 
 
+def lose_last_commits(job, deliveries):
+    """Leave each query as a crash in its last batch would, and restart it.
+
+    In the first of the deliveries the batch's files are written but in no commit log; later only Spark's record lacks.
+    """
+    pending, work_off, catch_up, numbers = set(deliveries), job.work_off, job.catch_up, count()
+
+    def crash_and_restart(stage, logs):
+        def commits():
+            return {path for log in logs for path in Path(job.store.root.removeprefix("file:")).rglob(f"{log}/[0-9]*")}
+
+        before = commits()
+        work_off(stage)
+        made = sorted(commits() - before, key=lambda path: int(path.stem))
+        assert made
+        for path in {path.parent: path for path in made}.values():
+            path.unlink()
+            path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+        work_off(stage)
+
+    def catch_up_badly(stream):
+        logs = ["commits"] if (number := next(numbers)) else ["commits", "_spark_metadata"]
+        job.work_off = partial(crash_and_restart, logs=logs) if number in pending else work_off
+        pending.discard(number)
+        return catch_up(stream)
+
+    job.catch_up = catch_up_badly
+    return pending
+
+
 @pytest.fixture(scope="module")
 def results_after_crashes(spark, small_data, run_side_by_side):
     def replay_with_crashes(name):
         make_job, order, _ = JOBS[name]
         inputs = Inputs(spark, small_data)
         job = make_job(Store.scratch(spark), inputs)
-        pending = crash_once_after_writing(job, {0, 2})
+        pending = (crash_once_after_writing if hasattr(job, "write_batch") else lose_last_commits)(job, {0, 2})
         result = replay(job, inputs[job.source], epoch_seconds("ts") if order == "ts" else order, deliveries=3)
         assert not pending
         return result.toArrow()
@@ -90,19 +135,6 @@ def test_batches_and_crashes_do_not_change_the_result(results_after_crashes, sma
     assert_same_rows(results_after_crashes[name].result(), duckdb_result(statement, small_data))
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Hand a job some more rows of its source and let it catch up."""
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-
-    def run(job, rows):
-        pq.write_table(arrow_table(job.source, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        return job.catch_up(read_stream(spark, str(inbox), job.source)).result()
-
-    return run
-
-
 def test_a_very_late_tick_corrects_its_bar(spark, store, deliver):
     job = LiveBars(store, table(spark, "instruments", [instrument(1, "A")]))
     deliver(job, [tick(1, "09:15:10", 10.0), tick(2, "12:00", 11.0), tick(3, "12:00", 1.0, token=9)])
@@ -138,7 +170,7 @@ def test_finished_bars_are_written_once_up_to_the_last_minute(spark, store, deli
     job().end_input()
     resumed = [tick(7, "09:18:30", 1.0), tick(8, "09:19", 14.0, volume=150), tick(9, "2024-03-28 09:15", 9.0, volume=7)]
     assert bars_after(resumed) == [*whole, (at("09:19"), 14, 14, 20), (at("2024-03-28 09:15"), 9, 9, 7)]
-    dropped = stored(store, "finished_bars_dropped_ticks", "drop_reason", "n_ticks")
+    dropped = values(job().dropped(), "drop_reason", "n_rows")
     assert dropped == [("bar_finished", 1), ("late", 1), ("unknown_token", 1)]
 
 
@@ -163,20 +195,6 @@ def test_feed_messages_are_routed_dropped_or_quarantined(spark, store, deliver):
     assert quarantined == [(3, "unknown_kind"), (4, "broken_payload"), (5, "broken_payload")]
 
 
-def desk_after_a_dip(folder, ticks=(), lots="2"):
-    """One symbol whose history ends with a red candle through the lower band: a close above 101 buys."""
-    calm = [at("2024-03-26 15:00") + timedelta(minutes=number) for number in range(29)]
-    call = dict(exch="NFO", symbol="NIFTY", option_type="CE", strike_price=150.0, expiry_date="2024-03-28")
-    return write_tables(
-        folder,
-        ticks=list(ticks),
-        watchlist=[dict(line_no=1, symbol="NIFTY", lots=lots)],
-        instruments=[instrument(1, "NIFTY"), instrument(2, "RELIANCE")],
-        contract_master=[dict(call, token=77, lot_size=50)],
-        minute_bars=[bar(ts, 100, 100, 100, 100) for ts in calm] + [bar("2024-03-26 15:29", 100, 101, 90, 91)],
-    )
-
-
 def test_live_orders_are_written_as_they_are_decided(spark, store, deliver, tmp_path):
     inputs = Inputs(spark, desk_after_a_dip(tmp_path / "data"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import date_of
 from tickloom.jobs import back_office, contract_lists, indicator_store, strategy_runs, trading_day, vendor_candles
+from tickloom.jobs.bar_archive import BarArchive
 from tickloom.models import range_forecast, regimes, stop_out
 from tickloom.operators.bars import daily_bars
 from tickloom.operators.lookups import of_kind
@@ -22,12 +23,16 @@ from tickloom.sources.tables import Inputs, read_stream
 from tickloom.strategy import universe
 from tickloom.strategy.backtest import Backtest
 from tickloom.strategy.settings import DEFAULT_SETTINGS_FILE, HISTORY_DAYS, Settings
+from tickloom.streaming.crosscheck import FeedCrosscheck
 from tickloom.streaming.feed import FeedDecoder, QuoteBook
+from tickloom.streaming.finished_bars import FinishedBars
 from tickloom.streaming.indicators import LiveIndicators
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.orders import OrderChanges
-from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy
-from tickloom.streaming.ticks import AtmChanges, FinishedBars, LastPrices, LiveBars
+from tickloom.streaming.reorder import Reordered
+from tickloom.streaming.silences import FeedSilences
+from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy, open_positions
+from tickloom.streaming.ticks import AtmChanges, LastPrices, LiveBars
 
 JOBS: dict[str, Callable] = {}
 
@@ -38,6 +43,15 @@ def job(function: Callable) -> Callable:
     return function
 
 
+def _tolerating(max_delay: int, ordered_job: StreamJob) -> StreamJob:
+    """A job that needs its input in order, for files that may come up to that many seconds out of it."""
+    return Reordered(ordered_job, max_delay) if max_delay else ordered_job
+
+
+def _subscriptions(inputs: Inputs) -> DataFrame:
+    return universe.ready(universe.review_watchlist(inputs["watchlist"], inputs["instruments"]))
+
+
 @job
 def set_up_session(inputs: Inputs, store: Store, watchlist: str) -> DataFrame:
     """Write the day's subscriptions from a watchlist CSV file."""
@@ -50,6 +64,19 @@ def load_history(inputs: Inputs, store: Store, run_date: date, days: int = HISTO
     return trading_day.load_history(inputs["minute_bars"], trading_day.subscriptions(store), store, run_date, days)
 
 
+@job
+def archive_bars(inputs: Inputs, store: Store, buckets: int | None = None) -> DataFrame:
+    """Add a pull of minute bars to the bucketed bar archive."""
+    return BarArchive(store, buckets=buckets).add(inputs["minute_bars"]).bars()
+
+
+@job
+def chart_archive(inputs: Inputs, store: Store, since: date = date.min) -> DataFrame:
+    """Write the standard indicators of the archived bars from a date on."""
+    chart = BarArchive(store).series(complete_only=True, since=since).compute(*indicator_store.standard_indicators())
+    return store.table("archive_chart").replace(chart.rows).read()
+
+
 @job
 def build_bars(inputs: Inputs, store: Store) -> DataFrame:
     """Build minute bars from recorded ticks."""
@@ -166,10 +193,32 @@ def live_strategy(
     strike_deviation: int = Settings.strike_deviation,
     intrabar: bool = False,
     ticks_from: date | None = None,
+    max_delay: int = 0,
 ) -> StreamJob:
     """Trade the tick stream, on finished minutes or on the forming bar. Ticks from an earlier date may warm it up."""
     settings = Settings(band_period, band_multiplier, strike_deviation)
-    return (IntrabarStrategy if intrabar else LiveStrategy)(store, inputs, run_date, settings, ticks_from)
+    strategy = IntrabarStrategy if intrabar else LiveStrategy
+    return _tolerating(max_delay, strategy(store, inputs, run_date, settings, ticks_from))
+
+
+@job
+def report_positions(inputs: Inputs, store: Store, intrabar: bool = False) -> DataFrame:
+    """Write the positions that the live strategy holds, also while it runs."""
+    name = (IntrabarStrategy if intrabar else LiveStrategy).name
+    return store.table(f"{name}_positions").replace(open_positions(store, name)).read()
+
+
+@job
+def live_silences(inputs: Inputs, store: Store, longest: int = 180, max_delay: int = 120) -> StreamJob:
+    """Log the spells in which a watched future sends no tick."""
+    return FeedSilences(store, _subscriptions(inputs), longest, max_delay)
+
+
+@job
+def live_crosscheck(inputs: Inputs, store: Store, ticks: str) -> StreamJob:
+    """Hold the prices in the stream of feed messages against the tick stream in a second folder."""
+    tick_stream = read_stream(inputs.spark, ticks, "ticks")
+    return FeedCrosscheck(store, tick_stream, inputs["instruments"], inputs["contract_master"])
 
 
 @job
@@ -179,9 +228,9 @@ def live_bars(inputs: Inputs, store: Store) -> StreamJob:
 
 
 @job
-def live_finished_bars(inputs: Inputs, store: Store) -> StreamJob:
+def live_finished_bars(inputs: Inputs, store: Store, max_delay: int = 0) -> StreamJob:
     """Append each minute bar once it is finished."""
-    return FinishedBars(store, inputs["instruments"])
+    return FinishedBars(store, inputs["instruments"], max_delay)
 
 
 @job
@@ -191,16 +240,15 @@ def live_prices(inputs: Inputs, store: Store) -> StreamJob:
 
 
 @job
-def live_atm_changes(inputs: Inputs, store: Store) -> StreamJob:
+def live_atm_changes(inputs: Inputs, store: Store, max_delay: int = 0) -> StreamJob:
     """Log moves of the at-the-money strike from the tick stream."""
-    subscriptions = universe.ready(universe.review_watchlist(inputs["watchlist"], inputs["instruments"]))
-    return AtmChanges(store, subscriptions, inputs["contract_master"])
+    return _tolerating(max_delay, AtmChanges(store, _subscriptions(inputs), inputs["contract_master"]))
 
 
 @job
-def live_indicators(inputs: Inputs, store: Store) -> StreamJob:
+def live_indicators(inputs: Inputs, store: Store, max_delay: int = 0) -> StreamJob:
     """Keep indicators from the stream of finished minute bars."""
-    return LiveIndicators(store)
+    return _tolerating(max_delay, LiveIndicators(store))
 
 
 @job
@@ -216,9 +264,9 @@ def live_quote_book(inputs: Inputs, store: Store) -> StreamJob:
 
 
 @job
-def live_order_changes(inputs: Inputs, store: Store) -> StreamJob:
+def live_order_changes(inputs: Inputs, store: Store, max_delay: int = 0) -> StreamJob:
     """Log order changes from the stream of order-book polls."""
-    return OrderChanges(store)
+    return _tolerating(max_delay, OrderChanges(store))
 
 
 def _own_parameters(function: Callable) -> list[inspect.Parameter]:
@@ -275,7 +323,7 @@ def _run_stream(stream_job: StreamJob, stream: DataFrame, options: argparse.Name
     if options.finish or options.catch_up:
         stream_job.catch_up(stream)
     else:
-        stream_job.start(stream).awaitTermination()
+        stream_job.run(stream)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:

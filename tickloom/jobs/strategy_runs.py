@@ -48,11 +48,17 @@ def write_event_log(backtest: Backtest, store: Store, settings: Settings = Setti
     return _replace_sessions(store, "trade_events", events, backtest).read().drop("session_date")
 
 
+def orders_of_day(store: Store, run_date: date, source: str = "strategy_orders") -> DataFrame:
+    """One date of the order table of a replay or of a live job. No file of another date is opened."""
+    dated = store.table(source).read(f"{ORDER_SCHEMA}, session_date date")
+    return dated.where(F.col("session_date") == run_date).drop("session_date")
+
+
 def queue_orders(store: Store, account_id: str, run_date: date, source: str = "strategy_orders") -> DataFrame:
     """Add a day's orders from the table ``source`` to ``outgoing_orders`` as an account's broker messages.
 
     Running it again adds only the orders that are new. One that cannot be sent is listed with its ``problem``.
     """
-    orders = store.table(source).read(ORDER_SCHEMA).where(date_of("entry_ts") == run_date)
-    messages = order_messages(as_order_requests(orders, account_id)).withColumn("session_date", F.lit(run_date))
+    requests = as_order_requests(orders_of_day(store, run_date, source), account_id)
+    messages = order_messages(requests).withColumn("session_date", F.lit(run_date))
     return store.table("outgoing_orders", "session_date").upsert(messages, key=["account_id", "request_id"]).read()

@@ -86,29 +86,16 @@ def decode(messages: DataFrame) -> DataFrame:
     return routed_quotes(route_messages(messages))
 
 
-def last_known(field: str, order: str = "msg_seq") -> Column:
+def last_known(field: str) -> Column:
     """Aggregate: the field's last non-null value."""
-    return F.expr(f"max_by({field}, {order}) FILTER (WHERE {field} IS NOT NULL)")
-
-
-def merge_books(books: DataFrame) -> DataFrame:
-    """Merge quote books made from different messages, in any order, field by field."""
-    return books.groupBy(*QUOTE_KEY).agg(
-        *(last_known(field, f"set_by.{field}").alias(field) for field in BOOK_FIELDS),
-        F.expr("sum(n_messages) AS n_messages"),
-        F.expr("max(last_seq) AS last_seq"),
-        F.struct(*(F.expr(f"max(set_by.{field}) AS {field}") for field in BOOK_FIELDS)).alias("set_by"),
-    )
+    return F.expr(f"max_by({field}, msg_seq) FILTER (WHERE {field} IS NOT NULL)")
 
 
 def quote_book(quotes: DataFrame) -> DataFrame:
-    """Full quotes from a feed of changes. ``set_by`` names, per field, the message that last set it."""
-    set_by = ", ".join(f"IF({field} IS NULL, NULL, msg_seq) AS {field}" for field in BOOK_FIELDS)
-    return merge_books(
-        quotes.dropna(subset=QUOTE_KEY).selectExpr(
-            *QUOTE_KEY, *BOOK_FIELDS, "1L AS n_messages", "msg_seq AS last_seq", f"struct({set_by}) AS set_by"
-        )
-    )
+    """Full quotes from a feed of changes, in batch or as a stream."""
+    fields = (last_known(field).alias(field) for field in BOOK_FIELDS)
+    counts = F.expr("count(*) AS n_messages"), F.expr("max(msg_seq) AS last_seq")
+    return quotes.dropna(subset=QUOTE_KEY).groupBy(*QUOTE_KEY).agg(*fields, *counts)
 
 
 def with_last_quote(

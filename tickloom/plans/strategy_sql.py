@@ -111,6 +111,11 @@ def _strategy(ticks: str = "ticks", periods: str = "[20]", multipliers: str = "[
         FROM holdings WHERE reason IS NOT NULL)"""
 
 
+def holdings_from(ticks: str) -> str:
+    """The position after every bar at which one is held, and in ``exit_ts`` when the next decision falls."""
+    return f"{_strategy(ticks)} SELECT holdings.*, price FROM holdings JOIN walked USING (symbol, ts)"
+
+
 def orders_from(ticks: str) -> str:
     return f"""{_strategy(ticks)},
     wanted AS (

@@ -4,28 +4,41 @@ Jobs that need their input in order get it replayed in pieces, with a stop and a
 The others follow the table's own files.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import date_of, epoch_seconds
+from tickloom.functions.clock import DAY, date_of, epoch_seconds
+from tickloom.operators.ticks import MAX_TICK_DELAY
 from tickloom.plans import RUN_DATE
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Inputs, read_table
 from tickloom.strategy import universe
 from tickloom.strategy.settings import Settings
+from tickloom.streaming.crosscheck import FeedCrosscheck
 from tickloom.streaming.feed import FeedDecoder, QuoteBook
+from tickloom.streaming.finished_bars import FinishedBars
 from tickloom.streaming.indicators import LiveIndicators
 from tickloom.streaming.orders import OrderChanges
-from tickloom.streaming.replay import replay
-from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy
-from tickloom.streaming.ticks import AtmChanges, FinishedBars, LastPrices, LiveBars
+from tickloom.streaming.reorder import InOrder
+from tickloom.streaming.replay import deliver, replay
+from tickloom.streaming.silences import FeedSilences
+from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy, open_positions
+from tickloom.streaming.ticks import AtmChanges, LastPrices, LiveBars
 
 
-def _trade_recording(job_type: type[LiveStrategy], inputs: Inputs, run_date: date, settings: Settings) -> DataFrame:
+def _for_recording(job_type: type[LiveStrategy], inputs: Inputs, run_date: date, settings: Settings) -> LiveStrategy:
     (first_day,) = inputs["ticks"].agg(date_of(F.min("received_at"))).first()
-    return replay(job_type(Store.scratch(inputs.spark), inputs, run_date, settings, first_day), inputs["ticks"], "seq")
+    return job_type(Store.scratch(inputs.spark), inputs, run_date, settings, first_day)
+
+
+def _trade_recording(job_type: type[LiveStrategy], inputs: Inputs, run_date: date, settings: Settings) -> DataFrame:
+    return replay(_for_recording(job_type, inputs, run_date, settings), inputs["ticks"], "seq")
+
+
+def _subscriptions(inputs: Inputs) -> DataFrame:
+    return universe.ready(universe.review_watchlist(inputs["watchlist"], inputs["instruments"]))
 
 
 def live_strategy_stream(
@@ -42,6 +55,36 @@ def intrabar_strategy_stream(
     return _trade_recording(IntrabarStrategy, Inputs(spark, data_dir), run_date, settings)
 
 
+def stream_open_positions(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, settings: Settings = Settings()
+) -> DataFrame:
+    """The live strategy's positions at each noon, read from Spark's state store as a risk desk would."""
+    inputs = Inputs(spark, data_dir)
+    job = _for_recording(LiveStrategy, inputs, run_date, settings)
+    snapshots = job.store.table("noon_positions", "session_date")
+    for day, stream in deliver(inputs["ticks"], job.source, F.floor(epoch_seconds("received_at") / DAY + 0.5)):
+        snapshots.write_partition(open_positions(job.catch_up(stream).store), date(1970, 1, 1) + timedelta(day))
+    return snapshots.read(open_positions(job.store).schema.add("session_date", "date"))
+
+
+def stream_ordered_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick stream put back in order of arrival within two minutes, each tick once with its number of copies."""
+    return replay(InOrder(Store.scratch(spark), "ticks", MAX_TICK_DELAY), read_table(spark, data_dir, "ticks"), "seq")
+
+
+def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of the session in which a watched future sent no tick for over three minutes."""
+    inputs = Inputs(spark, data_dir)
+    return replay(FeedSilences(Store.scratch(spark), _subscriptions(inputs)), inputs["ticks"], "seq")
+
+
+def stream_feed_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price of the order broker's feed against the same contract's latest tick."""
+    inputs = Inputs(spark, data_dir)
+    job = FeedCrosscheck(Store.scratch(spark), inputs.stream("ticks"), inputs["instruments"], inputs["contract_master"])
+    return replay(job, inputs["feed_messages"], "msg_seq")
+
+
 def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of one-minute bars, in which late ticks correct their old bar."""
     inputs = Inputs(spark, data_dir)
@@ -63,8 +106,8 @@ def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_atm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each move of a watched symbol's at-the-money strike, so that option subscriptions can follow."""
     inputs = Inputs(spark, data_dir)
-    subscriptions = universe.ready(universe.review_watchlist(inputs["watchlist"], inputs["instruments"]))
-    return replay(AtmChanges(Store.scratch(spark), subscriptions, inputs["contract_master"]), inputs["ticks"], "seq")
+    job = AtmChanges(Store.scratch(spark), _subscriptions(inputs), inputs["contract_master"])
+    return replay(job, inputs["ticks"], "seq")
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,49 @@
 """The final tables of ``plans.streams`` in DuckDB's SQL."""
 
 from tickloom.plans.bars_sql import TICK_BARS, bars_from
+from tickloom.plans.contracts_sql import MASTER_CROSSWALK
 from tickloom.plans.feed_sql import QUOTES
 from tickloom.plans.indicators_sql import INDICATOR_STORE_REFRESH
 from tickloom.plans.shared_sql import TODAY, grid
-from tickloom.plans.strategy_sql import READY_WITH_STEP, orders_from
+from tickloom.plans.strategy_sql import READY_WITH_STEP, holdings_from, orders_from
 
 _TIMELY_TICKS = "(SELECT * FROM ticks WHERE abs(epoch_us(received_at) - epoch_us(exchange_timestamp)) <= 120000000)"
 
 LIVE_STRATEGY_STREAM = f"SELECT * FROM ({orders_from(_TIMELY_TICKS)}) WHERE entry_ts >= {TODAY}"
 
+STREAM_OPEN_POSITIONS = f"""
+    SELECT symbol, instrument_token, side, entry_ts, entry_price, stop, mark, price AS last_price,
+           if(side = 'BUY', 1, -1) * (price - entry_price) AS points, session_date
+    FROM ({holdings_from(_TIMELY_TICKS)}) JOIN {READY_WITH_STEP} USING (symbol)
+    JOIN (SELECT (received_at + INTERVAL 12 HOUR)::DATE AS session_date, max(received_at) AS clock
+          FROM ticks GROUP BY ALL)
+      ON clock >= ts + INTERVAL 3 MINUTE AND clock < exit_ts + to_minutes(if(reason = 'Day Exit', 2, 3))
+    WHERE entry_ts >= {TODAY}"""
+
+STREAM_ORDERED_TICKS = "SELECT *, count(*) AS copies FROM ticks GROUP BY ALL"
+
+STREAM_FEED_SILENCES = f"""
+    WITH timely AS (SELECT * FROM ticks WHERE received_at::TIME >= '09:15' AND received_at::TIME < '15:30'),
+    instants AS (
+        SELECT symbol, instrument_token, received_at AS instant, seq
+        FROM timely JOIN {READY_WITH_STEP} USING (instrument_token)
+        UNION ALL
+        SELECT symbol, instrument_token, day + unnest([TIME '09:15', TIME '15:30']), NULL
+        FROM {READY_WITH_STEP}, (SELECT DISTINCT received_at::DATE AS day FROM timely))
+    SELECT symbol, lag(instant) OVER (PARTITION BY symbol, instant::DATE ORDER BY instant) AS silent_from,
+           instant AS silent_until, instrument_token, epoch_us(instant - silent_from) / 1e6 AS seconds, resumed_seq
+    FROM (SELECT symbol, instrument_token, instant, min(seq) AS resumed_seq FROM instants GROUP BY ALL)
+    QUALIFY seconds > 180"""
+
+STREAM_FEED_CROSSCHECK = f"""
+    SELECT msg_seq, q.received_at, c.token, c.instrument_token, ltp, seq AS tick_seq, last_price AS tick_price,
+           ltp - last_price AS difference
+    FROM {QUOTES} q JOIN ({MASTER_CROSSWALK}) c ON q.token = c.token::VARCHAR
+    LEFT JOIN (SELECT * FROM ticks WHERE last_price > 0) t ON t.instrument_token = c.instrument_token
+     AND t.received_at BETWEEN q.received_at - INTERVAL 60 SECOND AND q.received_at
+    WHERE exchange = 'NFO' AND ltp IS NOT NULL AND c.instrument_token IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY msg_seq ORDER BY seq DESC) = 1"""
+
 STREAM_TICK_BARS = TICK_BARS
 
 STREAM_FINISHED_BARS = f"""

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import feed
 from tickloom.sources.scratch import cached
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.current import CurrentRowsJob
+from tickloom.streaming.job import BatchwiseJob
 
 
-class FeedDecoder(StreamJob):
+class FeedDecoder(BatchwiseJob):
     """Appends typed quotes to ``quotes``, a folder per route, and what is no quote to ``quarantined_messages``.
 
     Connection acknowledgements are dropped.
@@ -34,27 +35,13 @@ class FeedDecoder(StreamJob):
         return self.store.table(self.name).read(self.schema)
 
 
-class QuoteBook(StreamJob):
-    """Keeps ``quote_book``: every contract's last known value of each field."""
+class QuoteBook(CurrentRowsJob):
+    """Keeps ``quote_book``: every contract's last known value of each field. Batches may come in any order."""
 
-    name, source = "quote_book", "feed_messages"
+    name, source, key = "quote_book", "feed_messages", feed.QUOTE_KEY
     schema = """
         exchange string, token string, symbol_name string, feed_time timestamp_ntz, ltp double, open double,
         high double, low double, close double, volume bigint, oi double, n_messages bigint, last_seq bigint"""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return feed.decode(stream).select("msg_seq", *feed.QUOTE_KEY, *feed.BOOK_FIELDS)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def stamped(book: DataFrame) -> DataFrame:
-            return book.withColumn("merged_batch", F.lit(batch_id).cast("bigint"))
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            # Counts add up, so a retry must skip the quotes that already hold this batch.
-            unseen = new.join(stored.where(F.col("merged_batch") == batch_id), list(feed.QUOTE_KEY), "anti")
-            return stamped(feed.merge_books(stored.unionByName(unseen)))
-
-        self.store.table(self.name).merge(stamped(feed.quote_book(batch)), combine)
-
-    def result(self) -> DataFrame:
-        return self.store.table(self.name).read(self.schema)
+        return feed.quote_book(feed.decode(stream))

@@ -10,10 +10,10 @@ from tickloom.operators.continuation import Continuation
 from tickloom.operators.series import Indicator
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.store import Store
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BatchwiseJob
 
 
-class LiveIndicators(StreamJob):
+class LiveIndicators(BatchwiseJob):
     """Appends one row per complete bar to ``live_indicators``.
 
     It uses the batch definitions, continued from a carry of a few bars per instrument. Batches must

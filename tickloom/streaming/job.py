@@ -1,22 +1,48 @@
-"""What all streaming jobs share: starting, catching up and writing each batch exactly once."""
+"""What all streaming jobs share: starting, catching up and writing each row exactly once."""
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.scratch import workspace
 from tickloom.sources.store import Store, Table
 
+Stage = list[DataStreamWriter]
+
+# The label of the query that holds a job's state.
+MAIN = "offsets"
+
+
+def read_state(store: Store, job_name: str, label: str = MAIN) -> DataFrame | None:
+    """``key`` and ``value`` of what a job's query holds in Spark's state store; None before its first batch is done."""
+    folder = store.path(f"streams/{job_name}/{label}")
+    if not any(map(str.isdigit, FileSystem(store.spark, folder).children(f"{folder}/commits"))):
+        return None
+    return store.spark.read.format("statestore").load(folder)
+
+
+@contextmanager
+def _running(writers: Iterable[DataStreamWriter], **trigger) -> Iterator[list[StreamingQuery]]:
+    """Start the queries, and leave none of them running afterwards."""
+    with ExitStack() as stops:
+        queries = []
+        for writer in writers:
+            queries.append((writer.trigger(**trigger) if trigger else writer).start())
+            stops.callback(queries[-1].stop)
+        yield queries
+
 
 class StreamJob(ABC):
-    """Turns a stream of the input table ``source`` into tables of a store.
+    """Turns a stream of the input table ``source`` into tables of a store, by one or more streaming queries.
 
-    Spark's offsets live in the store too, so a new job on the same store resumes where the last one
-    stopped. Spark then hands over the unfinished batch again; ``write_batch`` must tolerate that.
+    Spark's offsets and state live in the store too, so a new job on the same store resumes where the last one stopped.
     """
 
     name: str
@@ -24,46 +50,103 @@ class StreamJob(ABC):
 
     def __init__(self, store: Store):
         self.store = store
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that is expressed on the stream itself."""
-        return stream
+        self._files = FileSystem(store.spark, store.root)
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of the transformed stream to the store."""
+    def stages(self, stream: DataFrame, is_last: bool) -> Iterator[Stage]:
+        """The job's queries. Those of a stage may follow tables of earlier stages, which have been started by then.
+
+        If the input at hand ``is_last``, a job must hold nothing back.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def end_input(self) -> None:
-        """Announce that the next batch is the last. Only jobs that hold rows back need to know."""
-
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Run until stopped. Takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.transform(stream).writeStream.foreachBatch(self._run_batch)
-        writer = writer.option("checkpointLocation", self.store.path(f"streams/{self.name}/offsets"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+    def run(self, stream: DataFrame, **trigger) -> None:
+        """Run all queries side by side until one is stopped or fails. Takes the arguments of a writer's ``trigger``."""
+        with _running(chain.from_iterable(self.stages(stream, is_last=False)), **trigger) as queries:
+            while not any(query.awaitTermination(1) for query in queries):
+                continue
 
     def catch_up(self, stream: DataFrame) -> "StreamJob":
-        """Process what has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        """Process what has arrived, stage after stage, then stop."""
+        for stage in self.stages(stream, is_last=self._files.flag(self._own("input_ends"))):
+            self.work_off(stage)
+        self._files.set_flag(self._own("input_ends"), False)
         return self
 
-    def send_notice(self, rows: DataFrame, label: str | None = None) -> None:
-        """Put rows into the stream of ``notices``. Sending under the same ``label`` again replaces them."""
-        rows.write.mode("overwrite").parquet(f"{self._notice_folder()}/{label or uuid.uuid4().hex}")
+    def end_input(self) -> None:
+        """Announce that the next `catch_up` gets the last of the input."""
+        self._files.set_flag(self._own("input_ends"), True)
+
+    @staticmethod
+    def work_off(stage: Stage) -> None:
+        with _running(stage, availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+
+    def to_log(self, rows: DataFrame, table: str, label: str = MAIN) -> DataStreamWriter:
+        """A query that appends rows to a table with a folder for each ``session_date``.
+
+        Spark lists the files of every finished batch in a commit log inside the table. Readers go by that list, so
+        they never see a batch twice or in part, and they find one day's files without listing any folder.
+        """
+        writer = rows.writeStream.format("parquet").partitionBy("session_date").option("path", self.store.path(table))
+        return writer.option("checkpointLocation", self._own(label))
+
+    def follow_log(self, table: str, schema: str) -> DataFrame:
+        """The rows of a table that `to_log` writes, as a stream of whole batches."""
+        return self.store.spark.readStream.schema(f"{schema}, session_date date").parquet(self.store.path(table))
 
-    def notices(self, schema: str) -> DataFrame:
-        """A second stream, for what the job is told apart from its input. Spark delivers each row in one batch."""
-        FileSystem(self.store.spark, self.store.root).make_folder(self._notice_folder())
-        return self.store.spark.readStream.schema(schema).parquet(f"{self._notice_folder()}/*")
+    def to_batches(
+        self, rows: DataFrame, write: Callable[[DataFrame, int], None], label: str = MAIN
+    ) -> DataStreamWriter:
+        """A query that hands each batch and its number to ``write``; after a stop, the unfinished one again."""
+
+        def tidily(batch: DataFrame, batch_id: int) -> None:
+            # A stream runs for days, so no batch may leave intermediate tables behind.
+            with workspace(self.store.spark):
+                write(batch, batch_id)
+
+        return rows.writeStream.foreachBatch(tidily).option("checkpointLocation", self._own(label))
 
     def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Append to a log table. Each batch has a folder of its own, which its retry replaces."""
+        """Append to a table from within `to_batches`. Each batch has a folder of its own, which its retry replaces."""
         self.store.table(table, "batch").write_partition(rows, batch_id)
 
+    def state(self, label: str = MAIN) -> DataFrame | None:
+        return read_state(self.store, self.name, label)
+
+    def send_notice(self, rows: DataFrame, label: str | None = None, topic: str = "notices") -> None:
+        """Put rows into the stream of `notices`. Sending under the same ``label`` again replaces them."""
+        rows.write.mode("overwrite").parquet(self._own(f"{topic}/{label or uuid.uuid4().hex}"))
+
+    def notices(self, schema: str, topic: str = "notices") -> DataFrame:
+        """A further stream, for what the job is told apart from its input. Spark delivers each row in one batch."""
+        self._files.make_folder(self._own(topic))
+        return self.store.spark.readStream.schema(schema).parquet(self._own(f"{topic}/*"))
+
+    def _own(self, name: str) -> str:
+        return self.store.path(f"streams/{self.name}/{name}")
+
+
+class BatchwiseJob(StreamJob):
+    """A job of one query, whose batches are applied to the store by ``write_batch``. That must tolerate a repeat."""
+
+    output_mode = "append"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The part of the work that is expressed on the stream itself."""
+        return stream
+
+    @abstractmethod
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch of the transformed stream to the store."""
+
+    def stages(self, stream: DataFrame, is_last: bool) -> Iterator[Stage]:
+        yield [self.to_batches(self.transform(stream), self.write_batch).outputMode(self.output_mode)]
+
     def load_carry(self, schema: StructType | str, batch_id: int) -> DataFrame | None:
         """What the previous batch saved with ``save_carry``."""
         return self._carries().read_partition(schema, (batch_id - 1) % 2) if batch_id else None
@@ -72,13 +155,5 @@ class StreamJob(ABC):
         """Batches take turns on two slots, so a retry still finds the carry that it started from."""
         self._carries().write_partition(carry, batch_id % 2)
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A stream runs for days, so no batch may leave intermediate tables behind.
-        with workspace(self.store.spark):
-            self.write_batch(batch, batch_id)
-
-    def _notice_folder(self) -> str:
-        return self.store.path(f"streams/{self.name}/notices")
-
     def _carries(self) -> Table:
         return self.store.table(f"streams/{self.name}/carry", "slot")

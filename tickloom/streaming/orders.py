@@ -1,19 +1,48 @@
 """Order changes from the stream of order-book polls."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tickloom.functions import clock
+from tickloom.streaming.job import Stage, StreamJob
+
+# Polls are thinned in stretches of this many row ids, so an order that is polled very often is spread over many tasks.
+_STRETCH = 1 << 16
+
+_POLL = ["row_id", "polled", "user_id", "status", "fillshares"]
+_CHANGE = """
+    row_id bigint, polled bigint, user_id string, status string, fillshares string, nstordno string, change_no int,
+    previous_status string"""
 
-from tickloom.operators.changes import find_changes
-from tickloom.operators.joins import lookup
-from tickloom.operators.skew import latest
-from tickloom.sources.scratch import cached
-from tickloom.streaming.job import StreamJob
+
+def _without_repeats(polls: pd.DataFrame) -> pd.DataFrame:
+    """The polls of a stretch that differ from their order's poll before."""
+    polls = polls.sort_values(["nstordno", "row_id"])
+    return polls[polls.groupby(["nstordno", "status", "fillshares"], dropna=False, sort=False).ngroup().diff() != 0]
+
+
+def _log_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    last_row_id, status, filled, number = state.get if state.exists else (None, None, None, 0)
+    polls = (poll for frame in frames for poll in zip(*(frame[name].tolist() for name in _POLL)))
+    changes = []
+    for poll in sorted(polls, key=lambda poll: poll[0]):
+        if not number or poll[0] > last_row_id and poll[3:] != (status, filled):
+            changes.append((*poll, *key, number := number + 1, status))
+            last_row_id, _, _, status, filled = poll
+    if changes:
+        state.update((last_row_id, status, filled, number))
+        yield pd.DataFrame(changes, columns=[*_POLL, "nstordno", "change_no", "previous_status"])
 
 
 class OrderChanges(StreamJob):
     """Appends to ``order_changes`` when an order first shows and when its status or filled quantity changes.
 
-    The log is also the state, so a batch writes nothing but its changes. Batches must come in ``row_id`` order.
+    Spark's state store has each order's last change. A batch reads the entries of the orders that it polls and writes
+    those that changed; the log is never read. Batches must come in ``row_id`` order.
     """
 
     name, source = "order_changes", "order_book"
@@ -21,34 +50,17 @@ class OrderChanges(StreamJob):
         nstordno string, change_no int, row_id bigint, polled_at timestamp_ntz, user_id string, status string,
         previous_status string, fillshares string"""
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        state = "struct(lower(status) AS status, fillshares) AS state"
-        return stream.selectExpr("nstordno", "row_id", "polled_at", "user_id", state)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.select("nstordno").distinct()) as polled:
-            carry = self._last_changes(polled, batch_id) if batch_id else None
-            changes, _ = find_changes(batch, carry, "nstordno", "row_id", "state")
-        rows = changes.selectExpr(
-            "nstordno",
-            "int(change_no) AS change_no",
-            "row_id",
-            "polled_at",
-            "user_id",
-            "state.status",
-            "previous.status AS previous_status",
-            "state.fillshares",
-        )
-        self.append(self.name, rows, batch_id)
-
-    def _last_changes(self, polled: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches logged last for the polled orders, in the form of a carry."""
-        # Order numbers are usually issued in sequence, so this range lets the reader skip the files of old orders.
-        in_range = F.col("nstordno").between(*polled.selectExpr("min(nstordno)", "max(nstordno)").first())
-        log = self.store.table(self.name).read(f"{self.schema}, batch bigint").where(f"batch < {batch_id}")
-        return latest(lookup(log.where(in_range), polled, "nstordno", "left_semi"), "nstordno", "row_id").selectExpr(
-            "nstordno", "struct(status, fillshares) AS last_value", "change_no AS n_changes", "row_id AS last_order"
+    def stages(self, stream: DataFrame, is_last: bool) -> Iterator[Stage]:
+        polls = stream.withColumns({"polled": clock.epoch_micros("polled_at"), "status": F.lower("status")})
+        polls = polls.select("nstordno", *_POLL)
+        thinned = polls.groupBy(F.expr(f"row_id DIV {_STRETCH}")).applyInPandas(_without_repeats, polls.schema)
+        last_change = "row_id bigint, status string, fillshares string, change_no int"
+        changes = thinned.groupBy("nstordno").applyInPandasWithState(
+            _log_changes, _CHANGE, last_change, "append", GroupStateTimeout.NoTimeout
         )
+        polled_at = clock.from_epoch_micros("polled")
+        dated = changes.withColumns({"polled_at": polled_at, "session_date": clock.date_of(polled_at)})
+        yield [self.to_log(dated.drop("polled"), self.name)]
 
     def result(self) -> DataFrame:
         return self.store.table(self.name).read(self.schema)

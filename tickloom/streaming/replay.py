@@ -1,11 +1,13 @@
 """Play a recorded table through a streaming job in its order of arrival."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import column
 from tickloom.sources.filesystem import FileSystem
-from tickloom.sources.scratch import workspace
+from tickloom.sources.scratch import shared_folder
 from tickloom.sources.tables import read_stream
 from tickloom.streaming.job import StreamJob
 
@@ -14,22 +16,33 @@ def replay(job: StreamJob, recording: DataFrame, order: Column | str, deliveries
     """Cut the recording along the numeric ``order`` and deliver it piece by piece; return the job's result.
 
     The job is stopped after each delivery and resumed for the next, as it would be between sessions.
-    It needs a store that it has not run on before. The pieces are removed at the end.
+    It needs a store that it has not run on before.
     """
-    spark = recording.sparkSession
     shares = [n / deliveries for n in range(1, deliveries)]
     cuts = (shares and recording.agg(F.percentile_approx(order, shares, 100 * deliveries)).first()[0]) or []
     piece = sum(((column(order) > cut).cast("int") for cut in cuts), F.lit(0))
+    for number, stream in deliver(recording, job.source, piece, range(deliveries)):
+        if number == deliveries - 1:
+            job.end_input()
+        job.catch_up(stream)
+    return job.result()
+
 
-    with workspace(spark) as folder:
+def deliver(
+    recording: DataFrame, source: str, piece: Column, numbers: Sequence[int] | None = None
+) -> Iterator[tuple[int, DataFrame]]:
+    """Add one numbered ``piece`` of the recording after the other to a stream, and yield the number and the stream.
+
+    By default all pieces come in ascending order. They are removed at the end.
+    """
+    spark = recording.sparkSession
+    files = FileSystem(spark, shared_folder(spark))
+    with files.temporary_folder() as folder:
         recording.withColumn("piece", piece).write.partitionBy("piece").parquet(f"{folder}/pieces")
-        files = FileSystem(spark, folder)
+        made = [int(name[len("piece=") :]) for name in files.children(f"{folder}/pieces") if name.startswith("piece=")]
         files.make_folder(f"{folder}/inbox")
-        stream = read_stream(spark, f"{folder}/inbox/*", job.source)
-        for number in range(deliveries):
-            if files.exists(f"{folder}/pieces/piece={number}"):
+        stream = read_stream(spark, f"{folder}/inbox/*", source)
+        for number in sorted(made) if numbers is None else numbers:
+            if number in made:
                 files.rename(f"{folder}/pieces/piece={number}", f"{folder}/inbox/{number}")
-            if number == deliveries - 1:
-                job.end_input()
-            job.catch_up(stream)
-    return job.result()
+            yield number, stream

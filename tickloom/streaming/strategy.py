@@ -5,7 +5,6 @@ candles by a batch job, and only the last few reach the state, through a second
 is the feed's own clock, ``received_at``; event-time timeouts bring it to the symbols that have gone quiet.
 """
 
-import json
 from collections.abc import Callable, Iterator
 from dataclasses import astuple
 from datetime import date
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickloom.functions.clock import date_of, epoch_seconds
+from tickloom.functions.clock import date_of, epoch_seconds, from_epoch_seconds
 from tickloom.functions.columns import first_that_applies
 from tickloom.operators.bars import INSTRUMENT, PRICES, complete, newest_rows
 from tickloom.operators.indicators import heikin_ashi
@@ -27,25 +26,30 @@ from tickloom.operators.series import with_indicators
 from tickloom.operators.strikes import with_trading_step
 from tickloom.operators.ticks import is_late, tick_faults
 from tickloom.sources.filesystem import FileSystem
-from tickloom.sources.scratch import cached
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Inputs
 from tickloom.strategy import universe
 from tickloom.strategy.option_orders import ORDER_SCHEMA, option_orders
-from tickloom.strategy.positions import EVENT_SCHEMA, Event, event_log, readable_events
+from tickloom.strategy.positions import EVENT_SCHEMA, readable_events
 from tickloom.strategy.settings import CONFIRM_WITHIN, Settings
+from tickloom.strategy.signals import side_name
 from tickloom.streaming import slices
 from tickloom.streaming.intrabar import IntrabarTrader
-from tickloom.streaming.job import StreamJob
-from tickloom.streaming.trader import BarCloseTrader, Slice
+from tickloom.streaming.job import Stage, StreamJob, read_state
+from tickloom.streaming.trader import STATE_FIELDS, BarCloseTrader, Slice
+
+_EVENTS = """
+    symbol string, entry_ts timestamp_ntz, ts timestamp_ntz, event string, side string, stop double, mark double,
+    reason string, entry_price double, price double"""
+_STATE = ", ".join(map(" ".join, STATE_FIELDS.items()))
 
 
 def _trade_instrument(
     _: tuple, frames: Iterator[pd.DataFrame], state: GroupState, new_trader: Callable[..., BarCloseTrader]
 ) -> Iterator[pd.DataFrame]:
     """Feed one watched instrument's slices to its trader, and give one row per event."""
-    trader = new_trader(json.loads(state.get[0]) if state.exists else {})
-    now, candles = state.getCurrentWatermarkMs() // 1000, []
+    trader, candles = new_trader(dict(zip(STATE_FIELDS, state.get)) if state.exists else {}), []
+    now = feed_clock = (state.getCurrentWatermarkMs() + 1) // 1000
     for frame in () if state.hasTimedOut else frames:
         values = {name: column.to_numpy() for name, column in frame.items()}
         trader.symbol, trader.expiry_day = values["symbol"][0], int(values["expiry_day"][0])
@@ -56,9 +60,12 @@ def _trade_instrument(
     trader.warm_up(candles)
     events = trader.advance(now)
 
-    state.update((json.dumps(trader.save()),))
-    if (due := trader.next_due()) is not None:
-        state.setTimeoutTimestamp(due * 1000 - 1)
+    if (due := trader.next_due() or trader.retirement()) <= feed_clock:
+        state.remove()
+    else:
+        state.update(tuple(map(trader.save().get, STATE_FIELDS)))
+        # The watermark is a millisecond behind the clock, and has to pass the timeout.
+        state.setTimeoutTimestamp(due * 1000 - 2)
     if events:
         yield pd.DataFrame(events).astype({"mark": float}).assign(symbol=trader.symbol)
 
@@ -66,10 +73,10 @@ def _trade_instrument(
 class LiveStrategy(StreamJob):
     """Trades on finished minutes from ``run_date`` on, exactly as a backtest without the late ticks would.
 
-    It appends orders to ``<name>_orders``, entries, marks and exits to ``<name>_events``, and the number
-    of late, unknown and otherwise unusable ticks to ``<name>_dropped_ticks``. Batches must come in
-    ``seq`` order. Ticks from ``ticks_from`` up to the run date only warm up; earlier ones are counted as
-    ``before_start``.
+    One query logs entries, marks and exits in ``<name>_events``, and a second turns those into ``<name>_orders``;
+    both tables have a folder per date and Spark's commit log. A third counts late, unknown and otherwise unusable
+    ticks in ``<name>_dropped_ticks``. Batches must come in ``seq`` order; where they may not, run the job
+    ``Reordered``. Ticks from ``ticks_from`` up to the run date only warm up; earlier ones count as ``before_start``.
 
     Watchlist, contract lists and history are loaded once per run date, when its first job is made. A
     resumed job keeps them and its settings, so that it sells exactly what was bought before the stop.
@@ -113,51 +120,52 @@ class LiveStrategy(StreamJob):
         still_open = slices.from_bars(history.where(~settled).distinct(), slices.MARKET, self.trader.patience)
         self.send_notice(slices.from_bars(recent, slices.CANDLE).unionByName(still_open), f"history-{self.run_date}")
 
-    def end_input(self) -> None:
+    def _send_end(self) -> None:
         """Have the next batch treat every bar as finished and close all positions."""
         blanks = "CAST(expiry AS timestamp_ntz) AS ts", *(f"0D AS {price}" for price in PRICES)
         self.send_notice(slices.from_bars(self.subscriptions.selectExpr(INSTRUMENT, *blanks), slices.END))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The traders' events, and beside them the ``drop_reason`` of every tick that does not reach Python."""
+    def stages(self, stream: DataFrame, is_last: bool) -> Iterator[Stage]:
+        if is_last:
+            self._send_end()
         watched = self.subscriptions.selectExpr(INSTRUMENT, "symbol", "unix_date(expiry) AS expiry_day")
         faults = {"unwatched": F.isnull("symbol"), "late": is_late(), **tick_faults()}
         faults["before_start"] = date_of("exchange_timestamp") < self.ticks_from
         ticks = stream.join(watched, INSTRUMENT, "left").withColumn("drop_reason", first_that_applies(faults))
+        events = self._trade(ticks.where("drop_reason IS NULL"), stream, watched)
+        yield [
+            self.to_log(events.withColumn("session_date", date_of("entry_ts")), f"{self.name}_events"),
+            self.to_batches(ticks.select(INSTRUMENT, "drop_reason").dropna(), self._count_dropped, "dropped"),
+        ]
+        events = self.follow_log(f"{self.name}_events", _EVENTS)
+        orders = option_orders(events, self.subscriptions, self.options, self.settings)
+        yield [self.to_log(orders.withColumn("session_date", date_of("entry_ts")), f"{self.name}_orders", "orders")]
+
+    def _trade(self, usable: DataFrame, stream: DataFrame, watched: DataFrame) -> DataFrame:
         new_trader = partial(self.trader, self.settings, (self.run_date - date(1970, 1, 1)).days)
-        events = (
-            slices.from_ticks(ticks.where("drop_reason IS NULL"), self.trader.tick_due)
+        return readable_events(
+            slices.from_ticks(usable, self.trader.tick_due)
             .unionByName(self.notices(slices.SCHEMA))
             .join(watched, INSTRUMENT)
             .unionByName(stream.select(epoch_seconds("received_at").alias("clock")), allowMissingColumns=True)
             .withColumn("feed_time", F.expr("timestamp_seconds(nullif(clock, 0))"))
-            .withWatermark("feed_time", "1 second")
+            .withWatermark("feed_time", "1 millisecond")
             # Every tick moves the clock. Because this filter names the watermark's column, it stays behind it.
             .where("symbol IS NOT NULL OR feed_time IS NULL AND kind IS NOT NULL")
             .groupBy(INSTRUMENT)
             .applyInPandasWithState(
                 partial(_trade_instrument, new_trader=new_trader),
                 outputStructType=f"symbol string, {EVENT_SCHEMA}",
-                stateStructType="trader string",
+                stateStructType=_STATE,
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
             )
         )
-        dropped = ticks.where("drop_reason IS NOT NULL").select(INSTRUMENT, "drop_reason")
-        return events.unionByName(dropped, allowMissingColumns=True)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*batch.columns).count()) as counted:
-            n_events, n_dropped = counted.selectExpr("count(event)", "count(drop_reason)").first()
-            if n_events:
-                events = readable_events(counted.where("event IS NOT NULL").select("symbol", *Event._fields))
-                orders = option_orders(events, self.subscriptions, self.options, self.settings)
-                self.append(f"{self.name}_orders", orders, batch_id)
-                self.append(f"{self.name}_events", event_log(events), batch_id)
-            if n_dropped:
-                dropped = counted.where("drop_reason IS NOT NULL").join(self._known_tokens, INSTRUMENT, "left")
-                reasons = dropped.groupBy(F.expr("IF(known, drop_reason, 'unknown_token') AS reason"))
-                self.append(f"{self.name}_dropped_ticks", reasons.agg(F.sum("count").alias("n_ticks")), batch_id)
+
+    def _count_dropped(self, batch: DataFrame, batch_id: int) -> None:
+        dropped = batch.groupBy(*batch.columns).count().join(self._known_tokens, INSTRUMENT, "left")
+        reasons = dropped.groupBy(F.expr("IF(known, drop_reason, 'unknown_token') AS reason"))
+        self.append(f"{self.name}_dropped_ticks", reasons.agg(F.sum("count").alias("n_ticks")), batch_id)
 
     def result(self) -> DataFrame:
         return self.store.table(f"{self.name}_orders").read(ORDER_SCHEMA)
@@ -171,3 +179,23 @@ class IntrabarStrategy(LiveStrategy):
 
     name = "intrabar_strategy"
     trader = IntrabarTrader
+
+
+def open_positions(store: Store, job_name: str = LiveStrategy.name) -> DataFrame:
+    """The positions that a live job holds after its last finished batch, from the state store. It may be running.
+
+    ``last_price`` is the close of the last bar that was decided on, and ``points`` what the position has gained by it.
+    """
+    if (state := read_state(store, job_name)) is None:
+        schema = f"key struct<{INSTRUMENT}: bigint>, value struct<groupState: struct<{_STATE}>>"
+        state = store.spark.createDataFrame([], schema)
+    forming = "try_element_at(array_sort(open_bars, (a, b) -> int(sign(a.minute - b.minute))), -1)"
+    traders = state.select(f"key.{INSTRUMENT}", "value.groupState.*").where("position.side != 0")
+    return traders.withColumn("last_price", F.expr(f"coalesce({forming}, bar).close")).select(
+        "symbol",
+        INSTRUMENT,
+        F.expr(side_name("position.side")).alias("side"),
+        from_epoch_seconds("position.entry_second").alias("entry_ts"),
+        *("position.entry_price", "position.stop", "position.mark", "last_price"),
+        F.expr("position.side * (last_price - position.entry_price) AS points"),
+    )

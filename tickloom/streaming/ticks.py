@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 from tickloom.functions import clock
 from tickloom.functions.prices import on_grid, strike_near
 from tickloom.operators import ticks
-from tickloom.operators.bars import INSTRUMENT, PRICES, newest_rows
+from tickloom.operators.bars import INSTRUMENT
 from tickloom.operators.changes import find_changes
 from tickloom.operators.joins import lookup
 from tickloom.operators.strikes import with_trading_step
-from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.scratch import cached, measured
 from tickloom.sources.store import Store
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.current import CurrentRowsJob
+from tickloom.streaming.job import BatchwiseJob
 
 _MERGEABLE_BARS = """
     instrument_token bigint, ts timestamp_ntz, tradingsymbol string, open double, high double,
     low double, close double, volume bigint, first_seq bigint, last_seq bigint"""
 
 
-class LiveBars(StreamJob):
+class LiveBars(BatchwiseJob):
     """Keeps ``live_bars``, forming bars included, and counts unusable ticks in ``live_dropped_ticks``.
 
     The table itself is the state, so there is no watermark: however late a tick comes, it corrects its bar.
@@ -46,82 +46,24 @@ class LiveBars(StreamJob):
         return ticks.plain_bars(ticks.merge_bars(self.bars.read(_MERGEABLE_BARS)))
 
 
-class FinishedBars(StreamJob):
-    """Appends each minute's bar to ``finished_bars`` once, when no more timely ticks can come or the input ends.
+class LastPrices(CurrentRowsJob):
+    """Keeps ``last_prices``. A price gives way only to a tick with a higher ``seq``, in whichever batch."""
 
-    This is the input that ``LiveIndicators`` wants; as in history, ``volume`` is what was traded in the minute.
-    Every tick that makes no bar is counted in ``finished_bars_dropped_ticks``. Time is the feed's own clock,
-    ``received_at``, so batches must come in ``seq`` order. Each instrument carries over its few open bars and
-    the last finished one.
-    """
-
-    name, source = "finished_bars", "ticks"
-
-    def __init__(self, store: Store, instruments: DataFrame):
-        super().__init__(store)
-        self.instruments = instruments
-
-    def end_input(self) -> None:
-        self.send_notice(self.store.spark.sql("SELECT true AS is_end"))
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.unionByName(self.notices("is_end boolean"), allowMissingColumns=True)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        now, has_ended = batch.select(F.max(clock.epoch_seconds("received_at")), F.count("is_end") > 0).first()
-        is_due = F.lit(has_ended) | (clock.epoch_seconds("ts") + clock.MINUTE + ticks.MAX_TICK_DELAY <= now)
-        carry = self.load_carry(f"{_MERGEABLE_BARS}, is_written boolean", batch_id)
-
-        with cached(ticks.tick_minutes(batch.where("is_end IS NULL"), self.instruments, timely_only=True)) as minutes:
-            bars = ticks.mergeable_bars(minutes).withColumn("is_written", F.lit(False))
-            if carry is not None:
-                written = carry.where("is_written")
-                minutes = lookup(minutes, written.selectExpr(INSTRUMENT, "ts AS last_ts"), INSTRUMENT).withColumn(
-                    "drop_reason", F.expr("coalesce(drop_reason, IF(ts <= last_ts, 'bar_finished', NULL))")
-                )
-                bars = ticks.merge_bars(carry.where("NOT is_written"), ticks.mergeable_bars(minutes))
-                bars = bars.withColumn("is_written", F.lit(False)).unionByName(written)
-            self.append(f"{self.name}_dropped_ticks", ticks.dropped_ticks(minutes), batch_id)
-
-            with cached(ticks.with_traded(bars).withColumn("is_due", is_due.eqNullSafe(True))) as bars:
-                finished = bars.where("is_due AND NOT is_written")
-                finished = finished.selectExpr(INSTRUMENT, "ts", *PRICES, "coalesce(traded, 0) AS volume")
-                # With one file per instrument and batch, a stream that follows the table sees its bars in order.
-                self.append(self.name, finished.repartition(INSTRUMENT), batch_id)
-                self.save_carry(self._carry_of(bars), batch_id)
-
-    @staticmethod
-    def _carry_of(bars: DataFrame) -> DataFrame:
-        bars = bars.withColumn("is_written", F.expr("is_written OR is_due"))
-        last = newest_rows(bars.where("is_written"), 1).withColumn("volume", F.col("day_volume"))
-        return bars.where("NOT is_written").unionByName(last).select(*ticks.MERGEABLE_COLUMNS, "is_written")
-
-    def result(self) -> DataFrame:
-        return self.store.table(self.name).read(SCHEMAS["minute_bars"])
-
-
-class LastPrices(StreamJob):
-    """Keeps ``last_prices``. A stored price gives way only to a tick that arrived after it."""
-
-    name, source = "last_prices", "ticks"
+    name, source, key = "last_prices", "ticks", (INSTRUMENT,)
     schema = "instrument_token bigint, tradingsymbol string, ltp double, seq bigint, exchange_timestamp timestamp_ntz"
 
     def __init__(self, store: Store, instruments: DataFrame):
         super().__init__(store)
         self.instruments = instruments
-        self.prices = store.table(self.name)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.prices.upsert(ticks.last_prices(batch, self.instruments), key=[INSTRUMENT], newest_by="seq")
 
-    def result(self) -> DataFrame:
-        return self.prices.read(self.schema)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return ticks.last_prices(stream, self.instruments)
 
 
-class AtmChanges(StreamJob):
+class AtmChanges(BatchwiseJob):
     """Appends to ``atm_changes`` whenever a subscribed symbol's at-the-money strike moves.
 
-    Batches must come in ``seq`` order.
+    Batches must come in ``seq`` order; where they may not, run the job ``Reordered``.
     """
 
     name, source = "atm_changes", "ticks"

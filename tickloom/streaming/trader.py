@@ -17,6 +17,24 @@ from tickloom.strategy.settings import CONFIRM_WITHIN, DAY_EXIT, LAST_EXPIRY_ENT
 
 _OPEN, _DAY_EXIT, _LAST_EXPIRY_ENTRY = map(seconds, (SESSION_OPEN, DAY_EXIT, LAST_EXPIRY_ENTRY))
 
+# A future is forgotten when it has expired and sent nothing for this many whole days, which outlast a long weekend.
+IDLE_DAYS = 5
+
+_PRICES = "open double, high double, low double, close double"
+_SLICE = f"struct<due bigint, minute bigint, first_seq bigint, last_seq bigint, {_PRICES}>"
+
+# What a trader saves, with its type in Spark's state store.
+STATE_FIELDS = {
+    "symbol": "string",
+    "expiry_day": "int",
+    "position": "struct<side int, entry_second bigint, entry_price double, stop double, mark double>",
+    "bar": _SLICE,
+    "closes": "array<double>",
+    "candles": f"array<struct<{_PRICES}, broke_high boolean, broke_low boolean>>",
+    "waiting": f"array<{_SLICE}>",
+    "open_bars": f"array<{_SLICE}>",
+}
+
 
 class Slice(NamedTuple):
     """Some of the prices of one ``minute``. Nothing is added to them once the feed's clock reaches ``due``.
@@ -110,6 +128,10 @@ class BarCloseTrader:
         day_exit = [self.position.day_exit_second() + self.patience] if self.position.side else []
         return min([due for due, _ in self.waiting] + day_exit, default=None)
 
+    def retirement(self) -> int:
+        """When the trader is no longer needed, unless more ticks come."""
+        return (max(self.expiry_day, self.bar.minute // DAY if self.bar else 0) + 1 + IDLE_DAYS) * DAY
+
     def _take(self, part: Slice) -> list[Event]:
         if not part.is_complete() or (self.bar and part.minute <= self.bar.minute):
             return []
