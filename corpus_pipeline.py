@@ -2,12 +2,14 @@
 
 Every stage takes what the one before it kept. Its result is written as Parquet to the shared folder and read
 again, so a lost executor costs only the tasks of the running stage. All but the last keep the rows they
-pass on unchanged, with whatever further columns they have.
+pass on unchanged, with whatever further columns they have. Every stage reads texts whole, however long, and takes
+any number of language tags.
 
     python corpus_pipeline.py DATA OUTPUT
 """
 
 import argparse
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.llm.exact_dedup import drop_exact_duplicates
 from tickloom.llm.language import LanguageModel, keep_identified
 from tickloom.llm.near_dedup import drop_near_duplicates
+from tickloom.llm.packing import pack, sequences
 from tickloom.llm.quality import keep_good, learn_references
-from tickloom.llm.queries import packing_plan, read_corpus
+from tickloom.llm.queries import packing_plan, read_corpus, training_pieces
 from tickloom.session import build_session
 from tickloom.sources.scratch import built, workspace
 
@@ -68,19 +71,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table in ``sf_dir``. An empty table gives an empty plan."""
+def _apply(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Callable]]) -> DataFrame:
     docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = built(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the ``documents`` table in ``sf_dir``. An empty table gives an empty plan."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the kept ``documents`` and their packed token ``sequences`` as two new tables under ``output``."""
+    with workspace(spark):
+        kept = _apply(spark, sf_dir, STAGES[:-1])
+        kept.write.parquet(f"{output}/documents.parquet")
+        sequences(pack(training_pieces(kept))).write.parquet(f"{output}/sequences.parquet")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("data", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the packing plan")
+    parser.add_argument("output", help="new folder for the kept documents and their token sequences")
     options = parser.parse_args()
-    session = build_session()
-    with workspace(session):
-        run(session, options.data).write.parquet(options.output)
+    write_training_set(build_session(), options.data, options.output)

@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from tickloom.sources.filesystem import FileSystem
@@ -32,3 +34,31 @@ def test_an_empty_table_passes_through_all_stages_and_only_their_results_stay(sp
         assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
         left = [name.split("-")[0] for name in FileSystem(spark, folder).children(folder)]
     assert left == sorted(name for name, _ in corpus_pipeline.STAGES)
+
+
+@pytest.mark.parametrize(
+    "stage, ids",
+    [
+        (corpus_pipeline.language_id, [None, -4, 5, 5, 5, 6, 6, 7, 2**62]),
+        (corpus_pipeline.exact_dedup, [None, -4, 3, 5, 6, 6, 7, 2**62]),
+        (corpus_pipeline.near_dedup, [None, None, -4, 1, 2, 3, 5, 6, 6, 7, 2**62]),
+        (corpus_pipeline.best_fit_packing, [None, None, -4, 1, 2, 3, 5, 5, 5, 6, 6, 7, 2**62]),
+    ],
+)
+def test_a_stage_on_its_own_takes_the_odd_rows_that_the_first_would_drop(spark, stage, ids):
+    found = stage(spark, documents(spark, odd_rows()), "").collect()
+    assert in_order(row[:1] for row in found if not row.asDict().get("piece")) == list(zip(ids))
+
+
+def test_the_training_set_holds_the_tokens_of_the_kept_documents(spark, tmp_path, plain_ids):
+    clean = {number: prose(number) for number in range(12)}
+    documents(spark, [*clean.items(), (20, clean[0]), (21, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.write_training_set(spark, str(tmp_path), str(tmp_path / "out"))
+    kept, packed = (spark.read.parquet(f"{tmp_path}/out/{name}.parquet") for name in ("documents", "sequences"))
+    assert dict(kept.select("doc_id", "text").collect()) == clean
+    found = {
+        part.doc_id: memoryview(sequence.ids).cast("I")[part.offset : part.offset + part.length].tolist()
+        for sequence in packed.collect()
+        for part in sequence.segments
+    }
+    assert found == {doc_id: [*plain_ids(text), 0] for doc_id, text in clean.items()}
