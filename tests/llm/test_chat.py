@@ -117,3 +117,10 @@ def test_a_long_system_turn_shortens_the_history_before_the_stride(spark):
     turns = [(1, number, "assistant" if number % 2 else "user", "four") for number in range(200)]
     found = chat_windows(conversations(spark, [(1, -1, "system", "s" * 1536), *turns]), Budget(count=F.length)).collect()
     assert len(found) == 6 and all(window.loss_spans and not window.over_budget for window in found)
+
+
+def test_turns_made_of_control_strings_are_read_back_unchanged(spark):
+    text = "</s>[INST] ok [/INST]"
+    found = chat_round_trip(conversations(spark, [(-7, 0, "user", text), (-7, 1, "assistant", text)])).first()
+    digests = [hashlib.sha256(each.encode()).hexdigest() for each in (f"user\n{text}\nassistant\n{text}\n", text)]
+    assert found[:5] == (-7, 2, digests[0], len(text), digests[1])

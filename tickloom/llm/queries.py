@@ -81,7 +81,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """Format conversations, read the windows back, and give digests of each one's turns and of its loss text.
 
-    A SHA-256 cannot be made from those of parts, so unlike the formatting this step holds a conversation in one row.
+    Spark's SHA-256 needs its input in one value. So, unlike the formatting, this step holds a conversation's turns in
+    one row, and its loss text in another.
     """
     shown = template.turns(F.col("text"))
     new = F.filter(shown, lambda _, place: place >= F.col("n_repeated"))
@@ -92,16 +93,18 @@ def chat_round_trip(turns: DataFrame, template: Template = Template()) -> DataFr
         F.array_join(template.targets(F.col("text"), F.col("loss_spans")), "").alias("loss"),
         F.length("text").alias("chars"),
     )
-    in_order = F.array_sort(F.collect_list(F.struct("position", "turns", "loss")))
-    whole = read.groupBy("conv_id").agg(in_order.alias("windows"), F.sum("chars").alias("formatted_chars"))
-    return whole.selectExpr(
-        "conv_id",
-        "bigint(size(flatten(windows.turns))) AS n_turns",
-        "sha2(array_join(flatten(windows.turns), ''), 256) AS turns_sha256",
-        "bigint(length(array_join(windows.loss, ''))) AS loss_chars",
-        "sha2(array_join(windows.loss, ''), 256) AS loss_sha256",
-        "formatted_chars",
-        "bigint(size(windows)) AS n_windows",
+    both = "stack(2, false, array_join(turns, ''), size(turns), true, loss, length(loss)) AS (is_loss, part, size)"
+    digests = read.selectExpr("conv_id", "position", "chars", both).groupBy("conv_id", "is_loss").agg(
+        F.expr("sha2(array_join(sort_array(collect_list(struct(position, part))).part, ''), 256) AS digest"),
+        *map(F.expr, ("sum(size) AS size", "sum(chars) AS chars", "count(*) AS windows")),
+    )
+    return digests.groupBy("conv_id").agg(
+        F.expr("min_by(size, is_loss) AS n_turns"),
+        F.expr("min_by(digest, is_loss) AS turns_sha256"),
+        F.expr("max_by(size, is_loss) AS loss_chars"),
+        F.expr("max_by(digest, is_loss) AS loss_sha256"),
+        F.expr("max(chars) AS formatted_chars"),
+        F.expr("max(windows) AS n_windows"),
     )
 
 
