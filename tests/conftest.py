@@ -16,6 +16,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The default manager starts several shell processes for each local checkpoint file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         # A zone with daylight saving, far from the exchange, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

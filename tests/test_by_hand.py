@@ -12,7 +12,8 @@ from tickloom.operators.feed import depth_liquidity
 from tickloom.operators.orders import match_fills
 from tickloom.operators.pivots import daily_levels
 from tickloom.operators.series import with_indicators
-from tickloom.strategy.reports import excursions
+from tickloom.strategy.option_orders import ORDER_SCHEMA
+from tickloom.strategy.reports import excursions, option_profits
 
 
 def minutes(spark, prices):
@@ -115,3 +116,19 @@ def test_a_bar_that_ends_one_trade_and_starts_the_next_belongs_to_the_first(spar
     columns = "side", "n_bars", "open", "close", "high_ts", "best_points", "worst_points"
     found = values(excursions(trades, series), *columns)
     assert found == [("BUY", 2, 10, 8, at("09:16"), 4, -3), ("SELL", 0, None, None, None, None, None)]
+
+
+def test_option_orders_are_priced_when_their_bar_ends_and_only_by_that_days_quotes(spark):
+    next_day = "2024-03-28 09:15", "2024-03-28 10:00", "UBB"
+    trades = [("09:20", "09:30", "SL HIT"), ("15:00", "15:25", "Day Exit"), next_day]
+    orders = [
+        dict(symbol="A", entry_ts=at(entered), action=action, ts=at(placed), reason=reason, token=7, qty=50)
+        for entered, left, why in trades
+        for action, placed, reason in (("BUY", entered, "Entry"), ("SELL", left, why))
+    ]
+    prices = {"09:21": 10.0, "09:21:01": 99.0, "09:30:59": 8.0, "15:25": 13.0, "15:25:30": 99.0, next_day[1]: 5.0}
+    quotes = [("NFO", "7", seq, at(received), price) for seq, (received, price) in enumerate(prices.items())]
+    columns = "exchange string, token string, msg_seq int, received_at timestamp_ntz, ltp double"
+    profits = option_profits(spark.createDataFrame(orders, ORDER_SCHEMA), spark.createDataFrame(quotes, columns))
+    found = values(profits, "entry_ts", "buy_premium", "sell_premium", "pnl", "total_pnl")
+    assert [row[1:] for row in found] == [(10, 8, -100, -100), (8, 13, 250, 150), (None, 5, None, 150)]
