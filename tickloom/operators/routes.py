@@ -25,6 +25,9 @@ ROUTES = "_routes"
 # A reset is tried at each of this many rows before a seam, and this many states between two extremes.
 _RECENT_ROWS, _STATES_BETWEEN = 256, 32
 
+# Only the likeliest versions of an output are fed to later recurrences, which bounds the work for a block.
+_VERSIONS_PASSED_ON = 3
+
 
 def _origin(number: int, states: dict[int, bytes]) -> bytes:
     return b"%d:" % number + b"".join(states[each] for each in sorted(states))
@@ -35,8 +38,8 @@ def _warm_ups(each: Recurrence, inputs: list[np.ndarray]) -> Iterator[Stepped]:
     yield each.step(list(each.start), *inputs)
     recent = [values[-_RECENT_ROWS:] for values in inputs]
     if bounds := [each.step(list(start), *(values[:-_RECENT_ROWS] for values in inputs))[0] for start in each.extremes]:
-        for state in np.unique(np.linspace(*bounds, _STATES_BETWEEN), axis=0).tolist():
-            yield each.step(state, *recent)
+        for state in dict.fromkeys(map(tuple, [*bounds, *np.linspace(*bounds, _STATES_BETWEEN).tolist()])):
+            yield each.step(list(state), *recent)
     for reset, first in product(each.resets, range(len(recent[0]))):
         yield each.step(list(reset), *(values[first:] for values in recent))
 
@@ -45,7 +48,6 @@ def _routes_of_block(columns: dict[str, np.ndarray], seam: int, recurrences: Seq
     """Recurrences are tried apart, so only those that feed one another multiply their possibilities."""
     # Every version of a column comes with the states at the seam that it presumes.
     versions, routes = {name: [({}, values)] for name, values in columns.items()}, {}
-    needed = {name for each in recurrences for name in each.inputs}
     for number, each in enumerate(recurrences):
         versions[each.output] = []
         for choice in product(*(versions[name] for name in each.inputs)):
@@ -55,7 +57,7 @@ def _routes_of_block(columns: dict[str, np.ndarray], seam: int, recurrences: Seq
                 if _origin(number, states) not in routes:
                     reached, after = each.step(entry, *(values[seam:] for _, values in choice))
                     routes[_origin(number, states)] = np.array(reached, float).tobytes()
-                    if each.output in needed:
+                    if len(versions[each.output]) < _VERSIONS_PASSED_ON:
                         versions[each.output].append((states, np.r_[[nan] * (seam - len(before)), before, after]))
     return routes
 
