@@ -10,6 +10,9 @@ from tickloom.sources.scratch import written
 # A row that was repeated more often is written out in lots of this size, so that no array grows with the count.
 _COPIES_AT_ONCE = 65_536
 
+# A Bloom filter is broadcast, so it has at most this many words of 64 bits. Too many ids only make it less sharp.
+_FILTER_WORDS, _IDS_PER_WORD = 1 << 21, 4
+
 
 def whole_text(text: ColumnOrName = "text") -> Column:
     """The text as operators see it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
@@ -34,14 +37,26 @@ def once_per_copy(rows: DataFrame) -> DataFrame:
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The whole rows of ``docs`` that are ``kept`` by ``verdicts``, which has the ``row_key`` of each of them.
 
-    Only the keys that lose a row are joined to the texts, which Spark shuffles once, and not at all if it finds those
-    keys small enough to broadcast. Of repeated rows at most one stays: the one whose other columns sort first as JSON.
+    A Bloom filter of the ids that lose a row lets most texts stay where they are. Only the others are joined to the
+    verdicts. Of repeated rows at most one stays if any goes: the one whose other columns sort first as JSON.
     """
-    per_key = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("stays"), F.bool_and("kept").alias("whole"))
-    losing = written(per_key.where("NOT whole").drop("whole"), "losing")
-    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("document"))
-    rows, repeated = keyed.join(losing, "row_key", "left_anti"), losing.where("stays")
+    stays, whole = F.bool_or("kept").alias("stays"), F.bool_and("kept").alias("whole")
+    losing = written(verdicts.groupBy("row_key", "doc_id").agg(stays, whole).where("NOT whole"), "losing")
+    keyed = _with_suspects(docs.select("doc_id", row_key().alias("row_key"), F.struct("*").alias("document")), losing)
+    suspects, repeated = keyed.where("is_suspect"), losing.where("stays").select("row_key")
+    rows = keyed.where("NOT is_suspect").unionByName(suspects.join(losing.select("row_key"), "row_key", "left_anti"))
     if not repeated.isEmpty():
-        first = F.min_by("document", F.to_json(F.col("document").dropFields("text")))
-        rows = rows.union(lookup(keyed, repeated, "row_key", "left_semi").groupBy("row_key").agg(first))
+        first = F.min_by("document", F.to_json(F.col("document").dropFields("text"))).alias("document")
+        survivors = lookup(suspects, repeated, "row_key", "left_semi").groupBy("row_key").agg(first)
+        rows = rows.select(*survivors.columns).union(survivors)
     return rows.select("document.*")
+
+
+def _with_suspects(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``is_suspect``, which is true for every ``doc_id`` that is listed, and by chance for a few others."""
+    words = min(listed.count() // _IDS_PER_WORD + 1, _FILTER_WORDS)
+    word = F.expr(f"pmod(hash(bigint(doc_id)), {words})").alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(bigint(doc_id)) >> {6 * n} & 63))" for n in range(4)))
+    marks = F.broadcast(written(listed.groupBy(word).agg(F.bit_or(bits).alias("marks")), "filter"))
+    marked = rows.select("*", word).join(marks, "word", "left")
+    return marked.select(*rows.columns, bits.bitwiseAND(F.col("marks")).eqNullSafe(bits).alias("is_suspect"))
