@@ -38,7 +38,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A text is judged without its own tag, which may be null. If no document has a tag, none is dropped.
     """
     model = LanguageModel.fit(docs)
-    return keep_identified(docs, model) if model.languages else docs
+    return keep_identified(docs, model) if model else docs
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

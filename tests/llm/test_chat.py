@@ -115,7 +115,8 @@ def test_marks_that_could_not_be_read_back_are_refused(marks):
 
 def test_a_long_system_turn_shortens_the_history_before_the_stride(spark):
     turns = [(1, number, "assistant" if number % 2 else "user", "four") for number in range(200)]
-    found = chat_windows(conversations(spark, [(1, -1, "system", "s" * 1536), *turns]), Budget(count=F.length)).collect()
+    turns.append((1, -1, "system", "s" * 1536))
+    found = chat_windows(conversations(spark, turns), Budget(count=F.length)).collect()
     assert len(found) == 6 and all(window.loss_spans and not window.over_budget for window in found)
 
 

@@ -69,7 +69,7 @@ def test_crossover_alone_improves_on_the_founders(monkeypatch):
 
 def test_an_elite_packing_migrates_to_the_next_island(spark):
     islands = [(0, number, [4, 4, 6, 6], [packing]) for number, packing in enumerate([[0, 1, 2, 3], [0, 1, 0, 1]])]
-    populations = spark.createDataFrame(islands, "pool bigint, island int, sizes array<int>, packings array<array<int>>")
+    populations = spark.createDataFrame(islands, "pool long, island int, sizes array<int>, packings array<array<int>>")
     sent = _epoch(populations, 0, 10, Evolution(islands=2, children=0)).where("island = 0").collect()
     assert sorted(row.cost[0] for row in sent) == [2, 4]
 

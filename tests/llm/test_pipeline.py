@@ -50,6 +50,12 @@ def test_a_stage_on_its_own_takes_the_odd_rows_that_the_first_would_drop(spark,
     assert in_order(row[:1] for row in found if not row.asDict().get("piece")) == list(zip(ids))
 
 
+def test_the_language_stage_takes_more_tags_than_one_matrix_holds(spark):
+    rows = [(number, chr(0x4E00 + number) * 9, f"tag {number}") for number in range(300)]
+    kept = corpus_pipeline.language_id(spark, documents(spark, [*rows, rows[0], (300, "42", "tag 0")]), "")
+    assert in_order(row[:3] for row in kept.collect()) == [rows[0], *rows]
+
+
 def test_the_training_set_holds_the_tokens_of_the_kept_documents(spark, tmp_path, plain_ids):
     clean = {number: prose(number) for number in range(12)}
     documents(spark, [*clean.items(), (20, clean[0]), (21, None)]).write.parquet(str(tmp_path / "documents.parquet"))

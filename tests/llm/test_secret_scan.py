@@ -34,7 +34,8 @@ NEAR_MISSES = ["token=secret: abcdefghijklm", "ſecret=abcdefghijklm", "AKIA" +
 
 
 def rows_with_secrets():
-    chance, parts = random.Random(1), [*EXAMPLES.values(), *NEAR_MISSES, "é\U0001f600", "TOKEN=", " ", "\n", prose(1, 9)]
+    chance = random.Random(1)
+    parts = [*EXAMPLES.values(), *NEAR_MISSES, "é\U0001f600", "TOKEN=", " ", "\n", prose(1, 9)]
     mixed = [(100 + n, "".join(chance.choices(parts, k=chance.randint(1, 6)))) for n in range(600)]
     # The key straddles the border between two windows of the index.
     long = "z" * ((1 << 21) + (1 << 18) - 2) + EXAMPLES["access"]

@@ -60,8 +60,8 @@ class ModelPair:
     """The target and the background model.
 
     ``bigrams`` has ``bigram``, which is ``first * size + second``, and its ``target`` and ``background`` counts.
-    ``unigrams`` has the same two counts by fold and for each of the ``size`` ids. The last id marks both ends of a text.
-    In the second of two folds, ``first`` is ``size`` higher.
+    ``unigrams`` has the same two counts by fold and for each of the ``size`` ids. The last id marks both ends of a
+    text. In the second of two folds, ``first`` is ``size`` higher.
     """
 
     encoder: PerWorker

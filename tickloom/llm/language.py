@@ -117,6 +117,10 @@ class LanguageModel:
         summed = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
         return TagBlocks(written(summed, "n-grams"), most, load).or_single()
 
+    def __bool__(self) -> bool:
+        """Whether any language has been learnt."""
+        return bool(self.languages)
+
     def classify(self, texts: pa.Array) -> pa.Array:
         """``lang_pred`` and ``score`` for a batch of texts."""
         lang_pred, score, _ = self.weigh(texts).flatten()

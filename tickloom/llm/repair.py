@@ -49,8 +49,8 @@ def repair(
 
     A null role or text is empty, and the rows with a null id are one conversation. Turns with a null number come first;
     equal numbers are ordered by role and text, and a repeated row is a duplicate. Texts of any length stay whole. Only
-    a conversation of more than ``block_bytes`` ``is_split`` into blocks, which changes neither its counts nor its audit.
-    Other columns are ignored, and an empty table gives no rows.
+    a conversation of more than ``block_bytes`` ``is_split`` into blocks, which changes neither its counts nor its
+    audit. Other columns are ignored, and an empty table gives no rows.
     """
     conv_id, arcs = F.col("conv_id").cast("bigint"), Arcs(grammar, costs)
     rows = turns.select(
