@@ -33,6 +33,7 @@ from tickloom.streaming.reorder import Reordered
 from tickloom.streaming.silences import FeedSilences
 from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy, open_positions
 from tickloom.streaming.ticks import AtmChanges, LastPrices, LiveBars
+from tickloom.streaming.windows import WindowLogJob
 
 JOBS: dict[str, Callable] = {}
 
@@ -322,6 +323,8 @@ def _run_stream(stream_job: StreamJob, stream: DataFrame, options: argparse.Name
         stream_job.catch_up(stream).end_input()
     if options.finish or options.catch_up:
         stream_job.catch_up(stream)
+        if isinstance(stream_job, WindowLogJob):
+            stream_job.store.table(f"{stream_job.name}_dropped").replace(stream_job.dropped())
     else:
         stream_job.run(stream)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import date_of
 from tickloom.operators.joins import lookup
 from tickloom.operators.recurrences import ENTRY, OWN, STATE, Recurrence
-from tickloom.operators.routes import foreseen_starts, survey
+from tickloom.operators.routes import foreseen_starts, explore
 from tickloom.operators.skew import block_rows, hot_key_rows, hot_keys
 from tickloom.sources.scratch import checkpoint, measured
 
@@ -83,7 +83,7 @@ def run_and_mend(
     """Fold all blocks at once with ``run``, then again those that did not start where their predecessor ended.
 
     Each pass settles at least the first wrong block of every series, and normally all of them. The series that
-    one pass does not settle are surveyed, for which ``run`` is given another ``last_step`` than the fold.
+    one pass does not settle are explored, for which ``run`` is given another ``last_step`` than the fold.
     """
     block = [*key, BLOCK]
 
@@ -102,7 +102,7 @@ def run_and_mend(
     while not (wrong := measured(wrong_starts(seams, key))).isEmpty():
         if mended is not None:
             if routes is None:
-                routes = measured(run(lookup(blocks, wrong.select(*key), key, "left_semi"), last_step=survey))
+                routes = measured(run(lookup(blocks, wrong.select(*key), key, "left_semi"), last_step=explore))
             wrong = measured(foreseen_starts(seams.join(routes, block), key, BLOCK, recurrences))
         seams = checkpoint(replaced(seams, wrong, seams_of(rerun(wrong))))
         mended = wrong if mended is None else measured(replaced(mended, wrong, wrong))

@@ -62,7 +62,7 @@ def _routes_of_block(columns: dict[str, np.ndarray], seam: int, recurrences: Seq
     return routes
 
 
-def _survey_table(table: pa.Table, bounds: list[int], groups: list[str], recurrences: Sequence[Recurrence]) -> pa.Table:
+def _all_routes(table: pa.Table, bounds: list[int], groups: list[str], recurrences: Sequence[Recurrence]) -> pa.Table:
     inputs = {name for each in recurrences for name in each.inputs} - {each.output for each in recurrences}
     found = []
     for start, end in pairwise(bounds):
@@ -72,10 +72,10 @@ def _survey_table(table: pa.Table, bounds: list[int], groups: list[str], recurre
     return table.select(groups).take(bounds[:-1]).append_column(ROUTES, pa.array(found, pa.map_("binary", "binary")))
 
 
-def survey(rows: DataFrame, groups: Sequence[str], recurrences: Sequence[Recurrence]) -> DataFrame:
+def explore(rows: DataFrame, groups: Sequence[str], recurrences: Sequence[Recurrence]) -> DataFrame:
     """The ROUTES through each block, from the rows that ``fold`` would get."""
     schema = rows.selectExpr(*groups, f"CAST(NULL AS map<binary, binary>) AS {ROUTES}").schema
-    return map_sorted_groups(rows, groups, "ts", partial(_survey_table, groups=groups, recurrences=recurrences), schema)
+    return map_sorted_groups(rows, groups, "ts", partial(_all_routes, groups=groups, recurrences=recurrences), schema)
 
 
 def foreseen_starts(seams: DataFrame, key: list[str], block: str, recurrences: Sequence[Recurrence]) -> DataFrame:
