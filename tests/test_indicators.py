@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
 from tests.builders import bar, random_bars, table, values
 from tests.comparing import assert_same_rows
@@ -177,3 +178,10 @@ def test_continuing_from_a_carry_equals_one_pass(spark):
     whole = with_indicators(table(spark, "minute_bars", first + second), *indicators, keep=())
     assert_same_rows(parts[0].union(parts[1]).union(parts[2]).toArrow(), whole.toArrow(), tolerance=0)
     assert carry.count() == 2 * max(indicator.lookback for indicator in indicators)
+
+
+def test_a_carry_of_other_indicators_is_refused(spark):
+    bars = random_bars(4)
+    _, carry = Continuation([ta.rsi()]).extend(table(spark, "minute_bars", bars[:2]), None)
+    with pytest.raises(PythonException, match="made by other indicators"):
+        Continuation([ta.ema()]).extend(table(spark, "minute_bars", bars[2:]), carry)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnOrName, column
 from tickloom.functions.prices import PRICE_TOLERANCE, on_grid
 from tickloom.operators import recurrences as steps
-from tickloom.operators.recurrences import Recurrence
+from tickloom.operators.recurrences import DAY_NUMBER, Recurrence
+from tickloom.operators.scan import LONGEST_STRETCH, AffineScan, Progress
 from tickloom.operators.series import Indicator
 
 # Alligator lines: the period of each smoothed average and the number of bars it is shifted by.
@@ -61,23 +62,35 @@ def _middle() -> Column:
     return F.expr("(high + low) / 2")
 
 
-def _from_either_side(*rest: float) -> tuple:
-    """The extremes of a state that is a level and the ``rest``."""
-    return tuple((level, *rest) for level in _BEYOND_PRICES)
+def _from_either_side() -> tuple:
+    """The extremes of a state that is a level."""
+    return tuple((level,) for level in _BEYOND_PRICES)
+
+
+def _scanned(output: str, source: str, period: int, step: Callable, at_first: tuple, later: tuple) -> Recurrence:
+    """A recurrence whose state is a scan's progress and some counters, as they are ``at_first`` and ``later``."""
+    extremes = tuple((*Progress(value=level), *later) for level in _BEYOND_PRICES)
+    # The state holds the lead at the start of its stretch, so the warm-up must be over by then.
+    memory = _PERIODS_TO_FORGET * period + LONGEST_STRETCH
+    return Recurrence(output, (source, DAY_NUMBER), step, (*Progress(), *at_first), memory, extremes)
 
 
 def _exponential(output: str, source: str, period: int, alpha: float) -> Recurrence:
-    step = partial(steps.exponential_step, alpha=alpha)
-    return Recurrence(output, (source,), step, (nan, 1.0), _PERIODS_TO_FORGET * period, _from_either_side(0.0))
+    return _scanned(output, source, period, partial(steps.exponential_step, scan=AffineScan(alpha)), (1.0,), (0.0,))
 
 
 def _span_average(output: str, source: str, period: int) -> Recurrence:
     return _exponential(output, source, period, 2 / (_checked(period) + 1))
 
 
-def _wilder(output: str, source: str, period: int, seed_rows: int = 1) -> Recurrence:
-    step = partial(steps.wilder_step, period=_checked(period), seed_rows=seed_rows)
-    return Recurrence(output, (source,), step, (0.0, 0.0), _PERIODS_TO_FORGET * period, _from_either_side(seed_rows))
+def _smoothed(output: str, source: str, period: int) -> Recurrence:
+    step = partial(steps.smoothed_step, scan=AffineScan(1 / _checked(period)), seed_rows=period)
+    return _scanned(output, source, period, step, (0.0, 0.0), (period, 0.0))
+
+
+def _wilder(output: str, source: str, period: int) -> Recurrence:
+    step = partial(steps.wilder_step, period=_checked(period))
+    return Recurrence(output, (source,), step, (nan,), _PERIODS_TO_FORGET * period, _from_either_side())
 
 
 def _formula(output: str, inputs: tuple[str, ...], formula: Callable[..., np.ndarray]) -> Recurrence:
@@ -89,7 +102,7 @@ def _from_window(name: str, source: str, lookback: int, value: Callable[[WindowS
 
 
 def _from_recurrence(name: str, recurrence: Recurrence) -> Indicator:
-    return Indicator(recurrence.inputs, {name: recurrence.output}, recurrences=(recurrence,))
+    return Indicator(recurrence.inputs[:1], {name: recurrence.output}, recurrences=(recurrence,))
 
 
 def sma(period: int = 14, source: str = "close", name: str = "sma") -> Indicator:
@@ -148,7 +161,7 @@ def rma(period: int = 14, source: str = "close", name: str = "rma") -> Indicator
 
 def smma(period: int = 14, source: str = "close", name: str = "smma") -> Indicator:
     """Wilder's average, started on bar ``period`` from the simple average."""
-    return _from_recurrence(name, _wilder(f"_{name}", source, period, seed_rows=period))
+    return _from_recurrence(name, _smoothed(f"_{name}", source, period))
 
 
 def mean_and_deviation(source: str, period: int, series: WindowSpec) -> tuple[Column, Column]:
@@ -190,8 +203,7 @@ def alligator(prefix: str = "") -> Indicator:
         windows=(shifted_middles,),
         lookback=max(by for _, by in ALLIGATOR_LINES.values()),
         recurrences=tuple(
-            _wilder(f"_{line}", f"_{line}_source", period, seed_rows=period)
-            for line, (period, _) in ALLIGATOR_LINES.items()
+            _smoothed(f"_{line}", f"_{line}_source", period) for line, (period, _) in ALLIGATOR_LINES.items()
         ),
         outputs={prefix + line: f"_{line}" for line in ALLIGATOR_LINES},
     )

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.prices import grid_price
 from tickloom.operators.groups import map_sorted_groups
+from tickloom.operators.scan import AffineScan, Progress
 
 State = list[float]
 Stepped = tuple[State, Sequence[float]]
@@ -27,6 +28,9 @@ Stepped = tuple[State, Sequence[float]]
 # States are packed doubles: they compare bit for bit, and Arrow is slow with mostly null arrays.
 OWN, STATE, ENTRY = "_own", "_state", "_entry"
 
+# An input that any recurrence may ask for: the number of the day of a row's ``ts``.
+DAY_NUMBER = "_day_number"
+
 # exp(-x) is 0 in doubles well before x reaches this, so a weight that has decayed so far can stop being tracked.
 _UNDERFLOW_EXPONENT = 800
 
@@ -49,34 +53,40 @@ class Recurrence:
     resets: tuple[tuple[float, ...], ...] = ()
 
 
-def exponential_step(state: State, values: np.ndarray, *, alpha: float) -> Stepped:
+def exponential_step(state: State, values: np.ndarray, days: np.ndarray, *, scan: AffineScan) -> Stepped:
     """Exponential average. During a ``gap`` of missing values the level repeats while its weight decays."""
-    level, gap = state
+    *progress, gap = state
     present = ~np.isnan(values)
-    places, levels = np.flatnonzero(present), [level]
+    places = np.flatnonzero(present)
+    progress, levels = scan.run(Progress(*progress), values[places], days[places], np.diff(places, prepend=-1 - gap))
     if len(places):
-        given = values[places].tolist()
-        shares = alpha / ((1 - alpha) ** np.diff(places, prepend=-1 - gap) + alpha)
-        level = given[0] if isnan(level) else level
-        levels += [level := level + (value - level) * share for value, share in zip(given, shares.tolist())]
         gap = len(values) - 1 - places[-1]
-    elif not isnan(level):
+    elif not isnan(progress.value):
         gap += len(values)
-    return [level, min(gap, _UNDERFLOW_EXPONENT // alpha)], np.array(levels)[present.cumsum()]
+    return [*progress, min(gap, _UNDERFLOW_EXPONENT // scan.alpha)], levels[present.cumsum()]
 
 
-def wilder_step(state: State, values: np.ndarray, *, period: int, seed_rows: int) -> Stepped:
-    """Wilder's average, started from the mean of the first ``seed_rows`` values. Skips missing ones."""
-    level, seen = state
-    rest, seeding = iter(values.tolist()), []
-    while seen < seed_rows and (value := next(rest, None)) is not None:
-        if not isnan(value):
-            seen += 1
-            level = (level + value) / (seed_rows if seen == seed_rows else 1)
-        seeding.append(level if seen == seed_rows else nan)
-    kept, whole = period - 1.0, float(period)
+def smoothed_step(state: State, values: np.ndarray, days: np.ndarray, *, scan: AffineScan, seed_rows: int) -> Stepped:
+    """Exponential average, started from the mean of the first ``seed_rows`` values. Skips missing ones."""
+    *progress, seen, seed_sum = state
+    present = ~np.isnan(values)
+    seeding, later = np.split(np.flatnonzero(present), [int(seed_rows - seen)])
+    for value in values[seeding].tolist():
+        seen, seed_sum = seen + 1, seed_sum + value
+        if seen == seed_rows:
+            progress, seed_sum = Progress(value=seed_sum / seed_rows), 0.0
+    progress, levels = scan.run(Progress(*progress), values[later], days[later])
+    return [*progress, seen, seed_sum], np.append(np.full(len(seeding), nan), levels)[present.cumsum()]
+
+
+def wilder_step(state: State, values: np.ndarray, *, period: int) -> Stepped:
+    """Wilder's average bar by bar, for indicators whose ties hang on the textbook's rounding. Skips missing values."""
+    (level,), kept, whole = state, period - 1.0, float(period)
+    rest, first = iter(values.tolist()), []
+    while isnan(level) and (value := next(rest, None)) is not None:
+        first.append(level := value)
     levels = [level if isnan(value) else (level := (level * kept + value) / whole) for value in rest]
-    return [level, seen], seeding + levels
+    return [level], first + levels
 
 
 def ratchet_step(
@@ -124,6 +134,18 @@ def formula_step(state: State, *inputs: np.ndarray, formula: Callable[..., np.nd
         return state, formula(*inputs)
 
 
+def input_columns(table: pa.Table, recurrences: Sequence[Recurrence]) -> dict[str, np.ndarray]:
+    """What the recurrences read and none of them writes, as floats."""
+
+    def numbers(name: str) -> np.ndarray:
+        if name == DAY_NUMBER:
+            return table["ts"].to_numpy().astype("datetime64[D]").astype(float)
+        return table[name].cast(pa.float64(), safe=False).to_numpy()
+
+    names = {name for each in recurrences for name in each.inputs} - {each.output for each in recurrences}
+    return {name: numbers(name) for name in names}
+
+
 def _advance(recurrences: Sequence[Recurrence], packed: bytes, columns: dict[str, np.ndarray], rows: slice) -> bytes:
     """Fill the rows of the output columns, from one packed state to the next."""
     if rows.start == rows.stop:
@@ -138,8 +160,7 @@ def _advance(recurrences: Sequence[Recurrence], packed: bytes, columns: dict[str
 
 def _fold_table(table: pa.Table, bounds: list[int], recurrences: Sequence[Recurrence]) -> pa.Table:
     outputs = {each.output: np.full(table.num_rows, nan) for each in recurrences}
-    inputs = {name for each in recurrences for name in each.inputs} - outputs.keys()
-    columns = {name: table[name].cast(pa.float64(), safe=False).to_numpy() for name in inputs} | outputs
+    columns = input_columns(table, recurrences) | outputs
     own, known = table[OWN].to_numpy(), table[STATE].is_valid().to_numpy()
     fresh = np.array([value for each in recurrences for value in each.start], dtype=float).tobytes()
 
@@ -149,6 +170,8 @@ def _fold_table(table: pa.Table, bounds: list[int], recurrences: Sequence[Recurr
         if len(seeds := np.flatnonzero(known[start:first_own])):
             start += int(seeds[-1]) + 1
             state = table[STATE][start - 1].as_py()
+            if len(state) != len(fresh):
+                raise ValueError("this carry was made by other indicators or by another version of them")
         group_ending_at[end - 1] = len(entries)
         entries.append(_advance(recurrences, state, columns, slice(start, first_own)))
         exits.append(_advance(recurrences, entries[-1], columns, slice(first_own, end)))

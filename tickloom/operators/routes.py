@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.operators.groups import map_sorted_groups
-from tickloom.operators.recurrences import ENTRY, OWN, STATE, Recurrence, Stepped
+from tickloom.operators.recurrences import ENTRY, OWN, STATE, Recurrence, Stepped, input_columns
 
 # Leads from the state of one recurrence before a block, with the states that it depends on, to its state after.
 ROUTES = "_routes"
@@ -63,11 +63,10 @@ def _routes_of_block(columns: dict[str, np.ndarray], seam: int, recurrences: Seq
 
 
 def _all_routes(table: pa.Table, bounds: list[int], groups: list[str], recurrences: Sequence[Recurrence]) -> pa.Table:
-    inputs = {name for each in recurrences for name in each.inputs} - {each.output for each in recurrences}
     found = []
     for start, end in pairwise(bounds):
         block = table[start:end]
-        columns = {name: block[name].cast(pa.float64(), safe=False).to_numpy() for name in inputs}
+        columns = input_columns(block, recurrences)
         found.append(_routes_of_block(columns, np.count_nonzero(~block[OWN].to_numpy()), recurrences))
     return table.select(groups).take(bounds[:-1]).append_column(ROUTES, pa.array(found, pa.map_("binary", "binary")))
 
