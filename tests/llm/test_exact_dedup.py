@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
+from tickloom.llm import exact_dedup
 from tickloom.llm.exact_dedup import Chunking, drop_exact_duplicates, exact_duplicates
 from tickloom.llm.groups import with_group_totals
 
@@ -42,6 +43,19 @@ def test_groups_equal_those_of_whole_texts(spark, chunking):
     assert in_order(found) == plain_groups(ROWS)
 
 
+def test_only_chunks_with_a_repeated_hash_are_compared(spark, monkeypatch):
+    compared, compare = [], exact_dedup._with_variants
+
+    def noting(hashed, chunks):
+        compared.extend(row.chunk for row in chunks.collect())
+        return compare(hashed, chunks)
+
+    monkeypatch.setattr(exact_dedup, "_with_variants", noting)
+    rows = [(number, f"text {number % 480}") for number in range(500)]
+    assert in_order(exact_duplicates(documents(spark, rows)).drop("row_key").collect()) == plain_groups(rows)
+    assert all(compared.count(f"text{number}") == 2 for number in range(20)) and len(compared) < 60
+
+
 @pytest.mark.parametrize("language", ["aa", "cc"])
 def test_chunks_follow_the_content_not_the_position(spark, language):
     text, chunking = prose(1, 3_000, language), Chunking(32, 1024, 6)

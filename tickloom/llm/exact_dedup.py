@@ -1,8 +1,9 @@
 """Exact deduplication by recipes of content-defined chunks, in Spark SQL functions alone.
 
-A text is cut where its own bytes say so, so a passage gives the same chunks wherever it stands. Chunks cross the
-network once, after each task has merged its equal ones, to prove which hashes stand for one content. From then on
-a document is only its recipe, the ordered list of its chunks' identifiers.
+A text is cut where its own bytes say so, so a passage gives the same chunks wherever it stands. Their hashes are
+counted first. A hash that occurs once identifies its chunk as it is. Only the chunks of repeated hashes cross the
+network, after each task has merged its equal ones, to prove that they have one content. From then on a document is
+only its recipe, the ordered list of its chunks' identifiers.
 """
 
 import hashlib
@@ -11,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import ColumnOrName
 from tickloom.llm.groups import with_group_totals
-from tickloom.llm.rows import apply_verdicts, once_per_copy, row_key, whole_text
+from tickloom.llm.rows import apply_verdicts, once_per_copy, row_key, whole_text, with_suspects
 from tickloom.sources.scratch import written
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -44,7 +46,7 @@ class Chunking:
         spelt = F.decode(text.cast("binary"), "ISO-8859-1")
         return F.regexp_extract_all(spelt, F.lit(f"(?s){anchored}|.{{1,{self.largest}}}"), 0)
 
-    def hash(self, chunk: str) -> Column:
+    def hash(self, chunk: ColumnOrName) -> Column:
         return F.shiftrightunsigned(F.xxhash64(chunk), 64 - self.hash_bits)
 
     @staticmethod
@@ -63,8 +65,8 @@ def without_white_space(text: Column) -> Column:
 def recipes(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Per distinct row: ``row_key``, ``doc_id``, ``n_chars``, ``text_sha256``, its ``copies`` and its ``recipe``.
 
-    An identifier is a chunk's hash with the number of its content among those that share the hash. Two recipes are
-    therefore equal exactly if the texts are, white space aside. An empty text has one empty chunk.
+    A recipe has the chunks' ``hashes`` and, for the places whose hash stands for several contents, the ``variants``
+    that tell them apart. Two recipes are therefore equal exactly if the texts are, white space aside.
     """
     texts = docs.select(
         row_key().alias("row_key"),
@@ -72,28 +74,35 @@ def recipes(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
         F.length(whole_text()).alias("n_chars"),
         without_white_space(whole_text()).alias("text"),
     )
-    # Produced by a generator, these columns are computed once per document and not again for each chunk.
-    texts = texts.select(F.inline(F.array(F.struct("*", F.sha2("text", 256).alias("text_sha256")))))
-    document = ["row_key", "doc_id", "n_chars", "text_sha256"]
-    chunks = (
-        texts.select(*document, F.posexplode_outer(chunking.chunks(F.col("text"))).alias("place", "chunk"))
-        .fillna({"place": 0, "chunk": ""})
-        .withColumn("hash", chunking.hash("chunk"))
-    )
-    identified = _with_variants(chunks)
-    steps = F.array_sort(F.collect_set(F.struct("place", "hash", "variant")))
-    return identified.groupBy(*document).agg(F.count_if(F.col("place") == 0).alias("copies"), steps.alias("recipe"))
-
-
-def _with_variants(chunks: DataFrame) -> DataFrame:
-    """Add ``variant``, found by comparing contents: 0 unless different chunks share the hash."""
+    # Produced by a generator, the bare text is computed once and not again for each of its uses.
+    texts = texts.select(F.inline(F.array(F.struct("*"))))
+    hashes = F.transform(chunking.chunks(F.col("text")), chunking.hash).alias("hashes")
+    rows = texts.select("row_key", "doc_id", "n_chars", F.sha2("text", 256).alias("text_sha256"), hashes)
+    hashed = written(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "hashes")
+    identified = _with_variants(hashed, _doubtful_chunks(docs, hashed, chunking))
+    return identified.withColumn("recipe", F.struct("hashes", "variants")).drop("hashes", "variants")
+
+
+def _doubtful_chunks(docs: DataFrame, hashed: DataFrame, chunking: Chunking) -> DataFrame:
+    """``row_key``, ``place``, ``chunk`` and ``hash`` of every chunk whose hash is repeated, and of a few others."""
+    uses = hashed.select(F.explode("hashes").alias("hash")).groupBy("hash").count()
+    repeated = written(uses.where("count > 1").select("hash"), "repeated")
+    pieces = F.posexplode_outer(chunking.chunks(without_white_space(whole_text()))).alias("place", "chunk")
+    chunks = docs.select(row_key().alias("row_key"), "text").select("row_key", pieces).where("place IS NOT NULL")
+    return with_suspects(chunks.withColumn("hash", chunking.hash("chunk")), repeated, "hash").where("is_suspect")
+
+
+def _with_variants(hashed: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Add ``variants``, found by comparing contents: null unless a different chunk shares one of the row's hashes."""
     distinct = chunks.select("hash", "chunk").distinct()
     clashes = written(distinct.groupBy("hash").count().where("count > 1").select("hash"), "clashes")
     if clashes.isEmpty():
-        return chunks.withColumn("variant", F.lit(0))
-    rivals = chunks.join(clashes, "hash", "left_semi").select("hash", "chunk").distinct()
-    variants = rivals.withColumn("variant", F.row_number().over(Window.partitionBy("hash").orderBy("chunk")))
-    return chunks.join(written(variants, "variants"), ["hash", "chunk"], "left").fillna({"variant": 0})
+        return hashed.withColumn("variants", F.lit(None).cast("array<struct<place: int, variant: int>>"))
+    rivals = written(chunks.join(clashes, "hash", "left_semi"), "rivals")
+    number = F.row_number().over(Window.partitionBy("hash").orderBy("chunk"))
+    contents = written(rivals.select("hash", "chunk").distinct().withColumn("variant", number), "variants")
+    variants = F.array_sort(F.collect_set(F.struct("place", "variant"))).alias("variants")
+    return hashed.join(rivals.join(contents, ["hash", "chunk"]).groupBy("row_key").agg(variants), "row_key", "left")
 
 
 def exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -106,7 +115,7 @@ def exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     """
     rank = F.struct((-F.col("n_chars")).alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id", "row_key")
     totals = {"best": (F.min, rank), "group_size": (F.sum, "copies")}
-    grouped = with_group_totals(written(recipes(docs, chunking), "recipes"), "recipe", ["row_key"], totals)
+    grouped = with_group_totals(recipes(docs, chunking), "recipe", ["row_key"], totals)
     return once_per_copy(grouped).selectExpr(
         "doc_id",
         "best.doc_id AS keep_id",

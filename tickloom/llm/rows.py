@@ -42,7 +42,7 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     stays, whole = F.bool_or("kept").alias("stays"), F.bool_and("kept").alias("whole")
     losing = written(verdicts.groupBy("row_key", "doc_id").agg(stays, whole).where("NOT whole"), "losing")
-    keyed = _with_suspects(docs.select("doc_id", row_key().alias("row_key"), F.struct("*").alias("document")), losing)
+    keyed = with_suspects(docs.select("doc_id", row_key().alias("row_key"), F.struct("*").alias("document")), losing)
     suspects, repeated = keyed.where("is_suspect"), losing.where("stays").select("row_key")
     rows = keyed.where("NOT is_suspect").unionByName(suspects.join(losing.select("row_key"), "row_key", "left_anti"))
     if not repeated.isEmpty():
@@ -52,11 +52,11 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return rows.select("document.*")
 
 
-def _with_suspects(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add ``is_suspect``, which is true for every ``doc_id`` that is listed, and by chance for a few others."""
+def with_suspects(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Add ``is_suspect``, which is true for every integer ``key`` that is listed, and by chance for a few others."""
     words = min(listed.count() // _IDS_PER_WORD + 1, _FILTER_WORDS)
-    word = F.expr(f"pmod(hash(bigint(doc_id)), {words})").alias("word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(bigint(doc_id)) >> {6 * n} & 63))" for n in range(4)))
+    word = F.expr(f"pmod(hash(bigint({key})), {words})").alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(bigint({key})) >> {6 * n} & 63))" for n in range(4)))
     marks = F.broadcast(written(listed.groupBy(word).agg(F.bit_or(bits).alias("marks")), "filter"))
     marked = rows.select("*", word).join(marks, "word", "left")
     return marked.select(*rows.columns, bits.bitwiseAND(F.col("marks")).eqNullSafe(bits).alias("is_suspect"))
