@@ -16,7 +16,7 @@ from tickloom.jobs.strategy_runs import orders_of_day, queue_orders
 from tickloom.plans import RUN_DATE, streams_sql
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.tables import Inputs
-from tickloom.streaming.feed import QuoteBook
+from tickloom.streaming.feed import FeedDecoder, QuoteBook
 from tickloom.streaming.finished_bars import FinishedBars
 from tickloom.streaming.orders import OrderChanges
 from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy, open_positions
@@ -92,6 +92,19 @@ def test_order_changes_come_from_the_state_and_never_from_the_log(store, arrive)
     assert values(log.where("session_date = '2024-03-28'"), "nstordno", "previous_status") == [("quiet", "open")]
 
 
+def test_quotes_of_many_batches_share_a_folder_per_route_and_day(store, arrive):
+    for seq in range(6):
+        message = price_message(seq, 1, 5.0) | {"received_at": at(f"2024-03-{27 + seq // 3} 10:00")}
+        stream = arrive("feed_messages", [message], files_per_batch=1)
+    assert values(FeedDecoder(store).catch_up(stream).result(), "msg_seq") == list(range(6))
+    first, second = sorted({path.parent for path in data_files(store, "quotes")})
+    assert second.match("quotes/route=market_tick/session_date=2024-03-28")
+
+    spoil([*first.glob("*.parquet"), second / "part-stray.parquet"])
+    log = store.table("quotes").read(f"{FeedDecoder.schema}, session_date date")
+    assert values(log.where("session_date = '2024-03-28'"), "msg_seq") == [3, 4, 5]
+
+
 def test_finished_bars_and_past_days_leave_the_state(spark, store, deliver):
     job = FinishedBars(store, table(spark, "instruments", [instrument(1, "A"), instrument(2, "B")]))
     stamps = [str(at("09:15") + timedelta(minutes=minute)) for minute in range(300)]

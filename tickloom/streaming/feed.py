@@ -1,18 +1,20 @@
 """Live tables from the order broker's JSON market feed."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tickloom.functions.clock import date_of
 from tickloom.operators import feed
-from tickloom.sources.scratch import cached
 from tickloom.streaming.current import CurrentRowsJob
-from tickloom.streaming.job import BatchwiseJob
+from tickloom.streaming.job import Stage, StreamJob
 
 
-class FeedDecoder(BatchwiseJob):
+class FeedDecoder(StreamJob):
     """Appends typed quotes to ``quotes``, a folder per route, and what is no quote to ``quarantined_messages``.
 
-    Connection acknowledgements are dropped.
+    Both tables have a folder per date of arrival and Spark's commit log, so their folders do not multiply with the
+    batches, and other streams can follow them. Connection acknowledgements are dropped.
     """
 
     name, source = "quotes", "feed_messages"
@@ -22,14 +24,12 @@ class FeedDecoder(BatchwiseJob):
         high double, low double, close double, avg_price double, upper_circuit double, lower_circuit double,
         oi double, ltq double, tbq double, tsq double, extra array<struct<key: string, value: string>>"""
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return feed.route_messages(stream)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            writer = feed.routed_quotes(batch).withColumn("batch", F.lit(batch_id)).write.partitionBy("route", "batch")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.store.path(self.name))
-            self.append("quarantined_messages", feed.rejected_messages(batch), batch_id)
+    def stages(self, stream: DataFrame, is_last: bool) -> Iterator[Stage]:
+        routed, day = feed.route_messages(stream), date_of("received_at").alias("session_date")
+        yield [
+            self.to_log(feed.routed_quotes(routed).select("*", day), self.name, by=["route"]),
+            self.to_log(feed.rejected_messages(routed).select("*", day), "quarantined_messages", "quarantine"),
+        ]
 
     def result(self) -> DataFrame:
         return self.store.table(self.name).read(self.schema)

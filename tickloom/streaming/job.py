@@ -2,7 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import chain
 
@@ -86,14 +86,14 @@ class StreamJob(ABC):
             for query in queries:
                 query.awaitTermination()
 
-    def to_log(self, rows: DataFrame, table: str, label: str = MAIN) -> DataStreamWriter:
-        """A query that appends rows to a table with a folder for each ``session_date``.
+    def to_log(self, rows: DataFrame, table: str, label: str = MAIN, by: Sequence[str] = ()) -> DataStreamWriter:
+        """A query that appends rows to a table with a folder for each ``session_date``, within any of ``by``.
 
         Spark lists the files of every finished batch in a commit log inside the table. Readers go by that list, so
         they never see a batch twice or in part, and they find one day's files without listing any folder.
         """
-        writer = rows.writeStream.format("parquet").partitionBy("session_date").option("path", self.store.path(table))
-        return writer.option("checkpointLocation", self._own(label))
+        writer = rows.writeStream.format("parquet").partitionBy(*by, "session_date")
+        return writer.options(path=self.store.path(table), checkpointLocation=self._own(label))
 
     def follow_log(self, table: str, schema: str) -> DataFrame:
         """The rows of a table that `to_log` writes, as a stream of whole batches."""
