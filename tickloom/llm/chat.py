@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.chat_template import Template
 from tickloom.llm.rows import once_per_copy, whole_text
+from tickloom.operators.joins import lookup
 from tickloom.operators.skew import hot_keys, task_count
 from tickloom.sources.scratch import measured, written
 
@@ -20,7 +21,7 @@ from tickloom.sources.scratch import measured, written
 _TOKENS_PER_TURN = 4
 
 _ORDER = ("turn", "role", "text")
-_IF_SYSTEM = "if(role = 'system', struct(text, tokens), struct('' AS text, 0L AS tokens))"
+_IF_SYSTEM = "if(role = 'system', tokens, 0L)"
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -70,22 +71,28 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget(), template: Template
     )
     long = measured(hot_keys(counted, ["conversation"], budget.task_turns))
     tail = F.filter("turns", lambda turn: (turn["position"] >= F.col("end") - budget.history) & ~turn["retained"])
+    # Turns carry only the size of the system turn. Its text goes from the first window straight to the others.
+    system = F.expr("array_join(filter(turns, turn -> turn.retained).text, '')")
 
     # All steps for conversations of ordinary length share one shuffle.
     windows = _windows(_place_whole(counted.join(long, "conversation", "left_anti")), budget, template)
-    windows = windows.withColumn("tail", F.lag(tail).over(Window.partitionBy("conv_id").orderBy("position")))
+    in_order = Window.partitionBy("conv_id").orderBy("position")
+    windows = windows.withColumns({"tail": F.lag(tail).over(in_order), "system": F.first(system).over(in_order)})
     if not long.isEmpty():
         spread = _windows(_place_in_ranges(counted.join(long, "conversation", "left_semi")), budget, template)
+        spread = written(spread, "windows")
         tails = spread.select("conversation", F.col("end").alias("position"), tail.alias("tail"))
-        windows = windows.unionByName(spread.join(tails, ["conversation", "position"], "left"))
+        systems = measured(spread.where("position = 0").select("conversation", system.alias("system")))
+        spread = lookup(spread.join(tails, ["conversation", "position"], "left"), systems, "conversation")
+        windows = windows.unionByName(spread)
     return _with_context(windows, budget, template)
 
 
 def _place_whole(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``position``, and the conversation's ``system`` turn, which has 0 tokens if there is none."""
+    """Add each turn's ``position``, and the conversation's ``system_tokens``, which are 0 without a system turn."""
     so_far = Window.partitionBy("conv_id").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     position = F.sum("tokens").over(so_far) - F.col("tokens")
-    return turns.withColumns({"position": position, "system": F.first(F.expr(_IF_SYSTEM)).over(so_far)})
+    return turns.withColumns({"position": position, "system_tokens": F.first(F.expr(_IF_SYSTEM)).over(so_far)})
 
 
 def _place_in_ranges(turns: DataFrame) -> DataFrame:
@@ -104,7 +111,7 @@ def _place_in_ranges(turns: DataFrame) -> DataFrame:
     sizes = ranged.groupBy("conversation", "range").agg(F.sum("total").alias("size"), opener.alias("opener"))
     across = Window.partitionBy("conversation").orderBy("range")
     before, system = F.sum("size").over(across) - F.col("size"), F.first("opener").over(across)
-    starts = sizes.select("conversation", "range", before.alias("before"), system.alias("system"))
+    starts = sizes.select("conversation", "range", before.alias("before"), system.alias("system_tokens"))
     end = F.col("before") + F.sum("total").over(Window.partitionBy("conversation", "range").orderBy(*_ORDER))
     placed = once_per_copy(ranged.join(starts, ["conversation", "range"]).withColumn("end", end))
     return placed.withColumn("position", F.expr("end - total + copy * tokens"))
@@ -112,7 +119,7 @@ def _place_in_ranges(turns: DataFrame) -> DataFrame:
 
 def _windows(turns: DataFrame, budget: Budget, template: Template) -> DataFrame:
     """The new ``turns`` of each window, formatted and in order, from ``position`` to ``end``."""
-    system, position = F.col("system.tokens"), F.col("position")
+    system, position = F.col("system_tokens"), F.col("position")
     end = position + F.col("tokens")
     # The first stride is the whole budget; later ones leave room for the system turn and the history.
     # Beside a long system turn, the history gives way until it has no more room than the new turns.
@@ -128,20 +135,20 @@ def _windows(turns: DataFrame, budget: Budget, template: Template) -> DataFrame:
         (F.col("role") == "assistant").alias("target"),
         (position < system).alias("retained"),
     )
-    return turns.groupBy("conv_id", "conversation", "system", number.alias("number"), alone.alias("alone")).agg(
+    return turns.groupBy("conv_id", "conversation", system, number.alias("number"), alone.alias("alone")).agg(
         F.min(position).alias("position"), F.max(end).alias("end"), F.array_sort(F.collect_list(turn)).alias("turns")
     )
 
 
 def _with_context(windows: DataFrame, budget: Budget, template: Template) -> DataFrame:
-    """Write out each window behind the system turn and what fits of the ``tail`` of the window before it."""
-    free = budget.tokens - F.col("system.tokens") - (F.col("end") - F.col("position"))
+    """Write out each window behind the ``system`` turn and what fits of the ``tail`` of the window before it."""
+    free = budget.tokens - F.col("system_tokens") - (F.col("end") - F.col("position"))
     history = F.filter(F.coalesce("tail", F.array()), lambda turn: F.col("position") - turn["position"] <= free)
     windows = windows.withColumn("history", history)
 
-    repeats_system = F.expr("position > 0 AND system.tokens > 0")
-    system = F.when(repeats_system, template.turn(F.lit("system"), F.col("system.text"))).otherwise("")
-    tokens = "end - coalesce(get(history, 0).position, position) + if(position > 0, system.tokens, 0)"
+    repeats_system = F.expr("position > 0 AND system_tokens > 0")
+    system = F.when(repeats_system, F.col("system")).otherwise("")
+    tokens = "end - coalesce(get(history, 0).position, position) + if(position > 0, system_tokens, 0)"
     windows = windows.withColumns(
         {
             "context": F.concat(system, F.array_join("history.text", "")),
