@@ -92,6 +92,27 @@ def test_order_changes_come_from_the_state_and_never_from_the_log(store, arrive)
     assert values(log.where("session_date = '2024-03-28'"), "nstordno", "previous_status") == [("quiet", "open")]
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1], ids=["one batch", "a batch per day"])
+def test_idle_orders_leave_the_state_whatever_the_batches(store, arrive, configure, files_per_batch):
+    configure("spark.sql.shuffle.partitions", 2)
+    days_polled = {"working": range(1, 7), "gone": [1], "just in time": [1, 3, 5], "reused": [1, 4], "evicted": [1, 6]}
+    polls = [
+        dict(row_id=10 * day + place, nstordno=number, status="open", polled_at=at(f"2024-03-0{day} 10:00"))
+        for place, (number, days) in enumerate(days_polled.items())
+        for day in days
+    ]
+    for day in range(1, 7):
+        stream = arrive("order_book", [poll for poll in polls if poll["polled_at"].day == day], files_per_batch)
+    job = OrderChanges(store, idle_days=2).catch_up(stream)
+    expected = [(row_id, 1, None) for row_id in (10, 11, 12, 13, 14, 43, 64)]
+    assert values(job.result(), "row_id", "change_no", "previous_status") == expected
+    assert values(job.state().select("key.*")) == sorted(days_polled.keys() - {"gone"})
+
+    # Copies of old polls do not bring a forgotten order back.
+    resumed = OrderChanges(store, idle_days=2).catch_up(arrive("order_book", polls))
+    assert resumed.result().count() == len(expected) and resumed.state().count() == 4
+
+
 def test_quotes_of_many_batches_share_a_folder_per_route_and_day(store, arrive):
     for seq in range(6):
         message = price_message(seq, 1, 5.0) | {"received_at": at(f"2024-03-{27 + seq // 3} 10:00")}

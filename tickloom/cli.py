@@ -265,9 +265,9 @@ def live_quote_book(inputs: Inputs, store: Store) -> StreamJob:
 
 
 @job
-def live_order_changes(inputs: Inputs, store: Store, max_delay: int = 0) -> StreamJob:
-    """Log order changes from the stream of order-book polls."""
-    return _tolerating(max_delay, OrderChanges(store))
+def live_order_changes(inputs: Inputs, store: Store, max_delay: int = 0, idle_days: int = 30) -> StreamJob:
+    """Log order changes from the stream of order-book polls, and forget orders that have long left the book."""
+    return _tolerating(max_delay, OrderChanges(store, idle_days))
 
 
 def _own_parameters(function: Callable) -> list[inspect.Parameter]:

@@ -1,6 +1,7 @@
 """Order changes from the stream of order-book polls."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickloom.functions import clock
+from tickloom.sources.store import Store
 from tickloom.streaming.job import Stage, StreamJob
 
 # Polls are thinned in stretches of this many row ids, so an order that is polled very often is spread over many tasks.
@@ -17,24 +19,38 @@ _POLL = ["row_id", "polled", "user_id", "status", "fillshares"]
 _CHANGE = """
     row_id bigint, polled bigint, user_id string, status string, fillshares string, nstordno string, change_no int,
     previous_status string"""
+_ORDER = "row_id bigint, status string, fillshares string, change_no int, last_day bigint"
 
 
 def _without_repeats(polls: pd.DataFrame) -> pd.DataFrame:
-    """The polls of a stretch that differ from their order's poll before."""
+    """The polls of a stretch that differ from their order's poll before, or are its first of a day."""
     polls = polls.sort_values(["nstordno", "row_id"])
-    return polls[polls.groupby(["nstordno", "status", "fillshares"], dropna=False, sort=False).ngroup().diff() != 0]
+    alike = polls.groupby(["nstordno", "status", "fillshares", "day"], dropna=False, sort=False)
+    return polls[alike.ngroup().diff() != 0]
 
 
-def _log_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    last_row_id, status, filled, number = state.get if state.exists else (None, None, None, 0)
-    polls = (poll for frame in frames for poll in zip(*(frame[name].tolist() for name in _POLL)))
+def _log_changes(
+    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, idle_days: int | None
+) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    last_row_id, status, filled, number, last_day = known = state.get if state.exists else (None, None, None, 0, 0)
+    polls = (poll for frame in frames for poll in zip(*(frame[name].tolist() for name in (*_POLL, "day"))))
     changes = []
-    for poll in sorted(polls, key=lambda poll: poll[0]):
-        if not number or poll[0] > last_row_id and poll[3:] != (status, filled):
+    for *poll, day in sorted(polls, key=lambda poll: poll[0]):
+        # Spark evicts only between batches. Forgetting here as well keeps their sizes out of the result.
+        if idle_days and day > last_day + idle_days:
+            status, number = None, 0
+        if not number or poll[0] > last_row_id and poll[3:] != [status, filled]:
             changes.append((*poll, *key, number := number + 1, status))
             last_row_id, _, _, status, filled = poll
+        last_day = max(last_day, day)
+    if (reached := (last_row_id, status, filled, number, last_day)) != known:
+        state.update(reached)
+    if idle_days:
+        state.setTimeoutTimestamp(max((last_day + 1) * clock.DAY * 1000, state.getCurrentWatermarkMs()))
     if changes:
-        state.update((last_row_id, status, filled, number))
         yield pd.DataFrame(changes, columns=[*_POLL, "nstordno", "change_no", "previous_status"])
 
 
@@ -42,7 +58,10 @@ class OrderChanges(StreamJob):
     """Appends to ``order_changes`` when an order first shows and when its status or filled quantity changes.
 
     Spark's state store has each order's last change. A batch reads the entries of the orders that it polls and writes
-    those that changed; the log is never read. Batches must come in ``row_id`` order.
+    those that changed or were last seen on an earlier day; the log is never read. Batches come in ``row_id`` order.
+
+    With ``idle_days``, the state holds only recent orders. One that is in no poll on that many dates in a row is
+    forgotten, and counts as new if its number shows again. A poll that is read that many days late is passed over.
     """
 
     name, source = "order_changes", "order_book"
@@ -50,14 +69,22 @@ class OrderChanges(StreamJob):
         nstordno string, change_no int, row_id bigint, polled_at timestamp_ntz, user_id string, status string,
         previous_status string, fillshares string"""
 
+    def __init__(self, store: Store, idle_days: int | None = None):
+        if idle_days is not None and idle_days < 1:
+            raise ValueError("an order must be remembered for at least one idle day")
+        super().__init__(store)
+        self.idle_days = idle_days
+
     def stages(self, stream: DataFrame, is_last: bool) -> Iterator[Stage]:
         polls = stream.withColumns({"polled": clock.epoch_micros("polled_at"), "status": F.lower("status")})
-        polls = polls.select("nstordno", *_POLL)
+        polls = polls.select("nstordno", *_POLL, clock.bin_number("polled_at", clock.DAY).alias("day")).fillna(0, "day")
         thinned = polls.groupBy(F.expr(f"row_id DIV {_STRETCH}")).applyInPandas(_without_repeats, polls.schema)
-        last_change = "row_id bigint, status string, fillshares string, change_no int"
-        changes = thinned.groupBy("nstordno").applyInPandasWithState(
-            _log_changes, _CHANGE, last_change, "append", GroupStateTimeout.NoTimeout
-        )
+        timeout = GroupStateTimeout.EventTimeTimeout if self.idle_days else GroupStateTimeout.NoTimeout
+        if self.idle_days:
+            timed = thinned.withColumn("_time", F.timestamp_micros("polled"))
+            thinned = timed.withWatermark("_time", f"{self.idle_days} days")
+        log_changes = partial(_log_changes, idle_days=self.idle_days)
+        changes = thinned.groupBy("nstordno").applyInPandasWithState(log_changes, _CHANGE, _ORDER, "append", timeout)
         polled_at = clock.from_epoch_micros("polled")
         dated = changes.withColumns({"polled_at": polled_at, "session_date": clock.date_of(polled_at)})
         yield [self.to_log(dated.drop("polled"), self.name)]
