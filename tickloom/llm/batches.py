@@ -1,5 +1,6 @@
 """What the operators share inside Python tasks: Arrow batches of bounded size, words, and per-worker state."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -16,6 +17,11 @@ from tickloom.llm.rows import whole_text
 # Working arrays take some tens of bytes per byte of text, so Spark's batches are worked on in slices.
 SLICE_BYTES = 2 << 20
 
+# A longer text is worked on in parts of that size, and its words or tokens in lots of this many.
+LOT_SIZE = 1 << 20
+
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
@@ -38,6 +44,23 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[span]
 
 
+def parts_of(texts: pa.Array) -> Iterator[pa.Array]:
+    """A slice of texts as it is or, if it is one long text, part after part. They are cut between words, not copied."""
+    if len(texts) != 1:
+        yield texts
+        return
+    rest, _ = bytes_of(texts)
+    while cut := _WHITE_SPACE.search(rest, SLICE_BYTES):
+        yield from_bytes(rest, np.array([0, cut.start()]), pa.string())
+        rest = rest[cut.start() :]
+    yield from_bytes(rest, np.array([0, len(rest)]), pa.string())
+
+
+def lots(count: int) -> list[slice]:
+    """The places up to ``count``, a lot at a time."""
+    return [slice(start, min(start + LOT_SIZE, count)) for start in range(0, count, LOT_SIZE)]
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: ColumnOrName) -> Column:
     """A column computed by ``function`` from slices of whole texts, with one value for each."""
 
@@ -85,13 +108,19 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(starts, append=len(ordered))
 
 
-def summed(batches: Iterable[pa.RecordBatch], key: list[str], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Add up the other columns of rows with one key, about ``limit`` rows at a time, before Spark gets them."""
+def summed(
+    batches: Iterable[pa.RecordBatch],
+    key: list[str],
+    limit: int = 1 << 20,
+    finish: Callable[[pa.Table], pa.Table] = lambda totals: totals,
+) -> Iterator[pa.RecordBatch]:
+    """Add up the other columns of rows with one key, about ``limit`` rows at a time, and ``finish`` those totals."""
 
     def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         names = held[0].schema.names
         totals = pa.Table.from_batches(held).group_by(key, use_threads=False)
-        return totals.aggregate([(name, "sum") for name in names[len(key) :]]).rename_columns(names).to_batches()
+        totals = totals.aggregate([(name, "sum") for name in names[len(key) :]])
+        return finish(totals.rename_columns(names)).to_batches()
 
     held, rows = [], 0
     for batch in batches:
@@ -115,6 +144,16 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split at ASCII white space: the space and the characters from tab to carriage return."""
+        parts = list(map(cls._of_part, parts_of(texts)))
+        if len(parts) == 1:
+            return parts[0]
+        merged = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+        numbers, firsts = merged.indices.to_numpy(), offsets_of([len(part.distinct) for part in parts])
+        indices = np.concatenate([numbers[first:][parts.pop(0).indices] for first in firsts[:-1]])
+        return cls(merged.dictionary, indices, np.array([0, len(indices)]))
+
+    @classmethod
+    def _of_part(cls, texts: pa.Array) -> "Words":
         lists = pc.ascii_split_whitespace(texts)
         words, offsets = lists.values, lists.offsets.to_numpy().astype(np.int64)
         encoded = words.dictionary_encode()
@@ -129,7 +168,7 @@ class Words:
 
     def rows(self) -> np.ndarray:
         """For each word, the number of its text."""
-        return np.repeat(np.arange(len(self.counts)), self.counts)
+        return np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
 
 
 class PerWorker:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.functions.columns import ColumnOrName, column
-from tickloom.llm.batches import PerWorker, offsets_of, run_starts, summed, tally, text_slices
+from tickloom.llm.batches import PerWorker, lots, offsets_of, run_starts, summed, tally, text_slices
 from tickloom.llm.rows import whole_text
 from tickloom.llm.tokens import TextEncoder, vocabulary_size
 from tickloom.operators.skew import spread
@@ -84,9 +84,10 @@ class ModelPair:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, _SLICE_BYTES):
-                bigrams, lengths = _bigrams(encoder.get(), batch, size)
-                marked, counts = tally(2 * bigrams + np.repeat(batch["wanted"].to_numpy(zero_copy_only=False), lengths))
-                yield pa.record_batch({"bigram": marked >> 1, "target": counts * (marked & 1), "background": counts})
+                wanted = batch["wanted"].to_numpy(zero_copy_only=False)
+                for bigrams, lengths in _bigrams(encoder.get(), batch, size):
+                    marked, seen = tally(2 * bigrams + np.repeat(wanted, lengths))
+                    yield pa.record_batch({"bigram": marked >> 1, "target": seen * (marked & 1), "background": seen})
 
         texts = docs.select(column(is_target).eqNullSafe(True).alias("wanted"), *_text_and_fold(folds, 0))
         schema = "bigram bigint, target bigint, background bigint"
@@ -116,7 +117,7 @@ class ModelPair:
         encoder, prior, size = self.encoder, self.prior, self.unigrams.shape[2]
         unigrams = docs.sparkSession.sparkContext.broadcast(self.unigrams)
         shards = max(1, math.ceil(self.bigrams.count() / shard_bigrams))
-        lots = max(1, math.ceil(self.unigrams[1].sum() / shards / cell_tokens))
+        n_lots = max(1, math.ceil(self.unigrams[1].sum() / shards / cell_tokens))
 
         frequent = docs.sparkSession.sparkContext.broadcast(self._most_frequent(frequent_bigrams))
 
@@ -124,17 +125,17 @@ class ModelPair:
             for batch in text_slices(batches, _SLICE_BYTES):
                 for start in range(0, len(batch), 1 << _ROW_BITS):
                     part = batch.slice(start, 1 << _ROW_BITS)
-                    bigrams, lengths = _bigrams(encoder.get(), part, size)
-                    rows = _postings(part["doc_id"], bigrams, lengths, shards, *frequent.value)
-                    yield pa.RecordBatch.from_pylist(list(rows), _POSTINGS)
+                    for bigrams, lengths in _bigrams(encoder.get(), part, size):
+                        rows = _postings(part["doc_id"], bigrams, lengths, shards, *frequent.value)
+                        yield pa.RecordBatch.from_pylist(list(rows), _POSTINGS)
 
         def look_up(postings: pa.Table, counts: pa.Table) -> pa.Table:
             return _losses_in_cell(postings, _Shard(counts, unigrams.value, prior))
 
         texts = docs.select(F.col("doc_id").cast("bigint"), *_text_and_fold(self.unigrams.shape[1], 1))
         postings = texts.mapInArrow(post, from_arrow_schema(_POSTINGS))
-        postings = postings.selectExpr("*", f"pmod(xxhash64(doc_ids, counts), {lots}) AS lot")
-        to_cells = f"bigram % {shards} AS shard", f"explode(sequence(0L, {lots - 1})) AS lot"
+        postings = postings.selectExpr("*", f"pmod(xxhash64(doc_ids, counts), {n_lots}) AS lot")
+        to_cells = f"bigram % {shards} AS shard", f"explode(sequence(0L, {n_lots - 1})) AS lot"
         model = spread(self.bigrams, "bigram").selectExpr("*", *to_cells)
         cells = postings.groupBy("shard", "lot").cogroup(model.groupBy("shard", "lot"))
         tokens, target, background = F.sum("n_tokens"), F.sum("target"), F.sum("background")
@@ -186,12 +187,14 @@ def _text_and_fold(folds: int, step: int) -> list[Column]:
     return [whole_text().alias("text"), ((F.crc32(whole_text()) + step) % folds).alias("fold")]
 
 
-def _bigrams(encoder: TextEncoder, texts: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bigram that ends at each token, and each text's number of tokens."""
+def _bigrams(encoder: TextEncoder, texts: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each lot of tokens: the bigram that ends at each, and how many of them each text has."""
     ids, offsets = encoder(texts["text"])
-    # The end mark of one text is the start mark of the next, and the last serves the first.
-    first = np.repeat(texts["fold"].to_numpy() * size, np.diff(offsets)) + np.roll(ids, 1)
-    return first * size + ids, np.diff(offsets)
+    for lot in lots(len(ids)):
+        lengths = np.diff(offsets.clip(lot.start, lot.stop))
+        # The end mark of one text is the start mark of the next, and the last serves the first.
+        first = np.repeat(texts["fold"].to_numpy() * size, lengths) + np.append(ids[lot.start - 1], ids[lot][:-1])
+        yield first * size + ids[lot], lengths
 
 
 def _postings(

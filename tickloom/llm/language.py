@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import offsets_of, run_starts, struct_of, tally, text_slices
+from tickloom.llm.batches import bytes_of, offsets_of, run_starts, struct_of, tally, text_slices
 from tickloom.llm.rows import apply_verdicts, whole_text
 from tickloom.llm.tag_blocks import TagBlocks, broadcast_verdict
 from tickloom.sources.scratch import written
@@ -28,6 +28,16 @@ _MIXER = np.uint32(0x9E3779B1)
 _PREDICTION = "lang_pred string, score double"
 
 
+def _windows(texts: pa.Array, overlap: int) -> Iterator[np.ndarray]:
+    """The code points of texts that lie end to end, a window at a time, each with ``overlap`` more from the next."""
+    (rest, _), size = bytes_of(texts), _WINDOW + overlap
+    while len(rest):
+        # These bytes hold enough characters of any width, so one that is cut off at their end is not needed.
+        characters = str(rest[: 4 * size].data, "utf-8", "ignore")[:size]
+        yield np.frombuffer(characters.encode("utf-32-le"), np.uint32)
+        rest = rest[len(characters[:_WINDOW].encode()) :]
+
+
 @dataclass(frozen=True)
 class Features:
     """Lower-cased character n-grams of every length up to ``longest``, hashed into ``2 ** bits`` buckets."""
@@ -46,11 +56,10 @@ class Features:
         space, and a space is added at either end.
         """
         words = pc.replace_substring_regex(pc.utf8_lower(texts), _MORE_THAN_A_SPACE, " ")
-        padded = [f" {text} " for text in words.to_pylist()]
-        characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        offsets = offsets_of([len(text) for text in padded])
-        for start in range(0, len(characters), _WINDOW):
-            window = characters[start : start + _WINDOW + self.longest - 1]
+        nothing, space = pa.array(["", " "], words.type)
+        words = pc.binary_join_element_wise(nothing, words, nothing, space)
+        offsets = offsets_of(pc.utf8_length(words).to_numpy())
+        for start, window in zip(range(0, offsets[-1], _WINDOW), _windows(words, self.longest - 1)):
             first = int(np.searchsorted(offsets, start, "right")) - 1
             lengths = np.diff(offsets[first:].clip(start, start + len(window)))
             rows = np.repeat(np.arange(len(lengths), dtype=np.uint32) << self.bits, lengths)

@@ -5,8 +5,9 @@ longest stretch that ends there and occurs in a template. Long matches that run
 template are chained, and a chain that covers enough of its template is reported as a span.
 """
 
+import itertools
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import PerWorker, Words, bytes_of, from_bytes, per_text, struct_of
+from tickloom.llm.batches import PerWorker, Words, bytes_of, from_bytes, lots, per_text, struct_of
 from tickloom.llm.license_texts import BASE_PHRASES, NOTICES
 from tickloom.llm.suffix_automaton import SuffixAutomaton
 
@@ -78,6 +79,10 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(from_bytes(_WORD_BYTES[data], offsets, pa.string()))
 
 
+def _streamed(values: np.ndarray) -> Iterator[int]:
+    return itertools.chain.from_iterable(values[lot].tolist() for lot in lots(len(values)))
+
+
 class LicenseScanner:
     """The automaton of a set of templates, applied to batches of texts."""
 
@@ -99,12 +104,12 @@ class LicenseScanner:
         places = np.flatnonzero((tokens >= 0) | (np.roll(tokens, 1) >= 0))
         per_text_places = np.split(places, np.searchsorted(places, words.offsets[1:-1]))
         spans = [
-            sorted(self._spans(tokens[own].tolist(), (own - first).tolist()), key=lambda span: span["start"])
+            sorted(self._spans(_streamed(tokens[own]), _streamed(own - first)), key=lambda span: span["start"])
             for own, first in zip(per_text_places, words.offsets)
         ]
         return struct_of(n_words=words.counts, spans=pa.array(spans, pa.list_(_SPAN)))
 
-    def _spans(self, tokens: list[int], places: list[int]) -> Iterator[dict]:
+    def _spans(self, tokens: Iterable[int], places: Iterable[int]) -> Iterator[dict]:
         # A match that grows keeps its two starts, so only its longest form remains.
         maximal: dict[int, dict[tuple[int, int], _Match]] = defaultdict(dict)
         for place, (state, length) in zip(places, self._automaton.matching_statistics(tokens)):

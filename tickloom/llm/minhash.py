@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tickloom.llm.batches import Words, offsets_of, run_starts, spans
+from tickloom.llm.batches import Words, lots, offsets_of, spans
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -23,19 +23,23 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     # Zeros after each text keep windows from reaching into the next one, and fill the window of a short text.
-    padded = np.zeros(len(words.indices) + width * (len(texts) + 1), np.uint64)
-    padded[np.arange(len(words.indices)) + width * words.rows()] = word_hashes[words.indices]
-    windows = np.zeros(len(padded) - width, np.uint64)
-    for place in range(width):
-        windows += padded[place : place + len(windows)]
-        windows *= _MIXER
-        windows ^= windows >> np.uint64(32)
+    padded = np.insert(words.indices, words.offsets[1:].repeat(width), len(word_hashes))
+    word_hashes, windows = np.append(word_hashes, np.uint64(0)), np.zeros(len(padded) - width, np.uint64)
+    for lot in lots(len(windows)):
+        mixed, hashes = windows[lot], word_hashes[padded[lot.start : lot.stop + width]]
+        for place in range(width):
+            mixed += hashes[place : place + len(mixed)]
+            mixed *= _MIXER
+            mixed ^= mixed >> np.uint64(32)
 
     starts = words.offsets[:-1] + width * np.arange(len(texts))
-    counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-    ordered = (np.sort(windows[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist()))
-    sets = [hashes[run_starts(hashes)] for hashes in ordered]
-    return np.concatenate(sets), offsets_of([len(hashes) for hashes in sets])
+    ends = starts + np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
+    per_text, distinct = list(map(slice, starts.tolist(), ends.tolist())), np.zeros(len(windows), bool)
+    for own in per_text:
+        windows[own].sort()
+        distinct[own] = True
+    distinct[1:] &= (windows[1:] != windows[:-1]) | ~distinct[:-1]
+    return windows[distinct], offsets_of([np.count_nonzero(distinct[own]) for own in per_text])
 
 
 def set_digests(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:

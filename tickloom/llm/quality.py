@@ -118,11 +118,10 @@ def _weights(batch: pa.RecordBatch, rules: Rules) -> Iterator[pa.RecordBatch]:
     profile, tags = TextProfile(batch["text"]), batch["lang"].dictionary_encode()
     usable = ~rules.base_failed(profile) & (profile.words.counts > 0)
     languages = np.where(usable, tags.indices.to_numpy(), -1)
-    word_weights = np.ceil(_WEIGHT_OF_A_TEXT / np.maximum(profile.words.counts, 1))[profile.rows]
+    word_weights = np.ceil(_WEIGHT_OF_A_TEXT / np.maximum(profile.words.counts, 1))
     for number in np.unique(languages[usable]).tolist():
         texts = languages == number
-        own = texts[profile.rows]
-        words = np.bincount(profile.words.indices[own], word_weights[own]).astype(np.int64)
+        words = profile.term_weights(word_weights * texts)
         used, classes = np.flatnonzero(words), profile.class_counts[texts]
         parts = {"word": (profile.terms.take(used), words[used]), "total": (["words"], [words.sum()])}
         levels = np.rint(_LEVELS * np.sqrt(classes.T / classes.sum(axis=1))).astype(np.int64)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickloom.llm.batches import Words, bytes_of, offsets_of
+from tickloom.llm.batches import Words, bytes_of, lots, parts_of
 
 # Markup and shell characters. They form a class of their own, which the base rules count.
 SYMBOLS = "#*$%&|<>"
@@ -63,12 +63,7 @@ class TextProfile:
     @cached_property
     def class_counts(self) -> np.ndarray:
         """Texts by character classes."""
-        characters = np.frombuffer(str(bytes_of(self._texts)[0].data, "utf-8").encode("utf-32-le"), np.uint32)
-        present = np.bincount(characters)
-        classes = np.zeros(len(present), np.uint8)
-        classes[present > 0] = [character_class(chr(code)) for code in np.flatnonzero(present)]
-        per_text = np.split(classes[characters], np.cumsum(pc.utf8_length(self._texts).to_numpy())[:-1])
-        return np.array([np.bincount(own, minlength=len(CHARACTER_CLASSES)) for own in per_text])
+        return sum(map(_class_counts, parts_of(self._texts)))
 
     def word_chars(self) -> np.ndarray:
         return self._per_text(pc.utf8_length(self.words.distinct).to_numpy()[self.words.indices])
@@ -82,22 +77,47 @@ class TextProfile:
     @cached_property
     def repeated_words(self) -> np.ndarray:
         """Words that lie in a window of three which occurs more than once in its text."""
-        words, width = self.words.indices.astype(np.int64), len(self.words.distinct)
-        starts = np.flatnonzero(self.rows[:-2] == self.rows[2:])
-        windows, limit = self.rows[starts], len(self._texts)
+        words, shares = self.words.indices, len(lots(len(self.rows)))
+        inside, covered = self.rows[:-2] == self.rows[2:], np.zeros(len(words), bool)
+        # Equal windows fall in the same share, so a long text is searched a share at a time.
+        share_of = (words[:-2] ^ words[1:-1] ^ words[2:]) % shares
+        for share in range(shares):
+            repeated = self._repeated_windows(np.flatnonzero(inside & (share_of == share)))
+            for place in range(3):
+                covered[repeated + place] = True
+        return self._per_text(covered)
+
+    def term_weights(self, text_weights: np.ndarray) -> np.ndarray:
+        """For each of the `terms`, the sum over its occurrences of their text's whole-numbered weight."""
+        totals, counted = np.zeros(len(self.words.distinct), np.int64), text_weights > 0
+        for lot in lots(len(self.rows)):
+            own = lot.start + np.flatnonzero(counted[self.rows[lot]])
+            totals += np.bincount(self.words.indices[own], text_weights[self.rows[own]], len(totals)).astype(np.int64)
+        return totals
+
+    def _repeated_windows(self, starts: np.ndarray) -> np.ndarray:
+        windows, limit, width = self.rows[starts].astype(np.int64), len(self._texts), len(self.words.distinct)
         for place in range(3):
             if limit * width >= 1 << 63:
                 windows, limit = _numbered(windows), len(windows)
-            windows, limit = windows * width + words[starts + place], limit * width
+            windows, limit = windows * width + self.words.indices[starts + place], limit * width
         windows = _numbered(windows)
-        repeated = starts[np.bincount(windows)[windows] > 1]
-        covered = np.zeros(len(words), bool)
-        for place in range(3):
-            covered[repeated + place] = True
-        return self._per_text(covered)
+        return starts[np.bincount(windows)[windows] > 1]
 
     def _per_text(self, per_word: np.ndarray) -> np.ndarray:
-        return np.diff(offsets_of(per_word)[self.words.offsets])
+        totals = np.zeros(len(self._texts), np.int64)
+        for lot in lots(len(per_word)):
+            totals += np.bincount(self.rows[lot], per_word[lot], len(totals)).astype(np.int64)
+        return totals
+
+
+def _class_counts(texts: pa.Array) -> np.ndarray:
+    characters = np.frombuffer(str(bytes_of(texts)[0].data, "utf-8").encode("utf-32-le"), np.uint32)
+    present = np.bincount(characters)
+    classes = np.zeros(len(present), np.uint8)
+    classes[present > 0] = [character_class(chr(code)) for code in np.flatnonzero(present)]
+    per_text = np.split(classes[characters], np.cumsum(pc.utf8_length(texts).to_numpy())[:-1])
+    return np.array([np.bincount(own, minlength=len(CHARACTER_CLASSES)) for own in per_text])
 
 
 def _numbered(values: np.ndarray) -> np.ndarray:

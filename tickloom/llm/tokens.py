@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickloom.llm.batches import PerWorker, Words, bytes_of, from_bytes, lists_of
+from tickloom.llm.batches import PerWorker, Words, bytes_of, from_bytes, lists_of, parts_of
 
 # The room that a worker has for remembered words and their ids.
 CACHE_BYTES = 32 << 20
@@ -61,13 +61,17 @@ class TextEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and each text's offset in them."""
         if self._by_word:
-            words = Words.of(texts)
-            data, offsets = bytes_of(self._ids_of_words(words.distinct).take(words.indices))
-            offsets = offsets[words.offsets]
+            *earlier, (data, offsets) = map(self._encode_by_word, parts_of(texts))
         else:
-            data, offsets = bytes_of(self._encode(texts))
-        ids, offsets = data.view(np.int32), offsets // 4
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+            earlier, (data, offsets) = [], bytes_of(self._encode(texts))
+        ended = np.insert(data.view(np.int32), offsets[1:] // 4, self._end_id)
+        ids = np.concatenate([*(part.view(np.int32) for part, _ in earlier), ended])
+        return ids, np.append(offsets[:-1] // 4 + np.arange(len(texts)), len(ids))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        data, offsets = bytes_of(self._ids_of_words(words.distinct).take(words.indices))
+        return data, offsets[words.offsets]
 
     def _passes_probe(self) -> bool:
         probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
