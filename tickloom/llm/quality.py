@@ -11,10 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import struct_of, summed, tally, text_slices
+from tickloom.llm.batches import struct_of, tally, text_slices
+from tickloom.llm.heavy_hitters import heaviest_items
 from tickloom.llm.rows import apply_verdicts, whole_text
 from tickloom.llm.tag_blocks import TagBlocks, broadcast_verdict
 from tickloom.llm.text_profile import CHARACTER_CLASSES, TextProfile, histograms
@@ -24,8 +25,6 @@ from tickloom.sources.scratch import written
 # among them, and the square root of a class's share is rounded to one of this many levels.
 _WEIGHT_OF_A_TEXT, _LEVELS = 1 << 20, 200
 
-_ROWS_MERGED_AT_ONCE = 1 << 18
-
 _VERDICT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, reference string, class_distance double, word_distance double"
@@ -84,27 +83,26 @@ def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.nda
     return np.where(totals > 0, np.sqrt(divergence.clip(0, 1)), np.nan)
 
 
-def learn_references(docs: DataFrame, rules: Rules = Rules(), block_size: int = 1000) -> References:
+def learn_references(
+    docs: DataFrame, rules: Rules = Rules(), block_size: int = 1000, reported_words: int = 1024
+) -> References:
     """One reference per ``lang``, from all texts that pass the base rules. Null is the language ``und``.
 
     Every text has the same weight, so that no long one shapes its language. Class shares are medians, which junk
     cannot move far while it is in the minority. Words that tie rank alphabetically. There may be any number of
     tags: beyond ``block_size`` the references stay a table and are fetched a block at a time, with the same verdicts.
+    Of the words that a task has counted, only the heaviest ``reported_words`` per language are shuffled. The references
+    are exact all the same: a language for which that is too few is read once more.
     """
-    key = ["lang", "kind", "item"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in text_slices(batches) for part in _weights(batch, rules))
-        return summed(parts, key, _ROWS_MERGED_AT_ONCE)
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (part for batch in text_slices(batches) for part in _weights(batch, rules))
 
-    tag = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    tag = whole_text(F.coalesce(F.col("lang").cast("string"), F.lit("und")))
     texts = docs.select(tag.alias("lang"), whole_text().alias("text"))
-    partial = texts.mapInArrow(count, "lang string, kind string, item string, weight bigint")
-    totals = partial.where("item <> ''").groupBy(*key).agg(F.sum("weight").alias("weight"))
-    # Only words compete. Spark keeps just each task's leaders before it gathers a language for the ranking.
-    rivals = Window.partitionBy("lang", "kind", F.expr("if(kind = 'word', '', item)"))
-    rank = F.row_number().over(rivals.orderBy(F.desc("weight"), "item"))
-    leaders = totals.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
+    # Only words compete; of a class, all levels are wanted.
+    wanted = {"word": rules.common_words, "total": 1, **dict.fromkeys(CHARACTER_CLASSES, _LEVELS + 1)}
+    leaders = heaviest_items(texts, weigh, wanted, reported_words)
     entries = F.array_sort(F.collect_list(F.struct("kind", "rank", "item", "weight"))).alias("entries")
 
     def load(rows: DataFrame) -> list[Reference]:
@@ -119,10 +117,11 @@ def _weights(batch: pa.RecordBatch, rules: Rules) -> Iterator[pa.RecordBatch]:
     usable = ~rules.base_failed(profile) & (profile.words.counts > 0)
     languages = np.where(usable, tags.indices.to_numpy(), -1)
     word_weights = np.ceil(_WEIGHT_OF_A_TEXT / np.maximum(profile.words.counts, 1))
+    is_spelt = pc.binary_length(profile.terms).to_numpy() > 0
     for number in np.unique(languages[usable]).tolist():
         texts = languages == number
         words = profile.term_weights(word_weights * texts)
-        used, classes = np.flatnonzero(words), profile.class_counts[texts]
+        used, classes = np.flatnonzero(words * is_spelt), profile.class_counts[texts]
         parts = {"word": (profile.terms.take(used), words[used]), "total": (["words"], [words.sum()])}
         levels = np.rint(_LEVELS * np.sqrt(classes.T / classes.sum(axis=1))).astype(np.int64)
         parts.update(zip(CHARACTER_CLASSES, map(tally, levels)))
