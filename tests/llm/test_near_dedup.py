@@ -76,6 +76,17 @@ def test_crowds_around_a_passage_are_sieved_in_both_steps_and_lose_no_link(spark
     assert len(shares) == 2 and max(shares) < 0.7
 
 
+def test_texts_made_wholly_of_shared_passages_lose_no_link(spark):
+    chance, pool = random.Random(3), [numbered(100 * n, 100 * n + 30) for n in range(14)]
+    recipes = [chance.sample(pool, 9) for _ in range(120)]
+    recipes += [[*recipe[:-1], chance.choice(pool)] for recipe in recipes[::6]]
+    rows = list(enumerate(map(" ".join, recipes)))
+    expected = by_all_pairs(rows)
+    assert 20 < sum(kept for *_, kept in expected) <= 120
+    found = near_duplicates(documents(spark, rows), block_size=24).drop("row_key").collect()
+    assert in_order(found) == in_order(expected)
+
+
 def test_the_sieve_keeps_exactly_the_members_at_or_above_the_threshold(spark):
     # Group, label, and the numbers of shingles taken from the group's passage and from the label's own.
     shapes = [(1, 1, 75, 10), (1, 2, 75, 15), (1, 3, 75, 16), (1, 4, 75, 40), (1, 4, 75, 41), (2, 5, 75, 13)]
