@@ -1,18 +1,22 @@
 """Implied volatility, trend legs and rank correlations against plain versions."""
 
+from itertools import product
 from math import log, sqrt
+from pathlib import Path
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tests.builders import at, bar, table, values
+from tests.builders import at, bar, random_bars, table, values
 from tests.comparing import assert_same_rows, duckdb_result
-from tickloom.operators.research import rank_correlation, trend_legs
+from tickloom.operators.research import indicator_skill, rank_correlation, trend_legs
 from tickloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tickloom.operators.volatility import with_volatility
 from tickloom.plans import contracts, contracts_sql
+from tickloom.sources.scratch import workspace
 
 
 def by_bisection(premium, forward, strike, is_call, years):
@@ -75,3 +79,28 @@ def test_rank_correlation_equals_that_of_pandas(spark, configure, hot_key_rows):
     found = values(rank_correlation(spark.createDataFrame(frame), "key", "x", "y"))
     expected = [(key, len(own), own.x.rank().corr(own.y.rank())) for key, own in frame[frame.key < 2].groupby("key")]
     assert found == [*map(pytest.approx, expected), (2, 10, None)]
+
+
+def test_every_pair_of_columns_is_ranked_among_the_rows_that_have_both(spark, configure):
+    configure(HOT_KEY_ROWS_SETTING, 200)
+    chance = np.random.default_rng(2)
+    frame = pd.DataFrame(chance.normal(size=(3_000, 4)).cumsum(axis=1).round(2), columns=list("abxy"))
+    frame = frame.mask(chance.random(frame.shape) < 0.2).assign(key=np.resize(["some", "some", None], 3_000))
+    frame.loc[frame.key.isna(), "b"] = None
+    rows = spark.createDataFrame(pa.Table.from_pandas(frame)).repartition(3)
+    found = values(rank_correlation(rows, "key", ["a", "b"], ["x", "y"]))
+    expected = [
+        (key, first, second, len(both), both.rank().corr().iloc[0, 1])
+        for key, own in [(None, frame[frame.key.isna()]), ("some", frame.dropna(subset="key"))]
+        for first, second in product("ab", "xy")
+        if len(both := own[[first, second]].dropna())
+    ]
+    assert found == [pytest.approx(row, abs=1e-12) for row in expected]
+
+
+def test_skill_stores_a_bar_once_for_all_indicators_and_horizons(spark):
+    bars = [each for token in range(1, 11) for each in random_bars(1_000, token, per_day=500)]
+    with workspace(spark) as folder:
+        skill = indicator_skill(table(spark, "minute_bars", bars)).collect()
+        stored_bytes = sum(path.stat().st_size for path in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert len(skill) == 2 * 4 * 3 and 0 < stored_bytes < 60 * len(bars)

@@ -17,6 +17,20 @@ GroupsFunction = Callable[[pa.Table, list[int]], pa.Table]
 _PLACE = "_place_in_group"
 
 
+def in_tables(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A task's rows in tables of ``size`` rows, however large its batches are. The last may be shorter."""
+    held, room = [], size
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.Table.from_batches([*held, batch[:room]]).combine_chunks()
+            batch, held, room = batch[room:], [], size
+        if len(batch):
+            held.append(batch)
+            room -= len(batch)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _apply(function: GroupsFunction, batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     table = pa.Table.from_batches(batches).combine_chunks()
     starts = np.flatnonzero(table[_PLACE].to_numpy() == 1).tolist()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.functions import clock
 from tickloom.functions.columns import Key, names
 from tickloom.operators import indicators as ta
-from tickloom.operators.bars import INSTRUMENT, PRICES, complete, merged_prices, with_vwap
-from tickloom.operators.joins import lookup
+from tickloom.operators.bars import HAS_ALL_PRICES, INSTRUMENT, PRICES, complete, merged_prices, with_vwap
+from tickloom.operators.ranks import rank_sums
 from tickloom.operators.series import Series
 from tickloom.operators.skew import Census, Ordering
 from tickloom.sources.scratch import written
@@ -64,27 +64,16 @@ def trend_legs(bars: DataFrame, period: int = 14, multiplier: float = 3) -> Data
     )
 
 
-def rank_correlation(rows: DataFrame, key: Key, first: str, second: str) -> DataFrame:
-    """Per key: ``n_rows`` and Spearman's ``rank_corr`` of two numeric columns without nulls; null if one is constant.
+def rank_correlation(rows: DataFrame, key: Key, first: Key, second: Key) -> DataFrame:
+    """Per key: ``n_rows`` and Spearman's ``rank_corr`` of two columns, read as doubles; null if one is constant.
 
-    The result is exact, and ties share their mean rank. Ranks come from running totals over each column's distinct
-    values, so a mass of ties shrinks before it is shuffled, and a key with many values is ranked in ranges.
+    Either side may be a list of columns. Each pair then gets a row, with its names in ``first`` and ``second``. A row
+    counts for the pairs in which it has no null. The result is exact, and ties share their mean rank.
     """
-    key = names(key)
-    ranked = pairs = written(rows.groupBy(*key, first, second).agg(F.count("*").alias("weight")), "pairs")
-    census, ranks = Census.of(pairs, *key), []
-    for name in (first, second):
-        ties = pairs.groupBy(*key, name).agg(F.sum("weight").alias("tied"))
-        totals = Ordering.of(pairs, key, name, census).with_running_total(ties, "tied", "through")
-        ranked = lookup(ranked, totals.selectExpr(*key, name, f"through - tied / 2 AS {name}_rank"), [*key, name])
-        ranks.append(F.col(f"{name}_rank"))
-
-    # Counted from a half, the ranks of n rows have the mean n / 2.
-    size = F.sum("weight")
-    joint, *own = (F.sum(a * b * F.col("weight")) / size - (size / 2) ** 2 for a, b in [ranks, *zip(ranks, ranks)])
-    varies = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
-    correlation = F.when(varies, F.try_divide(joint, F.sqrt(own[0] * own[1])))
-    return ranked.groupBy(*key).agg(size.alias("n_rows"), correlation.alias("rank_corr"))
+    key, sides = names(key), {"first": first, "second": second}
+    listed = [F.lit(list(own))[F.col(side)].alias(side) for side, own in sides.items() if not isinstance(own, str)]
+    correlation = F.expr("try_divide(joint, sqrt(first_own * second_own)) AS rank_corr")
+    return rank_sums(rows, key, names(first), names(second)).select(*key, *listed, "n_rows", correlation)
 
 
 def indicator_skill(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -93,20 +82,17 @@ def indicator_skill(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> Data
     All instruments are pooled. A bar counts if it has a reading, a positive close and such a later bar on its date.
     """
     census = Census.of(bars, INSTRUMENT)
-    averaged = Series.of(with_vwap(bars, census=census), has_repeats=False, census=census).compute(ta.sma()).rows
-    chart = Series.of(complete(averaged), has_repeats=False, census=census)
-    chart = chart.compute(ta.rsi(), ta.macd(), keep=["session_date", "close", "vwap", "sma"]).rows
-
-    day = Window.partitionBy(INSTRUMENT, "session_date").orderBy("ts")
-    later = [F.struct(F.lit(n).alias("horizon"), F.lead("close", n).over(day).alias("later")) for n in horizons]
-    readings = ", ".join(f"'{name}', round({value}, 6)" for name, value in READINGS.items())
-    observed = (
-        chart.withColumn("ahead", F.array(*later))
-        .where("close > 0")
-        .selectExpr("session_date", "close", "ahead", f"stack({len(READINGS)}, {readings}) AS (indicator, value)")
-        .selectExpr("*", "inline(ahead)")
-        .withColumn("outcome", F.expr("later / close"))
-        .dropna(subset=["value", "outcome"])
+    closes = bars.selectExpr(INSTRUMENT, "ts", "close", "volume", f"{HAS_ALL_PRICES} AS is_complete")
+    averaged = Series.of(with_vwap(closes, census=census), has_repeats=False, census=census).compute(ta.sma()).rows
+
+    day, close = Window.partitionBy(INSTRUMENT, "session_date").orderBy("ts"), F.col("close")
+    outcomes = {str(n): F.when(close > 0, F.lead(close, n).over(day) / close) for n in horizons}
+    chart = Series.of(averaged.where("is_complete").withColumns(outcomes), has_repeats=False, census=census)
+    chart = chart.compute(ta.rsi(), ta.macd(), keep=["session_date", "close", "vwap", "sma", *outcomes]).rows
+
+    numbers = {name: F.expr(f"round({value}, 6)") for name, value in READINGS.items()} | {n: F.col(n) for n in outcomes}
+    known = (F.nanvl(number, F.lit(None)).alias(name) for name, number in numbers.items())
+    observed = chart.where("close > 0").select("session_date", *known)
+    return rank_correlation(observed, "session_date", list(READINGS), list(outcomes)).selectExpr(
+        "session_date", "first AS indicator", "int(second) AS horizon", "n_rows AS n_bars", "rank_corr"
     )
-    skill = rank_correlation(observed, ["session_date", "indicator", "horizon"], "value", "outcome")
-    return skill.withColumnRenamed("n_rows", "n_bars")

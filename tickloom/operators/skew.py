@@ -6,6 +6,7 @@ only the columns of the key and of any filter and is combined before the shuffle
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -17,6 +18,9 @@ from tickloom.sources.scratch import checkpoint
 HOT_KEY_ROWS_SETTING = "spark.tickloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
+TASK_ROWS_SETTING = "spark.tickloom.taskRows"
+DEFAULT_TASK_ROWS = 400_000
+
 # A key that is only just hot already gives this many blocks, so that they spread evenly over the tasks.
 _BLOCKS_PER_HOT_KEY = 5
 
@@ -52,6 +56,17 @@ def spread(rows: DataFrame, *key: ColumnOrName) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *key)
 
 
+def in_portions(rows: DataFrame, n_rows: int, *key: ColumnOrName) -> DataFrame:
+    """Deal about ``n_rows`` rows out by a key, to so many tasks that the share of each does not grow with them.
+
+    Adaptive execution never makes more partitions than the session has, and merges them by their compressed bytes,
+    which are a small part of what a sort or a hash table needs. Rows that fit one task are left as they are.
+    """
+    spark = rows.sparkSession
+    needed = ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *key) if needed > 1 else rows
+
+
 @dataclass(frozen=True)
 class Census:
     """What one light counting job has found out about keyed rows."""

@@ -12,6 +12,9 @@ from tickloom.sources.filesystem import FileSystem
 # A local property of Spark's, so that each thread and each stream has its own.
 _WORKSPACE = "tickloom.workspace"
 
+# A reader takes thousands of rows at once, but never more than a row group.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -54,10 +57,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, label: str) -> DataFrame:
+def written(rows: DataFrame, label: str, has_large_rows: bool = False) -> DataFrame:
     """Compute the rows now into a Parquet table, whose later reads fetch only the columns they need."""
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**(_SMALL_ROW_GROUPS if has_large_rows else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
