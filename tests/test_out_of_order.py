@@ -1,6 +1,8 @@
 """Files that are read out of order within a stated delay change no row, and later ones are counted."""
 
 import json
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +92,23 @@ def test_a_price_is_checked_when_both_feeds_have_passed_it(spark, store, arrive,
     assert checked_after([*ticks, ticks[0], tick(6, "09:25", 1.0, token=9)], {6: "09:31"}) == done
     held = FeedCrosscheck(store, arrive("ticks", []), *lists).state()
     assert values(held.select("key.msg_seq")) == [5, 6]
+
+
+def test_ticks_read_far_ahead_wait_outside_the_state_store(spark, store, arrive, deliver):
+    future = dict(exch="NFO", token=70, symbol="A", option_type="XX", expiry_date="2024-03-28")
+    lists = table(spark, "instruments", [instrument(1, "A")]), table(spark, "contract_master", [future])
+    ticks = [tick(seq, str(at("09:15") + timedelta(seconds=seq)), 1.0) for seq in range(3_600)]
+    job = FeedCrosscheck(store, arrive("ticks", ticks), *lists)
+
+    def checked_after(seq, time):
+        # Payload made up for the test.
+        payload = json.dumps({"t": "tf", "e": "NFO", "tk": "70", "lp": "10"})
+        return values(deliver(job, [dict(msg_seq=seq, received_at=at(time), payload=payload)] * 2), "tick_seq")
+
+    job.end_input()
+    assert checked_after(1, "09:16:00.5") == [60]
+    assert not Path(store.path("streams/feed_crosscheck/offsets/state")).exists()
+    assert job.state().count() == 3_599
+
+    job.end_input()
+    assert checked_after(2, "10:15:59") == [60, 3_599] and job.state().isEmpty()

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, bin_number
 from tickloom.functions.columns import Key, names
-from tickloom.operators.skew import hot_key_rows, spread
+from tickloom.operators.skew import hot_key_rows, in_portions, spread
 from tickloom.sources.scratch import measured
 
 # Strikes are bucketed on a log scale, about 3% of the price to a bucket; the two ends are open.
@@ -70,29 +70,40 @@ def band_join(bands: DataFrame, contracts: DataFrame, on: Key) -> DataFrame:
 
 
 def as_of_join(
-    probes: DataFrame, facts: DataFrame, on: Key, at: str, values: Sequence[str], bucket_seconds: int = DAY
+    probes: DataFrame,
+    facts: DataFrame,
+    on: Key,
+    at: str,
+    values: Sequence[str],
+    bucket_seconds: int = DAY,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Give each probe the last non-null of each of the facts' ``values`` at or before its time ``at``.
 
     Both sides need non-null keys and times, and at most one row per key and time (facts: per value).
     They are sorted together per key and time bucket. Each bucket is opened by one row that carries the
-    last values of all earlier buckets, so a fact is found however old it is.
+    last values of all earlier buckets, so a fact is found however old it is. If it is known that
+    there are about ``n_rows`` rows, the number of tasks that sort them follows it.
     """
     on = names(on)
     bucket = bin_number(at, bucket_seconds)
     probes = probes.withColumns({"_bucket": bucket, "_probe": F.lit(True)})
     facts = facts.select(*on, at, *values, bucket.alias("_bucket"))
 
-    def answered(asking: DataFrame, knowing: DataFrame, order: WindowSpec) -> DataFrame:
-        so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    def answered(asking: DataFrame, knowing: DataFrame, key: list[str], order: list[Column], size: int) -> DataFrame:
+        so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         filled = {name: F.last(name, ignorenulls=True).over(so_far) for name in values}
-        return asking.unionByName(knowing, allowMissingColumns=True).withColumns(filled).where("_probe").drop("_probe")
+        both = in_portions(asking.unionByName(knowing, allowMissingColumns=True), size, *key)
+        return both.withColumns(filled).where("_probe").drop("_probe")
 
     last_values = (F.expr(f"max_by({name}, {at}) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in values)
     openings = answered(
         probes.select(*on, "_bucket", "_probe").distinct(),
         facts.groupBy(*on, "_bucket").agg(*last_values),
-        Window.partitionBy(*on).orderBy("_bucket", F.asc_nulls_last("_probe")),
+        key=on,
+        order=[F.asc("_bucket"), F.asc_nulls_last("_probe")],
+        size=0,
     )
-    in_bucket = Window.partitionBy(*on, "_bucket").orderBy(F.asc_nulls_first(at), F.asc_nulls_first("_probe"))
-    return answered(probes, facts.unionByName(openings, allowMissingColumns=True), in_bucket).drop("_bucket")
+    opened = facts.unionByName(openings, allowMissingColumns=True)
+    in_time = [F.asc_nulls_first(at), F.asc_nulls_first("_probe")]
+    return answered(probes, opened, [*on, "_bucket"], in_time, n_rows).drop("_bucket")

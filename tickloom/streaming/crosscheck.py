@@ -1,80 +1,130 @@
 """Hold the order broker's live prices against the ticks that drive the signals.
 
-A stream-stream join would pair each message with every tick of its last minute. Instead both feeds meet in one
-aggregation over short windows. A tick stands in its own window, and competes to be the one tick that opens each of
-the next few. So a closed window has all that its messages need, and nothing is carried from batch to batch.
+A stream-stream join would pair each message with every tick of its last minute. Like any operator with a watermark, it
+would also put each tick of a batch into the state store before it lets one go. Instead every batch joins the messages
+that both feeds have passed, and carries on only what must wait. That lies in Parquet, so a feed can be read far ahead.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.clock import epoch_seconds, plus_seconds
+from tickloom.functions.clock import bin_number, epoch_seconds, plus_seconds
 from tickloom.operators import feed
 from tickloom.operators.bars import INSTRUMENT
-from tickloom.operators.joins import as_of_join
+from tickloom.operators.joins import as_of_join, lookup
 from tickloom.operators.masters import crosswalk
-from tickloom.sources.scratch import cached, measured
+from tickloom.operators.skew import in_portions
+from tickloom.sources.scratch import measured, written
 from tickloom.sources.store import Store
-from tickloom.streaming.windows import WatermarkedJob
+from tickloom.streaming.job import MAIN, BatchwiseJob, Stage
 
 # A tick says something about a price for this many seconds.
 MAX_TICK_AGE = 60
 
+_FEEDS = ("message", "tick")
+
+# Waiting messages and ticks. Each feed also has a row without an instrument, for the ``second`` that it has reached.
+_CARRY = """
+    kind string, second bigint, instrument_token bigint, received_at timestamp_ntz, msg_seq bigint, token bigint,
+    ltp double, seq bigint, last_price double"""
+_BEFORE_ALL_ROWS = -(2**62)
+
+
+def _compared(messages: DataFrame, ticks: DataFrame, n_rows: int) -> DataFrame:
+    """Each message with its contract's latest tick, if that is fresh. Only ticks near a message are put in order."""
+    near, period = [INSTRUMENT, "period"], bin_number("received_at", MAX_TICK_AGE)
+    asked = messages.select(INSTRUMENT, F.explode(F.array(period - 1, period)).alias("period")).distinct()
+    ticks = in_portions(ticks.withColumn("period", period), n_rows, *near)
+    instants = ticks.join(in_portions(asked, n_rows, *near), near, "left_semi").groupBy(*near, "received_at")
+    newest = written(instants.agg(F.max("seq").alias("seq"), F.max_by("last_price", "seq").alias("price")), "ticks")
+    facts = newest.withColumn("tick", F.struct("seq", "price", "received_at"))
+    matched = as_of_join(messages, facts, INSTRUMENT, "received_at", ["tick"], 5 * MAX_TICK_AGE, n_rows)
+    is_fresh = plus_seconds("tick.received_at", MAX_TICK_AGE) >= F.col("received_at")
+    return matched.withColumn("tick", F.when(is_fresh, F.col("tick"))).selectExpr(
+        *("msg_seq", "received_at", "token", INSTRUMENT, "ltp"),
+        *("tick.seq AS tick_seq", "tick.price AS tick_price", "ltp - tick.price AS difference"),
+    )
+
 
-class FeedCrosscheck(WatermarkedJob):
+class FeedCrosscheck(BatchwiseJob):
     """Appends to ``feed_crosscheck`` each priced NFO message with its contract's latest tick, if that is fresh.
 
-    The job's stream is the messages, and ``ticks`` is a second one; each must come in its order of arrival. Each has
-    its own watermark and Spark goes by the lower, so a window closes when both feeds have passed it, whichever is
-    read ahead. It then leaves the state.
+    The job's stream is the messages, and ``ticks`` is a second one; each must come in its order of arrival. A message
+    is written and forgotten when both feeds have passed its second, whichever is read ahead; one that is read after
+    that is passed over. A tick is forgotten when it is too old for every message still to be written.
     """
 
     name, source = "feed_crosscheck", "feed_messages"
-    # A tick's copies lie ahead of its arrival. The clock is set that far ahead too, and the delay takes it back.
-    width, delay = MAX_TICK_AGE // 3, MAX_TICK_AGE
     schema = """
         msg_seq bigint, received_at timestamp_ntz, token bigint, instrument_token bigint, ltp double, tick_seq bigint,
         tick_price double, difference double"""
 
     def __init__(self, store: Store, ticks: DataFrame, instruments: DataFrame, contracts: DataFrame):
-        if store.spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy").lower() != "min":
-            raise ValueError("the crosscheck must wait for the slower feed: set multipleWatermarkPolicy to min")
         super().__init__(store)
         self.ticks = ticks
         self.shared = measured(crosswalk(instruments, contracts).select("token", INSTRUMENT).dropna())
 
-    def main_query(self, stream: DataFrame) -> DataStreamWriter:
-        arrival = epoch_seconds("received_at").alias("second")
-        priced = feed.decode(stream).where("exchange = 'NFO' AND ltp IS NOT NULL").withColumnRenamed("token", "spelt")
-        priced = priced.join(self.shared, F.expr("spelt = string(token)"))
-        messages = priced.select(INSTRUMENT, "received_at", "msg_seq", "token", "ltp", arrival, F.lit(0).alias("ahead"))
-        ticks = self.ticks.where("last_price > 0").join(self.shared, INSTRUMENT, "left_semi")
-        ticks = ticks.withColumn("ahead", F.explode(F.expr(f"sequence(0, {MAX_TICK_AGE}, {self.width})")))
-        ticks = ticks.select(INSTRUMENT, "received_at", "seq", "last_price", "ahead", arrival)
-
-        def timed(rows: DataFrame, whole_feed: DataFrame) -> DataFrame:
-            placed = {"second": F.expr("second + ahead"), "instant": F.expr("IF(ahead = 0, received_at, NULL)")}
-            clock = whole_feed.select((epoch_seconds("received_at") + self.delay).alias("second"))
-            return self.watermarked(rows.withColumns(placed), clock)
-
-        both = timed(messages, stream).unionByName(timed(ticks, self.ticks), allowMissingColumns=True)
-        newest = "max(received_at) AS received_at", "max(seq) AS seq", "max_by(last_price, seq) AS last_price"
-        windows = self.in_windows(both, [INSTRUMENT, "instant", "msg_seq", "token", "ltp"], *map(F.expr, newest))
-        return self.to_batches(windows, self.write_batch)
+    def stages(self, stream: DataFrame, is_last: bool) -> Iterator[Stage]:
+        yield from super().stages(stream, is_last)
+        if is_last and (held := self.state()) is not None and not held.where("key.msg_seq IS NOT NULL").isEmpty():
+            self.send_notice(self.store.spark.sql("SELECT 'end' AS kind"))
+            yield from super().stages(stream, is_last)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        rows = self.notices("kind string")
+        for kind, source in zip(_FEEDS, (stream, self.ticks.select(INSTRUMENT, "received_at", "seq", "last_price"))):
+            rows = rows.unionByName(source.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+        return rows
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        place = [INSTRUMENT, "second", "received_at"]
-        with cached(batch):
-            messages = batch.where("msg_seq IS NOT NULL").select(*place, "msg_seq", "token", "ltp")
-            ticks = batch.where("msg_seq IS NULL").selectExpr(*place, "struct(seq, last_price, received_at) AS tick")
-            matched = as_of_join(messages, ticks, [INSTRUMENT, "second"], "received_at", ["tick"], bucket_seconds=1)
-            is_fresh = plus_seconds("tick.received_at", MAX_TICK_AGE) >= F.col("received_at")
-            compared = matched.withColumn("tick", F.when(is_fresh, F.col("tick"))).selectExpr(
-                *("msg_seq", "received_at", "token", INSTRUMENT, "ltp"),
-                *("tick.seq AS tick_seq", "tick.last_price AS tick_price", "ltp - tick.last_price AS difference"),
-            )
-            self.append(self.name, compared, batch_id)
+        spark, second = batch.sparkSession, epoch_seconds("received_at")
+        carry = self.load_carry(_CARRY, batch_id) or spark.createDataFrame([], _CARRY).limit(0)
+        done, clocks, n_rows = self._progress(carry, batch.withColumn("second", second))
+        passed = min(clocks.values())
+
+        quotes = feed.decode(batch.where("kind = 'message'").select("msg_seq", "received_at", "payload"))
+        priced = quotes.where("exchange = 'NFO' AND ltp IS NOT NULL").withColumnRenamed("token", "spelt")
+        priced = priced.join(self.shared, F.expr("spelt = string(token)")).dropna(subset="msg_seq")
+        priced = priced.where(second >= done).select(INSTRUMENT, "received_at", "msg_seq", "token", "ltp")
+        messages = written(priced, "prices").union(carry.where("msg_seq IS NOT NULL").select(priced.columns))
+        arrived, carried = (
+            rows.where("last_price > 0").select(INSTRUMENT, "received_at", "seq", "last_price")
+            for rows in (batch, carry)
+        )
+        due = messages.where(second < passed).distinct()
+        self.append(self.name, _compared(due, arrived.union(carried).where(second < passed), n_rows), batch_id)
+
+        ticks = lookup(arrived, self.shared, INSTRUMENT, "left_semi").unionByName(carried)
+        waiting = carry.limit(0)
+        for kind, rows in zip(_FEEDS, (messages.where(second >= passed), ticks.where(second >= passed - MAX_TICK_AGE))):
+            clock = spark.sql(f"SELECT {clocks[kind]}L AS second")
+            rows = rows.unionByName(clock, allowMissingColumns=True).withColumn("kind", F.lit(kind))
+            waiting = waiting.unionByName(rows, allowMissingColumns=True)
+        self.save_carry(waiting, batch_id)
+
+    @staticmethod
+    def _progress(carry: DataFrame, batch: DataFrame) -> tuple[int, dict[str, int], int]:
+        """The second that both feeds had reached before the batch, that of each now, and the number of rows at hand."""
+        times = carry.selectExpr("kind", "second", "second AS before").union(batch.selectExpr("kind", "second", "NULL"))
+        kinds = times.groupBy("kind").agg(F.max("before"), F.max("second"), F.count("*")).fillna(_BEFORE_ALL_ROWS)
+        found = {kind: figures for kind, *figures in kinds.collect()}
+        before, now, counts = zip(*(found.get(kind, (_BEFORE_ALL_ROWS, _BEFORE_ALL_ROWS, 0)) for kind in _FEEDS))
+        clocks = dict(zip(_FEEDS, now))
+        if "end" in found:
+            # Just far enough to let every message go, so that the job can be resumed with the next session.
+            clocks = {kind: max(clock, clocks["message"] + 1) for kind, clock in clocks.items()}
+        return min(before), clocks, sum(counts)
+
+    def state(self, label: str = MAIN) -> DataFrame | None:
+        """``key`` and ``value`` of each message and tick that waits after the last finished batch."""
+        finished = [int(name) for name in self._files.children(self._own(f"{label}/commits")) if name.isdigit()]
+        if not finished:
+            return None
+        waiting = self.load_carry(_CARRY, max(finished) + 1).dropna(subset=INSTRUMENT)
+        key, value = F.struct(INSTRUMENT, "received_at", "msg_seq", "seq"), F.struct("token", "ltp", "last_price")
+        return waiting.select(key.alias("key"), value.alias("value"))
 
     def result(self) -> DataFrame:
         return self.store.table(self.name).read(self.schema)
