@@ -2,6 +2,7 @@
 
 import json
 import random
+import tracemalloc
 from functools import reduce
 from itertools import groupby
 from math import inf
@@ -56,3 +57,21 @@ def test_every_timely_tick_counts_in_any_batches(seed, batch_size):
     expected = decided_from_scratch([part for _, part in ticks])
     assert len(expected) > 10
     assert [event._replace(price=0.0) if event.reason == "Day Exit" else event for event in events] == expected
+
+
+def test_a_flood_of_slices_needs_little_memory_and_changes_no_event():
+    ticks, state, events = made_up_ticks(6), "{}", []
+    tracemalloc.start()
+    for start in (0, 350):
+        arrivals, parts = zip(*ticks[start : start + 350])
+        trader = IntrabarTrader(SETTINGS, 0, json.loads(state))
+        for part in random.Random(start).sample(parts, len(parts)):
+            trader.receive(Slice(*(np.full(2_000, value) for value in part)))
+        events += trader.advance(inf if start else arrivals[-1])
+        state = json.dumps(trader.save())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    expected = decided_from_scratch([part for _, part in ticks])
+    assert [event._replace(price=0.0) if event.reason == "Day Exit" else event for event in events] == expected
+    assert len(expected) > 10 and peak < 30 << 20

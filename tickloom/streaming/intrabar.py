@@ -17,6 +17,9 @@ from tickloom.strategy.positions import Event
 from tickloom.strategy.settings import Settings
 from tickloom.streaming.trader import BarCloseTrader, Slice
 
+# Received slices are merged whenever their number has doubled and grown by this many.
+_UNMERGED_SLICES = 50_000
+
 
 def _pick(batch: Slice, which: np.ndarray | slice) -> Slice:
     return Slice(*(values[which] for values in batch))
@@ -58,12 +61,19 @@ class IntrabarTrader(BarCloseTrader):
         super().__init__(settings, first_day, state)
         self.open_bars = {bar.minute: bar for bar in map(Slice._make, state.get("open_bars", []))}
         self._received: list[Slice] = []
+        self._room = _UNMERGED_SLICES
 
     def save(self) -> dict:
         return {**super().save(), "open_bars": list(self.open_bars.values())}
 
     def receive(self, batch: Slice) -> None:
+        """Hold a few slices per second, however many tasks and lots a busy symbol's ticks were read in."""
         self._received.append(batch)
+        self._room -= len(batch.due)
+        if self._room < 0:
+            # A running bar can stand in for its last slice, since merging a slice twice changes nothing.
+            merged = _running_bars(Slice(*map(np.concatenate, zip(*self._received))))
+            self._received, self._room = [merged], len(merged.due) + _UNMERGED_SLICES
 
     def advance(self, clock: float) -> list[Event]:
         final = self.bar.minute if self.bar else -inf

@@ -1,12 +1,11 @@
 """The rows that reach a live trader's state: slices of a minute's prices.
 
-Ticks are combined into slices inside the task that reads them, so a busy symbol sends a few rows per
-task, not all its ticks. (Spark allows no streaming aggregation in front of ``applyInPandasWithState``.)
+Ticks are combined into slices inside the task that reads them, a lot at a time, so a busy symbol sends a few rows per
+lot, not all its ticks. (Spark allows no streaming aggregation in front of ``applyInPandasWithState``.)
 Times are wall-clock seconds since 1970; ``clock`` is the arrival of a slice's last tick.
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions import clock
 from tickloom.functions.prices import on_grid
 from tickloom.operators.bars import INSTRUMENT, PRICES
+from tickloom.operators.groups import in_tables
 
 SCHEMA = """
     instrument_token bigint, kind string, due bigint, minute bigint, first_seq bigint, last_seq bigint,
@@ -32,13 +32,14 @@ _AGGREGATES = {
     "close": ("price", "last"),
     "clock": ("arrival", "max"),
 }
-_BATCHES_COMBINED_AT_ONCE = 100
+# Sorting and grouping take some hundred bytes per tick, and a Python worker keeps the memory that it once needed.
+_TICKS_COMBINED_AT_ONCE = 50_000
 _BEFORE_ALL_TICKS = -(2**63)
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, _BATCHES_COMBINED_AT_ONCE)):
-        groups = pa.Table.from_batches(chunk).sort_by("seq").group_by(_KEY, use_threads=False)
+    for ticks in in_tables(batches, _TICKS_COMBINED_AT_ONCE):
+        groups = ticks.sort_by("seq").group_by(_KEY, use_threads=False)
         combined = groups.aggregate(list(_AGGREGATES.values())).select([*_KEY, *map("_".join, _AGGREGATES.values())])
         yield from combined.rename_columns([*_KEY, *_AGGREGATES]).to_batches()
 
