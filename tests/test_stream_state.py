@@ -18,6 +18,7 @@ from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.tables import Inputs
 from tickloom.streaming.feed import FeedDecoder, QuoteBook
 from tickloom.streaming.finished_bars import FinishedBars
+from tickloom.streaming.job import read_state
 from tickloom.streaming.orders import OrderChanges
 from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy, open_positions
 from tickloom.streaming.ticks import LastPrices
@@ -113,6 +114,18 @@ def test_idle_orders_leave_the_state_whatever_the_batches(store, arrive, configu
     assert resumed.result().count() == len(expected) and resumed.state().count() == 4
 
 
+def test_many_orders_share_few_state_entries_and_keep_their_own_changes(store, deliver):
+    def polls(start, numbers, status):
+        return [dict(row_id=(start + number) << 20, nstordno=f"N{number}", status=status) for number in numbers]
+
+    deliver(OrderChanges(store), polls(0, range(10_000), "open"))
+    job = OrderChanges(store)
+    changes = deliver(job, polls(10_000, range(100), "OPEN") + polls(20_000, range(0, 100, 2), None))
+    counts = changes.groupBy("change_no", "status", "previous_status").count()
+    assert values(counts) == [(1, "open", None, 10_000), (2, None, "open", 50)]
+    assert job.state().count() == 10_000 and read_state(store, job.name).count() <= 2_048
+
+
 def test_quotes_of_many_batches_share_a_folder_per_route_and_day(store, arrive):
     for seq in range(6):
         message = price_message(seq, 1, 5.0) | {"received_at": at(f"2024-03-{27 + seq // 3} 10:00")}

@@ -2,54 +2,79 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickloom.functions import clock
 from tickloom.sources.store import Store
-from tickloom.streaming.job import Stage, StreamJob
+from tickloom.streaming.job import MAIN, Stage, StreamJob
 
 # Polls are thinned in stretches of this many row ids, so an order that is polled very often is spread over many tasks.
 _STRETCH = 1 << 16
 
+# A call to Python costs milliseconds, so orders share this many groups, by a hash. A resumed job needs the same number.
+_GROUPS = 2_048
+
 _POLL = ["row_id", "polled", "user_id", "status", "fillshares"]
 _CHANGE = """
     row_id bigint, polled bigint, user_id string, status string, fillshares string, nstordno string, change_no int,
     previous_status string"""
-_ORDER = "row_id bigint, status string, fillshares string, change_no int, last_day bigint"
+
+# A group's state has an array for each of these, with one element per order.
+_ORDER = {
+    "nstordno": "string",
+    "row_id": "bigint",
+    "status": "string",
+    "fillshares": "string",
+    "change_no": "int",
+    "last_day": "bigint",
+    "expires": "bigint",
+}
+_ORDERS = ", ".join(f"{name} array<{kind}>" for name, kind in _ORDER.items())
+_UNSEEN = (None, None, None, 0, 0, 0)
+
+
+def _group(*key: str) -> Column:
+    return F.expr(f"pmod(xxhash64({', '.join(key)}), {_GROUPS})")
 
 
-def _without_repeats(polls: pd.DataFrame) -> pd.DataFrame:
-    """The polls of a stretch that differ from their order's poll before, or are its first of a day."""
-    polls = polls.sort_values(["nstordno", "row_id"])
-    alike = polls.groupby(["nstordno", "status", "fillshares", "day"], dropna=False, sort=False)
-    return polls[alike.ngroup().diff() != 0]
+def _without_repeats(polls: pa.Table) -> pa.Table:
+    """The polls that differ from their order's poll before, or are its first of a stretch or of a day."""
+    polls = polls.sort_by([("nstordno", "ascending"), ("row_id", "ascending")])
+    looks = zip(*(polls[name].to_pylist() for name in ("nstordno", "stretch", "status", "fillshares", "day")))
+    return polls.filter([before != look for before, look in pairwise([None, *looks])])
 
 
 def _log_changes(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, idle_days: int | None
+    _: tuple, frames: Iterator[pd.DataFrame], state: GroupState, idle_days: int | None
 ) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last_row_id, status, filled, number, last_day = known = state.get if state.exists else (None, None, None, 0, 0)
-    polls = (poll for frame in frames for poll in zip(*(frame[name].tolist() for name in (*_POLL, "day"))))
-    changes = []
-    for *poll, day in sorted(polls, key=lambda poll: poll[0]):
-        # Spark evicts only between batches. Forgetting here as well keeps their sizes out of the result.
+    """Apply a batch's polls to one group of orders."""
+    known = {order[0]: order[1:] for order in zip(*state.get)} if state.exists else {}
+    orders, changes, watermark = dict(known), [], state.getCurrentWatermarkMs() if idle_days else 0
+    frames, read = () if state.hasTimedOut else frames, (*_POLL, "nstordno", "day")
+    polls = (poll for frame in frames for poll in zip(*(frame[name].tolist() for name in read)))
+    for *poll, order, day in sorted(polls, key=lambda poll: poll[0]):
+        last_row_id, status, filled, number, last_day, _ = orders.get(order, _UNSEEN)
+        # Orders are evicted only between batches. Forgetting here as well keeps their sizes out of the result.
         if idle_days and day > last_day + idle_days:
             status, number = None, 0
         if not number or poll[0] > last_row_id and poll[3:] != [status, filled]:
-            changes.append((*poll, *key, number := number + 1, status))
+            changes.append((*poll, order, number := number + 1, status))
             last_row_id, _, _, status, filled = poll
         last_day = max(last_day, day)
-    if (reached := (last_row_id, status, filled, number, last_day)) != known:
-        state.update(reached)
-    if idle_days:
-        state.setTimeoutTimestamp(max((last_day + 1) * clock.DAY * 1000, state.getCurrentWatermarkMs()))
+        orders[order] = last_row_id, status, filled, number, last_day, max((last_day + 1) * clock.DAY * 1000, watermark)
+    orders = {order: held for order, held in orders.items() if held[-1] >= watermark}
+    if not orders:
+        state.remove()
+    elif orders != known:
+        state.update((list(orders), *map(list, zip(*orders.values()))))
+    if orders and idle_days:
+        state.setTimeoutTimestamp(min(held[-1] for held in orders.values()))
     if changes:
         yield pd.DataFrame(changes, columns=[*_POLL, "nstordno", "change_no", "previous_status"])
 
@@ -57,8 +82,9 @@ def _log_changes(
 class OrderChanges(StreamJob):
     """Appends to ``order_changes`` when an order first shows and when its status or filled quantity changes.
 
-    Spark's state store has each order's last change. A batch reads the entries of the orders that it polls and writes
-    those that changed or were last seen on an earlier day; the log is never read. Batches come in ``row_id`` order.
+    Spark's state store has each order's last change, many orders to an entry. A batch reads the entries of the orders
+    that it polls and writes those in which one changed or was last seen on an earlier day; the log is never read.
+    Batches come in ``row_id`` order.
 
     With ``idle_days``, the state holds only recent orders. One that is in no poll on that many dates in a row is
     forgotten, and counts as new if its number shows again. A poll that is read that many days late is passed over.
@@ -78,16 +104,28 @@ class OrderChanges(StreamJob):
     def stages(self, stream: DataFrame, is_last: bool) -> Iterator[Stage]:
         polls = stream.withColumns({"polled": clock.epoch_micros("polled_at"), "status": F.lower("status")})
         polls = polls.select("nstordno", *_POLL, clock.bin_number("polled_at", clock.DAY).alias("day")).fillna(0, "day")
-        thinned = polls.groupBy(F.expr(f"row_id DIV {_STRETCH}")).applyInPandas(_without_repeats, polls.schema)
+        polls = polls.withColumn("stretch", F.expr(f"row_id DIV {_STRETCH}"))
+        polls = polls.withColumn("group", _group("nstordno", "stretch"))
+        thinned = polls.groupBy("group").applyInArrow(_without_repeats, polls.schema).drop("stretch")
         timeout = GroupStateTimeout.EventTimeTimeout if self.idle_days else GroupStateTimeout.NoTimeout
         if self.idle_days:
             timed = thinned.withColumn("_time", F.timestamp_micros("polled"))
             thinned = timed.withWatermark("_time", f"{self.idle_days} days")
         log_changes = partial(_log_changes, idle_days=self.idle_days)
-        changes = thinned.groupBy("nstordno").applyInPandasWithState(log_changes, _CHANGE, _ORDER, "append", timeout)
+        groups = thinned.withColumn("group", _group("nstordno")).groupBy("group")
+        changes = groups.applyInPandasWithState(log_changes, _CHANGE, _ORDERS, "append", timeout)
         polled_at = clock.from_epoch_micros("polled")
         dated = changes.withColumns({"polled_at": polled_at, "session_date": clock.date_of(polled_at)})
         yield [self.to_log(dated.drop("polled"), self.name)]
 
+    def state(self, label: str = MAIN) -> DataFrame | None:
+        """``key`` and ``value`` of each order that is remembered."""
+        if (groups := super().state(label)) is None:
+            return None
+        orders = groups.select("value.groupState.*").select(F.inline(F.arrays_zip(*_ORDER)))
+        number, *held = _ORDER
+        value = F.struct(F.struct(*held).alias("groupState"))
+        return orders.select(F.struct(number).alias("key"), value.alias("value"))
+
     def result(self) -> DataFrame:
         return self.store.table(self.name).read(self.schema)
