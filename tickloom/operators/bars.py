@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import clock
 from tickloom.functions.columns import Key, first_that_applies, names
 from tickloom.market import SESSION_CLOSE, SESSION_OPEN
-from tickloom.operators.skew import Census
+from tickloom.operators.skew import Census, in_portions
 from tickloom.sources.scratch import measured
 
 INSTRUMENT = "instrument_token"
@@ -52,7 +52,7 @@ def by_day(bars: DataFrame, key: Key = INSTRUMENT, census: Census | None = None)
     """
     day, days = [*names(key), "session_date"], census if census and not census.has_hot_key else count_days(bars, key)
     dated = without_floods(bars, days, key).withColumn("session_date", clock.date_of())
-    return dated.repartition(*day).dropDuplicates([*day, "ts"])
+    return in_portions(dated.repartition(*day), days.total, *day).dropDuplicates([*day, "ts"])
 
 
 def merged_prices() -> list[Column]:

@@ -9,7 +9,7 @@ from tickloom.functions import clock
 from tickloom.functions.columns import named
 from tickloom.functions.prices import PRICE_TOLERANCE
 from tickloom.operators import indicators
-from tickloom.operators.bars import INSTRUMENT, complete, resample, with_vwap
+from tickloom.operators.bars import INSTRUMENT, by_day, complete, count_days, resample, with_vwap
 from tickloom.operators.joins import as_of_join
 from tickloom.operators.series import Series
 from tickloom.operators.skew import Census
@@ -49,6 +49,8 @@ def coarser_trends(bars: DataFrame, periods: Mapping[int, int]) -> DataFrame:
     finished = coarse.compute(indicators.supertrend(), keep=()).rows.select(
         INSTRUMENT, clock.plus_seconds("ts", length * clock.MINUTE).alias("ts"), *named(trends)
     )
-    joined = as_of_join(bars.select(INSTRUMENT, "ts").distinct(), checkpoint(finished), INSTRUMENT, "ts", list(trends))
+    census = count_days(bars)
+    times = by_day(bars.select(INSTRUMENT, "ts"), census=census).drop("session_date")
+    joined = as_of_join(times, checkpoint(finished), INSTRUMENT, "ts", list(trends), n_rows=census.total)
     fields = [f"trend_{period}.{part} AS {part}_{period}" for period in periods for part in ("line", "direction")]
     return joined.selectExpr(INSTRUMENT, "ts", *fields)
