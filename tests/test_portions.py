@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.builders import random_bars, table
+from tests.builders import bar, random_bars, table, values
 from tests.comparing import assert_same_rows
 from tests.test_skew import executed_plan
 from tickloom.operators import screens
+from tickloom.operators.bars import resample
 from tickloom.operators.skew import TASK_ROWS_SETTING
 
 
@@ -30,6 +31,18 @@ def keys_dealt_in_portions(spark, configure):
     return run
 
 
+def test_days_and_bins_are_resampled_in_portions(keys_dealt_in_portions):
+    keys = keys_dealt_in_portions(lambda bars: resample(bars, {5: 0, 7: 0}))
+    assert keys == {"instrument_token, session_date", "instrument_token, period_minutes, start"}
+
+
+def test_a_bin_across_midnight_takes_its_prices_from_both_days(spark):
+    evening = [bar("2024-03-26 23:58", high=9.0, volume=1), bar("2024-03-26 23:59", open=5.0, close=6.0)]
+    night = [bar("00:00", open=4.0, close=3.0, volume=2), bar("00:01", low=1.0)]
+    bins = resample(table(spark, "minute_bars", evening + night), {60: 15})
+    assert values(bins, "open", "high", "low", "close", "volume") == [(5, 9, 1, 3, 3)]
+
+
 def test_bars_meet_their_coarser_trends_in_portions(keys_dealt_in_portions):
     keys = keys_dealt_in_portions(lambda bars: screens.coarser_trends(bars, {5: 0, 60: 15}))
     assert keys == {"instrument_token, session_date", "instrument_token, _bucket"}

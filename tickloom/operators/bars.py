@@ -87,16 +87,21 @@ def resample(bars: DataFrame, periods: Mapping[int, int], key: Key = INSTRUMENT)
         rows = by_day(bars, key, census).join(first_days, [*key, "session_date"])
         midnight = F.unix_date("first_day").cast("bigint") * clock.DAY
     else:
-        rows, midnight = by_day(bars, key), F.lit(0)
+        census = count_days(bars, key)
+        rows, midnight = by_day(bars, key, census), F.lit(0)
     grids = ", ".join(f"struct({period} AS period_minutes, {offset} AS shift)" for period, offset in periods.items())
     second = F.col("second")
     into_bin = F.pmod(second - midnight - F.col("shift") * clock.MINUTE, F.col("period_minutes") * clock.MINUTE)
-    bins = (
+    # Each day's share of a bin is merged where the day lies. Only a bin across midnight has more than one.
+    shares = (
         rows.withColumn("second", clock.epoch_seconds("ts"))
         .selectExpr("*", f"inline(array({grids}))")
-        .groupBy(*key, "period_minutes", (second - into_bin).alias("start"))
+        .groupBy(*key, "session_date", "period_minutes", (second - into_bin).alias("start"))
         .agg(*merged_prices(), merged_volume())
+        .withColumnRenamed("session_date", "ts")
     )
+    whole = [*key, "period_minutes", "start"]
+    bins = in_portions(shares, census.total, *whole).groupBy(*whole).agg(*merged_prices(), merged_volume())
     start = clock.from_epoch_seconds("start").alias("ts")
     return complete(bins).select(*key, "period_minutes", start, *PRICES, "volume")
 
