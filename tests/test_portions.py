@@ -43,6 +43,10 @@ def test_a_bin_across_midnight_takes_its_prices_from_both_days(spark):
     assert values(bins, "open", "high", "low", "close", "volume") == [(5, 9, 1, 3, 3)]
 
 
+def test_series_are_screened_in_portions(keys_dealt_in_portions):
+    assert keys_dealt_in_portions(screens.strongest_uptrends) == {"instrument_token", "instrument_token, session_date"}
+
+
 def test_bars_meet_their_coarser_trends_in_portions(keys_dealt_in_portions):
     keys = keys_dealt_in_portions(lambda bars: screens.coarser_trends(bars, {5: 0, 60: 15}))
     assert keys == {"instrument_token, session_date", "instrument_token, _bucket"}

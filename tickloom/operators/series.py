@@ -18,7 +18,7 @@ from tickloom.functions.columns import Key, named, names
 from tickloom.operators.bars import INSTRUMENT
 from tickloom.operators.blocks import BLOCK, DAY_SPAN, into_blocks, run_and_mend, with_day_spans
 from tickloom.operators.recurrences import OWN, STATE, Recurrence, fold, no_state
-from tickloom.operators.skew import Census
+from tickloom.operators.skew import Census, in_portions
 from tickloom.sources.schemas import require_columns
 from tickloom.sources.scratch import checkpoint
 
@@ -63,6 +63,8 @@ class Series:
     frame: DataFrame
     key: list[str]
     has_repeats: bool
+    # About how many bars there are, if they were counted.
+    n_rows: int = 0
 
     @classmethod
     def of(
@@ -72,7 +74,8 @@ class Series:
         key = names(key)
         require_columns(bars, [*key, "ts"])
         census = census or Census.of(bars, *key)
-        return cls(with_day_spans(bars, key) if census.has_hot_key else bars, key, has_repeats)
+        frame = with_day_spans(bars, key) if census.has_hot_key else bars
+        return cls(frame, key, has_repeats, census.total)
 
     @property
     def is_split(self) -> bool:
@@ -111,8 +114,9 @@ class Series:
         self, rows: DataFrame, groups: list[str], indicators: Sequence[Indicator], last_step: Callable = fold
     ) -> DataFrame:
         """Windows and recurrences over groups of bounded size; returns the groups' own rows."""
-        # Whole series are shuffled only if the windows need it. Blocks must part even where their series lies together.
-        rows = rows.repartition(*groups) if BLOCK in groups else rows
+        # Whole series are shuffled only if the windows or their number need it. Blocks must part even where their
+        # series lies together.
+        rows = in_portions(rows.repartition(*groups) if BLOCK in groups else rows, self.n_rows, *groups)
         window = Window.partitionBy(*groups).orderBy("ts")
         if self.has_repeats:
             rows = rows.withColumn("_before", F.lag("ts").over(window)).where("NOT ts <=> _before").drop("_before")
