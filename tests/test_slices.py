@@ -33,3 +33,9 @@ def test_slices_of_seconds_need_little_memory():
     spans, peak = combined_and_peak(made_up_ticks(lambda arrival, _: arrival + 1, 10_000))
     assert len(spans) == N_TICKS // 2 and all(last - first == 100 for first, last in spans.values())
     assert peak < 20 << 20
+
+
+def test_slices_of_minutes_need_little_memory_even_from_one_large_batch():
+    spans, peak = combined_and_peak(list(made_up_ticks(lambda _, minute: minute + 180, N_TICKS)))
+    assert sum((last - first) // 100 + 1 for first, last in spans.values()) == N_TICKS
+    assert peak < 20 << 20
