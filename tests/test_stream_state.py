@@ -1,5 +1,6 @@
 """What streaming jobs keep in Spark's state store: a batch costs what it changes, and what is done with goes."""
 
+import gc
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -7,10 +8,11 @@ from datetime import date, timedelta
 from pathlib import Path
 from time import sleep
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, desk_after_a_dip, instrument, table, tick, values
+from tests.builders import at, desk_after_a_dip, instrument, table, tick, values, write_tables
 from tests.comparing import assert_same_rows, duckdb_result
 from tickloom.jobs.strategy_runs import orders_of_day, queue_orders
 from tickloom.plans import RUN_DATE, streams_sql
@@ -20,7 +22,7 @@ from tickloom.streaming.feed import FeedDecoder, QuoteBook
 from tickloom.streaming.finished_bars import FinishedBars
 from tickloom.streaming.job import read_state
 from tickloom.streaming.orders import OrderChanges
-from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy, open_positions
+from tickloom.streaming.strategy import IntrabarStrategy, LiveStrategy, _trade_instrument, open_positions
 from tickloom.streaming.ticks import LastPrices
 
 # Spark compacts a commit log every ten batches. Each takes about a second, so a longer run is left to the environment.
@@ -166,6 +168,31 @@ def test_positions_are_read_from_the_state_until_the_future_expires(spark, store
     assert job.state().isEmpty()
 
 
+@pytest.mark.parametrize("strategy", [LiveStrategy, IntrabarStrategy])
+def test_a_worker_does_not_hoard_quiet_instruments(spark, store, deliver, tmp_path, configure, monkeypatch, strategy):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    tokens = range(1, 201)
+    data = write_tables(
+        tmp_path / "data",
+        watchlist=[dict(line_no=token, symbol=f"S{token}", lots="1") for token in tokens],
+        instruments=[instrument(999, "RELIANCE"), *(instrument(token, f"S{token}") for token in tokens)],
+    )
+
+    def trade_and_count(key, frames, state, new_trader):
+        if key[0] % 50 == 0 and (held := sum(type(each) is pd.DataFrame for each in gc.get_objects())) > 40:
+            raise MemoryError(f"the worker holds {held} tables")
+        yield from _trade_instrument(key, frames, state, new_trader)
+
+    monkeypatch.setattr("tickloom.streaming.strategy._trade_instrument", trade_and_count)
+    job = strategy(store, Inputs(spark, data), RUN_DATE)
+    assert deliver(job, [tick(token, "09:15", 100.0, token=token) for token in tokens]).isEmpty()
+    assert job.state().count() == len(tokens)
+    # Another instrument's tick moves the clock, so that all traders time out and retire in one batch.
+    assert deliver(job, [tick(999, "2024-04-03 00:00", 1.0, token=999)]).isEmpty()
+    assert job.state().isEmpty() and store.table(f"{job.name}_events").read("event string").isEmpty()
+
+
 def test_after_many_batches_and_a_crash_each_order_is_there_once(spark, store, arrive, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 1)
     stamps = [at(f"2024-03-{day} 09:15") + timedelta(minutes=n) for day in (27, 28) for n in range(BATCHES // 2)]

@@ -30,7 +30,7 @@ from tickloom.sources.store import Store
 from tickloom.sources.tables import Inputs
 from tickloom.strategy import universe
 from tickloom.strategy.option_orders import ORDER_SCHEMA, option_orders
-from tickloom.strategy.positions import EVENT_SCHEMA, readable_events
+from tickloom.strategy.positions import EVENT_SCHEMA, Event, readable_events
 from tickloom.strategy.settings import CONFIRM_WITHIN, Settings
 from tickloom.strategy.signals import side_name
 from tickloom.streaming import slices
@@ -43,11 +43,15 @@ _EVENTS = """
     reason string, entry_price double, price double"""
 _STATE = ", ".join(map(" ".join, STATE_FIELDS.items()))
 
+# A Python worker holds the events and the new state of every instrument until they amount to an Arrow batch of output
+# rows, which quiet instruments never do. With these rows from each, a batch of 10,000 is full after 500 instruments.
+_PADDING = pd.DataFrame([Event(0, "padding", 0, 0, 0.0, 0.0, 0.0, 0.0, "")] * 20).assign(symbol="")
+
 
 def _trade_instrument(
     _: tuple, frames: Iterator[pd.DataFrame], state: GroupState, new_trader: Callable[..., BarCloseTrader]
 ) -> Iterator[pd.DataFrame]:
-    """Feed one watched instrument's slices to its trader, and give one row per event."""
+    """Feed one watched instrument's slices to its trader, and give one row per event and some padding."""
     trader, candles = new_trader(dict(zip(STATE_FIELDS, state.get)) if state.exists else {}), []
     now = feed_clock = (state.getCurrentWatermarkMs() + 1) // 1000
     for frame in () if state.hasTimedOut else frames:
@@ -68,6 +72,7 @@ def _trade_instrument(
         state.setTimeoutTimestamp(due * 1000 - 2)
     if events:
         yield pd.DataFrame(events).astype({"mark": float}).assign(symbol=trader.symbol)
+    yield _PADDING
 
 
 class LiveStrategy(StreamJob):
@@ -160,6 +165,7 @@ class LiveStrategy(StreamJob):
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
             )
+            .where("event != 'padding'")
         )
 
     def _count_dropped(self, batch: DataFrame, batch_id: int) -> None:
